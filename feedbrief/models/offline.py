@@ -1,0 +1,58 @@
+"""Rule-based stand-ins for real models.
+
+They read the same prompts and answer in the expected form, so a model job can be run through, with
+its batching, logging and restarts, where there are no weights and no network. They only quote and
+count what is in the prompt; they do not analyse it.
+"""
+
+import re
+from collections import Counter
+
+from feedbrief.functions.keywords import Lexicon
+from feedbrief.functions.prompts import BRIEFING_OPENING, MATERIAL_END, MATERIAL_START
+from feedbrief.models.inference import Model
+from feedbrief.settings import INSIGHT_MAX_LENGTH, INSIGHT_MIN_LENGTH
+
+_BLOCK_START = re.compile(r"^--- Article \d+ ---\nTitle: ", re.MULTILINE)
+_NOTE = re.compile(r"^(\d+)\t([^\t\n]*)\t(.*)$", re.MULTILINE)
+_NOTES_PER_CHUNK = 20
+_CHAPTERS = 5
+_CASE_WORDS = 20
+
+
+def lead_summarizer() -> Model:
+    """Answers an insight request with the article's title and opening sentences."""
+
+    def reply(prompt: str) -> str:
+        title, _, body = prompt.removeprefix("Title: ").rpartition("\n\n")[0].partition("\n\nBody: ")
+        pieces = (f"{title}: {body}" if title else body).split()[:INSIGHT_MAX_LENGTH]
+        ends = (end for end, piece in enumerate(pieces, 1) if end >= INSIGHT_MIN_LENGTH and piece[-1] in ".!?")
+        return " ".join(pieces[: next(ends, len(pieces))])
+
+    return Model("offline-lead", lambda: lambda prompts: [reply(prompt) for prompt in prompts], batch_size=256)
+
+
+def keyword_briefer(lexicon: Lexicon) -> Model:
+    """Answers requests for notes and briefings with the most frequent keywords and a case for each."""
+    keywords = lexicon.keywords
+
+    def reply(prompt: str) -> str:
+        material = prompt.partition(MATERIAL_START)[2].rpartition(MATERIAL_END)[0]
+        notes, *blocks = _BLOCK_START.split(material)
+        mentions = [(int(count), keyword, case) for count, keyword, case in _NOTE.findall(notes)]
+        for block in blocks:
+            text, case = block.lower(), " ".join(block.partition("\nBody: ")[0].split()[:_CASE_WORDS])
+            mentions += [(1, keyword, case) for keyword in keywords if keyword in text]
+        counts, cases = Counter(), {}
+        for count, keyword, case in mentions:
+            counts[keyword] += count
+            cases.setdefault(keyword, case)
+        if not prompt.startswith(BRIEFING_OPENING):
+            return "\n".join(f"{n}\t{keyword}\t{cases[keyword]}" for keyword, n in counts.most_common(_NOTES_PER_CHUNK))
+        chapters = (
+            f"{number}. {keyword}\n이번 보고 기간에 이 주제를 다룬 보도는 적어도 {n}건이다.\n대표 사례: {cases[keyword]}"
+            for number, (keyword, n) in enumerate(counts.most_common(_CHAPTERS), 1)
+        )
+        return "\n\n".join(["이번 주 보안 뉴스에서 가장 자주 다뤄진 주제를 모델 없이 빈도만으로 정리했다.", *chapters])
+
+    return Model("offline-keywords", lambda: lambda prompts: [reply(prompt) for prompt in prompts])
