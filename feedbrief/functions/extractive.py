@@ -16,51 +16,32 @@ def key_sentences(text: ColumnOrName, count: int = 2, max_words: int = INSIGHT_M
     """
 
     def choose(parts: Column) -> Column:
-        best = F.sort_array(F.slice(F.sort_array(_standings(parts)), 1, count)["place"])
+        standings = let(F.transform(parts, lambda part: words(part)), _standings)
+        best = F.sort_array(F.slice(F.sort_array(standings), 1, count)["place"])
         return F.when(F.size(parts) <= count, parts).otherwise(F.transform(best, lambda place: parts[place]))
 
     chosen = normalize_whitespace(F.array_join(let(sentences(text), choose), " "))
     return F.substring_index(chosen, " ", max_words)
 
 
-def _standings(parts: Column) -> Column:
+def _standings(sentence_words: Column) -> Column:
     """``(minus_score, place)`` for each sentence, so that the best one sorts first."""
-    occurrences = F.flatten(
-        F.transform(parts, lambda part, place: F.transform(words(part), lambda word: _pair(word, place)))
-    )
-    points = F.flatten(
-        F.transform(
-            _grouped(occurrences),
-            lambda same_word: F.transform(same_word, lambda found: _pair(found["value"], F.size(same_word))),
-        )
-    )
-    zero_points = F.transform(parts, lambda _, place: _pair(place, F.lit(0)))
 
-    def standing(earned: Column) -> Column:
-        minus_score = F.aggregate(earned["value"], F.lit(0).cast("long"), lambda total, point: total - point)
-        return F.struct(minus_score.alias("minus_score"), earned[0]["key"].alias("place"))
+    def scored(frequency: Column) -> Column:
+        def standing(terms: Column, place: Column) -> Column:
+            minus_score = F.aggregate(terms, F.lit(0).cast("long"), lambda total, term: total - frequency[term])
+            return F.struct(minus_score.alias("minus_score"), place.alias("place"))
 
-    return F.transform(_grouped(F.concat(points, zero_points)), standing)
+        return F.transform(sentence_words, standing)
 
+    return let(let(F.sort_array(F.flatten(sentence_words)), _frequencies), scored)
 
-def _pair(key: Column, value: Column) -> Column:
-    return F.struct(key.alias("key"), value.alias("value"))
 
+def _frequencies(ordered: Column) -> Column:
+    """A map from each word of a sorted array to the length of its run."""
 
-def _grouped(pairs: Column) -> Column:
-    """One array of pairs per distinct key. Sorting keeps this n log n even for very long texts."""
+    def run_lengths(ends: Column) -> Column:
+        return F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(0)))
 
-    def split(ordered: Column) -> Column:
-        def start_of_key(pair: Column, place: Column) -> Column:
-            return F.when(~pair["key"].eqNullSafe(F.get(ordered, place - 1)["key"]), place)
-
-        def slices(starts: Column) -> Column:
-            def group(start: Column, index: Column) -> Column:
-                end = F.coalesce(F.get(starts, index + 1), F.size(ordered))
-                return F.slice(ordered, start + 1, end - start)
-
-            return F.transform(starts, group)
-
-        return let(F.array_compact(F.transform(ordered, start_of_key)), slices)
-
-    return let(F.sort_array(pairs), split)
+    ends = F.transform(ordered, lambda word, place: F.when(~word.eqNullSafe(F.get(ordered, place + 1)), place + 1))
+    return F.map_from_arrays(F.array_distinct(ordered), let(F.array_compact(ends), run_lengths))

@@ -16,6 +16,14 @@ Detector = Callable[[Column], Column]
 _HANGUL_SYLLABLES = r"\uAC00-\uD7A3"
 _KOREAN_PERCENT = 30
 
+# Short lists of common words, for users who have none of their own.
+_BUILT_IN_WORDS = {
+    "en": "the of and to in is that for on with as by at from are was has have it this be which their been",
+    "de": "der die das und den von zu mit ist des sich auf für nicht ein eine dem auch wird werden bei nach",
+    "fr": "le la les de des et du un une est dans que pour qui sur par pas au avec ce sont ont aux",
+    "es": "el la los las de y que en del un una por con para es se su al como más fue han",
+}
+
 
 def is_korean(text: ColumnOrName) -> Column:
     """Whether the text has letters and at least 30% of them are Hangul syllables."""
@@ -39,6 +47,11 @@ class StopWords:
             by_language.setdefault(lang, []).append(word)
         return cls(by_language)
 
+    @classmethod
+    def built_in(cls) -> Self:
+        """Lists for English, German, French and Spanish."""
+        return cls({lang: listed.split() for lang, listed in _BUILT_IN_WORDS.items()})
+
     def removed_from(self, terms: ColumnOrName, lang: str | None = None) -> Column:
         """An array of words without the common words of ``lang``, or of every language."""
         common = {word for code, listed in self._lists.items() if lang in (None, code) for word in listed}

@@ -15,19 +15,22 @@ WHITE_SPACE = (
 )
 WHITE_SPACE_RUN = r"[\p{IsWhite_Space}\x1c-\x1f]+"
 
-# The second branch consumes a '<' that is never closed and puts it back. Without it, a text full
-# of such signs would be searched to its end once for each of them.
-_TAG = r"<[^>\n]*+>|(<[^>\n]*+)"
+# The second branch captures the rest of a line that has no '>', to be put back. Without it, a line
+# full of '<' would be searched to its end once for each of them.
+_TAG = r"<(?:[^>\n]*+>|(?<=(<))([^>\n]*+))"
 
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without white space at either end; null gives ''."""
-    return F.btrim(or_empty(text), F.lit(WHITE_SPACE))
+    text, spaces = or_empty(text), F.lit(WHITE_SPACE)
+    # btrim indexes the whole text, so it is only called where there is something to trim.
+    padded = spaces.contains(F.substring(text, 1, 1)) | spaces.contains(F.substring(text, -1, 1))
+    return F.when(padded, F.btrim(text, spaces)).otherwise(text)
 
 
 def strip_tags(text: ColumnOrName) -> Column:
     """Delete every span from '<' to the next '>' that stays on one line. Entities are left alone."""
-    return F.regexp_replace(text, _TAG, "$1")
+    return F.regexp_replace(text, _TAG, "$1$2")
 
 
 def normalize_whitespace(text: ColumnOrName) -> Column:

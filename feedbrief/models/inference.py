@@ -52,7 +52,8 @@ def call_model(rows: DataFrame, prompt: Column, model: Model, log_path: str) ->
 
     A distinct prompt is sent once, and not at all if the log at ``log_path`` holds a good reply to it.
     Replies are logged before they are used, so no later step or lost executor repeats a call. A
-    failing prompt costs only its own row; a model that cannot load raises.
+    failing prompt costs only its own row, and a null prompt gets neither value. A model that cannot
+    load raises.
     """
     spark = rows.sparkSession
     log = PartitionedTable(spark, log_path, REPLY_LOG, "run_no")
@@ -66,7 +67,7 @@ def call_model(rows: DataFrame, prompt: Column, model: Model, log_path: str) ->
             responses, errors = zip(*(reply for group in groups for reply in _replies(generate, list(group))))
             yield pa.record_batch([batch["request_key"], responses, errors], schema=_REPLIES)
 
-    requests = keyed.select("request_key", prompt.alias("prompt")).distinct()
+    requests = keyed.select("request_key", prompt.alias("prompt")).dropna().distinct()
     unanswered = requests.join(log.read().where(succeeded()), "request_key", "left_anti")
     n_tasks = model.max_parallel or spark.sparkContext.defaultParallelism
     replies = unanswered.repartition(n_tasks, "request_key").mapInArrow(call, REPLY_LOG[:-1])

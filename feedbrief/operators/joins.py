@@ -5,19 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedbrief.workspace import materialize
-
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def broadcast_if_small(narrow: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a table of short keys and numbers, and mark it for broadcast if it has few rows.
+    """A table of short keys and numbers, computed now and marked for broadcast if it has few rows.
 
     Adaptive execution would make the same choice, but only after shuffling the large side.
-    A larger table is left to an ordinary shuffle join.
+    A table of more than ``max_rows`` rows is returned as it is, for an ordinary shuffle join.
     """
-    narrow = materialize(narrow)
-    return F.broadcast(narrow) if narrow.count() <= max_rows else narrow
+    head = narrow.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return narrow
+    return F.broadcast(narrow.sparkSession.createDataFrame(head, narrow.schema))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -1,18 +1,17 @@
 """Joining numbered texts in order: whole, or packed greedily into chunks of limited length."""
 
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from feedbrief.functions.columns import floor_div
 from feedbrief.schemas import LONG, TEXT, schema_of
-from feedbrief.workspace import materialize
 
 SEGMENT_ROWS = 20_000
 
@@ -46,8 +45,8 @@ def pack_chunks(
     """Pack each group's ``text`` values, in the order of their distinct ``no``, into chunks.
 
     A chunk takes as many texts as fit in ``max_chars`` code points, separators included; a longer
-    text stands alone. The result has ``chunk_no`` from 1, ``first_no``, ``last_no``, ``n_texts`` and
-    ``text``.
+    text stands alone. The result has ``chunk_no`` from 1 to the group's ``n_chunks``, ``first_no``,
+    ``last_no``, ``n_texts`` and ``text``. The input is read twice.
 
     Greedy packing is sequential, but all that a segment needs to know of those before it is how
     much room their last chunk has left. So every segment first lists its exit for each possible
@@ -57,10 +56,10 @@ def pack_chunks(
     capacity = max_chars + len(separator)
     size = F.length("text").cast("long") + len(separator)
     segment = floor_div(F.col("no"), segment_rows)
-    texts = materialize(texts.select(*by, segment.alias("segment"), "no", size.alias("size"), "text"))
+    texts = texts.select(*by, segment.alias("segment"), "no", size.alias("size"), "text")
     keys = texts.select(*by).schema
-    start_schema = schema_of(keys, segment=LONG, room=LONG, open_chunk=LONG)
-    piece_schema = schema_of(keys, chunk_no=LONG, first_no=LONG, last_no=LONG, n_texts=LONG, text=TEXT)
+    start_schema = schema_of(keys, segment=LONG, room=LONG, open_chunk=LONG, n_chunks=LONG)
+    piece_schema = schema_of(keys, n_chunks=LONG, chunk_no=LONG, first_no=LONG, last_no=LONG, n_texts=LONG, text=TEXT)
 
     @F.arrow_udf(_EXITS)
     def list_exits(sizes: pa.Array) -> pa.Array:
@@ -78,7 +77,7 @@ def pack_chunks(
     starts = segments.select(*by, "segment", list_exits("sizes").alias("exits"))
     starts = starts.groupBy(*by).applyInArrow(chain, start_schema)
     pieces = texts.groupBy(*by, "segment").cogroup(starts.groupBy(*by, "segment")).applyInArrow(pack, piece_schema)
-    return pieces.groupBy(*by, "chunk_no").agg(
+    return pieces.groupBy(*by, "chunk_no", "n_chunks").agg(
         F.min("first_no").alias("first_no"),
         F.max("last_no").alias("last_no"),
         F.sum("n_texts").alias("n_texts"),
@@ -103,13 +102,14 @@ def _exits(sizes: list[int], capacity: int) -> Iterator[tuple[int, int, int]]:
         yield needs, len(breaks), ends[-1] - ends[breaks[-1] if breaks else 0]
 
 
-def _starts(segments: list[dict], capacity: int) -> Iterator[tuple[int, int, int]]:
-    room = open_chunk = 0
+def _starts(segments: list[dict], capacity: int) -> list[tuple[int, ...]]:
+    starts, room, open_chunk = [], 0, 0
     for segment in segments:
-        yield segment["segment"], room, open_chunk
+        starts.append((segment["segment"], room, open_chunk))
         taken = [option for option in segment["exits"] if option["needs"] <= room][-1]
         open_chunk += taken["opens"]
         room = max(0, (capacity if taken["opens"] else room) - taken["used"])
+    return [(*start, open_chunk) for start in starts]
 
 
 def _pieces(rows: pa.Table, start: dict, capacity: int, separator: str) -> Iterator[tuple]:
@@ -117,9 +117,10 @@ def _pieces(rows: pa.Table, start: dict, capacity: int, separator: str) -> Itera
     breaks = _breaks([0, *accumulate(sizes)], start["room"], capacity)
     for chunk_no, (first, end) in enumerate(pairwise([0, *breaks, len(texts)]), start["open_chunk"]):
         if first < end:
-            yield chunk_no, numbers[first], numbers[end - 1], end - first, separator.join(texts[first:end])
+            text = separator.join(texts[first:end])
+            yield start["n_chunks"], chunk_no, numbers[first], numbers[end - 1], end - first, text
 
 
-def _table(schema, key: tuple[pa.Scalar, ...], rows: Iterator[tuple]) -> pa.Table:
+def _table(schema: StructType, key: tuple[pa.Scalar, ...], rows: Iterable[tuple]) -> pa.Table:
     group = [value.as_py() for value in key]
     return pa.Table.from_pylist([dict(zip(schema.names, (*group, *row))) for row in rows], to_arrow_schema(schema))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedbrief.operators.joins import MAX_BROADCAST_ROWS, lookup
+from feedbrief.operators.joins import lookup
 from feedbrief.workspace import materialize
 
 _STEPS_PER_CHECK = 4
@@ -29,8 +29,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     n_nodes = nodes.count()
 
     def step(scores: DataFrame, base: float) -> DataFrame:
-        known = F.broadcast(scores) if n_nodes <= MAX_BROADCAST_ROWS else scores
-        inflow = shares.join(known, "node").selectExpr("dst AS node", "score * share AS score", "false AS sends")
+        # Scores stay partitioned by node and the edges' shuffle is reused, so a step costs one shuffle.
+        sent = shares.join(scores.hint("shuffle_hash"), "node")
+        inflow = sent.selectExpr("dst AS node", "score * share AS score", "false AS sends")
         received = nodes.withColumn("score", F.lit(base)).unionByName(inflow)
         return received.groupBy("node").agg(F.sum("score").alias("score"), F.max("sends").alias("sends"))
 

@@ -72,7 +72,7 @@ def briefing_corpus(
 
 def corpus_chunks(articles: DataFrame, by: Sequence[str], max_chars: int = CHUNK_CHARS) -> DataFrame:
     """Each report's corpus as ordered pieces that fit a model's input, never splitting an article."""
-    return pack_chunks(article_blocks(articles, by), by, BLOCK_SEPARATOR, max_chars).select(
+    return pack_chunks(materialize(article_blocks(articles, by)), by, BLOCK_SEPARATOR, max_chars).select(
         *by,
         "chunk_no",
         "first_no",
@@ -141,42 +141,37 @@ class ModelWriter:
 
     def __call__(self, reports: DataFrame, articles: DataFrame, by: Sequence[str]) -> DataFrame:
         require_loadable(reports.sparkSession, self.model)
-        texts, verdicts = article_blocks(articles, by), []
+        texts, finished = article_blocks(articles, by), []
+        pending = reports.select(*by, "n_articles", F.lit(0).alias("n_calls"), F.lit(0).alias("n_notes"))
         for level in itertools.count(1):
-            replies = materialize(self._replies(reports, texts, by, level))
+            replies = materialize(self._replies(pending, texts, by))
             # One failed chunk fails its report: a briefing must not leave articles out unnoticed.
-            verdict = keep_first(replies, by, [succeeded(), "chunk_no"]).withColumn("level", F.lit(level))
-            verdicts.append(verdict)
-            unfinished = verdict.where(succeeded() & (F.col("n_chunks") > 1)).select(*by)
-            if unfinished.isEmpty():
+            verdicts = materialize(keep_first(replies, by, [succeeded(), "chunk_no"]))
+            goes_on = succeeded() & (F.col("n_chunks") > 1)
+            finished.append(verdicts.where(~goes_on).withColumn("n_levels", F.lit(level).cast("long")))
+            pending = verdicts.where(goes_on).select(*by, "n_articles", "n_calls", F.col("n_chunks").alias("n_notes"))
+            if pending.isEmpty():
                 break
-            notes = lookup(replies, unfinished, by, "left_semi")
+            notes = lookup(replies, pending, by, "left_semi")
             texts = notes.select(*by, F.col("chunk_no").alias("no"), F.col("response").alias("text"))
-        results = (
-            union_all(*verdicts)
-            .groupBy(*by)
-            .agg(
-                F.max("level").cast("long").alias("n_levels"),
-                F.sum("n_chunks").alias("n_calls"),
-                F.max_by("response", "level").alias("response"),
-                F.max_by("error", "level").alias("error"),
-            )
-        )
-        return reports.join(results, list(by))
-
-    def _replies(self, reports: DataFrame, texts: DataFrame, by: Sequence[str], level: int) -> DataFrame:
-        chunks = materialize(pack_chunks(texts, by, BLOCK_SEPARATOR, self.max_chars))
-        totals = chunks.groupBy(*by).agg(F.count("*").alias("n_chunks"), F.sum("n_texts").alias("n_packed"))
-        chunks = lookup(chunks, totals.join(reports.select(*by, "n_articles"), list(by)), by, "inner")
-        last = F.col("n_chunks") == 1
-        prompt = F.when(last, briefing_prompt("text", "n_articles", self.language)).otherwise(
-            notes_prompt("text", self.max_chars // 8)
+        return reports.join(union_all(*finished).select(*by, "n_levels", "n_calls", "response", "error"), list(by))
+
+    def _replies(self, pending: DataFrame, texts: DataFrame, by: Sequence[str]) -> DataFrame:
+        chunks = lookup(pack_chunks(texts, by, BLOCK_SEPARATOR, self.max_chars), pending, by, "inner")
+        n_chunks = F.col("n_chunks")
+        # Notes of which no two fit in one chunk would be condensed for ever, so they get no call.
+        stalled = n_chunks == F.col("n_notes")
+        prompt = F.when(n_chunks == 1, briefing_prompt("text", "n_articles", self.language))
+        prompt = prompt.when(~stalled, notes_prompt("text", self.max_chars // 8))
+        return call_model(chunks, prompt, self.model, self.log_path).select(
+            *by,
+            "n_articles",
+            "chunk_no",
+            n_chunks,
+            (F.col("n_calls") + F.when(stalled, 0).otherwise(n_chunks)).alias("n_calls"),
+            "response",
+            F.when(stalled, "the model's notes are too long to combine").otherwise(F.col("error")).alias("error"),
         )
-        # Notes of which no two fit in one chunk would be condensed for ever.
-        stalled = F.lit(level > 1) & ~last & (F.col("n_chunks") == F.col("n_packed"))
-        given_up = chunks.where(stalled).withColumn("error", F.lit("the model's notes are too long to combine"))
-        replies = union_all(call_model(chunks.where(~stalled), prompt, self.model, self.log_path), given_up)
-        return replies.select(*by, "chunk_no", "n_chunks", "response", "error")
 
 
 def trend_briefings(
@@ -193,7 +188,7 @@ def trend_briefings(
     its error as the text.
     """
     articles = materialize(articles.select(*by, "article_no", "title", "body_en"))
-    sized = corpus_sizes(reports, articles, by)
+    sized = materialize(corpus_sizes(reports, articles, by))
     long_enough = sized.where(F.col("corpus_chars") >= min_chars)
     outlined = long_enough.join(outlines(articles, by, lexicon), list(by), "left")
     outlined = outlined.withColumn("outline", F.coalesce("outline", F.array()))

@@ -77,9 +77,10 @@ def article_revisions(articles: DataFrame) -> DataFrame:
 
 def store_faults(articles: DataFrame, lookback_days: int = LOOKBACK_DAYS, tz: str = TIME_ZONE) -> DataFrame:
     """The rows that break the collector's own rules, unchanged, once per ``fault``."""
-    # Repeats are found by joining on the unique id, so a much-repeated story is no hot key.
-    firsts = keep_first(without_null_text(articles), DAILY_KEY, arrival_order(articles))
-    marked = articles.join(firsts.select("article_id", F.lit(True).alias("_first")), "article_id", "left")
+    # Repeats are found by joining on each row's own place in time, so a much-repeated story is no hot key.
+    placed = articles.withColumn("_arrival", F.struct(*arrival_order(articles)))
+    firsts = stories(placed, "collection_date").select("_arrival", F.lit(True).alias("_first"))
+    marked = lookup(placed, firsts, ["_arrival"])
     checks = {
         "no_title": or_empty("title") == "",
         "no_link": or_empty("link") == "",
@@ -91,7 +92,7 @@ def store_faults(articles: DataFrame, lookback_days: int = LOOKBACK_DAYS, tz: st
         "repeat": F.isnull("_first"),
     }
     faults = F.array(*(F.when(broken, name) for name, broken in checks.items()))
-    return marked.withColumn("fault", F.explode(faults)).where(F.isnotnull("fault")).drop("_first")
+    return marked.withColumn("fault", F.explode(faults)).where(F.isnotnull("fault")).drop("_arrival", "_first")
 
 
 def story_clusters(articles: DataFrame) -> DataFrame:
@@ -99,8 +100,10 @@ def story_clusters(articles: DataFrame) -> DataFrame:
 
     Each title and each link is stood for by the smallest ``article_id`` that has it, so a row is an
     edge between two numbers, and a common title is a star rather than all pairs of its rows. Most
-    rows give the same number twice and never enter the graph.
+    rows give the same number twice and never enter the graph. Where a row has no ``article_id``,
+    a hash of its day and story stands in.
     """
+    articles = articles.withColumn("article_id", F.coalesce("article_id", F.xxhash64(*DAILY_KEY)))
     ends = articles.select("article_id", "collected_at")
     for name in STORY:
         named = articles.select("article_id", name).where(F.col(name) != "")

@@ -12,15 +12,12 @@ from feedbrief.models.offline import keyword_briefer
 from feedbrief.plans import analysis, briefings, model_log
 from feedbrief.queries import sql_parts as sql
 from feedbrief.queries.dataset import BY_REPORT, Dataset
-from feedbrief.settings import CHUNK_CHARS
+from feedbrief.settings import CHUNK_CHARS, HOSTED_MODEL_CHARS
 from feedbrief.workspace import scratch_path
 
 # The date of the report that is built from the landed snapshots.
 SNAPSHOT_REPORT_DATE = date(2024, 3, 26)
 
-# Hosted models take long inputs, so most reports fit in a single call to one.
-HOSTED_MODEL_CHARS = 400_000
-
 
 def feeds_to_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages in one run, from snapshots to briefing; returns the analysed weekly report."""

@@ -32,7 +32,7 @@ def feed_entry_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entry_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's title and summary without markup or odd white space."""
-    cleaned = collection.clean_entries(Dataset(spark, data_dir)["feed_entries"])
+    cleaned = collection.clean_entries(Dataset(spark, data_dir).spread("feed_entries"))
     return cleaned.select("entry_id", "title", "link", "summary").distinct()
 
 
@@ -41,7 +41,7 @@ CLEAN_ENTRIES_SQL = f"WITH {sql.DATED_ENTRIES} SELECT entry_id, title, link, sum
 
 def published_time_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's publication instant, where it came from, and how it reads in Seoul."""
-    dated = collection.resolve_published(Dataset(spark, data_dir)["feed_entries"])
+    dated = collection.resolve_published(Dataset(spark, data_dir).spread("feed_entries"))
     each_entry = dated.select("entry_id", "published_at", "date_origin").distinct()
     return each_entry.withColumns(format_date_time("published_at"))
 
@@ -55,7 +55,7 @@ FROM entries"""
 
 def domestic_date_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, how its dates were resolved and how many were stale or in the future."""
-    return collection.date_diagnostics(Dataset(spark, data_dir)["feed_entries"], DOMESTIC)
+    return collection.date_diagnostics(Dataset(spark, data_dir).spread("feed_entries"), DOMESTIC)
 
 
 DATE_DIAGNOSTICS_SQL = f"""
@@ -70,7 +70,7 @@ FROM entries GROUP BY feed_url"""
 def daily_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new daily store filled from the parsed entries: recent keyword matches, once per story and day."""
     data, store = Dataset(spark, data_dir), scratch_path(spark, "store")
-    collect.store_entries(data["feed_entries"], store, data.rules())
+    collect.store_entries(data.spread("feed_entries"), store, data.rules())
     return collect.daily_store(spark, store).read().select(*STORED_COLUMNS, "entry_id")
 
 
@@ -81,7 +81,7 @@ def daily_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the article store after the parsed entries have been merged into it."""
     data, store = Dataset(spark, data_dir), scratch_path(spark, "store")
     maintain.load_store(data["articles"], store)
-    collect.store_entries(data["feed_entries"], store, data.rules())
+    collect.store_entries(data.spread("feed_entries"), store, data.rules())
     return without_null_text(collect.daily_store(spark, store).read()).select(*STORED_COLUMNS, "article_id")
 
 
@@ -107,7 +107,7 @@ def daily_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and feed, how many entries were stale, irrelevant, repeated or stored."""
     data = Dataset(spark, data_dir)
-    return collection.collection_funnel(data["feed_entries"], data.rules())
+    return collection.collection_funnel(data.spread("feed_entries"), data.rules())
 
 
 COLLECTION_FUNNEL_SQL = f"""
@@ -126,7 +126,7 @@ FROM fates GROUP BY ALL"""
 def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries, daily rows and stories that look-backs of one to seven days would collect."""
     data = Dataset(spark, data_dir)
-    return collection.lookback_sensitivity(data["feed_entries"], data.rules())
+    return collection.lookback_sensitivity(data.spread("feed_entries"), data.rules())
 
 
 LOOKBACK_SENSITIVITY_SQL = f"""

@@ -10,7 +10,7 @@ from feedbrief.functions.keywords import Lexicon
 from feedbrief.functions.language import Detector, StopWords
 from feedbrief.plans.analysis import briefing_articles
 from feedbrief.plans.collection import CollectionRules
-from feedbrief.sources.tables import read_table, replay_table
+from feedbrief.sources.tables import read_table, read_table_spread, replay_table
 from feedbrief.workspace import scratch_path
 
 # A feed is domestic if its URL contains one of these.
@@ -50,6 +50,10 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), TABLES[name])
 
+    def spread(self, name: str) -> DataFrame:
+        """The table for queries that start with costly work on its texts."""
+        return read_table_spread(self.spark, self.path(name), TABLES[name])
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -72,7 +76,7 @@ class Dataset:
 
     def briefing_articles(self) -> DataFrame:
         """The report rows that have an English body."""
-        return briefing_articles(self["report_rows"], self.detector(), self["translations"])
+        return briefing_articles(self.spread("report_rows"), self.detector(), self["translations"])
 
     def reports(self) -> DataFrame:
         """One row per report in report_rows."""

@@ -26,7 +26,7 @@ def article_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two key sentences of every English article of every report."""
     data = Dataset(spark, data_dir)
-    return articles_in("en", data["report_rows"], data.detector()).select(
+    return articles_in("en", data.spread("report_rows"), data.detector()).select(
         "report_id",
         "article_no",
         F.size(sentences("summary")).cast("long").alias("n_sentences"),
@@ -61,7 +61,7 @@ def article_insights_generated(spark: SparkSession, data_dir: str, model: Model
     """
     data, model = Dataset(spark, data_dir), model or lead_summarizer()
     summarizer = insights.model_summarizer(model, scratch_path(spark, "summarizer-replies"))
-    generated = insights.article_insights(data["report_rows"], BY_REPORT, data.detector(), summarizer, limit=None)
+    generated = insights.article_insights(data.spread("report_rows"), BY_REPORT, data.detector(), summarizer, limit=None)
     return generated.withColumn("model", F.lit(model.name))
 
 

@@ -17,7 +17,7 @@ def language_detect(spark: SparkSession, data_dir: str, detector: Detector | Non
     """The language of every report row's summary, by word lists unless another detector is given."""
     data = Dataset(spark, data_dir)
     lang = (detector or data.detector())(F.col("summary"))
-    return data["report_rows"].select("report_id", "article_no", lang.alias("lang"))
+    return data.spread("report_rows").select("report_id", "article_no", lang.alias("lang"))
 
 
 LANGUAGES_SQL = f"WITH {sql.LABELLED_ROWS} SELECT report_id, article_no, lang FROM labelled"
@@ -34,7 +34,7 @@ ENGLISH_BODIES_SQL = f"WITH {sql.BODIES} SELECT report_id, article_no, title, la
 def translation_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct Korean summaries that still need translating."""
     data = Dataset(spark, data_dir)
-    return translation.translation_backlog(data["report_rows"], BY_REPORT, data.detector(), data["translations"])
+    return translation.translation_backlog(data.spread("report_rows"), BY_REPORT, data.detector(), data["translations"])
 
 
 TRANSLATION_BACKLOG_SQL = f"""
@@ -54,7 +54,7 @@ def translate_generated(
     """
     data = Dataset(spark, data_dir)
     attempts = translate_backlog(
-        data["report_rows"],
+        data.spread("report_rows"),
         BY_REPORT,
         data.detector(),
         data["translations"],

@@ -41,7 +41,7 @@ def theme_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned theme for every stored article and every held-out labelled one."""
     data = Dataset(spark, data_dir)
     classifier, held_out = _trained(data, labels.THEME)
-    stored = labels.predict(classifier, data["articles"], labels.THEME)
+    stored = labels.predict(classifier, data.spread("articles"), labels.THEME)
     themed = stored.select(F.lit("article"), "article_id", "predicted").union(
         held_out.select(F.lit("review"), "review_id", "predicted")
     )

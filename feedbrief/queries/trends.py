@@ -12,7 +12,7 @@ from feedbrief.workspace import scratch_path
 def keyword_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """All keywords and themes that hit each stored article."""
     data = Dataset(spark, data_dir)
-    return trends.tag_articles(data["articles"], data.lexicon()).select("article_id", "hit_keywords", "hit_themes")
+    return trends.tag_articles(data.spread("articles"), data.lexicon()).select("article_id", "hit_keywords", "hit_themes")
 
 
 KEYWORD_TAGS_SQL = f"""
@@ -80,7 +80,7 @@ GROUP BY a.keyword, b.keyword, a.n, b.n"""
 def theme_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each theme's weekly coverage in domestic feeds, international feeds and both."""
     data = Dataset(spark, data_dir)
-    return trends.theme_rollup(data["articles"], data.lexicon(), DOMESTIC)
+    return trends.theme_rollup(data.spread("articles"), data.lexicon(), DOMESTIC)
 
 
 THEME_ROLLUP_SQL = f"""
@@ -140,14 +140,14 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_keyword_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's distinct stories and feeds per report window, estimated from stored daily sketches."""
     data = Dataset(spark, data_dir)
-    sketches = trends.daily_keyword_sketches(data["articles"], data.lexicon())
+    sketches = trends.daily_keyword_sketches(data.spread("articles"), data.lexicon())
     return trends.keyword_reach(write_table(sketches, scratch_path(spark, "keyword-sketches")))
 
 
 def keyword_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each keyword adds to the store, and how often it only matches inside longer words."""
     data = Dataset(spark, data_dir)
-    return keyword_tuning.keyword_yield(data["articles"], data.lexicon())
+    return keyword_tuning.keyword_yield(data.spread("articles"), data.lexicon())
 
 
 KEYWORD_YIELD_SQL = f"""

@@ -20,5 +20,7 @@ INSIGHT_MAX_LENGTH = 60
 MIN_SUMMARY_CHARS = 30
 MIN_CORPUS_CHARS = 100
 
-# The most article text, in code points, that goes into one model call.
+# The most article text, in code points, that goes into one model call. Hosted models take longer
+# inputs, so most reports fit in a single call to one.
 CHUNK_CHARS = 20_000
+HOSTED_MODEL_CHARS = 400_000

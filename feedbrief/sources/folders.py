@@ -18,6 +18,8 @@ CONTINUED = ".continued"
 
 # Groups: folder, file name, first row number of a continuation.
 _RELATIVE_PATH = rf"(?s)\A(?:(.*?)/)??([^/]+?)(?:\Q{CONTINUED}\E/(\d{{1,18}})\.csv)?\z"
+# Drafts start with a dot, and the tables that jobs keep beside their files with an underscore.
+_HIDDEN = r"(?:\A|/)(?:\.|_[^/]*/)"
 _LISTING = pa.schema([("path", pa.string()), ("modified_micros", pa.int64())])
 
 
@@ -56,7 +58,8 @@ def scan_folders(spark: SparkSession, root: str) -> DataFrame:
     names = spark.createDataFrame(pa.table({"name": pa.array(folder.child_names(), pa.string())}))
     listing = materialize(names.mapInArrow(list_files, "path string, modified_micros long"))
     parent, name, first_row = (F.regexp_extract("path", _RELATIVE_PATH, group) for group in (1, 2, 3))
-    return listing.repartition(spark.sparkContext.defaultParallelism, "path").select(
+    visible = listing.where(~F.col("path").rlike(_HIDDEN))
+    return visible.repartition(spark.sparkContext.defaultParallelism, "path").select(
         F.xxhash64(parent, name).alias("file_id"),
         parent.alias("folder"),
         name.alias("file_name"),

@@ -5,12 +5,32 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedbrief.operators.frames import conform
+
+_MIN_FILE_ROWS = 2000
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder, partitioned or not."""
     return spark.read.schema(schema).parquet(path)
 
 
+def read_table_spread(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The same, for costly work per row: a table too small to occupy half the cores is dealt out to all."""
+    table, cores = read_table(spark, path, schema), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
+
+
+def read_list(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A hand-kept table such as the keywords: a CSV file with a header, or else Parquet."""
+    if not path.endswith(".csv"):
+        return read_table(spark, path, schema)
+    listed = spark.read.csv(path, header=True, escape='"')
+    if schema.names[0] not in listed.columns:
+        raise ValueError(f"{path} needs a header line with the columns {', '.join(schema.names)}.")
+    return conform(listed, schema)
+
+
 def require_columns(table: DataFrame, schema: StructType) -> None:
     """Raise ``ValueError`` unless the table has every column of ``schema``, with its type."""
     found = dict(table.dtypes)
@@ -41,7 +61,8 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, landing: st
     """
     table = read_table(spark, path, schema)
     if len(table.inputFiles()) < max(batches, 2):
-        rows_per_file = math.ceil(table.count() / batches)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
+        rows_per_batch = math.ceil(table.count() / batches)
+        files_per_batch = min(spark.sparkContext.defaultParallelism, 1 + rows_per_batch // _MIN_FILE_ROWS)
+        table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(landing)
         path, table = landing, read_table(spark, landing, schema)
     return stream_table(spark, path, schema, max(1, math.ceil(len(table.inputFiles()) / batches)))

@@ -10,6 +10,7 @@ from feedbrief.functions.columns import digest, hash_bucket
 from feedbrief.jobs.collect import daily_store
 from feedbrief.operators.frames import union_all
 from feedbrief.operators.joins import lookup
+from feedbrief.operators.ranking import keep_first
 from feedbrief.plans.collection import CollectionRules, merge_keeping_earliest, qualifying_articles
 from feedbrief.plans.feed_monitoring import fetch_outcomes
 from feedbrief.plans.snapshots import feed_entries, parse_snapshots, registered_snapshots, rejected_snapshots
@@ -123,29 +124,30 @@ class FeedStatus:
         failures = batch_log(self.spark, f"{self.home}/failures", _FAILURES)
         failures.overwrite_partition(batch_id, fetches.where("failed"))
 
-        added = fetches.groupBy("feed_pos").agg(
+        def updated(stored: DataFrame, added: DataFrame) -> DataFrame:
+            # A feed's row remembers the last batch that it took in, so a replay adds nothing.
+            both = union_all(stored.withColumn("new", F.lit(False)), added.withColumn("new", F.lit(True)))
+            totals = (
+                keep_first(both.repartition("feed_pos"), ["feed_pos", "batch_id"], ["new"])
+                .groupBy("feed_pos", "bucket")
+                .agg(
+                    *(F.sum(name).alias(name) for name in ("n_fetches", "n_failed")),
+                    *(F.max(name).alias(name) for name in ("last_fetch", "last_good", "batch_id")),
+                )
+            )
+            streaks = (
+                lookup(failures.read(), totals.select("feed_pos", "last_good"), ["feed_pos"], "inner")
+                .where(F.isnull("last_good") | (F.col("fetch") > F.col("last_good")))
+                .groupBy("feed_pos")
+                .agg(F.count("*").alias("failure_streak"))
+            )
+            return totals.join(streaks, "feed_pos", "left").fillna(0, ["failure_streak"])
+
+        per_feed = fetches.groupBy("feed_pos").agg(
             F.count("*").alias("n_fetches"),
             F.count_if("failed").alias("n_failed"),
             F.max("fetch").alias("last_fetch"),
             F.max(F.when(~F.col("failed"), F.col("fetch"))).alias("last_good"),
         )
-        stored = self._status.read()
-        # A row remembers the last batch that it took in, so a replay adds nothing.
-        added = added.join(stored.where(F.col("batch_id") >= batch_id), "feed_pos", "left_anti")
-        totals = (
-            union_all(stored.join(added, "feed_pos", "left_semi"), added)
-            .groupBy("feed_pos")
-            .agg(
-                *(F.sum(name).alias(name) for name in ("n_fetches", "n_failed")),
-                *(F.max(name).alias(name) for name in ("last_fetch", "last_good")),
-            )
-        )
-        streaks = (
-            lookup(failures.read(), totals, ["feed_pos"], "inner")
-            .where(F.isnull("last_good") | (F.col("fetch") > F.col("last_good")))
-            .groupBy("feed_pos")
-            .agg(F.count("*").alias("failure_streak"))
-        )
-        changed = totals.join(streaks, "feed_pos", "left").fillna(0, ["failure_streak"])
-        placed = changed.withColumns({"batch_id": F.lit(batch_id), "bucket": hash_bucket("feed_pos", self.buckets)})
-        self._status.upsert(placed, ["feed_pos"])
+        placement = {"batch_id": F.lit(batch_id), "bucket": hash_bucket("feed_pos", self.buckets)}
+        self._status.merge(per_feed.withColumns(placement), updated)

@@ -64,7 +64,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: Iterable[Mapping]) -> None:
