@@ -82,7 +82,7 @@ def _report(spark: SparkSession, args: Args) -> dict:
 
 def _report_from_files(spark: SparkSession, args: Args) -> dict:
     """Write each folder's weekly report from its daily CSV files."""
-    files, skipped = scan_folders(spark, args.folders), f"{args.output}/_skipped_files"
+    files, skipped = scan_folders(spark, args.folders), f"{args.output}/_status/skipped_files"
     return {"rows": report.publish_folder_reports(files, args.output, skipped, args.date, args.days).count()}
 
 
@@ -201,14 +201,14 @@ def _translations(spark: SparkSession, args: Args) -> DataFrame:
 def _summarizer(args: Args) -> Summarizer:
     if args.summarizer is None:
         return extractive_summarizer
-    return model_summarizer(pretrained_summarizer(args.summarizer), f"{args.output}/_model_replies")
+    return model_summarizer(pretrained_summarizer(args.summarizer), f"{args.output}/_status/model_replies")
 
 
 def _writer(args: Args) -> BriefingWriter:
     if args.chat is None:
         return outline_writer
     model = hosted_chat_model(*args.chat, key_variable=args.key_variable)
-    return ModelWriter(model, f"{args.output}/_model_replies", settings.HOSTED_MODEL_CHARS)
+    return ModelWriter(model, f"{args.output}/_status/model_replies", settings.HOSTED_MODEL_CHARS)
 
 
 def _by_status(results: DataFrame) -> dict:

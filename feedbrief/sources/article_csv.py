@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType
 from feedbrief.operators.joins import broadcast_if_small
 from feedbrief.operators.ranking import keep_first
 from feedbrief.schemas import ARTICLE_CSV, CSV_RECORD, LONG, TEXT, schema_of
+from feedbrief.sources.folders import with_content
 
 # File names in a desk's folders; %s is a date or the name of a report without '.csv'.
 DAILY_FILE = "daily_news_%s.csv"
@@ -57,7 +58,7 @@ def named_after(report_name: Column, template: str) -> Column:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``n_bytes``, ``outcome``, ``reason`` and ``records``.
+    """Read the files, and add ``n_bytes``, ``outcome``, ``reason`` and ``records`` in place of their content.
 
     ``outcome`` is 'loaded', 'empty' (not even a header) or 'unreadable' (invalid UTF-8, cut off
     inside quotes, or a record wider than the header). Only a loaded file has records.
@@ -72,7 +73,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     if "first_row" not in files.columns:
         files = files.withColumn("first_row", F.lit(1).cast("long"))
     # Marked nondeterministic only so that Spark never copies the call into a filter.
-    parsed = files.withColumn("_file", parse_csv_files.asNondeterministic()("content"))
+    parsed = with_content(files).withColumn("_file", parse_csv_files.asNondeterministic()("content"))
     return parsed.select(*files.drop("content").columns, "_file.*")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from feedbrief.functions.text import WHITE_SPACE
 from feedbrief.schemas import ENTRY_FIELDS, TEXT, schema_of
-from feedbrief.sources.folders import scan_folders
+from feedbrief.sources.folders import scan_folders, with_content
 
 _DOCUMENT = schema_of(charset=TEXT, status=TEXT, reason=TEXT, entries=ArrayType(ENTRY_FIELDS))
 _DECLARED_CHARSET = re.compile(rb"""<\?xml\s[^>]*?\bencoding\s*=\s*["']([^"'>]*)["']""")
@@ -31,16 +31,13 @@ def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """
     failed = F.col("file_name").endswith(".error")
     run, feed_pos = (F.regexp_extract("folder", _SNAPSHOT_FOLDER, group).try_cast("long") for group in (1, 2))
-    return (
-        scan_folders(spark, root)
-        .where(F.col("folder").rlike(_SNAPSHOT_FOLDER))
-        .select(
-            F.col("file_id").alias("snapshot_id"),
-            F.timestamp_seconds(run).alias("collected_at"),
-            feed_pos.alias("feed_pos"),
-            F.when(~failed, F.col("content")).alias("payload"),
-            F.when(failed, F.make_valid_utf8(F.col("content").cast("string"))).alias("error"),
-        )
+    landed = scan_folders(spark, root).where(F.col("folder").rlike(_SNAPSHOT_FOLDER))
+    return with_content(landed).select(
+        F.col("file_id").alias("snapshot_id"),
+        F.timestamp_seconds(run).alias("collected_at"),
+        feed_pos.alias("feed_pos"),
+        F.when(~failed, F.col("content")).alias("payload"),
+        F.when(failed, F.make_valid_utf8(F.col("content").cast("string"))).alias("error"),
     )
 
 
@@ -87,8 +84,8 @@ def _read_document(payload: bytes | None) -> tuple[str | None, str, str | None,
 def _parse_xml(utf8: bytes) -> Element:
     """Parse without namespace handling, so names keep their prefix and default namespaces vanish."""
 
-    def refuse_entity(name: str, _is_parameter: bool) -> None:
-        raise expat.ExpatError(f"undefined entity &{name};")
+    def refuse_entity(name: str, *_details: object) -> None:
+        raise expat.ExpatError(f"the entity &{name}; is not defined in the document")
 
     tree = TreeBuilder()
     parser = expat.ParserCreate("utf-8")
@@ -96,7 +93,7 @@ def _parse_xml(utf8: bytes) -> Element:
     parser.StartElementHandler = tree.start
     parser.EndElementHandler = tree.end
     parser.CharacterDataHandler = tree.data
-    parser.SkippedEntityHandler = refuse_entity
+    parser.SkippedEntityHandler = parser.ExternalEntityRefHandler = refuse_entity
     parser.Parse(utf8, True)
     return tree.close()
 

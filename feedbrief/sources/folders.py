@@ -1,6 +1,7 @@
-"""Folders of files as a table: ``file_id``, ``folder``, ``file_name``, ``modified_at``, ``content``.
+"""Folders of files as a table of ``file_id``, ``folder``, ``file_name`` and ``modified_at``.
 
-Jobs take that table, so they run alike on real folders and on an archive of them kept in Parquet.
+A listing of real folders also has each file's ``uri``, and an archive of them kept in Parquet has
+its ``content`` instead. Jobs take either.
 """
 
 from collections.abc import Iterator
@@ -10,6 +11,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedbrief.schemas import BYTES, schema_of
 from feedbrief.storage import SharedPath, task_filesystem
 from feedbrief.workspace import materialize
 
@@ -21,49 +23,57 @@ _RELATIVE_PATH = rf"(?s)\A(?:(.*?)/)??([^/]+?)(?:\Q{CONTINUED}\E/(\d{{1,18}})\.c
 # Drafts start with a dot, and the tables that jobs keep beside their files with an underscore.
 _HIDDEN = r"(?:\A|/)(?:\.|_[^/]*/)"
 _LISTING = pa.schema([("path", pa.string()), ("modified_micros", pa.int64())])
+_ENTRIES_PER_TASK = 100
 
 
 def scan_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root``. ``folder`` is relative to it, and '' for the root itself.
+    """List every file below ``root``. ``folder`` is relative to it, and '' for the root itself.
 
-    Tasks list the subfolders, and a file is opened only if a query still needs its ``content`` after
-    filtering. Spark's ``binaryFile`` source is no help here because it hides files without bytes,
-    and an empty report must not look like a missing one.
+    Tasks list the subfolders. Spark's ``binaryFile`` source is no help here because it hides files
+    without bytes, and an empty report must not look like a missing one.
 
     Continuations of a long export come under the name of their first file, with ``first_row`` set.
     """
     folder = SharedPath(spark, root)
     if not folder.exists():
         raise FileNotFoundError(f"There is no folder {root}.")
-    root_uri = str(folder)
+    root_uri, entries = str(folder), folder.child_names()
 
     def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = task_filesystem(root_uri)
         for batch in batches:
             for top in files.get_file_info([f"{base}/{name}" for name in batch["name"].to_pylist()]):
-                found = [top] if top.is_file else files.get_file_info(arrow_fs.FileSelector(top.path, True, True))
-                found = [info for info in found if info.is_file]
+                below = arrow_fs.FileSelector(top.path, allow_not_found=True, recursive=True)
+                found = [top] if top.is_file else [info for info in files.get_file_info(below) if info.is_file]
                 paths = [info.path.removeprefix(f"{base}/") for info in found]
                 yield pa.record_batch([paths, [info.mtime_ns // 1000 for info in found]], schema=_LISTING)
 
-    @F.arrow_udf("binary")
-    def read_files(paths: pa.Array) -> pa.Array:
-        files, base = task_filesystem(root_uri)
-        contents = []
-        for path in paths.to_pylist():
-            with files.open_input_file(f"{base}/{path}") as stream:
-                contents.append(stream.read())
-        return pa.array(contents, pa.binary())
-
-    names = spark.createDataFrame(pa.table({"name": pa.array(folder.child_names(), pa.string())}))
-    listing = materialize(names.mapInArrow(list_files, "path string, modified_micros long"))
+    names = spark.createDataFrame(pa.table({"name": pa.array(entries, pa.string())}))
+    listing = names.mapInArrow(list_files, "path string, modified_micros long").where(~F.col("path").rlike(_HIDDEN))
+    n_tasks = max(spark.sparkContext.defaultParallelism, len(entries) // _ENTRIES_PER_TASK)
     parent, name, first_row = (F.regexp_extract("path", _RELATIVE_PATH, group) for group in (1, 2, 3))
-    visible = listing.where(~F.col("path").rlike(_HIDDEN))
-    return visible.repartition(spark.sparkContext.defaultParallelism, "path").select(
+    return materialize(listing.repartition(n_tasks, "path")).select(
         F.xxhash64(parent, name).alias("file_id"),
         parent.alias("folder"),
         name.alias("file_name"),
         F.timestamp_micros("modified_micros").alias("modified_at"),
-        read_files("path").alias("content"),
+        F.concat(F.lit(f"{root_uri}/"), "path").alias("uri"),
         F.coalesce(first_row.try_cast("long"), F.lit(1)).alias("first_row"),
     )
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """Open the listed files and add their ``content``. An archive has it already."""
+    if "content" in files.columns:
+        return files
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One file at a time: a batch of short names can stand for gigabytes of content.
+        for batch in batches:
+            for place, uri in enumerate(batch["uri"].to_pylist()):
+                filesystem, path = task_filesystem(uri)
+                with filesystem.open_input_file(path) as stream:
+                    content = pa.array([stream.read()], pa.binary())
+                yield batch.take([place]).append_column("content", content)
+
+    return files.mapInArrow(read_files, schema_of(files.schema, content=BYTES))

@@ -69,7 +69,7 @@ def corpus(articles):
 def read_csv(content):
     """``(outcome, records)`` of a CSV file."""
     try:
-        text = content.decode("utf-8").removeprefix("﻿")
+        text = content.decode("utf-8").removeprefix("\ufeff")
     except UnicodeDecodeError:
         return "unreadable", []
     if text.count('"') % 2:
@@ -126,7 +126,7 @@ def read_feed(payload, error):
     """``(charset, status, entries)`` of a snapshot."""
     if error is not None or not payload:
         return None, "empty" if error is None and payload == b"" else "fetch_failed", []
-    payload = payload.removeprefix("﻿".encode())
+    payload = payload.removeprefix("\ufeff".encode())
     declaration = payload.partition(b"?>")[0] + b"?>" if payload.startswith(b"<?xml") else b""
     charset = [*re.findall(r"encoding=.([\w-]+)", declaration.decode("latin-1")), "UTF-8"][0].upper()
     try:

@@ -21,14 +21,14 @@ SUMMARIES = [
     "",
     "leak found in a strategy paper",
     "the rat is 29 characters long",
-    "　the rat is 30 characters long.\x1f",
+    "\u3000the rat is 30 characters long.\x1f",
     ENGLISH,
     ENGLISH.replace("bank", "school"),
     f"\xa0{ENGLISH}\n",
     "... !!! ??? 1234567890 1234567890 1234567890",
     "Der Wurm ist nicht in der Bank und die Lage ist ruhig.",
     "a a a a a a a a a a a a a a a a a a",
-    "It is " + "very " * 70 + "long. So is the worm. ADV-2024-123",
+    "It is " + "very " * 70 + "long.\u2028So is the worm. ADV-2024-123",
     KOREAN,
     f" {KOREAN}\t",
     KOREAN + " 둘째",
@@ -36,7 +36,7 @@ SUMMARIES = [
     "가나다 the worm 1234567890 1234567890",
     "가나다 the worms 1234567890 1234567890",
 ]
-MARKUP = ["a<br>b worm", "1 < 2 and 3 > 2 botnet", "x<a\nhref>y &amp; worm", "<b\r>wo</b>rm <", "\t a\xa0　b​ rat\n"]
+MARKUP = ["a<br>b worm", "1 < 2 and 3 > 2 botnet", "x<a\nhref>y &amp; worm", "<b\r>wo</b>rm <", "\t a\xa0\u3000b\u200b rat\n"]
 WRITTEN_DATES = [
     None,
     "",
@@ -59,12 +59,12 @@ ERRORS = [None, None, None, "", "timeout", "QUOTA spent", "Rate limit hit", "rat
 
 HEADER = "Date,Time,Title,Link,Summary,Source"
 CSV_CONTENTS = [
-    f'﻿{HEADER}\r\n2024-01-26,10:00:00,Worm,l1,"{ENGLISH}",s\r\n\r\n2024-01-27,09:00:00,"a ""b""\r\nc",l2,{KOREAN},s\r\n'.encode(),
+    f'\ufeff{HEADER}\r\n2024-01-26,10:00:00,Worm,l1,"{ENGLISH}",s\r\n\r\n2024-01-27,09:00:00,"a ""b""\r\nc",l2,{KOREAN},s\r\n'.encode(),
     f"{HEADER}\n2024-02-30,10:00:00,NA,,{ENGLISH},back\\slash\n2024-01-28,10:00:00,Worm,l1,newer copy,s\n,,, \n".encode(),
     f"Link,Title,Title,Time,Note,Date\nl3, first ,second,23:59:59,n,2024-01-26\nl4\nl5,t,t,1:00:00,n,2024-01-26".encode(),
     f"{HEADER}\n".encode(),
     b"",
-    "﻿\r\n\n".encode(),
+    "\ufeff\r\n\n".encode(),
     f'{HEADER}\n2024-01-26,10:00:00,"cut off'.encode(),
     f"{HEADER}\n1,2,3,4,5,6,7\n".encode(),
     f"{HEADER}\n2024-01-26,10:00:00,봇넷,l,s,s\n".encode("euc-kr"),
@@ -81,7 +81,7 @@ _ATOM = (
 )
 PAYLOADS = [
     _RSS.format("Worm", ENGLISH).encode(),
-    ("﻿<?xml version='1.0' encoding='utf-8'?>" + _RSS.format("Botnet", ENGLISH)).encode(),
+    ("\ufeff<?xml version='1.0' encoding='utf-8'?>" + _RSS.format("Botnet", ENGLISH)).encode(),
     ('<?xml version="1.0" encoding="EUC-KR"?>' + _RSS.format("봇넷", KOREAN)).encode("euc-kr"),
     ('<?xml version="1.0" encoding="ISO-8859-1"?>' + _ATOM).encode("latin-1"),
     ('<?xml version="1.0" encoding="x-none"?>' + _ATOM).encode(),

@@ -16,6 +16,10 @@ from pyspark.sql.types import StructType
 from feedbrief.queries.dataset import TABLES
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
@@ -45,6 +49,21 @@ def write_dataset(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     return str(folder)
 
 
+def write_files(root: Path, contents: Mapping[str, str]) -> str:
+    """Write text files below ``root``, each modified a second after the one before."""
+    for second, (name, text) in enumerate(contents.items(), 1):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+        os.utime(root / name, (second, second))
+    return str(root)
+
+
+def files_below(root: Path) -> dict[str, str]:
+    """The text files below ``root`` by relative path, without the jobs' status tables."""
+    paths = {str(path.relative_to(root)): path for path in root.rglob("*") if path.is_file()}
+    return {name: path.read_bytes().decode() for name, path in paths.items() if not name.startswith("_")}
+
+
 def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
