@@ -2,8 +2,9 @@
 
 import argparse
 import json
+import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +13,16 @@ from feedbrief.functions.keywords import Lexicon
 from feedbrief.functions.language import Detector, StopWords
 from feedbrief.jobs import analyse, collect, maintain, report
 from feedbrief.jobs.end_to_end import WeeklyRun
-from feedbrief.models.adapters import hosted_chat_model, pretrained_summarizer
-from feedbrief.operators.frames import empty_frame
+from feedbrief.models.adapters import TRANSLATION_INSTRUCTION, hosted_chat_model, pretrained_summarizer
+from feedbrief.operators.frames import empty_frame, union_all
 from feedbrief.plans.briefings import BriefingWriter, ModelWriter, outline_writer
 from feedbrief.plans.collection import CollectionRules
+from feedbrief.plans.desk_files import report_records
 from feedbrief.plans.insights import Summarizer, extractive_summarizer, model_summarizer
+from feedbrief.plans.translation import memory_translator, model_translator
 from feedbrief.session import build_session
+from feedbrief.sinks.table import write_table
+from feedbrief.sources.article_csv import latest_reports, parse_files
 from feedbrief.sources.feeds import scan_snapshots
 from feedbrief.sources.folders import scan_folders
 from feedbrief.sources.tables import read_list, read_table, stream_table
@@ -26,6 +31,14 @@ from feedbrief.streaming.runner import run_available
 
 Args = argparse.Namespace
 
+
+def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"feedbrief.queries.{name}")
+    except (ImportError, AttributeError) as problem:
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from problem
+
+
 _OPTIONS: dict[str, dict] = {
     "snapshots": {"required": True, "help": "landing folder of feed documents, or a table named *.parquet"},
     "feeds": {"required": True, "help": "feed registry (feed_pos, feed_url), CSV or Parquet"},
@@ -38,15 +51,17 @@ _OPTIONS: dict[str, dict] = {
     "output": {"required": True, "help": "folder for the results"},
     "checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "date": {"required": True, "type": date.fromisoformat, "help": "report date, yyyy-mm-dd"},
+    "name": {"required": True, "type": _ready_made_query, "help": "module and query, such as feeds.feed_health"},
+    "data": {"required": True, "help": "folder of input tables"},
     "export": {"help": "folder for CSV copies"},
     "days": {"type": int, "default": settings.REPORT_DAYS, "help": "days before the report date to include"},
     "lookback-days": {"type": int, "default": settings.LOOKBACK_DAYS, "help": "greatest age of a collected entry"},
     "limit": {"type": int, "default": settings.INSIGHT_LIMIT, "help": "rows from the top of a report to review"},
     "tz": {"default": settings.TIME_ZONE, "help": "zone of calendar dates and clock times"},
     "stop-words": {"help": "common words (lang, word) for language detection; built-in lists by default"},
-    "translations": {"help": "the translator's log; without it Korean articles are left out"},
+    "translations": {"nargs": "+", "default": [], "help": "translation logs; without one Korean articles are left out"},
     "summarizer": {"help": "pretrained summarization model; key sentences are extracted by default"},
-    "chat": {"nargs": 2, "metavar": ("URL", "MODEL"), "help": "hosted model for briefings; an outline by default"},
+    "chat": {"nargs": 2, "metavar": ("URL", "MODEL"), "help": "hosted model to use instead of the offline default"},
     "key-variable": {"help": "environment variable that holds the hosted model's key on the executors"},
 }
 
@@ -90,7 +105,22 @@ def _insights(spark: SparkSession, args: Args) -> dict:
     """Write an insight file for each folder's latest weekly report."""
     files = scan_folders(spark, args.folders)
     insights = analyse.publish_insights(files, args.output, _detector(spark, args), _summarizer(args), args.limit)
-    return _by_status(insights)
+    return _outcomes(insights, f"{args.output}/{analyse.INSIGHT_ERRORS}")
+
+
+def _translate(spark: SparkSession, args: Args) -> dict:
+    """Translate the Korean summaries of each folder's latest report; the output serves as --translations."""
+    translations = _translations(spark, args)
+    if args.chat is None:
+        translator = memory_translator(translations)
+    else:
+        model = hosted_chat_model(*args.chat, args.key_variable, TRANSLATION_INSTRUCTION)
+        translator = model_translator(model, _reply_log(args))
+    rows = report_records(parse_files(latest_reports(scan_folders(spark, args.folders))))
+    attempts = analyse.translate_backlog(
+        rows, ["folder"], _detector(spark, args), translations, args.output, translator, datetime.now(UTC)
+    )
+    return attempts.selectExpr("count(text_en) AS translated", "count(error) AS failed").first().asDict()
 
 
 def _briefing(spark: SparkSession, args: Args) -> dict:
@@ -103,7 +133,7 @@ def _briefing(spark: SparkSession, args: Args) -> dict:
         _lexicon(spark, args),
         _writer(args),
     )
-    return _by_status(briefings)
+    return _outcomes(briefings, f"{args.output}/{analyse.BRIEFING_ERRORS}")
 
 
 def _run(spark: SparkSession, args: Args) -> dict:
@@ -139,6 +169,11 @@ def _refilter(spark: SparkSession, args: Args) -> dict:
     return {"days": maintain.refilter_store(spark, args.store, _lexicon(spark, args))}
 
 
+def _query(spark: SparkSession, args: Args) -> dict:
+    """Run a ready-made query on a folder of tables and write its result as Parquet."""
+    return {"rows": write_table(args.name(spark, args.data), args.output).count()}
+
+
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], dict], str]] = {
     "collect": (_collect, "snapshots feeds keywords store quarantine export lookback-days tz"),
     "store-entries": (_store_entries, "entries keywords store lookback-days tz"),
@@ -146,6 +181,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], dict], str]] = {
     "report": (_report, "store reports date days export tz"),
     "report-from-files": (_report_from_files, "folders output date days"),
     "insights": (_insights, "folders output limit stop-words summarizer"),
+    "translate": (_translate, "folders output translations stop-words chat key-variable"),
     "briefing": (_briefing, "folders output keywords translations stop-words chat key-variable"),
     "run": (
         _run,
@@ -155,6 +191,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], dict], str]] = {
     "import-files": (_import_files, "folders output quarantine tz"),
     "validate": (_validate, "store output lookback-days tz"),
     "refilter": (_refilter, "store keywords"),
+    "query": (_query, "name data output"),
 }
 
 
@@ -193,23 +230,27 @@ def _detector(spark: SparkSession, args: Args) -> Detector:
 
 
 def _translations(spark: SparkSession, args: Args) -> DataFrame:
-    if args.translations is None:
-        return empty_frame(spark, schemas.TRANSLATIONS)
-    return read_table(spark, args.translations, schemas.TRANSLATIONS)
+    logs = [read_table(spark, path, schemas.TRANSLATIONS) for path in args.translations]
+    return union_all(empty_frame(spark, schemas.TRANSLATIONS), *logs)
 
 
 def _summarizer(args: Args) -> Summarizer:
     if args.summarizer is None:
         return extractive_summarizer
-    return model_summarizer(pretrained_summarizer(args.summarizer), f"{args.output}/_status/model_replies")
+    return model_summarizer(pretrained_summarizer(args.summarizer), _reply_log(args))
 
 
 def _writer(args: Args) -> BriefingWriter:
     if args.chat is None:
         return outline_writer
     model = hosted_chat_model(*args.chat, key_variable=args.key_variable)
-    return ModelWriter(model, f"{args.output}/_status/model_replies", settings.HOSTED_MODEL_CHARS)
+    return ModelWriter(model, _reply_log(args), settings.HOSTED_MODEL_CHARS)
+
+
+def _reply_log(args: Args) -> str:
+    return f"{args.output}/_status/model_replies"
 
 
-def _by_status(results: DataFrame) -> dict:
-    return dict(results.groupBy("status").count().collect())
+def _outcomes(results: DataFrame, errors_path: str) -> dict:
+    by_status = dict(results.groupBy("status").count().collect())
+    return by_status | {"folders_without_report": results.sparkSession.read.parquet(errors_path).count()}

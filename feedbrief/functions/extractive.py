@@ -27,21 +27,35 @@ def key_sentences(text: ColumnOrName, count: int = 2, max_words: int = INSIGHT_M
 def _standings(sentence_words: Column) -> Column:
     """``(minus_score, place)`` for each sentence, so that the best one sorts first."""
 
-    def scored(frequency: Column) -> Column:
+    def scored(tally: Column) -> Column:
         def standing(terms: Column, place: Column) -> Column:
-            minus_score = F.aggregate(terms, F.lit(0).cast("long"), lambda total, term: total - frequency[term])
+            minus_score = F.aggregate(terms, F.lit(0).cast("long"), lambda total, term: total - _count_in(tally, term))
             return F.struct(minus_score.alias("minus_score"), place.alias("place"))
 
         return F.transform(sentence_words, standing)
 
-    return let(let(F.sort_array(F.flatten(sentence_words)), _frequencies), scored)
+    return let(let(F.sort_array(F.flatten(sentence_words)), _tally), scored)
 
 
-def _frequencies(ordered: Column) -> Column:
-    """A map from each word of a sorted array to the length of its run."""
+def _tally(ordered: Column) -> Column:
+    """A sorted array's distinct ``words``, their ``counts``, and the ``steps`` of a binary search in them."""
 
     def run_lengths(ends: Column) -> Column:
         return F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(0)))
 
     ends = F.transform(ordered, lambda word, place: F.when(~word.eqNullSafe(F.get(ordered, place + 1)), place + 1))
-    return F.map_from_arrays(F.array_distinct(ordered), let(F.array_compact(ends), run_lengths))
+    exponents = F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0))
+    return F.struct(
+        F.array_distinct(ordered).alias("words"),
+        let(F.array_compact(ends), run_lengths).alias("counts"),
+        F.transform(exponents, lambda exponent: F.pow(2, exponent).cast("int")).alias("steps"),
+    )
+
+
+def _count_in(tally: Column, word: Column) -> Column:
+    """The word's count. Spark searches a map from its start, which is quadratic for very long texts."""
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(tally["words"], place + step) <= word, place + step).otherwise(place)
+
+    return F.get(tally["counts"], F.aggregate(tally["steps"], F.lit(0), advance))

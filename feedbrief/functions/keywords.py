@@ -1,6 +1,9 @@
 """The keyword list that decides which articles are relevant."""
 
+import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import batched
 from typing import Self
 
 import pyarrow as pa
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from feedbrief.functions.columns import ColumnOrName, constant, let
 from feedbrief.functions.wordlists import list_rows
 
-# Up to this many keywords are tried one by one in the JVM. Longer lists go through an automaton
+# Up to this many keywords are looked for in the JVM. Longer lists go through an automaton
 # (Aho and Corasick, 1975), whose cost per text does not depend on their length.
 MAX_INLINE_KEYWORDS = 128
 
@@ -40,9 +43,9 @@ class Lexicon:
 
     def matches(self, text: ColumnOrName) -> Column:
         """Whether any keyword occurs in the text. An empty list matches nothing."""
-        if len(self.keywords) > MAX_INLINE_KEYWORDS:
-            return F.size(self.hits(text)) > 0
-        return let(text, lambda bound: F.exists(self._possible_in(bound), lambda key: bound.contains(key)))
+        if 0 < len(self.keywords) <= MAX_INLINE_KEYWORDS and all(self.keywords):
+            return F.rlike(text, F.lit(_any_of(self.keywords)))
+        return F.size(self.hits(text)) > 0
 
     def hits(self, text: ColumnOrName) -> Column:
         """The distinct keywords that occur in the text, nested and overlapping ones too, sorted."""
@@ -67,6 +70,15 @@ def stands_alone(keyword: ColumnOrName, text: ColumnOrName) -> Column:
     return F.rlike(text, F.concat(F.lit("(?<![a-z0-9])"), literal, F.lit("(?![a-z0-9])")))
 
 
+def _any_of(keywords: list[str]) -> str:
+    """A pattern for any of the sorted keywords. Testing first letters by range skips most of them at once."""
+    groups = batched(keywords, math.isqrt(len(keywords)))
+    return "|".join(
+        f"(?=[{re.escape(group[0][0])}-{re.escape(group[-1][0])}])(?:{'|'.join(map(re.escape, group))})"
+        for group in groups
+    )
+
+
 def _automaton_hits(keywords: list[str], text: ColumnOrName) -> Column:
     @F.arrow_udf("array<string>")
     def keyword_hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -8,10 +8,7 @@ from feedbrief.functions.columns import ColumnOrName
 # Formats that stored requests and corpora follow: the insight request, one article of a corpus,
 # and what stands between two articles.
 INSIGHT_REQUEST = "Title: %s\n\nBody: %s\n\n%s"
-INSIGHT_INSTRUCTION = (
-    "Based on the above news summary, describe the emerging trend or significant shift "
-    "in the cybersecurity landscape in two concise sentences."
-)
+INSIGHT_INSTRUCTION = "Based on the above news summary, describe the emerging trend or significant shift in the cybersecurity landscape in two concise sentences."
 ARTICLE_BLOCK = "--- Article %s ---\nTitle: %s\nBody: %s\n"
 BLOCK_SEPARATOR = "\n\n"
 

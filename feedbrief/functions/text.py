@@ -61,7 +61,7 @@ def sentences(text: ColumnOrName) -> Column:
 
 def contains_any(text: ColumnOrName, fragments: Sequence[str]) -> Column:
     """Whether the text contains one of a few fragments, case-sensitively; false for null."""
-    found = F.lit(False)
+    text, found = or_empty(text), F.lit(False)
     for fragment in fragments:
-        found |= or_empty(text).contains(fragment)
+        found |= text.contains(fragment)
     return found

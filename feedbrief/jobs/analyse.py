@@ -24,6 +24,11 @@ from feedbrief.workspace import materialize
 
 INSIGHT_CSV = ("title", "summary", "ai_insight", "url", "source")
 
+# Tables that the jobs keep below their output folder, beside the files.
+INSIGHT_COUNTS = "_status/insight_counts"
+INSIGHT_ERRORS = "_status/insight_errors"
+BRIEFING_ERRORS = "_status/briefing_errors"
+
 _REPORT_FILE = ["folder", "file_name"]
 
 
@@ -49,10 +54,10 @@ def publish_insights(
 ) -> DataFrame:
     """Write an insight file for each folder's latest report below ``output_root``; return the rows.
 
-    The tables ``_status/insight_errors`` and ``_status/insight_counts`` beside them list the folders without a
-    readable report, and each report's reviewed rows and successes.
+    :data:`INSIGHT_ERRORS` lists the folders without a readable report, and :data:`INSIGHT_COUNTS` each
+    report's reviewed rows and successes.
     """
-    reports = open_latest_reports(files, f"{output_root}/_status/insight_errors")
+    reports = open_latest_reports(files, f"{output_root}/{INSIGHT_ERRORS}")
     insights = materialize(article_insights(report_records(reports), _REPORT_FILE, detector, summarizer, limit))
     path = relative_path("folder", named_after(F.col("file_name"), INSIGHT_FILE))
     write_insight_files(insights, output_root, path, reports.select(*_REPORT_FILE))
@@ -60,7 +65,7 @@ def publish_insights(
     n_reviewed = F.least(F.sum(F.size("records")), F.lit(limit)).alias("n_reviewed")
     counts = reports.groupBy(*_REPORT_FILE).agg(n_reviewed)
     counts = counts.join(insight_counts(insights, _REPORT_FILE), _REPORT_FILE, "left").fillna(0)
-    write_table(counts, f"{output_root}/_status/insight_counts")
+    write_table(counts, f"{output_root}/{INSIGHT_COUNTS}")
     return insights
 
 
@@ -74,24 +79,24 @@ def publish_briefings(
 ) -> DataFrame:
     """Write a briefing for each folder's latest report below ``output_root``; return them as rows.
 
-    The table ``_status/briefing_errors`` lists the folders without a readable report. A failed call still
+    :data:`BRIEFING_ERRORS` lists the folders without a readable report. A failed call still
     gives a file, with the error, but nothing is written if the writer raises.
     """
     parsed = materialize(parse_files(latest_reports(files)))
     reports = parsed.where(F.col("outcome") == "loaded").select(*_REPORT_FILE).distinct()
     articles = briefing_articles(report_records(parsed), detector, translations)
     briefings = materialize(trend_briefings(reports, articles, _REPORT_FILE, lexicon, writer))
-    write_table(folders_without_report(files, parsed), f"{output_root}/_status/briefing_errors")
+    write_table(folders_without_report(files, parsed), f"{output_root}/{BRIEFING_ERRORS}")
     path = relative_path("folder", named_after(F.col("file_name"), BRIEFING_FILE))
     write_text_files(briefings, output_root, path, "text")
     return briefings
 
 
 def publish_logged_insights(rows: DataFrame, calls: DataFrame, output_folder: str) -> DataFrame:
-    """Write each report's insight file from the call log, and its successes to ``_status/insight_counts``."""
+    """Write each report's insight file from the call log, and its successes to :data:`INSIGHT_COUNTS`."""
     insights = materialize(logged_insights(rows, calls))
     write_insight_files(insights, output_folder, F.format_string(INSIGHT_FILE, "report_id"))
-    write_table(insight_counts(insights, ["report_id"]), f"{output_folder}/_status/insight_counts")
+    write_table(insight_counts(insights, ["report_id"]), f"{output_folder}/{INSIGHT_COUNTS}")
     return insights
 
 

@@ -32,12 +32,12 @@ def publish_weekly_report(
 ) -> DataFrame:
     """Store the report under its date, export it as CSV, and return it. No articles means no report."""
     table = report_table(articles.sparkSession, reports_path)
-    table.overwrite(weekly_report(articles, report_date, report_days))
-    report = table.read([report_date])
+    report = weekly_report(articles, report_date, report_days)
+    table.overwrite(report)
     if export_folder is not None:
         records = report.withColumns(format_date_time("published_at", tz))
         write_csv_files(records, export_folder, F.lit(WEEKLY_FILE % report_date), "article_no", ARTICLE_CSV)
-    return report
+    return table.read([report_date])
 
 
 def backfill_reports(articles: DataFrame, reports_path: str, report_days: int = REPORT_DAYS) -> DataFrame:

@@ -78,9 +78,8 @@ class TextClassifier:
             scored = self.model.transform(_with_features(rows.withColumn("_terms", terms)))
             scored = scored.withColumn("_chances", vector_to_array("_chances"))
         best = F.array_position("_chances", F.array_max("_chances")).cast("int") - 1
-        return scored.select(
-            *rows.columns, F.get(labels, best).alias("predicted"), F.map_from_arrays(labels, "_chances").alias("chances")
-        )
+        chances = F.map_from_arrays(labels, "_chances")
+        return scored.select(*rows.columns, F.get(labels, best).alias("predicted"), chances.alias("chances"))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

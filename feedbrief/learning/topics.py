@@ -1,7 +1,5 @@
 """Topics of briefing articles, found by k-means without keywords or labels."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
@@ -15,7 +13,8 @@ from feedbrief.workspace import materialize
 N_TOPICS = 8
 
 _FEATURES = 1 << 15
-_ROWS_PER_TASK = 50_000
+_ROWS_PER_TASK = 200_000
+_MIN_TASKS = 8
 _SEED = 1
 
 
@@ -31,8 +30,8 @@ def assign_topics(articles: DataFrame, stop_words: StopWords, n_topics: int = N_
     # Seeding samples each partition in turn. Laying the rows out by their content alone makes the
     # result independent of the cluster and of the input's order, and spreads copies evenly.
     content = F.xxhash64(*articles.columns)
-    laid_out = articles.repartition(math.ceil(n_rows / _ROWS_PER_TASK), content).sortWithinPartitions(content)
-    learner = KMeans(k=n_topics, seed=_SEED, maxIter=30, tol=1e-2, featuresCol="_unit", predictionCol="_topic")
+    laid_out = articles.repartition(max(_MIN_TASKS, n_rows // _ROWS_PER_TASK), content).sortWithinPartitions(content)
+    learner = KMeans(k=n_topics, seed=_SEED, maxIter=20, tol=0.02, featuresCol="_unit", predictionCol="_topic")
     assigned = learner.fit(_with_unit_vectors(laid_out)).transform(_with_unit_vectors(articles))
     return materialize(assigned.select(*articles.columns, (F.col("_topic") + 1).cast("long").alias("topic_no")))
 

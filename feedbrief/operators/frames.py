@@ -1,6 +1,6 @@
 """Shaping DataFrames."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +17,12 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def with_faults(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every named condition that is true of it, with that name as ``fault``."""
+    faults = F.array(*(F.when(broken, name) for name, broken in checks.items()))
+    return rows.withColumn("fault", F.explode(faults)).where(F.isnotnull("fault"))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns; those that ``rows`` lacks are null."""
     present = set(rows.columns)

@@ -128,7 +128,8 @@ def _best_in_tiles(rows: DataFrame, by: Sequence[str], tile: Sequence[str], k: i
         columns = [np.concatenate(parts) for parts in zip(*matches)]
         return pa.table([*(pa.repeat(members[name][0], len(columns[0])) for name in by), *columns], schema.names)
 
-    return rows.select(*by, *tile, "no", "size", "terms", "bar", "reach").groupBy(*by, *tile).applyInArrow(compare, schema)
+    needed = rows.select(*by, *tile, "no", "size", "terms", "bar", "reach")
+    return needed.groupBy(*by, *tile).applyInArrow(compare, schema)
 
 
 def _best_matches(probes: pa.Table, candidates: pa.Table, k: int) -> Iterator[tuple[np.ndarray, ...]]:

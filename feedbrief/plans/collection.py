@@ -1,22 +1,20 @@
 """From feed entries to the articles of a collection day: clean, date, filter, drop repeats."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedbrief.functions.columns import or_empty
 from feedbrief.functions.keywords import Lexicon
-from feedbrief.functions.text import clean_text, contains_any, search_text
+from feedbrief.functions.text import clean_text, search_text
 from feedbrief.functions.times import MICROS_PER_DAY, local_date, micros_between, parse_feed_time
 from feedbrief.operators.frames import conform, union_all, with_computed
 from feedbrief.operators.ranking import keep_first
 from feedbrief.schemas import ARRIVAL, ARTICLE_TEXT, DAILY_STORE, STORY
 from feedbrief.settings import LOOKBACK_DAYS, TIME_ZONE
-from feedbrief.workspace import materialize
 
-DAILY_KEY = ("collection_date", *STORY)
+DAILY_KEY = (*STORY, "collection_date")
 
 
 @dataclass(frozen=True)
@@ -61,17 +59,20 @@ def keyword_filter(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
     return flagged.where("_relevant").drop("_relevant")
 
 
-def qualifying_articles(entries: DataFrame, rules: CollectionRules) -> DataFrame:
-    """Recent, relevant entries as rows of the daily store, repeats included.
+def qualifying_entries(entries: DataFrame, rules: CollectionRules) -> DataFrame:
+    """The recent, relevant entries, dated and cleaned. The cheap time test comes first."""
+    recent = resolve_published(entries, rules.tz).where(is_recent(rules.lookback_days))
+    return keyword_filter(clean_entries(recent), rules.lexicon)
 
-    There is no shuffle and no state, so this serves streams as well. The cheap time test comes first.
-    """
+
+def qualifying_articles(entries: DataFrame, rules: CollectionRules) -> DataFrame:
+    """The qualifying entries as rows of the daily store, repeats included. Works on streams too."""
     columns = {
         "collection_date": local_date("collected_at", rules.tz),
         "published_at": F.date_trunc("second", "published_at"),
         "source": F.col("feed_url"),
     }
-    return conform(_qualifying_entries(entries, rules).withColumns(columns), DAILY_STORE)
+    return conform(qualifying_entries(entries, rules).withColumns(columns), DAILY_STORE)
 
 
 def daily_articles(entries: DataFrame, rules: CollectionRules) -> DataFrame:
@@ -88,103 +89,3 @@ def merge_keeping_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
 def merge_keeping_earliest(stored: DataFrame, new: DataFrame) -> DataFrame:
     """One row per day and story: the first collected, so the order of deliveries does not matter."""
     return keep_first(union_all(stored, new).fillna("", ARTICLE_TEXT.names), DAILY_KEY, ARRIVAL)
-
-
-def date_diagnostics(
-    entries: DataFrame, domestic: Sequence[str], lookback_days: int = LOOKBACK_DAYS, tz: str = TIME_ZONE
-) -> DataFrame:
-    """Per feed, how dates were resolved and how many were stale or in the future.
-
-    A feed is flagged ``domestic`` if its URL contains one of those fragments.
-    """
-    facts = resolve_published(entries, tz).select(
-        "entry_id",
-        "feed_url",
-        "date_origin",
-        (~is_recent(lookback_days)).alias("stale"),
-        (F.col("published_at") > F.col("collected_at")).alias("future"),
-    )
-    origins = ("parsed", "string", "fallback")
-    return (
-        facts.distinct()
-        .groupBy("feed_url", contains_any("feed_url", domestic).alias("domestic"))
-        .agg(
-            F.count("*").alias("n_entries"),
-            *(F.count_if(F.col("date_origin") == origin).alias(f"n_{origin}") for origin in origins),
-            F.count_if("stale").alias("n_stale"),
-            F.count_if("future").alias("n_future"),
-        )
-    )
-
-
-def collection_funnel(entries: DataFrame, rules: CollectionRules) -> DataFrame:
-    """Per day and feed, how many entries were stale, irrelevant, repeated or stored."""
-    fate = (
-        F.when(~is_recent(rules.lookback_days), "stale")
-        .when(rules.lexicon.matches(search_text()), "kept")
-        .otherwise("irrelevant")
-    )
-    arrival = [name for name in ARRIVAL if name in entries.columns]
-    kept = F.col("fate") == "kept"
-    # Cleaning and matching are the costly part, so their narrow result is kept for both counts.
-    fates = materialize(
-        with_computed(clean_entries(resolve_published(entries, rules.tz)), "fate", fate).select(
-            local_date("collected_at", rules.tz).alias("collection_date"),
-            "feed_url",
-            "fate",
-            *arrival,
-            *(F.when(kept, F.col(name)).alias(name) for name in STORY),
-        )
-    )
-    each_entry = fates.select("collection_date", "feed_url", "fate", "entry_id").distinct()
-    winners = keep_first(fates.where(kept), DAILY_KEY, arrival)
-    stored = winners.select("collection_date", "feed_url", F.lit("stored").alias("fate"))
-
-    def n(*names: str) -> Column:
-        return F.count_if(F.col("fate").isin(*names))
-
-    return (
-        union_all(each_entry, stored)
-        .groupBy("collection_date", "feed_url")
-        .agg(
-            n("stale", "irrelevant", "kept").alias("n_entries"),
-            n("stale").alias("n_stale"),
-            n("irrelevant").alias("n_irrelevant"),
-            (n("kept") - n("stored")).alias("n_repeated"),
-            n("stored").alias("n_stored"),
-        )
-    )
-
-
-def lookback_sensitivity(entries: DataFrame, rules: CollectionRules, max_days: int = 7) -> DataFrame:
-    """What each look-back from 1 to ``max_days`` days would collect, from a single pass.
-
-    Every setting gets its own counters, which are rolled up from days to stories to the total.
-    """
-    settings = range(1, max_days + 1)
-    widest = _qualifying_entries(entries, replace(rules, lookback_days=max_days))
-    days_needed = F.coalesce(*(F.when(is_recent(days), days) for days in settings))
-    each_entry = widest.select(
-        "entry_id", local_date("collected_at", rules.tz).alias("collection_date"), *STORY, days_needed.alias("needs")
-    ).distinct()
-    per_day = each_entry.groupBy(*DAILY_KEY).agg(
-        F.min("needs").alias("needs"), *(F.expr(f"count_if(needs <= {days}) AS entries_{days}") for days in settings)
-    )
-    per_story = per_day.groupBy(*STORY).agg(
-        F.min("needs").alias("needs"),
-        *(F.expr(f"sum(entries_{days}) AS entries_{days}") for days in settings),
-        *(F.expr(f"count_if(needs <= {days}) AS rows_{days}") for days in settings),
-    )
-    totals = (
-        F.expr(
-            f"struct({days}L AS latest_days, coalesce(sum(entries_{days}), 0) AS n_entries,"
-            f" coalesce(sum(rows_{days}), 0) AS n_daily_rows, count_if(needs <= {days}) AS n_stories)"
-        )
-        for days in settings
-    )
-    return per_story.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
-
-
-def _qualifying_entries(entries: DataFrame, rules: CollectionRules) -> DataFrame:
-    recent = resolve_published(entries, rules.tz).where(is_recent(rules.lookback_days))
-    return keyword_filter(clean_entries(recent), rules.lexicon)

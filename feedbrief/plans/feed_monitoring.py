@@ -8,22 +8,22 @@ from feedbrief.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_
 from feedbrief.operators.ranking import numbered
 from feedbrief.operators.runs import consecutive_runs
 from feedbrief.settings import LOOKBACK_DAYS
+from feedbrief.workspace import materialize
 
 # percentile_approx misses a quantile's rank by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
 
 
 def fetch_outcomes(snapshots: DataFrame) -> DataFrame:
-    """Each fetch once and without its payload; ``failed`` means an error or no bytes. Works on streams."""
+    """The fetches without their payloads; ``failed`` means an error or no bytes."""
     failed = F.isnotnull("error") | F.isnull("payload") | (F.length("payload") == 0)
-    fetches = snapshots.select("snapshot_id", "feed_pos", "collected_at", "error", failed.alias("failed"))
-    return fetches.dropDuplicates(["snapshot_id"])
+    return snapshots.select("snapshot_id", "feed_pos", "collected_at", "error", failed.alias("failed"))
 
 
 def feed_outages(snapshots: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Each feed's runs of failed fetches. Articles are lost where ``beyond_lookback`` is true."""
-    order = ["collected_at", "snapshot_id"]
-    runs = consecutive_runs(fetch_outcomes(snapshots), ["feed_pos"], order, ["failed"], carry=["error"])
+    fetches = materialize(fetch_outcomes(snapshots).distinct())
+    runs = consecutive_runs(fetches, ["feed_pos"], ["collected_at", "snapshot_id"], ["failed"], carry=["error"])
     last_good_at, recovered_at = F.col("before.collected_at"), F.col("after.collected_at")
     return runs.where("failed").select(
         "feed_pos",

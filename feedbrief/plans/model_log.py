@@ -11,7 +11,6 @@ from feedbrief.functions.outcomes import briefing_text, call_status, rate_limite
 from feedbrief.functions.text import words
 from feedbrief.functions.times import MICROS_PER_MINUTE, local_date, micros_between
 from feedbrief.operators.frames import with_computed
-from feedbrief.operators.joins import lookup
 from feedbrief.operators.ranking import keep_first
 from feedbrief.plans.analysis import analysis_text, articles_in
 from feedbrief.plans.insights import insight_rows
@@ -109,15 +108,18 @@ def briefing_rule_check(calls: DataFrame) -> DataFrame:
 
 
 def quota_episodes(limited_calls: DataFrame, gap_minutes: int = EPISODE_GAP_MINUTES) -> DataFrame:
-    """Group distinct rate-limited calls into episodes per task; a pause of ``gap_minutes`` ends one.
+    """Group rate-limited calls into episodes per task; a pause of ``gap_minutes`` ends one.
 
     A session window would send all calls of a task through one sort. Calls in the same slot of that
     length always share an episode, so only the slots, which the calendar bounds, are put in order.
     """
     gap = gap_minutes * MICROS_PER_MINUTE
     span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
-    per_report = limited_calls.groupBy("task", floor_div(F.unix_micros("called_at"), gap).alias("slot"), "report_id").agg(
-        F.min("called_at").alias("first_at"), F.max("called_at").alias("last_at"), F.count("*").alias("n_calls")
+    slot = floor_div(F.unix_micros("called_at"), gap).alias("slot")
+    per_report = limited_calls.groupBy("task", slot, "report_id").agg(
+        F.min("called_at").alias("first_at"),
+        F.max("called_at").alias("last_at"),
+        F.count_distinct("call_id").alias("n_calls"),
     )
     in_time = Window.partitionBy("task").orderBy("slot")
     after_pause = micros_between(F.lag("last_at").over(in_time), "first_at") >= gap

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedbrief.functions.columns import ColumnOrName
-from feedbrief.operators.frames import fill_calendar, union_all
-from feedbrief.operators.ranking import numbered
+from feedbrief.functions.times import combine_date_time
+from feedbrief.operators.frames import fill_calendar, union_all, with_faults
+from feedbrief.operators.ranking import keep_first, numbered
 from feedbrief.plans.store import arrival_order, stories, without_null_text
 from feedbrief.schemas import STORY
 from feedbrief.settings import REPORT_DAYS
@@ -134,6 +135,27 @@ def run_counts(articles: DataFrame, report_days: int = REPORT_DAYS) -> DataFrame
     )
 
 
+def report_faults(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows of finished reports that break a report's rules, once per ``fault``.
+
+    Insights and briefings trust that a report has each story once and runs newest first. A 'repeat'
+    has the story of an earlier row, 'invalid_time' has no readable date and time, and 'out_of_order'
+    has one that belongs before the row with the preceding number.
+    """
+    place = [*by, "article_no"]
+    timed = rows.select(*place, combine_date_time("pub_date", "pub_time", "UTC").alias("time"))
+    preceding = timed.select(*by, (F.col("article_no") + 1).alias("article_no"), F.struct("time").alias("preceding"))
+    firsts = keep_first(without_null_text(rows), [*STORY, *by], ["article_no"]).select(*place, F.lit(1).alias("first"))
+    time, time_before = F.col("time"), F.col("preceding.time")
+    checks = {
+        "repeat": F.isnull("first"),
+        "invalid_time": time.isNull(),
+        "out_of_order": time.isNotNull() & F.isnotnull("preceding") & (time_before.isNull() | (time > time_before)),
+    }
+    checked = timed.join(preceding, place, "left").join(firsts, place, "left")
+    return with_faults(checked, checks).select(*place, "fault")
+
+
 def _window_rows(articles: DataFrame, report_date: date, report_days: int) -> DataFrame:
     collected = articles.where(in_window("collection_date", report_date, report_days))
     return collected.withColumn("report_date", F.lit(report_date))

@@ -9,7 +9,7 @@ from feedbrief.sources.feeds import parse_feed
 
 
 def registered_snapshots(snapshots: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Each snapshot of a registered feed once, with its ``feed_url``. Works on streams too."""
+    """Each snapshot of a registered feed once, with its ``feed_url``."""
     return snapshots.join(feeds, "feed_pos").dropDuplicates(["snapshot_id"])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedbrief.functions.columns import or_empty, unless_empty
 from feedbrief.functions.times import local_date
 from feedbrief.operators.components import connected_components
+from feedbrief.operators.frames import with_faults
 from feedbrief.operators.joins import lookup
 from feedbrief.operators.ranking import keep_first
 from feedbrief.operators.runs import consecutive_runs
@@ -91,8 +92,7 @@ def store_faults(articles: DataFrame, lookback_days: int = LOOKBACK_DAYS, tz: st
         "wrong_day": F.col("collection_date") != local_date("collected_at", tz),
         "repeat": F.isnull("_first"),
     }
-    faults = F.array(*(F.when(broken, name) for name, broken in checks.items()))
-    return marked.withColumn("fault", F.explode(faults)).where(F.isnotnull("fault")).drop("_arrival", "_first")
+    return with_faults(marked, checks).drop("_arrival", "_first")
 
 
 def story_clusters(articles: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedbrief.functions.columns import digest
-from feedbrief.functions.language import Detector
-from feedbrief.functions.text import normalize_whitespace, sentences
+from feedbrief.functions.language import Detector, is_korean
+from feedbrief.functions.text import normalize_whitespace, sentences, trimmed
 from feedbrief.models.inference import Model, call_model
+from feedbrief.operators.frames import with_faults
 from feedbrief.operators.joins import lookup
 from feedbrief.operators.packing import joined_in_order
 from feedbrief.operators.ranking import keep_first
@@ -36,6 +37,26 @@ def translation_backlog(rows: DataFrame, by: Sequence[str], detector: Detector,
     )
 
 
+def translation_faults(translations: DataFrame) -> DataFrame:
+    """The translations in use that look wrong although the translator saw no error, once per ``fault``.
+
+    They go into briefings unread. The faults are 'empty', 'still_korean', and 'lost_numbers' if a run
+    of three or more digits, such as an advisory number, is missing from the English.
+    """
+
+    def numbers(text: str) -> Column:
+        return F.regexp_extract_all(text, F.lit("[0-9]{3,}"), 0)
+
+    empty = trimmed("text_en") == ""
+    checks = {
+        "empty": empty,
+        "still_korean": is_korean("text_en"),
+        "lost_numbers": ~empty & (F.size(F.array_except(numbers("text"), numbers("text_en"))) > 0),
+    }
+    in_use = latest_translations(translations.where(F.isnotnull("text")))
+    return with_faults(in_use, checks).select("translation_id", "fault", "text", "text_en")
+
+
 def model_translator(model: Model, log_path: str) -> Translator:
     """A translator that sends each text to a translation service."""
     return lambda texts: call_model(texts, F.col("text"), model, log_path)

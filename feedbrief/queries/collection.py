@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedbrief.functions.times import format_date_time
 from feedbrief.jobs import collect, maintain
-from feedbrief.plans import collection
+from feedbrief.plans import collection, collection_audit
 from feedbrief.plans.store import without_null_text
 from feedbrief.queries import sql_parts as sql
 from feedbrief.queries.dataset import DOMESTIC, Dataset
@@ -55,7 +55,7 @@ FROM entries"""
 
 def domestic_date_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, how its dates were resolved and how many were stale or in the future."""
-    return collection.date_diagnostics(Dataset(spark, data_dir).spread("feed_entries"), DOMESTIC)
+    return collection_audit.date_diagnostics(Dataset(spark, data_dir).spread("feed_entries"), DOMESTIC)
 
 
 DATE_DIAGNOSTICS_SQL = f"""
@@ -67,6 +67,19 @@ SELECT feed_url, {sql.domestic("feed_url")} AS domestic, count(*) AS n_entries,
 FROM entries GROUP BY feed_url"""
 
 
+def parser_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, by how much and how often the feed parser's times differ from the dates as written."""
+    return collection_audit.parser_time_drift(Dataset(spark, data_dir).spread("feed_entries"))
+
+
+PARSER_DRIFT_SQL = f"""
+WITH {sql.DATED_ENTRIES}
+SELECT feed_url, round((epoch_us(parsed) - epoch_us(written)) / 6e7)::BIGINT AS drift_minutes, count(*) AS n_entries,
+       count(*) / sum(count(*)) OVER (PARTITION BY feed_url) AS share
+FROM written_times WHERE parsed IS NOT NULL AND written IS NOT NULL
+GROUP BY feed_url, drift_minutes QUALIFY drift_minutes <> 0"""
+
+
 def daily_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new daily store filled from the parsed entries: recent keyword matches, once per story and day."""
     data, store = Dataset(spark, data_dir), scratch_path(spark, "store")
@@ -107,7 +120,7 @@ def daily_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and feed, how many entries were stale, irrelevant, repeated or stored."""
     data = Dataset(spark, data_dir)
-    return collection.collection_funnel(data.spread("feed_entries"), data.rules())
+    return collection_audit.collection_funnel(data.spread("feed_entries"), data.rules())
 
 
 COLLECTION_FUNNEL_SQL = f"""
@@ -126,7 +139,7 @@ FROM fates GROUP BY ALL"""
 def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries, daily rows and stories that look-backs of one to seven days would collect."""
     data = Dataset(spark, data_dir)
-    return collection.lookback_sensitivity(data.spread("feed_entries"), data.rules())
+    return collection_audit.lookback_sensitivity(data.spread("feed_entries"), data.rules())
 
 
 LOOKBACK_SENSITIVITY_SQL = f"""
@@ -137,3 +150,16 @@ SELECT latest_days, count(entry_id) AS n_entries,
 FROM range(1, 8) AS settings(latest_days)
 LEFT JOIN (FROM entries WHERE {sql.IS_RELEVANT}) ON published_at >= collected_at - to_days(latest_days)
 GROUP BY latest_days"""
+
+
+def missed_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relevant stories that never reached the store because they were always seen too late."""
+    data = Dataset(spark, data_dir)
+    return collection_audit.missed_stories(data.spread("feed_entries"), data.rules())
+
+
+MISSED_STORIES_SQL = f"""
+WITH {sql.DAILY_WINNERS}
+SELECT title, link, min(collected_at) AS first_seen_at, count(DISTINCT feed_url) AS n_feeds,
+       min(epoch_us(collected_at) - epoch_us(published_at)) / 3.6e9 AS min_age_hours
+FROM entries ANTI JOIN daily USING (title, link) WHERE {sql.IS_RELEVANT} GROUP BY title, link"""

@@ -61,7 +61,8 @@ def article_insights_generated(spark: SparkSession, data_dir: str, model: Model
     """
     data, model = Dataset(spark, data_dir), model or lead_summarizer()
     summarizer = insights.model_summarizer(model, scratch_path(spark, "summarizer-replies"))
-    generated = insights.article_insights(data.spread("report_rows"), BY_REPORT, data.detector(), summarizer, limit=None)
+    rows = data.spread("report_rows")
+    generated = insights.article_insights(rows, BY_REPORT, data.detector(), summarizer, limit=None)
     return generated.withColumn("model", F.lit(model.name))
 
 
@@ -91,7 +92,8 @@ SELECT report_id, article_no, title, summary,
        if(status = 'ok', response, concat('(Insight extraction failed: ', error, ')')) AS ai_insight,
        link AS url, source, status
 FROM trimmed_rows JOIN calls USING (report_id, article_no) WHERE task = 'insight'
-QUALIFY row_number() OVER (PARTITION BY report_id, article_no ORDER BY status <> 'ok', called_at DESC, call_id DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY report_id, article_no
+                           ORDER BY status <> 'ok', called_at DESC, call_id DESC) = 1"""
 
 
 def insight_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,23 @@ FROM labelled ANTI JOIN usable ON usable.text = summary
 WHERE long_enough AND lang = 'ko' GROUP BY summary"""
 
 
+def translation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The translations in use that are empty, still Korean, or have lost numbers."""
+    return translation.translation_faults(Dataset(spark, data_dir)["translations"])
+
+
+TRANSLATION_FAULTS_SQL = f"""
+WITH {sql.LATEST_TRANSLATIONS}, checked AS (
+    SELECT translation_id, text, text_en, {sql.trimmed("text_en")} = '' AS empty,
+           {sql.korean("text_en")} AS still_korean,
+           NOT empty AND NOT list_has_all(regexp_extract_all(text_en, '[0-9]{{3,}}'),
+                                          regexp_extract_all(text, '[0-9]{{3,}}')) AS lost_numbers
+    FROM latest WHERE text IS NOT NULL
+)
+SELECT translation_id, fault, text, text_en
+FROM (UNPIVOT checked ON empty, still_korean, lost_numbers INTO NAME fault VALUE broken) WHERE broken"""
+
+
 def translate_generated(
     spark: SparkSession, data_dir: str, translator: translation.Translator | None = None
 ) -> DataFrame:

@@ -51,7 +51,8 @@ def theme_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One of eight discovered topics for every briefing article."""
     data, home = Dataset(spark, data_dir), scratch_path(spark, "topics")
-    return learn.discover_topics(data.briefing_articles(), BY_REPORT, data.stop_words(), f"{home}/words", f"{home}/counts")
+    articles = data.briefing_articles()
+    return learn.discover_topics(articles, BY_REPORT, data.stop_words(), f"{home}/words", f"{home}/counts")
 
 
 def _trained(data: Dataset, target: labels.Target) -> tuple[TextClassifier, DataFrame]:

@@ -9,7 +9,7 @@ from feedbrief.jobs.analyse import open_latest_reports
 from feedbrief.plans import reports
 from feedbrief.plans.desk_files import report_records
 from feedbrief.queries import sql_parts as sql
-from feedbrief.queries.dataset import REPORT_DATE, Dataset
+from feedbrief.queries.dataset import BY_REPORT, REPORT_DATE, Dataset
 from feedbrief.workspace import scratch_path
 
 # The date of the reports that are built from the desks' daily files.
@@ -103,3 +103,24 @@ def latest_report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each folder's most recently modified weekly report."""
     files = Dataset(spark, data_dir)["report_files"]
     return report_records(open_latest_reports(files, scratch_path(spark, "report-errors")))
+
+
+def report_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report rows that repeat a story, have no valid time, or break the newest-first order."""
+    return reports.report_faults(Dataset(spark, data_dir)["report_rows"], BY_REPORT)
+
+
+REPORT_FAULTS_SQL = """
+WITH timed AS (
+    SELECT *, try_strptime(pub_date || ' ' || pub_time, '%Y-%m-%d %H:%M:%S') AS parsed,
+           if(parsed::VARCHAR = pub_date || ' ' || pub_time, parsed, '-infinity') AS moment
+    FROM report_rows
+), checked AS (
+    SELECT report_id, article_no, NOT isfinite(moment) AS invalid_time,
+           lag(article_no) OVER report = article_no - 1 AND moment > lag(moment) OVER report AS out_of_order,
+           article_no > min(article_no) OVER (PARTITION BY report_id, coalesce(title, ''), coalesce(link, ''))
+               AS "repeat"
+    FROM timed WINDOW report AS (PARTITION BY report_id ORDER BY article_no)
+)
+SELECT report_id, article_no, fault
+FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (report_id, article_no)) INTO NAME fault VALUE broken) WHERE broken"""

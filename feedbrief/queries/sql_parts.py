@@ -16,7 +16,8 @@ def trimmed(text: str) -> str:
 
 
 def cleaned(text: str) -> str:
-    return rf"trim(regexp_replace(regexp_replace(coalesce({text}, ''), '<[^>\n]*>', '', 'g'), '{SPACE}+', ' ', 'g'), ' ')"
+    without_tags = rf"regexp_replace(coalesce({text}, ''), '<[^>\n]*>', '', 'g')"
+    return f"trim(regexp_replace({without_tags}, '{SPACE}+', ' ', 'g'), ' ')"
 
 
 def words(text: str) -> str:
@@ -72,7 +73,8 @@ DATED_ENTRIES = rf"""entry_text AS (
     FROM feed_entries
 ), date_parts AS (
     SELECT *,
-           regexp_extract(upper(raw), '^(?:[A-Z]+, *)?(\d\d?) +([A-Z]{{3}}) +(\d{{4}}|\d\d) +(\d\d:\d\d)(:\d\d)? +(\S+)$',
+           regexp_extract(upper(raw),
+                          '^(?:[A-Z]+, *)?(\d\d?) +([A-Z]{{3}}) +(\d{{4}}|\d\d) +(\d\d:\d\d)(:\d\d)? +(\S+)$',
                           ['d', 'm', 'y', 'hm', 's', 'zone']) AS rfc,
            regexp_extract(raw, '^(\d{{4}}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(?:(:\d\d)(?:\.(\d+))?)?(Z|[+-]\d\d:\d\d)?)?$',
                           ['ymd', 'hm', 's', 'fraction', 'zone']) AS iso
@@ -133,7 +135,8 @@ LABELLED_ROWS = f"""{COMMON_WORDS}, {TRIMMED_ROWS}, word_scores AS (
     SELECT trimmed_rows.*, CASE WHEN {korean("summary")} THEN 'ko' ELSE best.lang END AS lang,
            length(summary) >= 30 AS long_enough
     FROM trimmed_rows
-    LEFT JOIN ({first_of("word_scores", "report_id, article_no", "score DESC, lang")}) best USING (report_id, article_no)
+    LEFT JOIN ({first_of("word_scores", "report_id, article_no", "score DESC, lang")}) best
+    USING (report_id, article_no)
 )"""
 
 LATEST_TRANSLATIONS = f"""usable AS (FROM translations WHERE error IS NULL AND text_en IS NOT NULL),

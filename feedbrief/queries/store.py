@@ -37,8 +37,8 @@ FROM stored"""
 
 def daily_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readable daily CSV files of all desks as one typed table."""
-    home = scratch_path(spark, "import")
-    return maintain.import_daily_files(Dataset(spark, data_dir)["daily_files"], f"{home}/articles", f"{home}/quarantine")
+    files, home = Dataset(spark, data_dir)["daily_files"], scratch_path(spark, "import")
+    return maintain.import_daily_files(files, f"{home}/articles", f"{home}/quarantine")
 
 
 def daily_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ from feedbrief.queries import sql_parts as sql
 from feedbrief.queries.collection import STORED_COLUMNS
 from feedbrief.queries.dataset import Dataset
 from feedbrief.queries.reports import REPORT_COLUMNS
-from feedbrief.sources.tables import read_table
 from feedbrief.streaming.articles import HeadlineBoard, KeywordWindows, refresh_reports
-from feedbrief.streaming.ingest import ALERTS, FeedStatus, SnapshotIntake, ingest_entries, new_story_alerts
+from feedbrief.streaming.ingest import FeedStatus, SnapshotIntake, alert_log, ingest_entries, new_story_alerts
 from feedbrief.streaming.logs import QuotaEpisodes, TranslationMatches, TranslationMemory
 from feedbrief.streaming.runner import run_available
 from feedbrief.workspace import scratch_path
@@ -34,7 +33,7 @@ def stream_new_story_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log: one row for each relevant story, raised when it was first seen."""
     data, home = Dataset(spark, data_dir), scratch_path(spark, "alerts")
     run_available(new_story_alerts(data.stream("feed_entries"), f"{home}/log", data.rules()), f"{home}/checkpoint")
-    return read_table(spark, f"{home}/log", ALERTS)
+    return alert_log(spark, f"{home}/log").read()
 
 
 def stream_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:

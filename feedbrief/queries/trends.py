@@ -12,7 +12,8 @@ from feedbrief.workspace import scratch_path
 def keyword_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """All keywords and themes that hit each stored article."""
     data = Dataset(spark, data_dir)
-    return trends.tag_articles(data.spread("articles"), data.lexicon()).select("article_id", "hit_keywords", "hit_themes")
+    tagged = trends.tag_articles(data.spread("articles"), data.lexicon())
+    return tagged.select("article_id", "hit_keywords", "hit_themes")
 
 
 KEYWORD_TAGS_SQL = f"""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedbrief.functions.columns import ColumnOrName, or_empty
+from feedbrief.functions.text import contains_any
 from feedbrief.sources.folders import CONTINUED
 from feedbrief.storage import SharedPath, replace_file, task_filesystem
 
@@ -38,9 +39,9 @@ def csv_line(fields: Iterable[ColumnOrName]) -> Column:
 
     def quoted(field: Column) -> Column:
         enclosed = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.rlike('[",\r\n]'), enclosed).otherwise(field)
+        return F.when(contains_any(field, ['"', ",", "\r", "\n"]), enclosed).otherwise(field)
 
-    return F.concat(F.concat_ws(",", *(quoted(or_empty(field)) for field in fields)), F.lit(_LINE_END))
+    return F.concat(F.array_join(F.transform(F.array(*fields), quoted), ",", null_replacement=""), F.lit(_LINE_END))
 
 
 def write_csv_files(

@@ -11,12 +11,14 @@ from pyspark.sql.types import StructType
 
 from feedbrief.operators.frames import conform, empty_frame
 from feedbrief.storage import SharedPath, StagingFolder
+from feedbrief.workspace import cached
 
 Partition = date | int
 
 _STAGED = "_staged"
 _READY = "READY"
 _PUBLISHED = "PUBLISHED"
+_WRITER_FILES = ("_SUCCESS", "_temporary")
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,7 @@ class PartitionedTable:
         ``combine`` leaves at least one row in each of them. Returns those partitions; an empty
         batch writes nothing.
         """
-        batch = batch.persist()
-        try:
+        with cached(batch):
             touched = self.partitions_of(batch)
             if not touched:
                 return []
@@ -77,8 +78,6 @@ class PartitionedTable:
             else:
                 self._write(combine(empty_frame(self.spark, self.schema), batch))
             return touched
-        finally:
-            batch.unpersist()
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> list[Partition]:
         """Store the batch's rows, in place of any stored rows with the same ``keys``."""
@@ -145,6 +144,16 @@ class PartitionedTable:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a result as a whole Parquet table, in place of an earlier one, and read it back."""
+    """Write a result as a whole Parquet table and read it back.
+
+    It takes the place of an earlier result with the same columns. A path that holds anything else
+    is refused, so a mistyped argument cannot cost any data.
+    """
+    spark = rows.sparkSession
+    present = [name for name in SharedPath(spark, path).child_names() if not name.startswith(_WRITER_FILES)]
+    if present:
+        only_parts = all(name.startswith("part-") and name.endswith(".parquet") for name in present)
+        if not only_parts or set(spark.read.parquet(path).columns) != set(rows.columns):
+            raise FileExistsError(f"{path} holds something other than an earlier version of this table.")
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -19,7 +19,7 @@ from feedbrief.plans.store import arrival_order, stories, without_null_text
 from feedbrief.schemas import ARRIVAL, DAILY_STORE, DATE, INSTANT, LONG, STORY, TEXT, columns_of, schema_of
 from feedbrief.settings import REPORT_DAYS, TIME_ZONE
 from feedbrief.sinks.table import PartitionedTable
-from feedbrief.streaming.runner import batch_log, for_each_batch
+from feedbrief.streaming.runner import BatchLog, for_each_batch
 
 _WINDOW_COUNTS = schema_of(window_start=INSTANT, keyword=TEXT, n_rows=LONG, month=DATE)
 _HEADLINE = schema_of(columns_of(DAILY_STORE, *STORY, *ARRIVAL, "published_at"), keyword=TEXT)
@@ -40,7 +40,8 @@ def refresh_reports(
     def rebuilt(stored: DataFrame, new: DataFrame) -> DataFrame:
         return assemble_reports(union_all(stored.drop("article_no"), new))
 
-    return for_each_batch(articles.withColumn("report_date", F.explode(dates)), lambda new, _: reports.merge(new, rebuilt))
+    dated = articles.withColumn("report_date", F.explode(dates))
+    return for_each_batch(dated, lambda new, _: reports.merge(new, rebuilt))
 
 
 @dataclass(frozen=True)
@@ -105,8 +106,8 @@ class HeadlineBoard:
         return PartitionedTable(self.spark, f"{self.home}/board", _BOARD, "bucket")
 
     def _apply(self, firsts: DataFrame, batch_id: int) -> None:
-        log = batch_log(self.spark, f"{self.home}/stories", _HEADLINE)
-        log.overwrite_partition(batch_id, firsts)
+        log = BatchLog(self.spark, f"{self.home}/stories", _HEADLINE)
+        log.record(batch_id, firsts)
 
         def updated(board: DataFrame, changed: DataFrame) -> DataFrame:
             shown = board.select("keyword", *STORY, F.col("published_at").alias("shown_at"))

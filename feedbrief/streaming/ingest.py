@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedbrief.functions.columns import digest, hash_bucket
+from feedbrief.functions.times import local_date
 from feedbrief.jobs.collect import daily_store
 from feedbrief.operators.frames import union_all
 from feedbrief.operators.joins import lookup
@@ -17,10 +18,10 @@ from feedbrief.plans.snapshots import feed_entries, parse_snapshots, registered_
 from feedbrief.schemas import DATE, INSTANT, LONG, PARSED_ENTRIES, QUARANTINE, STORY, TEXT, schema_of
 from feedbrief.settings import TIME_ZONE
 from feedbrief.sinks.table import PartitionedTable
-from feedbrief.streaming.runner import batch_log, for_each_batch
-
-ALERTS = schema_of(title=TEXT, link=TEXT, entry_id=LONG, source=TEXT, collected_at=INSTANT)
+from feedbrief.streaming.runner import BatchLog, first_deliveries, for_each_batch
+from feedbrief.workspace import cached
 
+_ALERTS = schema_of(title=TEXT, link=TEXT, entry_id=LONG, source=TEXT, collected_at=INSTANT)
 _RECEIPTS = schema_of(snapshot_id=LONG, collection_date=DATE, feed_pos=LONG, status=TEXT)
 _FETCH = schema_of(collected_at=INSTANT, snapshot_id=LONG, error=TEXT)
 _FAILURES = schema_of(feed_pos=LONG, fetch=_FETCH)
@@ -42,11 +43,16 @@ def ingest_entries(entries: DataFrame, store_path: str, rules: CollectionRules)
     return for_each_batch(qualifying_articles(entries, rules), lambda new, _: store.merge(new, merge_keeping_earliest))
 
 
+def alert_log(spark: SparkSession, path: str) -> BatchLog:
+    """The alerts raised so far."""
+    return BatchLog(spark, path, _ALERTS)
+
+
 def new_story_alerts(entries: DataFrame, alerts_path: str, rules: CollectionRules) -> DataStreamWriter:
-    """Append one alert per story, in the batch that first brings it. The state is one digest per story."""
-    sightings = qualifying_articles(entries, rules).select(*ALERTS.names, digest(*STORY).alias("story_key"))
-    alerts = sightings.dropDuplicates(["story_key"]).drop("story_key")
-    return alerts.writeStream.format("parquet").option("path", alerts_path)
+    """Append one alert per story, in the batch that first brings it. The state is one row per story."""
+    log = alert_log(entries.sparkSession, alerts_path)
+    alerts = first_deliveries(qualifying_articles(entries, rules).select(*_ALERTS.names), digest(*STORY))
+    return for_each_batch(alerts, lambda new, batch_id: log.record(batch_id, new))
 
 
 @dataclass(frozen=True)
@@ -57,26 +63,31 @@ class SnapshotIntake:
     home: str
 
     @property
-    def entries(self) -> PartitionedTable:
-        return batch_log(self.spark, f"{self.home}/entries", PARSED_ENTRIES)
+    def entries(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.home}/entries", PARSED_ENTRIES)
 
     @property
-    def quarantine(self) -> PartitionedTable:
-        return batch_log(self.spark, f"{self.home}/quarantine", QUARANTINE)
+    def quarantine(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.home}/quarantine", QUARANTINE)
 
     @property
-    def receipts(self) -> PartitionedTable:
-        return batch_log(self.spark, f"{self.home}/receipts", _RECEIPTS)
+    def receipts(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.home}/receipts", _RECEIPTS)
 
     def follow(self, snapshots: DataFrame, feeds: DataFrame, tz: str = TIME_ZONE) -> DataStreamWriter:
-        """Parse each snapshot of a registered feed exactly once. The state is the ids seen so far."""
+        """Parse each snapshot of a registered feed exactly once. The receipts are the only state."""
 
-        def store(parsed: DataFrame, batch_id: int) -> None:
-            self.receipts.overwrite_partition(batch_id, parsed)
-            self.entries.overwrite_partition(batch_id, feed_entries(parsed))
-            self.quarantine.overwrite_partition(batch_id, rejected_snapshots(parsed))
+        def store(landed: DataFrame, batch_id: int) -> None:
+            # A redelivered snapshot keeps its day, so older receipts need not be shuffled.
+            first_day = landed.agg(local_date(F.min("collected_at"), tz)).scalar()
+            handled = self.receipts.read(before=batch_id).where(F.col("collection_date") >= first_day)
+            new = registered_snapshots(lookup(landed, handled, ["snapshot_id"], "left_anti"), feeds)
+            with cached(parse_snapshots(new, tz)) as parsed:
+                self.entries.record(batch_id, feed_entries(parsed))
+                self.quarantine.record(batch_id, rejected_snapshots(parsed))
+                self.receipts.record(batch_id, parsed)
 
-        return for_each_batch(parse_snapshots(registered_snapshots(snapshots, feeds), tz), store)
+        return for_each_batch(snapshots, store)
 
     def totals(self) -> DataFrame:
         """Per day, feed and status, the snapshots handled and the entries stored from them."""
@@ -102,7 +113,7 @@ class FeedStatus:
 
     def follow(self, snapshots: DataFrame) -> DataStreamWriter:
         """Upsert the feeds that each batch of snapshots touches."""
-        return for_each_batch(fetch_outcomes(snapshots), self._apply)
+        return for_each_batch(first_deliveries(fetch_outcomes(snapshots), F.col("snapshot_id")), self._apply)
 
     def read(self) -> DataFrame:
         return self._status.read().select(
@@ -121,8 +132,8 @@ class FeedStatus:
 
     def _apply(self, fetches: DataFrame, batch_id: int) -> None:
         fetches = fetches.withColumn("fetch", F.struct(*_FETCH.names))
-        failures = batch_log(self.spark, f"{self.home}/failures", _FAILURES)
-        failures.overwrite_partition(batch_id, fetches.where("failed"))
+        failures = BatchLog(self.spark, f"{self.home}/failures", _FAILURES)
+        failures.record(batch_id, fetches.where("failed"))
 
         def updated(stored: DataFrame, added: DataFrame) -> DataFrame:
             # A feed's row remembers the last batch that it took in, so a replay adds nothing.

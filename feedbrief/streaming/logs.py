@@ -16,7 +16,7 @@ from feedbrief.plans.analysis import articles_in, is_usable_translation, latest_
 from feedbrief.plans.model_log import EPISODE_GAP_MINUTES, quota_episodes
 from feedbrief.schemas import BYTES, INSTANT, LONG, MODEL_CALLS, TEXT, TRANSLATIONS, columns_of, schema_of
 from feedbrief.sinks.table import PartitionedTable
-from feedbrief.streaming.runner import batch_log, for_each_batch
+from feedbrief.streaming.runner import BatchLog, for_each_batch
 
 _ATTEMPT_IDS = schema_of(text_key=BYTES, translation_id=LONG, run_no=LONG)
 _MEMORY = schema_of(text=TEXT, text_en=TEXT, translated_at=INSTANT, translation_id=LONG, n_attempts=LONG, bucket=LONG)
@@ -98,9 +98,9 @@ class TranslationMatches:
         return PartitionedTable(self.spark, f"{self.home}/matches", _MATCHES, "bucket")
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        log = batch_log(self.spark, f"{self.home}/translations", schema_of(TRANSLATIONS, text_key=BYTES))
+        log = BatchLog(self.spark, f"{self.home}/translations", schema_of(TRANSLATIONS, text_key=BYTES))
         translated = arrivals.where(F.isnull("report_id"))
-        log.overwrite_partition(batch_id, translated)
+        log.record(batch_id, translated)
 
         waiting = lookup(self._table.read(), translated.select("text_key").distinct(), ["text_key"], "left_semi")
         touched = union_all(waiting, arrivals.where(F.isnotnull("report_id")))
@@ -122,9 +122,8 @@ class QuotaEpisodes:
     buckets: int = 4
 
     def follow(self, calls: DataFrame) -> DataStreamWriter:
-        """Rebuild the episodes around each batch's calls. The state is the ids of rate-limited calls."""
-        limited = calls.where(rate_limited()).select(*_LIMITED_CALLS.names)
-        return for_each_batch(limited.dropDuplicates(["call_id"]), self._apply)
+        """Rebuild the episodes around each batch's calls. A log of the rate-limited calls is the only state."""
+        return for_each_batch(calls.where(rate_limited()).select(*_LIMITED_CALLS.names), self._apply)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("bucket")
@@ -134,8 +133,8 @@ class QuotaEpisodes:
         return PartitionedTable(self.spark, f"{self.home}/episodes", _EPISODES, "bucket")
 
     def _apply(self, calls: DataFrame, batch_id: int) -> None:
-        log = batch_log(self.spark, f"{self.home}/calls", _LIMITED_CALLS)
-        log.overwrite_partition(batch_id, calls)
+        log = BatchLog(self.spark, f"{self.home}/calls", _LIMITED_CALLS)
+        log.record(batch_id, calls)
         earliest, latest = calls.agg(F.unix_micros(F.min("called_at")), F.unix_micros(F.max("called_at"))).first()
         if earliest is None:
             return

@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from feedbrief.operators.frames import conform
 from feedbrief.schemas import LONG, schema_of
 from feedbrief.sinks.table import PartitionedTable
+from feedbrief.workspace import cached
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -25,17 +28,41 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]
         before = conf.get(_ADAPTIVE)
         conf.set(_ADAPTIVE, "true")
         try:
-            handle(batch.persist(), batch_id)
+            with cached(batch):
+                handle(batch, batch_id)
         finally:
-            batch.unpersist()
             conf.set(_ADAPTIVE, before)
 
     return stream.writeStream.outputMode("update").foreachBatch(run_batch)
 
 
-def batch_log(spark: SparkSession, path: str, schema: StructType) -> PartitionedTable:
+def first_deliveries(stream: DataFrame, key: Column) -> DataFrame:
+    """One row per key, in the batch that first brings that key: the least, column by column.
+
+    ``dropDuplicates`` would send every copy of a hot key to one task, whereas an aggregate combines
+    them first. A batch's timestamp is fixed, also on replay, so a key that this batch touches is new
+    exactly if it has seen no other timestamp. Use with :func:`for_each_batch`.
+    """
+    stamped = stream.select(key.alias("key"), F.struct("*").alias("row"), F.current_timestamp().alias("batch"))
+    sightings = stamped.groupBy("key").agg(F.min("row").alias("row"), (F.min("batch") == F.max("batch")).alias("new"))
+    return sightings.where("new").select("row.*")
+
+
+class BatchLog:
     """A table that grows by one partition per batch. A replayed batch overwrites its own."""
-    return PartitionedTable(spark, path, schema_of(schema, batch_id=LONG), "batch_id")
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._schema = schema
+        self._table = PartitionedTable(spark, path, schema_of(schema, batch_id=LONG), "batch_id")
+
+    def record(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch's rows, in as few files as their size allows."""
+        self._table.overwrite_partition(batch_id, conform(rows, self._schema).hint("rebalance"))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those ``before`` one."""
+        rows = self._table.read()
+        return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
 
 def run_available(job: DataStreamWriter, checkpoint: str) -> None:

@@ -12,7 +12,15 @@ from zoneinfo import ZoneInfo
 from tests.support import table_rows
 
 SEOUL = ZoneInfo("Asia/Seoul")
-FIELDS = {"pub_date": "Date", "pub_time": "Time", "title": "Title", "link": "Link", "summary": "Summary", "source": "Source"}
+FIELDS = {
+    "pub_date": "Date",
+    "pub_time": "Time",
+    "title": "Title",
+    "link": "Link",
+    "summary": "Summary",
+    "source": "Source",
+}
+BLOCK = "--- Article {article_no} ---\nTitle: {title}\nBody: {body_en}\n"
 
 
 def grouped(rows, key):
@@ -26,6 +34,10 @@ def only(row, *names):
     return {name: row[name] for name in names}
 
 
+def cleaned(text):
+    return " ".join(re.sub("<[^>\n]*>", "", text).split())
+
+
 def words(text):
     runs = groupby(text or "", lambda sign: sign.isalpha() or sign.isdecimal())
     return ["".join(run).lower() for is_word, run in runs if is_word]
@@ -63,7 +75,7 @@ def with_bodies(folder, rows):
 
 def corpus(articles):
     ordered = sorted(articles, key=lambda row: row["article_no"])
-    return "\n\n".join("--- Article {article_no} ---\nTitle: {title}\nBody: {body_en}\n".format(**row) for row in ordered)
+    return "\n\n".join(BLOCK.format(**row) for row in ordered)
 
 
 def read_csv(content):
@@ -169,8 +181,9 @@ def snapshots(folder):
 
 def entries(folder):
     for snapshot in snapshots(folder):
+        fetch = only(snapshot, "snapshot_id", "collected_at", "feed_pos", "feed_url")
         for entry_pos, entry in enumerate(snapshot["entries"]):
-            yield only(snapshot, "snapshot_id", "collected_at", "feed_pos", "feed_url") | entry | {"entry_pos": entry_pos}
+            yield fetch | entry | {"entry_pos": entry_pos}
 
 
 def feed_instant(raw):
@@ -188,10 +201,11 @@ def collected_articles(folder):
     listed, store = keywords(folder), {}
     arrival = ("collected_at", "feed_pos", "entry_pos", "snapshot_id")
     for entry in sorted(entries(folder), key=lambda entry: [entry[name] for name in arrival]):
-        title, summary = (" ".join(re.sub("<[^>\n]*>", "", entry[name]).split()) for name in ("title_raw", "summary_raw"))
+        title, summary = cleaned(entry["title_raw"]), cleaned(entry["summary_raw"])
         published = feed_instant(entry["published_raw"]) or entry["collected_at"]
         if entry["collected_at"] - published <= timedelta(hours=48) and hits(listed, title, summary):
-            key = {"collection_date": entry["collected_at"].astimezone(SEOUL).date(), "title": title, "link": entry["link"]}
+            day = entry["collected_at"].astimezone(SEOUL).date()
+            key = {"collection_date": day, "title": title, "link": entry["link"]}
             shown = published.astimezone(SEOUL).replace(microsecond=0)
             times = {"published_at": shown, "pub_date": str(shown.date()), "pub_time": str(shown.time())}
             store.setdefault(tuple(key.values()), key | times | {"summary": summary, "source": entry["feed_url"]})

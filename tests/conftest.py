@@ -17,6 +17,8 @@ def spark():
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Tiny inputs spend most of their time on files, so streams write no checksum files here.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Neither UTC nor Seoul, and with daylight saving time: no result may depend on it.

@@ -13,7 +13,8 @@ _pick = random.Random(7).choice
 ENGLISH = "The worm spread to the bank. A botnet was behind it! Is the worm gone? Nobody knows."
 KOREAN = "새로운 봇넷 공격이 여러 기관의 서버에서 확인되어 긴급 점검이 진행되고 있다."
 
-TITLES = [None, "", "NA", "Worm", "worm", " Worm ", "Big data", 'C++ loader, "new"', "봇넷 🚨", "ADV-2024-0001\r\nadv-2024-00012"]
+TITLES = [None, "", "NA", "Worm", "worm", " Worm ", "Big data", 'C++ loader, "new"', "봇넷 🚨"]
+TITLES += ["ADV-2024-0001\r\nadv-2024-00012"]
 LINKS = [None, "", " ", "Worm", "https://a.test/1", "https://a.test/1 ", "https://a.test/2", "https://a.test/3"]
 SOURCES = [None, "", "https://x.kr.example/rss", "https://X.KR.EXAMPLE/rss", "https://y.test/?via=korea.test", "z"]
 SUMMARIES = [
@@ -36,7 +37,8 @@ SUMMARIES = [
     "가나다 the worm 1234567890 1234567890",
     "가나다 the worms 1234567890 1234567890",
 ]
-MARKUP = ["a<br>b worm", "1 < 2 and 3 > 2 botnet", "x<a\nhref>y &amp; worm", "<b\r>wo</b>rm <", "\t a\xa0\u3000b\u200b rat\n"]
+MARKUP = ["a<br>b worm", "1 < 2 and 3 > 2 botnet", "x<a\nhref>y &amp; worm", "<b\r>wo</b>rm <"]
+MARKUP += ["\t a\xa0\u3000b\u200b rat\n"]
 WRITTEN_DATES = [
     None,
     "",
@@ -55,13 +57,17 @@ WRITTEN_DATES = [
     "31 Apr 2024 10:00:00 GMT",
     "9 Mar 2024 10:00:00 XYZ",
 ]
+CALL_MINUTES = [0, 10, 19, 20, 29, 39, 50, 3000]
 ERRORS = [None, None, None, "", "timeout", "QUOTA spent", "Rate limit hit", "rate-limited"]
 
 HEADER = "Date,Time,Title,Link,Summary,Source"
 CSV_CONTENTS = [
-    f'\ufeff{HEADER}\r\n2024-01-26,10:00:00,Worm,l1,"{ENGLISH}",s\r\n\r\n2024-01-27,09:00:00,"a ""b""\r\nc",l2,{KOREAN},s\r\n'.encode(),
-    f"{HEADER}\n2024-02-30,10:00:00,NA,,{ENGLISH},back\\slash\n2024-01-28,10:00:00,Worm,l1,newer copy,s\n,,, \n".encode(),
-    f"Link,Title,Title,Time,Note,Date\nl3, first ,second,23:59:59,n,2024-01-26\nl4\nl5,t,t,1:00:00,n,2024-01-26".encode(),
+    f'\ufeff{HEADER}\r\n2024-01-26,10:00:00,Worm,l1,"{ENGLISH}",s\r\n\r\n'
+    f'2024-01-27,09:00:00,"a ""b""\r\nc",l2,{KOREAN},s\r\n'.encode(),
+    f"{HEADER}\n2024-02-30,10:00:00,NA,,{ENGLISH},back\\slash\n"
+    "2024-01-28,10:00:00,Worm,l1,newer copy,s\n,,, \n".encode(),
+    b"Link,Title,Title,Time,Note,Date\nl3, first ,second,23:59:59,n,2024-01-26\n"
+    b"l4\nl5,t,t,1:00:00,n,2024-01-26",
     f"{HEADER}\n".encode(),
     b"",
     "\ufeff\r\n\n".encode(),
@@ -73,7 +79,8 @@ CSV_CONTENTS = [
 _RSS = (
     "<rss xmlns:x='urn:x'><channel><title>c</title><item><x:title>no</x:title><title> {0} </title><title>no</title>"
     "<link>https://a.test/?a=1&amp;b=2</link><description><![CDATA[<p>{1}\r\n</p>]]></description>"
-    "<pubDate>Mon, 25 Mar 2024 10:00:00 KST</pubDate></item><item/><item><title>&amp;lt;worm&gt;</title></item></channel></rss>"
+    "<pubDate>Mon, 25 Mar 2024 10:00:00 KST</pubDate></item><item/>"
+    "<item><title>&amp;lt;worm&gt;</title></item></channel></rss>"
 )
 _ATOM = (
     "<feed xmlns='urn:atom'><entry><title>Worm é</title><link rel='self' href='no'/><link href=' l '/><link href='no'/>"
@@ -186,7 +193,9 @@ ODD_TABLES = {
     "report_rows": [
         {
             "report_id": report_id,
-            "article_no": 2 + 3 * place,
+            "article_no": 2 + place + place // 2,
+            "pub_date": _pick([None, "2024-02-30", "2024-1-1", "2024-01-01", "2024-01-01", "2024-01-02"]),
+            "pub_time": _pick(["", "10:00:00", "10:00:00", "10:00:01"]),
             "title": _pick(TITLES),
             "link": _pick(LINKS),
             "summary": _pick(SUMMARIES) if size > 1 else None,
@@ -205,12 +214,13 @@ ODD_TABLES = {
         (7, at("2024-01-03"), KOREAN + " 셋째 ", "padded text", None),
         (8, at("2024-01-03"), None, "no text", None),
         (9, at("2024-01-03"), ENGLISH, "English is never translated", None),
+        (10, at("2024-01-03"), "ADV-2024-0001 결함", "ADV-2024 결함 있음", None),
     ],
     "model_calls": _with_redeliveries(
         [
             {
                 "call_id": call_id,
-                "called_at": _later("2024-01-01T14:40", minutes=[0, 10, 19, 20, 29, 39, 50, 3000], microseconds=[-1, 0]),
+                "called_at": _later("2024-01-01T14:40", minutes=CALL_MINUTES, microseconds=[-1, 0]),
                 "task": _pick(["insight", "insight", "briefing", ""]),
                 "report_id": _pick([0, 2, 3, 3, *range(5, 12)]),
                 "article_no": _pick([None, 2, 5, 8, 11, 14]),

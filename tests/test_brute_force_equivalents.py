@@ -105,7 +105,8 @@ def test_latest_report_scan(spark, tables):
 def test_article_insights(spark, tables):
     top = plain.with_bodies(tables, [row for _, rows in plain.latest_reports(tables) for row in rows[:6]])
     expected = [
-        only(row, "folder", "file_name", "article_no", "title", "summary", "source") | {"url": row["link"], "status": "ok"}
+        only(row, "folder", "file_name", "article_no", "title", "summary", "source")
+        | {"url": row["link"], "status": "ok"}
         for row in top
         if row["lang"] == "en"
     ]
@@ -128,7 +129,8 @@ def test_trend_briefing(spark, tables):
         chapters = sorted(titles, key=lambda key: (-len(titles[key]), key))
         briefing = found.pop(report["folder"])
         text, status = briefing.pop("text"), "ok" if size >= 100 else "too_short"
-        assert briefing == report | {"n_articles": len(articles), "corpus_chars": size, "status": status, "chapters": chapters}
+        sizes = {"n_articles": len(articles), "corpus_chars": size}
+        assert briefing == report | sizes | {"status": status, "chapters": chapters}
         assert text.endswith("\n\n--- End of Overall Insights ---")
         place = 0
         for piece in (piece for key in chapters for piece in [key, *(title for _, title in titles[key][:3])]):
@@ -151,7 +153,8 @@ def test_briefing_corpus(spark, tables):
 
 def test_story_clusters(spark, tables):
     nodes = {(row["collected_at"], row["article_id"]): row for row in table_rows(tables, "articles")}
-    edges = [(node, (name, row[name]) if row[name] else node) for node, row in nodes.items() for name in ("title", "link")]
+    edges = [(node, (name, row[name])) for node, row in nodes.items() for name in ("title", "link") if row[name]]
+    edges += zip(nodes, nodes)
     clusters = [sorted(component & nodes.keys()) for component in plain.components(edges)]
     expected = [
         {"article_id": article_id, "cluster_id": members[0][1], "cluster_size": len(members)}
@@ -176,18 +179,19 @@ def test_feed_cover_selection(spark, tables):
     n_links, covered, expected = len({link for _, link in members}), 0, []
     for no, (source, added) in enumerate(plain.greedy_cover(members, 13), 1):
         covered += added
-        expected.append(
-            {"pick_no": no, "source": source, "n_added": added, "n_covered": covered, "covered_share": covered / n_links}
-        )
+        pick = {"pick_no": no, "source": source, "n_added": added}
+        expected.append(pick | {"n_covered": covered, "covered_share": covered / n_links})
     assert_same_rows(feeds.feed_cover_selection(spark, tables), expected)
 
 
 def test_delay_quantiles_are_within_one_percent_of_rank(spark, tables):
-    dated = grouped([row for row in table_rows(tables, "articles") if row["published_at"]], lambda row: row["source"] or "")
+    articles = table_rows(tables, "articles")
+    dated = grouped([row for row in articles if row["published_at"]], lambda row: row["source"] or "")
     found = rows_of(feeds.approx_collection_delay(spark, tables))
     assert {row["source"]: row["n_rows"] for row in found} == {source: len(rows) for source, rows in dated.items()}
     for row in found:
-        delays = [(each["collected_at"] - each["published_at"]) // timedelta(seconds=1) for each in dated[row["source"]]]
+        waits = [each["collected_at"] - each["published_at"] for each in dated[row["source"]]]
+        delays = [wait // timedelta(seconds=1) for wait in waits]
         for percent in (50, 90, 99):
             value = row[f"p{percent}_seconds"]
             assert value in delays
@@ -197,7 +201,8 @@ def test_delay_quantiles_are_within_one_percent_of_rank(spark, tables):
 
 def test_frequent_terms_are_within_their_error_bounds(spark, tables):
     common = {row["word"].lower() for row in table_rows(tables, "stop_words")}
-    days = {row["entry_id"]: row["collected_at"].astimezone(plain.SEOUL).date() for row in table_rows(tables, "feed_entries")}
+    entries = table_rows(tables, "feed_entries")
+    days = {row["entry_id"]: row["collected_at"].astimezone(plain.SEOUL).date() for row in entries}
     titles = grouped(run_sql(tables, collection.CLEAN_ENTRIES_SQL).to_pylist(), lambda row: days[row["entry_id"]])
     found = grouped(rows_of(trends.approx_frequent_terms(spark, tables)), lambda row: row["collection_date"])
     assert found.keys() == titles.keys()

@@ -5,13 +5,14 @@ import json
 import pytest
 
 from feedbrief.cli import main
-from feedbrief.schemas import ENTRIES
-from tests.odd_rows import ENGLISH
+from feedbrief.schemas import ENTRIES, TRANSLATIONS
+from tests.odd_rows import ENGLISH, KOREAN
 from tests.support import at, files_below, write_files, write_rows
 
 FEED = (
-    f"<rss><channel><item><title>&lt;b&gt;Worm&lt;/b&gt; found</title><link>l</link><description>{ENGLISH}</description>"
-    "<pubDate>Tue, 09 Jan 2024 16:30:00 +0000</pubDate></item><item><title>Weather</title></item></channel></rss>"
+    "<rss><channel><item><title>&lt;b&gt;Worm&lt;/b&gt; found</title><link>l</link>"
+    f"<description>{ENGLISH}</description><pubDate>Tue, 09 Jan 2024 16:30:00 +0000</pubDate></item>"
+    "<item><title>Weather</title></item></channel></rss>"
 )
 
 
@@ -31,10 +32,12 @@ def run(spark, tmp_path, capsys):
 
 def test_stage_by_stage_equals_a_single_run(run, tmp_path):
     inputs = "--snapshots @landed --feeds @feeds.csv --keywords @keywords.csv"
-    assert run(f"collect {inputs} --store @store --quarantine @bad --export @daily") == {"days": ["2024-01-10", "2024-01-11"]}
+    collected = run(f"collect {inputs} --store @store --quarantine @bad --export @daily")
+    assert collected == {"days": ["2024-01-10", "2024-01-11"]}
     assert run("report-from-files --folders @daily --output @weekly --date 2024-01-15") == {"rows": 1}
-    assert run("insights --folders @weekly --output @insights") == {"ok": 1}
-    assert run("briefing --folders @weekly --output @briefings --keywords @keywords.csv") == {"ok": 1}
+    one_result = {"ok": 1, "folders_without_report": 0}
+    assert run("insights --folders @weekly --output @insights") == one_result
+    assert run("briefing --folders @weekly --output @briefings --keywords @keywords.csv") == one_result
     (report,) = files_below(tmp_path / "weekly").values()
     assert report.endswith(f"\r\n2024-01-10,01:30:00,Worm found,l,{ENGLISH},https://a.example/rss\r\n")
 
@@ -55,3 +58,18 @@ def test_looking_after_a_store(run, tmp_path):
     assert run("validate --store @store --output @faults") == {"faults": 1}
     write_files(tmp_path, {"keywords.csv": "keyword\nbotnet\n"})
     assert run("refilter --store @store --keywords @keywords.csv") == {"days": ["2024-01-10"]}
+
+
+def test_new_translations_reach_the_briefing(run, tmp_path):
+    write_files(tmp_path, {"weekly/a/week.csv": f"Summary\n{KOREAN} {KOREAN}\n", "weekly/b/notes.txt": ""})
+    write_rows(tmp_path / "log.parquet", TRANSLATIONS, [(1, at("2024-01-01"), KOREAN, "A worm " + "spread " * 9, None)])
+    attempts = run("translate --folders @weekly --translations @log.parquet --output @new")
+    assert attempts == {"translated": 1, "failed": 0}
+    written = run("briefing --folders @weekly --output @out --keywords @keywords.csv --translations @log.parquet @new")
+    assert written == {"ok": 1, "folders_without_report": 1}
+
+
+def test_a_ready_made_query(run, odd):
+    assert run(f"query --name feeds.feed_health --data {odd} --output @health") == {"rows": 4}
+    with pytest.raises(SystemExit):
+        run(f"query --name feeds.unknown --data {odd} --output @health")

@@ -70,8 +70,8 @@ def test_stray_quotes_inside_a_field_are_text(spark, tmp_path):
 
 
 def test_landed_snapshots(spark, tmp_path):
-    landed = {"run=60/feed_pos=1/a.xml": "<rss/>", "run=60/feed_pos=2/a.xml": "", "run=120/feed_pos=1/a.error": "timeout"}
-    write_files(tmp_path, landed | {"notes.txt": "ignored"})
+    landed = {"run=60/feed_pos=1/a.xml": "<rss/>", "run=60/feed_pos=2/a.xml": ""}
+    write_files(tmp_path, landed | {"run=120/feed_pos=1/a.error": "timeout", "notes.txt": "ignored"})
     found = rows_of(scan_snapshots(spark, str(tmp_path)), "collected_at", "feed_pos")
     assert len({row.pop("snapshot_id") for row in found}) == 3
     assert [tuple(row.values()) for row in found] == [

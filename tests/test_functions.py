@@ -64,8 +64,7 @@ def test_white_space_is_what_python_calls_space(spark):
 @few_examples
 @given(values=batches_of("<", ">", "\n", "\r", " ", "\x85", "\x1c", "a", "한", "🚨", "$"))
 def test_cleaning_and_trimming_agree_with_python(spark, values):
-    cleaned = [" ".join(re.sub("<[^>\n]*>", "", value).split()) for value in values]
-    assert evaluate(spark, text.clean_text("value"), values) == cleaned
+    assert evaluate(spark, text.clean_text("value"), values) == [plain.cleaned(value) for value in values]
     assert evaluate(spark, text.trimmed("value"), values) == [value.strip() for value in values]
 
 
@@ -84,12 +83,13 @@ def test_feed_times(spark):
         "2024-03-10T02:30Z": at("2024-03-10T02:30"),
         "2024-01-10T08:00:00.1234569+09:00": at("2024-01-09T23:00:00.123456"),
     }
-    impossible = [None, "", "3시간 전", "2023-02-29", "0000-01-01", "2024-01-10 23:59:60", "2024-1-10", "1 Jan 2024 10:00 CET"]
-    check(spark, times.parse_feed_time("value"), expected | dict.fromkeys(impossible))
+    unknown = [None, "", "3시간 전", "2024-1-10", "1 Jan 2024 10:00 CET"]
+    impossible = ["2023-02-29", "0000-01-01", "2024-01-10 23:59:60"]
+    check(spark, times.parse_feed_time("value"), expected | dict.fromkeys(unknown + impossible))
 
 
 def test_seoul_times_are_shown_across_the_session_zones_clock_changes(spark):
-    shown = ["2024-03-10 02:30:00", "2024-11-03 01:30:00", "2024-11-03 17:30:00", "2024-11-03 18:30:00", "1969-12-31 23:59:59"]
+    shown = ["2024-03-10 02:30:00", "1969-12-31 23:59:59", *(f"2024-11-03 {hour:02}:30:00" for hour in (1, 17, 18))]
     instant = times.combine_date_time(F.substring("value", 1, 10), F.substring("value", 12, 8))
     assert evaluate(spark, instant, shown) == [at(f"{value}+09:00") for value in shown]
     almost_a_second_later = F.timestamp_micros(F.unix_micros(instant) + 999_999)
@@ -118,6 +118,13 @@ def test_keywords_are_literal_substrings(spark, monkeypatch, max_inline):
     assert evaluate(spark, Lexicon(["", "x"]).hits("value"), ["", "x"]) == [[""], ["", "x"]]
 
 
+def test_every_sign_can_start_a_keyword(spark):
+    signs = [chr(code) for code in range(1, 128) if not chr(code).isupper()] + ["é", "한", "🚨"]
+    lexicon = Lexicon(f"{sign}{sign}q" for sign in signs)
+    assert all(evaluate(spark, lexicon.matches("value"), [f"a{sign}{sign}q" for sign in signs]))
+    assert not any(evaluate(spark, lexicon.matches("value"), [f"{sign}q" for sign in signs]))
+
+
 def test_an_oversized_keyword_table_is_refused(spark, monkeypatch):
     monkeypatch.setattr(wordlists, "MAX_LIST_ROWS", 2)
     with pytest.raises(ValueError, match="at most 2 rows"):
@@ -125,8 +132,9 @@ def test_an_oversized_keyword_table_is_refused(spark, monkeypatch):
 
 
 def test_stands_alone(spark):
-    expected = {("rat", "strategy"): False, ("rat", "strategy, rat"): True, ("rat", "rat이"): True, ("(rce)", "x(rce)"): False}
-    check(spark, stands_alone("keyword", "text"), expected | {("*.o\\e", "a *.o\\e"): True}, "keyword string, text string")
+    expected = {("rat", "strategy"): False, ("rat", "strategy, rat"): True, ("rat", "rat이"): True}
+    with_signs = {("(rce)", "x(rce)"): False, ("*.o\\e", "a *.o\\e"): True}
+    check(spark, stands_alone("keyword", "text"), expected | with_signs, "keyword string, text string")
 
 
 def test_language_detection(spark):
@@ -154,7 +162,7 @@ def test_key_sentences_agree_with_python(spark, values):
 
 
 def test_key_sentences_can_come_from_the_end_of_a_long_text(spark):
-    long_text = " ".join(f"Filler{number % 500}." for number in range(20_000)) + " Worm" * 30 + ". Worm worm."
+    long_text = " ".join(f"Filler{number}." for number in range(100_000)) + " Worm" * 30 + ". Worm worm."
     assert evaluate(spark, key_sentences("value"), [long_text]) == ["Worm" + " Worm" * 29 + ". Worm worm."]
 
 

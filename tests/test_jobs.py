@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from feedbrief import schemas
@@ -77,7 +78,8 @@ def test_a_weekly_report_replaces_only_its_own_date(spark, tmp_path):
     before = articles(spark, (2, "too early"), (3, "first day"), (10, "last day"), (11, "too late"))
     for stored, day in [(before, 10), (before, 2), (articles(spark, (2, "corrected")), 2), (before, 31)]:
         report.publish_weekly_report(stored, table, date(2024, 1, day), export_folder=export)
-    assert column(spark.read.parquet(table), "title", "report_date", "article_no") == ["corrected", "last day", "first day"]
+    titles = column(spark.read.parquet(table), "title", "report_date", "article_no")
+    assert titles == ["corrected", "last day", "first day"]
     assert files_below(tmp_path / "csv") == {
         "weekly_security_report_2024-01-02.csv": f"\ufeff{HEADER}\r\n2024-01-02,09:00:00,corrected,,,\r\n",
         "weekly_security_report_2024-01-10.csv": (
@@ -141,7 +143,8 @@ def test_a_freshly_collected_store_keeps_the_collectors_rules(spark, odd, tmp_pa
 
 def test_insight_files(spark, desks, tmp_path):
     out = tmp_path / "out"
-    analyse.publish_insights(desks, str(out), DETECTOR, model_summarizer(failing_on("bad", "no luck"), str(tmp_path / "log")))
+    summarizer = model_summarizer(failing_on("bad", "no luck"), str(tmp_path / "log"))
+    analyse.publish_insights(desks, str(out), DETECTOR, summarizer)
     assert files_below(out) == {
         "mixed/ai_insight_summary_week_en_only.csv": (
             f"{INSIGHT_HEADER}one,{ENGLISH}, fine ,,\r\nbad,{ENGLISH},(Insight extraction failed: no luck),,\r\n"
@@ -175,8 +178,9 @@ def test_nothing_is_written_if_the_writer_cannot_load(spark, desks, tmp_path):
         raise RuntimeError("no weights")
 
     inputs = (DETECTOR, frame(spark, schemas.TRANSLATIONS, []), Lexicon([]))
-    with pytest.raises(Exception, match="no weights"):
-        analyse.publish_briefings(desks, str(tmp_path / "out"), *inputs, ModelWriter(Model("x", load), str(tmp_path / "log")))
+    writer = ModelWriter(Model("broken", load), str(tmp_path / "log"))
+    with pytest.raises(PythonException, match="no weights"):
+        analyse.publish_briefings(desks, str(tmp_path / "out"), *inputs, writer)
     assert not (tmp_path / "out").exists()
 
 

@@ -36,11 +36,13 @@ def test_language_accuracy(spark, scale, least):
 
 @pytest.mark.parametrize("scale, least", [("sf0.01", 0.80), ("sf0.1", 0.92)])
 def test_relevance_recall(spark, scale, least):
-    truth, scored = held_out(data_folder(scale), "relevant"), rows_of(learning.relevance_classifier(spark, data_folder(scale)))
+    truth = held_out(data_folder(scale), "relevant")
+    scored = rows_of(learning.relevance_classifier(spark, data_folder(scale)))
     assert len(scored) == len(truth)
     assert all(0 <= row["score"] <= 1 and row["predicted_relevant"] == (row["score"] >= 0.5) for row in scored)
     by_verdict = plain.grouped(scored, lambda row: truth[row["review_id"]])
-    assert mean(mean(row["predicted_relevant"] == verdict for row in by_verdict[verdict]) for verdict in (True, False)) >= least
+    recalls = [mean(row["predicted_relevant"] == verdict for row in by_verdict[verdict]) for verdict in (True, False)]
+    assert mean(recalls) >= least
 
 
 @pytest.mark.parametrize("scale, least", [("sf0.01", 0.45), ("sf0.1", 0.78)])
@@ -62,8 +64,9 @@ def test_a_saved_classifier_predicts_alike_and_never_saw_held_out_labels(spark,
 
     pairs = [(row["theme"], row["predicted"]) for row in rows_of(reloaded) if row["theme"]]
     for row in rows_of(spark.read.parquet(paths[1])):
-        assert row["recall"] == pytest.approx(mean(actual == guess for actual, guess in pairs if actual == row["label"]))
-        assert row["precision"] == pytest.approx(mean(actual == guess for actual, guess in pairs if guess == row["label"]))
+        label = row["label"]
+        assert row["recall"] == pytest.approx(mean(actual == guess for actual, guess in pairs if actual == label))
+        assert row["precision"] == pytest.approx(mean(actual == guess for actual, guess in pairs if guess == label))
 
 
 @pytest.mark.parametrize("verdict, predicted, score", [(None, None, 0.5), (True, "true", 1.0), (False, "false", 0.0)])
@@ -84,7 +87,8 @@ def test_learned_word_lists_serve_the_detector(spark, sample, tmp_path):
 def test_topics_are_tight_and_repeatable(spark, sample, tmp_path):
     found = rows_of(learning.trend_topics(spark, sample), "report_id", "article_no")
     common = {row["word"].lower() for row in table_rows(sample, "stop_words") if row["lang"] == "en"}
-    articles = [row for row in plain.with_bodies(sample, table_rows(sample, "report_rows")) if row["body_en"] is not None]
+    rows = plain.with_bodies(sample, table_rows(sample, "report_rows"))
+    articles = [row for row in rows if row["body_en"] is not None]
     articles.sort(key=lambda row: (row["report_id"], row["article_no"]))
     sets = [set(plain.words(row["body_en"])) - common for row in articles]
     vocabulary = sorted(set().union(*sets))

@@ -99,7 +99,8 @@ def test_the_offline_translator_reuses_sentences_and_never_guesses(spark):
 
 def test_every_backlog_text_gets_a_result_or_an_error(spark, sample):
     attempts = rows_of(languages.translate_generated(spark, sample), "text")
-    assert [row["text"] for row in attempts] == sorted(run_sql(sample, languages.TRANSLATION_BACKLOG_SQL)["text"].to_pylist())
+    backlog = run_sql(sample, languages.TRANSLATION_BACKLOG_SQL)
+    assert [row["text"] for row in attempts] == sorted(backlog["text"].to_pylist())
     assert all((row["text_en"] is None) != (row["error"] is None) for row in attempts)
 
 

@@ -44,7 +44,8 @@ def test_a_hot_group_is_cut_into_even_slices(lopsided):
 
 
 def test_keep_first_keeps_the_first_rows_own_nulls(spark):
-    rows = frame(spark, "k string, at long, v string", [("a", 2, "later"), ("a", 1, None), ("A", 3, "x"), (None, 4, "y")])
+    values = [("a", 2, "later"), ("a", 1, None), ("A", 3, "x"), (None, 4, "y")]
+    rows = frame(spark, "k string, at long, v string", values)
     once = keep_first(rows, ["k"], ["at"])
     assert column(once, "v", "at") == [None, "x", "y"]
     assert_same_rows(keep_first(once.union(rows).repartition(3), ["k"], ["at"]), rows_of(once))
@@ -58,7 +59,7 @@ def test_consecutive_runs(spark, chance, max_group_rows):
         "random": chance.choices([None, "a", "a", "a"], k=120),
         "single": ["a"],
     }
-    events = [(key, time, state, f"{key} {time}") for key, states in histories.items() for time, state in enumerate(states)]
+    events = [(key, time, state, f"{key} {time}") for key in histories for time, state in enumerate(histories[key])]
     expected = []
     for key, states in histories.items():
         marks = {time: {"time": time, "note": f"{key} {time}"} for time in range(len(states))}
@@ -84,8 +85,10 @@ def test_connected_components(spark, chance, max_task_edges):
 
 def test_pagerank_with_a_hub_a_cycle_and_dead_ends(spark):
     nodes = [f"n{number}" for number in range(30)]
-    edges = [(node, "n0", 1) for node in nodes[5:25]] + [("n1", "n2", 1), ("n2", "n1", 4), ("n2", "n0", 1), ("n5", "n1", 3)]
-    scores = pagerank(frame(spark, "node string", zip(nodes)), frame(spark, "src string, dst string, weight long", edges))
+    edges = [(node, "n0", 1) for node in nodes[5:25]]
+    edges += [("n1", "n2", 1), ("n2", "n1", 4), ("n2", "n0", 1), ("n5", "n1", 3)]
+    graph = frame(spark, "src string, dst string, weight long", edges)
+    scores = pagerank(frame(spark, "node string", zip(nodes)), graph)
     assert dict(scores.collect()) == pytest.approx(plain.pagerank(nodes, edges), rel=5e-4)
 
 
@@ -117,7 +120,7 @@ def test_packing_is_greedy_however_the_work_is_split(spark, chance, segment_rows
         ]
     rows = frame(spark, "g long, no long, text string", chance.sample(texts, len(texts)))
     assert_same_rows(pack_chunks(rows, ["g"], "||", 20, segment_rows), expected)
-    whole = ["||".join(chunk["text"] for chunk in chunks) for chunks in grouped(expected, lambda row: row["g"]).values()]
+    whole = ["||".join(chunk["text"] for chunk in expected if chunk["g"] == group) for group in range(3)]
     assert column(concatenate(rows, ["g"], "||", segment_rows), "text", "g") == whole
 
 
@@ -134,7 +137,8 @@ def test_nearest_sets_are_exact(spark, chance, block_rows):
     expected = []
     for group, sets in groups.items():
         for no, own in enumerate(sets):
-            others = sorted((-len(own & other) / len(own | other), place) for place, other in enumerate(sets) if own and place != no)
+            rivals = [(place, other) for place, other in enumerate(sets) if other and place != no]
+            others = sorted((-len(own & other) / len(own | other), place) for place, other in rivals)
             expected += [
                 {"g": group, "no": no, "other_no": place, "similarity": -minus, "rank": rank}
                 for rank, (minus, place) in enumerate(others[:3], 1)

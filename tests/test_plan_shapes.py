@@ -27,7 +27,7 @@ def test_collection_cleans_and_matches_once_and_shuffles_once_in_the_jvm(spark,
     plan = plan_of(collection.daily_articles(data["feed_entries"], data.rules()))
     assert plan.count(") Exchange") == 1
     assert plan.count("regexp_replace(coalesce(summary_raw") == 1
-    assert plan.count("exists(") == 1
+    assert plan.count("botnet") == 1
     assert "Python" not in plan
 
 

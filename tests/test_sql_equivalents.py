@@ -20,10 +20,12 @@ STATEMENTS = {
     collection.entry_text_clean: collection.CLEAN_ENTRIES_SQL,
     collection.published_time_resolve: collection.PUBLISHED_TIMES_SQL,
     collection.domestic_date_diagnostics: collection.DATE_DIAGNOSTICS_SQL,
+    collection.parser_time_drift: collection.PARSER_DRIFT_SQL,
     collection.daily_articles: collection.DAILY_ARTICLES_SQL,
     collection.daily_store_merge: collection.MERGED_STORE_SQL,
     collection.collection_funnel: collection.COLLECTION_FUNNEL_SQL,
     collection.lookback_sensitivity: collection.LOOKBACK_SENSITIVITY_SQL,
+    collection.missed_stories: collection.MISSED_STORIES_SQL,
     store.daily_csv_export: store.EXPORTED_RECORDS_SQL,
     store.store_validation: store.STORE_FAULTS_SQL,
     store.lexicon_refilter: store.REFILTERED_STORE_SQL,
@@ -34,6 +36,7 @@ STATEMENTS = {
     reports.weekly_report_by_link: reports.REPORT_BY_LINK_SQL,
     reports.report_changes: reports.REPORT_CHANGES_SQL,
     reports.run_counts: reports.RUN_COUNTS_SQL,
+    reports.report_validation: reports.REPORT_FAULTS_SQL,
     feeds.feed_health: feeds.FEED_HEALTH_SQL,
     feeds.feed_outages: feeds.FEED_OUTAGES_SQL,
     feeds.feed_turnover: feeds.FEED_TURNOVER_SQL,
@@ -50,6 +53,7 @@ STATEMENTS = {
     trends.keyword_suggestions: trends.KEYWORD_SUGGESTIONS_SQL,
     languages.language_detect: languages.LANGUAGES_SQL,
     languages.translate_articles: languages.ENGLISH_BODIES_SQL,
+    languages.translation_check: languages.TRANSLATION_FAULTS_SQL,
     languages.translation_backlog: languages.TRANSLATION_BACKLOG_SQL,
     insights.summarize_articles: insights.KEY_SENTENCES_SQL,
     insights.insight_requests: insights.INSIGHT_REQUESTS_SQL,

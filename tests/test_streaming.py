@@ -1,6 +1,7 @@
 """Streaming jobs under shuffled delivery, restarts, and batches that are replayed after a stop."""
 
 import random
+import uuid
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from feedbrief.streaming.logs import QuotaEpisodes, TranslationMatches, Translat
 from feedbrief.streaming.runner import run_available
 from tests import brute_force as plain
 from tests.odd_rows import KOREAN
-from tests.support import assert_same_rows, at, column, frame, rows_of, run_sql, table_rows, write_rows
+from tests.support import assert_same_rows, at, column, frame, run_sql, table_rows, write_rows
 
 
 class Landing:
@@ -34,7 +35,7 @@ class Landing:
     def deliver(self, job, **tables: list) -> None:
         """Land the rows, start the job from its checkpoint, and let it finish."""
         for table, rows in tables.items():
-            write_rows(self.folder / table / f"{len(list((self.folder / table).iterdir()))}.parquet", TABLES[table], rows)
+            write_rows(self.folder / table / f"{uuid.uuid4().hex}.parquet", TABLES[table], rows)
         run_available(job, str(self.folder / "checkpoint"))
 
     def deliver_roughly(self, job, source: str, *tables: str) -> None:
@@ -75,7 +76,7 @@ def test_snapshot_intake(spark, odd, landing):
     intake = SnapshotIntake(spark, landing.home)
     job = intake.follow(landing.stream("feed_payloads"), Dataset(spark, odd)["feeds"])
     landing.deliver_roughly(job, odd, "feed_payloads")
-    assert_same_rows(intake.entries.read().drop("batch_id", "collection_date"), plain.entries(odd))
+    assert_same_rows(intake.entries.read().drop("collection_date"), plain.entries(odd))
     kept = ("snapshot_id", "status", "payload")
     rejected = [plain.only(row, *kept) for row in plain.snapshots(odd) if row["status"] != "ok"]
     assert_same_rows(intake.quarantine.read().select(*kept), rejected)
@@ -93,8 +94,10 @@ def test_report_refresh(spark, odd, landing):
     assert_matches_sql(report_table(spark, landing.home).read(), odd, streams.MONDAY_REPORTS_SQL)
 
     before = set(Path(landing.home).glob("*/*.parquet"))
-    landing.deliver(job, articles=[{"article_id": 999, "collection_date": date(2024, 2, 2), "collected_at": at("2024-02-02")}])
-    assert {file.parent.name for file in before ^ set(Path(landing.home).glob("*/*.parquet"))} == {"report_date=2024-02-05"}
+    late = {"article_id": 999, "collection_date": date(2024, 2, 2), "collected_at": at("2024-02-02")}
+    landing.deliver(job, articles=[late])
+    changed = before ^ set(Path(landing.home).glob("*/*.parquet"))
+    assert {file.parent.name for file in changed} == {"report_date=2024-02-05"}
 
 
 def test_keyword_windows(spark, odd, landing):
@@ -111,7 +114,8 @@ def test_headline_board(spark, odd, landing):
 
 def test_a_late_first_version_lets_a_story_from_outside_the_board_move_up(spark, landing):
     def article(article_id: int, title: str, published: str) -> dict:
-        return {"article_id": article_id, "title": title, "collected_at": at("2024-01-09"), "published_at": at(published)}
+        times = {"collected_at": at("2024-01-09"), "published_at": at(published)}
+        return {"article_id": article_id, "title": title} | times
 
     board = HeadlineBoard(spark, landing.home, size=1)
     job = board.follow(landing.stream("articles"), Lexicon(["worm"]))

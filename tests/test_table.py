@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from feedbrief.schemas import LONG, TEXT, schema_of
-from feedbrief.sinks.table import PartitionedTable
+from feedbrief.sinks.table import PartitionedTable, write_table
 from feedbrief.workspace import shared_folder
 from tests.support import Stopped, column, frame
 
@@ -81,6 +81,15 @@ def test_appended_partitions_count_up(table, batch):
     assert column(table.read([3]), "value") == ["new a", "new d"]
 
 
+def test_a_whole_table_replaces_only_its_own_earlier_version(spark, table, batch, tmp_path):
+    path = str(tmp_path / "result")
+    write_table(spark.range(5), path)
+    assert write_table(spark.range(2), path).count() == 2
+    for occupied in (path, table.path, str(tmp_path)):
+        with pytest.raises(FileExistsError):
+            write_table(batch, occupied)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
