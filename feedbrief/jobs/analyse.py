@@ -84,7 +84,8 @@ def publish_briefings(
     """
     parsed = materialize(parse_files(latest_reports(files)))
     reports = parsed.where(F.col("outcome") == "loaded").select(*_REPORT_FILE).distinct()
-    articles = briefing_articles(report_records(parsed), detector, translations)
+    # A file is parsed by one task, but a long report's articles should be analysed by many.
+    articles = briefing_articles(report_records(parsed).hint("rebalance"), detector, translations)
     briefings = materialize(trend_briefings(reports, articles, _REPORT_FILE, lexicon, writer))
     write_table(folders_without_report(files, parsed), f"{output_root}/{BRIEFING_ERRORS}")
     path = relative_path("folder", named_after(F.col("file_name"), BRIEFING_FILE))

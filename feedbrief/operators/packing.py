@@ -2,7 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -65,17 +65,19 @@ def pack_chunks(
     def list_exits(sizes: pa.Array) -> pa.Array:
         return pa.array([list(_exits(segment, capacity)) for segment in sizes.to_pylist()], to_arrow_type(_EXITS))
 
-    def chain(key: tuple[pa.Scalar, ...], segments: pa.Table) -> pa.Table:
-        return _table(start_schema, key, _starts(segments.sort_by("segment").to_pylist(), capacity))
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_order = (row for batch in batches for row in batch.to_pylist())
+        for group, segments in groupby(in_order, lambda row: [row[name] for name in by]):
+            yield from _table(start_schema, group, _starts(segments, capacity)).to_batches()
 
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table, start: pa.Table) -> pa.Table:
         pieces = _pieces(rows.sort_by("no"), start.to_pylist()[0], capacity, separator)
-        return _table(piece_schema, key[:-1], pieces)
+        return _table(piece_schema, [value.as_py() for value in key[:-1]], pieces)
 
     sizes = F.sort_array(F.collect_list(F.struct("no", "size")))["size"]
     segments = texts.groupBy(*by, "segment").agg(sizes.alias("sizes"))
-    starts = segments.select(*by, "segment", list_exits("sizes").alias("exits"))
-    starts = starts.groupBy(*by).applyInArrow(chain, start_schema)
+    exits = segments.select(*by, "segment", list_exits("sizes").alias("exits"))
+    starts = exits.repartition(*by).sortWithinPartitions(*by, "segment").mapInArrow(chain, start_schema)
     pieces = texts.groupBy(*by, "segment").cogroup(starts.groupBy(*by, "segment")).applyInArrow(pack, piece_schema)
     return pieces.groupBy(*by, "chunk_no", "n_chunks").agg(
         F.min("first_no").alias("first_no"),
@@ -102,7 +104,7 @@ def _exits(sizes: list[int], capacity: int) -> Iterator[tuple[int, int, int]]:
         yield needs, len(breaks), ends[-1] - ends[breaks[-1] if breaks else 0]
 
 
-def _starts(segments: list[dict], capacity: int) -> list[tuple[int, ...]]:
+def _starts(segments: Iterable[dict], capacity: int) -> list[tuple[int, ...]]:
     starts, room, open_chunk = [], 0, 0
     for segment in segments:
         starts.append((segment["segment"], room, open_chunk))
@@ -121,6 +123,5 @@ def _pieces(rows: pa.Table, start: dict, capacity: int, separator: str) -> Itera
             yield start["n_chunks"], chunk_no, numbers[first], numbers[end - 1], end - first, text
 
 
-def _table(schema: StructType, key: tuple[pa.Scalar, ...], rows: Iterable[tuple]) -> pa.Table:
-    group = [value.as_py() for value in key]
+def _table(schema: StructType, group: list, rows: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, (*group, *row))) for row in rows], to_arrow_schema(schema))

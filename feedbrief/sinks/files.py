@@ -84,7 +84,7 @@ def write_csv_files(
     )
     written = lines.groupBy("path", "first_row").applyInArrow(write_part, "path string, first_row long")
     exports = written.groupBy("path").agg(F.collect_list("first_row").alias("parts"))
-    return _total(exports, finish("path", "parts"))
+    return _total(exports, finish.asNondeterministic()("path", "parts"))
 
 
 def write_text_files(texts: DataFrame, root: str, path: Column, text: str) -> int:
@@ -97,7 +97,7 @@ def write_text_files(texts: DataFrame, root: str, path: Column, text: str) -> in
             replace_file(*task_filesystem(f"{root_uri}/{name}"), [content])
         return pa.repeat(1, len(paths))
 
-    return _total(texts, write_text(path, F.col(text).cast("binary")))
+    return _total(texts, write_text.asNondeterministic()(path, F.col(text).cast("binary")))
 
 
 def _total(rows: DataFrame, n_written: Column) -> int:
