@@ -51,9 +51,9 @@ def call_model(rows: DataFrame, prompt: Column, model: Model, log_path: str) ->
     """Add the model's ``response`` to each row's ``prompt``, or the ``error`` that came instead.
 
     A distinct prompt is sent once, and not at all if the log at ``log_path`` holds a good reply to it.
-    Replies are logged before they are used, so no later step or lost executor repeats a call. A
-    failing prompt costs only its own row, and a null prompt gets neither value. A model that cannot
-    load raises.
+    Replies are logged before they are used, so no later step repeats a call, and a lost executor
+    repeats only those of its running tasks. A failing prompt costs only its own row, and a null prompt
+    gets neither value. A model that cannot load raises.
     """
     spark = rows.sparkSession
     log = PartitionedTable(spark, log_path, REPLY_LOG, "run_no")

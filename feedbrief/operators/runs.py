@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedbrief.operators.frames import union_all
+from feedbrief.operators.joins import broadcast_if_small
 from feedbrief.operators.ranking import sliced
 
-MAX_GROUP_ROWS = 200_000
+MAX_GROUP_ROWS = 50_000
 
 
 def consecutive_runs(
@@ -24,15 +26,17 @@ def consecutive_runs(
     1, ``n_rows``, and three structs of the ``order`` and ``carry`` columns: ``first`` is the run's
     first event, and ``before`` and ``after`` are the events on either side of the run, or null.
 
-    If any group has more than ``max_group_rows`` events, the histories are cut into slices that are
+    The history of a group with more than ``max_group_rows`` events is cut into slices that are
     scanned by separate tasks, and runs that cross a cut are joined up afterwards.
     """
     marked = events.select(*by, F.struct(*order, *carry).alias("_event"), F.struct(*state).alias("_state"))
-    if events.groupBy(*by).count().where(F.col("count") > max_group_rows).isEmpty():
+    hot = broadcast_if_small(events.groupBy(*by).count().where(F.col("count") > max_group_rows))
+    if hot.isEmpty():
         runs = _runs_within(marked, by)
     else:
-        slices = sliced(marked, [*by, *(f"_event.{name}" for name in order)])
-        runs = _joined_across_slices(_runs_within(slices, [*by, "_slice"]), by)
+        slices = sliced(marked.join(hot, list(by), "left_semi"), [*by, *(f"_event.{name}" for name in order)])
+        hot_runs = _joined_across_slices(_runs_within(slices, [*by, "_slice"]), by)
+        runs = union_all(_runs_within(marked.join(hot, list(by), "left_anti"), by), hot_runs)
     return runs.select(*by, "_state.*", "run_no", "n_rows", "first", "before", "after")
 
 

@@ -1,6 +1,8 @@
-"""Exact nearest neighbours by Jaccard similarity, without going through all pairs of a group.
+"""Exact nearest neighbours by Jaccard similarity.
 
-This is a top-k set similarity join with prefix filtering (Xiao, Wang, Lin and Shang, 2009).
+This is a top-k set similarity join with prefix filtering (Xiao, Wang, Lin and Shang, 2009). Pairs of
+rows are never emitted: Spark brings rows together in tiles of bounded size, and each tile passes on
+only every row's best few.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from feedbrief.functions.columns import floor_div
+from feedbrief.operators.frames import union_all
 from feedbrief.operators.joins import broadcast_if_small, lookup
 from feedbrief.operators.ranking import numbered, top_per_group
 from feedbrief.schemas import LONG, schema_of
@@ -47,9 +50,9 @@ def nearest_sets(
     blocks = placed.withColumn("block", floor_div(F.col("place") - 1, block_rows))
     found = materialize(_best_in_tiles(blocks, by, ["block"], k))
 
-    large = placed.groupBy(*by).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > block_rows)
+    large = broadcast_if_small(sets.groupBy(*by).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > block_rows))
     if not large.isEmpty():
-        unsettled = placed.join(broadcast_if_small(large), list(by))
+        unsettled = placed.join(large, list(by))
         bars = found.where(F.col("rank") == k).select(*by, "no", F.col("similarity").alias("bar"))
         rows = _with_rarest_first(unsettled, by).join(bars, [*by, "no"], "left").fillna({"bar": min_similarity})
         tiles = _prefix_tiles(materialize(rows), by, k, block_rows)
@@ -81,8 +84,8 @@ def _prefix_tiles(rows: DataFrame, by: Sequence[str], k: int, tile_rows: int) ->
     """
 
     def per_cell(side: DataFrame) -> DataFrame:
-        exploded = side.select("*", F.posexplode("cells").alias("place", "cell"))
-        reach = (F.size("terms") - F.col("place")) / F.col("size")
+        exploded = side.withColumn("cell", F.explode(F.array_distinct("cells")))
+        reach = (F.size("terms") + 1 - F.array_position("cells", F.col("cell"))) / F.col("size")
         return exploded.select(*by, "cell", "no", "size", "terms", "bar", reach.alias("reach"))
 
     def own_tile(n_rows: str) -> Column:
@@ -96,18 +99,16 @@ def _prefix_tiles(rows: DataFrame, by: Sequence[str], k: int, tile_rows: int) ->
     # first k + 1 of them can be among anyone's best k.
     candidates = per_cell(materialize(top_per_group(rows, [*by, "size", "terms"], ["no"], k + 1))).drop("bar")
     cells = broadcast_if_small(
-        probes.unionByName(candidates, allowMissingColumns=True)
+        union_all(probes, candidates)
         .groupBy(*by, "cell")
         .agg(F.count("bar").alias("n_probes"), F.count("reach").alias("n_candidates"), F.min("bar").alias("lowest"))
         .where((F.col("n_probes") > 0) & (F.col("n_candidates") > 0))
     )
     probes = probes.join(cells, [*by, "cell"])
     candidates = candidates.join(cells, [*by, "cell"]).where(F.col("reach") >= F.col("lowest"))
-    return probes.withColumns(
-        {"probe_tile": own_tile("n_probes"), "candidate_tile": every_tile("n_candidates")}
-    ).unionByName(
+    return union_all(
+        probes.withColumns({"probe_tile": own_tile("n_probes"), "candidate_tile": every_tile("n_candidates")}),
         candidates.withColumns({"probe_tile": every_tile("n_probes"), "candidate_tile": own_tile("n_candidates")}),
-        allowMissingColumns=True,
     )
 
 
@@ -117,7 +118,7 @@ def _best_in_tiles(rows: DataFrame, by: Sequence[str], tile: Sequence[str], k: i
 
     def compare(members: pa.Table) -> pa.Table:
         probes = members.filter(members["bar"].is_valid()).sort_by("bar")
-        candidates = members.filter(members["reach"].is_valid())
+        candidates = members.filter(members["reach"].is_valid()).sort_by("no")
         matches = [
             match
             for start in range(0, len(probes), _PROBES_AT_ONCE)
@@ -133,12 +134,12 @@ def _best_in_tiles(rows: DataFrame, by: Sequence[str], tile: Sequence[str], k: i
 
 
 def _best_matches(probes: pa.Table, candidates: pa.Table, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rank by rank, the columns ``no``, ``other_no``, ``similarity`` and ``rank`` of the matches that count."""
     bar, probe_no = probes["bar"].to_numpy(), probes["no"].to_numpy()
-    in_reach = np.flatnonzero(candidates["reach"].to_numpy() >= bar.min())
-    other_no, firsts = np.unique(candidates["no"].to_numpy()[in_reach], return_index=True)
+    candidates = candidates.filter(candidates["reach"].to_numpy() >= bar.min())
+    other_no = candidates["no"].to_numpy()
     if not len(other_no):
         return
-    candidates = candidates.select(["size", "terms"]).take(in_reach[firsts])
     shared = _shared_terms(probes["terms"].combine_chunks(), candidates["terms"].combine_chunks())
     similarity = shared / (probes["size"].to_numpy()[:, None] + candidates["size"].to_numpy() - shared)
     similarity[probe_no[:, None] == other_no] = 0

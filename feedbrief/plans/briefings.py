@@ -51,7 +51,7 @@ def briefing_corpus(
     """Each report's whole corpus and, if that is long ``enough``, the request for its briefing.
 
     This is the form for a single model call, and a corpus has to fit in one row. The briefing jobs
-    do not depend on it: they use :func:`corpus_chunks`, which takes reports of any size.
+    do not depend on it: they work on chunks, as :func:`corpus_chunks` does, and take any size.
     """
     corpora = concatenate(article_blocks(articles, by), by, BLOCK_SEPARATOR)
     corpus, n_articles = F.col("text"), F.col("n_texts")

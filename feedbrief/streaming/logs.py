@@ -102,8 +102,8 @@ class TranslationMatches:
         translated = arrivals.where(F.isnull("report_id"))
         log.record(batch_id, translated)
 
-        waiting = lookup(self._table.read(), translated.select("text_key").distinct(), ["text_key"], "left_semi")
-        touched = union_all(waiting, arrivals.where(F.isnotnull("report_id")))
+        affected = lookup(self._table.read(), translated.select("text_key").distinct(), ["text_key"], "left_semi")
+        touched = union_all(affected, arrivals.where(F.isnotnull("report_id")))
         articles = touched.select("report_id", "article_no", "text_key").distinct()
         offered = lookup(log.read(), touched.select("text_key").distinct(), ["text_key"], "left_semi")
         matches = lookup(articles, latest_translations(offered), ["text_key"]).withColumns(
