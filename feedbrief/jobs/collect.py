@@ -16,7 +16,7 @@ from feedbrief.settings import TIME_ZONE
 from feedbrief.sinks.files import write_csv_files
 from feedbrief.sinks.table import PartitionedTable
 from feedbrief.sources.article_csv import DAILY_FILE
-from feedbrief.workspace import materialize
+from feedbrief.workspace import cached, materialize
 
 
 def daily_store(spark: SparkSession, path: str) -> PartitionedTable:
@@ -46,8 +46,8 @@ def store_entries(entries: DataFrame, store_path: str, rules: CollectionRules) -
 
     Stored rows win and other days are not consulted, so running a batch again changes nothing.
     """
-    store = daily_store(entries.sparkSession, store_path)
-    return store.merge(qualifying_articles(entries, rules), merge_keeping_stored)
+    with cached(qualifying_articles(entries, rules)) as new:
+        return daily_store(entries.sparkSession, store_path).merge(new, merge_keeping_stored)
 
 
 def export_daily_files(articles: DataFrame, folder: str, tz: str = TIME_ZONE) -> int:

@@ -33,7 +33,7 @@ def publish_weekly_report(
     """Store the report under its date, export it as CSV, and return it. No articles means no report."""
     table = report_table(articles.sparkSession, reports_path)
     report = weekly_report(articles, report_date, report_days)
-    table.overwrite(report)
+    table.overwrite(report, clustered=True)
     if export_folder is not None:
         records = report.withColumns(format_date_time("published_at", tz))
         write_csv_files(records, export_folder, F.lit(WEEKLY_FILE % report_date), "article_no", ARTICLE_CSV)
@@ -43,7 +43,7 @@ def publish_weekly_report(
 def backfill_reports(articles: DataFrame, reports_path: str, report_days: int = REPORT_DAYS) -> DataFrame:
     """Store the report of every date that the articles span, and return all stored reports."""
     table = report_table(articles.sparkSession, reports_path)
-    table.overwrite(rolling_reports(articles, report_days))
+    table.overwrite(rolling_reports(articles, report_days), clustered=True)
     return table.read()
 
 

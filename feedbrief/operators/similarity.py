@@ -37,29 +37,38 @@ def nearest_sets(
     ``terms``. The result has ``by``, ``no``, ``other_no``, ``similarity`` and ``rank`` from 1; ties
     go to the lower ``other_no``.
 
-    Rows are first sorted by MinHash and compared within blocks. That settles groups of one block,
-    and gives every other row a ``bar`` which any better neighbour has to reach. The higher the bar,
-    the fewer of the row's rarest terms have to be looked up to find all such neighbours.
+    A group of at most ``block_rows`` rows is one tile. Larger ones go through the prefix filter.
     """
     hashed = F.sort_array(F.transform("terms", lambda term: F.xxhash64(term)))
-    # The input is computed only once, although sorting it into slices also samples it.
-    sets = materialize(sets.select(*by, "no", hashed.alias("terms"))).where(F.size("terms") > 0)
-    placed = numbered(sets, by, [F.slice("terms", 1, 4), "no"], "place").withColumns(
-        {"size": F.size("terms"), "bar": F.lit(min_similarity), "reach": F.lit(1.0)}
+    sets = (
+        materialize(sets.select(*by, "no", hashed.alias("terms")))
+        .withColumns({"size": F.size("terms"), "bar": F.lit(min_similarity), "reach": F.lit(1.0)})
+        .where(F.col("size") > 0)
     )
+    sizes = sets.groupBy(*by).agg(F.count("*").alias("n_rows"))
+    large = broadcast_if_small(sizes.where(F.col("n_rows") > block_rows))
+    found = _best_in_tiles(sets.join(large, list(by), "left_anti"), by, [], k)
+    if large.isEmpty():
+        return found
+    return union_all(found, _in_large_groups(sets.join(large, list(by)), by, k, min_similarity, block_rows))
+
+
+def _in_large_groups(sets: DataFrame, by: Sequence[str], k: int, min_similarity: float, block_rows: int) -> DataFrame:
+    """Find good neighbours cheaply, then all that could be better.
+
+    Comparing rows within blocks of the MinHash order gives each a ``bar`` that a better neighbour has
+    to reach. The higher the bar, the fewer of the row's rarest terms have to be looked up.
+    """
+    placed = numbered(sets, by, [F.slice("terms", 1, 4), "no"], "place")
     blocks = placed.withColumn("block", floor_div(F.col("place") - 1, block_rows))
-    found = materialize(_best_in_tiles(blocks, by, ["block"], k))
-
-    large = broadcast_if_small(sets.groupBy(*by).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > block_rows))
-    if not large.isEmpty():
-        unsettled = placed.join(large, list(by))
-        bars = found.where(F.col("rank") == k).select(*by, "no", F.col("similarity").alias("bar"))
-        rows = _with_rarest_first(unsettled, by).join(bars, [*by, "no"], "left").fillna({"bar": min_similarity})
-        tiles = _prefix_tiles(materialize(rows), by, k, block_rows)
-        more = _best_in_tiles(tiles, by, ["cell", "probe_tile", "candidate_tile"], k)
-        pairs = found.unionByName(more).drop("rank").distinct()
-        found = top_per_group(pairs, [*by, "no"], [F.desc("similarity"), "other_no"], k, "rank")
-    return found
+    nearby = materialize(_best_in_tiles(blocks, by, ["block"], k))
+
+    bars = nearby.where(F.col("rank") == k).select(*by, "no", F.col("similarity").alias("bar"))
+    rows = _with_rarest_first(placed, by).join(bars, [*by, "no"], "left").fillna({"bar": min_similarity})
+    tiles = _prefix_tiles(materialize(rows), by, k, block_rows)
+    further = _best_in_tiles(tiles, by, ["cell", "probe_tile", "candidate_tile"], k)
+    matches = union_all(nearby, further).drop("rank").distinct()
+    return top_per_group(matches, [*by, "no"], [F.desc("similarity"), "other_no"], k, "rank")
 
 
 def _with_rarest_first(rows: DataFrame, by: Sequence[str]) -> DataFrame:

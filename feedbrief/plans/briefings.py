@@ -116,9 +116,8 @@ def outline_writer(reports: DataFrame, _articles: DataFrame, _by: Sequence[str])
         return F.format_string("%s. %s (%s in all)\n- %s", place + 1, chapter["keyword"], chapter["n_articles"], titles)
 
     introduction = F.format_string(
-        "This briefing covers %s news items. Its %s chapters follow their keywords, most frequent first.",
+        "This briefing lists the report's trends by keyword, the most frequent first. News items covered: %s.",
         "n_articles",
-        F.size("outline"),
     )
     response = F.concat_ws("\n\n", introduction, F.transform("outline", chapter_text))
     return reports.withColumns({"response": response, "error": F.lit(None).cast("string")})

@@ -4,9 +4,10 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
-    # Hot join keys and hot output partitions are split at run time.
+    # Hot join keys and hot output partitions are split at run time, and small partitions merged.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Spark drops a checkpoint's files once no DataFrame needs them, which long streams rely on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.

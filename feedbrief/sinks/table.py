@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from feedbrief.operators.frames import conform, empty_frame
 from feedbrief.storage import SharedPath, StagingFolder
-from feedbrief.workspace import cached
 
 Partition = date | int
 
@@ -44,10 +43,13 @@ class PartitionedTable:
             rows = rows.where(~self._among(replaced)).unionByName(self._scan(f"{stage}/rows"))
         return rows if partitions is None else rows.where(self._among(partitions))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, which were not derived from this table."""
+    def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Replace the partitions that occur in ``rows``, which were not derived from this table.
+
+        Rows that are already ``clustered`` by partition are written without another shuffle.
+        """
         self._finish_interrupted()
-        self._write(rows)
+        self._write(rows, clustered)
 
     def overwrite_partition(self, partition: Partition, rows: DataFrame) -> None:
         """Replace one partition by ``rows``, which were not derived from that partition."""
@@ -65,19 +67,18 @@ class PartitionedTable:
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[Partition]:
         """Replace the partitions that occur in ``batch`` by ``combine(their stored rows, batch)``.
 
-        ``combine`` leaves at least one row in each of them. Returns those partitions; an empty
-        batch writes nothing.
+        ``combine`` leaves at least one row in each of them. The batch is read more than once, so a
+        costly one should be cached. Returns the partitions; an empty batch writes nothing.
         """
-        with cached(batch):
-            touched = self.partitions_of(batch)
-            if not touched:
-                return []
-            existing = set(SharedPath(self.spark, self.path).child_names())
-            if self._interrupted() or any(self._folder(partition) in existing for partition in touched):
-                self._replace(touched, combine(self.read(touched), batch), may_empty=False)
-            else:
-                self._write(combine(empty_frame(self.spark, self.schema), batch))
-            return touched
+        touched = self.partitions_of(batch)
+        if not touched:
+            return []
+        existing = set(SharedPath(self.spark, self.path).child_names())
+        if self._interrupted() or any(self._folder(partition) in existing for partition in touched):
+            self._replace(touched, combine(self.read(touched), batch), may_empty=False)
+        else:
+            self._write(combine(empty_frame(self.spark, self.schema), batch))
+        return touched
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> list[Partition]:
         """Store the batch's rows, in place of any stored rows with the same ``keys``."""
@@ -121,10 +122,12 @@ class PartitionedTable:
             self._publish(stage)
             (stage / _PUBLISHED).create()
 
-    def _write(self, rows: DataFrame) -> None:
-        # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
-        balanced = conform(rows, self.schema).hint("rebalance", self.partition)
-        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _write(self, rows: DataFrame, clustered: bool = False) -> None:
+        rows = conform(rows, self.schema)
+        if not clustered:
+            # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
+            rows = rows.hint("rebalance", self.partition)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition).parquet(self.path)
 
     def _write_partition(self, partition: Partition | str, rows: DataFrame) -> None:

@@ -17,6 +17,7 @@ from feedbrief.plans.model_log import EPISODE_GAP_MINUTES, quota_episodes
 from feedbrief.schemas import BYTES, INSTANT, LONG, MODEL_CALLS, TEXT, TRANSLATIONS, columns_of, schema_of
 from feedbrief.sinks.table import PartitionedTable
 from feedbrief.streaming.runner import BatchLog, for_each_batch
+from feedbrief.workspace import cached
 
 _ATTEMPT_IDS = schema_of(text_key=BYTES, translation_id=LONG, run_no=LONG)
 _MEMORY = schema_of(text=TEXT, text_en=TEXT, translated_at=INSTANT, translation_id=LONG, n_attempts=LONG, bucket=LONG)
@@ -109,7 +110,8 @@ class TranslationMatches:
         matches = lookup(articles, latest_translations(offered), ["text_key"]).withColumns(
             {"body_en": F.col("text_en"), "bucket": hash_bucket("report_id", self.buckets)}
         )
-        self._table.upsert(conform(matches, _MATCHES), ["report_id", "article_no"])
+        with cached(conform(matches, _MATCHES)) as changed:
+            self._table.upsert(changed, ["report_id", "article_no"])
 
 
 @dataclass(frozen=True)
@@ -151,7 +153,5 @@ class QuotaEpisodes:
         )
         in_span = F.col("called_at").between(F.col("span_start"), F.col("span_end"))
         rebuilt = quota_episodes(lookup(log.read(), spans, ["task"], "inner").where(in_span), self.gap_minutes)
-        self._table.merge(
-            rebuilt.withColumn("bucket", hash_bucket("task", self.buckets)),
-            lambda stored, new: union_all(stored.where(~in_reach), new),
-        )
+        with cached(rebuilt.withColumn("bucket", hash_bucket("task", self.buckets))) as changed:
+            self._table.merge(changed, lambda stored, new: union_all(stored.where(~in_reach), new))

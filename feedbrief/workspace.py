@@ -29,9 +29,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for a few actions. The lineage stays, so lost blocks are computed again."""
-    if rows.is_cached:
-        yield rows
-        return
     try:
         yield rows.persist()
     finally:
