@@ -111,11 +111,7 @@ def _insights(spark: SparkSession, args: Args) -> dict:
 def _translate(spark: SparkSession, args: Args) -> dict:
     """Translate the Korean summaries of each folder's latest report; the output serves as --translations."""
     translations = _translations(spark, args)
-    if args.chat is None:
-        translator = memory_translator(translations)
-    else:
-        model = hosted_chat_model(*args.chat, args.key_variable, TRANSLATION_INSTRUCTION)
-        translator = model_translator(model, _reply_log(args))
+    translator = _hosted_translator(args) or memory_translator(translations)
     rows = report_records(parse_files(latest_reports(scan_folders(spark, args.folders))))
     attempts = analyse.translate_backlog(
         rows, ["folder"], _detector(spark, args), translations, args.output, translator, datetime.now(UTC)
@@ -139,17 +135,18 @@ def _briefing(spark: SparkSession, args: Args) -> dict:
 def _run(spark: SparkSession, args: Args) -> dict:
     """Run all stages for one report date, skipping those that are already finished."""
     return WeeklyRun(
-        args.output,
-        args.date,
-        _snapshots(spark, args),
-        read_list(spark, args.feeds, schemas.FEEDS),
-        _translations(spark, args),
-        _rules(spark, args),
-        _detector(spark, args),
-        _summarizer(args),
-        _writer(args),
-        args.days,
-        args.limit,
+        home=args.output,
+        report_date=args.date,
+        snapshots=_snapshots(spark, args),
+        feeds=read_list(spark, args.feeds, schemas.FEEDS),
+        translations=_translations(spark, args),
+        rules=_rules(spark, args),
+        detector=_detector(spark, args),
+        summarizer=_summarizer(args),
+        writer=_writer(args),
+        translator=_hosted_translator(args),
+        report_days=args.days,
+        insight_limit=args.limit,
     ).run()
 
 
@@ -247,6 +244,12 @@ def _writer(args: Args) -> BriefingWriter:
     return ModelWriter(model, _reply_log(args), settings.HOSTED_MODEL_CHARS)
 
 
+def _hosted_translator(args: Args) -> Translator | None:
+    if args.chat is None:
+        return None
+    return model_translator(hosted_chat_model(*args.chat, args.key_variable, TRANSLATION_INSTRUCTION), _reply_log(args))
+
+
 def _reply_log(args: Args) -> str:
     return f"{args.output}/_status/model_replies"
 

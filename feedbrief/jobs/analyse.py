@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedbrief.functions.keywords import Lexicon
@@ -108,6 +108,11 @@ def publish_logged_briefings(calls: DataFrame, output_folder: str) -> DataFrame:
     return briefings
 
 
+def translation_attempts(spark: SparkSession, path: str) -> PartitionedTable:
+    """The translator's log that :func:`translate_backlog` keeps, one partition per run."""
+    return PartitionedTable(spark, path, schema_of(TRANSLATIONS, run_no=LONG), "run_no")
+
+
 def translate_backlog(
     rows: DataFrame,
     by: Sequence[str],
@@ -122,7 +127,7 @@ def translate_backlog(
     Results and failures are added to the table at ``attempts_path``, which has the columns of the
     translator's log. A later run skips what has succeeded there and tries the rest again.
     """
-    log = PartitionedTable(rows.sparkSession, attempts_path, schema_of(TRANSLATIONS, run_no=LONG), "run_no")
+    log = translation_attempts(rows.sparkSession, attempts_path)
     backlog = translation_backlog(rows, by, detector, union_all(translations, log.read()))
     attempts = translator(materialize(backlog.select("text"))).select(
         F.xxhash64("text", F.lit(started_at)).alias("translation_id"),

@@ -4,19 +4,21 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedbrief.functions.language import Detector
-from feedbrief.jobs.analyse import write_insight_files
+from feedbrief.jobs.analyse import translate_backlog, translation_attempts, write_insight_files
 from feedbrief.jobs.collect import collect_snapshots, daily_store
 from feedbrief.jobs.report import publish_weekly_report, report_table
+from feedbrief.operators.frames import union_all
 from feedbrief.plans.analysis import labelled_articles, with_english_body
 from feedbrief.plans.briefings import BriefingWriter, outline_writer, trend_briefings
 from feedbrief.plans.collection import CollectionRules
 from feedbrief.plans.insights import Summarizer, extractive_summarizer, insight_rows
+from feedbrief.plans.translation import Translator
 from feedbrief.schemas import FLAG, REPORTS, TEXT, schema_of
 from feedbrief.settings import INSIGHT_LIMIT, REPORT_DAYS
 from feedbrief.sinks.files import write_text_files
@@ -36,7 +38,8 @@ class WeeklyRun:
     """One report date's way from landed snapshots to a briefing, with everything kept below ``home``.
 
     Each stage reads what the one before has stored and can safely be repeated. When it finishes it
-    leaves its row count in ``home/progress/<report date>/``, and a restart skips it.
+    leaves its row count in ``home/progress/<report date>/``, and a restart skips it. With a
+    ``translator``, the report's Korean summaries that ``translations`` lacks are translated on the way.
     """
 
     home: str
@@ -48,6 +51,7 @@ class WeeklyRun:
     detector: Detector
     summarizer: Summarizer = extractive_summarizer
     writer: BriefingWriter = outline_writer
+    translator: Translator | None = None
     report_days: int = REPORT_DAYS
     insight_limit: int = INSIGHT_LIMIT
 
@@ -56,6 +60,7 @@ class WeeklyRun:
         stages: dict[str, Callable[[], int]] = {
             "collect": self._collect,
             "report": self._report,
+            **({"translate": self._translate} if self.translator else {}),
             "analyse": self._analyse,
             "insights": self._insights,
             "briefing": self._briefing,
@@ -94,10 +99,18 @@ class WeeklyRun:
             articles, f"{self.home}/reports", self.report_date, self.report_days, f"{self.home}/weekly", self.rules.tz
         ).count()
 
+    def _stored_report(self) -> DataFrame:
+        return report_table(self._spark, f"{self.home}/reports").read([self.report_date])
+
+    def _translate(self) -> int:
+        report, log_path, now = self._stored_report(), f"{self.home}/translations", datetime.now(UTC)
+        attempts = translate_backlog(report, _REPORT, self.detector, self.translations, log_path, self.translator, now)
+        return attempts.count()
+
     def _analyse(self) -> int:
-        report = report_table(self._spark, f"{self.home}/reports").read([self.report_date])
+        known = union_all(self.translations, translation_attempts(self._spark, f"{self.home}/translations").read())
         has_insight = (F.col("article_no") <= self.insight_limit) & F.col("lang").eqNullSafe("en")
-        analysed = with_english_body(labelled_articles(report, self.detector), self.translations)
+        analysed = with_english_body(labelled_articles(self._stored_report(), self.detector), known)
         self._analysed.overwrite_partition(self.report_date, analysed.withColumn("has_insight", has_insight))
         return self.analysed_report().where(F.isnotnull("body_en")).count()
 

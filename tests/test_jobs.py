@@ -14,7 +14,9 @@ from feedbrief.jobs import analyse, collect, maintain, report
 from feedbrief.jobs.end_to_end import WeeklyRun
 from feedbrief.models.inference import Model
 from feedbrief.plans.briefings import ModelWriter
+from feedbrief.plans.collection import CollectionRules
 from feedbrief.plans.insights import model_summarizer
+from feedbrief.plans.translation import model_translator
 from feedbrief.queries.dataset import Dataset
 from feedbrief.sources.folders import scan_folders
 from tests.odd_rows import ENGLISH, HEADER, KOREAN
@@ -223,3 +225,19 @@ def test_a_stopped_weekly_run_goes_on_where_it_stopped(spark, odd, tmp_path):
         "ai_insight_summary_weekly_security_report_2024-03-26_en_only.csv",
         "ai_overall_insights_weekly_security_report_2024-03-26.txt",
     ]
+
+
+def test_a_weekly_run_can_translate_on_the_way(spark, tmp_path):
+    feed = f"<rss><channel><item><title>봇넷</title><description>{KOREAN}</description></item></channel></rss>"
+    job = WeeklyRun(
+        str(tmp_path / "home"),
+        date(2024, 1, 1),
+        frame(spark, schemas.SNAPSHOTS, [(1, at("2024-01-01"), 1, feed.encode(), None)]),
+        frame(spark, schemas.FEEDS, [(1, "https://a.example/rss")]),
+        frame(spark, schemas.TRANSLATIONS, []),
+        CollectionRules(Lexicon(["봇넷"])),
+        DETECTOR,
+        translator=model_translator(failing_on("never", "unused"), str(tmp_path / "log")),
+    )
+    assert job.run()["translate"] == 1
+    assert job.analysed_report().select("title", "body_en").collect() == [("봇넷", " fine ")]

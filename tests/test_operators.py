@@ -39,6 +39,16 @@ def test_numbered_equals_a_window(lopsided):
     assert_same_rows(top_per_group(lopsided, ["g"], order, 1500, "n"), rows_of(expected.where("n <= 1500")))
 
 
+def test_row_numbers_outlive_the_executors_that_computed_them(spark, lopsided):
+    result = numbered(lopsided, ["g"], ["v"], "n")
+    before = rows_of(result)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for kept in spark.sparkContext._jsc.getPersistentRDDs().values():
+        kept.unpersist(True)
+    assert_same_rows(result.select("*"), before)
+
+
 def test_a_hot_group_is_cut_into_even_slices(lopsided):
     assert max(column(sliced(lopsided, ["g", "v", "id"]).groupBy("_slice").count(), "count")) < 4000 / 5
 
