@@ -19,7 +19,7 @@ from feedbrief.plans.briefings import BriefingWriter, ModelWriter, outline_write
 from feedbrief.plans.collection import CollectionRules
 from feedbrief.plans.desk_files import report_records
 from feedbrief.plans.insights import Summarizer, extractive_summarizer, model_summarizer
-from feedbrief.plans.translation import memory_translator, model_translator
+from feedbrief.plans.translation import Translator, memory_translator, model_translator
 from feedbrief.session import build_session
 from feedbrief.sinks.table import write_table
 from feedbrief.sources.article_csv import latest_reports, parse_files
