@@ -1,5 +1,6 @@
 """Daily collection: snapshots or parsed entries go into the daily store."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,6 +19,8 @@ from feedbrief.sinks.table import PartitionedTable
 from feedbrief.sources.article_csv import DAILY_FILE
 from feedbrief.workspace import cached, materialize
 
+_log = logging.getLogger(__name__)
+
 
 def daily_store(spark: SparkSession, path: str) -> PartitionedTable:
     """The article store, partitioned by collection day."""
@@ -25,10 +28,13 @@ def daily_store(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def screen_snapshots(snapshots: DataFrame, feeds: DataFrame, quarantine_path: str, tz: str = TIME_ZONE) -> DataFrame:
-    """Parse each snapshot of a registered feed once, and quarantine the bad ones with bytes and reason."""
+    """Parse each snapshot of a registered feed once. Bad ones are counted and quarantined with bytes and reason."""
     parsed = materialize(parse_snapshots(registered_snapshots(snapshots, feeds), tz))
     quarantine = PartitionedTable(snapshots.sparkSession, quarantine_path, QUARANTINE, "collection_date")
-    quarantine.upsert(rejected_snapshots(parsed), ["snapshot_id"])
+    with cached(rejected_snapshots(parsed)) as rejected:
+        if counts := dict(rejected.groupBy("status").count().collect()):
+            quarantine.upsert(rejected, ["snapshot_id"])
+            _log.warning("Quarantined snapshots by status: %s", counts)
     return parsed
 
 

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +34,20 @@ _REPORT = ["report_date"]
 _log = logging.getLogger(__name__)
 
 
+class _Outcome(NamedTuple):
+    n_rows: int
+    n_failed_calls: int = 0
+
+
 @dataclass(frozen=True)
 class WeeklyRun:
     """One report date's way from landed snapshots to a briefing, with everything kept below ``home``.
 
     Each stage reads what the one before has stored and can safely be repeated. When it finishes it
-    leaves its row count in ``home/progress/<report date>/``, and a restart skips it. With a
-    ``translator``, the report's Korean summaries that ``translations`` lacks are translated on the way.
+    leaves its row count in ``home/progress/<report date>/``, and a restart skips it. Insights or a
+    briefing whose model call failed are written with the error, but tried again by the next run.
+
+    With a ``translator``, the report's Korean summaries that ``translations`` lacks are translated first.
     """
 
     home: str
@@ -57,7 +65,7 @@ class WeeklyRun:
 
     def run(self) -> dict[str, int]:
         """Run the stages that have not finished yet, and return every stage's row count."""
-        stages: dict[str, Callable[[], int]] = {
+        stages: dict[str, Callable[[], _Outcome]] = {
             "collect": self._collect,
             "report": self._report,
             **({"translate": self._translate} if self.translator else {}),
@@ -68,10 +76,13 @@ class WeeklyRun:
         counts = {}
         for name, stage in stages.items():
             marker = SharedPath(self._spark, f"{self.home}/progress/{self.report_date}/{name}.json")
-            if not marker.exists():
-                marker.create(json.dumps({"rows": stage()}))
-            counts[name] = json.loads(marker.read_text())["rows"]
-            _log.info("Stage %s of %s is finished with %d rows.", name, self.report_date, counts[name])
+            if marker.exists():
+                counts[name] = json.loads(marker.read_text())["rows"]
+                continue
+            counts[name], n_failed_calls = stage()
+            _log.info("Stage %s gave %d rows, with %d failed model calls.", name, counts[name], n_failed_calls)
+            if not n_failed_calls:
+                marker.create(json.dumps({"rows": counts[name]}))
         return counts
 
     def analysed_report(self) -> DataFrame:
@@ -86,45 +97,53 @@ class WeeklyRun:
     def _analysed(self) -> PartitionedTable:
         return PartitionedTable(self._spark, f"{self.home}/analysed", ANALYSED_REPORTS, "report_date")
 
-    def _collect(self) -> int:
+    def _collect(self) -> _Outcome:
         store = f"{self.home}/store"
         days = collect_snapshots(
             self.snapshots, self.feeds, store, self.rules, f"{self.home}/quarantine", f"{self.home}/daily"
         )
-        return daily_store(self._spark, store).read(days).count()
+        return _Outcome(daily_store(self._spark, store).read(days).count())
 
-    def _report(self) -> int:
+    def _report(self) -> _Outcome:
         articles = daily_store(self._spark, f"{self.home}/store").read()
-        return publish_weekly_report(
+        report = publish_weekly_report(
             articles, f"{self.home}/reports", self.report_date, self.report_days, f"{self.home}/weekly", self.rules.tz
-        ).count()
+        )
+        return _Outcome(report.count())
 
     def _stored_report(self) -> DataFrame:
         return report_table(self._spark, f"{self.home}/reports").read([self.report_date])
 
-    def _translate(self) -> int:
+    def _translate(self) -> _Outcome:
         report, log_path, now = self._stored_report(), f"{self.home}/translations", datetime.now(UTC)
         attempts = translate_backlog(report, _REPORT, self.detector, self.translations, log_path, self.translator, now)
-        return attempts.count()
+        return _Outcome(attempts.count())
 
-    def _analyse(self) -> int:
+    def _analyse(self) -> _Outcome:
         known = union_all(self.translations, translation_attempts(self._spark, f"{self.home}/translations").read())
         has_insight = (F.col("article_no") <= self.insight_limit) & F.col("lang").eqNullSafe("en")
         analysed = with_english_body(labelled_articles(self._stored_report(), self.detector), known)
         self._analysed.overwrite_partition(self.report_date, analysed.withColumn("has_insight", has_insight))
-        return self.analysed_report().where(F.isnotnull("body_en")).count()
+        return _Outcome(self.analysed_report().where(F.isnotnull("body_en")).count())
 
-    def _insights(self) -> int:
+    def _insights(self) -> _Outcome:
         insights = materialize(insight_rows(self.summarizer(self.analysed_report().where("has_insight")), _REPORT))
         name = named_after(F.lit(WEEKLY_FILE % self.report_date), INSIGHT_FILE)
         write_insight_files(insights, f"{self.home}/insights", name, self._report_if_any())
-        return insights.count()
+        return _outcome_of(insights)
 
-    def _briefing(self) -> int:
+    def _briefing(self) -> _Outcome:
         articles = self.analysed_report().where(F.isnotnull("body_en"))
-        briefings = trend_briefings(self._report_if_any(), articles, _REPORT, self.rules.lexicon, self.writer)
+        briefings = materialize(
+            trend_briefings(self._report_if_any(), articles, _REPORT, self.rules.lexicon, self.writer)
+        )
         name = named_after(F.lit(WEEKLY_FILE % self.report_date), BRIEFING_FILE)
-        return write_text_files(briefings, f"{self.home}/briefings", name, "text")
+        write_text_files(briefings, f"{self.home}/briefings", name, "text")
+        return _outcome_of(briefings)
 
     def _report_if_any(self) -> DataFrame:
         return self.analysed_report().where(F.col("article_no") == 1).select(*_REPORT)
+
+
+def _outcome_of(results: DataFrame) -> _Outcome:
+    return _Outcome(*results.agg(F.count("*"), F.count_if(F.col("status").isin("failed", "rate_limited"))).first())

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -37,7 +38,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer can see is empty."""
-    return conform(spark.range(0).drop("id").limit(0), schema)
+    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

@@ -98,6 +98,7 @@ def _breaks(ends: list[int], room: int, capacity: int) -> list[int]:
 
 
 def _exits(sizes: list[int], capacity: int) -> Iterator[tuple[int, int, int]]:
+    """A segment's exit for each number of its first texts that the open chunk might take."""
     ends = [0, *accumulate(sizes)]
     for needs in ends[: bisect_right(ends, capacity)]:
         breaks = _breaks(ends, needs, capacity)
@@ -105,6 +106,7 @@ def _exits(sizes: list[int], capacity: int) -> Iterator[tuple[int, int, int]]:
 
 
 def _starts(segments: Iterable[dict], capacity: int) -> list[tuple[int, ...]]:
+    """Each segment with the room and number of the chunk that is open at its start, and the chunk total."""
     starts, room, open_chunk = [], 0, 0
     for segment in segments:
         starts.append((segment["segment"], room, open_chunk))
@@ -115,6 +117,7 @@ def _starts(segments: Iterable[dict], capacity: int) -> list[tuple[int, ...]]:
 
 
 def _pieces(rows: pa.Table, start: dict, capacity: int, separator: str) -> Iterator[tuple]:
+    """A segment's share of each chunk. Its first and last piece may belong to chunks of its neighbours."""
     numbers, sizes, texts = (rows[name].to_pylist() for name in ("no", "size", "text"))
     breaks = _breaks([0, *accumulate(sizes)], start["room"], capacity)
     for chunk_no, (first, end) in enumerate(pairwise([0, *breaks, len(texts)]), start["open_chunk"]):

@@ -103,18 +103,18 @@ def story_clusters(articles: DataFrame) -> DataFrame:
     rows give the same number twice and never enter the graph. Where a row has no ``article_id``,
     a hash of its day and story stands in.
     """
-    articles = articles.withColumn("article_id", F.coalesce("article_id", F.xxhash64(*DAILY_KEY)))
-    ends = articles.select("article_id", "collected_at")
-    for name in STORY:
-        named = articles.select("article_id", name).where(F.col(name) != "")
-        nodes = named.groupBy(name).agg(F.min("article_id").alias(f"{name}_node"))
-        ends = ends.join(lookup(named, nodes, [name], "inner").drop(name), "article_id", "left")
-    ends = materialize_as_table(ends, "cluster-edges")
-
-    edges = ends.select(F.col("title_node").alias("a"), F.col("link_node").alias("b"))
-    on_nodes = ends.withColumn("node", F.coalesce("title_node", "link_node", "article_id"))
-    members = on_nodes.join(connected_components(edges), "node", "left").select(
-        "article_id", "collected_at", F.coalesce("component", "node").alias("component")
+    article_id = F.coalesce("article_id", F.xxhash64(*DAILY_KEY)).alias("article_id")
+    texts = F.posexplode(F.array(*STORY)).alias("kind", "text")
+    # An empty title or link connects nothing, so each one gets a key of its own.
+    owner = F.when(F.col("text") == "", F.col("article_id")).otherwise(0)
+    named = without_null_text(articles).select(article_id, "collected_at", texts).withColumn("owner", owner)
+    key = ["text", "kind", "owner"]
+    nodes = named.groupBy(*key).agg(F.min("article_id").alias("node"))
+    ends = lookup(named, nodes, key, "inner").groupBy("article_id", "collected_at")
+    edges = materialize_as_table(ends.agg(F.min("node").alias("a"), F.max("node").alias("b")), "cluster-edges")
+
+    members = edges.join(connected_components(edges), F.col("a") == F.col("node"), "left").select(
+        "article_id", "collected_at", F.coalesce("component", "a").alias("component")
     )
     clusters = members.groupBy("component").agg(
         F.min(F.struct("collected_at", "article_id"))["article_id"].alias("cluster_id"),

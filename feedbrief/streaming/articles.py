@@ -67,6 +67,7 @@ class KeywordWindows:
         return for_each_batch(counts, lambda changed, _: self._table.upsert(changed, ["window_start", "keyword"]))
 
     def read(self) -> DataFrame:
+        """The ``n_rows`` hit so far per ``window_start`` and ``keyword``."""
         return self._table.read().drop("month")
 
     @property
@@ -99,6 +100,7 @@ class HeadlineBoard:
         return for_each_batch(firsts.select("keyword", *STORY, "first.*"), self._apply)
 
     def read(self) -> DataFrame:
+        """The current board; ``headline_no`` counts from each keyword's newest story."""
         return self._board.read().select("keyword", "headline_no", "article_id", "published_at", *STORY)
 
     @property
@@ -112,6 +114,7 @@ class HeadlineBoard:
         def updated(board: DataFrame, changed: DataFrame) -> DataFrame:
             shown = board.select("keyword", *STORY, F.col("published_at").alias("shown_at"))
             redated = changed.join(shown, ["keyword", *STORY]).where(~F.equal_null("published_at", "shown_at"))
+            # At most the keyword list, and usually empty, in which case Spark drops the scan of the log.
             upset = [row.keyword for row in redated.select("keyword").distinct().collect()]
             contenders = union_all(board, changed, log.read().where(F.col("keyword").isin(upset)))
             unique = stories(contenders.select(*_HEADLINE.names), "keyword")

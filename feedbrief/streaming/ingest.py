@@ -116,6 +116,7 @@ class FeedStatus:
         return for_each_batch(first_deliveries(fetch_outcomes(snapshots), F.col("snapshot_id")), self._apply)
 
     def read(self) -> DataFrame:
+        """One row per feed seen so far, registered or not."""
         return self._status.read().select(
             "feed_pos",
             "n_fetches",

@@ -64,6 +64,7 @@ class TranslationMemory:
         self._table.merge(offers, best_of)
 
     def read(self) -> DataFrame:
+        """One row per text. Its translation is null while no attempt has been usable."""
         return self._table.read().drop("bucket")
 
     @property
@@ -91,6 +92,7 @@ class TranslationMatches:
         return for_each_batch(union_all(articles, usable.withColumn("text_key", digest("text"))), self._apply)
 
     def read(self) -> DataFrame:
+        """Every Korean article seen so far, with its ``state``."""
         state = F.when(F.isnull("translation_id"), "waiting").otherwise("translated").alias("state")
         return self._table.read().select("report_id", "article_no", state, "translation_id", "body_en")
 
@@ -128,6 +130,7 @@ class QuotaEpisodes:
         return for_each_batch(calls.where(rate_limited()).select(*_LIMITED_CALLS.names), self._apply)
 
     def read(self) -> DataFrame:
+        """The episodes so far; the last one of a task may still go on."""
         return self._table.read().drop("bucket")
 
     @property

@@ -1,5 +1,6 @@
 """What the batch jobs write, and what reruns and restarts do to it."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
@@ -58,7 +59,7 @@ def desks(spark, tmp_path):
     return scan_folders(spark, write_files(tmp_path / "in", contents))
 
 
-def test_collecting_again_changes_nothing(spark, odd, tmp_path):
+def test_collecting_again_changes_nothing(spark, odd, tmp_path, caplog):
     data = Dataset(spark, odd)
     store, quarantine, export = (str(tmp_path / name) for name in ("store", "quarantine", "daily"))
 
@@ -72,6 +73,7 @@ def test_collecting_again_changes_nothing(spark, odd, tmp_path):
     assert all(text.startswith(f"\ufeff{HEADER}\r\n") for text in files.values())
     assert all(row["reason"] is not None for row in rejected)
     assert all(row["payload"] for row in rejected if row["status"] == "malformed")
+    assert caplog.records[-1].args == Counter(row["status"] for row in rejected)
     assert state_after_a_run() == (stored, rejected, files)
 
 
@@ -227,8 +229,9 @@ def test_a_stopped_weekly_run_goes_on_where_it_stopped(spark, odd, tmp_path):
     ]
 
 
-def test_a_weekly_run_can_translate_on_the_way(spark, tmp_path):
-    feed = f"<rss><channel><item><title>봇넷</title><description>{KOREAN}</description></item></channel></rss>"
+def test_a_weekly_run_translates_on_the_way_and_retries_a_failed_briefing(spark, tmp_path):
+    title = "봇넷" * 40
+    feed = f"<rss><channel><item><title>{title}</title><description>{KOREAN}</description></item></channel></rss>"
     job = WeeklyRun(
         str(tmp_path / "home"),
         date(2024, 1, 1),
@@ -239,5 +242,9 @@ def test_a_weekly_run_can_translate_on_the_way(spark, tmp_path):
         DETECTOR,
         translator=model_translator(failing_on("never", "unused"), str(tmp_path / "log")),
     )
-    assert job.run()["translate"] == 1
-    assert job.analysed_report().select("title", "body_en").collect() == [("봇넷", " fine ")]
+    out_of_quota = ModelWriter(failing_on("Title", "quota spent"), str(tmp_path / "log"))
+    assert replace(job, writer=out_of_quota).run()["translate"] == 1
+    assert job.analysed_report().select("title", "body_en").collect() == [(title, " fine ")]
+    assert "quota spent" in "".join(files_below(tmp_path / "home" / "briefings").values())
+    job.run()
+    assert "1. 봇넷" in "".join(files_below(tmp_path / "home" / "briefings").values())
