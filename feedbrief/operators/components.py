@@ -1,58 +1,65 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by rounds of connect, shortcut and alter (Liu and Tarjan, 2019)."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedbrief.operators.joins import lookup
 from feedbrief.workspace import materialize_as_table
 
-MAX_TASK_EDGES = 500_000
-
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that an edge ``(a, b)`` joins to another node.
 
-    A component is labelled by one of its nodes. At each step every node merges into the neighbour
-    with the smallest hash, which shrinks even a long chain by a constant factor. Choosing that
-    neighbour is a plain aggregate, so a hub costs no more than its edges. The last
-    ``max_task_edges`` edges, a few megabytes, are finished in a task rather than in further steps.
+    A component is labelled by its smallest node. In each round every node takes its smallest
+    neighbour as parent and all edges move up to the parents of their ends, until only stars are
+    left. Parents are a plain aggregate, so a hub costs no more than its edges, and a chain halves
+    in every round.
     """
-    merges: list[DataFrame] = []
-    edges = _simplified(edges)
-    while edges.count() > max_task_edges:
-        merges.append(_merge_targets(edges, salt=len(merges)))
-        for end in ("a", "b"):
-            renamed = edges.join(merges[-1].withColumnRenamed("node", end), end)
-            edges = renamed.withColumn(end, F.col("target")).drop("target")
-        edges = _simplified(edges)
-
-    labels = edges.groupBy().applyInArrow(_label_remainder, "node long, component long")
-    for merged in reversed(merges):
-        followed = merged.join(labels.withColumnRenamed("node", "target"), "target", "left")
-        labels = followed.select("node", F.coalesce("component", "target").alias("component"))
-    return materialize_as_table(labels, "components")
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    undirected = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize_as_table(undirected.distinct(), "component-edges")
-
+    edges = _thinned(proper.select(F.col("a").cast("long"), F.col("b").cast("long")))
+    while not _only_stars(edges):
+        edges = _thinned(_moved_to_parents(edges))
+    members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    centres = members.select(F.col("component").alias("node"), "component").distinct()
+    return members.unionByName(centres)
 
-def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
-    first_by_hash = F.when(F.xxhash64("a", F.lit(salt)) < F.xxhash64("b", F.lit(salt)), F.col("a"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_by_hash.otherwise(F.col("b")).alias("to"))
-    targets = offers.groupBy("node").agg(F.min_by("to", F.xxhash64("to", F.lit(salt))).alias("target"))
-    return materialize_as_table(targets, "component-merges")
 
-
-def _label_remainder(edges: pa.Table) -> pa.Table:
-    nodes, ends = np.unique(np.stack([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
-    parent = np.arange(len(nodes))
-    while (parent[ends[0]] != parent[ends[1]]).any():
-        roots = parent[ends]
-        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
+def smallest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes held in memory, the smallest node that the edges ``a``-``b`` lead to."""
+    parent = np.arange(size)
+    while (apart := parent[a] != parent[b]).any():
+        a, b = parent[a[apart]], parent[b[apart]]
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
         while (parent[parent] != parent).any():
             parent = parent[parent]
-    return pa.table({"node": nodes, "component": nodes[parent]})
+    return parent
+
+
+def _thinned(edges: DataFrame) -> DataFrame:
+    """Replace each batch of edges by stars over the same nodes, with ``a`` greater than ``b``."""
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ends = np.unique(np.concatenate([batch["a"], batch["b"]]), return_inverse=True)
+            centres = nodes[smallest_connected(len(nodes), *ends.reshape(2, -1))]
+            yield pa.record_batch({"a": nodes[nodes != centres], "b": centres[nodes != centres]})
+
+    return materialize_as_table(edges.mapInArrow(stars, "a long, b long"), "component-edges")
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """True if no node has two different parents, or both a parent and a child."""
+    claims = edges.select(F.explode(F.array("a", "b")).alias("node"), "b").groupBy("node")
+    return claims.agg((F.min("b") != F.max("b")).alias("disputed")).where("disputed").isEmpty()
+
+
+def _moved_to_parents(edges: DataFrame) -> DataFrame:
+    parents = edges.groupBy("a").agg(F.min("b"))
+    edges = lookup(edges, parents.toDF("a", "above_a"), ["a"])
+    edges = lookup(edges, parents.toDF("b", "above_b"), ["b"])
+    lower_end = F.when(F.col("b") == F.col("above_a"), F.col("a")).otherwise(F.col("above_a"))
+    return edges.select(lower_end.alias("a"), F.coalesce("above_b", "b").alias("b")).distinct()
