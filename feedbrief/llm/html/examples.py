@@ -43,12 +43,23 @@ class ComposedPage:
         self._words, self._random = words, random.Random(seed)
         self._naming = ("elements", "classes", "none")[seed % 3]
         self.main_blocks: list[str] = []
+        body = self._bare_text() if self._naming == "none" and self._chance(0.25) else self._layout()
+        self.html = f"<html><body>{self._maybe_wrapped(body)}</body></html>"
+
+    def _bare_text(self) -> str:
+        """A few blocks in no container of their own, at most between a named menu and footer."""
+        self._naming = "elements"
+        tags = self._random.choices(["p", "p", "div", "span", "h1"], k=self._random.choice([1, 1, 2, 5]))
+        text = "<br>".join(self._main(tag, 1, self._random.choice([4, 20, 120])) for tag in tags)
+        return self._some(0.3, "menu", "advert") + text + self._some(0.3, "footer")
+
+    def _layout(self) -> str:
         above = self._some(0.7, "header", "menu") + self._some(0.3, "notice", "advert", "sidebar")
         middle = self._stray() + self._article() + self._some(0.35, "comments", "sidebar") + self._stray()
         if self._chance(0.4):
             middle = f"<main>{middle}</main>" if self._naming == "elements" else self._plain(middle)
         below = self._some(0.3, "advert", "form") + self._some(0.8, "footer")
-        self.html = f"<html><body>{self._maybe_wrapped(above + middle + below)}</body></html>"
+        return above + middle + below
 
     def _article(self) -> str:
         named = self._naming != "none"
