@@ -6,8 +6,7 @@ one size are interchangeable, and so are gaps, so the sweep needs only the tasks
 then finds its partner from its own rank.
 """
 
-import heapq
-from collections import Counter
+from bisect import bisect_left, insort
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -39,6 +38,16 @@ class Match(NamedTuple):
     first_offset: int
 
 
+class _Gaps(NamedTuple):
+    """``count`` gaps of one ``size`` from rank ``first`` on, each with ``free`` tokens left."""
+
+    free: int
+    stale: bool
+    size: int
+    first: int
+    count: int
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2, keep_ids: bool = False
 ) -> DataFrame:
@@ -89,39 +98,29 @@ def sweep(
 ) -> tuple[list[Match], int]:
     """One round's matches from the counts by size, and the number of sequences after it.
 
-    Sizes are passed from large to small. A gap is on offer from its own size on, until it has shrunk below
-    the current one; it then returns in the next round, at less than half its size. Pieces that find no gap
-    wait for those as far as they have room, and otherwise open new sequences.
+    Sizes are passed from large to small, and pieces without a successor open new sequences. A gap takes
+    pieces until it has shrunk below the current size, to less than half. It is then ``stale``: it belongs
+    elsewhere in the order, and the pieces whose successor it is wait for the next round.
     """
     matches: list[Match] = []
-    on_offer: list[tuple[int, int, int, int]] = []
-    returning: Counter[int] = Counter()
-    promised = 0
-    for size in sorted({*pieces, *gaps}, reverse=True):
-        if size in gaps:
-            heapq.heappush(on_offer, (size, size, 1, gaps[size]))
-        first, left = 1, pieces.get(size, 0)
+    runs = sorted(_Gaps(size, False, size, 1, count) for size, count in gaps.items())
+    for size in sorted(pieces, reverse=True):
+        first, left = 1, pieces[size]
         while left:
-            if not on_offer:
-                room = sum(free // size * size * count for free, count in returning.items()) - promised
-                patient = min(left, max(0, room // size))
-                promised, left = promised + patient * size, left - patient
-                if not left:
-                    break
-                opened = -(-left // (capacity // size))
-                on_offer.append((capacity, capacity, n_sequences, opened))
-                n_sequences += opened
-            free, gap_size, first_gap, n_gaps = heapq.heappop(on_offer)
-            each = min(free // size, left)
-            used = min(n_gaps, left // each)
-            matches.append(Match(size, first, used * each, each, gap_size, first_gap, capacity - free))
-            first, left = first + used * each, left - used * each
-            if used < n_gaps:
-                heapq.heappush(on_offer, (free, gap_size, first_gap + used, n_gaps - used))
-            if free - each * size >= size:
-                heapq.heappush(on_offer, (free - each * size, gap_size, first_gap, used))
-            else:
-                returning[free - each * size] += used
+            if not runs or runs[-1].free < size:
+                runs.append(_Gaps(capacity, False, capacity, n_sequences, -(-left // (capacity // size))))
+                n_sequences += runs[-1].count
+            run = runs.pop(bisect_left(runs, (size,)))
+            each = min(run.free // size, left)
+            used = min(run.count, left // each)
+            if not run.stale:
+                matches.append(Match(size, first, used * each, each, run.size, run.first, capacity - run.free))
+                first += used * each
+            left -= used * each
+            if used < run.count:
+                insort(runs, run._replace(first=run.first + used, count=run.count - used))
+            if free := run.free - each * size:
+                insort(runs, run._replace(free=free, stale=run.stale or free < size, count=used))
     return matches, n_sequences
 
 
