@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from feedbrief.llm import corpus, records
@@ -37,6 +38,7 @@ _PHRASE = np.dtype(
         ("settled", "?"),
     ]
 )
+_PIECE = pa.schema({"bucket": "i8", "salt": "i8", "text": "binary", "doc_id": "i8", "start": "i4", "offsets": "binary"})
 _OUTPUTS = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 _BUCKET_BYTES = 4 << 20
 _CACHED_SUFFIXES = 1 << 15
@@ -160,11 +162,10 @@ def _repeats_in_suffix_order(docs: DataFrame, phrases: DataFrame, min_bytes: int
     A crowded bucket is cut further by a hash of each suffix's first bytes, which keeps matches together.
     """
     salted = phrases.join(corpus.salts_per_bucket(phrases, "bucket", F.col("suffixes"), task_suffixes), "bucket")
-    wanted = F.collect_list(F.struct("bucket", "salts", "start", "suffixes")).alias("phrases")
+    wanted = F.sort_array(F.collect_list(F.struct("start", "suffixes", "bucket", "salts"))).alias("phrases")
     listed = docs.select("doc_id", "text").join(salted.groupBy("doc_id").agg(wanted), "doc_id")
-    cut = listed.select("doc_id", corpus.utf8(), "phrases").mapInArrow(
-        partial(_phrase_texts, min_bytes), "bucket long, salt long, doc_id long, start int, text binary, offsets binary"
-    )
+    in_order = corpus.texts_in_id_order(listed, F.col("phrases"))
+    cut = in_order.mapInArrow(partial(_phrase_texts, min_bytes), from_arrow_schema(_PIECE))
 
     def sort(table: pa.Table) -> pa.Table:
         return _long_factors(table.sort_by([("doc_id", "ascending"), ("start", "ascending")]), min_bytes)
@@ -174,46 +175,56 @@ def _repeats_in_suffix_order(docs: DataFrame, phrases: DataFrame, min_bytes: int
 
 def _phrase_texts(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each phrase's bytes, once for every salt that some of its suffixes have, with those suffixes' offsets."""
-    types = {"bucket": "i8", "salt": "i8", "doc_id": "i8", "start": "i4", "text": "binary", "offsets": "binary"}
     all_offsets = np.arange(min_bytes, dtype="<i2").tobytes()
     for batch in corpus.bounded_batches(batches):
-        doc_ids, texts, rows = batch["doc_id"].to_pylist(), batch["text"].to_pylist(), []
+        doc_ids, texts, seen, rows = batch["doc_id"].to_pylist(), batch["text"].to_pylist(), set(), []
         fields = [pc.list_parent_indices(batch["phrases"]), *batch["phrases"].flatten().flatten()]
-        for owner, bucket, salts, start, suffixes in zip(*(field.to_numpy().tolist() for field in fields)):
+        for owner, start, suffixes, bucket, salts in zip(*(field.to_numpy().tolist() for field in fields)):
             text = texts[owner][start : start + suffixes + min_bytes - 1]
-            by_salt = {0: all_offsets[: 2 * suffixes]} if salts == 1 else _offsets_by_salt(text, min_bytes, salts)
-            rows += [(bucket, salt, doc_ids[owner], start, text, offsets) for salt, offsets in by_salt.items()]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(types)))
+            by_salt = {0: all_offsets[: 2 * suffixes]} if salts == 1 else _offsets_by_salt(text, min_bytes, salts, seen)
+            for salt, offsets in by_salt.items():
+                route = (doc_ids[owner] % salts, b"") if salt is None else (salt, text)
+                rows.append((bucket, *route, doc_ids[owner], start, offsets))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PIECE)))
 
 
-def _offsets_by_salt(phrase: bytes, min_bytes: int, salts: int) -> dict[int, bytes]:
-    by_salt: dict[int, bytes] = {}
+def _offsets_by_salt(phrase: bytes, min_bytes: int, salts: int, seen: set[bytes]) -> dict[int | None, bytes]:
+    """Equal suffixes would all get one salt. Those ``seen`` earlier in the batch are known repeats and get None."""
+    by_salt: dict[int | None, bytes] = {}
     for offset in range(len(phrase) - min_bytes + 1):
-        salt = xxh3_64_intdigest(phrase[offset : offset + min_bytes]) % salts
+        prefix = phrase[offset : offset + min_bytes]
+        salt = None if prefix in seen else xxh3_64_intdigest(prefix) % salts
         by_salt[salt] = by_salt.get(salt, b"") + offset.to_bytes(2, "little")
+        seen.add(prefix)
     return by_salt
 
 
-def _long_factors(phrases: pa.Table, min_bytes: int) -> pa.Table:
-    """From phrases in corpus order, the runs of suffixes that repeat ``min_bytes`` of an earlier one."""
-    text = np.frombuffer(b"".join(phrases["text"].to_numpy()), "u1")
-    offsets = np.frombuffer(b"".join(phrases["offsets"].to_numpy()), "<i2")
-    lengths = pc.binary_length(phrases["text"]).to_numpy()
-    owners = np.repeat(np.arange(phrases.num_rows), pc.binary_length(phrases["offsets"]).to_numpy() // 2)
-    repeated = longest_previous_factors(text, (np.cumsum(lengths) - lengths)[owners] + offsets, min_bytes) == min_bytes
+def _long_factors(pieces: pa.Table, min_bytes: int) -> pa.Table:
+    """From pieces in corpus order, the run from each one's first repeated suffix to its last.
+
+    Those are fewer than ``min_bytes`` apart, so they cover all that the suffixes between them would. A piece
+    without text holds known repeats.
+    """
+    text = np.frombuffer(b"".join([*pieces["text"].to_numpy(), bytes(min_bytes)]), "u1")
+    offsets = np.frombuffer(b"".join(pieces["offsets"].to_numpy()), "<i2")
+    lengths = pc.binary_length(pieces["text"]).to_numpy()
+    owners = np.repeat(np.arange(pieces.num_rows), pc.binary_length(pieces["offsets"]).to_numpy() // 2)
+    repeated = lengths[owners] == 0
+    starts = ((np.cumsum(lengths) - lengths)[owners] + offsets)[~repeated]
+    repeated[~repeated] = longest_previous_factors(text, starts, min_bytes) == min_bytes
     owners, offsets = owners[repeated], offsets[repeated]
-    firsts = np.flatnonzero(records.run_starts(owners, offsets - np.arange(len(offsets))))
+    firsts = np.flatnonzero(records.run_starts(owners))
     return pa.table(
         {
-            "doc_id": phrases["doc_id"].to_numpy()[owners[firsts]],
-            "start": phrases["start"].to_numpy()[owners[firsts]] + offsets[firsts],
-            "suffixes": np.diff(firsts, append=len(owners)).astype("i2"),
+            "doc_id": pieces["doc_id"].to_numpy()[owners[firsts]],
+            "start": pieces["start"].to_numpy()[owners[firsts]] + offsets[firsts],
+            "suffixes": np.maximum.reduceat(offsets, firsts) - offsets[firsts] + 1,
         }
     )
 
 
 def _cut(min_bytes: int, text: bytes, starts: np.ndarray, suffixes: np.ndarray) -> tuple:
-    """Take out of one text what the runs of repeated suffixes cover. Runs share no suffix."""
+    """Take out of one text what the runs of repeated suffixes cover."""
     if not len(starts):
         return len(text), 0, [], text
     starts, ends = np.sort(starts), np.sort(starts + suffixes) + (min_bytes - 1)
