@@ -1,14 +1,17 @@
 """Documents as pieces of token ids."""
 
+import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -22,6 +25,13 @@ from feedbrief.llm import corpus
 _BEGINS_A_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 _WORDS_PER_CALL = 512
 
+# A byte-level BPE's split pattern, and the bytes that its vocabulary shows as themselves.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+# A space and a few Latin, Cyrillic, Chinese or Hangul characters, on which all Unicode versions agree.
+_PLAIN_WORD = r"^ [!-~\x{A1}-\x{24F}\x{400}-\x{4FF}\x{4E00}-\x{9FA5}\x{AC00}-\x{D7A3}]{1,60}$"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -40,8 +50,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
     ``tokenizers`` library; it is sent to the executors, so only the submitting machine needs it.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _require_byte_level(Tokenizer.from_str(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(Tokenizer.from_str(definition))))
     schema = StructType.fromDDL(
         "doc_id long, piece int, start long, length long, ids_crc32 long" + (", ids array<int>" if keep_ids else "")
     )
@@ -55,7 +64,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
             yield (*row, ids[start:end]) if keep_ids else row
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(Tokenizer.from_str(shared.value))
+        encoder = WordwiseEncoder(Tokenizer.from_str(shared.value[0]), shared.value[1])
         for batch in batches:
             encoded = zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
             rows = [row for doc_id, ids in encoded for row in pieces(doc_id, ids)]
@@ -68,11 +77,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
 class WordwiseEncoder:
     """Gives a byte-level BPE's own ids, but encodes each distinct word of a batch only once.
 
-    Such a tokenizer never merges across the space before a word, so texts can be cut there.
+    Such a tokenizer never merges across the space before a word, so texts can be cut there. Given its
+    :func:`merge_ranks`, plain words are merged by ``tiktoken``, which is ten times as fast.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, ranks: dict[bytes, int] | None):
         self._tokenizer = tokenizer
+        self._merger = ranks and tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         tokenizer.no_truncation()
         tokenizer.no_padding()
         lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
@@ -89,12 +100,19 @@ class WordwiseEncoder:
             yield ids_by_word.take(words.indices[first:end]).values.to_numpy()
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False) & bool(self._merger)
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            plain &= ~pc.match_substring(words, str(token)).to_numpy(False)
+        merged = self._in_calls(words.filter(plain), lambda part: self._merger.encode_ordinary("".join(part)))
+        one_by_one = partial(self._tokenizer.encode, is_pretokenized=True, add_special_tokens=False)
+        others = self._in_calls(words.filter(~plain), lambda part: one_by_one(part).ids)
+        places = np.where(plain, np.cumsum(plain), len(merged) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([merged, others]).take(places)
+
+    def _in_calls(self, words: pa.Array, encode: Callable[[list[str]], list[int]]) -> pa.ListArray:
+        """Encode many words per call, and tell their ids apart again by the bytes that the tokens stand for."""
         calls = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
-        encoded = (
-            self._tokenizer.encode(part.to_numpy(False).tolist(), is_pretokenized=True, add_special_tokens=False).ids
-            for part in calls
-        )
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        ids = np.fromiter(chain.from_iterable(encode(part.to_numpy(False).tolist()) for part in calls), np.int32)
         word_ends = np.cumsum(pc.binary_length(words).to_numpy())
         offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.append(0, word_ends), "right")
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
@@ -116,7 +134,22 @@ def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return words, np.searchsorted(offsets, borders)
 
 
-def _require_byte_level(tokenizer: Tokenizer) -> None:
-    splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space or not splitter.use_regex:
+def merge_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """The vocabulary as ids by bytes, if merging the lowest id first is the same as the tokenizer's merges.
+
+    That holds when ids rise with the merges and every token encodes to itself. Raises for a tokenizer that
+    is not a plain byte-level BPE.
+    """
+    splitter, model = tokenizer.pre_tokenizer, json.loads(tokenizer.to_str())["model"]
+    by_words = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    if not by_words or tokenizer.normalizer or model["type"] != "BPE":
         raise ValueError("The tokenizer must be a byte-level BPE without a normalizer or a prefix space.")
+    merged = ["".join(pair) for pair in model["merges"]]
+    rising = all(model["vocab"][earlier] < model["vocab"][later] for earlier, later in pairwise(merged))
+    hidden = sorted({*range(256)} - {*_VISIBLE_BYTES})
+    byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES} | {chr(code): byte for code, byte in enumerate(hidden, 256)}
+    if not (rising and byte_of.keys() <= model["vocab"].keys()):
+        return None
+    if any(len(tokenizer.model.tokenize(token)) > 1 for token in merged):
+        return None
+    return {bytes(map(byte_of.get, token)): model["vocab"][token] for token in [*byte_of, *merged]}
