@@ -59,7 +59,8 @@ def embedding_duplicates(
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("linked_to").alias("b")))
     degrees = found.groupBy(F.col("vec_id").alias("node")).agg(F.sum("n_links").alias("n_links"))
 
-    described = points.withColumnRenamed("vec_id", "node").join(degrees, "node", "left").join(components, "node", "left")
+    nodes = points.withColumnRenamed("vec_id", "node")
+    described = nodes.join(degrees, "node", "left").join(components, "node", "left")
     labelled = lookup(rows, described, ["label", "embedding"]).selectExpr(
         "vec_id",
         "coalesce(n_links, 0) + coalesce(copies - 1, 0) AS n_links",
@@ -158,7 +159,8 @@ def _tile_links(residents: pa.Table, others: pa.Table, min_cosine: float) -> pa.
     j += residents.num_rows
 
     # A pair counts once: two residents in one order, and two that visit each other in the lower cell.
-    visits = pc.list_parent_indices(residents["cells"]).to_numpy() << 32 | pc.list_flatten(residents["cells"]).to_numpy()
+    cells = residents["cells"]
+    visits = pc.list_parent_indices(cells).to_numpy() << 32 | pc.list_flatten(cells).to_numpy()
     met_before = (homes[j] < homes[i]) & np.isin(i << 32 | homes[j], visits)
     counts = np.where(homes[i] == homes[j], ids[i] < ids[j], ~met_before)
     i, j = i[counts], j[counts]

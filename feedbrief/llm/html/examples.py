@@ -94,7 +94,8 @@ class ComposedPage:
         if part == "menu":
             return self._part(part, self._links(2))
         if part == "header":
-            return self._part(part, self._random.choice([f"<h1>{self._text(1, 3)}</h1>", line]) + self._some(0.5, "menu"))
+            name = self._random.choice([f"<h1>{self._text(1, 3)}</h1>", line])
+            return self._part(part, name + self._some(0.5, "menu"))
         if part == "sidebar":
             return self._part(part, f"<h3>{self._text(1, 3)}</h3>" + self._random.choice([self._links(8), line]))
         if part == "form":

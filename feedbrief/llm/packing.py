@@ -65,7 +65,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """From pieces packed with ``keep_ids``: each sequence's ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(pieces)
-    return sequences.selectExpr("sequence_id", "flatten(pieces.ids) ids", "pieces.doc_id doc_ids", "pieces.offset offsets")
+    return sequences.selectExpr(
+        "sequence_id", "flatten(pieces.ids) ids", "pieces.doc_id doc_ids", "pieces.offset offsets"
+    )
 
 
 def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:

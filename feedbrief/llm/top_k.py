@@ -39,7 +39,8 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     scaled = F.transform("embedding", lambda value: value.cast("double") * scale)
     fits = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value) < float(_MAX_SCORE)
     usable = rows.where(vectors.is_finite("embedding") & fits)
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda value: F.floor(value)).alias("embedding"))
+    whole = F.transform(scaled, lambda value: F.floor(value))
+    return usable.select(F.col("vec_id").cast("long"), whole.alias("embedding"))
 
 
 def top_inner_products(

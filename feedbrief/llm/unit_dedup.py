@@ -69,7 +69,8 @@ def _send_units(pattern: re.Pattern, buckets: int, batches: Iterator[pa.RecordBa
         )[np.fromiter(map(bool, keys), bool, len(keys))]
         _mark_later(units)
         units["digest"][units["later"]] = units["check"][units["later"]] = 0
-        yield records.to_blocks(units, np.where(units["later"], units["doc_id"].astype("u8"), units["digest"]) % buckets)
+        route = np.where(units["later"], units["doc_id"].astype("u8"), units["digest"])
+        yield records.to_blocks(units, route % buckets)
 
 
 def _mark_later(units: np.ndarray) -> None:

@@ -18,7 +18,8 @@ from tests.support import rows_of, table_rows
 
 # A page made up for the test.
 NEWS_PAGE = """<!DOCTYPE html><html><head><title>Harbour Post</title><style>p > b {color: red}</style></head>
-<body class="has-sidebar"><header><h1>Harbour Post</h1><nav><a href="/">Home</a> <a href="/a?x=1>2">World</a></nav></header>
+<body class="has-sidebar"><header><h1>Harbour Post</h1>
+<nav><a href="/">Home</a> <a href="/a?x=1>2">World</a></nav></header>
 <div id="cookieNotice">We use cookies to improve your experience on this site. Please accept them.</div>
 <main><ARTICLE><header><h1>Tides &amp; times</h1></header>
 <p>The harbour   reopened on <b>Mon</b>day,
@@ -47,7 +48,13 @@ def test_a_page_with_every_kind_of_furniture(labeller):
 
 def test_pages_that_are_nothing_but_text_keep_it(labeller):
     text = prose(random.Random(0), 3)
-    pages = [text, f"<p>{text}", f"<div>{text}</div>", "<html><body><p>Hello, world</p></body></html>", "<article>Hi</article>"]
+    pages = [
+        text,
+        f"<p>{text}",
+        f"<div>{text}</div>",
+        "<html><body><p>Hello, world</p></body></html>",
+        "<article>Hi</article>",
+    ]
     assert main_texts(pages, labeller) == [text, text, text, "Hello, world", "Hi"]
 
 
@@ -75,7 +82,9 @@ def test_the_sample_pages_give_exactly_their_articles(spark, sample):
     assert {row["page_id"]: row["text"] for row in rows_of(page_main_text(spark, sample))} == expected
 
 
-@given(st.lists(st.sampled_from(["<", ">", "/", "p", "a", "li", "script", "!--", "=", '"', " ", "&", "#", "9" * 5000, "x"])))
+@given(
+    st.lists(st.sampled_from(["<", ">", "/", "p", "a", "li", "script", "!--", "=", '"', " ", "&", "#", "9" * 5000, "x"])),
+)
 def test_any_markup_gives_trimmed_blocks(parts):
     blocks = split_blocks("".join(parts))
     assert all(block.text and block.text == block.text.strip() for block in blocks)

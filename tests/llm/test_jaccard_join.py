@@ -57,7 +57,9 @@ def test_frequent_tokens_are_indexed_in_pairs_and_rare_ones_alone():
 @pytest.mark.parametrize("borders", [(32,), (2, 8)])
 def test_groups_equal_brute_force(spark, many_tasks, borders):
     rng = random.Random(borders[0])
-    texts = [None, "", " \n", "One two", "one\tTWO ", "one two three", "É x", "é x", "a\xa0b", "a b", "ha " * 9, "ha " * 50]
+    texts = [
+        None, "", " \n", "One two", "one\tTWO ", "one two three", "É x", "é x", "a\xa0b", "a b", "ha " * 9, "ha " * 50
+    ]
     passage, base, chain = words(rng, 90), words(rng, 120), words(rng, 400)
     texts += [" ".join(passage + words(rng, rng.randrange(5, 40))) for _ in range(40)]
     texts += [" ".join(edited(rng, base, rng.randint(1, 4))) for _ in range(50)]
@@ -71,7 +73,9 @@ def test_groups_equal_brute_force(spark, many_tasks, borders):
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     rng, compared, verify = random.Random(5), [], jaccard_join._verified
-    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    monkeypatch.setattr(
+        jaccard_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest)
+    )
     base = words(rng, 200)
     texts = [" ".join(edited(rng, base, 2)) for _ in range(600)]
     assert set(column(near_duplicate_groups(documents(spark, texts)), "component_id")) == {0}

@@ -44,7 +44,9 @@ def test_a_filter_keeps_its_members_through_overflow_and_deletion():
 
 def test_keys_thresholds_and_the_surviving_document(spark):
     notice, short, accented = "n" * 40, "é" * 39, "é" * 40
-    texts = [f"\t{notice.upper()} \r\n{short}\n{accented}\n{notice}"] * 4 + [f"{notice}\n{short}\n{accented.upper()}\n{notice}"]
+    texts = [
+        f"\t{notice.upper()} \r\n{short}\n{accented}\n{notice}"
+    ] * 4 + [f"{notice}\n{short}\n{accented.upper()}\n{notice}"]
     cleaned = rows_of(remove_boilerplate_lines(documents(spark, [*texts, None, "", "\n"])), "doc_id")
     assert [(row["n_lines"], row["n_dropped"]) for row in cleaned] == [(4, 2)] * 4 + [(4, 0), (1, 0), (1, 0), (2, 0)]
     assert [row["text"] for row in cleaned] == [f"{short}\n{accented}"] * 4 + [texts[4], "", "", "\n"]

@@ -21,16 +21,27 @@ def profiles(spark):
     for doc_id in range(40_000):
         source = rng.choices(["web", "books", "forum", None], [12, 3, 2, 1])[0]
         lang = rng.choices(["en", "de", "xx"], [8 if source == "web" else 2, 2, 1])[0]
-        rows.append((doc_id, source, lang, rng.choices([0, 1], [3, 1])[0], rng.randint(1, 400 if source == "books" else 90)))
+        rows.append(
+            (doc_id, source, lang, rng.choices([0, 1], [3, 1])[0], rng.randint(1, 400 if source == "books" else 90))
+        )
     return frame(spark, PROFILES, rows)
 
 
 def test_all_margins_are_met_in_expectation_and_nearly_in_the_sample(profiles):
     drawn = fit_mixture(profiles, MARGINS, 0.15).sample(profiles)
     budget = 0.15 * profiles.agg(F.sum("n_tokens")).first()[0]
-    targets = {"source = 'web'": 0.5, "source = 'books'": 0.25, "lang = 'de'": 0.4, "lang = 'xx'": 0, "topic = 1": 0.5, "true": 1}
+    targets = {
+        "source = 'web'": 0.5,
+        "source = 'books'": 0.25,
+        "lang = 'de'": 0.4,
+        "lang = 'xx'": 0,
+        "topic = 1": 0.5,
+        "true": 1,
+    }
     for level, share in targets.items():
-        expected, got = drawn.where(level).selectExpr("sum(n_tokens * probability)", "sum(n_tokens * int(sampled))").first()
+        expected, got = drawn.where(level).selectExpr(
+            "sum(n_tokens * probability)", "sum(n_tokens * int(sampled))"
+        ).first()
         assert expected == pytest.approx(share * budget, rel=1e-5) and got == pytest.approx(expected, rel=0.08)
 
 

@@ -17,7 +17,9 @@ from tests.llm.support import documents, prose
 from tests.support import frame, rows_of
 
 PIECES = "doc_id long, piece int, length long"
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\xa0", "\u3000", "\x1c", "\x85", "'s", "'", "a", "1", "!", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from(
+    [" ", "  ", "\n", "\xa0", "\u3000", "\x1c", "\x85", "'s", "'", "a", "1", "!", "<|endoftext|>"]
+)
 
 
 @pytest.fixture(scope="module")

@@ -36,7 +36,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     rng, notice = random.Random(0), "\nThis notice stands at the end of a great many documents."
     own = [prose(rng, 20) for _ in range(80)]
     texts = [text + notice for text in own] + [own[3] + " More.", " | ".join(words(rng, 99)), None]
-    rows = [(i, text, rng.choice(["en", None]), rng.choice(["a", "a", "b"]), None, "mine") for i, text in enumerate(texts)]
+    rows = [
+        (i, text, rng.choice(["en", None]), rng.choice(["a", "a", "b"]), None, "mine") for i, text in enumerate(texts)
+    ]
     docs, results = frame(spark, DOCUMENTS, [*rows, rows[0], (None, *rows[1][1:])]), []
     for name, stage in corpus_pipeline.STAGES:
         docs = corpus.staged(stage(spark, docs, "unused"), name)

@@ -38,7 +38,9 @@ def test_lines_equal_brute_force_with_a_hot_line(spark, many_tasks):
 def test_rank_decides_which_paragraph_stays(spark):
     rows = [(1, "one\ntwo\n\nmine", None), (2, "One two", 7), (3, "one  two\n", 7)]
     docs = frame(spark, "doc_id long, text string, rank int", rows)
-    assert column(remove_repeated_units(docs, "paragraph", rank=F.col("rank")), "text", "doc_id") == ["mine", "One two", ""]
+    assert column(
+        remove_repeated_units(docs, "paragraph", rank=F.col("rank")), "text", "doc_id"
+    ) == ["mine", "One two", ""]
 
 
 def test_sentences_find_a_passage_inside_a_line_and_spare_short_repeats(spark):

@@ -15,15 +15,21 @@ UNUSABLE = [None, [1.0, None, 0.0, 0.0], [math.nan] * 4, [math.inf, 0.0, 0.0, 0.
 @pytest.mark.parametrize("cell_rows, block_rows", [(8, 16), (512, 1024)])
 def test_links_equal_brute_force_across_cell_borders(spark, many_tasks, cell_rows, block_rows):
     rng = np.random.default_rng(cell_rows)
-    points = np.vstack([rng.normal(size=(300, 4)), 1 + rng.normal(size=(60, 4)) / 8, np.ones((30, 4))]).astype(np.float32)
+    points = np.vstack(
+        [rng.normal(size=(300, 4)), 1 + rng.normal(size=(60, 4)) / 8, np.ones((30, 4))]
+    ).astype(np.float32)
     labels = rng.integers(2, size=len(points)).tolist()
     alone = [(vector, 0) for vector in [*UNUSABLE, [], [0.0] * 4] * 2] + [([1.0] * 4, None)] * 2 + [([1.0] * 5, 0)]
     rows = [(i, vector, label) for i, (vector, label) in enumerate([*zip(points.tolist(), labels), *alone])]
 
     units = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
-    links = [(i, j) for i, j in combinations(range(len(points)), 2) if labels[i] == labels[j] and units[i] @ units[j] >= 0.98]
+    links = [
+        (i, j) for i, j in combinations(range(len(points)), 2) if labels[i] == labels[j] and units[i] @ units[j] >= 0.98
+    ]
     degree, component = np.bincount(np.ravel(links), minlength=len(rows)), smallest_reachable(range(len(rows)), links)
-    found = embedding_duplicates(frame(spark, EMBEDDINGS, rows).repartition(3), cell_rows=cell_rows, block_rows=block_rows)
+    found = embedding_duplicates(
+        frame(spark, EMBEDDINGS, rows).repartition(3), cell_rows=cell_rows, block_rows=block_rows
+    )
     assert rows_of(found, "vec_id") == [
         {"vec_id": i, "n_links": degree[i], "component_id": component[i], "kept": component[i] == i} for i in component
     ]
@@ -33,7 +39,9 @@ def test_links_equal_brute_force_across_cell_borders(spark, many_tasks, cell_row
 def test_top_scores_equal_brute_force(spark, many_tasks, slices, candidate_rows):
     rng = np.random.default_rng(slices)
     usable = rng.normal(size=(120, 4)).astype(np.float32).tolist()
-    usable += [[0.0] * 4] * 8 + [[2.0, 2.0, -2.0, 2.0]] * 20 + [[], [-1.0], [3e6, 3e6 + 1, 0.25, 0.0], [3e6, 3e6, 0.5, 0.0]] * 2
+    usable += [[0.0] * 4] * 8 + [[2.0, 2.0, -2.0, 2.0]] * 20 + [
+        [], [-1.0], [3e6, 3e6 + 1, 0.25, 0.0], [3e6, 3e6, 0.5, 0.0]
+    ] * 2
     whole = [[math.floor(256 * x) for x in vector] for vector in usable]
     expected = []
     for query in range(0, len(whole), 2):
