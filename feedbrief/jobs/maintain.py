@@ -16,9 +16,8 @@ from feedbrief.plans.store import store_faults
 from feedbrief.schemas import ARTICLE_TEXT, ARTICLES, DATE, INSTANT, LONG, TEXT, schema_of
 from feedbrief.settings import LOOKBACK_DAYS, TIME_ZONE
 from feedbrief.sinks.table import PartitionedTable, write_table
-from feedbrief.sources.article_csv import daily_files, parse_files
+from feedbrief.sources.article_csv import daily_files, parse_files, read_files
 from feedbrief.sources.tables import require_columns
-from feedbrief.workspace import materialize
 
 IMPORTED = schema_of(schema_of(folder=TEXT, collection_date=DATE, row_no=LONG, published_at=INSTANT), ARTICLE_TEXT)
 
@@ -52,15 +51,16 @@ def import_daily_files(files: DataFrame, table_path: str, quarantine_path: str,
     A file's records take the place of those imported from it before, so importing twice adds nothing.
     The unreadable files of this import are listed in the quarantine with the reason.
     """
-    parsed = materialize(parse_files(daily_files(files)))
+    parsed = read_files(daily_files(files))
     write_table(parsed.where(F.col("outcome") == "unreadable").drop("records"), quarantine_path)
     source_file = ["folder", "collection_date"]
-
-    def replace_files(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return lookup(stored, new.select(*source_file).distinct(), source_file, "left_anti").unionByName(new)
-
+    replaced = parsed.where(F.col("outcome") != "unreadable").select("folder", "file_date").toDF(*source_file)
     table = PartitionedTable(files.sparkSession, table_path, IMPORTED, "collection_date")
-    table.merge(imported_articles(parsed, tz), replace_files)
+    days, new = table.partitions_of(replaced), imported_articles(parsed, tz)
+    if {*days} & {*table.partitions()}:
+        table.rewrite(days, lambda stored: lookup(stored, replaced, source_file, "left_anti").unionByName(new))
+    else:
+        table.overwrite(new)
     return table.read()
 
 

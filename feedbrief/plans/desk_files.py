@@ -1,5 +1,6 @@
 """Work on desks' folders: importing and auditing daily files, and building and finding reports."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,19 +24,19 @@ def imported_articles(parsed_daily: DataFrame, tz: str = TIME_ZONE) -> DataFrame
 
 def file_audit(parsed_daily: DataFrame) -> DataFrame:
     """What became of each day from a folder's first daily file to its last, missing days included."""
-    # A long export has several parts; the names of the outcomes happen to sort by precedence.
+    # An export can have several parts; the names of the outcomes happen to sort by precedence.
     per_day = parsed_daily.groupBy("folder", "file_date").agg(
         F.max("outcome").alias("outcome"),
-        F.sum(F.size("records")).alias("n_rows"),
+        F.when(F.max("outcome") == "loaded", F.sum(F.size("records"))).alias("n_rows"),
         F.sum("n_bytes").alias("n_bytes"),
     )
     return fill_calendar(per_day, "file_date", by=["folder"]).fillna({"outcome": "missing", "n_rows": 0})
 
 
-def folder_reports(parsed_daily: DataFrame, report_date: date) -> DataFrame:
+def folder_reports(parsed_daily: DataFrame, report_date: date, keys: Sequence[str] = STORY) -> DataFrame:
     """Each folder's weekly report from its parsed daily files. The six fields stay as written."""
     arrival = ["file_date", "file_id", "row_no"]
-    unique = keep_first(records_of(parsed_daily, "folder", "file_date", "file_id"), [*STORY, "folder"], arrival)
+    unique = keep_first(records_of(parsed_daily, "folder", "file_date", "file_id"), [*keys, "folder"], arrival)
     # Only the order of the clock times matters, so they are read in a zone without jumps.
     timed = unique.withColumn("published_at", combine_date_time("pub_date", "pub_time", "UTC"))
     reports = numbered(timed, ["folder"], newest_first(arrival), "article_no")

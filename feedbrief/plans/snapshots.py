@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedbrief.functions.times import local_date
+from feedbrief.operators.joins import broadcast_if_small
 from feedbrief.settings import TIME_ZONE
-from feedbrief.sources.feeds import parse_feed
+from feedbrief.sources.feeds import parse_feed, with_payloads
 
 
 def registered_snapshots(snapshots: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Each snapshot of a registered feed once, with its ``feed_url``."""
-    return snapshots.join(feeds, "feed_pos").dropDuplicates(["snapshot_id"])
+    """Each snapshot of a registered feed once, with its ``feed_url``, and those that name no feed at all.
+
+    Redeliveries are found from the ids alone, so only their payloads are shuffled.
+    """
+    repeated = broadcast_if_small(snapshots.groupBy("snapshot_id").count().where("count > 1").drop("count"))
+    redelivered = snapshots.join(repeated, "snapshot_id", "left_semi").dropDuplicates(["snapshot_id"])
+    each_once = snapshots.join(repeated, "snapshot_id", "left_anti").unionByName(redelivered)
+    registry = broadcast_if_small(feeds.select("feed_pos", "feed_url"))
+    return each_once.join(registry, "feed_pos", "left").where("feed_url IS NOT NULL OR feed_pos IS NULL")
 
 
 def parse_snapshots(snapshots: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
@@ -21,14 +29,14 @@ def parse_snapshots(snapshots: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
     """
     document = F.col("_document")
     fetched = F.when(F.isnull("error"), F.col("payload"))
-    return snapshots.withColumn("_document", parse_feed(fetched)).select(
+    return with_payloads(snapshots).withColumn("_document", parse_feed(fetched)).select(
         "snapshot_id",
         "collected_at",
         local_date("collected_at", tz).alias("collection_date"),
         "feed_pos",
         "feed_url",
         "_document.charset",
-        "_document.status",
+        F.when(F.isnull("feed_pos"), "misplaced").otherwise(document["status"]).alias("status"),
         F.coalesce("error", document["reason"]).alias("reason"),
         F.when(document["status"] != "ok", F.col("payload")).alias("payload"),
         "_document.entries",

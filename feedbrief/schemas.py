@@ -1,6 +1,7 @@
 """Schemas of the tables that the library reads and keeps. Nothing is ever inferred."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -74,6 +75,7 @@ QUARANTINE = schema_of(
     payload=BYTES,
     collection_date=DATE,
 )
+RECEIPTS = schema_of(snapshot_id=LONG, run_no=LONG, collection_date=DATE, status=TEXT, n_entries=LONG, n_added=LONG)
 
 ARTICLE_TEXT = schema_of(title=TEXT, link=TEXT, summary=TEXT, source=TEXT)
 ARTICLES = schema_of(
@@ -95,3 +97,5 @@ MODEL_CALLS = schema_of(
 LABELLED_ARTICLES = schema_of(
     review_id=LONG, title=TEXT, summary=TEXT, lang=TEXT, relevant=FLAG, theme=TEXT, held_out=FLAG
 )
+ENTITIES = schema_of(entity_id=LONG, kind=TEXT, name=TEXT, aliases=ArrayType(TEXT))
+BRIEFING_DRAFTS = schema_of(draft_id=LONG, report_id=LONG, text=TEXT)

@@ -2,10 +2,14 @@
 
 Spark's own writers choose their file names themselves, and a desk's folder needs names such as
 ``daily_news_2024-02-05.csv``. So lines are formatted in the JVM and the tasks put them in place.
+
+The job chooses the layout, and the number of rows never changes it: a desk's file is always one whole
+file, and the export of a whole store is always a folder of ordered parts.
 """
 
-import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -14,10 +18,10 @@ from pyspark.sql import functions as F
 
 from feedbrief.functions.columns import ColumnOrName, or_empty
 from feedbrief.functions.text import contains_any
-from feedbrief.sources.folders import CONTINUED
+from feedbrief.sources.folders import PART_FILE
 from feedbrief.storage import SharedPath, replace_file, task_filesystem
 
-ROWS_PER_FILE = 100_000
+ROWS_PER_PART = 100_000
 
 _BYTE_ORDER_MARK = "\ufeff"
 _LINE_END = "\r\n"
@@ -44,47 +48,45 @@ def csv_line(fields: Iterable[ColumnOrName]) -> Column:
     return F.concat(F.array_join(F.transform(F.array(*fields), quoted), ",", null_replacement=""), F.lit(_LINE_END))
 
 
-def write_csv_files(
+def write_csv_files(rows: DataFrame, root: str, path: Column, order: str, fields: Mapping[str, ColumnOrName]) -> int:
+    """Write each row to the one CSV file at its ``path`` below ``root``, and return the number of files.
+
+    Files are UTF-8 with a byte order mark and replace earlier ones. ``fields`` maps header names to values.
+    ``order`` sorts a file's rows; a null there gives no row, but a file with at least the header. Lines
+    stream from Spark's sort into the file, so none is held in memory.
+    """
+    return _write_lines(rows, root, path, order, fields).count()
+
+
+def write_csv_parts(
     rows: DataFrame,
     root: str,
     path: Column,
     row_no: str,
     fields: Mapping[str, ColumnOrName],
-    rows_per_file: int = ROWS_PER_FILE,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> int:
-    """Write each row to the CSV file at its ``path`` below ``root``, and return the number of files.
-
-    Files are UTF-8 with a byte order mark and replace earlier ones. ``fields`` maps header names to
-    values. ``row_no`` orders a file's rows, rising from 1; a null gives a file with only the header.
+    """Write each row to the export folder at its ``path`` below ``root``, and return the number of exports.
 
-    Rows beyond ``rows_per_file`` go on in ``<path>.continued/<first row_no>.csv``, each such file
-    written by a task of its own. :func:`feedbrief.sources.folders.scan_folders` reads them as one.
+    ``row_no`` counts an export's rows from 1. Each part is a complete CSV file written by a task of its own,
+    and their names sort in row order. Parts left from a longer, earlier export keep only their header.
     """
-    root_uri = str(SharedPath(rows.sparkSession, root))
-    header = (_BYTE_ORDER_MARK + ",".join(fields) + _LINE_END).encode()
-
-    def write_part(lines: pa.Table) -> pa.Table:
-        files, target = task_filesystem(f"{root_uri}/{lines['path'][0]}")
-        body = lines.sort_by("row_no")["line"].drop_null().to_pylist()
-        replace_file(files, _part_path(target, lines["first_row"][0].as_py()), [header, *body])
-        return lines.select(["path", "first_row"]).slice(0, 1)
+    root_uri, header = str(SharedPath(rows.sparkSession, root)), _header(fields)
 
     @F.arrow_udf("long")
-    def finish(paths: pa.Array, parts: pa.Array) -> pa.Array:
-        for name, first_rows in zip(paths.to_pylist(), parts.to_pylist()):
-            _reset_other_parts(*task_filesystem(f"{root_uri}/{name}"), first_rows, header)
-        return pa.repeat(1, len(paths))
+    def finish(exports: pa.Array, parts: pa.Array) -> pa.Array:
+        for export, current in zip(exports.to_pylist(), map(set, parts.to_pylist())):
+            files, folder = task_filesystem(f"{root_uri}/{export}")
+            for part in files.get_file_info(arrow_fs.FileSelector(folder)):
+                if _is_part(part.base_name) and part.base_name not in current:
+                    replace_file(files, part.path, [header])
+        return pa.repeat(1, len(exports))
 
-    number = F.coalesce(row_no, F.lit(1))
-    lines = rows.select(
-        path.alias("path"),
-        F.greatest(number - F.pmod(number - 1, F.lit(rows_per_file)), F.lit(1)).cast("long").alias("first_row"),
-        number.alias("row_no"),
-        F.when(F.isnotnull(row_no), csv_line(fields.values())).cast("binary").alias("line"),
-    )
-    written = lines.groupBy("path", "first_row").applyInArrow(write_part, "path string, first_row long")
-    exports = written.groupBy("path").agg(F.collect_list("first_row").alias("parts"))
-    return _total(exports, finish.asNondeterministic()("path", "parts"))
+    first_row = F.coalesce(F.col(row_no) - F.pmod(F.col(row_no) - 1, F.lit(rows_per_part)), F.lit(1)).cast("long")
+    written = _write_lines(rows, root, F.concat_ws("/", path, F.format_string(PART_FILE, first_row)), row_no, fields)
+    exports = written.groupBy(F.regexp_replace("path", "/[^/]*$", "").alias("export"))
+    exports = exports.agg(F.collect_list(F.substring_index("path", "/", -1)).alias("parts"))
+    return _total(exports, finish.asNondeterministic()("export", "parts"))
 
 
 def write_text_files(texts: DataFrame, root: str, path: Column, text: str) -> int:
@@ -104,15 +106,26 @@ def _total(rows: DataFrame, n_written: Column) -> int:
     return rows.select(n_written.alias("n")).agg(F.sum("n")).first()[0] or 0
 
 
-def _part_path(path: str, first_row: int) -> str:
-    return path if first_row == 1 else f"{path}{CONTINUED}/{first_row}.csv"
+def _write_lines(rows: DataFrame, root: str, path: Column, order: str, fields: Mapping[str, ColumnOrName]) -> DataFrame:
+    """The ``path`` of each file. Computing it writes the files."""
+    root_uri, header = str(SharedPath(rows.sparkSession, root)), _header(fields)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = (pair for batch in batches for pair in zip(*(column.to_numpy(False) for column in batch.columns)))
+        for name, own in groupby(lines, itemgetter(0)):
+            replace_file(*task_filesystem(f"{root_uri}/{name}"), chain([header], (line for _, line in own if line)))
+            yield pa.record_batch({"path": [name]})
+
+    line = F.when(F.isnotnull(order), csv_line(fields.values())).cast("binary")
+    lines = rows.select(path.alias("path"), F.col(order).alias("order"), line.alias("line"))
+    in_order = lines.repartition("path").sortWithinPartitions("path", "order")
+    return in_order.drop("order").mapInArrow(write, "path string")
+
+
+def _header(fields: Iterable[str]) -> bytes:
+    return (_BYTE_ORDER_MARK + ",".join(fields) + _LINE_END).encode()
 
 
-def _reset_other_parts(files: arrow_fs.FileSystem, path: str, first_rows: list[int], header: bytes) -> None:
-    """Overwrite the parts of a longer, earlier export that this one did not reach, leaving no rows."""
-    if 1 not in first_rows:
-        replace_file(files, path, [header])
-    current = {f"{first_row}.csv" for first_row in first_rows}
-    for part in files.get_file_info(arrow_fs.FileSelector(path + CONTINUED, allow_not_found=True)):
-        if re.fullmatch(r"[0-9]+\.csv", part.base_name) and part.base_name not in current:
-            replace_file(files, part.path, [header])
+def _is_part(name: str) -> bool:
+    digits = "".join(filter(str.isdecimal, name))
+    return bool(digits) and name == PART_FILE % int(digits)

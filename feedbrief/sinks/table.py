@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from feedbrief.operators.frames import conform, empty_frame
 from feedbrief.storage import SharedPath, StagingFolder
@@ -36,13 +36,36 @@ class PartitionedTable:
     partition: str
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. A table that was never written is empty."""
-        rows = self._scan(self.path)
+        """All rows, or those of some partitions, without listing the others. A new table is empty."""
+        rows = self._scan(self.path, None if partitions is None else sorted({*partitions} & {*self._stored()}))
         for stage in self._interrupted():
-            replaced = json.loads((stage / _READY).read_text())["replaced"]
-            rows = rows.where(~self._among(replaced)).unionByName(self._scan(f"{stage}/rows"))
+            rows = rows.where(~self._among(_plan_of(stage)["replaced"])).unionByName(self._scan(f"{stage}/rows"))
         return rows if partitions is None else rows.where(self._among(partitions))
 
+    def partitions(self) -> list[Partition]:
+        """The partitions that have been written, sorted. Some may hold no rows."""
+        pending = (self._parsed(value) for stage in self._interrupted() for value in _plan_of(stage)["replaced"])
+        return sorted({*self._stored(), *pending})
+
+    def add(self, rows: DataFrame) -> None:
+        """Put ``rows`` into new files of their partitions. No stored file is read or changed.
+
+        A stop can leave some of them added, so a caller either skips what is there or tolerates repeats.
+        """
+        self._finish_interrupted()
+        spread = conform(rows, self.schema).hint("rebalance", self.partition)
+        spread.write.mode("append").partitionBy(self.partition).parquet(self.path)
+
+    def count_writes(self, partition: Partition) -> int:
+        """From how many writes the partition's files come. Spark puts an id of the write into their names."""
+        names = SharedPath(self.spark, f"{self.path}/{self._folder(partition)}").child_names()
+        return len({name.split("-")[2] for name in names if name.startswith("part-")})
+
+    def empty_out(self, partitions: Sequence[Partition]) -> None:
+        """Leave those of the partitions that exist without rows."""
+        for partition in sorted({*partitions} & {*self.partitions()}):
+            self.overwrite_partition(partition, empty_frame(self.spark, self.schema))
+
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that occur in ``rows``, which were not derived from this table.
 
@@ -58,9 +81,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> int:
         """Store ``rows`` as the next partition of a table whose partitions count up from 1."""
-        folders = SharedPath(self.spark, self.path).child_names()
-        prefix = self._folder("")
-        number = 1 + max((int(name.removeprefix(prefix)) for name in folders if name.startswith(prefix)), default=0)
+        number = 1 + max(self.partitions(), default=0)
         self.overwrite_partition(number, rows)
         return number
 
@@ -73,11 +94,10 @@ class PartitionedTable:
         touched = self.partitions_of(batch)
         if not touched:
             return []
-        existing = set(SharedPath(self.spark, self.path).child_names())
-        if self._interrupted() or any(self._folder(partition) in existing for partition in touched):
+        if {*touched} & {*self.partitions()}:
             self._replace(touched, combine(self.read(touched), batch), may_empty=False)
         else:
-            self._write(combine(empty_frame(self.spark, self.schema), batch))
+            self.overwrite(combine(empty_frame(self.spark, self.schema), batch))
         return touched
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> list[Partition]:
@@ -109,7 +129,7 @@ class PartitionedTable:
 
     def _publish(self, stage: SharedPath) -> None:
         self._write(self._scan(f"{stage}/rows"))
-        for partition in json.loads((stage / _READY).read_text())["emptied"]:
+        for partition in _plan_of(stage)["emptied"]:
             self._write_partition(partition, empty_frame(self.spark, self.schema))
 
     def _interrupted(self) -> list[SharedPath]:
@@ -134,10 +154,18 @@ class PartitionedTable:
         writer = conform(rows, self.schema).drop(self.partition).write.mode("overwrite")
         writer.parquet(f"{self.path}/{self._folder(partition)}")
 
-    def _scan(self, path: str) -> DataFrame:
-        if not SharedPath(self.spark, path).exists():
+    def _scan(self, path: str, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        if partitions == [] or not SharedPath(self.spark, path).exists():
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
+        paths = [path] if partitions is None else [f"{path}/{self._folder(partition)}" for partition in partitions]
+        return self.spark.read.schema(self.schema).option("basePath", path).parquet(*paths).select(*self.schema.names)
+
+    def _stored(self) -> list[Partition]:
+        prefix, names = self._folder(""), SharedPath(self.spark, self.path).child_names()
+        return [self._parsed(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+
+    def _parsed(self, value: str | int) -> Partition:
+        return date.fromisoformat(value) if isinstance(self.schema[self.partition].dataType, DateType) else int(value)
 
     def _folder(self, partition: Partition | str) -> str:
         return f"{self.partition}={partition}"
@@ -146,6 +174,10 @@ class PartitionedTable:
         return F.col(self.partition).cast("string").isin([str(partition) for partition in partitions])
 
 
+def _plan_of(stage: SharedPath) -> dict[str, list]:
+    return json.loads((stage / _READY).read_text())
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a result as a whole Parquet table and read it back.
 

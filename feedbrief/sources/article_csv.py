@@ -8,6 +8,7 @@ broken file as a whole.
 import csv
 import io
 import itertools
+import re
 import sys
 from collections.abc import Iterator
 from operator import itemgetter
@@ -22,6 +23,7 @@ from feedbrief.operators.joins import broadcast_if_small
 from feedbrief.operators.ranking import keep_first
 from feedbrief.schemas import ARTICLE_CSV, CSV_RECORD, LONG, TEXT, schema_of
 from feedbrief.sources.folders import with_content
+from feedbrief.workspace import materialize
 
 # File names in a desk's folders; %s is a date or the name of a report without '.csv'.
 DAILY_FILE = "daily_news_%s.csv"
@@ -32,12 +34,24 @@ BRIEFING_FILE = "ai_overall_insights_%s.txt"
 
 _PARSED_FILE = schema_of(n_bytes=LONG, outcome=TEXT, reason=TEXT, records=ArrayType(CSV_RECORD))
 
+# The csv module would end a record at a lone CR. It is hidden as a surrogate, which no UTF-8 text holds.
+_LONE_CR = re.compile("\r(?!\n)")
+_HIDDEN_CR = "\ud80d"
+
 
 def daily_files(files: DataFrame) -> DataFrame:
-    """The files that are named as daily files of a real date, which becomes ``file_date``."""
+    """The files that are named as daily files of a real date, which becomes ``file_date``.
+
+    An archive can hold several versions of a file, of which the last modified counts.
+    """
     pattern = r"\A\Q" + DAILY_FILE % r"\E((?!0000)\d{4}-\d\d-\d\d)\Q" + r"\E\z"
     file_date = F.regexp_extract("file_name", pattern, 1).try_cast("date")
-    return files.withColumn("file_date", file_date).where(F.isnotnull("file_date"))
+    dated = files.withColumn("file_date", file_date).where(F.isnotnull("file_date"))
+    if "uri" in files.columns:
+        return dated
+    latest = keep_first(dated, ["folder", "file_name"], [F.desc("modified_at"), F.desc("file_id")])
+    superseded = dated.select("file_id").join(latest.select("file_id"), "file_id", "left_anti")
+    return dated.join(broadcast_if_small(superseded), "file_id", "left_anti")
 
 
 def latest_reports(files: DataFrame) -> DataFrame:
@@ -77,6 +91,17 @@ def parse_files(files: DataFrame) -> DataFrame:
     return parsed.select(*files.drop("content").columns, "_file.*")
 
 
+def read_files(files: DataFrame) -> DataFrame:
+    """:func:`parse_files`, done once and now. An export with an unreadable part is unreadable as a whole."""
+    parsed = materialize(parse_files(files))
+    if "first_row" not in files.columns:
+        return parsed
+    unreadable = F.col("outcome") == "unreadable"
+    broken = parsed.where(unreadable).select("file_id", F.lit(True).alias("_broken")).distinct()
+    marked = parsed.join(broadcast_if_small(broken), "file_id", "left")
+    return marked.where(unreadable | F.isnull("_broken")).drop("_broken")
+
+
 def records_of(parsed: DataFrame, *keep: str | Column) -> DataFrame:
     """One row per record of the parsed files: ``keep``, ``row_no`` from 1, and the six fields."""
     exploded = parsed.select("*", F.posexplode("records").alias("_place", "_record"))
@@ -105,8 +130,9 @@ def _read_file(content: bytes) -> tuple[str, str | None, list[tuple[str, ...]]]:
 def _rows(text: str) -> Iterator[list[str]]:
     # A blank line is added at the end. It comes back as an empty row unless an open quote swallows it.
     row: list[str] = []
+    text, n_hidden = _LONE_CR.subn(_HIDDEN_CR, text)
     for row in csv.reader(itertools.chain(io.StringIO(text, newline=""), ["\n"])):
         if row:
-            yield row
+            yield [field.replace(_HIDDEN_CR, "\r") for field in row] if n_hidden else row
     if row:
         raise csv.Error("the file ends inside quotes")

@@ -25,22 +25,34 @@ _SNAPSHOT_FOLDER = r"\Arun=(\d{1,11})/feed_pos=(\d{1,18})\z"
 
 
 def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshots from a fetcher that lands files as ``run=<epoch seconds>/feed_pos=<n>/<any name>``.
+    """List the snapshots of a fetcher that lands files as ``run=<epoch seconds>/feed_pos=<n>/<any name>``.
 
-    A file whose name ends in ``.error`` holds the reason why that fetch failed.
+    No file is opened before :func:`with_payloads`. One that lies anywhere else has no ``feed_pos`` and
+    counts as collected when it was modified, so that it can be quarantined.
     """
-    failed = F.col("file_name").endswith(".error")
     run, feed_pos = (F.regexp_extract("folder", _SNAPSHOT_FOLDER, group).try_cast("long") for group in (1, 2))
-    landed = scan_folders(spark, root).where(F.col("folder").rlike(_SNAPSHOT_FOLDER))
-    return with_content(landed).select(
+    return scan_folders(spark, root).select(
         F.col("file_id").alias("snapshot_id"),
-        F.timestamp_seconds(run).alias("collected_at"),
+        F.coalesce(F.timestamp_seconds(run), "modified_at").alias("collected_at"),
         feed_pos.alias("feed_pos"),
-        F.when(~failed, F.col("content")).alias("payload"),
-        F.when(failed, F.make_valid_utf8(F.col("content").cast("string"))).alias("error"),
+        "uri",
     )
 
 
+def with_payloads(snapshots: DataFrame) -> DataFrame:
+    """Open listed snapshots and add ``payload`` and ``error``. A table of snapshots has them already.
+
+    A file whose name ends in ``.error`` holds the reason why that fetch failed.
+    """
+    if "payload" in snapshots.columns:
+        return snapshots
+    failed = F.col("uri").endswith(".error")
+    misplaced = F.format_string("%s is not in a folder run=<epoch seconds>/feed_pos=<n>", "uri")
+    error = F.when(F.isnull("feed_pos"), misplaced).when(failed, F.make_valid_utf8(F.col("content").cast("string")))
+    payload = F.when(~failed, F.col("content"))
+    return with_content(snapshots).withColumns({"payload": payload, "error": error}).drop("content")
+
+
 def parse_feed(payload: Column) -> Column:
     """A struct of ``charset``, ``status``, ``reason`` and ``entries`` for a document's raw bytes.
 

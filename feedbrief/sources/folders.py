@@ -4,59 +4,76 @@ A listing of real folders also has each file's ``uri``, and an archive of them k
 its ``content`` instead. Jobs take either.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedbrief.operators.frames import union_all
 from feedbrief.schemas import BYTES, schema_of
 from feedbrief.storage import SharedPath, task_filesystem
 from feedbrief.workspace import materialize
 
-# A long CSV export goes on in ``<file name><CONTINUED>/<first row number>.csv``.
-CONTINUED = ".continued"
+# An export in parts is a folder ``<name>.csv`` of files named after their first row's number.
+PART_FILE = "rows-%012d.csv"
 
-# Groups: folder, file name, first row number of a continuation.
-_RELATIVE_PATH = rf"(?s)\A(?:(.*?)/)??([^/]+?)(?:\Q{CONTINUED}\E/(\d{{1,18}})\.csv)?\z"
-# Drafts start with a dot, and the tables that jobs keep beside their files with an underscore.
-_HIDDEN = r"(?:\A|/)(?:\.|_[^/]*/)"
-_LISTING = pa.schema([("path", pa.string()), ("modified_micros", pa.int64())])
-_ENTRIES_PER_TASK = 100
+# The jobs keep their own tables in this folder beside their files.
+STATUS_FOLDER = "_status"
+
+# Groups: folder, file name, first row number of a part.
+_RELATIVE_PATH = r"(?s)\A(?:(.*?)/)??([^/]+?)(?:(?<=\.csv)/rows-(\d{12})\.csv)?\z"
+# The library's own leavings: that folder, drafts of files that are being written, and Hadoop's checksums.
+_OWN = rf"(?:\A|/)(?:{STATUS_FOLDER}|\.[0-9a-f]{{32}}\.tmp|\.[^/]+\.crc)\z"
+_LISTING = pa.struct([("path", pa.string()), ("is_file", pa.bool_()), ("modified_micros", pa.int64())])
+_ENTRIES_PER_TASK = 1000
 
 
 def scan_folders(spark: SparkSession, root: str) -> DataFrame:
     """List every file below ``root``. ``folder`` is relative to it, and '' for the root itself.
 
-    Tasks list the subfolders. Spark's ``binaryFile`` source is no help here because it hides files
-    without bytes, and an empty report must not look like a missing one.
+    Tasks list the tree level by level, so the work spreads however the folders are nested. Spark's
+    ``binaryFile`` source is no help here: it hides files without bytes and names that start with '_'.
 
-    Continuations of a long export come under the name of their first file, with ``first_row`` set.
+    The parts of an export come under the export's name, with their ``first_row``.
     """
     folder = SharedPath(spark, root)
     if not folder.exists():
         raise FileNotFoundError(f"There is no folder {root}.")
-    root_uri, entries = str(folder), folder.child_names()
+    root_uri = str(folder)
 
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = task_filesystem(root_uri)
-        for batch in batches:
-            for top in files.get_file_info([f"{base}/{name}" for name in batch["name"].to_pylist()]):
-                below = arrow_fs.FileSelector(top.path, allow_not_found=True, recursive=True)
-                found = [top] if top.is_file else [info for info in files.get_file_info(below) if info.is_file]
-                paths = [info.path.removeprefix(f"{base}/") for info in found]
-                yield pa.record_batch([paths, [info.mtime_ns // 1000 for info in found]], schema=_LISTING)
-
-    names = spark.createDataFrame(pa.table({"name": pa.array(entries, pa.string())}))
-    listing = names.mapInArrow(list_files, "path string, modified_micros long").where(~F.col("path").rlike(_HIDDEN))
-    n_tasks = max(spark.sparkContext.defaultParallelism, len(entries) // _ENTRIES_PER_TASK)
+        parents = (f"{base}/{path}".rstrip("/") for batch in batches for path in batch["path"].to_pylist())
+        found = (
+            (info.path.removeprefix(f"{base}/"), info.is_file, (info.mtime_ns or 0) // 1000)
+            for parent in parents
+            for info in files.get_file_info(arrow_fs.FileSelector(parent, allow_not_found=True))
+            if info.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)
+        )
+        for entries in batched(found, _ENTRIES_PER_TASK):
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, _LISTING))
+
+    def spread(entries: DataFrame, count: int) -> DataFrame:
+        n_tasks = max(1, min(count, spark.sparkContext.defaultParallelism), math.ceil(count / _ENTRIES_PER_TASK))
+        return entries.repartition(n_tasks, "path")
+
+    folders, n_folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), 1
+    levels, n_files = [], 0
+    while n_folders:
+        children = folders.mapInArrow(list_children, "path string, is_file boolean, modified long")
+        levels.append(materialize(children.where(~F.col("path").rlike(_OWN))))
+        found, n_folders = levels[-1].selectExpr("count_if(is_file)", "count_if(NOT is_file)").first()
+        folders, n_files = spread(levels[-1].where("NOT is_file"), n_folders), n_files + found
     parent, name, first_row = (F.regexp_extract("path", _RELATIVE_PATH, group) for group in (1, 2, 3))
-    return materialize(listing.repartition(n_tasks, "path")).select(
+    return spread(union_all(*levels).where("is_file"), n_files).select(
         F.xxhash64(parent, name).alias("file_id"),
         parent.alias("folder"),
         name.alias("file_name"),
-        F.timestamp_micros("modified_micros").alias("modified_at"),
+        F.timestamp_micros("modified").alias("modified_at"),
         F.concat(F.lit(f"{root_uri}/"), "path").alias("uri"),
         F.coalesce(first_row.try_cast("long"), F.lit(1)).alias("first_row"),
     )

@@ -110,7 +110,9 @@ def csv_instant(record):
 
 
 def daily_files(folder):
-    for file in sorted(table_rows(folder, "daily_files"), key=lambda file: file["file_name"]):
+    oldest_first = sorted(table_rows(folder, "daily_files"), key=lambda file: (file["modified_at"], file["file_id"]))
+    latest = {(file["file_name"], file["folder"]): file for file in oldest_first}
+    for _, file in sorted(latest.items()):
         try:
             day = date.fromisoformat(file["file_name"][11:21])
         except ValueError:

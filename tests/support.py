@@ -21,6 +21,8 @@ class Stopped(Exception):
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample data sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -1,12 +1,15 @@
 """Real files and folders: exact bytes, long exports, and landed feed documents."""
 
+import csv
+
 import pytest
 from pyspark.sql import functions as F
 
-from feedbrief.schemas import ARTICLE_CSV, CSV_RECORD, LONG, schema_of
-from feedbrief.sinks.files import relative_path, write_csv_files, write_text_files
-from feedbrief.sources.article_csv import latest_reports, parse_files, records_of
-from feedbrief.sources.feeds import parse_feed, scan_snapshots
+from feedbrief.plans.desk_files import file_audit
+from feedbrief.schemas import ARTICLE_CSV, CSV_RECORD, FILES, LONG, schema_of
+from feedbrief.sinks.files import relative_path, write_csv_files, write_csv_parts, write_text_files
+from feedbrief.sources.article_csv import daily_files, latest_reports, parse_files, read_files, records_of
+from feedbrief.sources.feeds import parse_feed, scan_snapshots, with_payloads
 from feedbrief.sources.folders import scan_folders
 from tests.support import assert_same_rows, at, column, files_below, frame, rows_of, write_files
 
@@ -14,7 +17,7 @@ NUMBERED = schema_of(CSV_RECORD, row_no=LONG)
 
 
 def read_back(spark, folder):
-    return records_of(parse_files(scan_folders(spark, str(folder))))
+    return records_of(read_files(scan_folders(spark, str(folder))))
 
 
 def test_csv_bytes(spark, tmp_path):
@@ -23,19 +26,60 @@ def test_csv_bytes(spark, tmp_path):
     assert files_below(tmp_path) == {"out.csv": '\ufeffA,B\r\n x\\ ,"1,2\r3"\r\n"say ""한""",\r\n'}
 
 
-def test_a_long_export_is_split_read_as_one_and_replaced_by_a_shorter_one(spark, tmp_path):
+def test_an_export_in_parts_is_read_as_one_and_replaced_by_a_shorter_one(spark, tmp_path):
     awkward = ["", "NA", "null", '"', '\\"', " a ", "a\r\nb\n", "🚨,", "\ufeff", "\x00", "x" * 300_000]
     records = [dict.fromkeys(CSV_RECORD.names, value) | {"row_no": no} for no, value in enumerate(awkward, 1)]
     folder = tmp_path / "a folder %41"
     for wanted in (records, records[:4], records[:2]):
-        write_csv_files(frame(spark, NUMBERED, wanted), str(folder), F.lit("d/x.csv"), "row_no", ARTICLE_CSV, 4)
+        write_csv_parts(frame(spark, NUMBERED, wanted), str(folder), F.lit("d/x.csv"), "row_no", ARTICLE_CSV, 4)
         assert_same_rows(read_back(spark, folder), wanted)
-    assert sorted(files_below(folder)) == ["d/x.csv", "d/x.csv.continued/5.csv", "d/x.csv.continued/9.csv"]
+    assert sorted(files_below(folder)) == [f"d/x.csv/rows-00000000000{first}.csv" for first in (1, 5, 9)]
     assert rows_of(scan_folders(spark, str(folder)).select("folder", "file_name").distinct()) == [
         {"folder": "d", "file_name": "x.csv"}
     ]
 
 
+@pytest.mark.parametrize("n_rows", [10, 130_000])
+def test_the_layout_does_not_depend_on_the_size_and_a_plain_reader_finds_every_row(spark, tmp_path, n_rows):
+    def numbers_in(*files):
+        texts = (file.read_text(encoding="utf-8-sig").splitlines() for file in files)
+        return [int(record["N"]) for lines in texts for record in csv.DictReader(lines)]
+
+    rows = spark.range(1, n_rows + 1).withColumn("text", F.col("id").cast("string")).repartition(4)
+    write_csv_files(rows, str(tmp_path), F.lit("desk.csv"), "id", {"N": "text"})
+    write_csv_parts(rows, str(tmp_path), F.lit("store.csv"), "id", {"N": "text"})
+    parts = sorted((tmp_path / "store.csv").iterdir())
+    assert numbers_in(tmp_path / "desk.csv") == numbers_in(*parts) == list(range(1, n_rows + 1))
+    assert len(parts) == 1 + n_rows // 100_000
+
+
+def test_one_bad_part_makes_the_whole_export_unreadable(spark, tmp_path):
+    export = "daily_news_2024-01-01.csv"
+    write_files(tmp_path, {f"{export}/rows-{1:012}.csv": "Title\nfine\n", f"{export}/rows-{2:012}.csv": 'Title\n"cut'})
+    audit = file_audit(parse_files(daily_files(scan_folders(spark, str(tmp_path)))))
+    assert audit.select("outcome", "n_rows").collect() == [("unreadable", 0)]
+    assert rows_of(read_back(spark, tmp_path)) == []
+
+
+def test_only_the_librarys_own_folders_and_drafts_are_skipped(spark, tmp_path):
+    listed = ["_apac/a.csv", ".hidden/_b.csv", "region/desk/deep/c.csv"]
+    write_files(tmp_path, dict.fromkeys([*listed, "_apac/_status/table/part-0", f"_apac/.{'0' * 32}.tmp"], ""))
+    paths = scan_folders(spark, str(tmp_path)).select(F.concat_ws("/", "folder", "file_name").alias("path"))
+    assert column(paths, "path") == sorted(listed)
+
+
+def test_a_lone_carriage_return_is_text(spark, tmp_path):
+    write_files(tmp_path, {"x.csv": 'Title,Link\r\na\rb,l\r\r\n"c\r","\r\n"\n'})
+    records = read_back(spark, tmp_path).orderBy("row_no").select("title", "link")
+    assert records.collect() == [("a\rb", "l\r"), ("c\r", "\r\n")]
+
+
+def test_of_an_archived_daily_file_the_last_version_counts(spark):
+    versions = [(1, "2024-01-03"), (2, "2024-01-03"), (3, "2024-01-02")]
+    archive = frame(spark, FILES, [(no, "desk", "daily_news_2024-01-01.csv", at(day), b"") for no, day in versions])
+    assert column(daily_files(archive), "file_id") == [2]
+
+
 def test_names_from_data_stay_below_the_root_and_apart(spark, tmp_path):
     folders = ["", "..", "../..", "%..", "/abs", "a", "a/", "a//b", "a/b", ".", "s3://bucket"]
     rows = frame(spark, "folder string, name string", [(folder, name) for folder in folders for name in ("f", "../f")])
@@ -71,8 +115,8 @@ def test_stray_quotes_inside_a_field_are_text(spark, tmp_path):
 
 def test_landed_snapshots(spark, tmp_path):
     landed = {"run=60/feed_pos=1/a.xml": "<rss/>", "run=60/feed_pos=2/a.xml": ""}
-    write_files(tmp_path, landed | {"run=120/feed_pos=1/a.error": "timeout", "notes.txt": "ignored"})
-    found = rows_of(scan_snapshots(spark, str(tmp_path)), "collected_at", "feed_pos")
+    write_files(tmp_path, landed | {"run=120/feed_pos=1/a.error": "timeout"})
+    found = rows_of(with_payloads(scan_snapshots(spark, str(tmp_path))).drop("uri"), "collected_at", "feed_pos")
     assert len({row.pop("snapshot_id") for row in found}) == 3
     assert [tuple(row.values()) for row in found] == [
         (at("1970-01-01T00:01"), 1, b"<rss/>", None),
