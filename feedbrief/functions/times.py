@@ -36,7 +36,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 # Groups: day, month, year, hour and minute, seconds, zone.
 _RFC_822 = (
     rf"(?i)\A(?:[a-z]+, *)?(\d\d?) +({'|'.join(_MONTHS)}) +((?!0000)\d{{4}}|\d\d)"
-    rf" +(\d\d:\d\d)(:\d\d)? +([+-]\d{{4}}|{'|'.join(_ZONE_OFFSETS)})\z"
+    rf" +(\d\d:\d\d)(:\d\d)?(?: +([+-]\d{{4}}|{'|'.join(_ZONE_OFFSETS)}))?\z"
 )
 # Groups: date, hour and minute, seconds, zone.
 _ISO_8601 = rf"\A({_DATE})(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?\z"
@@ -82,12 +82,12 @@ def combine_date_time(date: ColumnOrName, time: ColumnOrName, tz: str = TIME_ZON
 def parse_feed_time(raw: ColumnOrName, tz: str = TIME_ZONE) -> Column:
     """The instant written in an RFC 822 or ISO 8601 date; null for other and impossible dates.
 
-    An ISO date without a zone is read in ``tz``, and one without a time means midnight.
+    A date without a zone is read in ``tz``, and an ISO date without a time means midnight.
     """
 
     def from_rfc_822(day: Column, month: Column, year: Column, clock: Column, seconds: Column, zone: Column):
         month_no = F.array_position(constant(_MONTHS, "array<string>"), month)
-        offset = F.coalesce(F.try_element_at(constant(_ZONE_OFFSETS, "map<string,string>"), zone), zone)
+        offset = F.coalesce(F.try_element_at(constant(_ZONE_OFFSETS, "map<string,string>"), zone), _or(zone, tz))
         full_year = F.lpad(year, 4, "20")
         return F.format_string("%s-%s-%s %s%s %s", full_year, month_no, day, clock, _or(seconds, ":00"), offset)
 

@@ -1,24 +1,40 @@
-"""Daily collection: snapshots or parsed entries go into the daily store."""
+"""Daily collection: snapshots or parsed entries go into the daily store, or into a desk's daily files."""
 
 import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedbrief.functions.times import format_date_time
-from feedbrief.operators.ranking import numbered
-from feedbrief.plans.collection import CollectionRules, merge_keeping_stored, qualifying_articles
+from feedbrief.functions.times import format_date_time, local_date
+from feedbrief.operators.frames import empty_frame, union_all
+from feedbrief.operators.joins import broadcast_if_small
+from feedbrief.operators.ranking import keep_first, numbered
+from feedbrief.plans.collection import CollectionRules, merge_keeping_stored, new_articles, qualifying_articles
 from feedbrief.plans.snapshots import feed_entries, parse_snapshots, registered_snapshots, rejected_snapshots
-from feedbrief.plans.store import arrival_order
-from feedbrief.schemas import ARTICLE_CSV, DAILY_STORE, PARSED_ENTRIES, QUARANTINE
+from feedbrief.plans.store import arrival_order, without_null_text
+from feedbrief.schemas import (
+    ARTICLE_CSV,
+    CSV_RECORD,
+    DAILY_STORE,
+    FILES,
+    PARSED_ENTRIES,
+    QUARANTINE,
+    RECEIPTS,
+    STORY,
+)
 from feedbrief.settings import TIME_ZONE
-from feedbrief.sinks.files import write_csv_files
-from feedbrief.sinks.table import PartitionedTable
-from feedbrief.sources.article_csv import DAILY_FILE
+from feedbrief.sinks.files import write_csv_files, write_csv_parts
+from feedbrief.sinks.table import PartitionedTable, write_table
+from feedbrief.sources.article_csv import DAILY_FILE, daily_files, read_files, records_of
+from feedbrief.sources.folders import STATUS_FOLDER, scan_folders
+from feedbrief.storage import SharedPath
 from feedbrief.workspace import cached, materialize
 
+# Below a desk's folder: the daily files that the last merge could not read, and therefore left alone.
+UNREADABLE_DAYS = f"{STATUS_FOLDER}/unreadable_days"
+
 _log = logging.getLogger(__name__)
 
 
@@ -27,14 +43,19 @@ def daily_store(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, DAILY_STORE, "collection_date")
 
 
+def collection_receipts(spark: SparkSession, store_path: str) -> PartitionedTable:
+    """The snapshots that :func:`collect_snapshots` has handled for a store, one partition per run."""
+    return PartitionedTable(spark, f"{store_path}/{STATUS_FOLDER}/receipts", RECEIPTS, "run_no")
+
+
 def screen_snapshots(snapshots: DataFrame, feeds: DataFrame, quarantine_path: str, tz: str = TIME_ZONE) -> DataFrame:
     """Parse each snapshot of a registered feed once. Bad ones are counted and quarantined with bytes and reason."""
     parsed = materialize(parse_snapshots(registered_snapshots(snapshots, feeds), tz))
-    quarantine = PartitionedTable(snapshots.sparkSession, quarantine_path, QUARANTINE, "collection_date")
-    with cached(rejected_snapshots(parsed)) as rejected:
-        if counts := dict(rejected.groupBy("status").count().collect()):
-            quarantine.upsert(rejected, ["snapshot_id"])
-            _log.warning("Quarantined snapshots by status: %s", counts)
+    rejected = rejected_snapshots(parsed)
+    if counts := dict(rejected.groupBy("status").count().collect()):
+        quarantine = PartitionedTable(snapshots.sparkSession, quarantine_path, QUARANTINE, "collection_date")
+        quarantine.upsert(rejected, ["snapshot_id"])
+        _log.warning("Quarantined snapshots by status: %s", counts)
     return parsed
 
 
@@ -52,16 +73,9 @@ def store_entries(entries: DataFrame, store_path: str, rules: CollectionRules) -
 
     Stored rows win and other days are not consulted, so running a batch again changes nothing.
     """
-    with cached(qualifying_articles(entries, rules)) as new:
-        return daily_store(entries.sparkSession, store_path).merge(new, merge_keeping_stored)
-
-
-def export_daily_files(articles: DataFrame, folder: str, tz: str = TIME_ZONE) -> int:
-    """Write one six-column CSV file per collection day, rows in order of arrival; return their number."""
-    in_order = numbered(articles, ["collection_date"], arrival_order(articles), "row_no")
-    records = in_order.withColumns(format_date_time("published_at", tz))
-    name = F.format_string(DAILY_FILE, F.col("collection_date").cast("string"))
-    return write_csv_files(records, folder, name, "row_no", ARTICLE_CSV)
+    store = daily_store(entries.sparkSession, store_path)
+    with cached(qualifying_articles(entries, rules)) as batch:
+        return store.merge(batch, lambda stored, new: merge_keeping_stored(stored, new, rules.keys))
 
 
 def collect_snapshots(
@@ -71,10 +85,85 @@ def collect_snapshots(
     rules: CollectionRules,
     quarantine_path: str,
     export_folder: str | None = None,
+    desk_folder: str | None = None,
+    until: date | None = None,
 ) -> Sequence[date]:
-    """Run the daily collection on landed snapshots, and return the days that it stored and exported."""
-    entries = feed_entries(screen_snapshots(snapshots, feeds, quarantine_path, rules.tz))
-    days = store_entries(entries, store_path, rules)
+    """Collect the landed snapshots that no earlier run has handled, and return the days that gained articles.
+
+    Only those snapshots are opened; any collected after the day ``until`` wait for a later run. New stories
+    are added to their days, where stored rows always win. Those days are then exported in parts to
+    ``export_folder`` and merged into the daily files of ``desk_folder``.
+
+    The receipts are written last, so a run that stops is simply done again: it adds what is still missing
+    and exports every day to which its snapshots contributed.
+    """
+    spark = snapshots.sparkSession
+    store, receipts = daily_store(spark, store_path), collection_receipts(spark, store_path)
+    if until is not None:
+        snapshots = snapshots.where(local_date("collected_at", rules.tz) <= until)
+    if receipts.partitions():
+        unhandled = snapshots.select("snapshot_id").join(receipts.read(), "snapshot_id", "left_anti")
+        snapshots = snapshots.join(broadcast_if_small(unhandled), "snapshot_id", "left_semi")
+    parsed = screen_snapshots(snapshots, feeds, quarantine_path, rules.tz)
+    landed_days = store.partitions_of(parsed)
+    store.add(new_articles(feed_entries(parsed), store.read(landed_days), rules))
+
+    added = store.read(landed_days).groupBy("snapshot_id").agg(F.count("*").alias("n_added"))
+    handled = parsed.select("snapshot_id", "collection_date", "status", F.size("entries").alias("n_entries"))
+    handled = materialize(handled.join(added, "snapshot_id", "left").fillna(0, ["n_added"]))
+    days = store.partitions_of(handled.where("n_added > 0"))
     if days and export_folder is not None:
-        export_daily_files(daily_store(snapshots.sparkSession, store_path).read(days), export_folder, rules.tz)
+        export_daily_files(store.read(days), export_folder, rules.tz)
+    if days and desk_folder is not None:
+        merge_daily_files(store.read(days), desk_folder, rules.keys, rules.tz)
+    receipts.append(handled)
     return days
+
+
+def export_daily_files(articles: DataFrame, folder: str, tz: str = TIME_ZONE, in_parts: bool = True) -> int:
+    """Export each collection day as six-column CSV in order of arrival, and return the number of days.
+
+    A day of a whole store is written by many tasks, as a folder of parts. A single desk's small store
+    can have one file per day instead.
+    """
+    in_order = numbered(articles, ["collection_date"], arrival_order(articles), "row_no")
+    records = in_order.withColumns(format_date_time("published_at", tz))
+    write = write_csv_parts if in_parts else write_csv_files
+    return write(records, folder, _daily_file_name("collection_date"), "row_no", ARTICLE_CSV)
+
+
+def collect_into_desk(entries: DataFrame, folder: str, rules: CollectionRules) -> Sequence[date]:
+    """Add the recent, relevant entries to the daily files of a desk that keeps no store."""
+    return merge_daily_files(qualifying_articles(entries, rules), folder, rules.keys, rules.tz)
+
+
+def merge_daily_files(
+    articles: DataFrame, folder: str, keys: Sequence[str] = STORY, tz: str = TIME_ZONE
+) -> Sequence[date]:
+    """Add articles after the records of a desk's daily files, and return the days that were rewritten.
+
+    Of the records that agree on ``keys`` the first stays, so existing ones win. Each day remains one file
+    of the six columns, replaced in a single step. A file that cannot be read is listed in
+    :data:`UNREADABLE_DAYS` and left as it is, and its day gets no articles.
+    """
+    spark = articles.sparkSession
+    place = F.struct(F.lit(True).alias("new"), F.lit(0).cast("long").alias("row_no"), *arrival_order(articles))
+    shown = without_null_text(articles).withColumns(format_date_time("published_at", tz))
+    new = shown.select(F.col("collection_date").alias("file_date"), place.alias("place"), *CSV_RECORD.names)
+    new = materialize(new)
+    days = {row.file_date for row in new.select("file_date").distinct().collect()}
+
+    files = scan_folders(spark, folder) if SharedPath(spark, folder).exists() else empty_frame(spark, FILES)
+    existing = read_files(daily_files(files).where((F.col("folder") == "") & F.col("file_date").isin(days)))
+    unreadable = write_table(existing.where("outcome = 'unreadable'").drop("records"), f"{folder}/{UNREADABLE_DAYS}")
+    if skipped := {row.file_date for row in unreadable.select("file_date").distinct().collect()}:
+        _log.warning("These daily files cannot be read and were left alone: %s", sorted(map(str, skipped)))
+
+    kept = records_of(existing, "file_date").withColumn("place", F.struct(F.lit(False).alias("new"), "row_no"))
+    records = keep_first(union_all(new.where(~F.col("file_date").isin(skipped)), kept), [*keys, "file_date"], ["place"])
+    write_csv_files(records, folder, _daily_file_name("file_date"), "place", ARTICLE_CSV)
+    return sorted(days - skipped)
+
+
+def _daily_file_name(day: str) -> Column:
+    return F.format_string(DAILY_FILE, F.col(day).cast("string"))

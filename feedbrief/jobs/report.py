@@ -1,5 +1,6 @@
 """Publishing weekly reports, from the store or from folders of daily files."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,11 @@ from feedbrief.functions.times import format_date_time
 from feedbrief.operators.frames import union_all
 from feedbrief.plans.desk_files import folder_reports
 from feedbrief.plans.reports import in_window, rolling_reports, weekly_report
-from feedbrief.schemas import ARTICLE_CSV, REPORTS
+from feedbrief.schemas import ARTICLE_CSV, REPORTS, STORY
 from feedbrief.settings import REPORT_DAYS, TIME_ZONE
-from feedbrief.sinks.files import relative_path, write_csv_files
+from feedbrief.sinks.files import relative_path, write_csv_files, write_csv_parts
 from feedbrief.sinks.table import PartitionedTable, write_table
-from feedbrief.sources.article_csv import WEEKLY_FILE, daily_files, parse_files
-from feedbrief.workspace import materialize
+from feedbrief.sources.article_csv import WEEKLY_FILE, daily_files, read_files
 
 
 def report_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -29,36 +29,57 @@ def publish_weekly_report(
     report_days: int = REPORT_DAYS,
     export_folder: str | None = None,
     tz: str = TIME_ZONE,
+    keys: Sequence[str] = STORY,
 ) -> DataFrame:
-    """Store the report under its date, export it as CSV, and return it. No articles means no report."""
-    table = report_table(articles.sparkSession, reports_path)
-    report = weekly_report(articles, report_date, report_days)
+    """Store the report under its date, export it as a folder of CSV parts, and return it.
+
+    No articles means no report. One that was published for this date before is then left without rows.
+    """
+    spark = articles.sparkSession
+    table, name = report_table(spark, reports_path), WEEKLY_FILE % report_date
+    report = weekly_report(articles, report_date, report_days, keys)
+    withdrawn = report_date in table.partitions() and report.isEmpty()
     table.overwrite(report, clustered=True)
+    table.empty_out([report_date] if withdrawn else [])
     if export_folder is not None:
         records = report.withColumns(format_date_time("published_at", tz))
-        write_csv_files(records, export_folder, F.lit(WEEKLY_FILE % report_date), "article_no", ARTICLE_CSV)
+        records = union_all(records, spark.range(1).select()) if withdrawn else records
+        write_csv_parts(records, export_folder, F.lit(name), "article_no", ARTICLE_CSV)
     return table.read([report_date])
 
 
-def backfill_reports(articles: DataFrame, reports_path: str, report_days: int = REPORT_DAYS) -> DataFrame:
-    """Store the report of every date that the articles span, and return all stored reports."""
+def backfill_reports(
+    articles: DataFrame, reports_path: str, report_days: int = REPORT_DAYS, keys: Sequence[str] = STORY
+) -> DataFrame:
+    """Store the report of every date that the articles span, and return all stored reports.
+
+    Within that span, an earlier report whose window has become empty loses its rows.
+    """
     table = report_table(articles.sparkSession, reports_path)
-    table.overwrite(rolling_reports(articles, report_days), clustered=True)
+    earlier, reports = table.partitions(), rolling_reports(articles, report_days, keys)
+    table.overwrite(reports, clustered=True)
+    if earlier and (filled := table.partitions_of(reports)):
+        table.empty_out([day for day in {*earlier} - {*filled} if filled[0] < day < filled[-1]])
     return table.read()
 
 
 def publish_folder_reports(
-    files: DataFrame, export_root: str, skipped_path: str, report_date: date, report_days: int = REPORT_DAYS
+    files: DataFrame,
+    export_root: str,
+    skipped_path: str,
+    report_date: date,
+    report_days: int = REPORT_DAYS,
+    keys: Sequence[str] = STORY,
 ) -> DataFrame:
     """Write each folder's weekly report CSV to the same folder below ``export_root``; return their rows.
 
     Empty and unreadable daily files are listed at ``skipped_path``. A folder in which no file loads
     gets no report.
     """
-    parsed = materialize(parse_files(daily_files(files).where(in_window("file_date", report_date, report_days))))
+    parsed = read_files(daily_files(files).where(in_window("file_date", report_date, report_days)))
     loaded = F.col("outcome") == "loaded"
     write_table(parsed.where(~loaded).drop("records"), skipped_path)
-    reports = folder_reports(parsed, report_date)
+    reports = folder_reports(parsed, report_date, keys)
     path = relative_path("folder", F.lit(WEEKLY_FILE % report_date))
     at_least_a_header = union_all(reports, parsed.where(loaded).select("folder"))
     write_csv_files(at_least_a_header, export_root, path, "article_no", ARTICLE_CSV)

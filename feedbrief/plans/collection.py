@@ -1,5 +1,6 @@
 """From feed entries to the articles of a collection day: clean, date, filter, drop repeats."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +20,16 @@ DAILY_KEY = (*STORY, "collection_date")
 
 @dataclass(frozen=True)
 class CollectionRules:
-    """Which entries are worth storing, and the zone whose calendar files them."""
+    """Which entries are worth storing, the zone whose calendar files them, and the ``keys`` that make a repeat."""
 
     lexicon: Lexicon
     lookback_days: int = LOOKBACK_DAYS
     tz: str = TIME_ZONE
+    keys: Sequence[str] = STORY
+
+    @property
+    def daily_key(self) -> list[str]:
+        return [*self.keys, "collection_date"]
 
 
 def clean_entries(entries: DataFrame) -> DataFrame:
@@ -77,15 +83,24 @@ def qualifying_articles(entries: DataFrame, rules: CollectionRules) -> DataFrame
 
 def daily_articles(entries: DataFrame, rules: CollectionRules) -> DataFrame:
     """The first qualifying entry of each story on each collection day."""
-    return keep_first(qualifying_articles(entries, rules), DAILY_KEY, ARRIVAL)
+    return keep_first(qualifying_articles(entries, rules), rules.daily_key, ARRIVAL)
+
+
+def new_articles(entries: DataFrame, stored: DataFrame, rules: CollectionRules) -> DataFrame:
+    """The :func:`daily_articles` whose story is not yet stored for their day. Only the stored keys are read."""
+    return daily_articles(entries, rules).join(stored.fillna("", ARTICLE_TEXT.names), rules.daily_key, "left_anti")
 
 
-def merge_keeping_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
+def merge_keeping_stored(stored: DataFrame, new: DataFrame, keys: Sequence[str] = STORY) -> DataFrame:
     """One row per day and story. A stored row beats a new one, whenever either was collected."""
     both = union_all(stored.withColumn("_new", F.lit(False)), new.withColumn("_new", F.lit(True)))
-    return keep_first(both.fillna("", ARTICLE_TEXT.names), DAILY_KEY, ["_new", *ARRIVAL]).drop("_new")
+    return keep_first(both.fillna("", ARTICLE_TEXT.names), [*keys, "collection_date"], ["_new", *ARRIVAL]).drop("_new")
 
 
-def merge_keeping_earliest(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """One row per day and story: the first collected, so the order of deliveries does not matter."""
-    return keep_first(union_all(stored, new).fillna("", ARTICLE_TEXT.names), DAILY_KEY, ARRIVAL)
+def earlier_than_stored(new: DataFrame, stored: DataFrame, daily_key: Sequence[str]) -> DataFrame:
+    """Each day and story's first new row, if it was collected before any stored one, which it then ``displaces``."""
+    arrival = F.struct(*ARRIVAL)
+    holders = stored.fillna("", ARTICLE_TEXT.names).groupBy(*daily_key).agg(F.min(arrival).alias("_holder"))
+    compared = keep_first(new, daily_key, ARRIVAL).join(holders, list(daily_key), "left")
+    winners = compared.where(F.isnull("_holder") | (arrival < F.col("_holder")))
+    return winners.withColumn("displaces", F.isnotnull("_holder")).drop("_holder")

@@ -30,28 +30,30 @@ def newest_first(arrival: Sequence[str]) -> list[ColumnOrName]:
     return [F.desc_nulls_last("published_at"), *arrival]
 
 
-def assemble_reports(rows: DataFrame) -> DataFrame:
+def assemble_reports(rows: DataFrame, keys: Sequence[str] = STORY) -> DataFrame:
     """Turn rows that carry a ``report_date`` into reports numbered by ``article_no``.
 
     Repeats go before sorting, so a story's first collected version wins even if a later one is newer.
     """
-    unique = stories(rows, "report_date")
+    unique = stories(rows, "report_date", keys=keys)
     return numbered(unique, ["report_date"], newest_first(arrival_order(rows)), "article_no")
 
 
-def weekly_report(articles: DataFrame, report_date: date, report_days: int = REPORT_DAYS) -> DataFrame:
+def weekly_report(
+    articles: DataFrame, report_date: date, report_days: int = REPORT_DAYS, keys: Sequence[str] = STORY
+) -> DataFrame:
     """The report of one date. Only the window's partitions of the store are read."""
-    return assemble_reports(_window_rows(articles, report_date, report_days))
+    return assemble_reports(_window_rows(articles, report_date, report_days), keys)
 
 
-def rolling_reports(articles: DataFrame, report_days: int = REPORT_DAYS) -> DataFrame:
+def rolling_reports(articles: DataFrame, report_days: int = REPORT_DAYS, keys: Sequence[str] = STORY) -> DataFrame:
     """The report of every date from the store's first collection day to its last."""
     last_date = articles.agg(F.max("collection_date")).scalar()
     # A story has at most one row per day here, so it can safely be brought to one task. Its copies
     # for the overlapping windows are then made and thinned out there, without being shuffled.
-    per_day = stories(articles, "collection_date").repartition(*STORY)
+    per_day = stories(articles, "collection_date", keys=keys).repartition(*keys)
     spread = per_day.withColumn("report_date", F.explode(report_dates_of("collection_date", report_days)))
-    return assemble_reports(spread.where(F.col("report_date") <= last_date))
+    return assemble_reports(spread.where(F.col("report_date") <= last_date), keys)
 
 
 def weekly_report_by_link(articles: DataFrame, report_date: date, report_days: int = REPORT_DAYS) -> DataFrame:

@@ -1,5 +1,7 @@
 """Views of the whole daily store: its stories, their edits and clusters, and its faults."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ def arrival_order(articles: DataFrame) -> list[str]:
     return [name for name in ARRIVAL if name in articles.columns]
 
 
-def stories(articles: DataFrame, *per: str) -> DataFrame:
+def stories(articles: DataFrame, *per: str, keys: Sequence[str] = STORY) -> DataFrame:
     """Each story's first collected row, over the whole store or ``per`` some columns."""
-    return keep_first(without_null_text(articles), [*STORY, *per], arrival_order(articles))
+    return keep_first(without_null_text(articles), [*keys, *per], arrival_order(articles))
 
 
 def story_archive(articles: DataFrame) -> DataFrame:

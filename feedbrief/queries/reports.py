@@ -31,9 +31,9 @@ SELECT {", ".join(REPORT_COLUMNS)}, summary, source FROM reports"""
 
 
 def rolling_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headlines of the weekly report of every date, backfilled in one job."""
-    headlines = Dataset(spark, data_dir)["articles"].drop("summary", "source")
-    return report.backfill_reports(headlines, scratch_path(spark, "reports")).select(*REPORT_COLUMNS)
+    """The weekly report of every date, backfilled in one job; returns their headlines."""
+    articles = Dataset(spark, data_dir)["articles"]
+    return report.backfill_reports(articles, scratch_path(spark, "reports")).select(*REPORT_COLUMNS)
 
 
 ROLLING_REPORTS_SQL = f"""

@@ -78,6 +78,7 @@ def test_feed_times(spark):
         "Tue, 09 Jan 2024 16:30:00 +0000": at("2024-01-09T16:30"),
         "fri, 9 jun 24 10:00 est": at("2024-06-09T15:00"),
         "9 Jan 99 10:00:01 -0330": at("2099-01-09T13:30:01"),
+        "Tue, 9 Jan 2024 10:00": at("2024-01-09T01:00"),
         "2024-01-10": at("2024-01-09T15:00"),
         " 2024-03-10 02:30\n": at("2024-03-09T17:30"),
         "2024-03-10T02:30Z": at("2024-03-10T02:30"),
