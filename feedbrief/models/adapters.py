@@ -1,5 +1,6 @@
 """Ready-made models: a local pretrained summarizer and hosted chat services."""
 
+import http.client
 import json
 import os
 import time
@@ -14,6 +15,7 @@ TRANSLATION_INSTRUCTION = "Translate the user's Korean news text into English. R
 
 _RETRY_PAUSES_SECONDS = (2, 10, 60)
 _TIMEOUT_SECONDS = 300
+_ERROR_BODY_BYTES = 2000
 
 
 def pretrained_summarizer(checkpoint: str, device: int = -1, batch_size: int = 8) -> Model:
@@ -37,10 +39,11 @@ def pretrained_summarizer(checkpoint: str, device: int = -1, batch_size: int = 8
 def hosted_chat_model(
     url: str, name: str, key_variable: str | None = None, instruction: str | None = None, max_parallel: int = 4
 ) -> Model:
-    """A model behind a chat-completions endpoint. Rate limits and server faults are retried.
+    """A model behind a chat-completions endpoint. Rate limits, server faults and lost connections are retried.
 
     The key is read on the executors from the environment variable ``key_variable``, so it is never
-    part of a task, plan or log. With :data:`TRANSLATION_INSTRUCTION` this is a translation service.
+    part of a task, plan or log. With :data:`TRANSLATION_INSTRUCTION` this is a translation service. Once
+    three prompts in a row have been refused for quota, the rest wait for the next run.
     """
     preamble = [{"role": "system", "content": instruction}] if instruction else []
 
@@ -56,7 +59,8 @@ def hosted_chat_model(
 
         return lambda prompts: [reply(prompt) for prompt in prompts]
 
-    return Model(f"{name}: {instruction}" if instruction else name, load, batch_size=1, max_parallel=max_parallel)
+    label = f"{name}: {instruction}" if instruction else name
+    return Model(label, load, batch_size=1, max_parallel=max_parallel, calls_per_task=25, give_up_after=3)
 
 
 def _post(request: urllib.request.Request) -> dict:
@@ -65,9 +69,19 @@ def _post(request: urllib.request.Request) -> dict:
         try:
             with urllib.request.urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
                 return json.load(response)
-        except urllib.error.HTTPError as problem:
-            limited = problem.code == HTTPStatus.TOO_MANY_REQUESTS
-            pause = next(pauses, None) if limited or problem.code >= HTTPStatus.INTERNAL_SERVER_ERROR else None
+        except (OSError, http.client.HTTPException) as problem:
+            message, may_pass = _described(problem)
+            pause = next(pauses, None) if may_pass else None
             if pause is None:
-                raise RuntimeError(f"rate limit: {problem}" if limited else str(problem)) from problem
+                raise RuntimeError(message) from problem
             time.sleep(pause)
+
+
+def _described(problem: Exception) -> tuple[str, bool]:
+    """The error in words, with the service's own explanation, and whether trying again can help."""
+    if not isinstance(problem, urllib.error.HTTPError):
+        return f"{type(problem).__name__}: {problem}", True
+    message = f"{problem} {problem.read(_ERROR_BODY_BYTES).decode(errors='replace')}".strip()
+    if problem.code == HTTPStatus.TOO_MANY_REQUESTS:
+        return f"rate limit: {message}", True
+    return message, problem.code >= HTTPStatus.INTERNAL_SERVER_ERROR

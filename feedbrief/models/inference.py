@@ -1,24 +1,27 @@
 """Batched, logged and restartable model calls."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedbrief.functions.columns import digest
-from feedbrief.functions.outcomes import succeeded
+from feedbrief.functions.columns import digest, hash_bucket
+from feedbrief.functions.outcomes import RATE_LIMIT_PHRASES, succeeded
 from feedbrief.operators.joins import lookup
 from feedbrief.operators.ranking import keep_first
 from feedbrief.schemas import BYTES, LONG, TEXT, schema_of
 from feedbrief.sinks.table import PartitionedTable
-from feedbrief.workspace import materialize
+from feedbrief.workspace import materialize, scratch_path
 
 Generate = Callable[[list[str]], Sequence[str]]
 
 REPLY_LOG = schema_of(request_key=BYTES, response=TEXT, error=TEXT, run_no=LONG)
+NOT_SENT = "not sent, because the quota is used up"
+
+_REQUESTS = schema_of(request_key=BYTES, prompt=TEXT, wave=LONG)
 _REPLIES = pa.schema([("request_key", pa.binary()), ("response", pa.string()), ("error", pa.string())])
 
 
@@ -28,13 +31,17 @@ class Model:
 
     ``load`` runs once per task and returns a function from a list of prompts to their replies.
     Logged replies are reused for the same ``name``, so it should change whenever the model does.
-    ``max_parallel`` limits how many tasks call at once, for services with a rate limit.
+    ``max_parallel`` limits how many tasks call at once, for services with a rate limit. Each task makes
+    about ``calls_per_task`` calls before the replies are committed. After ``give_up_after`` rate-limited
+    calls in a row, the remaining prompts are left for the next run.
     """
 
     name: str
     load: Callable[[], Generate]
     batch_size: int = 16
     max_parallel: int | None = None
+    calls_per_task: int = 500
+    give_up_after: int | None = None
 
 
 def require_loadable(spark: SparkSession, model: Model) -> None:
@@ -51,32 +58,50 @@ def call_model(rows: DataFrame, prompt: Column, model: Model, log_path: str) ->
     """Add the model's ``response`` to each row's ``prompt``, or the ``error`` that came instead.
 
     A distinct prompt is sent once, and not at all if the log at ``log_path`` holds a good reply to it.
-    Replies are logged before they are used, so no later step repeats a call, and a lost executor
-    repeats only those of its running tasks. A failing prompt costs only its own row, and a null prompt
-    gets neither value. A model that cannot load raises.
+    Prompts go out in waves, and each wave is logged before the next starts, so a run that stops repeats
+    one wave at most. A failing prompt costs only its own row, and a null prompt gets neither value. A
+    model that cannot load raises.
     """
     spark = rows.sparkSession
     log = PartitionedTable(spark, log_path, REPLY_LOG, "run_no")
     keyed = materialize(rows.withColumn("request_key", digest(F.lit(model.name), prompt)))
-
-    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        generate = None
-        for batch in batches:
-            generate = generate or model.load()
-            groups = batched(batch["prompt"].to_pylist(), model.batch_size)
-            responses, errors = zip(*(reply for group in groups for reply in _replies(generate, list(group))))
-            yield pa.record_batch([batch["request_key"], responses, errors], schema=_REPLIES)
-
     requests = keyed.select("request_key", prompt.alias("prompt")).dropna().distinct()
-    unanswered = requests.join(log.read().where(succeeded()), "request_key", "left_anti")
-    n_tasks = model.max_parallel or spark.sparkContext.defaultParallelism
-    replies = unanswered.repartition(n_tasks, "request_key").mapInArrow(call, REPLY_LOG[:-1])
-    log.append(replies)
-
+    _answer(materialize(requests.join(log.read().where(succeeded()), "request_key", "left_anti")), model, log)
     best = keep_first(log.read(), ["request_key"], [succeeded().desc(), F.desc("run_no")]).drop("run_no")
     return lookup(keyed, best, ["request_key"]).drop("request_key")
 
 
+def _answer(requests: DataFrame, model: Model, log: PartitionedTable) -> None:
+    """Log a reply or an error for every request."""
+    spark = requests.sparkSession
+    n_tasks = model.max_parallel or spark.sparkContext.defaultParallelism
+    n_waves = math.ceil(requests.count() / (n_tasks * model.calls_per_task))
+    if not n_waves:
+        return
+    waves = PartitionedTable(spark, scratch_path(spark, "model-requests"), _REQUESTS, "wave")
+    waves.overwrite(requests.withColumn("wave", hash_bucket("request_key", n_waves)))
+    for wave in range(n_waves):
+        spread = waves.read([wave]).repartition(n_tasks, "request_key")
+        logged = log.read([log.append(spread.mapInArrow(lambda batches: _call(model, batches), REPLY_LOG[:-1]))])
+        if model.give_up_after and not logged.where(F.col("error") == NOT_SENT).isEmpty():
+            log.append(waves.read().where(F.col("wave") > wave).withColumn("error", F.lit(NOT_SENT)))
+            return
+
+
+def _call(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    generate, refusals = None, 0
+    for batch in batches:
+        generate = generate or model.load()
+        for first in range(0, batch.num_rows, model.batch_size):
+            group = batch.slice(first, model.batch_size)
+            given_up = model.give_up_after and refusals >= model.give_up_after
+            replies = [(None, NOT_SENT)] * len(group) if given_up else _replies(generate, group["prompt"].to_pylist())
+            for _, error in replies:
+                refused = error and any(phrase in error.lower() for phrase in RATE_LIMIT_PHRASES)
+                refusals = refusals + 1 if refused else 0
+            yield pa.record_batch([group["request_key"], *zip(*replies)], schema=_REPLIES)
+
+
 def _replies(generate: Generate, prompts: list[str]) -> list[tuple[str | None, str | None]]:
     """``(response, error)`` per prompt. A batch that fails is tried again one prompt at a time."""
     try:

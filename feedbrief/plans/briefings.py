@@ -21,12 +21,15 @@ from feedbrief.operators.joins import lookup
 from feedbrief.operators.packing import concatenate, pack_chunks
 from feedbrief.operators.ranking import keep_first, top_per_group
 from feedbrief.settings import CHUNK_CHARS, MIN_CORPUS_CHARS
-from feedbrief.workspace import materialize
+from feedbrief.workspace import materialize, materialize_as_table
 
 # writer(reports, articles, by) adds ``response`` and ``error`` to ``reports``, which also carry
 # ``n_articles`` and ``outline``.
 BriefingWriter = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
+# A row holds a corpus and its request, and Spark's rows end at 2 GB.
+MAX_CORPUS_BYTES = 900_000_000
+
 
 def article_blocks(articles: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each article as the ``text`` that stands at place ``no`` of its report's corpus."""
@@ -50,10 +53,14 @@ def briefing_corpus(
 ) -> DataFrame:
     """Each report's whole corpus and, if that is long ``enough``, the request for its briefing.
 
-    This is the form for a single model call, and a corpus has to fit in one row. The briefing jobs
-    do not depend on it: they work on chunks, as :func:`corpus_chunks` does, and take any size.
+    This is the form for a single model call. It raises before any text is joined if a corpus would not fit
+    in one row. The briefing jobs work on chunks, as :func:`corpus_chunks` does, and take any size.
     """
-    corpora = concatenate(article_blocks(articles, by), by, BLOCK_SEPARATOR)
+    blocks = materialize_as_table(article_blocks(articles, by), "article-blocks")
+    sizes = blocks.groupBy(*by).agg(F.sum(F.octet_length("text") + len(BLOCK_SEPARATOR)).alias("n_bytes"))
+    if too_large := sizes.where(F.col("n_bytes") > MAX_CORPUS_BYTES).first():
+        raise ValueError(f"The corpus of {too_large.asDict()} does not fit in one row; use corpus_chunks.")
+    corpora = concatenate(blocks, by, BLOCK_SEPARATOR)
     corpus, n_articles = F.col("text"), F.col("n_texts")
     enough = F.length(corpus) >= min_chars
     return (

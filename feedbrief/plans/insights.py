@@ -12,7 +12,7 @@ from feedbrief.functions.outcomes import call_status, insight_text
 from feedbrief.functions.prompts import insight_prompt
 from feedbrief.models.inference import Model, call_model
 from feedbrief.plans.analysis import articles_in, top_articles
-from feedbrief.settings import INSIGHT_LIMIT
+from feedbrief.settings import INSIGHT_LIMIT, MIN_SUMMARY_CHARS
 
 # A summarizer adds ``response`` and ``error`` to rows that have ``title`` and ``summary``.
 Summarizer = Callable[[DataFrame], DataFrame]
@@ -42,9 +42,10 @@ def article_insights(
     detector: Detector,
     summarizer: Summarizer = extractive_summarizer,
     limit: int | None = INSIGHT_LIMIT,
+    min_chars: int = MIN_SUMMARY_CHARS,
 ) -> DataFrame:
     """Insights for the English articles among each report's first rows. No other row is summarized."""
-    return insight_rows(summarizer(articles_in("en", top_articles(rows, by, limit), detector)), by)
+    return insight_rows(summarizer(articles_in("en", top_articles(rows, by, limit), detector, min_chars)), by)
 
 
 def insight_rows(answered: DataFrame, by: Sequence[str]) -> DataFrame:

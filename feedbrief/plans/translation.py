@@ -1,28 +1,27 @@
-"""Finding the Korean summaries that need translating, and translators for them."""
+"""Finding the Korean summaries that need translating, and having a service translate them."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedbrief.functions.columns import digest
 from feedbrief.functions.language import Detector, is_korean
-from feedbrief.functions.text import normalize_whitespace, sentences, trimmed
+from feedbrief.functions.text import trimmed
 from feedbrief.models.inference import Model, call_model
 from feedbrief.operators.frames import with_faults
-from feedbrief.operators.joins import lookup
-from feedbrief.operators.packing import joined_in_order
-from feedbrief.operators.ranking import keep_first
 from feedbrief.plans.analysis import articles_in, is_usable_translation, latest_translations
+from feedbrief.settings import MIN_SUMMARY_CHARS
 
 # A translator adds ``response`` (English) and ``error`` to rows with a distinct Korean ``text``.
 Translator = Callable[[DataFrame], DataFrame]
 
 
-def translation_backlog(rows: DataFrame, by: Sequence[str], detector: Detector, translations: DataFrame) -> DataFrame:
+def translation_backlog(
+    rows: DataFrame, by: Sequence[str], detector: Detector, translations: DataFrame, min_chars: int = MIN_SUMMARY_CHARS
+) -> DataFrame:
     """Each distinct Korean summary without a usable translation, and how much waits for it."""
     wanted = (
-        articles_in("ko", rows, detector)
+        articles_in("ko", rows, detector, min_chars)
         .groupBy(F.col("summary").alias("text"))
         .agg(F.count("*").alias("n_rows"), F.count_distinct(*by).alias("n_reports"))
     )
@@ -60,35 +59,3 @@ def translation_faults(translations: DataFrame) -> DataFrame:
 def model_translator(model: Model, log_path: str) -> Translator:
     """A translator that sends each text to a translation service."""
     return lambda texts: call_model(texts, F.col("text"), model, log_path)
-
-
-def memory_translator(translations: DataFrame) -> Translator:
-    """An offline translator that reuses the sentences of earlier translations.
-
-    Logged translations with as many sentences as their source are aligned one to one. A text is
-    translated only if each of its sentences has been seen, so nothing is guessed.
-    """
-    split = latest_translations(translations).select(
-        sentences(normalize_whitespace("text")).alias("sentence"),
-        sentences(normalize_whitespace("text_en")).alias("english"),
-    )
-    aligned = split.where(F.size("sentence") == F.size("english")).select(F.inline(F.arrays_zip(*split.columns)))
-    votes = aligned.where(F.col("english") != "").groupBy("sentence", "english").count()
-    memory = keep_first(votes, ["sentence"], [F.desc("count"), "english"])
-
-    def translate(texts: DataFrame) -> DataFrame:
-        keyed = texts.withColumn("_text_key", digest("text"))
-        parts = keyed.select("_text_key", F.posexplode(sentences(normalize_whitespace("text"))).alias("no", "sentence"))
-        n_unknown = F.count_if(F.isnull("english"))
-        problem = F.format_string("%s of %s sentences were never translated before", n_unknown, F.count("*"))
-        replies = (
-            lookup(parts, memory, ["sentence"])
-            .groupBy("_text_key")
-            .agg(
-                F.when(n_unknown == 0, joined_in_order("no", "english", " ")).alias("response"),
-                F.when(n_unknown > 0, problem).alias("error"),
-            )
-        )
-        return keyed.join(replies, "_text_key").drop("_text_key")
-
-    return translate

@@ -1,0 +1,132 @@
+"""An offline translator that works from the examples in a translation log.
+
+As in a translator's memory, a sentence is reused if it was translated before, also where its names and
+numbers differ. Latin names and numbers carry over as they are, and Korean names through a glossary that is
+learned from the same log.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedbrief.functions.columns import digest
+from feedbrief.functions.text import normalize_whitespace, sentences
+from feedbrief.operators.joins import lookup
+from feedbrief.operators.packing import joined_in_order
+from feedbrief.operators.ranking import keep_first, top_per_group
+from feedbrief.plans.analysis import latest_translations
+from feedbrief.plans.translation import Translator
+from feedbrief.workspace import materialize_as_table
+
+# The particles that attach to a Korean name.
+_PARTICLES = "에서는 에게는 에서 에게 으로 에는 은 는 이 가 을 를 의 에 와 과 로".split()
+_LATIN = r"[A-Za-z0-9]++(?:[ ,.&+-]{1,3}[A-Za-z0-9]++)*+"
+_TOKEN = rf"(?s){_LATIN}|[가-힣]+?(?=(?:{'|'.join(_PARTICLES)})?(?![가-힣]))|."
+_ENGLISH_NAME = r"\b(?!(?:The|An|In|At) )[A-Z][a-z]++(?: (?:& )?[A-Z][a-z]++)++"
+
+# Private-use characters stand for a sentence's terms.
+_SLOTS = "".join(map(chr, range(0xE000, 0xE040)))
+
+# A longer sentence is still reused, but says too little about which of its words is which name.
+_MAX_GLOSSARY_SENTENCE_CHARS = 400
+_MIN_DICE = 0.7
+
+
+def memory_translator(translations: DataFrame) -> Translator:
+    """A translator that succeeds only if the log has an example for each of a text's sentences.
+
+    Logged translations with as many sentences as their source are aligned one to one. Where examples
+    disagree, the most frequent wins. No word is translated on its own or guessed.
+    """
+
+    def translate(texts: DataFrame) -> DataFrame:
+        examples = materialize_as_table(_aligned_sentences(translations), "translated-sentences")
+        glossary = materialize_as_table(_glossary(examples), "glossary")
+        keyed = texts.withColumn("_text_key", digest("text"))
+        parts = keyed.select("_text_key", F.posexplode(sentences(normalize_whitespace("text"))).alias("no", "sentence"))
+        rendered = _rendered(parts.select("sentence").distinct(), examples, glossary)
+        n_unknown = F.count_if(F.isnull("english"))
+        problem = F.format_string("%s of %s sentences were never translated before", n_unknown, F.count("*"))
+        replies = (
+            lookup(parts, rendered, ["sentence"])
+            .groupBy("_text_key")
+            .agg(
+                F.when(n_unknown == 0, joined_in_order("no", "english", " ")).alias("response"),
+                F.when(n_unknown > 0, problem).alias("error"),
+            )
+        )
+        return keyed.join(replies, "_text_key").drop("_text_key")
+
+    return translate
+
+
+def _aligned_sentences(translations: DataFrame) -> DataFrame:
+    """``sentence``, ``english`` and the ``count`` of translations that pair them."""
+    split = latest_translations(translations).select(
+        sentences(normalize_whitespace("text")).alias("sentence"),
+        sentences(normalize_whitespace("text_en")).alias("english"),
+    )
+    aligned = split.where(F.size("sentence") == F.size("english")).select(F.inline(F.arrays_zip(*split.columns)))
+    return aligned.where(F.col("english") != "").groupBy("sentence", "english").count()
+
+
+def _glossary(examples: DataFrame) -> DataFrame:
+    """``token`` and ``name``: Korean words and English names that are each other's one closest companion."""
+    short = F.greatest(F.length("sentence"), F.length("english")) <= _MAX_GLOSSARY_SENTENCE_CHARS
+    sides = examples.where(short).select(
+        F.array_distinct(F.filter(_matches("sentence", _TOKEN), lambda token: token.rlike("^[가-힣]{2}"))).alias("token"),
+        F.array_distinct(_matches("english", _ENGLISH_NAME)).alias("name"),
+        "sentence",
+    )
+    sides = sides.withColumn("name", F.filter("name", lambda name: ~F.col("sentence").contains(name)))
+    pairs = sides.withColumn("token", F.explode("token")).withColumn("name", F.explode("name"))
+    pairs = pairs.groupBy("token", "name").agg(F.count("*").alias("together"))
+    for side in ("token", "name"):
+        totals = sides.select(F.explode(side).alias(side)).groupBy(side).agg(F.count("*").alias(f"n_{side}"))
+        pairs = lookup(pairs, totals, [side], "inner")
+    pairs = pairs.withColumn("dice", F.expr("2 * together / (n_token + n_name)")).where(F.col("dice") >= _MIN_DICE)
+    for side in ("name", "token"):
+        two_best = top_per_group(pairs, [side], [F.desc("dice")], 2)
+        rivals = Window.partitionBy(side)
+        unrivalled = (F.count("*").over(rivals) == 1) | (F.col("dice") > F.min("dice").over(rivals))
+        pairs = two_best.withColumn("unrivalled", unrivalled).where("unrivalled")
+    return pairs.select("token", "name")
+
+
+def _patterns(distinct: DataFrame, glossary: DataFrame) -> DataFrame:
+    """Each ``sentence`` as a ``pattern`` with slots, and the English ``terms`` that fill them."""
+    keyed = distinct.withColumn("key", digest("sentence"))
+    tokens = keyed.select("key", F.posexplode(_matches("sentence", _TOKEN)).alias("no", "token"))
+    term = F.when(F.col("token").rlike("^[A-Za-z0-9]"), F.col("token")).otherwise(F.col("name"))
+    marked = lookup(tokens, glossary, ["token"]).select(
+        "key", "no", term.alias("term"), F.when(term.isNull(), F.col("token")).otherwise(_SLOTS[0]).alias("piece")
+    )
+    terms = F.array_compact(F.sort_array(F.collect_list(F.struct("no", "term")))["term"])
+    patterns = marked.groupBy("key").agg(joined_in_order("no", "piece", "").alias("pattern"), terms.alias("terms"))
+    return keyed.join(patterns, "key").drop("key")
+
+
+def _rendered(wanted: DataFrame, examples: DataFrame, glossary: DataFrame) -> DataFrame:
+    """The ``english`` of each wanted ``sentence``: its own earlier translation, or that of its pattern."""
+
+    def slot(number: Column) -> Column:
+        return F.substring(F.lit(_SLOTS), number + 1, 1)
+
+    def take_out(english: Column, number: Column) -> Column:
+        alone = F.concat(F.lit(r"(?<![\w-]|\d[.,])\Q"), F.col("terms")[number], F.lit(r"\E(?![\w-]|[.,]\d)"))
+        return F.when(F.regexp_count(english, alone) == 1, F.regexp_replace(english, alone, slot(number)))
+
+    def put_in(english: Column, number: Column) -> Column:
+        return F.replace(english, slot(number), F.col("terms")[number])
+
+    numbers = F.transform("terms", lambda _, number: number)
+    known = examples.join(_patterns(examples.select("sentence").distinct(), glossary), "sentence")
+    frames = known.where(F.size("terms") <= len(_SLOTS)).withColumn("frame", F.aggregate(numbers, "english", take_out))
+    votes = frames.dropna(subset="frame").groupBy("pattern", "frame").agg(F.sum("count").alias("count"))
+    best_frames = keep_first(votes, ["pattern"], [F.desc("count"), F.length("frame"), "frame"]).drop("count")
+    exact = keep_first(examples, ["sentence"], [F.desc("count"), "english"]).drop("count")
+    found = lookup(_patterns(wanted, glossary), best_frames, ["pattern"]).join(exact, "sentence", "left")
+    return found.select("sentence", F.coalesce("english", F.aggregate(numbers, "frame", put_in)).alias("english"))
+
+
+def _matches(text: str, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedbrief.functions.extractive import key_sentences
-from feedbrief.functions.prompts import INSIGHT_INSTRUCTION
 from feedbrief.functions.text import sentences
 from feedbrief.jobs import analyse
 from feedbrief.models.inference import Model
-from feedbrief.models.offline import lead_summarizer
 from feedbrief.plans import insights, model_log
 from feedbrief.plans.analysis import articles_in
+from feedbrief.plans.evidence import salient_summarizer
 from feedbrief.queries import sql_parts as sql
 from feedbrief.queries.dataset import BY_REPORT, Dataset
 from feedbrief.sinks.table import write_table
@@ -57,13 +56,13 @@ FROM ranked GROUP BY report_id, article_no"""
 def article_insights_generated(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
     """A model's insight, or its error, for every English article of every report.
 
-    Without a model, a rule-based stand-in answers; the ``model`` column says who did.
+    Without a model, the article's most distinctive sentences are quoted, and ``model`` is null.
     """
-    data, model = Dataset(spark, data_dir), model or lead_summarizer()
-    summarizer = insights.model_summarizer(model, scratch_path(spark, "summarizer-replies"))
+    data, log_path = Dataset(spark, data_dir), scratch_path(spark, "summarizer-replies")
+    summarizer = insights.model_summarizer(model, log_path) if model else salient_summarizer
     rows = data.spread("report_rows")
     generated = insights.article_insights(rows, BY_REPORT, data.detector(), summarizer, limit=None)
-    return generated.withColumn("model", F.lit(model.name))
+    return generated.withColumn("model", F.lit(model and model.name).cast("string"))
 
 
 def insight_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +75,9 @@ def insight_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 INSIGHT_REQUESTS_SQL = f"""
 WITH {sql.LABELLED_ROWS}
 SELECT report_id, article_no,
-       concat_ws(chr(10) || chr(10), 'Title: ' || title, 'Body: ' || summary, '{INSIGHT_INSTRUCTION}') AS prompt
+       concat_ws(chr(10) || chr(10), 'Title: ' || title, 'Body: ' || summary,
+                 'Based on the above news summary, describe the emerging trend or significant shift'
+                 || ' in the cybersecurity landscape in two concise sentences.') AS prompt
 FROM labelled WHERE place <= 6 AND long_enough AND lang = 'en'"""
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedbrief.functions.language import Detector
 from feedbrief.jobs.analyse import translate_backlog
 from feedbrief.plans import translation
+from feedbrief.plans.translation_memory import memory_translator
 from feedbrief.queries import sql_parts as sql
 from feedbrief.queries.dataset import BY_REPORT, Dataset
 from feedbrief.workspace import scratch_path
@@ -67,7 +68,7 @@ def translate_generated(
 ) -> DataFrame:
     """One new attempt, successful or failed, for each text of the backlog.
 
-    Without a translation service, texts are put together from sentences translated before.
+    Without a translation service, texts are put together from the examples in the translation log.
     """
     data = Dataset(spark, data_dir)
     attempts = translate_backlog(
@@ -76,7 +77,7 @@ def translate_generated(
         data.detector(),
         data["translations"],
         scratch_path(spark, "translation-attempts"),
-        translator or translation.memory_translator(data["translations"]),
+        translator or memory_translator(data["translations"]),
         datetime.now(UTC),
     )
     return attempts.select("text", "text_en", "error")

@@ -5,22 +5,29 @@ import json
 import re
 import sys
 import urllib.error
+from collections import Counter
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedbrief import schemas
+from feedbrief.functions.keywords import Lexicon
 from feedbrief.functions.language import StopWords
 from feedbrief.jobs.analyse import translate_backlog
 from feedbrief.models import adapters
-from feedbrief.models.inference import Model, call_model
+from feedbrief.models.inference import NOT_SENT, Model, call_model
 from feedbrief.plans.briefings import ModelWriter
+from feedbrief.plans.evidence import EvidenceWriter, salient_summarizer
 from feedbrief.plans.model_log import briefing_rule_check
-from feedbrief.plans.translation import memory_translator, model_translator
+from feedbrief.plans.translation import model_translator
+from feedbrief.plans.translation_memory import memory_translator
 from feedbrief.queries import briefings, insights, languages
+from feedbrief.queries.dataset import Dataset
+from feedbrief.sinks.table import PartitionedTable
 from tests.odd_rows import KOREAN
-from tests.support import at, column, frame, rows_of, run_sql
+from tests.support import Stopped, at, column, data_folder, frame, rows_of, run_sql
 
 
 def fake(reply, failing: str | None = None) -> Model:
@@ -32,6 +39,23 @@ def fake(reply, failing: str | None = None) -> Model:
     return Model("fake", lambda: generate, batch_size=4, max_parallel=2)
 
 
+class Recorder:
+    """A model that notes every prompt in a file, also where its replies are never logged."""
+
+    def __init__(self, folder, reply=lambda prompt: "noted"):
+        self._path = path = folder / "prompts.jsonl"
+
+        def noting(prompt):
+            with open(path, "ab", buffering=0) as notes:
+                notes.write(json.dumps(prompt).encode() + b"\n")
+            return reply(prompt)
+
+        self.model = fake(noting)
+
+    def prompts(self) -> list[str]:
+        return [json.loads(line) for line in self._path.read_text().splitlines()]
+
+
 def add_up(prompt: str) -> str:
     """Replies with the sum of the marked numbers, so any lost or repeated article shows in the total."""
     return f"[{sum(map(int, re.findall(r'\[(\d+)\]', prompt)))}]".ljust(40, ".")
@@ -54,6 +78,33 @@ def test_each_prompt_is_sent_once_and_only_failures_are_sent_again(spark, tmp_pa
     assert column(spark.read.parquet(str(tmp_path)), "run_no") == [1, 1, 1, 2]
 
 
+def test_a_run_that_stops_halfway_repeats_at_most_one_wave(spark, tmp_path, monkeypatch):
+    def stop_in_third_wave(log, replies, append=PartitionedTable.append):
+        if len(log.partitions()) == 2:
+            replies.collect()
+            raise Stopped
+        return append(log, replies)
+
+    recorder = Recorder(tmp_path)
+    call = (
+        spark.range(100), F.col("id").cast("string"), replace(recorder.model, calls_per_task=10), str(tmp_path / "log")
+    )
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(PartitionedTable, "append", stop_in_third_wave)
+        call_model(*call)
+    n_lost = len(recorder.prompts()) - spark.read.parquet(call[-1]).count()
+    assert column(call_model(*call), "response") == ["noted"] * 100
+    assert 0 < n_lost <= 30 and len(recorder.prompts()) == 100 + n_lost
+
+
+def test_once_the_quota_is_spent_the_other_prompts_wait_for_the_next_run(spark, tmp_path):
+    spent = replace(fake(str, failing="x"), batch_size=1, calls_per_task=10, give_up_after=3)
+    prompt = F.format_string("x%s", "id")
+    errors = column(call_model(spark.range(100), prompt, spent, str(tmp_path)), "error")
+    assert Counter(errors) == {"quota spent": 6, NOT_SENT: 94}
+    assert call_model(spark.range(100), prompt, fake(str), str(tmp_path)).where("error IS NULL").count() == 100
+
+
 def test_a_reply_that_is_not_text_is_an_error(spark, tmp_path):
     answered = call_model(spark.range(1), F.lit("a"), fake(lambda prompt: None), str(tmp_path))
     assert column(answered, "error") == ["the model did not return one text per prompt"]
@@ -97,40 +148,129 @@ def test_the_offline_translator_reuses_sentences_and_never_guesses(spark):
     assert column(translated, "error", "text") == [None, "1 of 2 sentences were never translated before"]
 
 
+def test_the_offline_translator_carries_names_and_numbers_into_a_known_sentence(spark):
+    logged = [
+        ("한빛은행은 Vault Pro 장비 3대를 껐다.", "Hanbit Bank shut down 3 Vault Pro units."),
+        ("새솔항공의 발표다.", "It comes from Saesol Air."),
+        ("새솔항공을 조사했다.", "They examined Saesol Air."),
+        ("한빛은행을 조사했다.", "They examined Hanbit Bank."),
+    ]
+    log = frame(spark, schemas.TRANSLATIONS, [(no, at("2024-01-01"), *pair, None) for no, pair in enumerate(logged)])
+    texts = frame(spark, "text string", [("모르는곳의 발표다.",), ("새솔항공은 Gate 장비 1,200대를 껐다.",)])
+    assert column(memory_translator(log)(texts), "response", "text") == [None, "Saesol Air shut down 1,200 Gate units."]
+
+
+def test_the_offline_translator_reproduces_held_out_translations(spark):
+    log = Dataset(spark, data_folder("sf0.1"))["translations"].where("error IS NULL AND text_en != '' AND text != ''")
+    held_out = F.xxhash64(F.trim("text")) % 10 == 0
+    wanted = log.where(held_out).groupBy("text").agg(F.collect_list("text_en").alias("logged"))
+    results = rows_of(memory_translator(log.where(~held_out))(wanted))
+    made = [row for row in results if row["response"] is not None]
+    right = [row for row in made if any(row["response"] in " ".join(text.split()) for text in row["logged"])]
+    # Most of the other texts have a name that the log has never seen, which must not be guessed.
+    assert len(made) >= len(results) / 3 and len(right) >= 0.9 * len(made)
+
+
 def test_every_backlog_text_gets_a_result_or_an_error(spark, sample):
     attempts = rows_of(languages.translate_generated(spark, sample), "text")
     backlog = run_sql(sample, languages.TRANSLATION_BACKLOG_SQL)
     assert [row["text"] for row in attempts] == sorted(backlog["text"].to_pylist())
     assert all((row["text_en"] is None) != (row["error"] is None) for row in attempts)
+    translated = [row["text_en"] for row in attempts if row["error"] is None]
+    assert len(translated) >= len(attempts) / 5 and not re.search("[가-힣]", "".join(translated))
+
 
+def test_a_translation_service_sees_every_backlog_text_once(spark, sample, tmp_path):
+    recorder = Recorder(tmp_path)
+    attempts = languages.translate_generated(spark, sample, model_translator(recorder.model, str(tmp_path / "log")))
+    assert sorted(recorder.prompts()) == sorted(run_sql(sample, languages.TRANSLATION_BACKLOG_SQL)["text"].to_pylist())
+    assert set(column(attempts, "text_en")) == {"noted"}
+
+
+def test_a_summarizer_sees_every_english_article_whole_and_once(spark, sample, tmp_path):
+    recorder = Recorder(tmp_path)
+    generated = rows_of(insights.article_insights_generated(spark, sample, recorder.model))
+    assert len(generated) == run_sql(sample, insights.KEY_SENTENCES_SQL).num_rows
+    articles = {f"Title: {row['title']}\n\nBody: {row['summary']}" for row in generated}
+    assert sorted(prompt.rpartition("\n\n")[0] for prompt in recorder.prompts()) == sorted(articles)
+    assert {(row["ai_insight"], row["model"]) for row in generated} == {("noted", "fake")}
 
-def test_the_offline_summarizer_answers_for_every_english_article(spark, sample):
+
+@pytest.mark.parametrize("query", [briefings.trend_briefing_generated, briefings.briefing_reduce_rounds])
+def test_a_briefing_model_sees_every_article_whole_and_once(spark, sample, tmp_path, query):
+    recorder = Recorder(tmp_path)
+    briefed = set(column(query(spark, sample, recorder.model).where("status = 'ok'"), "report_id"))
+    bodies = [row for row in run_sql(sample, languages.ENGLISH_BODIES_SQL).to_pylist() if row["report_id"] in briefed]
+    blocks = Counter("--- Article {article_no} ---\nTitle: {title}\nBody: {body_en}\n".format(**row) for row in bodies)
+    sent = "".join(recorder.prompts())
+    assert len(blocks) > 500 and all(sent.count(block) == count for block, count in blocks.items())
+
+
+def test_the_offline_summarizer_quotes_every_english_article(spark, sample):
     generated = rows_of(insights.article_insights_generated(spark, sample))
     assert len(generated) == run_sql(sample, insights.KEY_SENTENCES_SQL).num_rows
     for row in generated:
-        available = len(f"{row['title']} {row['summary']}".split())
-        assert row["status"] == "ok" and min(20, available) <= len(row["ai_insight"].split()) <= 60
+        own, quoted = row["summary"].split(), row["ai_insight"].split()
+        assert (row["status"], row["model"]) == ("ok", None)
+        assert min(20, len(own)) <= len(quoted) <= 60 and set(quoted) <= set(own)
+
+
+def test_the_offline_summarizer_finds_the_news_at_the_end_of_a_long_article(spark):
+    routine, news = "Staff met as usual on Monday. " * 500, "Wipers now strike hospitals."
+    rows = frame(spark, "title string, summary string", [("Wipers", routine + news), ("Routine", routine.strip())])
+    plain, newsworthy = column(salient_summarizer(rows), "response", "title")
+    assert newsworthy.endswith(news) and "Wipers" not in plain
+
+
+def test_quoted_briefings_are_the_same_in_rounds_and_use_the_last_chunk(spark):
+    bodies = ["A worm was seen."] * 69 + ["A worm was seen. " * 300 + "The wiper halted a port. More are expected."]
+    articles = frame(
+        spark,
+        "g long, article_no long, title string, body_en string",
+        [(1, n, f"t{n}", b) for n, b in enumerate(bodies, 1)],
+    )
+    reports, lexicon = frame(spark, "g long, n_articles long", [(1, 70)]), Lexicon(["worm", "wiper"])
+    (at_once,), (in_rounds,) = (
+        rows_of(EvidenceWriter(lexicon, size, 3)(reports, articles, ["g"])) for size in (None, 10)
+    )
+    assert at_once["response"] == in_rounds["response"] and (at_once["n_levels"], in_rounds["n_levels"]) == (1, 3)
+    assert at_once["response"].split("\n\n")[1].split("\n") == [
+        "1. worm",
+        "이번 보고 기간에 이 주제를 다룬 보도는 70건이다.",
+        "- 최신 사례: t1",
+        "- 영향: The wiper halted a port.",
+        "- 전망: More are expected.",
+    ]
 
 
 @pytest.mark.parametrize("query", [briefings.trend_briefing_generated, briefings.briefing_reduce_rounds])
-def test_offline_briefings_keep_the_rules_of_the_request(spark, sample, query):
-    written = query(spark, sample)
-    assert written.count() == run_sql(sample, "SELECT DISTINCT report_id FROM report_rows").num_rows
-    replies = [
-        {"call_id": row["report_id"], "task": "briefing", "response": row["text"]}
-        for row in rows_of(written)
-        if row["n_articles"] >= 5
+def test_offline_briefings_count_every_keyword_and_keep_the_rules_of_the_request(spark, sample, query):
+    written = rows_of(query(spark, sample))
+    assert len(written) == run_sql(sample, "SELECT DISTINCT report_id FROM report_rows").num_rows
+    texts = {row["report_id"]: row["text"] for row in written if row["status"] == "ok"}
+    stated = [(key, *found) for key in texts for found in re.findall(r"(?m)^(\d+)\. (.*)\n.* (\d+)건이다", texts[key])]
+    chapters = [
+        row for row in run_sql(sample, briefings.BRIEFING_CHAPTERS_SQL).to_pylist() if row["report_id"] in texts
     ]
+    assert sorted(stated) == sorted(
+        (c["report_id"], str(c["chapter_no"]), c["keyword"], str(c["n_articles"])) for c in chapters
+    )
+
+    # The quotes stay English, so the rules are checked on the briefing's own words.
+    own_words = {c["report_id"]: re.sub(r"(?m)^(- .*?:).*", r"\1", texts[c["report_id"]]) for c in chapters}
+    replies = [{"call_id": key, "task": "briefing", "response": text} for key, text in own_words.items()]
     assert set(column(briefing_rule_check(frame(spark, schemas.MODEL_CALLS, replies)), "passed")) == {True}
 
 
-def test_the_hosted_model_retries_rate_limits(monkeypatch):
-    requests, statuses = [], iter([429, 503, 200, 401, 429, 429, 429, 429])
+def test_the_hosted_model_retries_passing_faults_and_keeps_the_services_reason(monkeypatch):
+    requests, statuses = [], iter([429, 503, None, 200, 403, 429, 429, 429, 429])
 
     def urlopen(request, timeout):
         requests.append(request)
-        if (status := next(statuses)) != 200:
-            raise urllib.error.HTTPError(request.full_url, status, "refused", None, None)
+        if (status := next(statuses)) is None:
+            raise TimeoutError
+        if status != 200:
+            raise urllib.error.HTTPError(request.full_url, status, "refused", None, io.BytesIO(b"quota exceeded"))
         return io.BytesIO(json.dumps({"choices": [{"message": {"content": "hello"}}]}).encode())
 
     monkeypatch.setattr("urllib.request.urlopen", urlopen)
@@ -141,7 +281,7 @@ def test_the_hosted_model_retries_rate_limits(monkeypatch):
     assert generate(["hi"]) == ["hello"]
     assert requests[0].get_header("Authorization") == "Bearer not-a-real-key"
     assert [message["content"] for message in json.loads(requests[0].data)["messages"]] == ["Be brief.", "hi"]
-    with pytest.raises(RuntimeError, match="401"):
+    with pytest.raises(RuntimeError, match="403.*quota exceeded"):
         generate(["hi"])
     with pytest.raises(RuntimeError, match="rate limit"):
         generate(["hi"])
