@@ -19,12 +19,13 @@ from feedbrief.plans.briefings import BriefingWriter, ModelWriter, outline_write
 from feedbrief.plans.collection import CollectionRules
 from feedbrief.plans.desk_files import report_records
 from feedbrief.plans.insights import Summarizer, extractive_summarizer, model_summarizer
-from feedbrief.plans.translation import Translator, memory_translator, model_translator
+from feedbrief.plans.translation import Translator, model_translator
+from feedbrief.plans.translation_memory import memory_translator
 from feedbrief.session import build_session
 from feedbrief.sinks.table import write_table
-from feedbrief.sources.article_csv import latest_reports, parse_files
+from feedbrief.sources.article_csv import latest_reports, read_files
 from feedbrief.sources.feeds import scan_snapshots
-from feedbrief.sources.folders import scan_folders
+from feedbrief.sources.folders import STATUS_FOLDER, scan_folders
 from feedbrief.sources.tables import read_list, read_table, stream_table
 from feedbrief.streaming.ingest import ingest_entries
 from feedbrief.streaming.runner import run_available
@@ -53,13 +54,20 @@ _OPTIONS: dict[str, dict] = {
     "date": {"required": True, "type": date.fromisoformat, "help": "report date, yyyy-mm-dd"},
     "name": {"required": True, "type": _ready_made_query, "help": "module and query, such as feeds.feed_health"},
     "data": {"required": True, "help": "folder of input tables"},
-    "export": {"help": "folder for CSV copies"},
+    "export": {"help": "folder for CSV copies, each a folder of ordered parts"},
+    "desk": {"help": "a desk's folder of daily CSV files, to which the new articles are added"},
+    "until": {"type": date.fromisoformat, "help": "leave snapshots collected after this day for a later run"},
+    "keys": {
+        "nargs": "+", "choices": schemas.ARTICLE_TEXT.names, "default": schemas.STORY, "help": "repeats share these"
+    },
+    "min-chars": {"type": int, "default": settings.MIN_SUMMARY_CHARS, "help": "shortest summary worth analysing"},
+    "min-corpus-chars": {"type": int, "default": settings.MIN_CORPUS_CHARS, "help": "least text worth a briefing"},
     "days": {"type": int, "default": settings.REPORT_DAYS, "help": "days before the report date to include"},
     "lookback-days": {"type": int, "default": settings.LOOKBACK_DAYS, "help": "greatest age of a collected entry"},
     "limit": {"type": int, "default": settings.INSIGHT_LIMIT, "help": "rows from the top of a report to review"},
     "tz": {"default": settings.TIME_ZONE, "help": "zone of calendar dates and clock times"},
     "stop-words": {"help": "common words (lang, word) for language detection; built-in lists by default"},
-    "translations": {"nargs": "+", "default": [], "help": "translation logs; without one Korean articles are left out"},
+    "translations": {"nargs": "+", "default": [], "help": "logs of earlier translations of Korean summaries"},
     "summarizer": {"help": "pretrained summarization model; key sentences are extracted by default"},
     "chat": {"nargs": 2, "metavar": ("URL", "MODEL"), "help": "hosted model to use instead of the offline default"},
     "key-variable": {"help": "environment variable that holds the hosted model's key on the executors"},
@@ -67,10 +75,10 @@ _OPTIONS: dict[str, dict] = {
 
 
 def _collect(spark: SparkSession, args: Args) -> dict:
-    """Store the recent, relevant articles of landed feed snapshots."""
-    feeds = read_list(spark, args.feeds, schemas.FEEDS)
+    """Store the recent, relevant articles of the feed snapshots that have landed since the last run."""
+    feeds, rules = read_list(spark, args.feeds, schemas.FEEDS), _rules(spark, args)
     days = collect.collect_snapshots(
-        _snapshots(spark, args), feeds, args.store, _rules(spark, args), args.quarantine, args.export
+        _snapshots(spark, args), feeds, args.store, rules, args.quarantine, args.export, args.desk, args.until
     )
     return {"days": days}
 
@@ -81,6 +89,12 @@ def _store_entries(spark: SparkSession, args: Args) -> dict:
     return {"days": collect.store_entries(entries, args.store, _rules(spark, args))}
 
 
+def _merge_files(spark: SparkSession, args: Args) -> dict:
+    """Add the recent, relevant articles among parsed entries to the daily CSV files in the output folder."""
+    entries = read_table(spark, args.entries, schemas.ENTRIES)
+    return {"days": collect.collect_into_desk(entries, args.output, _rules(spark, args))}
+
+
 def _ingest(spark: SparkSession, args: Args) -> dict:
     """Store the entries that have landed since the last run with this checkpoint."""
     entries = stream_table(spark, args.entries, schemas.ENTRIES)
@@ -91,20 +105,20 @@ def _ingest(spark: SparkSession, args: Args) -> dict:
 def _report(spark: SparkSession, args: Args) -> dict:
     """Publish a weekly report from the store."""
     articles = collect.daily_store(spark, args.store).read()
-    published = report.publish_weekly_report(articles, args.reports, args.date, args.days, args.export, args.tz)
-    return {"rows": published.count()}
+    rows = report.publish_weekly_report(articles, args.reports, args.date, args.days, args.export, args.tz, args.keys)
+    return {"rows": rows.count()}
 
 
 def _report_from_files(spark: SparkSession, args: Args) -> dict:
     """Write each folder's weekly report from its daily CSV files."""
-    files, skipped = scan_folders(spark, args.folders), f"{args.output}/_status/skipped_files"
-    return {"rows": report.publish_folder_reports(files, args.output, skipped, args.date, args.days).count()}
+    files, skipped = scan_folders(spark, args.folders), f"{args.output}/{STATUS_FOLDER}/skipped_files"
+    return {"rows": report.publish_folder_reports(files, args.output, skipped, args.date, args.days, args.keys).count()}
 
 
 def _insights(spark: SparkSession, args: Args) -> dict:
     """Write an insight file for each folder's latest weekly report."""
-    files = scan_folders(spark, args.folders)
-    insights = analyse.publish_insights(files, args.output, _detector(spark, args), _summarizer(args), args.limit)
+    files, detector = scan_folders(spark, args.folders), _detector(spark, args)
+    insights = analyse.publish_insights(files, args.output, detector, _summarizer(args), args.limit, args.min_chars)
     return _outcomes(insights, f"{args.output}/{analyse.INSIGHT_ERRORS}")
 
 
@@ -112,15 +126,16 @@ def _translate(spark: SparkSession, args: Args) -> dict:
     """Translate the Korean summaries of each folder's latest report; the output serves as --translations."""
     translations = _translations(spark, args)
     translator = _hosted_translator(args) or memory_translator(translations)
-    rows = report_records(parse_files(latest_reports(scan_folders(spark, args.folders))))
+    rows = report_records(read_files(latest_reports(scan_folders(spark, args.folders))))
+    detector = _detector(spark, args)
     attempts = analyse.translate_backlog(
-        rows, ["folder"], _detector(spark, args), translations, args.output, translator, datetime.now(UTC)
+        rows, ["folder"], detector, translations, args.output, translator, datetime.now(UTC), args.min_chars
     )
     return attempts.selectExpr("count(text_en) AS translated", "count(error) AS failed").first().asDict()
 
 
 def _briefing(spark: SparkSession, args: Args) -> dict:
-    """Write a trend briefing for each folder's latest weekly report."""
+    """Write a trend briefing for each folder's latest weekly report; --chat also translates what is new."""
     briefings = analyse.publish_briefings(
         scan_folders(spark, args.folders),
         args.output,
@@ -128,6 +143,9 @@ def _briefing(spark: SparkSession, args: Args) -> dict:
         _translations(spark, args),
         _lexicon(spark, args),
         _writer(args),
+        _hosted_translator(args),
+        args.min_chars,
+        args.min_corpus_chars,
     )
     return _outcomes(briefings, f"{args.output}/{analyse.BRIEFING_ERRORS}")
 
@@ -147,6 +165,9 @@ def _run(spark: SparkSession, args: Args) -> dict:
         translator=_hosted_translator(args),
         report_days=args.days,
         insight_limit=args.limit,
+        min_chars=args.min_chars,
+        min_corpus_chars=args.min_corpus_chars,
+        until=args.until,
     ).run()
 
 
@@ -172,18 +193,22 @@ def _query(spark: SparkSession, args: Args) -> dict:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], dict], str]] = {
-    "collect": (_collect, "snapshots feeds keywords store quarantine export lookback-days tz"),
-    "store-entries": (_store_entries, "entries keywords store lookback-days tz"),
-    "ingest": (_ingest, "entries keywords store checkpoint lookback-days tz"),
-    "report": (_report, "store reports date days export tz"),
-    "report-from-files": (_report_from_files, "folders output date days"),
-    "insights": (_insights, "folders output limit stop-words summarizer"),
-    "translate": (_translate, "folders output translations stop-words chat key-variable"),
-    "briefing": (_briefing, "folders output keywords translations stop-words chat key-variable"),
+    "collect": (_collect, "snapshots feeds keywords store quarantine export desk until lookback-days tz keys"),
+    "store-entries": (_store_entries, "entries keywords store lookback-days tz keys"),
+    "merge-files": (_merge_files, "entries keywords output lookback-days tz keys"),
+    "ingest": (_ingest, "entries keywords store checkpoint lookback-days tz keys"),
+    "report": (_report, "store reports date days export tz keys"),
+    "report-from-files": (_report_from_files, "folders output date days keys"),
+    "insights": (_insights, "folders output limit min-chars stop-words summarizer"),
+    "translate": (_translate, "folders output translations min-chars stop-words chat key-variable"),
+    "briefing": (
+        _briefing,
+        "folders output keywords translations min-chars min-corpus-chars stop-words chat key-variable",
+    ),
     "run": (
         _run,
         "snapshots feeds keywords output date translations stop-words summarizer chat key-variable"
-        " lookback-days days limit tz",
+        " until lookback-days days limit min-chars min-corpus-chars tz keys",
     ),
     "import-files": (_import_files, "folders output quarantine tz"),
     "validate": (_validate, "store output lookback-days tz"),
@@ -217,7 +242,7 @@ def _lexicon(spark: SparkSession, args: Args) -> Lexicon:
 
 
 def _rules(spark: SparkSession, args: Args) -> CollectionRules:
-    return CollectionRules(_lexicon(spark, args), args.lookback_days, args.tz)
+    return CollectionRules(_lexicon(spark, args), args.lookback_days, args.tz, args.keys)
 
 
 def _detector(spark: SparkSession, args: Args) -> Detector:
@@ -251,7 +276,7 @@ def _hosted_translator(args: Args) -> Translator | None:
 
 
 def _reply_log(args: Args) -> str:
-    return f"{args.output}/_status/model_replies"
+    return f"{args.output}/{STATUS_FOLDER}/model_replies"
 
 
 def _outcomes(results: DataFrame, errors_path: str) -> dict:

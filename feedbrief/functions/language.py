@@ -25,6 +25,11 @@ _BUILT_IN_WORDS = {
 }
 
 
+def has_hangul(text: ColumnOrName) -> Column:
+    """Whether the text has any Hangul syllable or letter, without which it cannot be Korean."""
+    return or_empty(text).rlike(rf"[{_HANGUL_SYLLABLES}\u1100-\u11FF\u3130-\u318F]")
+
+
 def is_korean(text: ColumnOrName) -> Column:
     """Whether the text has letters and at least 30% of them are Hangul syllables."""
     text = or_empty(text)

@@ -1,40 +1,54 @@
 """Publishing insight files and briefings, and translating what they need."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from feedbrief.functions.keywords import Lexicon
 from feedbrief.functions.language import Detector
-from feedbrief.operators.frames import union_all
-from feedbrief.plans.analysis import briefing_articles
+from feedbrief.operators.frames import empty_frame, union_all
+from feedbrief.operators.joins import lookup
+from feedbrief.operators.ranking import keep_first
+from feedbrief.plans.analysis import briefing_articles, labelled_articles, with_english_body
 from feedbrief.plans.briefings import BriefingWriter, outline_writer, trend_briefings
 from feedbrief.plans.desk_files import folders_without_report, report_records
 from feedbrief.plans.insights import Summarizer, article_insights, extractive_summarizer, insight_counts
 from feedbrief.plans.model_log import logged_briefings, logged_insights
 from feedbrief.plans.translation import Translator, translation_backlog
-from feedbrief.schemas import LONG, TRANSLATIONS, schema_of
-from feedbrief.settings import INSIGHT_LIMIT
+from feedbrief.schemas import FLAG, LONG, TEXT, TRANSLATIONS, schema_of
+from feedbrief.settings import INSIGHT_LIMIT, MIN_CORPUS_CHARS, MIN_SUMMARY_CHARS
 from feedbrief.sinks.files import relative_path, write_csv_files, write_text_files
 from feedbrief.sinks.table import PartitionedTable, write_table
-from feedbrief.sources.article_csv import BRIEFING_FILE, INSIGHT_FILE, latest_reports, named_after, parse_files
+from feedbrief.sources.article_csv import BRIEFING_FILE, INSIGHT_FILE, latest_reports, named_after, read_files
+from feedbrief.sources.folders import STATUS_FOLDER
 from feedbrief.workspace import materialize
 
 INSIGHT_CSV = ("title", "summary", "ai_insight", "url", "source")
 
 # Tables that the jobs keep below their output folder, beside the files.
-INSIGHT_COUNTS = "_status/insight_counts"
-INSIGHT_ERRORS = "_status/insight_errors"
-BRIEFING_ERRORS = "_status/briefing_errors"
+INSIGHT_COUNTS = f"{STATUS_FOLDER}/insight_counts"
+INSIGHT_ERRORS = f"{STATUS_FOLDER}/insight_errors"
+BRIEFING_ERRORS = f"{STATUS_FOLDER}/briefing_errors"
+BRIEFING_RUNS = f"{STATUS_FOLDER}/briefing_runs"
+TRANSLATION_ATTEMPTS = f"{STATUS_FOLDER}/translations"
 
 _REPORT_FILE = ["folder", "file_name"]
+_BRIEFING_OUTCOME = schema_of(corpus_chars=LONG, status=TEXT, chapters=ArrayType(TEXT))
+_BRIEFING_RUN = schema_of(
+    schema_of(run_no=LONG, report_id=LONG, n_english=LONG, n_translated=LONG, n_waiting=LONG),
+    _BRIEFING_OUTCOME,
+    written=FLAG,
+    fingerprint=LONG,
+)
 
 
 def open_latest_reports(files: DataFrame, errors_path: str) -> DataFrame:
     """Each folder's latest report, parsed. Folders without a readable one are listed at ``errors_path``."""
-    parsed = materialize(parse_files(latest_reports(files)))
+    parsed = read_files(latest_reports(files))
     write_table(folders_without_report(files, parsed), errors_path)
     return parsed.where(F.col("outcome") == "loaded")
 
@@ -51,6 +65,7 @@ def publish_insights(
     detector: Detector,
     summarizer: Summarizer = extractive_summarizer,
     limit: int | None = INSIGHT_LIMIT,
+    min_chars: int = MIN_SUMMARY_CHARS,
 ) -> DataFrame:
     """Write an insight file for each folder's latest report below ``output_root``; return the rows.
 
@@ -58,7 +73,8 @@ def publish_insights(
     report's reviewed rows and successes.
     """
     reports = open_latest_reports(files, f"{output_root}/{INSIGHT_ERRORS}")
-    insights = materialize(article_insights(report_records(reports), _REPORT_FILE, detector, summarizer, limit))
+    rows = report_records(reports)
+    insights = materialize(article_insights(rows, _REPORT_FILE, detector, summarizer, limit, min_chars))
     path = relative_path("folder", named_after(F.col("file_name"), INSIGHT_FILE))
     write_insight_files(insights, output_root, path, reports.select(*_REPORT_FILE))
 
@@ -76,23 +92,78 @@ def publish_briefings(
     translations: DataFrame,
     lexicon: Lexicon,
     writer: BriefingWriter = outline_writer,
+    translator: Translator | None = None,
+    min_chars: int = MIN_SUMMARY_CHARS,
+    min_corpus_chars: int = MIN_CORPUS_CHARS,
 ) -> DataFrame:
     """Write a briefing for each folder's latest report below ``output_root``; return them as rows.
 
-    :data:`BRIEFING_ERRORS` lists the folders without a readable report. A failed call still
-    gives a file, with the error, but nothing is written if the writer raises.
+    A ``translator`` is first asked for the Korean summaries that neither ``translations`` nor an earlier run
+    has translated. :data:`BRIEFING_ERRORS` lists the folders without a readable report. A failed call
+    still gives a file, with the error, but nothing is written if the writer raises.
     """
-    parsed = materialize(parse_files(latest_reports(files)))
+    parsed = read_files(latest_reports(files))
     reports = parsed.where(F.col("outcome") == "loaded").select(*_REPORT_FILE).distinct()
     # A file is parsed by one task, but a long report's articles should be analysed by many.
-    articles = briefing_articles(report_records(parsed).hint("rebalance"), detector, translations)
-    briefings = materialize(trend_briefings(reports, articles, _REPORT_FILE, lexicon, writer))
+    rows = report_records(parsed).hint("rebalance")
+    if translator is not None:
+        log = translation_attempts(files.sparkSession, f"{output_root}/{TRANSLATION_ATTEMPTS}")
+        now = datetime.now(UTC)
+        translate_backlog(rows, _REPORT_FILE, detector, translations, log.path, translator, now, min_chars)
+        translations = union_all(translations, log.read())
+    articles = briefing_articles(rows, detector, translations, min_chars)
+    briefings = materialize(trend_briefings(reports, articles, _REPORT_FILE, lexicon, writer, min_corpus_chars))
     write_table(folders_without_report(files, parsed), f"{output_root}/{BRIEFING_ERRORS}")
     path = relative_path("folder", named_after(F.col("file_name"), BRIEFING_FILE))
     write_text_files(briefings, output_root, path, "text")
     return briefings
 
 
+@dataclass(frozen=True)
+class BriefingDesk:
+    """One briefing file per report in ``folder``, kept current as translations come in.
+
+    A run asks the translator once for each Korean summary that is still untranslated, and then writes the
+    briefings that are new, have other articles than before, or failed last time. The others stay as they are.
+    """
+
+    folder: str
+    detector: Detector
+    lexicon: Lexicon
+    translator: Translator
+    writer: BriefingWriter = outline_writer
+    min_chars: int = MIN_SUMMARY_CHARS
+    min_corpus_chars: int = MIN_CORPUS_CHARS
+
+    def run(self, rows: DataFrame) -> DataFrame:
+        """Translate and brief the reports of ``rows``; return each one's counts, outcome and ``written``."""
+        spark, by = rows.sparkSession, ["report_id"]
+        log = translation_attempts(spark, f"{self.folder}/{TRANSLATION_ATTEMPTS}")
+        runs = PartitionedTable(spark, f"{self.folder}/{BRIEFING_RUNS}", _BRIEFING_RUN, "run_no")
+        none, now = empty_frame(spark, TRANSLATIONS), datetime.now(UTC)
+        translate_backlog(rows, by, self.detector, none, log.path, self.translator, now, self.min_chars)
+
+        analysed = with_english_body(labelled_articles(rows, self.detector, self.min_chars), log.read())
+        analysed = materialize(analysed.select(*by, "article_no", "title", "lang", "body_en"))
+        has_body, korean = F.isnotnull("body_en"), F.col("lang") == "ko"
+        reports = analysed.groupBy(*by).agg(
+            F.count_if(F.col("lang") == "en").alias("n_english"),
+            F.count_if(korean & has_body).alias("n_translated"),
+            F.count_if(korean & ~has_body).alias("n_waiting"),
+            F.bit_xor(F.when(has_body, F.xxhash64("article_no", "title", "body_en")).otherwise(0)).alias("fingerprint"),
+        )
+        sound = keep_first(runs.read(), by, [F.desc("run_no")]).where(F.col("status").isin("ok", "too_short"))
+        sound = sound.select(*by, "fingerprint", *_BRIEFING_OUTCOME.names)
+        reports = reports.join(sound, [*by, "fingerprint"], "left").withColumn("written", F.isnull("status"))
+        reports = materialize(reports)
+
+        due = reports.where("written").drop(*_BRIEFING_OUTCOME.names)
+        articles = lookup(analysed.where(has_body), due.select(*by), by, "left_semi")
+        briefings = materialize(trend_briefings(due, articles, by, self.lexicon, self.writer, self.min_corpus_chars))
+        write_text_files(briefings, self.folder, F.format_string(BRIEFING_FILE, "report_id"), "text")
+        return runs.read([runs.append(union_all(reports.where("NOT written"), briefings))]).drop("fingerprint")
+
+
 def publish_logged_insights(rows: DataFrame, calls: DataFrame, output_folder: str) -> DataFrame:
     """Write each report's insight file from the call log, and its successes to :data:`INSIGHT_COUNTS`."""
     insights = materialize(logged_insights(rows, calls))
@@ -121,6 +192,7 @@ def translate_backlog(
     attempts_path: str,
     translator: Translator,
     started_at: datetime,
+    min_chars: int = MIN_SUMMARY_CHARS,
 ) -> DataFrame:
     """Try once to translate each Korean summary that lacks a translation; return this run's attempts.
 
@@ -128,7 +200,7 @@ def translate_backlog(
     translator's log. A later run skips what has succeeded there and tries the rest again.
     """
     log = translation_attempts(rows.sparkSession, attempts_path)
-    backlog = translation_backlog(rows, by, detector, union_all(translations, log.read()))
+    backlog = translation_backlog(rows, by, detector, union_all(translations, log.read()), min_chars)
     attempts = translator(materialize(backlog.select("text"))).select(
         F.xxhash64("text", F.lit(started_at)).alias("translation_id"),
         F.lit(started_at).alias("translated_at"),

@@ -15,13 +15,13 @@ from feedbrief.jobs.analyse import translate_backlog, translation_attempts, writ
 from feedbrief.jobs.collect import collect_snapshots, daily_store
 from feedbrief.jobs.report import publish_weekly_report, report_table
 from feedbrief.operators.frames import union_all
-from feedbrief.plans.analysis import labelled_articles, with_english_body
+from feedbrief.plans.analysis import is_usable_translation, labelled_articles, with_english_body
 from feedbrief.plans.briefings import BriefingWriter, outline_writer, trend_briefings
 from feedbrief.plans.collection import CollectionRules
 from feedbrief.plans.insights import Summarizer, extractive_summarizer, insight_rows
 from feedbrief.plans.translation import Translator
 from feedbrief.schemas import FLAG, REPORTS, TEXT, schema_of
-from feedbrief.settings import INSIGHT_LIMIT, REPORT_DAYS
+from feedbrief.settings import INSIGHT_LIMIT, MIN_CORPUS_CHARS, MIN_SUMMARY_CHARS, REPORT_DAYS
 from feedbrief.sinks.files import write_text_files
 from feedbrief.sinks.table import PartitionedTable
 from feedbrief.sources.article_csv import BRIEFING_FILE, INSIGHT_FILE, WEEKLY_FILE, named_after
@@ -31,6 +31,7 @@ from feedbrief.workspace import materialize
 ANALYSED_REPORTS = schema_of(REPORTS, lang=TEXT, body_en=TEXT, has_insight=FLAG)
 
 _REPORT = ["report_date"]
+_AFTER_TRANSLATING = ("analyse", "briefing")
 _log = logging.getLogger(__name__)
 
 
@@ -48,6 +49,8 @@ class WeeklyRun:
     briefing whose model call failed are written with the error, but tried again by the next run.
 
     With a ``translator``, the report's Korean summaries that ``translations`` lacks are translated first.
+    While any of them fails, every run tries those again and writes the briefing anew. Snapshots collected
+    after the day ``until`` are left for a later run.
     """
 
     home: str
@@ -62,6 +65,9 @@ class WeeklyRun:
     translator: Translator | None = None
     report_days: int = REPORT_DAYS
     insight_limit: int = INSIGHT_LIMIT
+    min_chars: int = MIN_SUMMARY_CHARS
+    min_corpus_chars: int = MIN_CORPUS_CHARS
+    until: date | None = None
 
     def run(self) -> dict[str, int]:
         """Run the stages that have not finished yet, and return every stage's row count."""
@@ -73,15 +79,20 @@ class WeeklyRun:
             "insights": self._insights,
             "briefing": self._briefing,
         }
-        counts = {}
+        progress = SharedPath(self._spark, f"{self.home}/progress/{self.report_date}")
+        counts, unfinished = {}, set()
         for name, stage in stages.items():
-            marker = SharedPath(self._spark, f"{self.home}/progress/{self.report_date}/{name}.json")
+            # A stage that finished without the translator has not finished with it.
+            inputs = ["translate"] if self.translator and name in _AFTER_TRANSLATING else []
+            marker = progress / ("-".join([*inputs, name]) + ".json")
             if marker.exists():
                 counts[name] = json.loads(marker.read_text())["rows"]
                 continue
             counts[name], n_failed_calls = stage()
             _log.info("Stage %s gave %d rows, with %d failed model calls.", name, counts[name], n_failed_calls)
-            if not n_failed_calls:
+            if n_failed_calls or unfinished.intersection(inputs):
+                unfinished.add(name)
+            else:
                 marker.create(json.dumps({"rows": counts[name]}))
         return counts
 
@@ -98,16 +109,15 @@ class WeeklyRun:
         return PartitionedTable(self._spark, f"{self.home}/analysed", ANALYSED_REPORTS, "report_date")
 
     def _collect(self) -> _Outcome:
-        store = f"{self.home}/store"
-        days = collect_snapshots(
-            self.snapshots, self.feeds, store, self.rules, f"{self.home}/quarantine", f"{self.home}/daily"
-        )
+        store, quarantine, export = (f"{self.home}/{name}" for name in ("store", "quarantine", "daily"))
+        days = collect_snapshots(self.snapshots, self.feeds, store, self.rules, quarantine, export, until=self.until)
         return _Outcome(daily_store(self._spark, store).read(days).count())
 
     def _report(self) -> _Outcome:
-        articles = daily_store(self._spark, f"{self.home}/store").read()
+        store, reports, export = (f"{self.home}/{name}" for name in ("store", "reports", "weekly"))
+        articles, rules = daily_store(self._spark, store).read(), self.rules
         report = publish_weekly_report(
-            articles, f"{self.home}/reports", self.report_date, self.report_days, f"{self.home}/weekly", self.rules.tz
+            articles, reports, self.report_date, self.report_days, export, rules.tz, rules.keys
         )
         return _Outcome(report.count())
 
@@ -116,13 +126,15 @@ class WeeklyRun:
 
     def _translate(self) -> _Outcome:
         report, log_path, now = self._stored_report(), f"{self.home}/translations", datetime.now(UTC)
-        attempts = translate_backlog(report, _REPORT, self.detector, self.translations, log_path, self.translator, now)
-        return _Outcome(attempts.count())
+        attempts = translate_backlog(
+            report, _REPORT, self.detector, self.translations, log_path, self.translator, now, self.min_chars
+        )
+        return _Outcome(*attempts.agg(F.count("*"), F.count_if(~is_usable_translation())).first())
 
     def _analyse(self) -> _Outcome:
         known = union_all(self.translations, translation_attempts(self._spark, f"{self.home}/translations").read())
         has_insight = (F.col("article_no") <= self.insight_limit) & F.col("lang").eqNullSafe("en")
-        analysed = with_english_body(labelled_articles(self._stored_report(), self.detector), known)
+        analysed = with_english_body(labelled_articles(self._stored_report(), self.detector, self.min_chars), known)
         self._analysed.overwrite_partition(self.report_date, analysed.withColumn("has_insight", has_insight))
         return _Outcome(self.analysed_report().where(F.isnotnull("body_en")).count())
 
@@ -133,9 +145,9 @@ class WeeklyRun:
         return _outcome_of(insights)
 
     def _briefing(self) -> _Outcome:
-        articles = self.analysed_report().where(F.isnotnull("body_en"))
+        report, articles = self._report_if_any(), self.analysed_report().where(F.isnotnull("body_en"))
         briefings = materialize(
-            trend_briefings(self._report_if_any(), articles, _REPORT, self.rules.lexicon, self.writer)
+            trend_briefings(report, articles, _REPORT, self.rules.lexicon, self.writer, self.min_corpus_chars)
         )
         name = named_after(F.lit(WEEKLY_FILE % self.report_date), BRIEFING_FILE)
         write_text_files(briefings, f"{self.home}/briefings", name, "text")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedbrief.functions.language import Detector, StopWords
+from feedbrief.functions.language import Detector, StopWords, has_hangul
 from feedbrief.functions.text import trimmed, words
 from feedbrief.operators.frames import with_computed
 from feedbrief.operators.joins import lookup
@@ -50,11 +50,16 @@ def latest_translations(translations: DataFrame) -> DataFrame:
 
 
 def with_english_body(labelled: DataFrame, translations: DataFrame) -> DataFrame:
-    """Add ``body_en``: an English summary itself, a Korean one's translation, and otherwise null."""
+    """Add ``body_en``: an English summary itself, a Korean one's translation, and otherwise null.
+
+    Only summaries with Hangul in them meet the translations. The split does not depend on ``lang``, so
+    Spark makes it first and each row's language is still detected once.
+    """
     known = latest_translations(translations).select(F.col("text").alias("summary"), "text_en")
-    lang = F.col("lang")
-    body_en = F.when(lang == "en", F.col("summary")).when(lang == "ko", F.col("text_en"))
-    return lookup(labelled, known, ["summary"]).withColumn("body_en", body_en).drop("text_en")
+    joined = lookup(labelled.where(has_hangul("summary")), known, ["summary"])
+    both = labelled.where(~has_hangul("summary")).unionByName(joined, allowMissingColumns=True)
+    body_en = F.when(F.col("lang") == "en", F.col("summary")).when(F.col("lang") == "ko", F.col("text_en"))
+    return both.withColumn("body_en", body_en).drop("text_en")
 
 
 def briefing_articles(

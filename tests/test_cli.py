@@ -5,6 +5,7 @@ import json
 import pytest
 
 from feedbrief.cli import main
+from feedbrief.models.inference import Model
 from feedbrief.schemas import ENTRIES, TRANSLATIONS
 from tests.odd_rows import ENGLISH, KOREAN
 from tests.support import at, files_below, write_files, write_rows
@@ -44,16 +45,49 @@ def test_stage_by_stage_equals_a_single_run(run, tmp_path):
     counts = run(f"run {inputs} --output @all --date 2024-01-15")
     assert counts == {"collect": 2, "report": 1, "analyse": 1, "insights": 1, "briefing": 1}
     for stage in ("daily", "weekly", "insights", "briefings"):
-        assert files_below(tmp_path / "all" / stage) == files_below(tmp_path / stage)
+        both = (files_below(root / stage).items() for root in (tmp_path, tmp_path / "all"))
+        by_stages, at_once = ({name.partition("/")[0]: text for name, text in files} for files in both)
+        assert at_once == by_stages
     assert run("import-files --folders @daily --output @imported --quarantine @unread") == {"rows": 2}
 
 
+def test_a_desks_daily_records_survive_a_collection(run, tmp_path):
+    write_files(
+        tmp_path, {"desk/daily_news_2024-01-10.csv": "Title\nmine\n", "desk/daily_news_2024-01-11.csv": "Link\nl\n"}
+    )
+    inputs = "--snapshots @landed --feeds @feeds.csv --keywords @keywords.csv"
+    run(f"collect {inputs} --store @store --quarantine @bad --desk @desk --keys link")
+    titles = {
+        name: [line.split(",")[2] for line in text.splitlines()]
+        for name, text in files_below(tmp_path / "desk").items()
+    }
+    assert titles == {
+        "daily_news_2024-01-10.csv": ["Title", "mine", "Worm found"], "daily_news_2024-01-11.csv": ["Title", ""]
+    }
+
+
+def test_the_briefing_command_translates_and_takes_the_thresholds(run, tmp_path, monkeypatch):
+    def echoing_service(url, name, key_variable=None, instruction=None):
+        return Model(str(instruction), lambda: lambda prompts: ["in English" if instruction else p for p in prompts])
+
+    monkeypatch.setattr("feedbrief.cli.hosted_chat_model", echoing_service)
+    write_files(tmp_path, {"weekly/week.csv": "Summary\n짧은 글\n"})
+    command = "briefing --folders @weekly --output @out --keywords @keywords.csv --chat url model --min-chars 3"
+    assert run(command) == {"too_short": 1, "folders_without_report": 0}
+    assert run(f"{command} --min-corpus-chars 10") == {"ok": 1, "folders_without_report": 0}
+    (request,) = files_below(tmp_path / "out").values()
+    assert all(
+        part in request for part in ("Body: in English", "positive and neutral", "lead sentence", "bullet points")
+    )
+
+
 def test_looking_after_a_store(run, tmp_path):
     entry = {"entry_id": 1, "collected_at": at("2024-01-10"), "feed_pos": 1, "entry_pos": 0, "feed_url": "u"}
     write_rows(tmp_path / "entries" / "0.parquet", ENTRIES, [entry | {"title_raw": "worm"}])
     inputs = "--entries @entries --keywords @keywords.csv --store @store"
     assert run(f"store-entries {inputs}") == {"days": ["2024-01-10"]}
     assert run(f"ingest {inputs} --checkpoint @checkpoint") == {"stored_rows": 1}
+    assert run("merge-files --entries @entries --keywords @keywords.csv --output @desk") == {"days": ["2024-01-10"]}
     assert run("report --store @store --reports @reports --date 2024-01-17") == {"rows": 1}
     assert run("validate --store @store --output @faults") == {"faults": 1}
     write_files(tmp_path, {"keywords.csv": "keyword\nbotnet\n"})

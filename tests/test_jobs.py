@@ -19,12 +19,14 @@ from feedbrief.plans.collection import CollectionRules
 from feedbrief.plans.insights import model_summarizer
 from feedbrief.plans.translation import model_translator
 from feedbrief.queries.dataset import Dataset
+from feedbrief.sources.feeds import scan_snapshots
 from feedbrief.sources.folders import scan_folders
 from tests.odd_rows import ENGLISH, HEADER, KOREAN
 from tests.support import Stopped, assert_same_rows, at, column, files_below, frame, rows_of, write_files
 
 DETECTOR = StopWords.built_in().detect_language
 END = "\n\n--- End of Overall Insights ---"
+FIRST_PART = "rows-000000000001.csv"
 INSIGHT_HEADER = "\ufefftitle,summary,ai_insight,url,source\r\n"
 
 
@@ -69,7 +71,7 @@ def test_collecting_again_changes_nothing(spark, odd, tmp_path, caplog):
         return stored, rows_of(spark.read.parquet(quarantine), "snapshot_id"), files_below(tmp_path / "daily")
 
     stored, rejected, files = state_after_a_run()
-    assert files.keys() == {f"daily_news_{row['collection_date']}.csv" for row in stored}
+    assert files.keys() == {f"daily_news_{row['collection_date']}.csv/{FIRST_PART}" for row in stored}
     assert all(text.startswith(f"\ufeff{HEADER}\r\n") for text in files.values())
     assert all(row["reason"] is not None for row in rejected)
     assert all(row["payload"] for row in rejected if row["status"] == "malformed")
@@ -77,6 +79,103 @@ def test_collecting_again_changes_nothing(spark, odd, tmp_path, caplog):
     assert state_after_a_run() == (stored, rejected, files)
 
 
+class Collector:
+    """A landing area with one feed, and the daily collection on it."""
+
+    def __init__(self, spark, home):
+        self.spark, self.home, self.store = spark, home, str(home / "store")
+
+    def land(self, moment: str, *titles: str) -> None:
+        items = "".join(f"<item><title>{title}</title></item>" for title in titles)
+        path = f"landed/run={int(at(moment).timestamp())}/feed_pos=1/a.xml"
+        write_files(self.home, {path: f"<rss><channel>{items}</channel></rss>"})
+
+    def run(self, listing=None, **options):
+        snapshots = listing or scan_snapshots(self.spark, str(self.home / "landed"))
+        feeds, rules = frame(self.spark, schemas.FEEDS, [(1, "u")]), CollectionRules(Lexicon(["worm"]))
+        folders = str(self.home / "quarantine"), str(self.home / "daily")
+        return [day.day for day in collect.collect_snapshots(snapshots, feeds, self.store, rules, *folders, **options)]
+
+    def written(self) -> set:
+        files = [*self.home.glob("store/collection_date=*/*"), *self.home.glob("daily/*/*")]
+        return {(file, file.stat().st_mtime_ns) for file in files}
+
+    def receipts(self) -> list[tuple]:
+        receipts = collect.collection_receipts(self.spark, self.store).read()
+        return sorted(receipts.select("run_no", "status", "n_entries", "n_added").collect())
+
+
+def test_a_collection_opens_only_new_snapshots_and_writes_only_days_that_gain(spark, tmp_path):
+    collector = Collector(spark, tmp_path)
+    collector.land("2024-01-01", "worm A")
+    collector.land("2024-01-02", "worm B", "weather")
+    assert collector.run(until=date(2024, 1, 1)) == [1]
+    assert collector.run() == [2]
+    before, handled = collector.written(), list(tmp_path.glob("landed/*/*/*"))
+    assert collector.run() == [] and collector.written() == before
+
+    collector.land("2024-01-01T01:00", "worm A")
+    collector.land("2024-01-02T01:00", "worm B", "worm C")
+    listing = scan_snapshots(spark, str(tmp_path / "landed"))
+    for file in handled:
+        file.unlink()
+    assert collector.run(listing) == [2]
+    assert all("2024-01-02" in file.parent.name for file, _ in before ^ collector.written())
+    assert collector.receipts() == [(1, "ok", 1, 1), (2, "ok", 2, 1), (4, "ok", 1, 0), (4, "ok", 2, 1)]
+
+
+def test_a_collection_that_stops_before_its_export_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    collector = Collector(spark, tmp_path)
+    collector.land("2024-01-01", "worm A")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(collect, "export_daily_files", stop)
+        collector.run()
+    assert collector.run() == [1] and collector.receipts() == [(1, "ok", 1, 1)]
+    assert column(spark.read.parquet(collector.store), "title") == ["worm A"]
+    assert "".join(files_below(tmp_path / "daily").values()).count("worm A") == 1
+
+
+def test_a_misnamed_snapshot_is_quarantined(spark, tmp_path):
+    write_files(tmp_path, {"landed/run=1704067200000/feed_pos=1/a.xml": "<rss/>"})
+    assert Collector(spark, tmp_path).run() == []
+    (rejected,) = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert (rejected.status, rejected.payload) == ("misplaced", b"<rss/>") and "run=1704067200000" in rejected.reason
+
+
+def test_merging_keeps_a_desks_records_and_never_overwrites_an_unreadable_file(spark, tmp_path):
+    untouched = {"daily_news_2024-01-02.csv": 'Title\n"cut off', "daily_news_2024-01-03.csv": "Title\nx\nx\n"}
+    desk = write_files(tmp_path, untouched | {"daily_news_2024-01-01.csv": "Summary,Title\n NA ,old\nrepeat,old\n,z\n"})
+    batch = articles(spark, (1, "new"), (1, "old"), (2, "has to wait"), (4, "first"))
+    for _ in range(2):
+        assert collect.merge_daily_files(batch, desk) == [date(2024, 1, 1), date(2024, 1, 4)]
+        assert files_below(tmp_path) == untouched | {
+            "daily_news_2024-01-01.csv": f"\ufeff{HEADER}\r\n,,old,, NA ,\r\n,,z,,,\r\n2024-01-01,09:00:00,new,,,\r\n",
+            "daily_news_2024-01-04.csv": f"\ufeff{HEADER}\r\n2024-01-04,09:00:00,first,,,\r\n",
+        }
+    assert column(spark.read.parquet(f"{desk}/{collect.UNREADABLE_DAYS}"), "file_date") == [date(2024, 1, 2)]
+
+
+def test_a_report_whose_window_has_become_empty_loses_its_rows(spark, tmp_path):
+    table, export = str(tmp_path / "reports"), tmp_path / "csv"
+    before, after = articles(spark, (1, "a"), (4, "withdrawn"), (8, "c")), articles(spark, (1, "a"), (8, "c"))
+    report.backfill_reports(before, table, report_days=1)
+    assert column(report.backfill_reports(after, table, report_days=1), "title") == ["a", "a", "c"]
+    for stored, n_rows in [(before, 1), (after, 0)]:
+        assert report.publish_weekly_report(stored, table, date(2024, 1, 4), 1, str(export)).count() == n_rows
+    assert list(files_below(export).values()) == [f"\ufeff{HEADER}\r\n"]
+
+
+def test_a_file_that_now_holds_only_a_header_loses_its_imported_rows(spark, tmp_path):
+    paths = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    for content, titles in [("Title\ngone\n", ["gone", "stays"]), ("Title\n", ["stays"])]:
+        contents = {"a/daily_news_2024-01-01.csv": content, "b/daily_news_2024-01-02.csv": "Title\nstays\n"}
+        files = scan_folders(spark, write_files(tmp_path / "in", contents))
+        assert column(maintain.import_daily_files(files, *paths), "title") == titles
+
+
 def test_a_weekly_report_replaces_only_its_own_date(spark, tmp_path):
     table, export = str(tmp_path / "reports"), str(tmp_path / "csv")
     before = articles(spark, (2, "too early"), (3, "first day"), (10, "last day"), (11, "too late"))
@@ -85,8 +184,10 @@ def test_a_weekly_report_replaces_only_its_own_date(spark, tmp_path):
     titles = column(spark.read.parquet(table), "title", "report_date", "article_no")
     assert titles == ["corrected", "last day", "first day"]
     assert files_below(tmp_path / "csv") == {
-        "weekly_security_report_2024-01-02.csv": f"\ufeff{HEADER}\r\n2024-01-02,09:00:00,corrected,,,\r\n",
-        "weekly_security_report_2024-01-10.csv": (
+        f"weekly_security_report_2024-01-02.csv/{FIRST_PART}": (
+            f"\ufeff{HEADER}\r\n2024-01-02,09:00:00,corrected,,,\r\n"
+        ),
+        f"weekly_security_report_2024-01-10.csv/{FIRST_PART}": (
             f"\ufeff{HEADER}\r\n2024-01-10,09:00:00,last day,,,\r\n2024-01-03,09:00:00,first day,,,\r\n"
         ),
     }
@@ -223,13 +324,13 @@ def test_a_stopped_weekly_run_goes_on_where_it_stopped(spark, odd, tmp_path):
         "briefing": 1,
     }
     assert [name for stage in ("weekly", "insights", "briefings") for name in files_below(tmp_path / stage)] == [
-        "weekly_security_report_2024-03-26.csv",
+        f"weekly_security_report_2024-03-26.csv/{FIRST_PART}",
         "ai_insight_summary_weekly_security_report_2024-03-26_en_only.csv",
         "ai_overall_insights_weekly_security_report_2024-03-26.txt",
     ]
 
 
-def test_a_weekly_run_translates_on_the_way_and_retries_a_failed_briefing(spark, tmp_path):
+def test_a_weekly_run_retries_a_failed_translation_and_a_failed_briefing(spark, tmp_path):
     title = "봇넷" * 40
     feed = f"<rss><channel><item><title>{title}</title><description>{KOREAN}</description></item></channel></rss>"
     job = WeeklyRun(
@@ -242,9 +343,33 @@ def test_a_weekly_run_translates_on_the_way_and_retries_a_failed_briefing(spark,
         DETECTOR,
         translator=model_translator(failing_on("never", "unused"), str(tmp_path / "log")),
     )
+    replace(job, translator=None).run()
+    replace(job, translator=model_translator(failing_on(KOREAN, "quota spent"), str(tmp_path / "log"))).run()
+    assert "Too little content" in "".join(files_below(tmp_path / "home" / "briefings").values())
     out_of_quota = ModelWriter(failing_on("Title", "quota spent"), str(tmp_path / "log"))
     assert replace(job, writer=out_of_quota).run()["translate"] == 1
     assert job.analysed_report().select("title", "body_en").collect() == [(title, " fine ")]
     assert "quota spent" in "".join(files_below(tmp_path / "home" / "briefings").values())
     job.run()
     assert "1. 봇넷" in "".join(files_below(tmp_path / "home" / "briefings").values())
+
+
+def test_a_briefing_desk_rewrites_only_what_gained_articles_or_failed(spark, tmp_path):
+    summaries = [(1, "done", ENGLISH), (2, "waits", KOREAN), (2, "t", ENGLISH), (3, "bad", ENGLISH), (4, "t", "short")]
+    fields = ("article_no", "report_id", "title", "summary")
+    rows = frame(spark, schemas.REPORT_ROWS, [dict(zip(fields, (no, *row))) for no, row in enumerate(summaries)])
+    folder, log = tmp_path / "out", str(tmp_path / "log")
+
+    def run(untranslatable: str, unwritable: str) -> list[tuple]:
+        translator = model_translator(failing_on(untranslatable, "busy"), log)
+        desk = analyse.BriefingDesk(
+            str(folder), DETECTOR, Lexicon([]), translator, ModelWriter(failing_on(unwritable, "no"), log)
+        )
+        return desk.run(rows).orderBy("report_id").select("n_translated", "n_waiting", "status", "written").collect()
+
+    assert run(KOREAN, "Title: bad") == [
+        (0, 0, "ok", True), (0, 1, "ok", True), (0, 0, "failed", True), (0, 0, "too_short", True)
+    ]
+    write_files(folder, {"ai_overall_insights_1.txt": "edited by hand"})
+    assert run("@", "@") == [(0, 0, "ok", False), (1, 0, "ok", True), (0, 0, "ok", True), (0, 0, "too_short", False)]
+    assert files_below(folder)["ai_overall_insights_1.txt"] == "edited by hand"

@@ -2,13 +2,14 @@
 
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from feedbrief.jobs.collect import daily_store
 from feedbrief.jobs.maintain import load_store
 from feedbrief.operators.joins import broadcast_if_small, lookup
-from feedbrief.plans import collection, reports, store
+from feedbrief.plans import analysis, collection, reports, snapshots, store
 from feedbrief.queries.dataset import Dataset
 
 
@@ -31,8 +32,33 @@ def test_collection_cleans_and_matches_once_and_shuffles_once_in_the_jvm(spark,
     assert "Python" not in plan
 
 
-def test_languages_are_detected_once(spark, sample, plan_of):
-    assert plan_of(Dataset(spark, sample).briefing_articles()).count("least(") == 1
+def test_each_summarys_language_is_detected_once(spark, sample):
+    n_detected = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counting(texts: pa.Array) -> pa.Array:
+        n_detected.add(len(texts))
+        return pa.repeat("en", len(texts))
+
+    data = Dataset(spark, sample)
+    analysis.briefing_articles(data["report_rows"], counting, data["translations"]).toArrow()
+    assert n_detected.value == data["report_rows"].count()
+
+
+def test_english_bodies_do_not_cross_the_exchange_of_the_translation_join(spark, sample, many_tasks):
+    data = Dataset(spark, sample)
+    articles = analysis.briefing_articles(data["report_rows"], data.detector(), data["translations"])
+    branches = articles._jdf.queryExecution().executedPlan().initialPlan().children()
+    without_hangul, with_hangul = (branches.apply(place).toString() for place in range(2))
+    assert "Exchange" not in without_hangul and "NOT RLIKE" in without_hangul
+    assert "SortMergeJoin" in with_hangul and "Filter RLIKE" in with_hangul
+
+
+def test_payloads_that_were_delivered_once_are_not_shuffled(spark, sample, many_tasks):
+    data = Dataset(spark, sample)
+    each_once = snapshots.registered_snapshots(data["feed_payloads"], data["feeds"])
+    delivered_once, redelivered, _ = each_once._jdf.queryExecution().executedPlan().toString().split("FileScan")
+    assert "hashpartitioning" not in delivered_once and "LeftSemi" in redelivered
 
 
 def test_copies_of_a_story_are_thinned_out_before_the_shuffle(spark, sample, plan_of):
