@@ -11,20 +11,19 @@ from feedbrief.functions.times import local_date
 from feedbrief.jobs.collect import daily_store
 from feedbrief.operators.frames import union_all
 from feedbrief.operators.joins import lookup
-from feedbrief.operators.ranking import keep_first
-from feedbrief.plans.collection import CollectionRules, merge_keeping_earliest, qualifying_articles
+from feedbrief.plans.collection import CollectionRules, earlier_than_stored, qualifying_articles
 from feedbrief.plans.feed_monitoring import fetch_outcomes
 from feedbrief.plans.snapshots import feed_entries, parse_snapshots, registered_snapshots, rejected_snapshots
 from feedbrief.schemas import DATE, INSTANT, LONG, PARSED_ENTRIES, QUARANTINE, STORY, TEXT, schema_of
 from feedbrief.settings import TIME_ZONE
 from feedbrief.sinks.table import PartitionedTable
 from feedbrief.streaming.runner import BatchLog, first_deliveries, for_each_batch
-from feedbrief.workspace import cached
+from feedbrief.workspace import cached, materialize
 
 _ALERTS = schema_of(title=TEXT, link=TEXT, entry_id=LONG, source=TEXT, collected_at=INSTANT)
 _RECEIPTS = schema_of(snapshot_id=LONG, collection_date=DATE, feed_pos=LONG, status=TEXT)
 _FETCH = schema_of(collected_at=INSTANT, snapshot_id=LONG, error=TEXT)
-_FAILURES = schema_of(feed_pos=LONG, fetch=_FETCH)
+_FAILURES = schema_of(feed_pos=LONG, fetch=_FETCH, day=DATE)
 _STATUS = schema_of(
     feed_pos=LONG,
     n_fetches=LONG,
@@ -38,9 +37,23 @@ _STATUS = schema_of(
 
 
 def ingest_entries(entries: DataFrame, store_path: str, rules: CollectionRules) -> DataStreamWriter:
-    """Keep the daily store current. Its day partitions are the only state, and a batch rewrites its own."""
+    """Keep the daily store current. Its day partitions are the only state.
+
+    A batch reads the keys of its own days and appends the stories that they lack. A day is rewritten only
+    if a late row displaces one that is stored.
+    """
     store = daily_store(entries.sparkSession, store_path)
-    return for_each_batch(qualifying_articles(entries, rules), lambda new, _: store.merge(new, merge_keeping_earliest))
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        winners = materialize(earlier_than_stored(batch, store.read(store.partitions_of(batch)), rules.daily_key))
+        upset = dict(winners.groupBy("collection_date").agg(F.bool_or("displaces")).collect())
+        in_upset_day = F.col("collection_date").isin([day for day in upset if upset[day]])
+        if any(upset.values()):
+            store.upsert(winners.where(in_upset_day), rules.daily_key)
+        if not all(upset.values()):
+            store.add(winners.where(~in_upset_day))
+
+    return for_each_batch(qualifying_articles(entries, rules), apply)
 
 
 def alert_log(spark: SparkSession, path: str) -> BatchLog:
@@ -104,7 +117,7 @@ class FeedStatus:
     """Each feed's last good fetch and current failure streak, kept below ``home``.
 
     Counts are added batch by batch. A late good fetch can cut a streak anywhere, so failed fetches,
-    and only those, are also kept one by one.
+    and only those, are also logged by day. That log is read only then, and only from that day on.
     """
 
     spark: SparkSession
@@ -133,27 +146,31 @@ class FeedStatus:
 
     def _apply(self, fetches: DataFrame, batch_id: int) -> None:
         fetches = fetches.withColumn("fetch", F.struct(*_FETCH.names))
-        failures = BatchLog(self.spark, f"{self.home}/failures", _FAILURES)
-        failures.record(batch_id, fetches.where("failed"))
+        failed = fetches.where("failed").select("feed_pos", "fetch")
+        log = PartitionedTable(self.spark, f"{self.home}/failures", _FAILURES, "day")
+        log.add(failed.withColumn("day", local_date("fetch.collected_at", "UTC")))
 
         def updated(stored: DataFrame, added: DataFrame) -> DataFrame:
             # A feed's row remembers the last batch that it took in, so a replay adds nothing.
-            both = union_all(stored.withColumn("new", F.lit(False)), added.withColumn("new", F.lit(True)))
-            totals = (
-                keep_first(both.repartition("feed_pos"), ["feed_pos", "batch_id"], ["new"])
-                .groupBy("feed_pos", "bucket")
-                .agg(
-                    *(F.sum(name).alias(name) for name in ("n_fetches", "n_failed")),
-                    *(F.max(name).alias(name) for name in ("last_fetch", "last_good", "batch_id")),
-                )
+            added = added.join(stored.where(F.col("batch_id") == batch_id), "feed_pos", "left_anti")
+            both = union_all(stored.withColumn("before", F.struct("last_good", "last_fetch", "failure_streak")), added)
+            totals = both.groupBy("feed_pos", "bucket").agg(
+                *(F.sum(name).alias(name) for name in ("n_fetches", "n_failed")),
+                *(F.max(name).alias(name) for name in ("last_fetch", "last_good", "batch_id", "before")),
             )
+            totals = materialize(totals.withColumn("goes_on", F.equal_null("last_good", "before.last_good")))
+            cut = totals.where("NOT goes_on AND last_good < before.last_fetch")
+            since = cut.agg(local_date(F.min("last_good.collected_at"), "UTC")).first()[0]
+            logged = log.read([day for day in log.partitions() if day >= since] if since else []).drop("day")
+            counted = union_all(failed, lookup(logged, cut, ["feed_pos"], "left_semi")).distinct()
             streaks = (
-                lookup(failures.read(), totals.select("feed_pos", "last_good"), ["feed_pos"], "inner")
+                lookup(counted, totals.join(added, "feed_pos", "left_semi"), ["feed_pos"], "inner")
                 .where(F.isnull("last_good") | (F.col("fetch") > F.col("last_good")))
                 .groupBy("feed_pos")
-                .agg(F.count("*").alias("failure_streak"))
+                .count()
             )
-            return totals.join(streaks, "feed_pos", "left").fillna(0, ["failure_streak"])
+            streak = F.expr("coalesce(count, 0) + coalesce(if(goes_on, before.failure_streak, 0), 0)")
+            return totals.join(streaks, "feed_pos", "left").withColumn("failure_streak", streak)
 
         per_feed = fetches.groupBy("feed_pos").agg(
             F.count("*").alias("n_fetches"),

@@ -6,37 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedbrief.functions.columns import digest, hash_bucket
+from feedbrief.functions.columns import digest
 from feedbrief.functions.language import is_korean
 from feedbrief.functions.outcomes import rate_limited
-from feedbrief.operators.frames import conform, union_all
-from feedbrief.operators.joins import lookup
+from feedbrief.functions.times import local_date
+from feedbrief.operators.frames import union_all
+from feedbrief.operators.joins import broadcast_if_small, lookup
 from feedbrief.operators.ranking import keep_first
 from feedbrief.plans.analysis import articles_in, is_usable_translation, latest_translations
 from feedbrief.plans.model_log import EPISODE_GAP_MINUTES, quota_episodes
-from feedbrief.schemas import BYTES, INSTANT, LONG, MODEL_CALLS, TEXT, TRANSLATIONS, columns_of, schema_of
+from feedbrief.schemas import BYTES, DATE, INSTANT, LONG, MODEL_CALLS, TEXT, TRANSLATIONS, columns_of, schema_of
 from feedbrief.sinks.table import PartitionedTable
-from feedbrief.streaming.runner import BatchLog, for_each_batch
-from feedbrief.workspace import cached
+from feedbrief.streaming.runner import KeyedLog, for_each_batch
+from feedbrief.workspace import materialize
 
-_ATTEMPT_IDS = schema_of(text_key=BYTES, translation_id=LONG, run_no=LONG)
-_MEMORY = schema_of(text=TEXT, text_en=TEXT, translated_at=INSTANT, translation_id=LONG, n_attempts=LONG, bucket=LONG)
-_MATCHES = schema_of(report_id=LONG, article_no=LONG, text_key=BYTES, translation_id=LONG, body_en=TEXT, bucket=LONG)
-_LIMITED_CALLS = columns_of(MODEL_CALLS, "call_id", "called_at", "task", "report_id")
-_EPISODES = schema_of(task=TEXT, first_at=INSTANT, last_at=INSTANT, n_calls=LONG, n_reports=LONG, bucket=LONG)
+_ATTEMPTS = schema_of(TRANSLATIONS, text_key=BYTES)
+_MATCHES = schema_of(
+    report_id=LONG, article_no=LONG, text_key=BYTES, translated_at=INSTANT, translation_id=LONG, text_en=TEXT
+)
+_LIMITED_CALLS = schema_of(columns_of(MODEL_CALLS, "call_id", "called_at", "task", "report_id"), day=DATE)
+_EPISODES = schema_of(task=TEXT, first_at=INSTANT, last_at=INSTANT, n_calls=LONG, n_reports=LONG, day=DATE)
 
 
 @dataclass(frozen=True)
 class TranslationMemory:
     """The latest good translation of every text, and its number of attempts, kept below ``home``.
 
-    Attempts are counted from a ledger of their ids rather than added up, so the log may be cut into
-    batches anywhere, and batches may overlap or come twice.
+    A batch is only appended, and readers merge each text's rows. Attempts are counted by their ids rather
+    than added up, so the log may be cut into batches anywhere, and batches may overlap or come twice.
     """
 
     spark: SparkSession
     home: str
-    buckets: int = 8
+    buckets: int = 32
 
     def follow(self, translations: DataFrame) -> DataStreamWriter:
         """Apply each batch of a stream of the translator's log."""
@@ -44,32 +46,27 @@ class TranslationMemory:
 
     def apply(self, batch: DataFrame) -> None:
         """Upsert one batch of the translator's log. A later failure never replaces a good translation."""
-        attempts = batch.where(F.isnotnull("text")).withColumn("text_key", digest("text"))
-        ledger = PartitionedTable(self.spark, f"{self.home}/attempt_ids", _ATTEMPT_IDS, "run_no")
-        ids = attempts.select("text_key", "translation_id").distinct()
-        ledger.append(ids.join(ledger.read(), "translation_id", "left_anti"))
-        counts = ledger.read().groupBy("text_key").agg(F.count("*").alias("n_attempts"))
-
-        def best_of(stored: DataFrame, new: DataFrame) -> DataFrame:
-            latest = [F.desc_nulls_last("translated_at"), F.desc("translation_id")]
-            winners = keep_first(union_all(stored.drop("n_attempts"), new), ["text"], latest)
-            return winners.withColumn("text_key", digest("text")).join(counts, "text_key")
-
-        usable = is_usable_translation()
-        offers = attempts.select(
-            "text",
-            *(F.when(usable, F.col(name)).alias(name) for name in ("text_en", "translated_at", "translation_id")),
-            hash_bucket("text", self.buckets).alias("bucket"),
-        )
-        self._table.merge(offers, best_of)
+        self._attempts.add(batch.where(F.isnotnull("text")).withColumn("text_key", digest("text")))
 
     def read(self) -> DataFrame:
         """One row per text. Its translation is null while no attempt has been usable."""
-        return self._table.read().drop("bucket")
+        attempts, usable = self._attempts.read(), is_usable_translation()
+        counts = attempts.groupBy("text_key").agg(F.count_distinct("translation_id").alias("n_attempts"))
+        outcome = (F.when(usable, F.col(name)).alias(name) for name in ("text_en", "translated_at", "translation_id"))
+        return _best_attempts(attempts).join(counts, "text_key").select("text", *outcome, "n_attempts")
 
     @property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.home}/memory", _MEMORY, "bucket")
+    def _attempts(self) -> KeyedLog:
+        def winners_and_other_ids(attempts: DataFrame) -> DataFrame:
+            best, key = _best_attempts(attempts), ["text_key", "translation_id"]
+            return union_all(best, attempts.select(*key).distinct().join(best, key, "left_anti"))
+
+        return KeyedLog(self.spark, f"{self.home}/memory", _ATTEMPTS, "text_key", self.buckets, winners_and_other_ids)
+
+
+def _best_attempts(attempts: DataFrame) -> DataFrame:
+    order = [is_usable_translation().desc(), F.desc_nulls_last("translated_at"), F.desc("translation_id")]
+    return keep_first(attempts.where(F.isnotnull("text")), ["text_key"], order)
 
 
 @dataclass(frozen=True)
@@ -77,84 +74,90 @@ class TranslationMatches:
     """Every Korean report article with its latest translation, or as still waiting, kept below ``home``.
 
     A stream-to-stream join would pair every copy of a text with every attempt and could never take a
-    match back. Both sides are kept as tables instead, and a batch re-matches only what it touches.
+    match back. Both sides are kept by text instead. A batch looks into the other side's buckets of its own
+    texts and appends the matches that it changes; a later translation supersedes an earlier match.
     """
 
     spark: SparkSession
     home: str
-    buckets: int = 8
+    buckets: int = 32
 
     def follow(self, report_rows: DataFrame, translations: DataFrame) -> DataStreamWriter:
         """Follow both streams in one query, so that the tables have a single writer."""
         korean = articles_in("ko", report_rows, lambda text: F.when(is_korean(text), "ko"))
         articles = korean.select("report_id", "article_no", digest("summary").alias("text_key"))
         usable = translations.where(is_usable_translation() & F.isnotnull("text"))
-        return for_each_batch(union_all(articles, usable.withColumn("text_key", digest("text"))), self._apply)
+        both = union_all(articles, usable.withColumn("text_key", digest("text")))
+        return for_each_batch(both, lambda arrivals, _: self._apply(arrivals))
 
     def read(self) -> DataFrame:
         """Every Korean article seen so far, with its ``state``."""
         state = F.when(F.isnull("translation_id"), "waiting").otherwise("translated").alias("state")
-        return self._table.read().select("report_id", "article_no", state, "translation_id", "body_en")
+        current = _current_matches(self._matches.read())
+        return current.select("report_id", "article_no", state, "translation_id", F.col("text_en").alias("body_en"))
 
     @property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.home}/matches", _MATCHES, "bucket")
-
-    def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        log = BatchLog(self.spark, f"{self.home}/translations", schema_of(TRANSLATIONS, text_key=BYTES))
-        translated = arrivals.where(F.isnull("report_id"))
-        log.record(batch_id, translated)
-
-        affected = lookup(self._table.read(), translated.select("text_key").distinct(), ["text_key"], "left_semi")
-        touched = union_all(affected, arrivals.where(F.isnotnull("report_id")))
-        articles = touched.select("report_id", "article_no", "text_key").distinct()
-        offered = lookup(log.read(), touched.select("text_key").distinct(), ["text_key"], "left_semi")
-        matches = lookup(articles, latest_translations(offered), ["text_key"]).withColumns(
-            {"body_en": F.col("text_en"), "bucket": hash_bucket("report_id", self.buckets)}
+    def _matches(self) -> KeyedLog:
+        return KeyedLog(self.spark, f"{self.home}/matches", _MATCHES, "text_key", self.buckets, _current_matches)
+
+    def _apply(self, arrivals: DataFrame) -> None:
+        log = KeyedLog(
+            self.spark, f"{self.home}/translations", _ATTEMPTS, "text_key", self.buckets, latest_translations
         )
-        with cached(conform(matches, _MATCHES)) as changed:
-            self._table.upsert(changed, ["report_id", "article_no"])
+        article = ["report_id", "article_no", "text_key"]
+        translated = arrivals.where(F.isnull("report_id")).select(*_ATTEMPTS.names)
+        articles = arrivals.where(F.isnotnull("report_id")).select(*article)
+        log.add(translated)
+        new = lookup(articles, latest_translations(log.rows_for(articles)), ["text_key"])
+        earlier = self._matches.rows_for(translated).select(*article).distinct()
+        rematched = lookup(earlier, latest_translations(translated), ["text_key"], "inner")
+        self._matches.add(materialize(union_all(new, rematched).select(*_MATCHES.names)))
+
+
+def _current_matches(matches: DataFrame) -> DataFrame:
+    latest = [F.desc_nulls_last("translated_at"), F.desc("translation_id")]
+    return keep_first(matches, ["report_id", "article_no"], latest)
 
 
 @dataclass(frozen=True)
 class QuotaEpisodes:
-    """The episodes in which a model's quota had run out, kept below ``home``."""
+    """The episodes in which a model's quota had run out, kept below ``home`` by the day on which they end."""
 
     spark: SparkSession
     home: str
     gap_minutes: int = EPISODE_GAP_MINUTES
-    buckets: int = 4
 
     def follow(self, calls: DataFrame) -> DataStreamWriter:
-        """Rebuild the episodes around each batch's calls. A log of the rate-limited calls is the only state."""
-        return for_each_batch(calls.where(rate_limited()).select(*_LIMITED_CALLS.names), self._apply)
+        """Rebuild the episodes around each batch's calls, from those days of a log of the rate-limited calls."""
+        limited = calls.where(rate_limited()).withColumn("day", local_date("called_at", "UTC"))
+        return for_each_batch(limited.select(*_LIMITED_CALLS.names), lambda batch, _: self._apply(batch))
 
     def read(self) -> DataFrame:
         """The episodes so far; the last one of a task may still go on."""
-        return self._table.read().drop("bucket")
+        return self._table.read().drop("day")
 
     @property
     def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.home}/episodes", _EPISODES, "bucket")
+        return PartitionedTable(self.spark, f"{self.home}/episodes", _EPISODES, "day")
 
-    def _apply(self, calls: DataFrame, batch_id: int) -> None:
-        log = BatchLog(self.spark, f"{self.home}/calls", _LIMITED_CALLS)
-        log.record(batch_id, calls)
-        earliest, latest = calls.agg(F.unix_micros(F.min("called_at")), F.unix_micros(F.max("called_at"))).first()
-        if earliest is None:
+    def _apply(self, calls: DataFrame) -> None:
+        gap = F.make_dt_interval(mins=F.lit(self.gap_minutes))
+        start, end = F.min("called_at") - gap, F.max("called_at") + gap
+        start, end, first_day = calls.agg(F.unix_micros(start), F.unix_micros(end), local_date(start, "UTC")).first()
+        if start is None:
             return
+        # Calls are counted by id, so a replayed batch may stand in the log twice.
+        log = PartitionedTable(self.spark, f"{self.home}/calls", _LIMITED_CALLS, "day")
+        log.add(calls)
 
         # The batch can only extend or join up the stored episodes that reach into its time span.
-        gap = F.make_dt_interval(mins=F.lit(self.gap_minutes))
-        start, end = F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest))
-        in_reach = (F.col("last_at") > start - gap) & (F.col("first_at") < end + gap)
-        new_spans = calls.select("task", start.alias("first_at"), end.alias("last_at"))
-        spans = (
-            union_all(self._table.read().where(in_reach), new_spans)
-            .groupBy("task")
-            .agg(F.min("first_at").alias("span_start"), F.max("last_at").alias("span_end"))
-        )
-        in_span = F.col("called_at").between(F.col("span_start"), F.col("span_end"))
-        rebuilt = quota_episodes(lookup(log.read(), spans, ["task"], "inner").where(in_span), self.gap_minutes)
-        with cached(rebuilt.withColumn("bucket", hash_bucket("task", self.buckets))) as changed:
-            self._table.merge(changed, lambda stored, new: union_all(stored.where(~in_reach), new))
+        in_reach = (F.unix_micros("last_at") > start) & (F.unix_micros("first_at") < end)
+        reached = self._table.read([day for day in self._table.partitions() if day >= first_day]).where(in_reach)
+        new = calls.select("task", F.col("called_at").alias("first_at"), F.col("called_at").alias("last_at"))
+        extremes = F.min("first_at").alias("low"), F.max("last_at").alias("high")
+        spans = broadcast_if_small(union_all(reached, new).groupBy("task").agg(*extremes))
+        low, high = spans.agg(local_date(F.min("low"), "UTC"), local_date(F.max("high"), "UTC")).first()
+        days = [day for day in log.partitions() if low <= day <= high]
+        in_spans = log.read(days).join(spans, "task").where("called_at BETWEEN low AND high")
+        rebuilt = quota_episodes(in_spans, self.gap_minutes).withColumn("day", local_date("last_at", "UTC"))
+        self._table.rewrite(days, lambda stored: union_all(stored.where(~in_reach), rebuilt))

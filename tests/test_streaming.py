@@ -2,6 +2,7 @@
 
 import random
 import uuid
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -10,13 +11,15 @@ import pytest
 from feedbrief.functions.keywords import Lexicon
 from feedbrief.jobs.collect import daily_store
 from feedbrief.jobs.report import report_table
+from feedbrief.plans.collection import CollectionRules
 from feedbrief.queries import collection, streams
 from feedbrief.queries.dataset import TABLES, Dataset
+from feedbrief.schemas import LONG, schema_of
 from feedbrief.sources.tables import stream_table
 from feedbrief.streaming.articles import HeadlineBoard, KeywordWindows, refresh_reports
 from feedbrief.streaming.ingest import FeedStatus, SnapshotIntake, ingest_entries, new_story_alerts
 from feedbrief.streaming.logs import QuotaEpisodes, TranslationMatches, TranslationMemory
-from feedbrief.streaming.runner import run_available
+from feedbrief.streaming.runner import KeyedLog, run_available
 from tests import brute_force as plain
 from tests.odd_rows import KOREAN
 from tests.support import assert_same_rows, at, column, frame, run_sql, table_rows, write_rows
@@ -59,6 +62,19 @@ def assert_matches_sql(result, folder: str, statement: str) -> None:
     assert_same_rows(result.select(*expected.column_names), expected.to_pylist())
 
 
+@contextmanager
+def unreadable(files):
+    """Deliberately corrupt Parquet files for a while, so that a job fails if it opens or replaces any."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"not Parquet")
+    yield
+    for file, content in contents.items():
+        assert file.read_bytes() == b"not Parquet"
+        file.write_bytes(content)
+
+
 def test_daily_ingest(spark, odd, landing):
     job = ingest_entries(landing.stream("feed_entries"), landing.home, Dataset(spark, odd).rules())
     landing.deliver_roughly(job, odd, "feed_entries")
@@ -161,3 +177,76 @@ def test_a_late_call_joins_two_episodes_and_leaves_the_others(spark, landing):
     assert column(episodes.read(), "n_calls", "first_at") == [1, 3, 2, 1]
     landing.deliver(job, model_calls=calls(35))
     assert column(episodes.read(), "n_calls", "first_at") == [1, 6, 1]
+
+
+def test_new_stories_are_appended_and_only_a_displacing_row_rewrites_its_day(spark, landing):
+    def entry(entry_id: int, moment: str, title: str) -> dict:
+        return {"entry_id": entry_id, "collected_at": at(moment), "feed_pos": 1, "entry_pos": 0, "title_raw": title}
+
+    job = ingest_entries(landing.stream("feed_entries"), landing.home, CollectionRules(Lexicon(["worm"])))
+    landing.deliver(job, feed_entries=[entry(1, "2024-01-01", "worm A"), entry(2, "2024-01-02T05:00", "worm B")])
+    (first_day,), (second_day,) = (list(day.glob("*.parquet")) for day in sorted(Path(landing.home).glob("coll*")))
+    with unreadable([first_day]):
+        landing.deliver(job, feed_entries=[entry(3, "2024-01-02T06:00", "worm B"), entry(4, "2024-01-02", "worm C")])
+        assert second_day.exists()
+        landing.deliver(job, feed_entries=[entry(5, "2024-01-02T04:00", "worm B")])
+    assert column(daily_store(spark, landing.home).read(), "entry_id", "title") == [1, 5, 4]
+
+
+def test_a_small_batch_opens_nothing_of_the_translation_memory(spark, tmp_path):
+    def attempts(*ids: int):
+        return frame(
+            spark, TABLES["translations"], [(no, at("2024-01-01"), f"t{no % 500}", f"e{no}", None) for no in ids]
+        )
+
+    memory = TranslationMemory(spark, str(tmp_path))
+    memory.apply(attempts(*range(500)))
+    with unreadable(tmp_path.rglob("*.parquet")):
+        memory.apply(attempts(507))
+    assert memory.read().where("text = 't7'").select("text_en", "n_attempts").collect() == [("e507", 2)]
+
+
+def test_a_keyed_log_opens_only_the_wanted_buckets_and_folds_crowded_ones(spark, tmp_path):
+    log = KeyedLog(spark, str(tmp_path), schema_of(id=LONG), "id", 8, lambda rows: rows.distinct(), max_appends=2)
+    log.add(spark.range(100))
+    own = f"bucket={spark.read.parquet(str(tmp_path)).where('id = 0').first().bucket}"
+    with unreadable(file for file in tmp_path.rglob("*.parquet") if file.parent.name != own):
+        log.add(spark.range(1))
+        assert column(log.rows_for(spark.range(1)), "id") == [0, 0]
+        log.add(spark.range(1))
+    assert column(log.read(), "id") == list(range(100))
+
+
+def test_folding_keeps_the_translation_memory_as_it_is(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedbrief.sinks.table.PartitionedTable.count_writes", lambda *_: 1000)
+    memory, log = TranslationMemory(spark, str(tmp_path), buckets=2), table_rows(odd, "translations")
+    for batch in (log[2:], log[:4]):
+        memory.apply(frame(spark, TABLES["translations"], batch))
+    assert_matches_sql(memory.read(), odd, streams.TRANSLATION_MEMORY_SQL)
+
+
+def test_the_failure_log_is_read_only_from_a_late_good_fetch_on(spark, landing):
+    def fetches(payload: bytes | None, *days: int) -> list[tuple]:
+        return [(day, at(f"2024-01-{day:02}"), 1, payload, None) for day in days]
+
+    status = FeedStatus(spark, landing.home)
+    job = status.follow(landing.stream("feed_payloads"))
+    landing.deliver(job, feed_payloads=fetches(None, 1, 3))
+    with unreadable(Path(landing.home).glob("failures/*/*.parquet")):
+        landing.deliver(job, feed_payloads=fetches(None, 4))
+    assert column(status.read(), "failure_streak") == [3]
+    with unreadable(Path(landing.home).glob("failures/day=2024-01-01/*.parquet")):
+        landing.deliver(job, feed_payloads=fetches(b"<rss/>", 2))
+    assert column(status.read(), "failure_streak") == [2]
+
+
+def test_an_episode_across_midnight_is_rebuilt_without_older_days(spark, landing):
+    def calls(*moments: str) -> list[tuple]:
+        return [(int(at(moment).timestamp()), at(moment), "t", 1, 1, None, "quota") for moment in moments]
+
+    episodes = QuotaEpisodes(spark, landing.home)
+    job = episodes.follow(landing.stream("model_calls"))
+    landing.deliver(job, model_calls=calls("2024-01-01T12:00", "2024-01-02T23:58"))
+    with unreadable(Path(landing.home).glob("*/day=2024-01-01/*.parquet")):
+        landing.deliver(job, model_calls=calls("2024-01-03T00:03"))
+    assert column(episodes.read(), "n_calls", "first_at") == [1, 2]
