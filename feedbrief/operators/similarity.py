@@ -1,176 +1,56 @@
-"""Exact nearest neighbours by Jaccard similarity.
+"""Nearest neighbours by Jaccard similarity, found with MinHash bands and verified exactly.
 
-This is a top-k set similarity join with prefix filtering (Xiao, Wang, Lin and Shang, 2009). Pairs of
-rows are never emitted: Spark brings rows together in tiles of bounded size, and each tile passes on
-only every row's best few.
+Each band sorts a group's rows by a few MinHash values, as a tree of an LSH forest does (Bawa, Condie and
+Ganesan, 2005). A crowded bucket is thereby split by its next value, as deep as need be, and a row is
+compared only with the rows beside it. The work per row is the same in a group of any size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from feedbrief.functions.columns import floor_div
-from feedbrief.operators.frames import union_all
-from feedbrief.operators.joins import broadcast_if_small, lookup
 from feedbrief.operators.ranking import numbered, top_per_group
-from feedbrief.schemas import LONG, schema_of
-from feedbrief.workspace import materialize
+from feedbrief.workspace import materialize_as_table
 
-BLOCK_ROWS = 4096
+_BAND_DEPTH = 4
+_STRETCH_ROWS = 10_000
 
-_PROBES_AT_ONCE = 128
-# Terms held by at most this many rows share their cell with other rare terms.
-_RARE_TERM_ROWS = 128
 
+def nearest_sets(sets: DataFrame, by: Sequence[str], k: int, min_similarity: float, bands: int = 24) -> DataFrame:
+    """Up to ``k`` rows of its group that are most similar to each row and reach ``min_similarity`` > 0.
 
-def nearest_sets(
-    sets: DataFrame, by: Sequence[str], k: int, min_similarity: float, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Each row's ``k`` most similar rows of its group, among those that reach ``min_similarity`` > 0.
-
-    ``sets`` has the ``by`` columns, a ``no`` that is distinct within the group, and distinct
-    ``terms``. The result has ``by``, ``no``, ``other_no``, ``similarity`` and ``rank`` from 1; ties
-    go to the lower ``other_no``.
-
-    A group of at most ``block_rows`` rows is one tile. Larger ones go through the prefix filter.
-    """
-    hashed = F.sort_array(F.transform("terms", lambda term: F.xxhash64(term)))
-    sets = (
-        materialize(sets.select(*by, "no", hashed.alias("terms")))
-        .withColumns({"size": F.size("terms"), "bar": F.lit(min_similarity), "reach": F.lit(1.0)})
-        .where(F.col("size") > 0)
-    )
-    sizes = sets.groupBy(*by).agg(F.count("*").alias("n_rows"))
-    large = broadcast_if_small(sizes.where(F.col("n_rows") > block_rows))
-    found = _best_in_tiles(sets.join(large, list(by), "left_anti"), by, [], k)
-    if large.isEmpty():
-        return found
-    return union_all(found, _in_large_groups(sets.join(large, list(by)), by, k, min_similarity, block_rows))
-
-
-def _in_large_groups(sets: DataFrame, by: Sequence[str], k: int, min_similarity: float, block_rows: int) -> DataFrame:
-    """Find good neighbours cheaply, then all that could be better.
-
-    Comparing rows within blocks of the MinHash order gives each a ``bar`` that a better neighbour has
-    to reach. The higher the bar, the fewer of the row's rarest terms have to be looked up.
+    ``sets`` has the ``by`` columns, a ``no`` that is distinct within the group, and distinct ``terms``. The
+    result has ``by``, ``no``, ``other_no``, the exact ``similarity`` and ``rank`` from 1; ties go to the lower
+    ``other_no``. A neighbour can be missed, the less likely the closer it is and the more ``bands`` there
+    are, but the result does not depend on how the rows are partitioned.
     """
-    placed = numbered(sets, by, [F.slice("terms", 1, 4), "no"], "place")
-    blocks = placed.withColumn("block", floor_div(F.col("place") - 1, block_rows))
-    nearby = materialize(_best_in_tiles(blocks, by, ["block"], k))
-
-    bars = nearby.where(F.col("rank") == k).select(*by, "no", F.col("similarity").alias("bar"))
-    rows = _with_rarest_first(placed, by).join(bars, [*by, "no"], "left").fillna({"bar": min_similarity})
-    tiles = _prefix_tiles(materialize(rows), by, k, block_rows)
-    further = _best_in_tiles(tiles, by, ["cell", "probe_tile", "candidate_tile"], k)
-    matches = union_all(nearby, further).drop("rank").distinct()
+    hashed = sets.select(*by, "no", F.transform("terms", lambda term: F.xxhash64(term)).alias("terms"))
+    sets = materialize_as_table(hashed, "term-sets").where(F.size("terms") > 0)
+    others = sets.select(*by, F.col("no").alias("other_no"), F.col("terms").alias("other_terms"))
+    pairs = _neighbours_in_bands(sets, by, k, bands).join(sets, [*by, "no"]).join(others, [*by, "other_no"])
+    shared = F.size(F.array_intersect("terms", "other_terms"))
+    similarity = (shared / (F.size("terms") + F.size("other_terms") - shared)).alias("similarity")
+    both_ways = F.array(F.struct("no", "other_no"), F.expr("named_struct('no', other_no, 'other_no', no)"))
+    matches = pairs.select(*by, "no", "other_no", similarity).where(F.col("similarity") >= min_similarity)
+    matches = matches.select(*by, F.inline(both_ways), "similarity")
     return top_per_group(matches, [*by, "no"], [F.desc("similarity"), "other_no"], k, "rank")
 
 
-def _with_rarest_first(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Order each row's ``terms`` by frequency, drop those no other row has, and add their ``cells``."""
-    postings = rows.select(*by, "no", "size", "n_rows", F.explode("terms").alias("term"))
-    shared = postings.groupBy(*by, "term").count().where(F.col("count") > 1)
-    pooled = F.pmod("term", F.ceil(F.col("n_rows") / _RARE_TERM_ROWS))
-    cell = F.when(F.col("count") <= _RARE_TERM_ROWS, pooled).otherwise(F.col("term")).alias("cell")
-    return (
-        lookup(postings, shared, [*by, "term"], "inner")
-        .groupBy(*by, "no", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "term", cell))).alias("ordered"))
-        .select(*by, "no", "size", F.col("ordered.term").alias("terms"), F.col("ordered.cell").alias("cells"))
-    )
-
-
-def _prefix_tiles(rows: DataFrame, by: Sequence[str], k: int, tile_rows: int) -> DataFrame:
-    """Bring each row together with every row that could reach its bar, in tiles of bounded size.
-
-    If a term is the rarest that two rows share, their similarity is at most the share of either
-    row's terms from that one on: the term's ``reach``. A crowded cell is cut into a grid of tiles.
-    """
-
-    def per_cell(side: DataFrame) -> DataFrame:
-        exploded = side.withColumn("cell", F.explode(F.array_distinct("cells")))
-        reach = (F.size("terms") + 1 - F.array_position("cells", F.col("cell"))) / F.col("size")
-        return exploded.select(*by, "cell", "no", "size", "terms", "bar", reach.alias("reach"))
-
-    def own_tile(n_rows: str) -> Column:
-        return F.pmod(F.xxhash64("no"), F.ceil(F.col(n_rows) / tile_rows))
-
-    def every_tile(n_rows: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(n_rows) / tile_rows) - 1))
-
-    probes = per_cell(rows).where(F.col("reach") >= F.col("bar")).drop("reach")
-    # Rows with the same size and shared terms are equally similar to any other row, so only the
-    # first k + 1 of them can be among anyone's best k.
-    candidates = per_cell(materialize(top_per_group(rows, [*by, "size", "terms"], ["no"], k + 1))).drop("bar")
-    cells = broadcast_if_small(
-        union_all(probes, candidates)
-        .groupBy(*by, "cell")
-        .agg(F.count("bar").alias("n_probes"), F.count("reach").alias("n_candidates"), F.min("bar").alias("lowest"))
-        .where((F.col("n_probes") > 0) & (F.col("n_candidates") > 0))
-    )
-    probes = probes.join(cells, [*by, "cell"])
-    candidates = candidates.join(cells, [*by, "cell"]).where(F.col("reach") >= F.col("lowest"))
-    return union_all(
-        probes.withColumns({"probe_tile": own_tile("n_probes"), "candidate_tile": every_tile("n_candidates")}),
-        candidates.withColumns({"probe_tile": every_tile("n_probes"), "candidate_tile": own_tile("n_candidates")}),
-    )
-
-
-def _best_in_tiles(rows: DataFrame, by: Sequence[str], tile: Sequence[str], k: int) -> DataFrame:
-    """In each tile, the best candidates (rows with a ``reach``) of each probe (rows with a ``bar``)."""
-    schema = schema_of(rows.select(*by).schema, no=LONG, other_no=LONG, similarity=DoubleType(), rank=LONG)
-
-    def compare(members: pa.Table) -> pa.Table:
-        probes = members.filter(members["bar"].is_valid()).sort_by("bar")
-        candidates = members.filter(members["reach"].is_valid()).sort_by("no")
-        matches = [
-            match
-            for start in range(0, len(probes), _PROBES_AT_ONCE)
-            for match in _best_matches(probes.slice(start, _PROBES_AT_ONCE), candidates, k)
-        ]
-        if not matches:
-            return pa.table({})
-        columns = [np.concatenate(parts) for parts in zip(*matches)]
-        return pa.table([*(pa.repeat(members[name][0], len(columns[0])) for name in by), *columns], schema.names)
-
-    needed = rows.select(*by, *tile, "no", "size", "terms", "bar", "reach")
-    return needed.groupBy(*by, *tile).applyInArrow(compare, schema)
-
-
-def _best_matches(probes: pa.Table, candidates: pa.Table, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Rank by rank, the columns ``no``, ``other_no``, ``similarity`` and ``rank`` of the matches that count."""
-    bar, probe_no = probes["bar"].to_numpy(), probes["no"].to_numpy()
-    candidates = candidates.filter(candidates["reach"].to_numpy() >= bar.min())
-    other_no = candidates["no"].to_numpy()
-    if not len(other_no):
-        return
-    shared = _shared_terms(probes["terms"].combine_chunks(), candidates["terms"].combine_chunks())
-    similarity = shared / (probes["size"].to_numpy()[:, None] + candidates["size"].to_numpy() - shared)
-    similarity[probe_no[:, None] == other_no] = 0
-    each_probe = np.arange(len(probes))
-    for rank in range(1, k + 1):
-        best = similarity.argmax(axis=1)
-        value = similarity[each_probe, best]
-        good = value >= bar
-        yield probe_no[good], other_no[best[good]], value[good], np.full(good.sum(), rank)
-        similarity[each_probe, best] = 0
-
+def _neighbours_in_bands(sets: DataFrame, by: Sequence[str], reach: int, bands: int) -> DataFrame:
+    """The distinct pairs ``no`` < ``other_no`` that some band puts in one bucket, at most ``reach`` rows apart."""
 
-def _shared_terms(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """How many terms each set on the left shares with each set on the right."""
-    encoded = left.flatten().dictionary_encode()
-    unknown = len(encoded.dictionary)
-    right_terms = pc.index_in(right.flatten(), encoded.dictionary).fill_null(unknown).to_numpy()
-    holders = np.zeros((unknown + 1, len(right)), np.uint8)
-    holders[right_terms, np.repeat(np.arange(len(right)), right.value_lengths().to_numpy())] = 1
+    def smallest_hash(depth: int) -> Column:
+        return F.array_min(F.transform("terms", lambda term: F.hash(term, "band", F.lit(depth))))
 
-    left_terms, lengths = encoded.indices.to_numpy(), left.value_lengths().to_numpy()
-    counts = np.empty((len(left), len(right)), np.min_scalar_type(lengths.max()))
-    for row, terms in zip(counts, np.split(left_terms, lengths.cumsum()[:-1])):
-        np.add.reduce(holders[terms], axis=0, out=row)
-    return counts
+    banded = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    hashes = {f"h{depth}": smallest_hash(depth) for depth in range(_BAND_DEPTH)}
+    placed = numbered(banded.withColumns(hashes).drop("terms"), by, ["band", *hashes, "no"], "place")
+    # The order is cut into stretches that overlap by the reach, so no bucket is one task's work.
+    stretches = F.array_distinct(F.array(*(floor_div(F.col("place") + ahead, _STRETCH_ROWS) for ahead in (0, reach))))
+    bucket = Window.partitionBy(*by, "band", "h0", "stretch").orderBy("place")
+    following = F.array(*(F.lead("no", ahead).over(bucket) for ahead in range(1, reach + 1)))
+    beside = placed.withColumn("stretch", F.explode(stretches)).select(*by, "no", following.alias("others"))
+    pairs = beside.withColumn("other", F.explode("others")).where(F.isnotnull("other"))
+    return pairs.select(*by, F.least("no", "other").alias("no"), F.greatest("no", "other").alias("other_no")).distinct()

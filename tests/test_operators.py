@@ -81,16 +81,17 @@ def test_consecutive_runs(spark, chance, max_group_rows):
     assert_same_rows(consecutive_runs(rows, ["key"], ["time"], ["state"], ["note"], max_group_rows), expected)
 
 
-@pytest.mark.parametrize("max_task_edges", [10_000, 40], ids=["at once", "contracted"])
-def test_connected_components(spark, chance, max_task_edges):
+@pytest.mark.parametrize("batch_edges", [10_000, 3])
+def test_connected_components(spark, chance, set_conf, batch_edges):
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_edges)})
     chain = chance.sample(range(300), 300)
     star = [(1000, leaf) for leaf in range(1001, 1200)]
     scattered = [(chance.randrange(-150, 0), chance.randrange(-150, 0)) for _ in range(70)]
     edges = [(a, b) for a, b in [*zip(chain, chain[1:]), *star, *scattered] if a != b]
-    labels = connected_components(frame(spark, "a long, b long", [*edges, (5000, 5000), (5001, None)]), max_task_edges)
+    labels = connected_components(frame(spark, "a long, b long", [*edges, (5000, 5000), (5001, None)]))
     found = grouped(rows_of(labels), lambda row: row["component"])
     assert {frozenset(row["node"] for row in rows) for rows in found.values()} == plain.components(edges)
-    assert all(label in {row["node"] for row in rows} for label, rows in found.items())
+    assert all(label == min(row["node"] for row in rows) for label, rows in found.items())
 
 
 def test_pagerank_with_a_hub_a_cycle_and_dead_ends(spark):
@@ -134,8 +135,7 @@ def test_packing_is_greedy_however_the_work_is_split(spark, chance, segment_rows
     assert column(concatenate(rows, ["g"], "||", segment_rows), "text", "g") == whole
 
 
-@pytest.mark.parametrize("block_rows", [4096, 50], ids=["one block", "prefix filter"])
-def test_nearest_sets_are_exact(spark, chance, block_rows):
+def test_nearest_sets_are_nearly_the_best_however_the_order_is_cut(spark, chance, monkeypatch):
     def random_set():
         return {f"w{int(chance.paretovariate(0.6))}" for _ in range(chance.randrange(12))}
 
@@ -155,5 +155,11 @@ def test_nearest_sets_are_exact(spark, chance, block_rows):
                 if -minus >= 0.3
             ]
     rows = [(group, no, sorted(terms)) for group, sets in groups.items() for no, terms in enumerate(sets)]
-    found = nearest_sets(frame(spark, "g long, no long, terms array<string>", rows), ["g"], 3, 0.3, block_rows)
-    assert_same_rows(found, expected)
+    table = frame(spark, "g long, no long, terms array<string>", rows)
+    found = rows_of(nearest_sets(table, ["g"], 3, 0.3))
+    for row in found:
+        own, other = groups[row["g"]][row["no"]], groups[row["g"]][row["other_no"]]
+        assert row["no"] != row["other_no"] and row["similarity"] == len(own & other) / len(own | other) >= 0.3
+    assert sum(row["similarity"] for row in found) >= 0.97 * sum(row["similarity"] for row in expected)
+    monkeypatch.setattr("feedbrief.operators.similarity._STRETCH_ROWS", 7)
+    assert_same_rows(nearest_sets(table.repartition(5), ["g"], 3, 0.3), found)
