@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedbrief.functions.columns import floor_div, or_empty, unless_empty
 from feedbrief.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between
+from feedbrief.operators.joins import lookup
 from feedbrief.operators.ranking import numbered
 from feedbrief.operators.runs import consecutive_runs
 from feedbrief.settings import LOOKBACK_DAYS
@@ -109,6 +110,38 @@ def feed_turnover(entries: DataFrame) -> DataFrame:
     )
 
 
+def poll_plan(entries: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Each feed's longest safe polling interval: the shortest time for which it was seen to show a link.
+
+    A stay is a run of consecutive polls that hold one link. Those that touch a feed's first or last poll
+    have no known length and are left out. The interval never exceeds the look-back, and 0 means that some
+    link was seen only once, so no interval is known to be safe.
+    """
+    polls = numbered(entries.select("feed_pos", "collected_at").distinct(), ["feed_pos"], ["collected_at"], "poll_no")
+    feeds = polls.groupBy("feed_pos").agg(F.count("*").alias("n_polls"))
+    shown = entries.where(F.col("link") != "").select("feed_pos", "link", "collected_at").distinct()
+    shown = lookup(shown, polls, ["feed_pos", "collected_at"], "inner")
+    shown = numbered(shown, ["feed_pos"], ["link", "poll_no"], "no")
+    stays = shown.groupBy("feed_pos", "link", F.col("poll_no") - F.col("no")).agg(
+        F.min("poll_no").alias("first_poll"),
+        F.max("poll_no").alias("last_poll"),
+        floor_div(micros_between(F.min("collected_at"), F.max("collected_at")), MICROS_PER_SECOND).alias("seconds"),
+    )
+    known = lookup(stays, feeds, ["feed_pos"], "inner").where("first_poll > 1 AND last_poll < n_polls")
+    lengths = known.selectExpr("feed_pos", "seconds", "first_poll = last_poll AS once")
+    ranked = numbered(lengths, ["feed_pos"], ["seconds"], "no")
+    totals = ranked.groupBy("feed_pos").agg(
+        F.count("*").alias("n_stays"),
+        F.count_if("once").alias("n_once"),
+        floor_div(F.count("*") + 1, 2).alias("no"),
+        F.least(F.min("seconds"), F.lit(lookback_days * MICROS_PER_DAY // MICROS_PER_SECOND)).alias("shortest"),
+    )
+    with_median = totals.join(ranked, ["feed_pos", "no"]).selectExpr(
+        "feed_pos", "n_stays", "n_once", "seconds AS median_stay_seconds", "shortest AS safe_interval_seconds"
+    )
+    return feeds.join(with_median, "feed_pos", "left").fillna(0, ["n_stays", "n_once"])
+
+
 def collection_delay(articles: DataFrame) -> DataFrame:
     """Per feed, estimated quantiles of the seconds between publication and collection."""
     delay = floor_div(micros_between("published_at", "collected_at"), MICROS_PER_SECOND)

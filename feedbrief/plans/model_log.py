@@ -22,6 +22,7 @@ _ARTICLE = ["report_id", "article_no"]
 # The start of a line, after any Markdown heading or emphasis signs. Only a line feed ends a line.
 _LINE_START = r"(?md)^[#* ]*+"
 _CHAPTER_NUMBER = r"[0-9]++\. "
+CHAPTER_START = _LINE_START + _CHAPTER_NUMBER
 
 
 def call_counts(calls: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
@@ -100,7 +101,7 @@ def briefing_rule_check(calls: DataFrame) -> DataFrame:
         "call_id",
         "report_id",
         is_korean("response").alias("korean"),
-        F.regexp_count("response", F.lit(_LINE_START + _CHAPTER_NUMBER)).cast("long").alias("n_chapters"),
+        F.regexp_count("response", F.lit(CHAPTER_START)).cast("long").alias("n_chapters"),
         F.regexp_count("response", F.lit(citation)).cast("long").alias("n_citations"),
         F.col("response").rlike(conclusion).alias("has_conclusion"),
     )

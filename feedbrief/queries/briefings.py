@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from feedbrief.jobs import analyse
 from feedbrief.jobs.end_to_end import WeeklyRun
 from feedbrief.models.inference import Model
-from feedbrief.models.offline import keyword_briefer
-from feedbrief.plans import analysis, briefings, model_log
+from feedbrief.plans import analysis, briefings, entities, model_log
+from feedbrief.plans.evidence import EvidenceWriter
 from feedbrief.queries import sql_parts as sql
 from feedbrief.queries.dataset import BY_REPORT, Dataset
 from feedbrief.settings import CHUNK_CHARS, HOSTED_MODEL_CHARS
@@ -18,6 +18,9 @@ from feedbrief.workspace import scratch_path
 # The date of the report that is built from the landed snapshots.
 SNAPSHOT_REPORT_DATE = date(2024, 3, 26)
 
+# About as many articles as fit in a chunk of a model with a short input.
+CHUNK_ARTICLES = 50
+
 
 def feeds_to_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages in one run, from snapshots to briefing; returns the analysed weekly report."""
@@ -48,25 +51,25 @@ def trend_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_briefing_generated(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
     """Each report's Korean briefing from a hosted model, in one call wherever the corpus fits.
 
-    Without a model, a rule-based stand-in answers; the ``model`` column says who did.
+    Without a model, the chapters are made of counts and quoted sentences, and ``model`` is null.
     """
-    return _model_briefings(Dataset(spark, data_dir), model, HOSTED_MODEL_CHARS)
+    return _model_briefings(Dataset(spark, data_dir), model, HOSTED_MODEL_CHARS, None)
 
 
 def briefing_reduce_rounds(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
     """Each report's briefing from a model with a short input: chunks are condensed level by level.
 
-    Without a model, a rule-based stand-in answers; the ``model`` column says who did.
+    Without a model, the chapters are made of counts and quoted sentences, and ``model`` is null.
     """
-    return _model_briefings(Dataset(spark, data_dir), model, CHUNK_CHARS)
+    return _model_briefings(Dataset(spark, data_dir), model, CHUNK_CHARS, CHUNK_ARTICLES)
 
 
-def _model_briefings(data: Dataset, model: Model | None, max_chars: int) -> DataFrame:
-    lexicon = data.lexicon()
-    model = model or keyword_briefer(lexicon)
-    writer = briefings.ModelWriter(model, scratch_path(data.spark, "briefing-replies"), max_chars)
+def _model_briefings(data: Dataset, model: Model | None, max_chars: int, chunk_articles: int | None) -> DataFrame:
+    lexicon, log_path = data.lexicon(), scratch_path(data.spark, "briefing-replies")
+    writer = briefings.ModelWriter(model, log_path, max_chars) if model else EvidenceWriter(lexicon, chunk_articles)
     written = briefings.trend_briefings(data.reports(), data.briefing_articles(), BY_REPORT, lexicon, writer)
-    return written.drop("chapters").fillna(0, ["n_levels", "n_calls"]).withColumn("model", F.lit(model.name))
+    name = F.lit(model and model.name).cast("string").alias("model")
+    return written.select(*BY_REPORT, "n_articles", "corpus_chars", "status", "text", "n_levels", name).fillna(0)
 
 
 def briefing_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,12 +134,12 @@ FROM classed GROUP BY report_id"""
 
 
 def related_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each briefing article, the three most similar articles of its report, across both languages."""
+    """For each briefing article, about the three most similar articles of its report, across both languages."""
     data = Dataset(spark, data_dir)
     return analysis.related_cases(data.briefing_articles(), BY_REPORT, data.stop_words())
 
 
-RELATED_CASES_SQL = f"""
+BEST_RELATED_CASES_SQL = f"""
 WITH {sql.BODIES}, terms AS (
     SELECT *, count(*) OVER (PARTITION BY report_id, article_no) AS size
     FROM (SELECT report_id, article_no, unnest(list_distinct({sql.words("body_en")})) AS term FROM bodies)
@@ -182,3 +185,31 @@ SELECT call_id, report_id, {sql.korean("response")} AS korean,
        bool_or(regexp_matches(line, '(?i)^([0-9]+[.] )?(conclusion|결론)')) AS has_conclusion,
        korean AND n_chapters > 0 AND n_citations = 0 AND NOT has_conclusion AS passed
 FROM lines GROUP BY call_id, report_id, response"""
+
+
+def briefing_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The organizations and chapter subjects of each draft, and how many articles of its report back them."""
+    data = Dataset(spark, data_dir)
+    return entities.briefing_grounding(data["briefing_drafts"], data["report_rows"], data["entities"])
+
+
+BRIEFING_GROUNDING_SQL = f"""
+WITH {sql.ENTITY_NAMES}, drafts AS (SELECT draft_id, report_id, lower(coalesce(text, '')) AS text FROM briefing_drafts),
+items AS (
+    SELECT draft_id, report_id, kind, name AS item
+    FROM drafts JOIN names ON kind = 'organization' AND {sql.mentions("text", "name")}
+    UNION
+    SELECT draft_id, report_id, 'subject', {sql.trimmed("replace(heading, '*', '')")} AS item
+    FROM (SELECT *, unnest(regexp_extract_all(text, '(?m)^[#* ]*[0-9]+[.] (.*)', 1)) AS heading FROM drafts)
+    WHERE item <> ''
+), spellings AS (
+    SELECT *, item AS name FROM items
+    UNION
+    SELECT items.*, other.name
+    FROM items JOIN names own ON own.kind = items.kind AND own.name = item JOIN names other USING (entity_id)
+), backed AS (
+    SELECT draft_id, kind, item, count(DISTINCT article_no) AS n FROM spellings JOIN report_rows USING (report_id)
+    WHERE {sql.mentions("lower(title)", "name")} OR {sql.mentions("lower(summary)", "name")} GROUP BY ALL
+)
+SELECT items.*, coalesce(n, 0) AS n_articles, n IS NULL AS unsupported
+FROM items LEFT JOIN backed USING (draft_id, kind, item)"""

@@ -37,6 +37,8 @@ TABLES = {
     "translations": schemas.TRANSLATIONS,
     "model_calls": schemas.MODEL_CALLS,
     "reviewed_articles": schemas.LABELLED_ARTICLES,
+    "entities": schemas.ENTITIES,
+    "briefing_drafts": schemas.BRIEFING_DRAFTS,
 }
 
 

@@ -68,6 +68,28 @@ SELECT feed_pos, collected_at, previous_at, len(links) AS n_links,
 FROM compared"""
 
 
+def feed_poll_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's longest safe polling interval, from how long its links stay in its document."""
+    return feed_monitoring.poll_plan(Dataset(spark, data_dir)["feed_entries"])
+
+
+FEED_POLL_PLAN_SQL = """
+WITH shown AS (
+    SELECT DISTINCT feed_pos, link, epoch_us(collected_at) AS micros,
+           dense_rank() OVER (PARTITION BY feed_pos ORDER BY collected_at) AS poll_no
+    FROM feed_entries
+), polls AS (SELECT feed_pos, max(poll_no) AS n_polls FROM shown GROUP BY feed_pos), stays AS (
+    SELECT feed_pos, count(*) AS n_seen, (max(micros) - min(micros)) // 1000000 AS seconds
+    FROM (SELECT *, poll_no - row_number() OVER (PARTITION BY feed_pos, link ORDER BY poll_no) AS run
+          FROM shown WHERE link <> '') JOIN polls USING (feed_pos)
+    GROUP BY feed_pos, link, run, n_polls HAVING min(poll_no) > 1 AND max(poll_no) < n_polls
+)
+SELECT feed_pos, n_polls, count(seconds) AS n_stays, count(*) FILTER (n_seen = 1) AS n_once,
+       quantile_disc(seconds, 0.5) AS median_stay_seconds,
+       min(if(seconds > 172800, 172800, seconds)) AS safe_interval_seconds
+FROM polls LEFT JOIN stays USING (feed_pos) GROUP BY feed_pos, n_polls"""
+
+
 def approx_collection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the estimated median, 90th and 99th percentile of the wait until collection."""
     return feed_monitoring.collection_delay(Dataset(spark, data_dir)["articles"])

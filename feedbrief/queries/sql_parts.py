@@ -29,6 +29,11 @@ def korean(text: str) -> str:
     return rf"({hangul} > 0 AND 10 * {hangul} >= 3 * len(regexp_extract_all({text}, '\p{{L}}')))"
 
 
+def mentions(text: str, name: str) -> str:
+    alone = f"'(^|[^a-z0-9])' || regexp_escape({name}) || '($|[^a-z0-9])'"
+    return f"CASE WHEN contains({text}, {name}) THEN regexp_matches({text}, {alone}) END"
+
+
 def domestic(url: str) -> str:
     return f"(contains({url}, 'kr.example') OR contains({url}, 'korea.test'))"
 
@@ -74,7 +79,7 @@ DATED_ENTRIES = rf"""entry_text AS (
 ), date_parts AS (
     SELECT *,
            regexp_extract(upper(raw),
-                          '^(?:[A-Z]+, *)?(\d\d?) +([A-Z]{{3}}) +(\d{{4}}|\d\d) +(\d\d:\d\d)(:\d\d)? +(\S+)$',
+                          '^(?:[A-Z]+, *)?(\d\d?) +([A-Z]{{3}}) +(\d{{4}}|\d\d) +(\d\d:\d\d)(:\d\d)?(?: +(\S+))?$',
                           ['d', 'm', 'y', 'hm', 's', 'zone']) AS rfc,
            regexp_extract(raw, '^(\d{{4}}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(?:(:\d\d)(?:\.(\d+))?)?(Z|[+-]\d\d:\d\d)?)?$',
                           ['ymd', 'hm', 's', 'fraction', 'zone']) AS iso
@@ -161,3 +166,8 @@ JUDGED = """judged AS (
     SELECT * REPLACE (coalesce(title, '') AS title, coalesce(summary, '') AS summary)
     FROM reviewed_articles WHERE relevant IS NOT NULL
 )"""
+
+ENTITY_NAMES = """names AS (
+    SELECT DISTINCT entity_id, kind, lower(spelling) AS name
+    FROM (SELECT entity_id, kind, unnest(list_concat([name], aliases)) AS spelling FROM entities) WHERE spelling <> ''
+)"""

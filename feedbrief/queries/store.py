@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedbrief.functions.keywords import Lexicon
 from feedbrief.jobs import collect, maintain
 from feedbrief.operators.frames import empty_frame
-from feedbrief.plans import store
+from feedbrief.plans import entities, store
 from feedbrief.queries import sql_parts as sql
 from feedbrief.queries.dataset import Dataset
 from feedbrief.schemas import FILES
@@ -20,7 +20,7 @@ RETIRED_KEYWORD = "rat"
 
 
 def daily_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store exported as daily CSV files, and read back from those files."""
+    """The store exported as CSV, one folder of parts per day, and read back from those files."""
     folder = scratch_path(spark, "daily")
     n_files = collect.export_daily_files(Dataset(spark, data_dir)["articles"], folder)
     files = scan_folders(spark, folder) if n_files else empty_frame(spark, FILES)
@@ -117,3 +117,37 @@ FROM versioned GROUP BY source, link, version_no, title, summary"""
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored row's cluster of rows connected through shared titles or links."""
     return store.story_clusters(Dataset(spark, data_dir)["articles"])
+
+
+def threat_group_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each attacker group in the stored stories, with the organizations and products named beside it."""
+    data = Dataset(spark, data_dir)
+    return entities.threat_group_profiles(data["articles"], data["entities"])
+
+
+THREAT_GROUP_PROFILES_SQL = f"""
+WITH {sql.STORED}, {sql.ENTITY_NAMES}, texts AS (
+    SELECT DISTINCT article_id, collected_at, ' ' || lower(unnest([title, summary])) || ' ' AS text FROM stories
+), pieces AS MATERIALIZED (
+    SELECT * REPLACE (hash(text) AS text), unnest(string_split(text, name)) AS piece,
+           generate_subscripts(string_split(text, name), 1) AS no
+    FROM texts JOIN names ON contains(text, name)
+), mentions AS MATERIALIZED (
+    SELECT * EXCLUDE (piece), sum(length(piece || name)) OVER onward AS stop, stop - length(name) AS start
+    FROM pieces WINDOW onward AS (PARTITION BY article_id, text, entity_id, name ORDER BY no)
+    QUALIFY NOT regexp_matches(right(name || piece, 1) || left(lead(piece) OVER onward || name, 1), '[a-z0-9]')
+), linked AS (
+    SELECT DISTINCT article_id, collected_at, entity_id, kind FROM mentions m
+    WHERE NOT EXISTS (FROM mentions o WHERE o.article_id = m.article_id AND o.text = m.text
+                      AND o.start <= m.start AND m.stop <= o.stop AND o.name <> m.name)
+), together AS (
+    SELECT g.entity_id, o.kind, o.entity_id AS other_id, e.name AS other_name, count(*) AS n
+    FROM linked g JOIN linked o USING (article_id) JOIN entities e ON e.entity_id = o.entity_id GROUP BY ALL
+), activity AS (
+    SELECT entity_id, count(*) AS n_stories, min(collected_at) AS first_at, max(collected_at) AS last_at
+    FROM linked WHERE kind = 'group' GROUP BY entity_id
+)
+SELECT entity_id, name, n_stories, first_at, last_at,
+       count(*) FILTER (t.kind = 'organization') AS n_organizations, count(*) FILTER (t.kind = 'product') AS n_products,
+       coalesce(list(other_name ORDER BY n DESC, other_id) FILTER (t.kind = 'product'), [])[:3] AS top_products
+FROM activity JOIN entities USING (entity_id) JOIN together t USING (entity_id) GROUP BY ALL"""

@@ -245,4 +245,23 @@ ODD_TABLES = {
         }
         for review_id in range(200)
     ],
+    "entities": [
+        (1, "group", "WORM", ["worm", None, "", "봇넷"]),
+        (2, "group", "Big", None),
+        (3, "product", "Big data", []),
+        (4, "product", "C++ loader", ["loader"]),
+        (5, "organization", "Bank", ["기관"]),
+        (6, "organization", "The Bank", ["은행"]),
+        (7, "subject", "Botnet", ["봇넷", "좀비망"]),
+        (8, "product", "Bot", ["서버"]),
+        (9, "organization", "Nobody & Co. (Seoul)", None),
+        (10, "product", "botnet", None),
+    ],
+    "briefing_drafts": [
+        (1, 3, "은행은 털렸다.\r\n## 1. **좀비망**\r\n2. 좀비망\n3. \n4. ** **\n5.no\n* 6. BIG DATA \n7. Invented"),
+        (2, 3, "NOBODY & CO. (SEOUL), the bank2 and 기관들"),
+        (3, 99, "The Bank.\n1. worm"),
+        (4, 2, None),
+        (5, 2, "1. bot"),
+    ],
 }

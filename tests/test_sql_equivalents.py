@@ -14,7 +14,7 @@ from feedbrief.queries import (
     streams,
     trends,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 STATEMENTS = {
     collection.entry_text_clean: collection.CLEAN_ENTRIES_SQL,
@@ -31,6 +31,7 @@ STATEMENTS = {
     store.lexicon_refilter: store.REFILTERED_STORE_SQL,
     store.archive_dedup: store.STORY_ARCHIVE_SQL,
     store.article_revisions: store.ARTICLE_REVISIONS_SQL,
+    store.threat_group_profiles: store.THREAT_GROUP_PROFILES_SQL,
     reports.weekly_report: reports.WEEKLY_REPORT_SQL,
     reports.rolling_reports: reports.ROLLING_REPORTS_SQL,
     reports.weekly_report_by_link: reports.REPORT_BY_LINK_SQL,
@@ -40,6 +41,7 @@ STATEMENTS = {
     feeds.feed_health: feeds.FEED_HEALTH_SQL,
     feeds.feed_outages: feeds.FEED_OUTAGES_SQL,
     feeds.feed_turnover: feeds.FEED_TURNOVER_SQL,
+    feeds.feed_poll_plan: feeds.FEED_POLL_PLAN_SQL,
     feeds.feed_syndication: feeds.FEED_SYNDICATION_SQL,
     trends.keyword_tagging: trends.KEYWORD_TAGS_SQL,
     trends.keyword_weekly_trends: trends.WEEKLY_KEYWORD_TRENDS_SQL,
@@ -64,7 +66,7 @@ STATEMENTS = {
     briefings.briefing_corpus_chunks: briefings.CORPUS_CHUNKS_SQL,
     briefings.briefing_chapters: briefings.BRIEFING_CHAPTERS_SQL,
     briefings.briefing_coverage: briefings.BRIEFING_COVERAGE_SQL,
-    briefings.related_cases: briefings.RELATED_CASES_SQL,
+    briefings.briefing_grounding: briefings.BRIEFING_GROUNDING_SQL,
     briefings.briefing_publish: briefings.LOGGED_BRIEFINGS_SQL,
     briefings.briefing_rule_check: briefings.BRIEFING_RULES_SQL,
     learning.language_profiles_learn: learning.LANGUAGE_PROFILES_SQL,
@@ -84,3 +86,13 @@ def test_query_agrees_with_its_sql(spark, tables, query):
     expected = run_sql(tables, STATEMENTS[query]).to_pylist()
     assert expected, "the input gives this query nothing to find"
     assert_same_rows(query(spark, tables), expected)
+
+
+def test_related_cases_come_within_a_few_percent_of_the_best_ones(spark, tables):
+    def by_pair(rows):
+        return {(row["report_id"], row["article_no"], row["related_no"]): row["similarity"] for row in rows}
+
+    found = by_pair(rows_of(briefings.related_cases(spark, tables)))
+    best = by_pair(run_sql(tables, briefings.BEST_RELATED_CASES_SQL).to_pylist())
+    assert all(found[pair] == best[pair] for pair in found.keys() & best.keys())
+    assert 0.95 <= sum(found.values()) / sum(best.values()) <= 1 + 1e-9
