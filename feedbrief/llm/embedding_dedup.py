@@ -151,8 +151,9 @@ def _compare(placed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame
 
 def _tile_links(residents: pa.Table, others: pa.Table, min_cosine: float) -> pa.Table:
     width = vectors.widest(residents["embedding"], others["embedding"])
-    left, right = (_unit(vectors.to_matrix(side["embedding"], width)) for side in (residents, others))
-    i, j = np.nonzero(left @ right.T >= min_cosine)
+    left, right = (_scaled(vectors.to_matrix(side["embedding"], width)) for side in (residents, others))
+    lengths = np.sqrt(np.outer((left * left).sum(axis=1), (right * right).sum(axis=1)))
+    i, j = np.nonzero(left @ right.T / lengths >= min_cosine)
     ids, copies, homes = (
         np.concatenate([residents[name].to_numpy(), others[name].to_numpy()]) for name in ("vec_id", "copies", "home")
     )
@@ -170,9 +171,13 @@ def _tile_links(residents: pa.Table, others: pa.Table, min_cosine: float) -> pa.
     return found.filter(n_links > 0)
 
 
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    """Rows of length 1 in double precision, scaled first so that no square overflows. Zero rows stay zero."""
-    matrix = matrix.astype(np.float64)
+def _scaled(matrix: np.ndarray) -> np.ndarray:
+    """Rows in double precision, each divided by a power of two so that nothing is rounded and no square overflows."""
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True, initial=0))
-    matrix = np.ldexp(matrix, -exponents)
+    return np.ldexp(matrix.astype(np.float64), -exponents)
+
+
+def _unit(matrix: np.ndarray) -> np.ndarray:
+    """Rows of length 1; zero rows stay zero."""
+    matrix = _scaled(matrix)
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), _ROUNDING)

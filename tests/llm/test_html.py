@@ -82,9 +82,7 @@ def test_the_sample_pages_give_exactly_their_articles(spark, sample):
     assert {row["page_id"]: row["text"] for row in rows_of(page_main_text(spark, sample))} == expected
 
 
-@given(
-    st.lists(st.sampled_from(["<", ">", "/", "p", "a", "li", "script", "!--", "=", '"', " ", "&", "#", "9" * 5000, "x"])),
-)
+@given(st.lists(st.sampled_from([*'<>/=" &#xpa', "li", "script", "!--", "9" * 5000])))
 def test_any_markup_gives_trimmed_blocks(parts):
     blocks = split_blocks("".join(parts))
     assert all(block.text and block.text == block.text.strip() for block in blocks)

@@ -35,6 +35,12 @@ def test_links_equal_brute_force_across_cell_borders(spark, many_tasks, cell_row
     ]
 
 
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    vectors = [[3.0, 0.0, 0.0, 0.0], [49.0, 7.0, 7.0, 1.0], [49.0, -7.0, -7.0, -1.001]]
+    found = embedding_duplicates(frame(spark, EMBEDDINGS, [(i, vector, 0) for i, vector in enumerate(vectors)]))
+    assert column(found, "component_id", "vec_id") == [0, 0, 2]
+
+
 @pytest.mark.parametrize("slices, candidate_rows", [(2, 40), (3, 3), (1, 4096)])
 def test_top_scores_equal_brute_force(spark, many_tasks, slices, candidate_rows):
     rng = np.random.default_rng(slices)
