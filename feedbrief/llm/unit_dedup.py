@@ -1,30 +1,56 @@
 """Removing repeated passages by hashing their paragraphs, lines or sentences."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from feedbrief.llm import corpus, records
 
 # Each pattern tiles a text: a unit includes the mark that ends it and the white space after that.
-UNITS = {
-    "paragraph": re.compile(r"(?=.)(?:[^\n]++|\n(?![^\S\n]*+\n))*+\s*+", re.DOTALL),
-    "line": re.compile(r"(?=.)[^\n]*+(?:\n(?:[^\S\n]*+\n)*+)?", re.DOTALL),
-    "sentence": re.compile(r"(?=.)(?:[^\n.!?。！？]++|[.!?]++(?=\S))*+[.!?。！？]*+\s*+", re.DOTALL),
-}
+_PARAGRAPH = re.compile(r"(?=.)(?:[^\n]++|\n(?![^\S\n]*+\n))*+\s*+", re.DOTALL)
+_LINE = re.compile(r"(?=.)[^\n]*+(?:\n(?:[^\S\n]*+\n)*+)?", re.DOTALL)
+_SENTENCE = re.compile(r"(?=.)(?:[^\n.!?。！？]++|[.!?]++(?=\S))*+[.!?。！？]*+\s*+", re.DOTALL)
+_WORD = re.compile(r"\s*+\S++\s*+")
+
+_LONG_SENTENCE_WORDS = 20
+_CUT_RADIUS = 3
 
 _UNIT = np.dtype([("digest", "u8"), ("check", "u4"), ("rank", "i8"), ("doc_id", "i8"), ("unit", "i4"), ("later", "?")])
 _OUTPUTS = "n_removed long, removed_spans array<struct<start: long, end: long>>, text string"
 _BUCKET_BYTES = 8 << 20
 _LAST_RANK = (1 << 63) - 1
 
+Split = Callable[[str], list[str]]
+
+
+def split_sentences(text: str) -> list[str]:
+    """The text's sentences, which never span lines.
+
+    A long one is cut further after each word that hashes lower than its neighbours. Such cuts fall in the
+    same places in every copy of a passage, even one without punctuation.
+    """
+    units = []
+    for sentence in _SENTENCE.findall(text):
+        if sentence.count(" ") <= _LONG_SENTENCE_WORDS or sentence.isspace():
+            units.append(sentence)
+            continue
+        words = _WORD.findall(sentence)
+        hashes = [xxh3_64_intdigest(word.encode()) for word in sentence.casefold().split()]
+        windows = zip(*(hashes[shift:] for shift in range(2 * _CUT_RADIUS + 1)))
+        cuts = [cut for cut, near in enumerate(windows, _CUT_RADIUS + 1) if near.index(min(near)) == _CUT_RADIUS]
+        units += ["".join(words[first:end]) for first, end in pairwise([0, *cuts, len(words)])]
+    return units
+
+
+UNITS: dict[str, Split] = {"paragraph": _PARAGRAPH.findall, "line": _LINE.findall, "sentence": split_sentences}
+
 
 def remove_repeated_units(
     docs: DataFrame, unit: str = "line", min_words: int = 1, rank: Column | None = None
@@ -51,10 +77,10 @@ def remove_repeated_units(
     return corpus.edit_documents(docs, repeats, partial(_cut, UNITS[unit], min_words), _OUTPUTS)
 
 
-def _send_units(pattern: re.Pattern, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_units(split: Split, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Only a batch's earliest occurrence goes to its digest's bucket, so a frequent unit crowds no task."""
     for batch in corpus.bounded_batches(batches):
-        per_text = [pattern.findall(text.decode(errors="replace").casefold()) for text in batch["text"].to_pylist()]
+        per_text = [split(text.decode(errors="replace").casefold()) for text in batch["text"].to_pylist()]
         keys = [" ".join(unit.split()).encode() for units in per_text for unit in units]
         digests = np.frombuffer(b"".join(map(xxh3_128_digest, keys)), "<u8").reshape(-1, 2)
         owners = np.repeat(np.arange(batch.num_rows), [len(units) for units in per_text])
@@ -86,12 +112,12 @@ def _later_units(units: np.ndarray) -> pa.Table:
     return pa.table({name: units[name][units["later"]] for name in ("doc_id", "unit")})
 
 
-def _cut(pattern: re.Pattern, min_words: int, encoded: bytes, numbers: np.ndarray) -> tuple:
+def _cut(split: Split, min_words: int, encoded: bytes, numbers: np.ndarray) -> tuple:
     """Take the long enough runs of the numbered units out of one text."""
     text = encoded.decode(errors="replace")
     if not len(numbers):
         return 0, [], text
-    offsets = [0, *accumulate(map(len, pattern.findall(text)))]
+    offsets = [0, *accumulate(map(len, split(text)))]
     repeated = set(numbers.tolist())
     starts = sorted(offsets[number] for number in repeated if number - 1 not in repeated)
     ends = sorted(offsets[number + 1] for number in repeated if number + 1 not in repeated)

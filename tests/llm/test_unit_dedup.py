@@ -6,16 +6,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedbrief.llm.unit_dedup import UNITS, remove_repeated_units
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, prose, words
 from tests.support import column, frame, rows_of
 
 
 @pytest.mark.parametrize("unit", UNITS)
-@given(text=st.text(st.sampled_from("aßİ.!。 \n\r\t"), max_size=40))
+@given(text=st.lists(st.sampled_from([*"aßİ.!。 \n\r\t", " " * 25, "A b C d E f G h I j K l "])).map("".join))
 def test_units_tile_a_text_whatever_its_case(unit, text):
-    units = UNITS[unit].findall(text)
+    units = UNITS[unit](text)
     assert "".join(units) == text and all(units)
-    assert len(UNITS[unit].findall(text.casefold())) == len(units)
+    assert len(UNITS[unit](text.casefold())) == len(units)
 
 
 def test_later_lines_go_and_offsets_point_into_the_original(spark):
@@ -49,3 +49,14 @@ def test_sentences_find_a_passage_inside_a_line_and_spare_short_repeats(spark):
     texts = [f"Thank you. {passage}", f"{before} {passage} {after}", f"{prose(rng, 3)} Thank you."]
     cleaned = remove_repeated_units(documents(spark, texts), "sentence", min_words=25)
     assert column(cleaned, "text", "doc_id") == [texts[0], f"{before} {after}", texts[2]]
+
+
+def test_a_passage_without_punctuation_is_found_inside_a_sentence(spark):
+    rng = random.Random(3)
+    passage = words(rng, 55)
+    texts = [" ".join(words(rng, rng.randrange(30)) + passage + words(rng, rng.randrange(30))) for _ in range(20)]
+    first, *later = rows_of(remove_repeated_units(documents(spark, texts), "sentence", min_words=25), "doc_id")
+    assert first["text"] == texts[0]
+    for text, row in zip(texts[1:], later):
+        (span,) = row["removed_spans"]
+        assert text[span["start"] : span["end"]].strip() in " ".join(passage)
