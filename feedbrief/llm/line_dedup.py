@@ -133,7 +133,8 @@ class LineIndex:
             return rows.filter(members.contains(rows["key_high"].to_numpy())).select(names)
 
         sharded = references.withColumn("shard", self._shard())
-        salts = corpus.salts_per_bucket(sharded, "shard", F.lit(1), _TASK_REFERENCES)
+        fair_share = min(_TASK_REFERENCES, 1 + 2 * references.count() // self.shards)
+        salts = corpus.salts_per_bucket(sharded, "shard", F.lit(1), fair_share)
         rows = sharded.join(salts, "shard").withColumn("salt", F.pmod(F.xxhash64("doc_id"), "salts"))
         filters = self.filters.join(salts, "shard").withColumn("salt", F.explode(F.expr("sequence(0L, salts - 1)")))
         filters = filters.selectExpr("shard AS filter_shard", "salt AS filter_salt", "filter")
