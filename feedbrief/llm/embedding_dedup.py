@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedbrief.llm import corpus, vectors
 from feedbrief.operators.components import connected_components, smallest_connected
-from feedbrief.operators.joins import lookup
+from feedbrief.operators.joins import broadcast_if_small, lookup
 
 # The centroids are broadcast; this bounds them to 32 MB.
 MAX_CENTROID_VALUES = 1 << 22
@@ -36,6 +36,7 @@ def embedding_duplicates(
     cell_rows: int = 512,
     block_rows: int = 1024,
     iterations: int = 4,
+    border_share: float = 1.0,
 ) -> DataFrame:
     """Link the vectors with equal ``label`` (all, if that is None) and a cosine of ``min_cosine`` or more.
 
@@ -45,7 +46,9 @@ def embedding_duplicates(
     null and repeated ids, further columns and empty tables.
 
     Cells hold about ``cell_rows`` vectors of the largest label, and a crowded cell is compared in tiles of
-    ``block_rows`` by many tasks. These two and the k-means ``iterations`` change only the work.
+    ``block_rows`` by many tasks. These two and the k-means ``iterations`` change only the work. A
+    ``border_share`` below 1 narrows the strip in which vectors visit across a border. That saves much of the
+    shuffle and, in many dimensions, loses very few pairs.
     """
     rows = corpus.one_row_per_id(embeddings, "vec_id", "embedding").select(
         F.col("vec_id").cast("long"), "embedding", (F.lit(0) if label is None else F.col(label)).alias("label")
@@ -54,7 +57,8 @@ def embedding_duplicates(
     points = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     points = corpus.staged(points, "distinct-vectors")
 
-    placed = corpus.staged(_in_cells(points, fit_centroids(points, cell_rows, iterations), min_cosine), "cells")
+    strip = border_share * math.sqrt(max(0.0, 2 - 2 * min_cosine) + _ROUNDING) / 2
+    placed = corpus.staged(_in_cells(points, fit_centroids(points, cell_rows, iterations), strip), "cells")
     found = corpus.staged(_compare(placed, min_cosine, block_rows), "vector-links")
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("linked_to").alias("b")))
     degrees = found.groupBy(F.col("vec_id").alias("node")).agg(F.sum("n_links").alias("n_links"))
@@ -79,9 +83,11 @@ def fit_centroids(points: DataFrame, cell_rows: int, iterations: int) -> np.ndar
     cells = max(1, min(math.ceil(largest["count"] / cell_rows), MAX_CENTROID_VALUES // width))
     seeds = corpus.bounded_sample(points, "vec_id", n_points, cells).select(F.slice("embedding", 1, width))
     centroids = _unit(vectors.to_matrix(seeds.toArrow().column(0), width))
+    if cells == 1:
+        return centroids
     sample = points.where(corpus.uniform_by_id("vec_id") < cells * SAMPLE_PER_CELL / n_points).select("embedding")
-    sample = corpus.staged(sample.coalesce(math.ceil(cells / SAMPLE_PER_CELL)), "centroid-sample")
-    for _ in range(iterations if cells > 1 else 0):
+    sample = corpus.staged(sample.repartition(math.ceil(cells / SAMPLE_PER_CELL)), "centroid-sample")
+    for _ in range(iterations):
         sums = _cell_sums(sample, centroids)
         centroids = _unit(np.where(sums.any(axis=1, keepdims=True), sums, centroids))
     return centroids
@@ -104,10 +110,9 @@ def _cell_sums(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _in_cells(points: DataFrame, centroids: np.ndarray, min_cosine: float) -> DataFrame:
-    """Add each vector's ``home`` cell, and all ``cells`` that it lives in or visits."""
+def _in_cells(points: DataFrame, centroids: np.ndarray, strip: float) -> DataFrame:
+    """Add each vector's ``home`` cell, and as ``cells`` that and all whose border with it is within ``strip``."""
     shared = points.sparkSession.sparkContext.broadcast(centroids)
-    half_distance = math.sqrt(max(0.0, 2 - 2 * min_cosine) + _ROUNDING) / 2
 
     @F.arrow_udf("home long, cells array<long>")
     def locate(embeddings: pa.Array) -> pa.Array:
@@ -115,7 +120,7 @@ def _in_cells(points: DataFrame, centroids: np.ndarray, min_cosine: float) -> Da
         for _, scores in _scored(embeddings, shared.value):
             homes = scores.argmax(axis=1)
             apart = np.sqrt(np.abs(squares[homes, None] + squares - 2 * shared.value[homes] @ shared.value.T))
-            near = scores.max(axis=1, keepdims=True) - scores <= half_distance * apart + _ROUNDING
+            near = scores.max(axis=1, keepdims=True) - scores <= strip * apart + _ROUNDING
             cells = pa.ListArray.from_arrays(np.append(0, np.cumsum(near.sum(axis=1))), np.nonzero(near)[1])
             parts.append(pa.StructArray.from_arrays([homes, cells], ["home", "cells"]))
         return pa.concat_arrays(parts)
@@ -141,7 +146,7 @@ def _compare(placed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame
         F.ceil(F.count_if(at_home) / block_rows).alias("left_blocks"),
         F.ceil(F.count("*") / block_rows).alias("right_blocks"),
     )
-    members = lookup(members, blocks.where("left_blocks > 0"), _CELL, "inner")
+    members = lookup(members, broadcast_if_small(blocks.where("left_blocks > 0")), _CELL, "inner")
 
     def links(residents: pa.Table, others: pa.Table) -> pa.Table:
         return _tile_links(residents, others, min_cosine)

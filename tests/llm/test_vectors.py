@@ -35,6 +35,15 @@ def test_links_equal_brute_force_across_cell_borders(spark, many_tasks, cell_row
     ]
 
 
+@pytest.mark.parametrize("border_share, least_recall", [(1.0, 1.0), (0.3, 0.97)])
+def test_recall_of_pairs_just_above_the_threshold_in_64_dimensions(spark, border_share, least_recall):
+    originals, offsets = np.random.default_rng(0).normal(size=(2, 1500, 64))
+    copies = originals + 0.19 * offsets * (np.linalg.norm(originals, axis=1) / np.linalg.norm(offsets, axis=1))[:, None]
+    rows = [(i, vector, 0) for i, vector in enumerate(np.vstack([originals, copies]).tolist())]
+    found = embedding_duplicates(frame(spark, EMBEDDINGS, rows), cell_rows=100, border_share=border_share)
+    assert found.where("n_links = 1 AND component_id = vec_id - 1500").count() >= least_recall * 1500
+
+
 def test_a_cosine_of_exactly_the_threshold_links(spark):
     vectors = [[3.0, 0.0, 0.0, 0.0], [49.0, 7.0, 7.0, 1.0], [49.0, -7.0, -7.0, -1.001]]
     found = embedding_duplicates(frame(spark, EMBEDDINGS, [(i, vector, 0) for i, vector in enumerate(vectors)]))
