@@ -7,9 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedbrief.operators.frames import coalesced_for
 from feedbrief.operators.joins import lookup
 from feedbrief.workspace import materialize_as_table
 
+_TASK_EDGES = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that an edge ``(a, b)`` joins to another node.
@@ -22,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     edges = _thinned(proper.select(F.col("a").cast("long"), F.col("b").cast("long")))
     while not _only_stars(edges):
-        edges = _thinned(_moved_to_parents(edges))
+        edges = _thinned(coalesced_for(_moved_to_parents(edges), edges.count(), _TASK_EDGES))
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     centres = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(centres)

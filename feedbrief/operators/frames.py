@@ -1,5 +1,6 @@
 """Shaping DataFrames."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -41,6 +42,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
 
 
+def coalesced_for(rows: DataFrame, n_rows: int, task_rows: int) -> DataFrame:
+    """No more tasks than ``n_rows`` need, or than there are cores, so that a shrinking loop writes no tiny files."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / task_rows)))
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; absent columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
