@@ -12,7 +12,7 @@ A block's slices lie in the same task, so phases 2 and 3 need no shuffle between
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,29 +48,31 @@ def top_inner_products(
     candidates: DataFrame,
     k: int = 5,
     slices: int = 2,
-    query_rows: int = 512,
-    candidate_rows: int = 4096,
+    query_rows: int = 32_768,
+    candidate_rows: int = 32_768,
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best candidates.
 
     Both inputs come from :func:`quantize`. A query is never its own candidate, ties go to the smaller
     ``vec_id``, and a query gets fewer rows only if there are fewer candidates. A shorter vector counts as
-    filled up with zeros. A task scores about ``query_rows`` by ``candidate_rows`` at a time.
+    filled up with zeros. A task holds up to about ``query_rows`` and ``candidate_rows`` vectors; the larger
+    they are, the fewer copies of each vector are shuffled.
     """
     if k < 1 or slices < 1:
         raise ValueError("k and slices must be positive.")
     queries = corpus.staged(queries.select("vec_id", "embedding"), "query-vectors")
     candidates = corpus.staged(candidates.select("vec_id", "embedding"), "candidate-vectors")
+    cores = queries.sparkSession.sparkContext.defaultParallelism
     blocks = {
         "left_blocks": F.lit(max(1, math.ceil(queries.count() / query_rows))),
-        "right_blocks": F.lit(max(1, math.ceil(candidates.count() / candidate_rows))),
+        "right_blocks": F.lit(max(2 * cores, math.ceil(candidates.count() / candidate_rows))),
     }
 
     def heads(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _Tile(asking, offered, slices).list_heads(k)
+        return _by_strips(asking, offered, slices, lambda strip: strip.list_heads(k))
 
     def sufficient(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _Tile(asking, offered, slices).reaching(asking["floor"].fill_null(-2 * _MAX_SCORE + 1).to_numpy(), k)
+        return _by_strips(asking, offered, slices, lambda strip: strip.reaching_floors(k))
 
     def best(entries: DataFrame) -> DataFrame:
         return top_per_group(entries, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
@@ -82,16 +84,23 @@ def top_inner_products(
     return resolved.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
-class _Tile:
-    """A block of queries and a block of candidates. Neither phase returns more than k entries per query."""
+def _by_strips(queries: pa.Table, candidates: pa.Table, slices: int, phase: Callable[["_Strip"], pa.Table]) -> pa.Table:
+    """Run a phase on a tile, for as many queries at a time as have their scores fit in a few megabytes."""
+    width = max(1, vectors.widest(queries["embedding"], candidates["embedding"]))
+    block = candidates["vec_id"].to_numpy(), vectors.to_matrix(candidates["embedding"], width)
+    step = max(1, _VALUES_AT_ONCE // max(1, candidates.num_rows))
+    firsts = range(0, max(1, queries.num_rows), step)
+    return pa.concat_tables(phase(_Strip(queries.slice(first, step), *block, slices)) for first in firsts)
 
-    def __init__(self, queries: pa.Table, candidates: pa.Table, slices: int):
-        width = max(1, vectors.widest(queries["embedding"], candidates["embedding"]))
-        self._query_ids, self._candidate_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-        self._queries = vectors.to_matrix(queries["embedding"], width)
-        self._candidates = vectors.to_matrix(candidates["embedding"], width)
-        self._own = self._query_ids[:, None] == self._candidate_ids
-        self._slices = slices
+
+class _Strip:
+    """Some queries and a block of candidates. Neither phase returns more than k entries per query."""
+
+    def __init__(self, queries: pa.Table, candidate_ids: np.ndarray, candidates: np.ndarray, slices: int):
+        self._table, self._slices = queries, slices
+        self._query_ids, self._candidate_ids = queries["vec_id"].to_numpy(), candidate_ids
+        self._queries, self._candidates = vectors.to_matrix(queries["embedding"], candidates.shape[1]), candidates
+        self._own = self._query_ids[:, None] == candidate_ids
 
     def list_heads(self, k: int) -> pa.Table:
         """The best of the k leading entries of each list, not counting the query itself."""
@@ -101,8 +110,9 @@ class _Tile:
                 np.put_along_axis(chosen, np.argpartition(scores, -k - 1, axis=1)[:, -k - 1 :], True, axis=1)
         return self._best(*self._resolve(chosen), k)
 
-    def reaching(self, floors: np.ndarray, k: int) -> pa.Table:
-        """The best entries whose scores reach their queries' floors."""
+    def reaching_floors(self, k: int) -> pa.Table:
+        """The best entries whose scores reach their query's ``floor``; a query with few candidates has none."""
+        floors = self._table["floor"].fill_null(1 - 2 * _MAX_SCORE).to_numpy()
         cutoffs = -(-floors // self._slices)
         chosen = np.zeros(self._own.shape, bool)
         for scores in self._partial_scores():
