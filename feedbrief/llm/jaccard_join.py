@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 from feedbrief.llm import corpus, records
 from feedbrief.llm.shingles import Similarity
 from feedbrief.operators.components import connected_components
-from feedbrief.operators.frames import empty_frame
+from feedbrief.operators.frames import coalesced_for, empty_frame
 from feedbrief.operators.joins import lookup
 from feedbrief.operators.ranking import top_per_group
 
@@ -32,6 +32,8 @@ _TOKEN = np.dtype(
 _SHARD_TOKENS = 600_000
 _MAX_FREQUENCY = (1 << 31) - 1
 _PROBE_GROWTH = 30
+_TASK_ROWS = 100_000
+_TASK_PAIRS = 1_000
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -72,7 +74,7 @@ def _with_representatives(texts: DataFrame, similarity: Similarity) -> DataFrame
 
     sets = corpus.staged(texts.mapInArrow(digested, "doc_id long, n_shingles long, digest binary"), "set-digests")
     firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copied = lookup(sets, firsts.where("n > 1"), ["digest"])
+    copied = coalesced_for(lookup(sets, firsts.where("n > 1"), ["digest"]), sets.count(), _TASK_ROWS)
     return copied.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("node"))
 
 
@@ -155,22 +157,24 @@ def _linked(texts: DataFrame, postings: DataFrame, similarity: Similarity) -> Da
     leave its list. Rounds take ever more probes, and end when no list spans two components.
     """
     components = empty_frame(texts.sparkSession, StructType.fromDDL("node long, component long"))
-    postings = _undecided(postings.withColumn("component", F.col("doc_id")))
+    postings = _undecided(postings.withColumn("component", F.col("doc_id")), postings.count())
     texts = corpus.staged(corpus.pick_documents(texts, postings.select("doc_id").distinct()), "candidate-texts")
     n_probes = 1
-    while not postings.isEmpty():
+    while n_postings := postings.count():
         outsiders = postings.where(F.col("component") != F.col("largest"))
         probes = top_per_group(outsiders, ["signature"], [F.desc("centrality"), "doc_id"], n_probes)
-        links = _verified(_candidates(probes, postings), texts, similarity)
-        components = connected_components(links.unionByName(components.toDF("a", "b")))
+        probes = corpus.staged(coalesced_for(probes, n_postings, _TASK_ROWS), "probes")
+        links = _verified(_candidates(probes, postings, n_postings * n_probes), texts, similarity)
+        if not links.isEmpty():
+            components = connected_components(links.unionByName(components.toDF("a", "b")))
         remaining = postings.join(probes, ["signature", "doc_id"], "left_anti").drop("component", "largest")
         relabelled = remaining.join(components.toDF("doc_id", "component"), "doc_id", "left")
-        postings = _undecided(relabelled.withColumn("component", F.coalesce("component", "doc_id")))
+        postings = _undecided(relabelled.withColumn("component", F.coalesce("component", "doc_id")), n_postings)
         n_probes *= _PROBE_GROWTH
     return components
 
 
-def _undecided(postings: DataFrame) -> DataFrame:
+def _undecided(postings: DataFrame, n_postings: int) -> DataFrame:
     """The postings that could still link two components, with the ``largest`` component of their list.
 
     Probes come from outside that component, so its members are never paired with one another. A document's
@@ -189,17 +193,18 @@ def _undecided(postings: DataFrame) -> DataFrame:
         F.max("most_reach").alias("most_reach"),
     )
     open_lists = lookup(postings, lists.where("components > 1 AND most_reach >= least_size"), ["signature"], "inner")
-    possible = open_lists.where("reach >= least_size AND size <= most_reach")
+    possible = coalesced_for(open_lists.where("reach >= least_size AND size <= most_reach"), n_postings, _TASK_ROWS)
     return corpus.staged(possible.drop("components", "least_size", "most_reach"), "open-signatures")
 
 
-def _candidates(probes: DataFrame, postings: DataFrame) -> DataFrame:
+def _candidates(probes: DataFrame, postings: DataFrame, most_pairs: int) -> DataFrame:
     """The distinct pairs of a probe ``a`` and a document ``b`` that are within each other's reach."""
     pairs = lookup(postings, probes.select("signature", F.struct("*").alias("probe")), ["signature"], "inner")
     possible = pairs.where("probe.component != component AND probe.size <= reach AND size <= probe.reach")
     ends = F.least("probe.doc_id", "doc_id").alias("low"), F.greatest("probe.doc_id", "doc_id").alias("high")
     once = possible.groupBy(*ends).agg(F.min("probe.doc_id").alias("a"))
-    return once.select("a", F.when(F.col("a") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("b"))
+    directed = once.selectExpr("a", "if(a = low, high, low) AS b")
+    return corpus.staged(coalesced_for(directed, most_pairs, _TASK_ROWS), "candidate-pairs")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -212,6 +217,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             holds = [similarity.holds(shingles(a.as_py()), shingles(b.as_py())) for a, b in both]
             yield batch.select(["a", "b"]).filter(pa.array(holds, pa.bool_()))
 
-    for end in ("a", "b"):
-        pairs = lookup(pairs, texts.toDF(end, f"text_{end}"), [end], "inner")
-    return corpus.staged(pairs.mapInArrow(similar, "a long, b long"), "links")
+    with_texts = lookup(lookup(pairs, texts.toDF("a", "text_a"), ["a"]), texts.toDF("b", "text_b"), ["b"])
+    with_texts = coalesced_for(with_texts, pairs.count(), _TASK_PAIRS)
+    return corpus.staged(with_texts.mapInArrow(similar, "a long, b long"), "links")
