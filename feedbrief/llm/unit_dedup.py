@@ -22,7 +22,17 @@ _WORD = re.compile(r"\s*+\S++\s*+")
 _LONG_SENTENCE_WORDS = 20
 _CUT_RADIUS = 3
 
-_UNIT = np.dtype([("digest", "u8"), ("check", "u4"), ("rank", "i8"), ("doc_id", "i8"), ("unit", "i4"), ("later", "?")])
+_UNIT = np.dtype(
+    [
+        ("digest", "u8"),
+        ("check", "u4"),
+        ("rank", "i8"),
+        ("doc_id", "i8"),
+        ("unit", "i4"),
+        ("words", "i4"),
+        ("later", "?"),
+    ]
+)
 _OUTPUTS = "n_removed long, removed_spans array<struct<start: long, end: long>>, text string"
 _BUCKET_BYTES = 8 << 20
 _LAST_RANK = (1 << 63) - 1
@@ -73,7 +83,7 @@ def remove_repeated_units(
     rank = F.lit(0) if rank is None else F.coalesce(rank.cast("long"), F.lit(_LAST_RANK))
     texts = corpus.texts_in_id_order(docs, rank.alias("rank"))
     blocks = texts.mapInArrow(partial(_send_units, UNITS[unit], buckets), records.block_schema(_UNIT))
-    repeats = records.per_bucket(blocks, _UNIT, _later_units, "doc_id long, unit int")
+    repeats = records.per_bucket(blocks, _UNIT, _later_units, "doc_id long, unit int, words int")
     return corpus.edit_documents(docs, repeats, partial(_cut, UNITS[unit], min_words), _OUTPUTS)
 
 
@@ -92,6 +102,7 @@ def _send_units(split: Split, buckets: int, batches: Iterator[pa.RecordBatch]) -
             rank=batch["rank"].to_numpy()[owners],
             doc_id=batch["doc_id"].to_numpy()[owners],
             unit=records.places_in_runs(records.run_starts(owners)),
+            words=[key.count(b" ") + 1 for key in keys],
         )[np.fromiter(map(bool, keys), bool, len(keys))]
         _mark_later(units)
         units["digest"][units["later"]] = units["check"][units["later"]] = 0
@@ -109,19 +120,20 @@ def _mark_later(units: np.ndarray) -> None:
 
 def _later_units(units: np.ndarray) -> pa.Table:
     _mark_later(units)
-    return pa.table({name: units[name][units["later"]] for name in ("doc_id", "unit")})
+    return pa.table({name: units[name][units["later"]] for name in ("doc_id", "unit", "words")})
 
 
-def _cut(split: Split, min_words: int, encoded: bytes, numbers: np.ndarray) -> tuple:
-    """Take the long enough runs of the numbered units out of one text."""
-    text = encoded.decode(errors="replace")
-    if not len(numbers):
+def _cut(split: Split, min_words: int, encoded: bytes, numbers: np.ndarray, words: np.ndarray) -> tuple:
+    """Take the long enough runs of the numbered units out of one text. It is split again only if it has any."""
+    text, runs = encoded.decode(errors="replace"), []
+    for number, n_words in sorted(zip(numbers.tolist(), words.tolist())):
+        first, _, so_far = runs.pop() if runs and runs[-1][1] == number else (number, number, 0)
+        runs.append((first, number + 1, so_far + n_words))
+    long_runs = [(first, end) for first, end, n_words in runs if n_words >= min_words]
+    if not long_runs:
         return 0, [], text
     offsets = [0, *accumulate(map(len, split(text)))]
-    repeated = set(numbers.tolist())
-    starts = sorted(offsets[number] for number in repeated if number - 1 not in repeated)
-    ends = sorted(offsets[number + 1] for number in repeated if number + 1 not in repeated)
-    spans = [(start, end) for start, end in zip(starts, ends) if len(text[start:end].split()) >= min_words]
+    spans = [(offsets[first], offsets[end]) for first, end in long_runs]
     borders = [0, *(border for span in spans for border in span), len(text)]
     kept = "".join(text[first:end] for first, end in zip(borders[::2], borders[1::2]))
     return len(text) - len(kept), spans, kept
