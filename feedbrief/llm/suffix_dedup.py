@@ -33,7 +33,7 @@ _PHRASE = np.dtype(
         ("digest", "u8"),
         ("doc_id", "i8"),
         ("start", "i4"),
-        ("suffixes", "i2"),
+        ("suffixes", "i4"),
         ("state", "i1"),
         ("settled", "?"),
     ]
@@ -75,7 +75,8 @@ def _phrases_with_company(docs: DataFrame, min_bytes: int, buckets: int) -> Data
         # One phrase speaks for its anchor in a batch. The others are settled here and take any bucket,
         # so that a frequent anchor does not crowd its own.
         for batch in corpus.bounded_batches(batches):
-            phrases = _compared(_parse(batch["doc_id"].to_numpy(), batch["text"].to_pylist(), min_bytes))
+            parsed = _parse(batch["doc_id"].to_numpy(), batch["text"].to_pylist(), min_bytes)
+            phrases = _with_copies_joined(_compared(parsed))
             route = np.where(phrases["settled"], phrases["doc_id"].astype("u8") * _MIXER >> 20, phrases["anchor"])
             phrases["digest"][phrases["settled"]] = 0
             yield records.to_blocks(phrases, route % buckets)
@@ -87,7 +88,7 @@ def _phrases_with_company(docs: DataFrame, min_bytes: int, buckets: int) -> Data
         return pa.table({"bucket": (phrases["anchor"] % buckets).astype("i8"), **columns})
 
     blocks = corpus.texts_in_id_order(docs).mapInArrow(send, records.block_schema(_PHRASE))
-    schema = "bucket long, doc_id long, start int, suffixes short, state byte"
+    schema = "bucket long, doc_id long, start int, suffixes int, state byte"
     return records.per_bucket(blocks, _PHRASE, receive, schema)
 
 
@@ -103,12 +104,12 @@ def _parse(doc_ids: np.ndarray, texts: list[bytes], min_bytes: int) -> np.ndarra
     owners = np.searchsorted(ends, cuts[:-1], "right")
     inside = cuts[:-1] < too_short[owners]
     firsts, counts, owners = cuts[:-1][inside], np.diff(cuts)[inside], owners[inside]
-    spans = zip(firsts.tolist(), (firsts + counts + min_bytes - 1).tolist())
+    spans = zip(memoryview(firsts), memoryview(firsts + counts + min_bytes - 1))
     return records.make_records(
         _PHRASE,
         len(firsts),
         anchor=anchors[np.searchsorted(changes, firsts, "right") - 1],
-        digest=np.array([xxh3_64_intdigest(joined[first:end]) for first, end in spans], "u8"),
+        digest=np.fromiter((xxh3_64_intdigest(joined[first:end]) for first, end in spans), "u8"),
         doc_id=doc_ids[owners],
         start=firsts - begins[owners],
         suffixes=counts,
@@ -156,6 +157,15 @@ def _compared(phrases: np.ndarray) -> np.ndarray:
     return phrases
 
 
+def _with_copies_joined(phrases: np.ndarray) -> np.ndarray:
+    """Make one record of neighbouring settled copies. A periodic text has a phrase for every period."""
+    is_copy = phrases["settled"] & (phrases["state"] == _COPY)
+    firsts = np.flatnonzero(records.run_starts(phrases["doc_id"], is_copy) | ~is_copy)
+    joined = phrases.take(firsts)
+    joined["suffixes"] = np.add.reduceat(phrases["suffixes"], firsts)
+    return joined
+
+
 def _repeats_in_suffix_order(docs: DataFrame, phrases: DataFrame, min_bytes: int, task_suffixes: int) -> DataFrame:
     """Runs of the phrases' suffixes whose longest previous factor reaches ``min_bytes``.
 
@@ -170,7 +180,7 @@ def _repeats_in_suffix_order(docs: DataFrame, phrases: DataFrame, min_bytes: int
     def sort(table: pa.Table) -> pa.Table:
         return _long_factors(table.sort_by([("doc_id", "ascending"), ("start", "ascending")]), min_bytes)
 
-    return cut.groupBy("bucket", "salt").applyInArrow(sort, "doc_id long, start int, suffixes short")
+    return cut.groupBy("bucket", "salt").applyInArrow(sort, "doc_id long, start int, suffixes int")
 
 
 def _phrase_texts(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +228,7 @@ def _long_factors(pieces: pa.Table, min_bytes: int) -> pa.Table:
         {
             "doc_id": pieces["doc_id"].to_numpy()[owners[firsts]],
             "start": pieces["start"].to_numpy()[owners[firsts]] + offsets[firsts],
-            "suffixes": np.maximum.reduceat(offsets, firsts) - offsets[firsts] + 1,
+            "suffixes": np.maximum.reduceat(offsets, firsts, dtype="i4") - offsets[firsts] + 1,
         }
     )
 

@@ -1,4 +1,4 @@
-"""The rules that all corpus operators share: ids, nulls, clashing columns and empty tables."""
+"""The rules that all corpus operators share: ids, nulls, long texts, clashing columns and empty tables."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ ROWS = [
     (2, "a version", "web", "en", [0.0, 1.0], 1),
     (2, "the greater version", "web", "en", [0.0, 2.0], 1),
     (3, None, "web", None, [0.0, 0.0], 1),
+    (4, " ".join(f"w{n}" for n in range(100_000)) + "x" * 100_000, "web", "en", [0.5] * 5000, 1),
     (1 << 62, "", None, "de", [], 1),
     (None, "no id", "web", "en", [1.0, 1.0], 1),
 ]
@@ -58,7 +59,7 @@ def table(spark, rows):
 @pytest.mark.parametrize("name", OPERATORS)
 def test_every_id_gets_one_row_and_an_empty_table_none(spark, name):
     result, nothing = OPERATORS[name](table(spark, ROWS)), OPERATORS[name](table(spark, []))
-    assert column(result, result.columns[0]) == [-5, 1, 2, 3, 1 << 62]
+    assert column(result, result.columns[0]) == [-5, 1, 2, 3, 4, 1 << 62]
     assert len(set(result.columns)) == len(result.columns)
     assert rows_of(nothing) == [] and nothing.dtypes == result.dtypes
     if name in PASSING_COLUMNS_ON:
@@ -66,5 +67,5 @@ def test_every_id_gets_one_row_and_an_empty_table_none(spark, name):
 
 
 def test_of_rows_that_share_an_id_the_greatest_text_counts(spark):
-    texts = column(one_row_per_id(table(spark, ROWS)), "text", "doc_id")
+    texts = column(one_row_per_id(table(spark, ROWS)).where("doc_id != 4"), "text", "doc_id")
     assert texts == ["same words", "same words", "the greater version", None, ""]
