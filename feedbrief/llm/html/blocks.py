@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
@@ -30,12 +31,15 @@ _FURNITURE_WORDS = frozenset(
     " share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+_WRAPPER_WORDS = frozenset("container layout wrap wrapper".split())
 _STATE_WORDS = frozenset("has with no tag category".split())
 
 # A tag path is a set of bits: what the block lies in, then the enclosing tags and hashed attribute words.
-FURNITURE, ARTICLE, CONTENT, ARTICLE_HEADER = 1, 2, 4, 8
-_TAG_BITS = {tag: 16 << place for place, tag in enumerate(_NAMED.split())}
+FURNITURE, ARTICLE, CONTENT, ARTICLE_HEADER, WRAPPER = 1, 2, 4, 8, 16
+_TAG_BITS = {tag: 32 << place for place, tag in enumerate(_NAMED.split())}
 _PATH_BITS, _FIRST_HASHED_BIT, _WORD_BUCKETS = 96, 32, 32
+# Large inputs are learned first, so the surer a bit's meaning, the larger it is made.
+_BIT_SCALES = np.repeat(np.float32([3, 1, 0.3]), [1, _FIRST_HASHED_BIT - 1, _PATH_BITS - _FIRST_HASHED_BIT])
 WIDTH = _PATH_BITS + _WORD_BUCKETS + 5
 
 _MARKUP = re.compile(
@@ -59,10 +63,20 @@ class Block(NamedTuple):
     distance: int
 
 
+@dataclass(slots=True)
+class _OpenBlock:
+    path: int
+    linked: int = 0
+    texts: list[str] = field(default_factory=list)
+
+
 class _Element(NamedTuple):
+    """An open element. One that ``breaks`` has blocks of its own, after which any block it ``interrupts`` goes on."""
+
     tag: str
     path: int
     breaks: bool
+    interrupts: _OpenBlock | None = None
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -79,8 +93,7 @@ def split_blocks(html: str) -> list[Block]:
             page.open(tag.lower(), attributes)
         if text:
             page.add_text(text)
-    page.end_block()
-    return page.blocks
+    return page.finish()
 
 
 def vectorize(blocks: Sequence[Block]) -> np.ndarray:
@@ -92,7 +105,7 @@ def vectorize(blocks: Sequence[Block]) -> np.ndarray:
     cells = np.repeat(np.arange(len(blocks)), lengths) * _WORD_BUCKETS + (hashes % _WORD_BUCKETS).astype(np.int64)
     counts = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
     columns = [
-        np.unpackbits(paths, bitorder="little").reshape(-1, _PATH_BITS),
+        np.unpackbits(paths, bitorder="little").reshape(-1, _PATH_BITS) * _BIT_SCALES,
         counts / (lengths[:, None] + 2),
         np.minimum(np.log1p(lengths), 5) / 3,
         lengths < 4,
@@ -107,59 +120,70 @@ class _Page:
     """The open elements and the text read since the last block ended."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
+        self._blocks: list[Block] = []
         self._stack = [_Element("", 0, True)]
         self._open: Counter[str] = Counter()
-        self._texts: list[str] = []
-        self._path = self._linked = self._distance = 0
+        self._block: _OpenBlock | None = None
+        self._distance = 0
 
     def add_text(self, text: str) -> None:
         if "&" in text:
             text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
-        if not self._texts:
+        if self._block is None:
             if not text.strip():
                 return
-            self._path = self._stack[-1].path
-        self._texts.append(text)
+            self._block = _OpenBlock(self._stack[-1].path)
+        self._block.texts.append(text)
         if self._open["a"]:
-            self._linked += len(text)
-
-    def end_block(self) -> None:
-        if self._texts:
-            text = "".join(self._texts)
-            self.blocks.append(Block(" ".join(text.split()), self._path, self._linked / len(text), self._distance))
-            self._texts, self._linked, self._distance = [], 0, 0
+            self._block.linked += len(text)
 
     def open(self, tag: str, attributes: str) -> None:
-        own = _element_bits(tag, attributes)
-        breaks = tag not in _INLINE or bool(own & FURNITURE and tag not in _VOID)
-        if breaks:
-            self.end_block()
+        """Furniture within a line, such as a button, is a block of its own but does not split the one around it."""
+        in_line = tag in _INLINE or tag in _CONTROLS
+        if not in_line:
+            self._end_block()
         if tag in _VOID or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
             return
-        if tag not in _INLINE and tag not in _CONTROLS:
+        if not in_line and not self._open["svg"] and not self._open["select"]:
             self.close("p")
             while tag in _CLOSED_BY.get(self._stack[-1].tag, ()):
                 self.close(self._stack[-1].tag)
-        self._stack.append(_Element(tag, _extended(self._stack[-1].path, tag, own), breaks))
+        own = _element_bits(tag, attributes)
+        element = _Element(tag, _extended(self._stack[-1].path, tag, own), not in_line or bool(own & FURNITURE))
+        if element.breaks and self._block:
+            element, self._block = element._replace(interrupts=self._block), None
+        self._stack.append(element)
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag not in _INLINE:
-            self.end_block()
-        while self._open[tag]:
-            element = self._stack.pop()
-            self._open[element.tag] -= 1
-            if element.breaks:
-                self.end_block()
-                self._distance += 1
-            if element.tag == tag:
-                return
+            self._end_block()
+        while self._open[tag] and self._close_innermost() != tag:
+            pass
+
+    def finish(self) -> list[Block]:
+        while self._stack:
+            self._close_innermost()
+        return self._blocks
+
+    def _close_innermost(self) -> str:
+        element = self._stack.pop()
+        self._open[element.tag] -= 1
+        if element.breaks:
+            self._end_block()
+            self._block, self._distance = element.interrupts, self._distance + 1
+        return element.tag
+
+    def _end_block(self) -> None:
+        if block := self._block:
+            text = "".join(block.texts)
+            self._blocks.append(Block(" ".join(text.split()), block.path, block.linked / len(text), self._distance))
+            self._block, self._distance = None, 0
 
 
 def _element_bits(tag: str, attributes: str) -> int:
     bits = _TAG_BITS.get(tag, 0) | FURNITURE * (tag in _FURNITURE_TAGS)
-    bits |= {"article": ARTICLE, "main": CONTENT, "header": ARTICLE_HEADER}.get(tag, 0)
+    bits |= {"article": ARTICLE, "main": CONTENT, "header": ARTICLE_HEADER, "form": WRAPPER}.get(tag, 0)
     if not attributes or tag in ("html", "body"):
         return bits
     for name, *values in _ATTRIBUTE.findall(attributes):
@@ -180,13 +204,19 @@ def _label_bits(words: list[str]) -> int:
             bits |= FURNITURE * (word in _FURNITURE_WORDS) | CONTENT * (word in _CONTENT_WORDS)
             bits |= ARTICLE_HEADER * (word == "header")
             bits |= 1 << (_FIRST_HASHED_BIT + xxh3_64_intdigest(word.encode()) % (_PATH_BITS - _FIRST_HASHED_BIT))
-    return bits
+    return bits | WRAPPER if bits & CONTENT and not _WRAPPER_WORDS.isdisjoint(words) else bits
 
 
 def _extended(path: int, tag: str, own: int) -> int:
-    """The path of an element's content. A headline in the article's own header belongs to the article."""
-    if own & FURNITURE and (path & FURNITURE or not path & ARTICLE):
-        return (path | own) & ~ARTICLE_HEADER
-    if tag == "main" or tag == "h1" and path & ARTICLE_HEADER:
-        return (path | own) & ~FURNITURE
-    return path | own
+    """The path of an element's content.
+
+    All that lies in furniture is furniture, except the main element, the headline in an article's own
+    header, and an article in a form or layout wrapper around the whole page.
+    """
+    if own & FURNITURE and path & FURNITURE:
+        return (path | own) & ~(ARTICLE_HEADER | WRAPPER)
+    if own & FURNITURE:
+        return path | own if path & ARTICLE else path | own & ~ARTICLE_HEADER
+    if tag == "main" or tag == "h1" and path & ARTICLE_HEADER or tag == "article" and path & WRAPPER:
+        return (path | own) & ~(FURNITURE | ARTICLE_HEADER | WRAPPER)
+    return path | own & ~WRAPPER

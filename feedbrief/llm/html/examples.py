@@ -54,12 +54,16 @@ class ComposedPage:
         return self._some(0.3, "menu", "advert") + text + self._some(0.3, "footer")
 
     def _layout(self) -> str:
-        above = self._some(0.7, "header", "menu") + self._some(0.3, "notice", "advert", "sidebar")
         middle = self._stray() + self._article() + self._some(0.35, "comments", "sidebar") + self._stray()
         if self._chance(0.4):
             middle = f"<main>{middle}</main>" if self._naming == "elements" else self._plain(middle)
+        in_a_form = self._naming == "elements" and self._chance(0.1)
+        # Some pages name only their article.
+        self._naming = "none" if self._chance(0.2) else self._naming
+        above = self._some(0.7, "header", "menu") + self._some(0.3, "notice", "advert", "sidebar")
         below = self._some(0.3, "advert", "form") + self._some(0.8, "footer")
-        return above + middle + below
+        page = (f"<table><tr><td>{above}<td>{middle}</table>" if self._chance(0.1) else above + middle) + below
+        return f"<form>{page}</form>" if in_a_form else page
 
     def _article(self) -> str:
         named = self._naming != "none"
@@ -108,14 +112,17 @@ class ComposedPage:
 
     def _part(self, part: str, inner: str) -> str:
         element, names = _PARTS[part]
+        name = f"{self._random.choice(names.split())} {self._meaningless_name()}"
         if self._naming == "elements" and element:
-            return f"<{element}>{inner}</{element}>"
-        return self._plain(inner, None if self._naming == "none" else self._random.choice(names.split()))
+            return f'<{element} class="{name * self._chance(0.4)}">{inner}</{element}>'
+        return self._plain(inner, None if self._naming == "none" else name)
 
     def _plain(self, inner: str, name: str | None = None) -> str:
         tag = self._random.choice(["div", "div", "section"])
-        name = name or "".join(self._random.choices("bcdfgklmxz", k=self._random.choice([0, 3])))
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        return f'<{tag} class="{name or self._meaningless_name()}">{inner}</{tag}>'
+
+    def _meaningless_name(self) -> str:
+        return "".join(self._random.choices("bcdfgklmxz--", k=self._random.choice([0, 0, 3, 12])))
 
     def _maybe_wrapped(self, inner: str) -> str:
         return self._plain(inner) if self._chance(0.4) else inner
@@ -137,7 +144,7 @@ class ComposedPage:
         words = [escape(word) for word in words]
         if self._chance(0.2):
             place = self._random.randrange(len(words))
-            words[place] = f"<a>{words[place]}</a>"
+            words[place] = f"<a>{words[place]}</a>" + "<button>Share</button>" * self._chance(0.1)
         return f"<{tag}><a>{' '.join(words)}</a></{tag}>" if linked else f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _text(self, shortest: int, longest: int) -> str:

@@ -35,7 +35,7 @@ class BiLstm:
         self,
         sequences: Sequence[tuple[np.ndarray, np.ndarray]],
         random: np.random.Generator,
-        steps: int = 300,
+        steps: int = 450,
         batch: int = 24,
         rate: float = 0.02,
     ) -> None:

@@ -47,7 +47,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
     Only a document's first piece may be shorter. A null or empty text is one piece that holds ``end_id``.
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids before it), ``length``, ``ids_crc32`` (of the ids as
     little-endian 32-bit numbers) and, with ``keep_ids``, the ``ids``. The file is a byte-level BPE of the
-    ``tokenizers`` library; it is sent to the executors, so only the submitting machine needs it.
+    ``tokenizers`` library; it is sent to the executors, so only the submitting machine needs it. That library
+    takes a few hundred bytes of memory per byte of the longest stretch without a space.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(Tokenizer.from_str(definition))))

@@ -46,6 +46,14 @@ def test_a_page_with_every_kind_of_furniture(labeller):
     ]
 
 
+def test_wrappers_hide_no_article_and_controls_split_no_paragraph(labeller):
+    article = '<article><p>One <button>Share</button>two <svg><text>x</text></svg>three<span class="ad">Buy</span>.'
+    pages = [
+        f"<form><nav><a>Home</a></nav>{article}", f'<div class="content-sidebar-wrap">{article}', f"<aside>{article}"
+    ]
+    assert main_texts(pages, labeller) == ["One two three.", "One two three.", ""]
+
+
 def test_pages_that_are_nothing_but_text_keep_it(labeller):
     text = prose(random.Random(0), 3)
     pages = [
