@@ -21,7 +21,12 @@ BATCH_BYTES = 2 << 20
 # Up to this many ids (8 MB) are broadcast to pick documents. More are joined by shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STAGING = {
+    # Once a result is written, nothing needs the shuffle files behind it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow batches live outside the heap, in the executor and again in its Python workers.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -39,12 +44,14 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder, free the shuffle files behind them and go on from there."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_STAGING}
     try:
+        for name, value in _WHILE_STAGING.items():
+            settings.set(name, value)
         return materialize_as_table(rows, label)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def utf8(name: str = "text") -> Column:
