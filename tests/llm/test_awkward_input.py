@@ -44,7 +44,7 @@ OPERATORS = {
     "lines": remove_boilerplate_lines,
     "units": remove_repeated_units,
     "embeddings": embedding_duplicates,
-    "packing": lambda rows: pack_documents(rows, tokenizer_file(TOKENIZER)),
+    "packing": lambda rows: pack_documents(rows, tokenizer_file(TOKENIZER)).where("piece = 0"),
     "top_k": lambda rows: top_inner_products(quantize(rows), quantize(rows), k=1),
 }
 PASSING_COLUMNS_ON = ("substrings", "html", "quality", "lines", "units")
