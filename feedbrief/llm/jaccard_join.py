@@ -1,13 +1,14 @@
-"""Groups of near-duplicate documents, by an exact Jaccard join on word shingles.
+"""Groups and pairs of near-duplicate documents, by an exact Jaccard join on word shingles.
 
 1. Documents with equal shingle sets are represented by the smallest id among them.
 2. Every shingle's documents are counted, and documents are indexed by the signatures of
    :mod:`feedbrief.llm.shingles`. Most documents have too many shingles of their own to need any.
-3. Documents that share a signature are compared on their texts, unless links found before connect them
-   already. A group of n near copies therefore costs about n comparisons instead of n squared.
+3. Documents that share a signature are compared on their texts. For groups, that is skipped where links
+   found before connect them already, so n near copies cost about n comparisons instead of n squared.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import pairwise
 
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from feedbrief.llm import corpus, records
-from feedbrief.llm.shingles import Similarity
+from feedbrief.llm.shingles import Similarity, overlap
 from feedbrief.operators.components import connected_components
 from feedbrief.operators.frames import coalesced_for, empty_frame
 from feedbrief.operators.joins import lookup
@@ -34,6 +35,40 @@ _MAX_FREQUENCY = (1 << 31) - 1
 _PROBE_GROWTH = 30
 _TASK_ROWS = 100_000
 _TASK_PAIRS = 1_000
+_TILE_POSTINGS = 1_000
+
+
+@dataclass(frozen=True)
+class SimilarPairs:
+    """Every link of a corpus, with copies folded into one representative.
+
+    ``members`` has ``doc_id``, ``n_shingles`` and ``representative``: the smallest id with the same shingle
+    set. ``pairs`` has the similar representatives ``a`` < ``b``, with ``n_common`` shingles and ``jaccard``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """``doc_id`` and ``n_links``: to how many other documents it is similar, its copies included."""
+        sizes = self.members.groupBy("representative").agg(F.count("*").alias("n_docs"))
+        ends = self.pairs.selectExpr("stack(2, a, b, b, a) AS (representative, partner)")
+        linked = lookup(ends, sizes.toDF("partner", "n_docs"), ["partner"]).drop("partner").unionByName(sizes)
+        totals = linked.groupBy("representative").agg((F.sum("n_docs") - 1).alias("n_links"))
+        return lookup(self.members, totals, ["representative"]).select("doc_id", "n_links")
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
+    """Which documents are similar to which, and how much. No link is missed and none is estimated.
+
+    The work grows with the number of links between different sets; :func:`near_duplicate_groups` is much
+    cheaper where the groups are enough. A document without words, null included, represents itself and has
+    no links. See :mod:`feedbrief.llm` for null and repeated ids, further columns and empty tables.
+    """
+    texts, sets, postings = _indexed(corpus.one_row_per_id(docs), similarity)
+    postings = _undecided(postings.withColumn("component", F.col("doc_id")), postings.count())
+    pairs = _verified(_within_reach(postings), _texts_of(postings, texts), similarity)
+    return SimilarPairs(sets.withColumnRenamed("node", "representative"), pairs)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -53,14 +88,19 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    texts, sets, postings = _indexed(docs, similarity)
+    labelled = lookup(sets, _linked(texts, postings, similarity), ["node"])
+    return labelled.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
+
+
+def _indexed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts as bytes, every document's representative, and the representatives' postings."""
     texts = docs.select(F.col("doc_id").cast("long"), corpus.utf8())
     sets = corpus.staged(_with_representatives(texts, similarity), "shingle-sets")
     is_copy = F.col("doc_id") != F.col("node")
     distinct = corpus.pick_documents(texts, sets.where(is_copy), "left_anti")
     n_tokens = sets.where(~is_copy).agg(F.sum("n_shingles")).first()[0] or 0
-    postings = corpus.staged(_postings(distinct, similarity, n_tokens), "signatures")
-    labelled = lookup(sets, _linked(texts, postings, similarity), ["node"])
-    return labelled.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
+    return texts, sets, corpus.staged(_postings(distinct, similarity, n_tokens), "signatures")
 
 
 def _with_representatives(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -158,7 +198,7 @@ def _linked(texts: DataFrame, postings: DataFrame, similarity: Similarity) -> Da
     """
     components = empty_frame(texts.sparkSession, StructType.fromDDL("node long, component long"))
     postings = _undecided(postings.withColumn("component", F.col("doc_id")), postings.count())
-    texts = corpus.staged(corpus.pick_documents(texts, postings.select("doc_id").distinct()), "candidate-texts")
+    texts = _texts_of(postings, texts)
     n_probes = 1
     while n_postings := postings.count():
         outsiders = postings.where(F.col("component") != F.col("largest"))
@@ -166,7 +206,7 @@ def _linked(texts: DataFrame, postings: DataFrame, similarity: Similarity) -> Da
         probes = corpus.staged(coalesced_for(probes, n_postings, _TASK_ROWS), "probes")
         links = _verified(_candidates(probes, postings, n_postings * n_probes), texts, similarity)
         if not links.isEmpty():
-            components = connected_components(links.unionByName(components.toDF("a", "b")))
+            components = connected_components(links.select("a", "b").union(components))
         remaining = postings.join(probes, ["signature", "doc_id"], "left_anti").drop("component", "largest")
         relabelled = remaining.join(components.toDF("doc_id", "component"), "doc_id", "left")
         postings = _undecided(relabelled.withColumn("component", F.coalesce("component", "doc_id")), n_postings)
@@ -207,16 +247,39 @@ def _candidates(probes: DataFrame, postings: DataFrame, most_pairs: int) -> Data
     return corpus.staged(coalesced_for(directed, most_pairs, _TASK_ROWS), "candidate-pairs")
 
 
+def _within_reach(postings: DataFrame) -> DataFrame:
+    """The distinct pairs ``a`` < ``b`` that share a signature and are within each other's reach.
+
+    A long list is cut into blocks, and every two blocks are a tile with a join key of its own.
+    """
+    lengths = postings.groupBy("signature").agg(F.ceil(F.count("*") / _TILE_POSTINGS).alias("blocks"))
+    blocked = lookup(postings, lengths, ["signature"]).selectExpr(
+        "signature", "blocks", "pmod(xxhash64(doc_id), blocks) AS block", "struct(doc_id, size, reach) AS posting"
+    )
+    left = blocked.selectExpr("signature", "block AS low", "explode(sequence(block, blocks - 1)) AS high", "posting x")
+    right = blocked.selectExpr("signature", "explode(sequence(0L, block)) AS low", "block AS high", "posting y")
+    tiles = left.join(right, ["signature", "low", "high"])
+    possible = tiles.where("(low < high OR x.doc_id < y.doc_id) AND x.size <= y.reach AND y.size <= x.reach")
+    ends = possible.selectExpr("least(x.doc_id, y.doc_id) AS a", "greatest(x.doc_id, y.doc_id) AS b")
+    return corpus.staged(ends.distinct(), "candidate-pairs")
+
+
+def _texts_of(postings: DataFrame, texts: DataFrame) -> DataFrame:
+    return corpus.staged(corpus.pick_documents(texts, postings.select("doc_id").distinct()), "candidate-texts")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose sets of actual words, not of hashes, are similar."""
+    """The pairs whose sets of actual words, not of hashes, are similar, with ``n_common`` and ``jaccard``."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = lru_cache(maxsize=4)(similarity.shingles)
         for batch in batches:
             both = zip(batch["text_a"], batch["text_b"])
-            holds = [similarity.holds(shingles(a.as_py()), shingles(b.as_py())) for a, b in both]
-            yield batch.select(["a", "b"]).filter(pa.array(holds, pa.bool_()))
+            sizes = [overlap(shingles(a.as_py()), shingles(b.as_py())) for a, b in both]
+            common, union = np.array(sizes, "i8").reshape(-1, 2).T
+            columns = {"a": batch["a"], "b": batch["b"], "n_common": common, "jaccard": common / union}
+            yield pa.record_batch(columns).filter(similarity.holds(common, union))
 
     with_texts = lookup(lookup(pairs, texts.toDF("a", "text_a"), ["a"]), texts.toDF("b", "text_b"), ["b"])
     with_texts = coalesced_for(with_texts, pairs.count(), _TASK_PAIRS)
-    return corpus.staged(with_texts.mapInArrow(similar, "a long, b long"), "links")
+    return corpus.staged(with_texts.mapInArrow(similar, "a long, b long, n_common long, jaccard double"), "links")

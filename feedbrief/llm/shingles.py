@@ -18,6 +18,12 @@ from xxhash import xxh3_64_intdigest
 from feedbrief.llm.records import run_starts
 
 
+def overlap(left: set, right: set) -> tuple[int, int]:
+    """The sizes of the intersection and of the union."""
+    common = len(left & right)
+    return common, len(left) + len(right) - common
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Two texts are similar if their sets of ``words``-word shingles have a Jaccard index of ``percent`` or more.
@@ -51,9 +57,9 @@ class Similarity:
             sets.append(hashes[run_starts(hashes)])
         return sets
 
-    def holds(self, left: set, right: set) -> bool:
-        common = len(left & right)
-        return common > 0 and 100 * common >= self.percent * (len(left) + len(right) - common)
+    def holds(self, common: np.ndarray, union: np.ndarray) -> np.ndarray:
+        """Which pairs of sets are similar, given their :func:`overlap`."""
+        return (common > 0) & (100 * common >= self.percent * union)
 
     def least_overlap(self, size: int | np.ndarray) -> int | np.ndarray:
         """How many of its tokens a set of this size shares with any similar one."""

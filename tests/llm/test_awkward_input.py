@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedbrief.llm.corpus import one_row_per_id
 from feedbrief.llm.embedding_dedup import embedding_duplicates
 from feedbrief.llm.html.extraction import extract_main_text
-from feedbrief.llm.jaccard_join import near_duplicate_groups
+from feedbrief.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from feedbrief.llm.line_dedup import remove_boilerplate_lines
 from feedbrief.llm.mixing import mix_documents
 from feedbrief.llm.packing import pack_documents
@@ -41,6 +41,7 @@ OPERATORS = {
     "html": extract_main_text,
     "quality": classify_quality,
     "jaccard": near_duplicate_groups,
+    "link_counts": lambda rows: similar_pairs(rows).link_counts(),
     "lines": remove_boilerplate_lines,
     "units": remove_repeated_units,
     "embeddings": embedding_duplicates,

@@ -6,13 +6,13 @@ from itertools import combinations
 import pytest
 
 from feedbrief.llm import jaccard_join
-from feedbrief.llm.jaccard_join import near_duplicate_groups
+from feedbrief.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from feedbrief.llm.shingles import Similarity
 from tests.llm.support import documents, smallest_reachable, words
 from tests.support import column, rows_of
 
 
-def groups_by_brute_force(texts):
+def sets_and_links_by_brute_force(texts):
     sets = []
     for text in texts:
         own = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
@@ -20,6 +20,11 @@ def groups_by_brute_force(texts):
     links = [
         (i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a and 100 * len(a & b) >= 75 * len(a | b)
     ]
+    return sets, links
+
+
+def groups_by_brute_force(texts):
+    sets, links = sets_and_links_by_brute_force(texts)
     component = smallest_reachable(range(len(texts)), links)
     return [{"doc_id": i, "n_shingles": len(own), "component_id": component[i]} for i, own in enumerate(sets)]
 
@@ -31,6 +36,20 @@ def edited(rng, original, n_edits):
     return copy
 
 
+def texts_with_near_copies(rng):
+    texts = [
+        None, "", " \n", "One two", "one\tTWO ", "one two three", "É x", "é x", "a\xa0b", "a b", "ha " * 9, "ha " * 50
+    ]
+    passage, base, chain = words(rng, 90), words(rng, 120), words(rng, 400)
+    texts += [" ".join(passage + words(rng, rng.randrange(5, 40))) for _ in range(40)]
+    texts += [" ".join(edited(rng, base, rng.randint(1, 4))) for _ in range(50)]
+    texts += [" ".join(chain[start : start + 74]) for start in range(0, 200, 10)]
+    border = words(rng, 104)
+    texts += [" ".join(border), " ".join(border[:79]), " ".join(border[26:])]
+    rng.shuffle(texts)
+    return texts
+
+
 @pytest.mark.parametrize("percent", [30, 75, 100])
 @pytest.mark.parametrize("borders", [(), (1,), (2, 4)])
 def test_similar_sets_share_a_signature_within_each_others_reach(percent, borders):
@@ -56,21 +75,29 @@ def test_frequent_tokens_are_indexed_in_pairs_and_rare_ones_alone():
 
 @pytest.mark.parametrize("borders", [(32,), (2, 8)])
 def test_groups_equal_brute_force(spark, many_tasks, borders):
-    rng = random.Random(borders[0])
-    texts = [
-        None, "", " \n", "One two", "one\tTWO ", "one two three", "É x", "é x", "a\xa0b", "a b", "ha " * 9, "ha " * 50
-    ]
-    passage, base, chain = words(rng, 90), words(rng, 120), words(rng, 400)
-    texts += [" ".join(passage + words(rng, rng.randrange(5, 40))) for _ in range(40)]
-    texts += [" ".join(edited(rng, base, rng.randint(1, 4))) for _ in range(50)]
-    texts += [" ".join(chain[start : start + 74]) for start in range(0, 200, 10)]
-    border = words(rng, 104)
-    texts += [" ".join(border), " ".join(border[:79]), " ".join(border[26:])]
-    rng.shuffle(texts)
+    texts = texts_with_near_copies(random.Random(borders[0]))
     found = near_duplicate_groups(documents(spark, texts, 4), Similarity(class_borders=borders))
     assert rows_of(found, "doc_id") == groups_by_brute_force(texts)
 
 
+def test_pairs_and_link_counts_equal_brute_force_when_lists_are_tiled(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TILE_POSTINGS", 8)
+    texts = texts_with_near_copies(random.Random(0))
+    texts += texts[:30]
+    sets, links = sets_and_links_by_brute_force(texts)
+    representatives = [sets.index(own) if own else i for i, own in enumerate(sets)]
+    n_links = Counter(end for link in links for end in link)
+
+    found = similar_pairs(documents(spark, texts, 4))
+    assert column(found.members, "representative", "doc_id") == representatives
+    assert [tuple(row.values()) for row in rows_of(found.pairs, "a", "b")] == [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links
+        if representatives[a] == a and representatives[b] == b
+    ]
+    assert column(found.link_counts(), "n_links", "doc_id") == [n_links[i] for i in range(len(texts))]
+
+
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     rng, compared, verify = random.Random(5), [], jaccard_join._verified
     monkeypatch.setattr(
