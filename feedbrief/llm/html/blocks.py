@@ -25,18 +25,21 @@ _FURNITURE_TAGS = _CONTROLS | frozenset("nav header footer aside form menu dialo
 
 # Words in class, id and role attributes that mark a page's furniture and its article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr header login masthead"
-    " menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search"
-    " share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments"
+    " complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr header login"
+    " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply"
+    " search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 _WRAPPER_WORDS = frozenset("container layout wrap wrapper".split())
-_STATE_WORDS = frozenset("has with no tag category".split())
+_STATE_WORDS = frozenset("has with no tag category open closed enabled disabled".split())
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 
 # A tag path is a set of bits: what the block lies in, then the enclosing tags and hashed attribute words.
-FURNITURE, ARTICLE, CONTENT, ARTICLE_HEADER, WRAPPER = 1, 2, 4, 8, 16
-_TAG_BITS = {tag: 32 << place for place, tag in enumerate(_NAMED.split())}
+FURNITURE, ARTICLE, CONTENT, ARTICLE_HEADER, WRAPPER, HEADLINED = 1, 2, 4, 8, 16, 32
+_TAG_BITS = {tag: 64 << place for place, tag in enumerate(_NAMED.split())}
+_TAG_MEANINGS = {"article": ARTICLE | HEADLINED, "main": CONTENT | HEADLINED, "header": ARTICLE_HEADER}
 _PATH_BITS, _FIRST_HASHED_BIT, _WORD_BUCKETS = 96, 32, 32
 # Large inputs are learned first, so the surer a bit's meaning, the larger it is made.
 _BIT_SCALES = np.repeat(np.float32([3, 1, 0.3]), [1, _FIRST_HASHED_BIT - 1, _PATH_BITS - _FIRST_HASHED_BIT])
@@ -182,14 +185,20 @@ class _Page:
 
 
 def _element_bits(tag: str, attributes: str) -> int:
-    bits = _TAG_BITS.get(tag, 0) | FURNITURE * (tag in _FURNITURE_TAGS)
-    bits |= {"article": ARTICLE, "main": CONTENT, "header": ARTICLE_HEADER, "form": WRAPPER}.get(tag, 0)
-    if not attributes or tag in ("html", "body"):
-        return bits
+    """What an element says by its tag and attributes. A form that is not named as furniture may wrap a page."""
+    named = 0 if tag in ("html", "body") else _attribute_bits(attributes)
+    bits = named | _TAG_BITS.get(tag, 0) | _TAG_MEANINGS.get(tag, 0) | FURNITURE * (tag in _FURNITURE_TAGS)
+    return bits | WRAPPER if tag == "form" and not named & FURNITURE else bits
+
+
+def _attribute_bits(attributes: str) -> int:
+    bits = 0
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
-        if name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", ""):
+        if name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
             bits |= FURNITURE
+        elif name == "role" and value.lower() == "main":
+            bits |= _TAG_BITS["main"] | _TAG_MEANINGS["main"]
         elif name in ("class", "id", "role"):
             for label in value.split():
                 bits |= _label_bits([word.lower() for word in _NAME_WORD.findall(label)])
@@ -197,12 +206,12 @@ def _element_bits(tag: str, attributes: str) -> int:
 
 
 def _label_bits(words: list[str]) -> int:
-    """What one class name says. Names such as ``has-sidebar`` describe the surroundings and say nothing."""
+    """What one class name says. Names such as ``has-sidebar`` and ``menu-open`` describe a state and say nothing."""
     bits = 0
     if _STATE_WORDS.isdisjoint(words):
         for word in words:
             bits |= FURNITURE * (word in _FURNITURE_WORDS) | CONTENT * (word in _CONTENT_WORDS)
-            bits |= ARTICLE_HEADER * (word == "header")
+            bits |= ARTICLE_HEADER * (word == "header") | HEADLINED * (word in _ARTICLE_WORDS)
             bits |= 1 << (_FIRST_HASHED_BIT + xxh3_64_intdigest(word.encode()) % (_PATH_BITS - _FIRST_HASHED_BIT))
     return bits | WRAPPER if bits & CONTENT and not _WRAPPER_WORDS.isdisjoint(words) else bits
 
@@ -211,12 +220,13 @@ def _extended(path: int, tag: str, own: int) -> int:
     """The path of an element's content.
 
     All that lies in furniture is furniture, except the main element, the headline in an article's own
-    header, and an article in a form or layout wrapper around the whole page.
+    header, and an article or named content in a form or layout wrapper around the whole page.
     """
     if own & FURNITURE and path & FURNITURE:
         return (path | own) & ~(ARTICLE_HEADER | WRAPPER)
     if own & FURNITURE:
-        return path | own if path & ARTICLE else path | own & ~ARTICLE_HEADER
-    if tag == "main" or tag == "h1" and path & ARTICLE_HEADER or tag == "article" and path & WRAPPER:
+        own = own & ~WRAPPER if path & ARTICLE else own
+        return path | own if (path | own) & HEADLINED else path | own & ~ARTICLE_HEADER
+    if own & _TAG_BITS["main"] or tag == "h1" and path & ARTICLE_HEADER or own & (ARTICLE | CONTENT) and path & WRAPPER:
         return (path | own) & ~(FURNITURE | ARTICLE_HEADER | WRAPPER)
     return path | own & ~WRAPPER

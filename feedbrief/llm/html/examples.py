@@ -55,9 +55,10 @@ class ComposedPage:
 
     def _layout(self) -> str:
         middle = self._stray() + self._article() + self._some(0.35, "comments", "sidebar") + self._stray()
+        middle = self._teasers(0.15) + middle + self._teasers(0.3)
         if self._chance(0.4):
             middle = f"<main>{middle}</main>" if self._naming == "elements" else self._plain(middle)
-        in_a_form = self._naming == "elements" and self._chance(0.1)
+        in_a_form = self._naming != "none" and self._chance(0.1)
         # Some pages name only their article.
         self._naming = "none" if self._chance(0.2) else self._naming
         above = self._some(0.7, "header", "menu") + self._some(0.3, "notice", "advert", "sidebar")
@@ -67,7 +68,7 @@ class ComposedPage:
 
     def _article(self) -> str:
         named = self._naming != "none"
-        body = self._main("h1", 1, 14) if self._chance(0.85) else ""
+        body = self._main("h1", 1, 14, linked=named and self._chance(0.15)) if self._chance(0.85) else ""
         if self._naming == "elements" and self._chance(0.2):
             body = f"<header>{body}<p>{self._text(2, 6)}</p></header>"
         paragraphs = self._main("p", 1 if named else 15, 120)
@@ -131,6 +132,20 @@ class ComposedPage:
         """Now and then, unnamed text beside a named article."""
         return self._plain(f"<p>{self._text(2, 30)}</p>") if self._naming != "none" and self._chance(0.25) else ""
 
+    def _teasers(self, chance: float) -> str:
+        """Now and then, linked headings of other pages, each marked up as an article of its own."""
+        if self._naming != "elements" or not self._chance(chance):
+            return ""
+        tag, count = self._random.choice(["h2", "h3", "h4"]), self._random.randint(2, 5)
+        with_blurb, with_link = self._chance(0.5), self._chance(0.3)
+        teasers = (
+            f"<{tag}><a>{self._text(3, 10)}</a></{tag}>"
+            + f"<p>{self._text(5, 25)}</p>" * with_blurb
+            + f"<a>{self._text(1, 3)}</a>" * with_link
+            for _ in range(count)
+        )
+        return self._plain("".join(f"<article>{teaser}</article>" for teaser in teasers))
+
     def _some(self, chance: float, *parts: str) -> str:
         return "".join(self._furniture(part) for part in parts if self._chance(chance))
 

@@ -54,6 +54,32 @@ def test_wrappers_hide_no_article_and_controls_split_no_paragraph(labeller):
     assert main_texts(pages, labeller) == ["One two three.", "One two three.", ""]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article>{headline}{body}</article><section>{teasers}</section>",
+        "<div>{teasers}</div><article>{headline}{body}</article>",
+        "<form><div role='main'>{headline}{body}</div></form>",
+        "<form id='page'><div id='content'>{headline}{body}</div></form>",
+        "<div class='page comments-open'><article>{headline}{body}</article></div>",
+        "<div class='post'><div class='entry-header'>{headline}</div>{body}</div>",
+        "<main><header>{headline}</header>{body}</main>",
+        "<div id='main'><div class='main-header'><h1>Harbour Post</h1></div><article>{headline}{body}</article></div>",
+        "<article>{headline}{body}<form><div class='content'>Tell us what you think.</div></form></article>",
+        "<article>{headline}{body}</article><form class='newsletter'><div class='content'>Sign up.</div></form>",
+        "<article>{headline}{body}<p style='VISIBILITY: hidden'>Not shown.</p></article>",
+    ],
+)
+def test_common_layouts_give_the_article_and_nothing_else(labeller, layout):
+    paragraphs = [prose(random.Random(number), 4) for number in range(3)]
+    page = "<nav><a>Home</a> <a>World</a></nav>" + layout.format(
+        headline="<h1>Tides and times</h1>",
+        body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+        teasers="<article><h3><a href='/piers'>Ten piers to see</a></h3></article>" * 3,
+    )
+    assert main_texts([page], labeller) == ["\n".join(["Tides and times", *paragraphs])]
+
+
 def test_pages_that_are_nothing_but_text_keep_it(labeller):
     text = prose(random.Random(0), 3)
     pages = [
