@@ -13,6 +13,8 @@ from feedbrief.llm.training import sigmoid
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
+_LONGEST_WORD_LETTERS = 20
+
 # The most common function words of English, German, French and Spanish.
 FUNCTION_WORDS = frozenset(
     b"the of and to in a is that for it as was with be by on are this from"
@@ -34,12 +36,16 @@ BYTE_KINDS = bytes(_ASCII_KINDS.get(chr(byte), SYMBOL) if byte < 0x80 else NON_A
 
 
 class TextCounts:
-    """What the labellers look at, counted once over a whole UTF-8 text."""
+    """What the labellers look at, counted once over a whole UTF-8 text.
+
+    ``length`` is in words. Latin letters that run on, as in encoded data, count as many words.
+    """
 
     def __init__(self, text: bytes):
         self.words = text.split()
         self.word_counts = Counter(self.words)
         self.kinds = np.bincount(np.frombuffer(text.translate(BYTE_KINDS), np.uint8), minlength=8).tolist()
+        self.length = max(len(self.words), (self.kinds[LOWER] + self.kinds[UPPER]) // _LONGEST_WORD_LETTERS)
 
     def per_word(self, count: int) -> float:
         return count / len(self.words)
@@ -61,7 +67,7 @@ class Labeller:
     min_words: int = 15
 
     def vote(self, text: TextCounts) -> int:
-        value = self.measure(text) if len(text.words) >= max(1, self.min_words) else None
+        value = self.measure(text) if text.length >= max(1, self.min_words) else None
         if value is None:
             return ABSTAIN
         way_to_bad = (value - self.good) / (self.bad - self.good)

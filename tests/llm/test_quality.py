@@ -1,3 +1,4 @@
+import base64
 import random
 
 import numpy as np
@@ -36,6 +37,20 @@ def test_unseen_junk_goes_and_unseen_prose_stays(spark):
     assert column(classified, "keep", "doc_id") == [True] * len(clean) + [False] * len(spoiled)
 
 
+def test_encoded_data_and_run_on_text_go_and_scripts_without_spaces_stay(spark):
+    rng = random.Random(2)
+
+    def run_on(count):
+        """Deliberately spoiled text, made up for the test."""
+        encoded = [base64.b64encode(rng.randbytes(900)).decode() for _ in range(count)]
+        return encoded + [prose(rng, 12).replace(" ", "") for _ in range(count)]
+
+    training = [prose(rng, rng.randint(1, 30)) for _ in range(300)] + run_on(10)
+    clean, spoiled = ["港口在暴风雨过后于星期一重新开放。" * 30, prose(rng, 5), "Yes."], run_on(5)
+    classified = fit_quality_classifier(documents(spark, training)).classify(documents(spark, clean + spoiled))
+    assert column(classified, "keep", "doc_id") == [True] * len(clean) + [False] * len(spoiled)
+
+
 @pytest.mark.parametrize("all_clean", [True, False])
 def test_a_corpus_of_one_kind_is_not_split_in_two(spark, all_clean):
     rng = random.Random(1)
