@@ -14,6 +14,10 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column operation slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and stream batches repeat their plans, which have more than the 100 compiled classes kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams run in cloned sessions. Isolated, each would compile its code and start its Python workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
