@@ -7,20 +7,26 @@ document is drawn with the product of its levels' factors, or for certain where
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from feedbrief.llm import corpus
+from feedbrief.operators.joins import broadcast_if_small, lookup
+from feedbrief.storage import StagingFolder
+from feedbrief.workspace import scratch_path
 
-# The table of token counts by levels is fitted in memory and broadcast, so its size is bounded.
-MAX_CELLS = 1_000_000
+# A cell is a combination of levels that occurs. Up to this many are raked in memory, and more as a DataFrame.
+MAX_CELLS_IN_MEMORY = 1_000_000
 
 _KEYWORD_BYTES = 6
 _MAX_FACTOR = 1e30
+_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -28,15 +34,14 @@ class Margin:
     """The wanted shares of tokens over the values of one column, which are compared as strings.
 
     ``shares`` maps values to weights, and all other values, null too, together have the weight ``other``.
-    Without ``shares``, the ``max_levels`` largest values and the pooled rest are weighted by their tokens
-    to the power of ``exponent``: 1 keeps the corpus as it is, and 0 makes the levels equal.
+    Without ``shares``, every value, null too, is a level of its own, weighted by its tokens to the power of
+    ``exponent``: 1 keeps the corpus as it is, and 0 makes the levels equal.
     """
 
     column: str
     shares: Mapping[str, float] | None = None
     other: float = 0.0
     exponent: float = 0.5
-    max_levels: int = 99
 
     def __post_init__(self) -> None:
         if min([self.other, *(self.shares or {}).values()]) < 0:
@@ -47,20 +52,45 @@ class Margin:
 class Mixture:
     """Fitted sampling probabilities.
 
-    ``report`` has a row per margin and level (null for the pooled rest) with its ``tokens`` in the corpus,
-    its ``target_tokens`` and the ``expected_tokens`` of a sample. The last two differ where the targets
-    cannot be met, because no document is drawn twice.
+    ``cells`` has the ``tokens`` and ``probability`` of each ``cell``, an array of one level per margin.
+    ``targets`` has the ``tokens`` and ``target_tokens`` of each ``level`` of the margin at each ``place``.
     """
 
-    levels: Mapping[str, Sequence[str]]
-    probabilities: DataFrame
-    report: pa.Table
+    margins: Sequence[Margin]
+    cells: DataFrame
+    targets: DataFrame
+
+    @cached_property
+    def report(self) -> pa.Table:
+        """A row per margin and level (null for the pooled rest of ``shares``), collected on first use.
+
+        It has the level's ``tokens`` in the corpus, its ``target_tokens`` and the ``expected_tokens`` of a
+        sample. The last two differ where the targets cannot be met, because no document is drawn twice.
+        """
+        expected = _per_level(self.cells, F.sum(F.col("tokens") * F.col("probability")).alias("expected_tokens"))
+        totals = self.targets.unionByName(expected, allowMissingColumns=True).groupBy("place", "level")
+        figures = ("tokens", "target_tokens", "expected_tokens")
+        found = [dict.fromkeys([None, *map(str, margin.shares or {})], (0.0, 0.0, 0.0)) for margin in self.margins]
+        totals = totals.agg(*(F.sum(name).alias(name) for name in figures)).orderBy(F.desc("tokens"), "level")
+        for place, level, *values in totals.collect():
+            found[place][level] = values
+        return pa.Table.from_pylist(
+            [
+                {"margin": margin.column, "level": level, **dict(zip(figures, values))}
+                for margin, levels in zip(self.margins, found)
+                for level, values in levels.items()
+            ]
+        )
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """Add ``probability`` and ``sampled``. The draw depends only on ``doc_id`` and the seed."""
+        """Add ``probability`` and ``sampled``. The draw depends only on ``doc_id`` and the seed.
+
+        A combination of levels that the fitted corpus did not have is never drawn.
+        """
         cell = corpus.spare_name(docs)
-        placed = docs.drop("probability").withColumn(cell, _cell(self.levels))
-        rated = placed.join(F.broadcast(self.probabilities.toDF(cell, "probability")), cell, "left").drop(cell)
+        placed = docs.drop("probability").withColumn(cell, _cell(self.margins))
+        rates = broadcast_if_small(self.cells.select(F.col("cell").alias(cell), "probability"))
+        rated = placed.join(rates, cell, "left").drop(cell)
         rated = rated.withColumn("probability", F.coalesce("probability", F.lit(0.0)))
         return rated.withColumn("sampled", corpus.uniform_by_id("doc_id", seed) < F.col("probability"))
 
@@ -110,26 +140,10 @@ def fit_mixture(
     if not 0 < token_share <= 1 or not margins:
         raise ValueError("Give at least one margin, and a token_share above 0 and up to 1.")
     weight = F.greatest(F.col(tokens).cast("double"), F.lit(0.0))
-    levels = {margin.column: _named_levels(docs, margin, weight) for margin in margins}
-    shape = [len(named) + 1 for named in levels.values()]
-    if np.prod(shape, dtype=float) > MAX_CELLS:
-        raise ValueError(f"The margins' levels make more than {MAX_CELLS} combinations.")
-
-    table = docs.groupBy(_cell(levels).alias("cell")).agg(F.sum(weight).alias("tokens")).toArrow().sort_by("cell")
-    counts, codes = table["tokens"].to_numpy(), np.unravel_index(table["cell"].to_numpy(), shape)
-    present = [np.bincount(code, counts, size) for code, size in zip(codes, shape)]
-    targets = [token_share * counts.sum() * _shares(margin, own) for margin, own in zip(margins, present)]
-    rates = rake(counts, codes, targets, token_share, max_sweeps)
-
-    report = [
-        {"margin": margin.column, "level": level, "tokens": has, "target_tokens": wanted, "expected_tokens": gets}
-        for margin, code, own, target in zip(margins, codes, present, targets)
-        for level, has, wanted, gets in zip(
-            [None, *levels[margin.column]], own, target, np.bincount(code, counts * rates, len(own))
-        )
-    ]
-    probabilities = docs.sparkSession.createDataFrame(pa.table({"cell": table["cell"], "probability": rates}))
-    return Mixture(levels, probabilities, pa.Table.from_pylist(report))
+    cells = corpus.staged(docs.groupBy(_cell(margins).alias("cell")).agg(F.sum(weight).alias("tokens")), "cells")
+    targets = corpus.staged(_targets(cells, margins, token_share), "targets")
+    fit = _rake_in_memory if cells.count() <= MAX_CELLS_IN_MEMORY else _rake_as_frame
+    return Mixture(tuple(margins), fit(cells, targets, len(margins), token_share, max_sweeps), targets)
 
 
 def rake(
@@ -143,30 +157,81 @@ def rake(
             expected = np.bincount(code, counts * np.minimum(factors, 1), len(target))
             ratios = np.divide(target, expected, out=np.ones(len(target)), where=expected > 0)
             factors = np.minimum(factors * ratios[code], _MAX_FACTOR)
-        if np.allclose(np.minimum(factors, 1), before, rtol=1e-9, atol=0):
+        if np.allclose(np.minimum(factors, 1), before, rtol=_TOLERANCE, atol=0):
             break
     return np.minimum(factors, 1)
 
 
-def _named_levels(docs: DataFrame, margin: Margin, weight: Column) -> list[str]:
-    if margin.shares is not None:
-        return [str(level) for level in margin.shares]
-    sizes = docs.groupBy(F.col(margin.column).cast("string").alias("level")).agg(F.sum(weight).alias("tokens"))
-    largest = sizes.where("level IS NOT NULL").orderBy(F.desc("tokens"), "level").limit(margin.max_levels)
-    return [row.level for row in largest.collect()]
+def _rake_in_memory(cells: DataFrame, targets: DataFrame, n_margins: int, start: float, max_sweeps: int) -> DataFrame:
+    """Add each cell's ``probability`` with :func:`rake`, which spares a few Spark jobs per sweep."""
+    names = [f"level_{place}" for place in range(n_margins)]
+    table = cells.withColumns({name: F.col("cell")[place] for place, name in enumerate(names)}).toArrow()
+    table = table.sort_by([(name, "ascending") for name in names])
+    levels, counts = targets.toArrow().sort_by("level"), table["tokens"].to_numpy()
+    codes, wanted = [], []
+    for place, name in enumerate(names):
+        own = levels.filter(pc.equal(levels["place"], place))
+        codes.append(pc.index_in(table[name], own["level"].combine_chunks()).to_numpy())
+        # Summed in the order of the levels, so that not even the last digit depends on partitions.
+        weights = own["weight"].to_numpy()
+        wanted.append(start * counts.sum() * weights / (weights.sum() or 1))
+    rates = pa.array(rake(counts, codes, wanted, start, max_sweeps))
+    return cells.sparkSession.createDataFrame(table.select(cells.columns).append_column("probability", rates))
+
+
+def _rake_as_frame(cells: DataFrame, targets: DataFrame, n_margins: int, start: float, max_sweeps: int) -> DataFrame:
+    """Add each cell's ``probability`` by the steps of :func:`rake`, for any number of cells and levels."""
+    spark, rate = cells.sparkSession, F.least("factor", F.lit(1.0))
+    home, earlier = scratch_path(spark, "raking"), None
+    cells = cells.withColumn("factor", F.lit(float(start)))
+    for _ in range(max_sweeps):
+        swept = cells.withColumn("before", rate)
+        for place in range(n_margins):
+            # Inside an array, a null level joins like any other.
+            placed = swept.withColumn("key", F.array(F.col("cell")[place]))
+            expected = placed.groupBy("key").agg(F.sum(F.col("tokens") * rate).alias("expected"))
+            own = targets.where(F.col("place") == place).select(F.array("level").alias("key"), "target_tokens")
+            ratio = F.when(F.col("expected") > 0, F.col("target_tokens") / F.col("expected")).otherwise(1.0)
+            ratios = broadcast_if_small(expected.join(own, "key").select("key", ratio.alias("ratio")))
+            factor = F.least(F.col("factor") * F.col("ratio"), F.lit(_MAX_FACTOR))
+            swept = lookup(placed, ratios, ["key"]).withColumn("factor", factor).drop("key", "ratio")
+        stage = StagingFolder(spark, home)
+        swept.write.parquet(str(stage))
+        if earlier is not None:
+            earlier.discard("_SUCCESS")
+        cells, earlier = spark.read.schema(swept.schema).parquet(str(stage)), stage
+        if cells.where(F.abs(rate - F.col("before")) > _TOLERANCE * F.col("before")).isEmpty():
+            break
+    return cells.select("cell", "tokens", rate.alias("probability"))
+
+
+def _targets(cells: DataFrame, margins: Sequence[Margin], token_share: float) -> DataFrame:
+    """Each level's ``weight`` and ``target_tokens``. Levels without tokens leave their share to the others."""
+    weight = F.array(*map(_weight, margins))[F.col("place")]
+    levels = _per_level(cells, F.sum("tokens").alias("tokens"))
+    levels = levels.withColumn("weight", F.when(F.col("tokens") > 0, weight).otherwise(0.0))
+    scales = levels.groupBy("place").agg(F.try_divide(token_share * F.sum("tokens"), F.sum("weight")).alias("scale"))
+    target = F.coalesce(F.col("weight") * F.col("scale"), F.lit(0.0))
+    return levels.join(F.broadcast(scales), "place").withColumn("target_tokens", target).drop("scale")
+
+
+def _weight(margin: Margin) -> Column:
+    if margin.shares is None:
+        return F.pow("tokens", float(margin.exponent))
+    named = F.lit(list(map(str, margin.shares))).cast("array<string>")
+    place = F.coalesce(F.array_position(named, F.col("level")), F.lit(0))
+    return F.lit([float(share) for share in (margin.other, *margin.shares.values())])[place]
+
+
+def _per_level(cells: DataFrame, total: Column) -> DataFrame:
+    return cells.select("*", F.posexplode("cell").alias("place", "level")).groupBy("place", "level").agg(total)
 
 
-def _shares(margin: Margin, present: np.ndarray) -> np.ndarray:
-    """The shares of the pooled rest and the named levels. Levels without tokens leave theirs to the others."""
-    weights = present**margin.exponent if margin.shares is None else np.array([margin.other, *margin.shares.values()])
-    weights = np.where(present > 0, weights, 0.0)
-    return weights / (weights.sum() or 1)
+def _cell(margins: Sequence[Margin]) -> Column:
+    """A document's level in each margin. Values that a margin's ``shares`` leave out are pooled as null."""
 
+    def level(margin: Margin) -> Column:
+        value = F.col(margin.column).cast("string")
+        return value if margin.shares is None else F.when(value.isin(list(map(str, margin.shares))), value)
 
-def _cell(levels: Mapping[str, Sequence[str]]) -> Column:
-    """A document's place in the table of all combinations of levels; level 0 is the pooled rest."""
-    cell = F.lit(0).cast("long")
-    for column, named in levels.items():
-        place = F.array_position(F.lit(list(named)).cast("array<string>"), F.col(column).cast("string"))
-        cell = cell * (len(named) + 1) + F.coalesce(place, F.lit(0))
-    return cell
+    return F.array(*map(level, margins))

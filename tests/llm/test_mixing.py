@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from feedbrief.llm.mixing import Margin, fit_mixture, with_tokens_and_topic
+from feedbrief.llm import mixing
+from feedbrief.llm.mixing import Margin, fit_mixture, mix_documents, with_tokens_and_topic
 from tests.llm.support import documents
 from tests.support import column, frame, rows_of
 
@@ -62,10 +63,32 @@ def test_a_level_that_is_too_small_is_taken_whole_and_reported(spark):
     assert (small["level"], small["target_tokens"], small["expected_tokens"]) == ("small", 100, 10)
 
 
-def test_values_beyond_the_largest_are_pooled_and_still_drawn(spark):
+def test_every_small_source_is_lifted_to_its_own_target(spark):
     rows = frame(spark, PROFILES, [(i, f"host{i}", "en", 0, 900 if i == 0 else 1) for i in range(101)])
-    drawn = fit_mixture(rows, [Margin("source", max_levels=1)], 0.1).sample(rows)
-    assert column(drawn, "probability", "doc_id") == pytest.approx([75 / 900] + [0.25] * 100)
+    drawn = fit_mixture(rows, [Margin("source")], 0.1).sample(rows)
+    assert column(drawn, "probability", "doc_id") == pytest.approx([100 * 30 / 130 / 900] + [100 / 130] * 100)
+
+
+def test_a_thousand_equal_sources_are_drawn_alike(spark):
+    rows = [(i, "some common words", f"host{i}" if i else None, "en") for i in range(1000)]
+    drawn = mix_documents(frame(spark, "doc_id long, text string, source string, lang string", rows))
+    assert column(drawn, "probability") == pytest.approx([0.5] * 1000)
+
+
+def test_more_cells_than_fit_in_memory_are_all_raked(spark):
+    n_pairs = 500_001
+    rows = spark.range(2 * n_pairs).selectExpr("id doc_id", "id source", "1 + id % 2 * 3 n_tokens")
+    drawn = fit_mixture(rows, [Margin("source")], 0.3).sample(rows)
+    counts = drawn.groupBy("n_tokens", F.round("probability", 9)).count()
+    assert sorted(counts.collect()) == [(1, 0.5, n_pairs), (4, 0.25, n_pairs)]
+
+
+def test_raking_as_a_frame_equals_raking_in_memory(profiles, monkeypatch):
+    margins = [Margin("source"), *MARGINS[1:]]
+    in_memory = column(fit_mixture(profiles, margins, 0.5, max_sweeps=3).sample(profiles), "probability", "doc_id")
+    monkeypatch.setattr(mixing, "MAX_CELLS_IN_MEMORY", 0)
+    as_frame = column(fit_mixture(profiles, margins, 0.5, max_sweeps=3).sample(profiles), "probability", "doc_id")
+    assert as_frame == pytest.approx(in_memory, rel=1e-12) and {0, 1} < set(as_frame)
 
 
 def test_texts_about_the_same_keyword_share_a_topic(spark):
