@@ -58,9 +58,21 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of 25 words or more whose lines and sentences all occurred before."""
-    cleaned = remove_repeated_units(read_corpus_table(spark, data_dir, "documents"), "sentence", min_words=25)
-    return cleaned.selectExpr("doc_id", "n_removed", "bigint(size(removed_spans)) n_spans", "removed_spans", "text")
+    """Each document without the runs of 25 words or more whose lines and sentences all occurred before.
+
+    Later copies of whole lines and documents are reported at any length, in ``copied_line_spans`` and ``is_copy``.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    cleaned = remove_repeated_units(docs, "sentence", min_words=25, report_copies=True)
+    return cleaned.selectExpr(
+        "doc_id",
+        "n_removed",
+        "bigint(size(removed_spans)) n_spans",
+        "removed_spans",
+        "text",
+        "copied_line_spans",
+        "is_copy",
+    )
 
 
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,12 +28,14 @@ _UNIT = np.dtype(
         ("check", "u4"),
         ("rank", "i8"),
         ("doc_id", "i8"),
+        ("kind", "i1"),
         ("unit", "i4"),
         ("words", "i4"),
         ("later", "?"),
     ]
 )
 _OUTPUTS = "n_removed long, removed_spans array<struct<start: long, end: long>>, text string"
+_COPIES = "copied_line_spans array<struct<start: long, end: long>>, is_copy boolean"
 _BUCKET_BYTES = 8 << 20
 _LAST_RANK = (1 << 63) - 1
 
@@ -63,7 +65,7 @@ UNITS: dict[str, Split] = {"paragraph": _PARAGRAPH.findall, "line": _LINE.findal
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_words: int = 1, rank: Column | None = None
+    docs: DataFrame, unit: str = "line", min_words: int = 1, rank: Column | None = None, report_copies: bool = False
 ) -> DataFrame:
     """Keep the earliest occurrence of every ``unit`` (a key of :data:`UNITS`) and remove the others.
 
@@ -75,6 +77,9 @@ def remove_repeated_units(
     Returns the documents with the remaining ``text``, ``removed_spans`` (code point ranges of the original
     text, end excluded) and ``n_removed`` code points. A null text becomes empty, and blank units never
     count as repeats. See :mod:`feedbrief.llm` for null and repeated ids, further columns and empty tables.
+
+    ``report_copies`` adds the repeats that ``min_words`` may spare, however short: ``copied_line_spans`` covers
+    every later copy of a whole line in the original text, and ``is_copy`` marks a later copy of a whole document.
     """
     if unit not in UNITS:
         raise ValueError(f"unit must be one of {', '.join(UNITS)}.")
@@ -82,28 +87,42 @@ def remove_repeated_units(
     buckets = records.bucket_count(corpus.total_bytes(docs), _BUCKET_BYTES)
     rank = F.lit(0) if rank is None else F.coalesce(rank.cast("long"), F.lit(_LAST_RANK))
     texts = corpus.texts_in_id_order(docs, rank.alias("rank"))
-    blocks = texts.mapInArrow(partial(_send_units, UNITS[unit], buckets), records.block_schema(_UNIT))
-    repeats = records.per_bucket(blocks, _UNIT, _later_units, "doc_id long, unit int, words int")
-    return corpus.edit_documents(docs, repeats, partial(_cut, UNITS[unit], min_words), _OUTPUTS)
-
-
-def _send_units(split: Split, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    splits = [UNITS[unit], UNITS["line"], _whole_text] if report_copies else [UNITS[unit]]
+    blocks = texts.mapInArrow(partial(_send_units, splits, buckets), records.block_schema(_UNIT))
+    repeats = records.per_bucket(blocks, _UNIT, _later_units, "doc_id long, kind byte, unit int, words int")
+    if report_copies:
+        edit = partial(_cut_and_report, UNITS[unit], min_words)
+        return corpus.edit_documents(docs, repeats, edit, f"{_OUTPUTS}, {_COPIES}")
+    return corpus.edit_documents(docs, repeats.drop("kind"), partial(_cut, UNITS[unit], min_words), _OUTPUTS)
+
+
+def _whole_text(text: str) -> list[str]:
+    return [text]
+
+
+def _units_of(batch: pa.RecordBatch, per_text: list[list[str]], kind: int) -> np.ndarray:
+    """A record per unit that is not blank. ``kind`` seeds the digest, so a line never equals a sentence."""
+    keys = [" ".join(unit.split()).encode() for units in per_text for unit in units]
+    digests = np.frombuffer(b"".join([xxh3_128_digest(key, kind) for key in keys]), "<u8").reshape(-1, 2)
+    owners = np.repeat(np.arange(batch.num_rows), [len(units) for units in per_text])
+    return records.make_records(
+        _UNIT,
+        len(keys),
+        digest=digests[:, 0],
+        check=digests[:, 1] >> 32,
+        rank=batch["rank"].to_numpy()[owners],
+        doc_id=batch["doc_id"].to_numpy()[owners],
+        kind=kind,
+        unit=records.places_in_runs(records.run_starts(owners)),
+        words=[key.count(b" ") + 1 for key in keys],
+    )[np.fromiter(map(bool, keys), bool, len(keys))]
+
+
+def _send_units(splits: list[Split], buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Only a batch's earliest occurrence goes to its digest's bucket, so a frequent unit crowds no task."""
     for batch in corpus.bounded_batches(batches):
-        per_text = [split(text.decode(errors="replace").casefold()) for text in batch["text"].to_pylist()]
-        keys = [" ".join(unit.split()).encode() for units in per_text for unit in units]
-        digests = np.frombuffer(b"".join(map(xxh3_128_digest, keys)), "<u8").reshape(-1, 2)
-        owners = np.repeat(np.arange(batch.num_rows), [len(units) for units in per_text])
-        units = records.make_records(
-            _UNIT,
-            len(keys),
-            digest=digests[:, 0],
-            check=digests[:, 1] >> 32,
-            rank=batch["rank"].to_numpy()[owners],
-            doc_id=batch["doc_id"].to_numpy()[owners],
-            unit=records.places_in_runs(records.run_starts(owners)),
-            words=[key.count(b" ") + 1 for key in keys],
-        )[np.fromiter(map(bool, keys), bool, len(keys))]
+        texts = [text.decode(errors="replace").casefold() for text in batch["text"].to_pylist()]
+        units = np.concatenate([_units_of(batch, list(map(split, texts)), kind) for kind, split in enumerate(splits)])
         _mark_later(units)
         units["digest"][units["later"]] = units["check"][units["later"]] = 0
         route = np.where(units["later"], units["doc_id"].astype("u8"), units["digest"])
@@ -120,7 +139,7 @@ def _mark_later(units: np.ndarray) -> None:
 
 def _later_units(units: np.ndarray) -> pa.Table:
     _mark_later(units)
-    return pa.table({name: units[name][units["later"]] for name in ("doc_id", "unit", "words")})
+    return pa.table({name: units[name][units["later"]] for name in ("doc_id", "kind", "unit", "words")})
 
 
 def _cut(split: Split, min_words: int, encoded: bytes, numbers: np.ndarray, words: np.ndarray) -> tuple:
@@ -137,3 +156,12 @@ def _cut(split: Split, min_words: int, encoded: bytes, numbers: np.ndarray, word
     borders = [0, *(border for span in spans for border in span), len(text)]
     kept = "".join(text[first:end] for first, end in zip(borders[::2], borders[1::2]))
     return len(text) - len(kept), spans, kept
+
+
+def _cut_and_report(
+    split: Split, min_words: int, encoded: bytes, kinds: np.ndarray, numbers: np.ndarray, words: np.ndarray
+) -> tuple:
+    """What :func:`_cut` gives, then the spans of the text's copied lines and whether all of it is a copy."""
+    units, lines, whole = (kinds == kind for kind in range(3))
+    _, line_spans, _ = _cut(UNITS["line"], 1, encoded, numbers[lines], words[lines])
+    return *_cut(split, min_words, encoded, numbers[units], words[units]), line_spans, bool(whole.any())

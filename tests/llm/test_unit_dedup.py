@@ -5,6 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feedbrief.llm.queries import repeated_passages
 from feedbrief.llm.unit_dedup import UNITS, remove_repeated_units
 from tests.llm.support import documents, prose, words
 from tests.support import column, frame, rows_of
@@ -51,6 +52,16 @@ def test_sentences_find_a_passage_inside_a_line_and_spare_short_repeats(spark):
     assert column(cleaned, "text", "doc_id") == [texts[0], f"{before} {after}", texts[2]]
 
 
+def test_short_copies_of_whole_lines_and_documents_are_reported(spark, tmp_path):
+    texts = ["Free to use.\nFirst.", "Straße.\nFREE  to use.\nEnd.", "Free to use.\nFirst.", "End. First.", "End."]
+    documents(spark, [*texts, "", None]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(repeated_passages(spark, str(tmp_path)), "doc_id")
+    spans = [[(span["start"], span["end"]) for span in row["copied_line_spans"]] for row in found]
+    assert spans == [[], [(8, 22)], [(0, 19)], [], [(0, 4)], [], []]
+    assert [row["is_copy"] for row in found] == [False, False, True, False, False, False, False]
+    assert [row["text"] for row in found] == [*texts, "", ""]
+
+
 def test_a_passage_without_punctuation_is_found_inside_a_sentence(spark):
     rng = random.Random(3)
     passage = words(rng, 55)
