@@ -25,7 +25,7 @@ from feedbrief.schemas import (
     STORY,
 )
 from feedbrief.settings import TIME_ZONE
-from feedbrief.sinks.files import write_csv_files, write_csv_parts
+from feedbrief.sinks.files import write_csv_parts, write_long_csv_files
 from feedbrief.sinks.table import PartitionedTable, write_table
 from feedbrief.sources.article_csv import DAILY_FILE, daily_files, read_files, records_of
 from feedbrief.sources.folders import STATUS_FOLDER, scan_folders
@@ -123,12 +123,12 @@ def collect_snapshots(
 def export_daily_files(articles: DataFrame, folder: str, tz: str = TIME_ZONE, in_parts: bool = True) -> int:
     """Export each collection day as six-column CSV in order of arrival, and return the number of days.
 
-    A day of a whole store is written by many tasks, as a folder of parts. A single desk's small store
-    can have one file per day instead.
+    A day of a whole store is written by many tasks, as a folder of parts. For a desk, the parts can be
+    joined into one file per day instead.
     """
     in_order = numbered(articles, ["collection_date"], arrival_order(articles), "row_no")
     records = in_order.withColumns(format_date_time("published_at", tz))
-    write = write_csv_parts if in_parts else write_csv_files
+    write = write_csv_parts if in_parts else write_long_csv_files
     return write(records, folder, _daily_file_name("collection_date"), "row_no", ARTICLE_CSV)
 
 
@@ -161,7 +161,7 @@ def merge_daily_files(
 
     kept = records_of(existing, "file_date").withColumn("place", F.struct(F.lit(False).alias("new"), "row_no"))
     records = keep_first(union_all(new.where(~F.col("file_date").isin(skipped)), kept), [*keys, "file_date"], ["place"])
-    write_csv_files(records, folder, _daily_file_name("file_date"), "place", ARTICLE_CSV)
+    write_long_csv_files(records, folder, _daily_file_name("file_date"), "place", ARTICLE_CSV)
     return sorted(days - skipped)
 
 

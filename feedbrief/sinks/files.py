@@ -7,6 +7,7 @@ The job chooses the layout, and the number of rows never changes it: a desk's fi
 file, and the export of a whole store is always a folder of ordered parts.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain, groupby
 from operator import itemgetter
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 from feedbrief.functions.columns import ColumnOrName, or_empty
 from feedbrief.functions.text import contains_any
 from feedbrief.sources.folders import PART_FILE
-from feedbrief.storage import SharedPath, replace_file, task_filesystem
+from feedbrief.storage import SharedPath, StagingFolder, replace_file, task_filesystem
+from feedbrief.workspace import shared_folder
 
 ROWS_PER_PART = 100_000
 
 _BYTE_ORDER_MARK = "\ufeff"
 _LINE_END = "\r\n"
+_COPY_BYTES = 8 << 20
 
 
 def relative_path(folder: ColumnOrName, file_name: ColumnOrName) -> Column:
@@ -58,6 +61,42 @@ def write_csv_files(rows: DataFrame, root: str, path: Column, order: str, fields
     return _write_lines(rows, root, path, order, fields).count()
 
 
+def write_long_csv_files(
+    rows: DataFrame, root: str, path: Column, order: str, fields: Mapping[str, ColumnOrName]
+) -> int:
+    """Write the same files as :func:`write_csv_files`, where a file has too many rows for one task to sort.
+
+    Many tasks sort and write ranges of the rows as parts in the shared folder. All that is left to a file's
+    own task is to join the bytes of its parts.
+    """
+    spark = rows.sparkSession
+    stage = StagingFolder(spark, f"{shared_folder(spark)}/feedbrief")
+    root_uri, stage_uri, header = str(SharedPath(spark, root)), str(stage), _header(fields)
+
+    def content(parts: list[str]) -> Iterator[bytes]:
+        files, folder = task_filesystem(stage_uri)
+        yield header
+        for part in parts:
+            with files.open_input_file(f"{folder}/{part}") as stream:
+                while piece := stream.read(_COPY_BYTES):
+                    yield piece
+
+    @F.arrow_udf("long")
+    def join_parts(paths: pa.Array, parts: pa.Array) -> pa.Array:
+        for name, own in zip(paths.to_pylist(), parts.to_pylist()):
+            replace_file(*task_filesystem(f"{root_uri}/{name}"), content(own))
+        return pa.repeat(1, len(paths))
+
+    # The lists of parts are tiny, so without a given number of partitions one task would join all files.
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    written = _write_ranges(rows, stage_uri, path, order, fields).repartition(n_tasks, "path")
+    listed = written.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("range", "part")))["part"].alias("parts"))
+    try:
+        return _total(listed, join_parts.asNondeterministic()("path", "parts"))
+    finally:
+        stage.discard()
+
+
 def write_csv_parts(
     rows: DataFrame,
     root: str,
@@ -111,9 +150,8 @@ def _write_lines(rows: DataFrame, root: str, path: Column, order: str, fields: M
     root_uri, header = str(SharedPath(rows.sparkSession, root)), _header(fields)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (pair for batch in batches for pair in zip(*(column.to_numpy(False) for column in batch.columns)))
-        for name, own in groupby(lines, itemgetter(0)):
-            replace_file(*task_filesystem(f"{root_uri}/{name}"), chain([header], (line for _, line in own if line)))
+        for name, lines in _lines_by_path(batches):
+            replace_file(*task_filesystem(f"{root_uri}/{name}"), chain([header], lines))
             yield pa.record_batch({"path": [name]})
 
     line = F.when(F.isnotnull(order), csv_line(fields.values())).cast("binary")
@@ -122,6 +160,31 @@ def _write_lines(rows: DataFrame, root: str, path: Column, order: str, fields: M
     return in_order.drop("order").mapInArrow(write, "path string")
 
 
+def _write_ranges(
+    rows: DataFrame, folder_uri: str, path: Column, order: str, fields: Mapping[str, ColumnOrName]
+) -> DataFrame:
+    """The name of each ``part`` of a ``path``, and its ``range``, which rises with ``order``. Computing it writes them.
+
+    Every attempt of a task takes new names, so the parts of a lost one are never read.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, lines in _lines_by_path(batches):
+            part = uuid.uuid4().hex
+            replace_file(*task_filesystem(f"{folder_uri}/{part}"), lines)
+            yield pa.record_batch({"path": [name], "part": [part]})
+
+    in_order = rows.withColumn("_path", path).repartitionByRange("_path", order).sortWithinPartitions("_path", order)
+    lines = in_order.select("_path", F.when(F.isnotnull(order), csv_line(fields.values())).cast("binary").alias("line"))
+    return lines.mapInArrow(write, "path string, part string").withColumn("range", F.spark_partition_id())
+
+
+def _lines_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    pairs = (pair for batch in batches for pair in zip(*(column.to_numpy(False) for column in batch.columns)))
+    for name, own in groupby(pairs, itemgetter(0)):
+        yield name, (line for _, line in own if line)
+
+
 def _header(fields: Iterable[str]) -> bytes:
     return (_BYTE_ORDER_MARK + ",".join(fields) + _LINE_END).encode()
 

@@ -59,9 +59,10 @@ class StagingFolder(SharedPath):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
 
-    def discard(self, first: str) -> None:
-        """Remove the folder, starting with the marker ``first`` that vouches for its content."""
-        self._files.delete(self._path.suffix(f"/{first}"), False)
+    def discard(self, first: str | None = None) -> None:
+        """Remove the folder, starting with the marker ``first`` if one vouches for its content."""
+        if first is not None:
+            self._files.delete(self._path.suffix(f"/{first}"), False)
         self._files.delete(self._path, True)
 
 

@@ -21,6 +21,7 @@ from feedbrief.plans.translation import model_translator
 from feedbrief.queries.dataset import Dataset
 from feedbrief.sources.feeds import scan_snapshots
 from feedbrief.sources.folders import scan_folders
+from feedbrief.storage import StagingFolder
 from tests.odd_rows import ENGLISH, HEADER, KOREAN
 from tests.support import Stopped, assert_same_rows, at, column, files_below, frame, rows_of, write_files
 
@@ -158,6 +159,22 @@ def test_merging_keeps_a_desks_records_and_never_overwrites_an_unreadable_file(s
     assert column(spark.read.parquet(f"{desk}/{collect.UNREADABLE_DAYS}"), "file_date") == [date(2024, 1, 2)]
 
 
+def test_many_tasks_write_one_days_file_in_order(spark, tmp_path, many_tasks, monkeypatch):
+    discard, staged = StagingFolder.discard, []
+
+    def count_and_discard(stage):
+        staged.append((stage, len(stage.child_names())))
+        discard(stage)
+
+    monkeypatch.setattr(StagingFolder, "discard", count_and_discard)
+    stories = [(1, f"story {number}") for number in range(300)]
+    assert collect.export_daily_files(articles(spark, *stories[:200]), str(tmp_path), in_parts=False) == 1
+    collect.merge_daily_files(articles(spark, *stories[100:]), str(tmp_path))
+    lines = "".join(f"2024-01-01,09:00:00,{title},,,\r\n" for _, title in stories)
+    assert files_below(tmp_path) == {"daily_news_2024-01-01.csv": f"\ufeff{HEADER}\r\n{lines}"}
+    assert len(staged) == 2 and all(n_parts > 1 and not stage.exists() for stage, n_parts in staged)
+
+
 def test_a_report_whose_window_has_become_empty_loses_its_rows(spark, tmp_path):
     table, export = str(tmp_path / "reports"), tmp_path / "csv"
     before, after = articles(spark, (1, "a"), (4, "withdrawn"), (8, "c")), articles(spark, (1, "a"), (8, "c"))
