@@ -82,9 +82,10 @@ def column(result: DataFrame, name: str, *order: str) -> list:
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
+    """Run a statement in DuckDB, with a view for every table in the folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 
