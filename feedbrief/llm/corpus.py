@@ -1,7 +1,7 @@
 """What the corpus operators share: row identity, staging, bounded batches and per-document edits."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -59,6 +59,11 @@ def utf8(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary").alias(name)
 
 
+def valid_text(name: str = "text") -> Column:
+    """A text column under the same name; null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(utf8(name).cast("string")).alias(name)
+
+
 def texts_in_id_order(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id`` and ``text`` as bytes, sorted in each task so that a rerun task forms the same batches."""
     return docs.select(F.col("doc_id").cast("long"), utf8(), *more).sortWithinPartitions("doc_id")
@@ -86,11 +91,13 @@ def bounded_sample(rows: DataFrame, key: str, n_rows: int, bound: int) -> DataFr
     return rows.where(draw < enough).orderBy(draw).limit(bound)
 
 
-def bounded_batches(batches: Iterator[pa.RecordBatch], content: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about :data:`BATCH_BYTES` of ``content``."""
+def bounded_batches(
+    batches: Iterable[pa.RecordBatch], content: str = "text", batch_bytes: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``batch_bytes`` of ``content``."""
     for batch in batches:
         lengths = pc.binary_length(batch[content]).to_numpy()
-        _, firsts = np.unique((np.cumsum(lengths) - lengths) // BATCH_BYTES, return_index=True)
+        _, firsts = np.unique((np.cumsum(lengths) - lengths) // batch_bytes, return_index=True)
         for first, end in pairwise([*firsts.tolist(), batch.num_rows]):
             yield batch.slice(first, end - first)
 

@@ -71,8 +71,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
             rows = [row for doc_id, ids in encoded for row in pieces(doc_id, ids)]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    text = F.make_valid_utf8(corpus.utf8().cast("string")).alias("text")
-    return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(cut, schema)
+    return docs.select(F.col("doc_id").cast("long"), corpus.valid_text()).mapInArrow(cut, schema)
 
 
 class WordwiseEncoder:
@@ -94,7 +93,7 @@ class WordwiseEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; there are no nulls."""
-        words, first_words = _words(texts.cast(pa.string()))
+        words, first_words = space_led_words(texts.cast(pa.string()))
         words = words.dictionary_encode()
         ids_by_word = self._encode_words(words.dictionary)
         for first, end in pairwise(first_words.tolist()):
@@ -119,7 +118,7 @@ class WordwiseEncoder:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
-def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+def space_led_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """The same bytes cut into words with their leading space, and the number of words before each text."""
     borders = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
     content = texts.buffers()[2] or pa.py_buffer(b"")
