@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from feedbrief.llm.corpus import one_row_per_id
 from feedbrief.llm.embedding_dedup import embedding_duplicates
+from feedbrief.llm.fill_in_middle import fill_in_middle
 from feedbrief.llm.html.extraction import extract_main_text
 from feedbrief.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from feedbrief.llm.line_dedup import remove_boilerplate_lines
 from feedbrief.llm.mixing import mix_documents
 from feedbrief.llm.packing import pack_documents
 from feedbrief.llm.quality import classify_quality
-from feedbrief.llm.queries import TOKENIZER
+from feedbrief.llm.queries import TOKENIZER, WORD_TOKENIZER
 from feedbrief.llm.suffix_dedup import remove_repeated_substrings
+from feedbrief.llm.token_counts import count_tokens
 from feedbrief.llm.tokens import tokenizer_file
 from feedbrief.llm.top_k import quantize, top_inner_products
 from feedbrief.llm.unit_dedup import remove_repeated_units
@@ -32,7 +34,7 @@ ROWS = [
 ]
 CLASHING = (
     "_result _rank _hash row count rank bucket salt start size node component cell topic n_tokens probability sampled"
-    " keep quality_score n_removed n_lines offset length score copies a.b"
+    " keep quality_score n_removed n_lines offset length score copies form output n_bytes pre_token term shard a.b"
 ).split()
 
 OPERATORS = {
@@ -47,8 +49,10 @@ OPERATORS = {
     "embeddings": embedding_duplicates,
     "packing": lambda rows: pack_documents(rows, tokenizer_file(TOKENIZER)).where("piece = 0"),
     "top_k": lambda rows: top_inner_products(quantize(rows), quantize(rows), k=1),
+    "infilling": fill_in_middle,
+    "token_counts": lambda rows: count_tokens(rows, tokenizer_file(WORD_TOKENIZER)),
 }
-PASSING_COLUMNS_ON = ("substrings", "html", "quality", "lines", "units")
+PASSING_COLUMNS_ON = ("substrings", "html", "quality", "lines", "units", "infilling")
 
 
 def table(spark, rows):

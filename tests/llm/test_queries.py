@@ -2,14 +2,13 @@
 
 import random
 
-import duckdb
 import pytest
 
 import corpus_pipeline
 from feedbrief.llm import corpus, queries
 from feedbrief.schemas import LONG, TEXT, schema_of
 from tests.llm.support import prose, words
-from tests.support import assert_same_rows, column, frame, rows_of, write_rows
+from tests.support import assert_same_rows, column, frame, rows_of, run_sql, write_rows
 
 DOCUMENTS = schema_of(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG, keep=TEXT)
 
@@ -22,14 +21,13 @@ DOCUMENTS = schema_of(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LO
         (queries.boilerplate_lines, queries.BOILERPLATE_LINES_SQL),
         (queries.duplicate_embeddings, queries.DUPLICATE_EMBEDDINGS_SQL),
         (queries.nearest_vectors, queries.NEAREST_VECTORS_SQL),
+        (queries.infilling_texts, queries.INFILLING_TEXTS_SQL),
+        (queries.source_divergence, queries.SOURCE_DIVERGENCE_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_a_query_equals_its_sql(spark, sample, query, statement):
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{sample}/{name}.parquet'")
-        assert_same_rows(query(spark, sample), connection.sql(statement).to_arrow_table().to_pylist())
+    assert_same_rows(query(spark, sample), run_sql(sample, statement).to_pylist())
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
