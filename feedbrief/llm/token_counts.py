@@ -5,25 +5,33 @@ distinct pre-token of the corpus are counted once, joined to the documents' pre-
 """
 
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+import string
+from collections.abc import Collection, Iterator
+from itertools import product, starmap
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from feedbrief.llm import corpus
-from feedbrief.llm.tokens import space_led_words
+from feedbrief.llm.tokens import as_byte_level, space_led_words
 from feedbrief.operators.frames import union_all
 from feedbrief.operators.joins import lookup
 
-# Words and pre-tokens of more bytes than this are counted like all others, but neither cached nor broadcast.
+# Pre-tokens of more bytes than this are counted like all others, but never broadcast.
 _SHORT_BYTES = 48
-_CACHED_WORDS = 1 << 18
+
+# The more text a batch holds, the fewer times a word is split and a pre-token's row is joined.
+_BATCH_BYTES = 16 << 20
+
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '.,:;!?)"'
+_PLAIN_WORD = f"^ ?[{_LETTERS}]+[{_MARKS}]?$"
 
 # Stands for any added token, such as an end mark. No real pre-token is empty.
 _ADDED_TOKEN = ""
@@ -46,13 +54,12 @@ def count_tokens(
     lie, which leaves no hot key. The others are joined by a shuffle.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    PreTokenizer(Tokenizer.from_str(definition)).require_word_borders()
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    pre_tokenizer = PreTokenizer(Tokenizer.from_str(definition))
     texts = corpus.one_row_per_id(docs).select(F.col("doc_id").cast("long"), corpus.valid_text())
 
-    frequencies = corpus.staged(_pre_token_frequencies(texts, shared), "pre-token-frequencies")
+    frequencies = corpus.staged(_pre_token_frequencies(texts, pre_tokenizer), "pre-token-frequencies")
     distinct = frequencies.groupBy("pre_token").agg(F.sum("n_docs").alias("n_docs"))
-    pieces = corpus.staged(_with_piece_counts(distinct, shared), "piece-counts")
+    pieces = corpus.staged(_with_piece_counts(distinct, definition), "piece-counts")
     short = pieces.where(F.octet_length("pre_token") <= _SHORT_BYTES)
     widespread = short.orderBy(F.desc("n_docs"), "pre_token").limit(broadcast_pre_tokens).drop("n_docs")
     widespread = F.broadcast(corpus.staged(widespread, "widespread-pieces"))
@@ -67,14 +74,19 @@ def count_tokens(
 
 
 class PreTokenizer:
-    """The steps of a tokenizer that come before its model: added tokens, normalizer and pre-tokenizer."""
+    """The steps of a tokenizer that come before its model: added tokens, normalizer and pre-tokenizer.
+
+    Most words are Latin letters with at most a punctuation mark after them. Arrow kernels split those, provided
+    that some :class:`_PlainRule` agrees with the tokenizer on every pair of such letters and on every mark.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._added_tokens = list(tokenizer.get_added_tokens_decoder().values())
-        longest_first = sorted(map(str, self._added_tokens), key=len, reverse=True)
-        self._added = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._remembered = lru_cache(_CACHED_WORDS)(self.split)
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._added = re.compile("|".join(map(re.escape, sorted(map(str, added), key=len, reverse=True))) or "(?!)")
+        self._require_word_borders(added)
+        inside_plain_words = any(set(str(token)) <= {*_LETTERS, *_MARKS} for token in added)
+        self._rule = None if inside_plain_words else self._fitting_rule()
 
     def split(self, text: str) -> list[str]:
         """The text's pre-tokens. An added token, which is always one piece, is given as ''."""
@@ -85,28 +97,58 @@ class PreTokenizer:
             pre_tokens += [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(normal)]
         return pre_tokens
 
-    def split_all(self, words: pa.Array) -> pa.ListArray:
-        split = [(self.split if len(word) > _SHORT_BYTES else self._remembered)(word) for word in words.to_numpy(False)]
-        return pa.array(split, pa.list_(pa.string()))
+    def split_words(self, words: pa.Array) -> pa.ListArray:
+        """The same for many words, each with the space before it."""
+        if self._rule is None:
+            return self._one_by_one(words)
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False)
+        both = pa.concat_arrays([self._rule.split(words.filter(plain)), self._one_by_one(words.filter(~plain))])
+        return both.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
+
+    def _one_by_one(self, words: pa.Array) -> pa.ListArray:
+        return pa.array(map(self.split, words.to_numpy(False)), pa.list_(pa.string()))
+
+    def _fitting_rule(self) -> "_PlainRule | None":
+        endings = ["", *_LETTERS, *_MARKS]
+        words = pa.array([*(f" {letter}{ending}" for letter in _LETTERS for ending in endings), *_LETTERS, _LETTERS])
+        expected, rules = self._one_by_one(words), starmap(_PlainRule, product((False, True), repeat=3))
+        return next((rule for rule in rules if rule.split(words).equals(expected)), None)
 
-    def require_word_borders(self) -> None:
-        """Raise ``ValueError`` unless texts can be cut at the space before a word and split word by word."""
+    def _require_word_borders(self, added: Collection[AddedToken]) -> None:
         words = space_led_words(pa.array([_PROBE]))[0]
-        wordwise = self._splitter and self.split_all(words).flatten().to_pylist() == self.split(_PROBE)
-        reaching = (one.lstrip or one.rstrip or one.single_word or " " in str(one) for one in self._added_tokens)
-        if not wordwise or any(reaching) or self._normalizer and any(one.normalized for one in self._added_tokens):
+        wordwise = self._splitter and self._one_by_one(words).flatten().to_pylist() == self.split(_PROBE)
+        reaching = any(token.lstrip or token.rstrip or token.single_word or " " in str(token) for token in added)
+        if not wordwise or reaching or self._normalizer and any(token.normalized for token in added):
             raise ValueError("The tokenizer's pre-tokens and added tokens must not reach across the start of a word.")
 
 
-def _pre_token_frequencies(texts: DataFrame, definition: Broadcast) -> DataFrame:
+class _PlainRule(NamedTuple):
+    """How a tokenizer shows the letters of a plain word. A mark after them is a pre-token of its own."""
+
+    drops_space: bool
+    lower_cases: bool
+    shows_bytes: bool
+
+    def split(self, words: pa.Array) -> pa.ListArray:
+        letters = pc.ascii_rtrim(words, _MARKS)
+        marked = pc.not_equal(letters, words).to_numpy(False)
+        letters = pc.ascii_ltrim(letters, " ") if self.drops_space else letters
+        letters = pc.utf8_lower(letters) if self.lower_cases else letters
+        letters = as_byte_level(letters) if self.shows_bytes else letters
+        marks = pc.utf8_slice_codeunits(words.filter(marked), -1)
+        in_text_order = np.argsort(np.append(np.arange(len(words)), np.flatnonzero(marked)), kind="stable")
+        offsets = np.append(0, np.cumsum(1 + marked)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays([letters, marks]).take(in_text_order))
+
+
+def _pre_token_frequencies(texts: DataFrame, pre_tokenizer: PreTokenizer) -> DataFrame:
     """One row per batch of texts and ``pre_token``, with the lists ``doc_id`` and ``frequency`` and their length."""
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pre_tokenizer = PreTokenizer(Tokenizer.from_str(definition.value))
-        for batch in corpus.bounded_batches(batches):
+        for batch in corpus.bounded_batches(batches, batch_bytes=_BATCH_BYTES):
             words, first_words = space_led_words(batch["text"].cast(pa.string()))
             words = words.dictionary_encode()
-            split = pre_tokenizer.split_all(words.dictionary)
+            split = pre_tokenizer.split_words(words.dictionary)
             pre_tokens = split.values.dictionary_encode()
             uses = pa.ListArray.from_arrays(split.offsets, pre_tokens.indices).take(words.indices)
             rows = np.repeat(np.arange(batch.num_rows), np.diff(uses.offsets.to_numpy()[first_words]))
@@ -119,10 +161,12 @@ def _pre_token_frequencies(texts: DataFrame, definition: Broadcast) -> DataFrame
     return texts.mapInArrow(frequencies, "pre_token string, doc_id array<long>, frequency array<int>, n_docs int")
 
 
-def _with_piece_counts(pre_tokens: DataFrame, definition: Broadcast) -> DataFrame:
+def _with_piece_counts(pre_tokens: DataFrame, definition: str) -> DataFrame:
+    shared = pre_tokens.sparkSession.sparkContext.broadcast(definition)
+
     @F.arrow_udf("long")
     def n_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split = Tokenizer.from_str(definition.value).model.tokenize
+        split = Tokenizer.from_str(shared.value).model.tokenize
         for batch in batches:
             yield pa.array([1 if text == _ADDED_TOKEN else len(split(text)) for text in batch.to_pylist()], pa.int64())
 

@@ -28,6 +28,7 @@ _WORDS_PER_CALL = 512
 # A byte-level BPE's split pattern, and the bytes that its vocabulary shows as themselves.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_STAND_INS = {byte: chr(code) for code, byte in enumerate(sorted({*range(256)} - {*_VISIBLE_BYTES}), 256)}
 
 # A space and a few Latin, Cyrillic, Chinese or Hangul characters, on which all Unicode versions agree.
 _PLAIN_WORD = r"^ [!-~\x{A1}-\x{24F}\x{400}-\x{4FF}\x{4E00}-\x{9FA5}\x{AC00}-\x{D7A3}]{1,60}$"
@@ -134,6 +135,12 @@ def space_led_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return words, np.searchsorted(offsets, borders)
 
 
+def as_byte_level(words: pa.StringArray) -> pa.StringArray:
+    """Words without line feeds, with each byte as the character that a byte-level vocabulary has for it."""
+    lines = "\n".join(words.to_numpy(False)).encode().decode("latin-1").translate(_STAND_INS | {0x0A: "\n"})
+    return pc.split_pattern(pa.array([lines]), "\n").values[: len(words)]
+
+
 def merge_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
     """The vocabulary as ids by bytes, if merging the lowest id first is the same as the tokenizer's merges.
 
@@ -146,8 +153,7 @@ def merge_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
         raise ValueError("The tokenizer must be a byte-level BPE without a normalizer or a prefix space.")
     merged = ["".join(pair) for pair in model["merges"]]
     rising = all(model["vocab"][earlier] < model["vocab"][later] for earlier, later in pairwise(merged))
-    hidden = sorted({*range(256)} - {*_VISIBLE_BYTES})
-    byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES} | {chr(code): byte for code, byte in enumerate(hidden, 256)}
+    byte_of = {_STAND_INS.get(byte, chr(byte)): byte for byte in range(256)}
     if not (rising and byte_of.keys() <= model["vocab"].keys()):
         return None
     if any(len(tokenizer.model.tokenize(token)) > 1 for token in merged):
