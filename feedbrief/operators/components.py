@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedbrief.operators.frames import coalesced_for
 from feedbrief.operators.joins import lookup
-from feedbrief.workspace import materialize_as_table
+from feedbrief.workspace import LoopState
 
 _TASK_EDGES = 200_000
 
@@ -22,10 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     left. Parents are a plain aggregate, so a hub costs no more than its edges, and a chain halves
     in every round.
     """
-    proper = edges.where(F.col("a") != F.col("b"))
-    edges = _thinned(proper.select(F.col("a").cast("long"), F.col("b").cast("long")))
+    proper, state = edges.where(F.col("a") != F.col("b")), LoopState("component-edges")
+    edges = state.advance(_thinned(proper.select(F.col("a").cast("long"), F.col("b").cast("long"))))
     while not _only_stars(edges):
-        edges = _thinned(coalesced_for(_moved_to_parents(edges), edges.count(), _TASK_EDGES))
+        edges = state.advance(_thinned(coalesced_for(_moved_to_parents(edges), edges.count(), _TASK_EDGES)))
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     centres = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(centres)
@@ -51,7 +51,7 @@ def _thinned(edges: DataFrame) -> DataFrame:
             centres = nodes[smallest_connected(len(nodes), *ends.reshape(2, -1))]
             yield pa.record_batch({"a": nodes[nodes != centres], "b": centres[nodes != centres]})
 
-    return materialize_as_table(edges.mapInArrow(stars, "a long, b long"), "component-edges")
+    return edges.mapInArrow(stars, "a long, b long")
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -1,19 +1,26 @@
-"""Plain partitioned Parquet tables that are updated a few partitions at a time."""
+"""Plain partitioned Parquet tables that are updated a few partitions or files at a time."""
 
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from hashlib import md5
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from feedbrief.operators.frames import conform, empty_frame
-from feedbrief.storage import SharedPath, StagingFolder
+from feedbrief.operators.frames import conform, empty_frame, union_all
+from feedbrief.operators.joins import broadcast_if_small
+from feedbrief.schemas import LONG, TEXT, schema_of
+from feedbrief.storage import FileStatus, SharedPath, StagingFolder
+from feedbrief.workspace import cached
 
 Partition = date | int
 
+# Where a row is stored: the path of its file below the table, and its place in that file.
+LOCATION = [FILE, ROW] = ["_file", "_row"]
+
 _STAGED = "_staged"
 _READY = "READY"
 _PUBLISHED = "PUBLISHED"
@@ -27,7 +34,7 @@ class PartitionedTable:
     Spark's partition overwrite deletes before it renames, so a stop in between would lose stored
     rows. Updates that depend on stored rows are therefore written to a staging folder and marked
     ready first. If the overwrite is then interrupted, :meth:`read` serves the staged rows, and the
-    next update finishes the overwrite.
+    next update finishes the overwrite. The same goes for single files that :meth:`replace_rows` swaps.
     """
 
     spark: SparkSession
@@ -37,10 +44,29 @@ class PartitionedTable:
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, without listing the others. A new table is empty."""
-        rows = self._scan(self.path, None if partitions is None else sorted({*partitions} & {*self._stored()}))
-        for stage in self._interrupted():
-            rows = rows.where(~self._among(_plan_of(stage)["replaced"])).unionByName(self._scan(f"{stage}/rows"))
-        return rows if partitions is None else rows.where(self._among(partitions))
+        stored, stages = None if partitions is None else sorted({*partitions} & {*self._stored()}), self._interrupted()
+        rows = self._scan(self.path, stored, located=bool(stages))
+        for stage in stages:
+            outdated = self._among(_plan_of(stage)["replaced"]) | F.col(FILE).isin(list(_unmoved(stage).values()))
+            rows = rows.where(~outdated).unionByName(self._scan(f"{stage}/rows", located=True))
+        return (rows if partitions is None else rows.where(self._among(partitions))).drop(*LOCATION)
+
+    def locate(self, partitions: Sequence[Partition]) -> DataFrame:
+        """For the writer: the partitions' rows, each with its :data:`LOCATION`."""
+        self._finish_interrupted()
+        return self._scan(self.path, sorted({*partitions} & {*self._stored()}), located=True)
+
+    def files(self, partition: Partition) -> dict[str, FileStatus]:
+        """For the writer: the partition's data files, by their paths below the table."""
+        self._finish_interrupted()
+        return SharedPath(self.spark, self.path).files(f"{self._folder(partition)}/[!_.]*")
+
+    def read_files(self, names: Sequence[str]) -> DataFrame:
+        """The located rows of some :meth:`files`."""
+        return self._scan_paths(self.path, [f"{self.path}/{name}" for name in names], located=True)
+
+    def n_bytes(self, partition: Partition) -> int:
+        return SharedPath(self.spark, f"{self.path}/{self._folder(partition)}").n_bytes()
 
     def partitions(self) -> list[Partition]:
         """The partitions that have been written, sorted. Some may hold no rows."""
@@ -113,6 +139,29 @@ class PartitionedTable:
         if partitions:
             self._replace(partitions, change(self.read(partitions)), may_empty=True)
 
+    def replace_rows(self, stale: DataFrame, successors: DataFrame | None = None) -> list[str]:
+        """Take located rows out, and return the files that held them. Each is written once, and no other is opened.
+
+        ``successors`` go into those files, each into the one named in its :data:`FILE`. The new version of a file
+        is staged and then takes the old one's name.
+        """
+        with cached(stale.select(*LOCATION)) as places:
+            names = {md5(name.encode()).hexdigest(): name for (name,) in places.select(FILE).distinct().collect()}
+            if not names:
+                return []
+            kept = self.read_files(list(names.values())).join(broadcast_if_small(places), LOCATION, "left_anti")
+            rows = kept if successors is None else union_all(kept, successors)
+            stage = StagingFolder(self.spark, f"{self.path}/{_STAGED}")
+            writer = rows.select(*self.schema.names, F.md5(FILE).alias("swap")).repartition("swap").write
+            writer.option("maxRecordsPerFile", 0).partitionBy("swap", self.partition).parquet(f"{stage}/rows")
+        for swap, name in names.items():
+            if not (folder := stage / f"rows/swap={swap}/{name.partition('/')[0]}").exists():
+                empty_frame(self.spark, self.schema).drop(self.partition).write.parquet(str(folder))
+        staged = (stage / "rows").files("*/*/[!_.]*")
+        moves = {path: names[path.partition("/")[0].removeprefix("swap=")] for path in staged}
+        self._commit(stage, replaced=[], emptied=[], moves=moves)
+        return sorted(names.values())
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The sorted partition values in ``rows``: one per folder, so never many."""
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
@@ -122,13 +171,18 @@ class PartitionedTable:
         stage = StagingFolder(self.spark, f"{self.path}/{_STAGED}")
         conform(rows, self.schema).write.parquet(f"{stage}/rows")
         filled = self.partitions_of(self._scan(f"{stage}/rows")) if may_empty else partitions
-        plan = {"replaced": list(partitions), "emptied": sorted(set(partitions) - set(filled))}
+        self._commit(stage, replaced=list(partitions), emptied=sorted(set(partitions) - set(filled)))
+
+    def _commit(self, stage: StagingFolder, **plan: object) -> None:
         (stage / _READY).create(json.dumps(plan, default=str))
         self._publish(stage)
         stage.discard(first=_READY)
 
     def _publish(self, stage: SharedPath) -> None:
-        self._write(self._scan(f"{stage}/rows"))
+        for path, name in _unmoved(stage).items():
+            (stage / f"rows/{path}").move_onto(SharedPath(self.spark, f"{self.path}/{name}"))
+        if _plan_of(stage)["replaced"]:
+            self._write(self._scan(f"{stage}/rows"))
         for partition in _plan_of(stage)["emptied"]:
             self._write_partition(partition, empty_frame(self.spark, self.schema))
 
@@ -154,11 +208,20 @@ class PartitionedTable:
         writer = conform(rows, self.schema).drop(self.partition).write.mode("overwrite")
         writer.parquet(f"{self.path}/{self._folder(partition)}")
 
-    def _scan(self, path: str, partitions: Sequence[Partition] | None = None) -> DataFrame:
-        if partitions == [] or not SharedPath(self.spark, path).exists():
-            return empty_frame(self.spark, self.schema)
-        paths = [path] if partitions is None else [f"{path}/{self._folder(partition)}" for partition in partitions]
-        return self.spark.read.schema(self.schema).option("basePath", path).parquet(*paths).select(*self.schema.names)
+    def _scan(self, path: str, partitions: Sequence[Partition] | None = None, located: bool = False) -> DataFrame:
+        if partitions is None:
+            return self._scan_paths(path, [path] if SharedPath(self.spark, path).exists() else [], located)
+        return self._scan_paths(path, [f"{path}/{self._folder(partition)}" for partition in partitions], located)
+
+    def _scan_paths(self, base: str, paths: Sequence[str], located: bool) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, schema_of(self.schema, **{FILE: TEXT, ROW: LONG} if located else {}))
+        rows = self.spark.read.schema(self.schema).option("basePath", base).parquet(*paths)
+        if not located:
+            return rows.select(*self.schema.names)
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        file = F.concat(F.lit(self._folder("")), F.col(self.partition).cast("string"), F.lit("/"), name)
+        return rows.select(*self.schema.names, file.alias(FILE), F.col("_metadata.row_index").alias(ROW))
 
     def _stored(self) -> list[Partition]:
         prefix, names = self._folder(""), SharedPath(self.spark, self.path).child_names()
@@ -174,10 +237,15 @@ class PartitionedTable:
         return F.col(self.partition).cast("string").isin([str(partition) for partition in partitions])
 
 
-def _plan_of(stage: SharedPath) -> dict[str, list]:
+def _plan_of(stage: SharedPath) -> dict:
     return json.loads((stage / _READY).read_text())
 
 
+def _unmoved(stage: SharedPath) -> dict[str, str]:
+    """The staged files that still wait to be swapped in, each with the name that it is to take."""
+    return {path: name for path, name in _plan_of(stage).get("moves", {}).items() if (stage / f"rows/{path}").exists()}
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a result as a whole Parquet table and read it back.
 

@@ -1,12 +1,22 @@
 """Direct file access, for the little that Spark's readers and writers cannot do."""
 
+import json
+import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
+class FileStatus(NamedTuple):
+    n_bytes: int
+    modified_millis: int
+
+
 class SharedPath:
     """A path as Spark itself resolves it, for markers and listings made while a job is planned."""
 
@@ -31,6 +41,25 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def files(self, pattern: str) -> dict[str, FileStatus]:
+        """The files that match a glob pattern, by their paths below this folder."""
+        depth, glob = pattern.count("/") + 1, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self)) + f"/{pattern}"
+        found = self._files.globStatus(self._spark._jvm.org.apache.hadoop.fs.Path(glob)) or []
+        names = ("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        return {name: FileStatus(status.getLen(), status.getModificationTime()) for name, status in zip(names, found)}
+
+    def n_bytes(self) -> int:
+        """The size of all that lies below this folder; 0 if it does not exist."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def move_onto(self, target: "SharedPath") -> None:
+        """Make this file the new version of ``target``."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._files.makeQualified(self._path), self._files.makeQualified(target._path), options)
+
     def read_text(self) -> str:
         """The file's content; '' if it does not exist."""
         if not self.exists():
@@ -66,6 +95,31 @@ class StagingFolder(SharedPath):
         self._files.delete(self._path, True)
 
 
+@dataclass(frozen=True)
+class Journal:
+    """A job's small state between runs, as numbered JSON files of which the last counts. One writer at a time."""
+
+    spark: SparkSession
+    path: str
+
+    def read(self) -> dict:
+        """The last state that was written whole; at first an empty one."""
+        return json.loads(self._entry(self._length() - 1).read_text() or "{}")
+
+    def write(self, **state: object) -> None:
+        self._entry(self._length()).create(json.dumps(state, default=str))
+
+    def _length(self) -> int:
+        """Found by doubling and halving, so that a long journal is never listed."""
+        bound = 0
+        while self._entry(bound).exists():
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, (bound + 1) // 2, key=lambda number: not self._entry(number).exists())
+
+    def _entry(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/{number}.json")
+
+
 def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system and path through which a Python task reaches a :class:`SharedPath`'s URI."""
     scheme, _, rest = uri.partition(":")

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedbrief.storage import StagingFolder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -50,3 +52,20 @@ def materialize_as_table(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class LoopState:
+    """A table that a loop replaces round after round. Only its latest version takes up room."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: StagingFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize_as_table`, after which the version before, and all that reads it, is void."""
+        spark, superseded = rows.sparkSession, self._folder
+        self._folder = StagingFolder(spark, f"{shared_folder(spark)}/feedbrief/{self._label}")
+        rows.write.parquet(str(self._folder))
+        if superseded is not None:
+            superseded.discard()
+        return spark.read.schema(rows.schema).parquet(str(self._folder))

@@ -5,10 +5,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from feedbrief.schemas import LONG, TEXT, schema_of
 from feedbrief.sinks.table import PartitionedTable, write_table
-from feedbrief.workspace import shared_folder
+from feedbrief.storage import Journal, SharedPath
+from feedbrief.workspace import LoopState, shared_folder
 from tests.support import Stopped, column, frame
 
 SCHEMA = schema_of(key=TEXT, value=TEXT, day=LONG)
@@ -76,6 +79,59 @@ def test_a_rewrite_can_leave_a_partition_without_rows(table):
     assert table.partitions_of(table.read()) == [1]
 
 
+def contents_of(table: PartitionedTable) -> dict[str, bytes]:
+    return {str(file.relative_to(table.path)): file.read_bytes() for file in files_of(table, "day=*/*.parquet")}
+
+
+def test_replacing_a_row_writes_its_file_once_and_no_other(spark, tmp_path, monkeypatch):
+    table, written = PartitionedTable(spark, str(tmp_path / "a table %41"), SCHEMA, "day"), []
+    for keys in ("ab", "cd", "e"):
+        table.add(frame(spark, SCHEMA, [(key, f"old {key}", 1) for key in keys]))
+    before, write = contents_of(table), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: written.append(write(writer, path)))
+
+    stale = table.locate([1]).where("key = 'c'")
+    (name,) = table.replace_rows(stale, stale.withColumn("value", F.lit("new c")))
+    assert len(written) == 1 and {file for file, _ in before.items() ^ contents_of(table).items()} == {name}
+    assert table.replace_rows(table.locate([1]).where("key = 'x'")) == []
+    assert len(table.replace_rows(table.locate([1]).where("key IN ('a', 'e')"))) == 2
+    assert column(spark.read.parquet(table.path), "value") == ["new c", "old b", "old d"]
+    assert table.files(1).keys() == before.keys() and not files_of(table, "_staged/*")
+
+
+def test_a_stop_between_two_file_swaps_loses_nothing(spark, table, batch, monkeypatch):
+    move = SharedPath.move_onto
+
+    def stop_in_the_second_day(staged, target):
+        if "day=2" not in str(target):
+            return move(staged, target)
+        Path(str(target).removeprefix("file:")).unlink()
+        raise Stopped
+
+    stale = table.locate([1, 2]).where("key != 'b'")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(SharedPath, "move_onto", stop_in_the_second_day)
+        table.replace_rows(stale, stale.withColumn("value", F.upper("key")))
+    assert column(table.read(), "value") == ["A", "C", "old b"] and column(table.read([2]), "value") == ["C"]
+    table.add(batch.where("day = 3"))
+    assert column(spark.read.parquet(table.path), "value") == ["A", "C", "new d", "old b"]
+
+
+def test_a_journal_gives_the_last_state(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"))
+    assert journal.read() == {}
+    for number in range(20):
+        journal.write(number=number)
+        assert journal.read() == {"number": number}
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = LoopState("test")
+    first = state.advance(spark.range(3))
+    second = state.advance(first.selectExpr("id + 1 AS id"))
+    assert column(second, "id") == [1, 2, 3] and not SharedPath(spark, first.inputFiles()[0]).exists()
+
+
 def test_appended_partitions_count_up(table, batch):
     assert table.append(batch) == 3
     assert column(table.read([3]), "value") == ["new a", "new d"]
