@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType
 from feedbrief.operators.joins import broadcast_if_small
 from feedbrief.operators.ranking import keep_first
 from feedbrief.schemas import ARTICLE_CSV, CSV_RECORD, LONG, TEXT, schema_of
+from feedbrief.sources.csv_ranges import RANGE_BYTES, cut_into_pieces, read_piece
 from feedbrief.sources.folders import with_content
 from feedbrief.workspace import materialize
 
@@ -32,7 +33,9 @@ INSIGHT_PREFIX = "ai_insight_summary_"
 INSIGHT_FILE = INSIGHT_PREFIX + "%s_en_only.csv"
 BRIEFING_FILE = "ai_overall_insights_%s.txt"
 
-_PARSED_FILE = schema_of(n_bytes=LONG, outcome=TEXT, reason=TEXT, records=ArrayType(CSV_RECORD))
+_OUTCOME = schema_of(n_bytes=LONG, outcome=TEXT, reason=TEXT)
+_PARSED_FILE = schema_of(_OUTCOME, records=ArrayType(CSV_RECORD))
+_PARSED_WITH_ALL_COLUMNS = schema_of(_OUTCOME, header=ArrayType(TEXT), records=ArrayType(ArrayType(TEXT)))
 
 # The csv module would end a record at a lone CR. It is hidden as a surrogate, which no UTF-8 text holds.
 _LONE_CR = re.compile("\r(?!\n)")
@@ -71,34 +74,47 @@ def named_after(report_name: Column, template: str) -> Column:
     return F.format_string(template, F.regexp_replace(report_name, r"\.csv\z", ""))
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def daily_file_name(day: str) -> Column:
+    return F.format_string(DAILY_FILE, F.col(day).cast("string"))
+
+
+def parse_files(files: DataFrame, all_columns: bool = False) -> DataFrame:
     """Read the files, and add ``n_bytes``, ``outcome``, ``reason`` and ``records`` in place of their content.
 
     ``outcome`` is 'loaded', 'empty' (not even a header) or 'unreadable' (invalid UTF-8, cut off
-    inside quotes, or a record wider than the header). Only a loaded file has records.
+    inside quotes, or a record wider than the header). Only a loaded file has records. They have the six
+    standard fields or, with ``all_columns``, are lists of the fields as written, to go with a ``header``.
     """
-    arrow_type = to_arrow_type(_PARSED_FILE)
+    schema = _PARSED_WITH_ALL_COLUMNS if all_columns else _PARSED_FILE
+    arrow_type = to_arrow_type(schema)
 
-    @F.arrow_udf(_PARSED_FILE)
+    @F.arrow_udf(schema)
     def parse_csv_files(contents: pa.Array) -> pa.Array:
         csv.field_size_limit(sys.maxsize)
-        return pa.array([(len(content), *_read_file(content)) for content in contents.to_pylist()], arrow_type)
+        return pa.array([_read_file(content, all_columns) for content in contents.to_pylist()], arrow_type)
 
     if "first_row" not in files.columns:
         files = files.withColumn("first_row", F.lit(1).cast("long"))
+    opened = with_content(files, read_piece, "start", "end") if "start" in files.columns else with_content(files)
     # Marked nondeterministic only so that Spark never copies the call into a filter.
-    parsed = with_content(files).withColumn("_file", parse_csv_files.asNondeterministic()("content"))
+    parsed = opened.withColumn("_file", parse_csv_files.asNondeterministic()("content"))
     return parsed.select(*files.drop("content").columns, "_file.*")
 
 
-def read_files(files: DataFrame) -> DataFrame:
-    """:func:`parse_files`, done once and now. An export with an unreadable part is unreadable as a whole."""
-    parsed = materialize(parse_files(files))
-    if "first_row" not in files.columns:
-        return parsed
-    unreadable = F.col("outcome") == "unreadable"
-    broken = parsed.where(unreadable).select("file_id", F.lit(True).alias("_broken")).distinct()
-    marked = parsed.join(broadcast_if_small(broken), "file_id", "left")
+def read_files(files: DataFrame, range_bytes: int = RANGE_BYTES, all_columns: bool = False) -> DataFrame:
+    """:func:`parse_files`, done once and now, and for files of any size.
+
+    A listed file of more than ``range_bytes`` is read by many tasks and has a row for each piece, as an export
+    has for each part. One unreadable piece or part makes the whole unreadable.
+    """
+    if "uri" not in files.columns:
+        return materialize(parse_files(files, all_columns))
+    parsed = materialize(parse_files(cut_into_pieces(files, range_bytes), all_columns))
+    if "start" in parsed.columns:
+        parsed = _with_pieces_numbered(parsed)
+    whole, unreadable = "file_id" if "file_id" in files.columns else "uri", F.col("outcome") == "unreadable"
+    broken = parsed.where(unreadable).select(whole, F.lit(True).alias("_broken")).distinct()
+    marked = parsed.join(broadcast_if_small(broken), whole, "left")
     return marked.where(unreadable | F.isnull("_broken")).drop("_broken")
 
 
@@ -108,12 +124,27 @@ def records_of(parsed: DataFrame, *keep: str | Column) -> DataFrame:
     return exploded.select(*keep, (F.col("first_row") + F.col("_place")).alias("row_no"), "_record.*")
 
 
-def _read_file(content: bytes) -> tuple[str, str | None, list[tuple[str, ...]]]:
+def _with_pieces_numbered(pieces: DataFrame) -> DataFrame:
+    """Give each parsed piece its ``first_row`` and own ``n_bytes``. A file's first unreadable piece stands for all."""
+    before = Window.partitionBy("uri").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    unreadable = F.col("outcome") == "unreadable"
+    counts = F.sum(F.size("records")).over(before).alias("_rows"), F.count_if(unreadable).over(before).alias("_faults")
+    placed = pieces.join(broadcast_if_small(pieces.select("uri", "start", *counts)), ["uri", "start"])
+    columns = {
+        "first_row": F.col("first_row") + F.coalesce("_rows", F.lit(0)),
+        "n_bytes": F.when(unreadable, F.col("file_bytes")).otherwise(F.col("end") - F.col("start")),
+        "reason": F.expr("if(start > 0, concat(reason, ', counted from byte ', start), reason)"),
+    }
+    return placed.where("_faults = 0").withColumns(columns).drop("start", "end", "_rows", "_faults")
+
+
+def _read_file(content: bytes, all_columns: bool) -> dict[str, object]:
+    file = {"n_bytes": len(content), "records": []}
     try:
         rows = _rows(content.decode("utf-8-sig"))
         header = next(rows, None)
         if header is None:
-            return "empty", "no header", []
+            return file | {"outcome": "empty", "reason": "no header"}
         width = len(header)
         # Short records are padded, and absent columns point at the padding's last field.
         pick = itemgetter(*(header.index(name) if name in header else width for name in ARTICLE_CSV))
@@ -121,10 +152,10 @@ def _read_file(content: bytes) -> tuple[str, str | None, list[tuple[str, ...]]]:
         for row in rows:
             if len(row) > width:
                 raise csv.Error(f"record {len(records) + 1} has {len(row)} fields, the header {width}")
-            records.append(pick(row + [""] * (width + 1 - len(row))))
+            records.append(row if all_columns else pick(row + [""] * (width + 1 - len(row))))
     except (UnicodeDecodeError, csv.Error) as problem:
-        return "unreadable", str(problem), []
-    return "loaded", None, records
+        return file | {"outcome": "unreadable", "reason": str(problem)}
+    return file | {"outcome": "loaded", "header": header, "records": records}
 
 
 def _rows(text: str) -> Iterator[list[str]]:

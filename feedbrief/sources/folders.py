@@ -1,20 +1,21 @@
 """Folders of files as a table of ``file_id``, ``folder``, ``file_name`` and ``modified_at``.
 
-A listing of real folders also has each file's ``uri``, and an archive of them kept in Parquet has
-its ``content`` instead. Jobs take either.
+A listing of real folders also has each file's ``uri`` and ``file_bytes``, and an archive of them kept in
+Parquet has its ``content`` instead. Jobs take either.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from feedbrief.operators.frames import union_all
-from feedbrief.schemas import BYTES, schema_of
+from feedbrief.schemas import BYTES, FLAG, LONG, TEXT, columns_of, schema_of
 from feedbrief.storage import SharedPath, task_filesystem
 from feedbrief.workspace import materialize
 
@@ -28,69 +29,104 @@ STATUS_FOLDER = "_status"
 _RELATIVE_PATH = r"(?s)\A(?:(.*?)/)??([^/]+?)(?:(?<=\.csv)/rows-(\d{12})\.csv)?\z"
 # The library's own leavings: that folder, drafts of files that are being written, and Hadoop's checksums.
 _OWN = rf"(?:\A|/)(?:{STATUS_FOLDER}|\.[0-9a-f]{{32}}\.tmp|\.[^/]+\.crc)\z"
-_LISTING = pa.struct([("path", pa.string()), ("is_file", pa.bool_()), ("modified_micros", pa.int64())])
+_ENTRIES = schema_of(path=TEXT, is_file=FLAG, modified=LONG, file_bytes=LONG)
+_FOUND = columns_of(_ENTRIES, "is_file", "file_bytes")
 _ENTRIES_PER_TASK = 1000
 
 
-def scan_folders(spark: SparkSession, root: str) -> DataFrame:
-    """List every file below ``root``. ``folder`` is relative to it, and '' for the root itself.
-
-    Tasks list the tree level by level, so the work spreads however the folders are nested. Spark's
-    ``binaryFile`` source is no help here: it hides files without bytes and names that start with '_'.
-
-    The parts of an export come under the export's name, with their ``first_row``.
-    """
+def list_folder(spark: SparkSession, root: str) -> DataFrame:
+    """What lies directly in a folder: ``path``, ``is_file``, ``modified`` (microseconds) and ``file_bytes``."""
     folder = SharedPath(spark, root)
     if not folder.exists():
         raise FileNotFoundError(f"There is no folder {root}.")
-    root_uri = str(folder)
+    return _children(spark.range(1, numPartitions=1).select(F.lit("").alias("path")), str(folder))
 
-    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = task_filesystem(root_uri)
-        parents = (f"{base}/{path}".rstrip("/") for batch in batches for path in batch["path"].to_pylist())
-        found = (
-            (info.path.removeprefix(f"{base}/"), info.is_file, (info.mtime_ns or 0) // 1000)
-            for parent in parents
-            for info in files.get_file_info(arrow_fs.FileSelector(parent, allow_not_found=True))
-            if info.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)
-        )
-        for entries in batched(found, _ENTRIES_PER_TASK):
-            yield pa.RecordBatch.from_struct_array(pa.array(entries, _LISTING))
 
-    def spread(entries: DataFrame, count: int) -> DataFrame:
-        n_tasks = max(1, min(count, spark.sparkContext.defaultParallelism), math.ceil(count / _ENTRIES_PER_TASK))
-        return entries.repartition(n_tasks, "path")
+def scan_folders(spark: SparkSession, root: str, entries: DataFrame | None = None) -> DataFrame:
+    """List every file below ``root``, or below some ``entries`` of its :func:`list_folder`.
 
-    folders, n_folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), 1
-    levels, n_files = [], 0
-    while n_folders:
-        children = folders.mapInArrow(list_children, "path string, is_file boolean, modified long")
-        levels.append(materialize(children.where(~F.col("path").rlike(_OWN))))
+    ``folder`` is relative to the root, and '' for the root itself. Tasks list the tree level by level, so the
+    work spreads however the folders are nested. Spark's ``binaryFile`` source is no help here: it hides files
+    without bytes and names that start with '_'.
+
+    The parts of an export come under the export's name, with their ``first_row``.
+    """
+    entries = list_folder(spark, root) if entries is None else entries
+    root_uri, levels, n_files = str(SharedPath(spark, root)), [entries], 0
+    while True:
         found, n_folders = levels[-1].selectExpr("count_if(is_file)", "count_if(NOT is_file)").first()
-        folders, n_files = spread(levels[-1].where("NOT is_file"), n_folders), n_files + found
+        n_files += found
+        if not n_folders:
+            break
+        levels.append(_children(_spread(levels[-1].where("NOT is_file"), n_folders), root_uri))
     parent, name, first_row = (F.regexp_extract("path", _RELATIVE_PATH, group) for group in (1, 2, 3))
-    return spread(union_all(*levels).where("is_file"), n_files).select(
+    return _spread(union_all(*levels).where("is_file"), n_files).select(
         F.xxhash64(parent, name).alias("file_id"),
         parent.alias("folder"),
         name.alias("file_name"),
         F.timestamp_micros("modified").alias("modified_at"),
         F.concat(F.lit(f"{root_uri}/"), "path").alias("uri"),
+        "file_bytes",
         F.coalesce(first_row.try_cast("long"), F.lit(1)).alias("first_row"),
     )
 
 
-def with_content(files: DataFrame) -> DataFrame:
-    """Open the listed files and add their ``content``. An archive has it already."""
+def find_files(wanted: DataFrame, root: str, path: Column) -> DataFrame:
+    """Add ``uri``, ``is_file`` (null if nothing is there) and ``file_bytes`` of each row's ``path`` below ``root``.
+
+    Nothing is listed, so the other files of a folder cost nothing.
+    """
+    arrow_type, spark = to_arrow_type(_FOUND), wanted.sparkSession
+
+    @F.arrow_udf(_FOUND)
+    def look_up(uris: pa.Array) -> pa.Array:
+        infos = (files.get_file_info(name) for files, name in map(task_filesystem, uris.to_pylist()))
+        absent = arrow_fs.FileType.NotFound
+        return pa.array([None if info.type == absent else (info.is_file, info.size) for info in infos], arrow_type)
+
+    named = wanted.withColumn("uri", F.concat(F.lit(f"{SharedPath(spark, root)}/"), path))
+    found = named.repartition(spark.sparkContext.defaultParallelism, "uri").withColumn("_found", look_up("uri"))
+    return found.select(*named.columns, "_found.*")
+
+
+def with_content(files: DataFrame, read: Callable[..., bytes] = pa.NativeFile.read, *arguments: str) -> DataFrame:
+    """Open the listed files and add their ``content``: all of it, or ``read(file, *the row's arguments)``.
+
+    An archive has its content already.
+    """
     if "content" in files.columns:
         return files
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One file at a time: a batch of short names can stand for gigabytes of content.
         for batch in batches:
-            for place, uri in enumerate(batch["uri"].to_pylist()):
-                filesystem, path = task_filesystem(uri)
-                with filesystem.open_input_file(path) as stream:
-                    content = pa.array([stream.read()], pa.binary())
+            for place, row in enumerate(batch.select(["uri", *arguments]).to_pylist()):
+                filesystem, path = task_filesystem(row.pop("uri"))
+                with filesystem.open_input_file(path) as file:
+                    content = pa.array([read(file, *row.values())], pa.binary())
                 yield batch.take([place]).append_column("content", content)
 
     return files.mapInArrow(read_files, schema_of(files.schema, content=BYTES))
+
+
+def _children(folders: DataFrame, root_uri: str) -> DataFrame:
+    arrow_type = to_arrow_type(_ENTRIES)
+
+    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = task_filesystem(root_uri)
+        parents = (f"{base}/{path}".rstrip("/") for batch in batches for path in batch["path"].to_pylist())
+        found = (
+            (info.path.removeprefix(f"{base}/"), info.is_file, (info.mtime_ns or 0) // 1000, info.size)
+            for parent in parents
+            for info in files.get_file_info(arrow_fs.FileSelector(parent, allow_not_found=True))
+            if info.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)
+        )
+        for entries in batched(found, _ENTRIES_PER_TASK):
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, arrow_type))
+
+    return materialize(folders.mapInArrow(list_children, _ENTRIES).where(~F.col("path").rlike(_OWN)))
+
+
+def _spread(entries: DataFrame, count: int) -> DataFrame:
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    return entries.repartition(max(1, min(count, cores), math.ceil(count / _ENTRIES_PER_TASK)), "path")

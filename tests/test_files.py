@@ -1,6 +1,7 @@
 """Real files and folders: exact bytes, long exports, and landed feed documents."""
 
 import csv
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,26 @@ def test_one_bad_part_makes_the_whole_export_unreadable(spark, tmp_path):
     assert rows_of(read_back(spark, tmp_path)) == []
 
 
+@pytest.mark.parametrize("range_bytes", [1, 7, 40])
+def test_a_file_read_in_pieces_gives_what_it_gives_whole(spark, tmp_path, range_bytes):
+    # Made up for the test: files of random quotes and line breaks, some with bytes that are not UTF-8.
+    rng, header = random.Random(range_bytes), '"Title",Link,"Note\n",Summary,Source,Date,Time,,,'
+    signs = ['"', '"', '""', ',"', '"\n', ",", "\n", "\n", "\r\n", "\r", "a", "한", "long text " * 5]
+    for number in range(150):
+        start = rng.choice(["", "\ufeff"]) + rng.choice(["", "\r\n" * 30]) + rng.choice([header] * 9 + ["Title", ""])
+        body = "".join(rng.choices(signs, k=rng.choice([0, 10, 60]))) + rng.choice(["", "\n", '"\n'])
+        (tmp_path / f"{number}.csv").write_bytes(f"{start}\n{body}".encode() + b"\n\xff" * (number % 30 == 0))
+    files = scan_folders(spark, str(tmp_path))
+    whole, in_pieces = read_files(files), read_files(files, range_bytes)
+
+    def outcomes(parsed):
+        return parsed.groupBy("file_name", "outcome").agg(F.sum("n_bytes"), F.count_if(parsed.outcome == "unreadable"))
+
+    assert in_pieces.count() > 200 and set(column(whole, "outcome")) >= {"loaded", "unreadable"}
+    assert_same_rows(outcomes(in_pieces), rows_of(outcomes(whole)))
+    assert_same_rows(records_of(in_pieces, "file_name"), rows_of(records_of(whole, "file_name")))
+
+
 def test_only_the_librarys_own_folders_and_drafts_are_skipped(spark, tmp_path):
     listed = ["_apac/a.csv", ".hidden/_b.csv", "region/desk/deep/c.csv"]
     write_files(tmp_path, dict.fromkeys([*listed, "_apac/_status/table/part-0", f"_apac/.{'0' * 32}.tmp"], ""))
