@@ -4,36 +4,40 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedbrief.functions.times import format_date_time, local_date
-from feedbrief.operators.frames import empty_frame, union_all
+from feedbrief.jobs.deliver import DeskDelivery, merge_into_files, to_one_desk
 from feedbrief.operators.joins import broadcast_if_small
-from feedbrief.operators.ranking import keep_first, numbered
-from feedbrief.plans.collection import CollectionRules, merge_keeping_stored, new_articles, qualifying_articles
-from feedbrief.plans.snapshots import feed_entries, parse_snapshots, registered_snapshots, rejected_snapshots
-from feedbrief.plans.store import arrival_order, without_null_text
-from feedbrief.schemas import (
-    ARTICLE_CSV,
-    CSV_RECORD,
-    DAILY_STORE,
-    FILES,
-    PARSED_ENTRIES,
-    QUARANTINE,
-    RECEIPTS,
-    STORY,
+from feedbrief.operators.ranking import numbered
+from feedbrief.plans.collection import (
+    CollectionRules,
+    daily_articles,
+    new_articles,
+    qualifying_articles,
+    stored_repeats,
 )
+from feedbrief.plans.snapshots import feed_entries, parse_snapshots, registered_snapshots, rejected_snapshots
+from feedbrief.plans.store import arrival_order
+from feedbrief.schemas import ARTICLE_CSV, DAILY_STORE, PARSED_ENTRIES, QUARANTINE, RECEIPTS, STORY
 from feedbrief.settings import TIME_ZONE
 from feedbrief.sinks.files import write_csv_parts, write_long_csv_files
 from feedbrief.sinks.table import PartitionedTable, write_table
-from feedbrief.sources.article_csv import DAILY_FILE, daily_files, read_files, records_of
-from feedbrief.sources.folders import STATUS_FOLDER, scan_folders
-from feedbrief.storage import SharedPath
+from feedbrief.sources.article_csv import daily_file_name
+from feedbrief.sources.folders import STATUS_FOLDER
+from feedbrief.sources.landing import LandingArea
+from feedbrief.storage import Journal
 from feedbrief.workspace import cached, materialize
 
 # Below a desk's folder: the daily files that the last merge could not read, and therefore left alone.
-UNREADABLE_DAYS = f"{STATUS_FOLDER}/unreadable_days"
+UNREADABLE_DAYS = f"{STATUS_FOLDER}/skipped_days"
+# And the columns beyond the standard ones that it kept.
+OWN_COLUMNS = f"{STATUS_FOLDER}/own_columns"
+
+# Below a store: how far its landing area has been listed, and how many collections have run.
+_FRONTIER = f"{STATUS_FOLDER}/frontier"
+_RUNS = f"{STATUS_FOLDER}/runs"
 
 _log = logging.getLogger(__name__)
 
@@ -44,8 +48,8 @@ def daily_store(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def collection_receipts(spark: SparkSession, store_path: str) -> PartitionedTable:
-    """The snapshots that :func:`collect_snapshots` has handled for a store, one partition per run."""
-    return PartitionedTable(spark, f"{store_path}/{STATUS_FOLDER}/receipts", RECEIPTS, "run_no")
+    """The snapshots that :func:`collect_snapshots` has handled for a store, partitioned by collection day."""
+    return PartitionedTable(spark, f"{store_path}/{STATUS_FOLDER}/handled_snapshots", RECEIPTS, "collection_date")
 
 
 def screen_snapshots(snapshots: DataFrame, feeds: DataFrame, quarantine_path: str, tz: str = TIME_ZONE) -> DataFrame:
@@ -69,17 +73,22 @@ def extract_entries(
 
 
 def store_entries(entries: DataFrame, store_path: str, rules: CollectionRules) -> Sequence[date]:
-    """Merge the recent, relevant entries into the store, and return the days that this rewrote.
+    """Merge the recent, relevant entries into the store, and return their days, which then hold each story once.
 
-    Stored rows win and other days are not consulted, so running a batch again changes nothing.
+    Stored rows win and other days are not consulted, so running a batch again changes nothing. New stories go
+    into new files, and a stored file is rewritten only if it holds a repeat.
     """
     store = daily_store(entries.sparkSession, store_path)
-    with cached(qualifying_articles(entries, rules)) as batch:
-        return store.merge(batch, lambda stored, new: merge_keeping_stored(stored, new, rules.keys))
+    with cached(daily_articles(entries, rules)) as batch:
+        if days := store.partitions_of(batch):
+            if {*days} & {*store.partitions()}:
+                store.replace_rows(stored_repeats(store.locate(days), rules.daily_key))
+            store.add(new_articles(batch, store.read(days), rules.daily_key))
+    return days
 
 
 def collect_snapshots(
-    snapshots: DataFrame,
+    snapshots: DataFrame | LandingArea,
     feeds: DataFrame,
     store_path: str,
     rules: CollectionRules,
@@ -90,23 +99,26 @@ def collect_snapshots(
 ) -> Sequence[date]:
     """Collect the landed snapshots that no earlier run has handled, and return the days that gained articles.
 
-    Only those snapshots are opened; any collected after the day ``until`` wait for a later run. New stories
-    are added to their days, where stored rows always win. Those days are then exported in parts to
-    ``export_folder`` and merged into the daily files of ``desk_folder``.
+    Only those snapshots are opened, and of a landing area only the unsettled runs are listed. Any collected after
+    the day ``until`` wait for a later run. New stories are added to their days, where stored rows always win.
+    Those days are then exported in parts to ``export_folder``, and delivered to the daily files of ``desk_folder``
+    together with any days that it is still owed.
 
     The receipts are written last, so a run that stops is simply done again: it adds what is still missing
     and exports every day to which its snapshots contributed.
     """
-    spark = snapshots.sparkSession
+    spark = feeds.sparkSession
+    if isinstance(snapshots, LandingArea):
+        with snapshots.unsettled(Journal(spark, f"{store_path}/{_FRONTIER}"), until, rules.tz) as listed:
+            outputs = quarantine_path, export_folder, desk_folder
+            return collect_snapshots(listed, feeds, store_path, rules, *outputs, until)
+
     store, receipts = daily_store(spark, store_path), collection_receipts(spark, store_path)
     if until is not None:
         snapshots = snapshots.where(local_date("collected_at", rules.tz) <= until)
-    if receipts.partitions():
-        unhandled = snapshots.select("snapshot_id").join(receipts.read(), "snapshot_id", "left_anti")
-        snapshots = snapshots.join(broadcast_if_small(unhandled), "snapshot_id", "left_semi")
-    parsed = screen_snapshots(snapshots, feeds, quarantine_path, rules.tz)
+    parsed = screen_snapshots(_unhandled(snapshots, receipts, rules.tz), feeds, quarantine_path, rules.tz)
     landed_days = store.partitions_of(parsed)
-    store.add(new_articles(feed_entries(parsed), store.read(landed_days), rules))
+    store.add(new_articles(daily_articles(feed_entries(parsed), rules), store.read(landed_days), rules.daily_key))
 
     added = store.read(landed_days).groupBy("snapshot_id").agg(F.count("*").alias("n_added"))
     handled = parsed.select("snapshot_id", "collection_date", "status", F.size("entries").alias("n_entries"))
@@ -114,12 +126,27 @@ def collect_snapshots(
     days = store.partitions_of(handled.where("n_added > 0"))
     if days and export_folder is not None:
         export_daily_files(store.read(days), export_folder, rules.tz)
-    if days and desk_folder is not None:
-        merge_daily_files(store.read(days), desk_folder, rules.keys, rules.tz)
-    receipts.append(handled)
+    if desk_folder is not None:
+        DeskDelivery(store, desk_folder, keys=rules.keys, tz=rules.tz).run(days)
+
+    runs = Journal(spark, f"{store_path}/{_RUNS}")
+    run_no = runs.read().get("run_no", 0) + 1
+    receipts.add(handled.withColumn("run_no", F.lit(run_no)))
+    runs.write(run_no=run_no, days=days)
     return days
 
 
+def _unhandled(snapshots: DataFrame, receipts: PartitionedTable, tz: str) -> DataFrame:
+    """The snapshots without a receipt. Their time range reaches a table's scan, which then skips older payloads."""
+    if not receipts.partitions():
+        return snapshots
+    ids = snapshots.select("snapshot_id", "collected_at", local_date("collected_at", tz).alias("collection_date"))
+    with cached(ids.join(receipts.read(receipts.partitions_of(ids)), "snapshot_id", "left_anti")) as new:
+        span = new.agg(F.unix_micros(F.min("collected_at")), F.unix_micros(F.max("collected_at"))).first()
+        in_span = F.col("collected_at").between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span))
+        return snapshots.where(in_span).join(broadcast_if_small(new.select("snapshot_id")), "snapshot_id", "left_semi")
+
+
 def export_daily_files(articles: DataFrame, folder: str, tz: str = TIME_ZONE, in_parts: bool = True) -> int:
     """Export each collection day as six-column CSV in order of arrival, and return the number of days.
 
@@ -129,7 +156,7 @@ def export_daily_files(articles: DataFrame, folder: str, tz: str = TIME_ZONE, in
     in_order = numbered(articles, ["collection_date"], arrival_order(articles), "row_no")
     records = in_order.withColumns(format_date_time("published_at", tz))
     write = write_csv_parts if in_parts else write_long_csv_files
-    return write(records, folder, _daily_file_name("collection_date"), "row_no", ARTICLE_CSV)
+    return write(records, folder, daily_file_name("collection_date"), "row_no", ARTICLE_CSV)
 
 
 def collect_into_desk(entries: DataFrame, folder: str, rules: CollectionRules) -> Sequence[date]:
@@ -142,28 +169,12 @@ def merge_daily_files(
 ) -> Sequence[date]:
     """Add articles after the records of a desk's daily files, and return the days that were rewritten.
 
-    Of the records that agree on ``keys`` the first stays, so existing ones win. Each day remains one file
-    of the six columns, replaced in a single step. A file that cannot be read is listed in
-    :data:`UNREADABLE_DAYS` and left as it is, and its day gets no articles.
+    Of the records that agree on ``keys`` the first stays, so existing ones win. Each day remains one file, with
+    the six standard columns and then the desk's own, which :data:`OWN_COLUMNS` lists. A file that cannot be read
+    is listed in :data:`UNREADABLE_DAYS` and left as it is. Without a store to owe its day from, it gets its
+    articles when they are merged again.
     """
-    spark = articles.sparkSession
-    place = F.struct(F.lit(True).alias("new"), F.lit(0).cast("long").alias("row_no"), *arrival_order(articles))
-    shown = without_null_text(articles).withColumns(format_date_time("published_at", tz))
-    new = shown.select(F.col("collection_date").alias("file_date"), place.alias("place"), *CSV_RECORD.names)
-    new = materialize(new)
-    days = {row.file_date for row in new.select("file_date").distinct().collect()}
-
-    files = scan_folders(spark, folder) if SharedPath(spark, folder).exists() else empty_frame(spark, FILES)
-    existing = read_files(daily_files(files).where((F.col("folder") == "") & F.col("file_date").isin(days)))
-    unreadable = write_table(existing.where("outcome = 'unreadable'").drop("records"), f"{folder}/{UNREADABLE_DAYS}")
-    if skipped := {row.file_date for row in unreadable.select("file_date").distinct().collect()}:
-        _log.warning("These daily files cannot be read and were left alone: %s", sorted(map(str, skipped)))
-
-    kept = records_of(existing, "file_date").withColumn("place", F.struct(F.lit(False).alias("new"), "row_no"))
-    records = keep_first(union_all(new.where(~F.col("file_date").isin(skipped)), kept), [*keys, "file_date"], ["place"])
-    write_long_csv_files(records, folder, _daily_file_name("file_date"), "place", ARTICLE_CSV)
-    return sorted(days - skipped)
-
-
-def _daily_file_name(day: str) -> Column:
-    return F.format_string(DAILY_FILE, F.col(day).cast("string"))
+    outcomes = merge_into_files(to_one_desk(articles), folder, keys, tz, standard_first=True)
+    write_table(outcomes.where(F.isnotnull("reason")).select("file_date", "reason"), f"{folder}/{UNREADABLE_DAYS}")
+    write_table(outcomes.select("file_date", F.explode("own_columns").alias("name")), f"{folder}/{OWN_COLUMNS}")
+    return sorted(day for (day,) in outcomes.where("outcome = 'delivered'").select("file_date").collect())

@@ -25,6 +25,7 @@ from feedbrief.settings import INSIGHT_LIMIT, MIN_CORPUS_CHARS, MIN_SUMMARY_CHAR
 from feedbrief.sinks.files import write_text_files
 from feedbrief.sinks.table import PartitionedTable
 from feedbrief.sources.article_csv import BRIEFING_FILE, INSIGHT_FILE, WEEKLY_FILE, named_after
+from feedbrief.sources.landing import LandingArea
 from feedbrief.storage import SharedPath
 from feedbrief.workspace import materialize
 
@@ -55,7 +56,7 @@ class WeeklyRun:
 
     home: str
     report_date: date
-    snapshots: DataFrame
+    snapshots: DataFrame | LandingArea
     feeds: DataFrame
     translations: DataFrame
     rules: CollectionRules
@@ -102,7 +103,7 @@ class WeeklyRun:
 
     @property
     def _spark(self) -> SparkSession:
-        return self.snapshots.sparkSession
+        return self.feeds.sparkSession
 
     @property
     def _analysed(self) -> PartitionedTable:

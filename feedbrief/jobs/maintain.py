@@ -10,13 +10,13 @@ from feedbrief.functions.keywords import Lexicon
 from feedbrief.functions.text import search_text
 from feedbrief.jobs.collect import daily_store
 from feedbrief.operators.joins import lookup
-from feedbrief.plans.collection import keyword_filter
+from feedbrief.plans.collection import keyword_filter, stored_repeats
 from feedbrief.plans.desk_files import file_audit, imported_articles
 from feedbrief.plans.store import store_faults
-from feedbrief.schemas import ARTICLE_TEXT, ARTICLES, DATE, INSTANT, LONG, TEXT, schema_of
+from feedbrief.schemas import ARTICLE_TEXT, ARTICLES, DATE, INSTANT, LONG, STORY, TEXT, schema_of
 from feedbrief.settings import LOOKBACK_DAYS, TIME_ZONE
 from feedbrief.sinks.table import PartitionedTable, write_table
-from feedbrief.sources.article_csv import daily_files, parse_files, read_files
+from feedbrief.sources.article_csv import daily_files, read_files
 from feedbrief.sources.tables import require_columns
 
 IMPORTED = schema_of(schema_of(folder=TEXT, collection_date=DATE, row_no=LONG, published_at=INSTANT), ARTICLE_TEXT)
@@ -45,6 +45,12 @@ def refilter_store(spark: SparkSession, store_path: str, lexicon: Lexicon) -> Se
     return days
 
 
+def drop_stored_repeats(spark: SparkSession, store_path: str, keys: Sequence[str] = STORY) -> list[str]:
+    """Keep the first collected row of each day and story, and return the files that this had to rewrite."""
+    store = daily_store(spark, store_path)
+    return store.replace_rows(stored_repeats(store.locate(store.partitions()), [*keys, "collection_date"]))
+
+
 def import_daily_files(files: DataFrame, table_path: str, quarantine_path: str, tz: str = TIME_ZONE) -> DataFrame:
     """Import daily CSV files into one table by collection day, and return that table.
 
@@ -66,4 +72,4 @@ def import_daily_files(files: DataFrame, table_path: str, quarantine_path: str,
 
 def audit_daily_files(files: DataFrame, audit_path: str) -> DataFrame:
     """Write and return whether each folder's daily files loaded or were empty, unreadable or missing."""
-    return write_table(file_audit(parse_files(daily_files(files))), audit_path)
+    return write_table(file_audit(read_files(daily_files(files))), audit_path)

@@ -10,10 +10,12 @@ from feedbrief.functions.columns import or_empty
 from feedbrief.functions.keywords import Lexicon
 from feedbrief.functions.text import clean_text, search_text
 from feedbrief.functions.times import MICROS_PER_DAY, local_date, micros_between, parse_feed_time
-from feedbrief.operators.frames import conform, union_all, with_computed
+from feedbrief.operators.frames import conform, with_computed
+from feedbrief.operators.joins import lookup
 from feedbrief.operators.ranking import keep_first
 from feedbrief.schemas import ARRIVAL, ARTICLE_TEXT, DAILY_STORE, STORY
 from feedbrief.settings import LOOKBACK_DAYS, TIME_ZONE
+from feedbrief.sinks.table import FILE, LOCATION
 
 DAILY_KEY = (*STORY, "collection_date")
 
@@ -86,21 +88,25 @@ def daily_articles(entries: DataFrame, rules: CollectionRules) -> DataFrame:
     return keep_first(qualifying_articles(entries, rules), rules.daily_key, ARRIVAL)
 
 
-def new_articles(entries: DataFrame, stored: DataFrame, rules: CollectionRules) -> DataFrame:
-    """The :func:`daily_articles` whose story is not yet stored for their day. Only the stored keys are read."""
-    return daily_articles(entries, rules).join(stored.fillna("", ARTICLE_TEXT.names), rules.daily_key, "left_anti")
+def new_articles(articles: DataFrame, stored: DataFrame, daily_key: Sequence[str]) -> DataFrame:
+    """The articles whose story is not yet stored for their day. Only the stored keys are read."""
+    return articles.join(stored.fillna("", ARTICLE_TEXT.names), list(daily_key), "left_anti")
 
 
-def merge_keeping_stored(stored: DataFrame, new: DataFrame, keys: Sequence[str] = STORY) -> DataFrame:
-    """One row per day and story. A stored row beats a new one, whenever either was collected."""
-    both = union_all(stored.withColumn("_new", F.lit(False)), new.withColumn("_new", F.lit(True)))
-    return keep_first(both.fillna("", ARTICLE_TEXT.names), [*keys, "collection_date"], ["_new", *ARRIVAL]).drop("_new")
+def stored_repeats(located: DataFrame, daily_key: Sequence[str]) -> DataFrame:
+    """The located rows of a store that are not the first of their day and story."""
+    keyed = located.fillna("", ARTICLE_TEXT.names).select(*daily_key, F.struct(*ARRIVAL, *LOCATION).alias("_own"))
+    stories = keyed.groupBy(*daily_key).agg(F.min("_own").alias("_first"), F.count("*").alias("_copies"))
+    repeated = lookup(keyed, stories.where("_copies > 1"), daily_key, "inner")
+    return repeated.where("_own != _first").select("_own.*")
 
 
-def earlier_than_stored(new: DataFrame, stored: DataFrame, daily_key: Sequence[str]) -> DataFrame:
-    """Each day and story's first new row, if it was collected before any stored one, which it then ``displaces``."""
+def earlier_than_stored(new: DataFrame, holders: DataFrame, daily_key: Sequence[str]) -> DataFrame:
+    """Each day and story's first new row, if it was collected before any of the located rows that hold its story.
+
+    A row that displaces a holder has that one's :data:`FILE`, and any other a null there.
+    """
     arrival = F.struct(*ARRIVAL)
-    holders = stored.fillna("", ARTICLE_TEXT.names).groupBy(*daily_key).agg(F.min(arrival).alias("_holder"))
-    compared = keep_first(new, daily_key, ARRIVAL).join(holders, list(daily_key), "left")
-    winners = compared.where(F.isnull("_holder") | (arrival < F.col("_holder")))
-    return winners.withColumn("displaces", F.isnotnull("_holder")).drop("_holder")
+    firsts = holders.groupBy(*daily_key).agg(F.min(arrival).alias("_holder"), F.min(FILE).alias(FILE))
+    compared = keep_first(new, daily_key, ARRIVAL).join(firsts, list(daily_key), "left")
+    return compared.where(F.isnull("_holder") | (arrival < F.col("_holder"))).drop("_holder")

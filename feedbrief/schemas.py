@@ -47,6 +47,7 @@ ARTICLE_CSV = {
 
 FEEDS = schema_of(feed_pos=LONG, feed_url=TEXT)
 KEYWORDS = schema_of(keyword=TEXT, theme=TEXT)
+SUBSCRIPTIONS = schema_of(folder=TEXT, source=TEXT)
 STOP_WORDS = schema_of(lang=TEXT, word=TEXT)
 SNAPSHOTS = schema_of(snapshot_id=LONG, collected_at=INSTANT, feed_pos=LONG, payload=BYTES, error=TEXT)
 ENTRY_FIELDS = schema_of(title_raw=TEXT, link=TEXT, summary_raw=TEXT, published_raw=TEXT)

@@ -7,6 +7,7 @@ The job chooses the layout, and the number of rows never changes it: a desk's fi
 file, and the export of a whole store is always a folder of ordered parts.
 """
 
+import codecs
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain, groupby
@@ -25,7 +26,6 @@ from feedbrief.workspace import shared_folder
 
 ROWS_PER_PART = 100_000
 
-_BYTE_ORDER_MARK = "\ufeff"
 _LINE_END = "\r\n"
 _COPY_BYTES = 8 << 20
 
@@ -41,14 +41,14 @@ def relative_path(folder: ColumnOrName, file_name: ColumnOrName) -> Column:
     return F.concat_ws("/", folders, escaped(or_empty(file_name)))
 
 
-def csv_line(fields: Iterable[ColumnOrName]) -> Column:
-    """One CSV record. Fields with a comma, quote or line break are quoted, and quotes doubled."""
+def csv_line(fields: ColumnOrName) -> Column:
+    """An array as one CSV record. Fields with a comma, quote or line break are quoted, and quotes doubled."""
 
     def quoted(field: Column) -> Column:
         enclosed = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(contains_any(field, ['"', ",", "\r", "\n"]), enclosed).otherwise(field)
 
-    return F.concat(F.array_join(F.transform(F.array(*fields), quoted), ",", null_replacement=""), F.lit(_LINE_END))
+    return F.concat(F.array_join(F.transform(fields, quoted), ",", null_replacement=""), F.lit(_LINE_END))
 
 
 def write_csv_files(rows: DataFrame, root: str, path: Column, order: str, fields: Mapping[str, ColumnOrName]) -> int:
@@ -64,18 +64,23 @@ def write_csv_files(rows: DataFrame, root: str, path: Column, order: str, fields
 def write_long_csv_files(
     rows: DataFrame, root: str, path: Column, order: str, fields: Mapping[str, ColumnOrName]
 ) -> int:
-    """Write the same files as :func:`write_csv_files`, where a file has too many rows for one task to sort.
+    """Write the same files as :func:`write_csv_files`, where a file has too many rows for one task to sort."""
+    return write_long_files(rows, root, path, order, csv_line(F.array(*fields.values())), _header(fields))
+
+
+def write_long_files(rows: DataFrame, root: str, path: Column, order: str, text: Column, start: bytes = b"") -> int:
+    """Write the rows' ``text`` in ``order`` to their files, after the bytes ``start``; return the number of files.
 
     Many tasks sort and write ranges of the rows as parts in the shared folder. All that is left to a file's
     own task is to join the bytes of its parts.
     """
     spark = rows.sparkSession
     stage = StagingFolder(spark, f"{shared_folder(spark)}/feedbrief")
-    root_uri, stage_uri, header = str(SharedPath(spark, root)), str(stage), _header(fields)
+    root_uri, stage_uri = str(SharedPath(spark, root)), str(stage)
 
     def content(parts: list[str]) -> Iterator[bytes]:
         files, folder = task_filesystem(stage_uri)
-        yield header
+        yield start
         for part in parts:
             with files.open_input_file(f"{folder}/{part}") as stream:
                 while piece := stream.read(_COPY_BYTES):
@@ -89,7 +94,7 @@ def write_long_csv_files(
 
     # The lists of parts are tiny, so without a given number of partitions one task would join all files.
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    written = _write_ranges(rows, stage_uri, path, order, fields).repartition(n_tasks, "path")
+    written = _write_ranges(rows, stage_uri, path, order, text).repartition(n_tasks, "path")
     listed = written.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("range", "part")))["part"].alias("parts"))
     try:
         return _total(listed, join_parts.asNondeterministic()("path", "parts"))
@@ -154,15 +159,13 @@ def _write_lines(rows: DataFrame, root: str, path: Column, order: str, fields: M
             replace_file(*task_filesystem(f"{root_uri}/{name}"), chain([header], lines))
             yield pa.record_batch({"path": [name]})
 
-    line = F.when(F.isnotnull(order), csv_line(fields.values())).cast("binary")
+    line = F.when(F.isnotnull(order), csv_line(F.array(*fields.values()))).cast("binary")
     lines = rows.select(path.alias("path"), F.col(order).alias("order"), line.alias("line"))
     in_order = lines.repartition("path").sortWithinPartitions("path", "order")
     return in_order.drop("order").mapInArrow(write, "path string")
 
 
-def _write_ranges(
-    rows: DataFrame, folder_uri: str, path: Column, order: str, fields: Mapping[str, ColumnOrName]
-) -> DataFrame:
+def _write_ranges(rows: DataFrame, folder_uri: str, path: Column, order: str, text: Column) -> DataFrame:
     """The name of each ``part`` of a ``path``, and its ``range``, which rises with ``order``. Computing it writes them.
 
     Every attempt of a task takes new names, so the parts of a lost one are never read.
@@ -175,7 +178,7 @@ def _write_ranges(
             yield pa.record_batch({"path": [name], "part": [part]})
 
     in_order = rows.withColumn("_path", path).repartitionByRange("_path", order).sortWithinPartitions("_path", order)
-    lines = in_order.select("_path", F.when(F.isnotnull(order), csv_line(fields.values())).cast("binary").alias("line"))
+    lines = in_order.select("_path", F.when(F.isnotnull(order), text).cast("binary").alias("line"))
     return lines.mapInArrow(write, "path string, part string").withColumn("range", F.spark_partition_id())
 
 
@@ -186,7 +189,7 @@ def _lines_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Ite
 
 
 def _header(fields: Iterable[str]) -> bytes:
-    return (_BYTE_ORDER_MARK + ",".join(fields) + _LINE_END).encode()
+    return codecs.BOM_UTF8 + (",".join(fields) + _LINE_END).encode()
 
 
 def _is_part(name: str) -> bool:

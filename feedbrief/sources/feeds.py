@@ -21,17 +21,19 @@ from feedbrief.sources.folders import scan_folders, with_content
 
 _DOCUMENT = schema_of(charset=TEXT, status=TEXT, reason=TEXT, entries=ArrayType(ENTRY_FIELDS))
 _DECLARED_CHARSET = re.compile(rb"""<\?xml\s[^>]*?\bencoding\s*=\s*["']([^"'>]*)["']""")
-_SNAPSHOT_FOLDER = r"\Arun=(\d{1,11})/feed_pos=(\d{1,18})\z"
+RUN_FOLDER = r"run=(\d{1,11})"
+_SNAPSHOT_FOLDER = rf"\A{RUN_FOLDER}/feed_pos=(\d{{1,18}})\z"
 
 
-def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def scan_snapshots(spark: SparkSession, root: str, entries: DataFrame | None = None) -> DataFrame:
     """List the snapshots of a fetcher that lands files as ``run=<epoch seconds>/feed_pos=<n>/<any name>``.
 
     No file is opened before :func:`with_payloads`. One that lies anywhere else has no ``feed_pos`` and
-    counts as collected when it was modified, so that it can be quarantined.
+    counts as collected when it was modified, so that it can be quarantined. With ``entries`` of the root,
+    only those are listed.
     """
     run, feed_pos = (F.regexp_extract("folder", _SNAPSHOT_FOLDER, group).try_cast("long") for group in (1, 2))
-    return scan_folders(spark, root).select(
+    return scan_folders(spark, root, entries).select(
         F.col("file_id").alias("snapshot_id"),
         F.coalesce(F.timestamp_seconds(run), "modified_at").alias("collected_at"),
         feed_pos.alias("feed_pos"),
