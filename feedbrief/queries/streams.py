@@ -4,22 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedbrief.jobs.collect import daily_store
 from feedbrief.jobs.report import report_table
+from feedbrief.plans.analysis import articles_in, top_articles
 from feedbrief.queries import sql_parts as sql
 from feedbrief.queries.collection import STORED_COLUMNS
-from feedbrief.queries.dataset import Dataset
+from feedbrief.queries.dataset import BY_REPORT, Dataset
 from feedbrief.queries.reports import REPORT_COLUMNS
 from feedbrief.streaming.articles import HeadlineBoard, KeywordWindows, refresh_reports
 from feedbrief.streaming.ingest import FeedStatus, SnapshotIntake, alert_log, ingest_entries, new_story_alerts
 from feedbrief.streaming.logs import QuotaEpisodes, TranslationMatches, TranslationMemory
 from feedbrief.streaming.runner import run_available
-from feedbrief.workspace import scratch_path
+from feedbrief.streaming.story_filter import MIN_FILTERED_DAY_BYTES
+from feedbrief.workspace import materialize, scratch_path
+
+# A memory that serves lookups of a few texts keeps its buckets this small.
+LOOKUP_BUCKET_BYTES = 256 << 10
 
 
 def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily store as a stream of entries builds it; equal to the batch job's."""
-    data, home = Dataset(spark, data_dir), scratch_path(spark, "ingest")
-    run_available(ingest_entries(data.stream("feed_entries"), f"{home}/store", data.rules()), f"{home}/checkpoint")
-    return daily_store(spark, f"{home}/store").read().select(*STORED_COLUMNS, "entry_id")
+    return _ingested(Dataset(spark, data_dir), MIN_FILTERED_DAY_BYTES)
+
+
+def stream_filtered_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same store, with every day behind a Bloom filter from its first row on."""
+    return _ingested(Dataset(spark, data_dir), 0)
+
+
+def _ingested(data: Dataset, min_filtered_bytes: int) -> DataFrame:
+    home = scratch_path(data.spark, "ingest")
+    job = ingest_entries(data.stream("feed_entries"), f"{home}/store", data.rules(), min_filtered_bytes)
+    run_available(job, f"{home}/checkpoint")
+    return daily_store(data.spark, f"{home}/store").read().select(*STORED_COLUMNS, "entry_id")
 
 
 def stream_snapshot_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +123,21 @@ FROM (SELECT text, count(*) AS n_attempts FROM translations WHERE text IS NOT NU
 LEFT JOIN latest USING (text)"""
 
 
+def translation_memory_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The translations of the Korean summaries that lead the reports, from a memory that grew from one bucket."""
+    data = Dataset(spark, data_dir)
+    memory = TranslationMemory(spark, scratch_path(spark, "translation-memory"), 1, LOOKUP_BUCKET_BYTES)
+    run_available(memory.follow(data.stream("translations")), f"{memory.home}/checkpoint")
+    leading = articles_in("ko", top_articles(data["report_rows"], BY_REPORT), data.detector())
+    return memory.read(materialize(leading.selectExpr("summary AS text")))
+
+
+LEADING_TRANSLATIONS_SQL = f"""
+WITH {sql.LABELLED_ROWS}
+FROM ({TRANSLATION_MEMORY_SQL})
+WHERE text IN (SELECT summary FROM labelled WHERE place <= 6 AND long_enough AND lang = 'ko')"""
+
+
 def stream_translation_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Korean report article as translated or waiting, matched while both sides arrive."""
     data, matches = Dataset(spark, data_dir), TranslationMatches(spark, scratch_path(spark, "translation-matches"))

@@ -14,10 +14,11 @@ from feedbrief.operators.joins import lookup
 from feedbrief.plans.collection import CollectionRules, earlier_than_stored, qualifying_articles
 from feedbrief.plans.feed_monitoring import fetch_outcomes
 from feedbrief.plans.snapshots import feed_entries, parse_snapshots, registered_snapshots, rejected_snapshots
-from feedbrief.schemas import DATE, INSTANT, LONG, PARSED_ENTRIES, QUARANTINE, STORY, TEXT, schema_of
+from feedbrief.schemas import ARRIVAL, DATE, INSTANT, LONG, PARSED_ENTRIES, QUARANTINE, STORY, TEXT, schema_of
 from feedbrief.settings import TIME_ZONE
-from feedbrief.sinks.table import PartitionedTable
+from feedbrief.sinks.table import FILE, LOCATION, PartitionedTable
 from feedbrief.streaming.runner import BatchLog, first_deliveries, for_each_batch
+from feedbrief.streaming.story_filter import MIN_FILTERED_DAY_BYTES, StoryFilter
 from feedbrief.workspace import cached, materialize
 
 _ALERTS = schema_of(title=TEXT, link=TEXT, entry_id=LONG, source=TEXT, collected_at=INSTANT)
@@ -36,22 +37,27 @@ _STATUS = schema_of(
 )
 
 
-def ingest_entries(entries: DataFrame, store_path: str, rules: CollectionRules) -> DataStreamWriter:
-    """Keep the daily store current. Its day partitions are the only state.
+def ingest_entries(
+    entries: DataFrame, store_path: str, rules: CollectionRules, min_filtered_bytes: int = MIN_FILTERED_DAY_BYTES
+) -> DataStreamWriter:
+    """Keep the daily store current. Its day partitions are the only state that cannot be rebuilt.
 
-    A batch reads the keys of its own days and appends the stories that they lack. A day is rewritten only
-    if a late row displaces one that is stored.
+    A batch appends the stories that its days lack, and a late row that displaces a stored one rewrites that one's
+    file. No stored day is regrouped, and from ``min_filtered_bytes`` on a day is not even read unless its
+    :class:`StoryFilter` says that it may hold one of the batch's stories.
     """
     store = daily_store(entries.sparkSession, store_path)
+    stories = StoryFilter(store, rules.keys, min_filtered_bytes)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        winners = materialize(earlier_than_stored(batch, store.read(store.partitions_of(batch)), rules.daily_key))
-        upset = dict(winners.groupBy("collection_date").agg(F.bool_or("displaces")).collect())
-        in_upset_day = F.col("collection_date").isin([day for day in upset if upset[day]])
-        if any(upset.values()):
-            store.upsert(winners.where(in_upset_day), rules.daily_key)
-        if not all(upset.values()):
-            store.add(winners.where(~in_upset_day))
+        holders = materialize(stories.holders(batch).select(*rules.daily_key, *ARRIVAL, *LOCATION))
+        winners = materialize(earlier_than_stored(batch, holders, rules.daily_key))
+        n_winners, n_displacing = winners.agg(F.count("*"), F.count(FILE)).first()
+        if n_displacing:
+            displacing = winners.where(F.isnotnull(FILE))
+            store.replace_rows(holders.join(displacing, rules.daily_key, "left_semi"), displacing)
+        if n_winners > n_displacing:
+            store.add(winners.where(F.isnull(FILE)))
 
     return for_each_batch(qualifying_articles(entries, rules), apply)
 

@@ -1,10 +1,12 @@
 """Streams of the translator's and the models' logs."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from feedbrief.functions.columns import digest
 from feedbrief.functions.language import is_korean
@@ -17,7 +19,8 @@ from feedbrief.plans.analysis import articles_in, is_usable_translation, latest_
 from feedbrief.plans.model_log import EPISODE_GAP_MINUTES, quota_episodes
 from feedbrief.schemas import BYTES, DATE, INSTANT, LONG, MODEL_CALLS, TEXT, TRANSLATIONS, columns_of, schema_of
 from feedbrief.sinks.table import PartitionedTable
-from feedbrief.streaming.runner import KeyedLog, for_each_batch
+from feedbrief.streaming.keyed_log import MAX_BUCKET_BYTES, KeyedLog
+from feedbrief.streaming.runner import for_each_batch
 from feedbrief.workspace import materialize
 
 _ATTEMPTS = schema_of(TRANSLATIONS, text_key=BYTES)
@@ -29,17 +32,26 @@ _EPISODES = schema_of(task=TEXT, first_at=INSTANT, last_at=INSTANT, n_calls=LONG
 
 
 @dataclass(frozen=True)
-class TranslationMemory:
+class _KeptByText:
+    """Logs below ``home`` that start with ``buckets`` buckets and split any that outgrows ``bucket_bytes``."""
+
+    spark: SparkSession
+    home: str
+    buckets: int = 32
+    bucket_bytes: int = MAX_BUCKET_BYTES
+
+    def _log(self, name: str, schema: StructType, fold: Callable[[DataFrame], DataFrame]) -> KeyedLog:
+        path = f"{self.home}/{name}"
+        return KeyedLog(self.spark, path, schema, "text_key", self.buckets, fold, max_bytes=self.bucket_bytes)
+
+
+class TranslationMemory(_KeptByText):
     """The latest good translation of every text, and its number of attempts, kept below ``home``.
 
     A batch is only appended, and readers merge each text's rows. Attempts are counted by their ids rather
     than added up, so the log may be cut into batches anywhere, and batches may overlap or come twice.
     """
 
-    spark: SparkSession
-    home: str
-    buckets: int = 32
-
     def follow(self, translations: DataFrame) -> DataStreamWriter:
         """Apply each batch of a stream of the translator's log."""
         return for_each_batch(translations, lambda batch, _: self.apply(batch))
@@ -48,9 +60,13 @@ class TranslationMemory:
         """Upsert one batch of the translator's log. A later failure never replaces a good translation."""
         self._attempts.add(batch.where(F.isnotnull("text")).withColumn("text_key", digest("text")))
 
-    def read(self) -> DataFrame:
-        """One row per text. Its translation is null while no attempt has been usable."""
-        attempts, usable = self._attempts.read(), is_usable_translation()
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """One row per text. Its translation is null while no attempt has been usable.
+
+        With ``wanted``, only the texts in its column ``text`` are returned, and only their buckets opened.
+        """
+        log, usable = self._attempts, is_usable_translation()
+        attempts = log.read() if wanted is None else log.rows_for(wanted.select(digest("text").alias("text_key")))
         counts = attempts.groupBy("text_key").agg(F.count_distinct("translation_id").alias("n_attempts"))
         outcome = (F.when(usable, F.col(name)).alias(name) for name in ("text_en", "translated_at", "translation_id"))
         return _best_attempts(attempts).join(counts, "text_key").select("text", *outcome, "n_attempts")
@@ -61,7 +77,7 @@ class TranslationMemory:
             best, key = _best_attempts(attempts), ["text_key", "translation_id"]
             return union_all(best, attempts.select(*key).distinct().join(best, key, "left_anti"))
 
-        return KeyedLog(self.spark, f"{self.home}/memory", _ATTEMPTS, "text_key", self.buckets, winners_and_other_ids)
+        return self._log("memory", _ATTEMPTS, winners_and_other_ids)
 
 
 def _best_attempts(attempts: DataFrame) -> DataFrame:
@@ -69,8 +85,7 @@ def _best_attempts(attempts: DataFrame) -> DataFrame:
     return keep_first(attempts.where(F.isnotnull("text")), ["text_key"], order)
 
 
-@dataclass(frozen=True)
-class TranslationMatches:
+class TranslationMatches(_KeptByText):
     """Every Korean report article with its latest translation, or as still waiting, kept below ``home``.
 
     A stream-to-stream join would pair every copy of a text with every attempt and could never take a
@@ -78,10 +93,6 @@ class TranslationMatches:
     texts and appends the matches that it changes; a later translation supersedes an earlier match.
     """
 
-    spark: SparkSession
-    home: str
-    buckets: int = 32
-
     def follow(self, report_rows: DataFrame, translations: DataFrame) -> DataStreamWriter:
         """Follow both streams in one query, so that the tables have a single writer."""
         korean = articles_in("ko", report_rows, lambda text: F.when(is_korean(text), "ko"))
@@ -98,12 +109,10 @@ class TranslationMatches:
 
     @property
     def _matches(self) -> KeyedLog:
-        return KeyedLog(self.spark, f"{self.home}/matches", _MATCHES, "text_key", self.buckets, _current_matches)
+        return self._log("matches", _MATCHES, _current_matches)
 
     def _apply(self, arrivals: DataFrame) -> None:
-        log = KeyedLog(
-            self.spark, f"{self.home}/translations", _ATTEMPTS, "text_key", self.buckets, latest_translations
-        )
+        log = self._log("translations", _ATTEMPTS, latest_translations)
         article = ["report_id", "article_no", "text_key"]
         translated = arrivals.where(F.isnull("report_id")).select(*_ATTEMPTS.names)
         articles = arrivals.where(F.isnotnull("report_id")).select(*article)

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from feedbrief.functions.columns import hash_bucket
 from feedbrief.operators.frames import conform
-from feedbrief.operators.joins import broadcast_if_small
 from feedbrief.schemas import LONG, schema_of
 from feedbrief.sinks.table import PartitionedTable
 from feedbrief.workspace import cached
@@ -67,47 +65,6 @@ class BatchLog:
         return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
 
-class KeyedLog:
-    """Rows kept in hash buckets of their ``key``, to which batches only append.
-
-    ``fold`` reduces a bucket's rows to those that still matter. Readers must get the same from folded and
-    from repeated rows, so that a replayed batch does no harm. A bucket is folded and rewritten once
-    ``max_appends`` batches have added to it. Use enough ``buckets`` for a typical batch to touch few.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: str,
-        buckets: int,
-        fold: Callable[[DataFrame], DataFrame],
-        max_appends: int = 50,
-    ):
-        self._table = PartitionedTable(spark, path, schema_of(schema, bucket=LONG), "bucket")
-        self._key, self._buckets, self._fold, self._max_appends = key, buckets, fold, max_appends
-
-    def add(self, rows: DataFrame) -> None:
-        """Append the rows, which are read twice."""
-        if touched := self._table.partitions_of(self._placed(rows)):
-            self._table.add(self._placed(rows))
-            crowded = [bucket for bucket in touched if self._table.count_writes(bucket) > self._max_appends]
-            self._table.rewrite(crowded, lambda stored: self._placed(self._fold(stored)))
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
-
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``wanted``. No other bucket is opened."""
-        keys = broadcast_if_small(wanted.select(self._key).distinct())
-        stored = self._table.read(self._table.partitions_of(self._placed(keys)))
-        return stored.join(keys, self._key, "left_semi").drop("bucket")
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", hash_bucket(self._key, self._buckets))
-
-
 def run_available(job: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the last run with this checkpoint, then stop."""
     job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

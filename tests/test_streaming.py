@@ -18,8 +18,9 @@ from feedbrief.schemas import LONG, schema_of
 from feedbrief.sources.tables import stream_table
 from feedbrief.streaming.articles import HeadlineBoard, KeywordWindows, refresh_reports
 from feedbrief.streaming.ingest import FeedStatus, SnapshotIntake, ingest_entries, new_story_alerts
+from feedbrief.streaming.keyed_log import KeyedLog
 from feedbrief.streaming.logs import QuotaEpisodes, TranslationMatches, TranslationMemory
-from feedbrief.streaming.runner import KeyedLog, run_available
+from feedbrief.streaming.runner import run_available
 from tests import brute_force as plain
 from tests.odd_rows import KOREAN
 from tests.support import assert_same_rows, at, column, frame, run_sql, table_rows, write_rows
