@@ -1,5 +1,6 @@
 """Publishing insight files and briefings, and translating what they need."""
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -9,19 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from feedbrief.functions.keywords import Lexicon
-from feedbrief.functions.language import Detector
+from feedbrief.functions.language import Detector, StopWords
+from feedbrief.functions.outcomes import BRIEFING_END
 from feedbrief.operators.frames import empty_frame, union_all
 from feedbrief.operators.joins import lookup
 from feedbrief.operators.ranking import keep_first
 from feedbrief.plans.analysis import briefing_articles, labelled_articles, with_english_body
 from feedbrief.plans.briefings import BriefingWriter, outline_writer, trend_briefings
 from feedbrief.plans.desk_files import folders_without_report, report_records
+from feedbrief.plans.discovery import discover_trends
 from feedbrief.plans.insights import Summarizer, article_insights, extractive_summarizer, insight_counts
 from feedbrief.plans.model_log import logged_briefings, logged_insights
 from feedbrief.plans.translation import Translator, translation_backlog
 from feedbrief.schemas import FLAG, LONG, TEXT, TRANSLATIONS, schema_of
 from feedbrief.settings import INSIGHT_LIMIT, MIN_CORPUS_CHARS, MIN_SUMMARY_CHARS
-from feedbrief.sinks.files import relative_path, write_csv_files, write_text_files
+from feedbrief.sinks.files import relative_path, write_csv_files, write_long_files, write_text_files
 from feedbrief.sinks.table import PartitionedTable, write_table
 from feedbrief.sources.article_csv import BRIEFING_FILE, INSIGHT_FILE, latest_reports, named_after, read_files
 from feedbrief.sources.folders import STATUS_FOLDER
@@ -34,6 +37,7 @@ INSIGHT_COUNTS = f"{STATUS_FOLDER}/insight_counts"
 INSIGHT_ERRORS = f"{STATUS_FOLDER}/insight_errors"
 BRIEFING_ERRORS = f"{STATUS_FOLDER}/briefing_errors"
 BRIEFING_RUNS = f"{STATUS_FOLDER}/briefing_runs"
+TREND_COVERAGE = f"{STATUS_FOLDER}/trend_coverage"
 TRANSLATION_ATTEMPTS = f"{STATUS_FOLDER}/translations"
 
 _REPORT_FILE = ["folder", "file_name"]
@@ -119,6 +123,44 @@ def publish_briefings(
     return briefings
 
 
+def publish_discovered_trends(
+    reports: DataFrame,
+    rows: DataFrame,
+    translations: DataFrame,
+    stop_words: StopWords,
+    output_root: str,
+    path: Column,
+    min_chars: int = MIN_SUMMARY_CHARS,
+) -> DataFrame:
+    """Write a briefing on each report's own trends, without keywords; return each article's chapter and quote.
+
+    ``reports`` has just the columns that identify a report in ``rows``, from which ``path`` names its file. One
+    without chapters gets a notice. :data:`TREND_COVERAGE` says how many of each report's articles reach a chapter.
+    """
+    articles = briefing_articles(rows, stop_words.detect_language, translations, min_chars)
+    reports, trends = materialize(reports), discover_trends(articles, reports.columns, stop_words)
+    quotes = trends.quotes()
+    paragraphs = trends.paragraphs(reports, quotes).withColumn("text", F.expr(r"if(no > 0, '\n\n', '') || text"))
+    endings = reports.withColumns({"no": F.lit(sys.maxsize), "text": F.lit(BRIEFING_END)})
+    write_long_files(materialize(union_all(paragraphs, endings)), output_root, path, "no", F.col("text"))
+    write_table(trends.coverage(reports), f"{output_root}/{TREND_COVERAGE}")
+    return trends.by_article(quotes)
+
+
+def publish_folder_trends(
+    files: DataFrame,
+    output_root: str,
+    translations: DataFrame,
+    stop_words: StopWords,
+    min_chars: int = MIN_SUMMARY_CHARS,
+) -> DataFrame:
+    """:func:`publish_discovered_trends` for each folder's latest report."""
+    parsed = open_latest_reports(files, f"{output_root}/{BRIEFING_ERRORS}")
+    reports, rows = parsed.select(*_REPORT_FILE).distinct(), report_records(parsed).hint("rebalance")
+    path = relative_path("folder", named_after(F.col("file_name"), BRIEFING_FILE))
+    return publish_discovered_trends(reports, rows, translations, stop_words, output_root, path, min_chars)
+
+
 @dataclass(frozen=True)
 class BriefingDesk:
     """One briefing file per report in ``folder``, kept current as translations come in.

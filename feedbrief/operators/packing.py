@@ -20,9 +20,14 @@ SEGMENT_ROWS = 20_000
 _EXITS = ArrayType(schema_of(needs=LONG, opens=LONG, used=LONG))
 
 
+def listed_in_order(order: str, value: str) -> Column:
+    """Aggregate: the group's values as an array in the given order."""
+    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+
+
 def joined_in_order(order: str, text: str, separator: str) -> Column:
     """Aggregate: the group's texts joined in the given order."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], separator)
+    return F.array_join(listed_in_order(order, text), separator)
 
 
 def concatenate(texts: DataFrame, by: Sequence[str], separator: str, segment_rows: int = SEGMENT_ROWS) -> DataFrame:

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedbrief.functions.columns import floor_div
+from feedbrief.functions.columns import ColumnOrName, floor_div
+from feedbrief.operators.joins import lookup
 from feedbrief.operators.ranking import numbered, top_per_group
 from feedbrief.workspace import materialize_as_table
 
@@ -18,34 +19,79 @@ _BAND_DEPTH = 4
 _STRETCH_ROWS = 10_000
 
 
-def nearest_sets(sets: DataFrame, by: Sequence[str], k: int, min_similarity: float, bands: int = 24) -> DataFrame:
+def jaccard(terms: ColumnOrName, others: ColumnOrName) -> Column:
+    """The share of their terms that two lists of distinct terms, not both empty, have in common."""
+    shared = F.size(F.array_intersect(terms, others))
+    return shared / (F.size(terms) + F.size(others) - shared)
+
+
+def nearest_sets(
+    sets: DataFrame, by: Sequence[str], k: int, min_similarity: float, bands: int = 24, exact: bool = False
+) -> DataFrame:
     """Up to ``k`` rows of its group that are most similar to each row and reach ``min_similarity`` > 0.
 
     ``sets`` has the ``by`` columns, a ``no`` that is distinct within the group, and distinct ``terms``. The
     result has ``by``, ``no``, ``other_no``, the exact ``similarity`` and ``rank`` from 1; ties go to the lower
     ``other_no``. A neighbour can be missed, the less likely the closer it is and the more ``bands`` there
     are, but the result does not depend on how the rows are partitioned.
+
+    An ``exact`` search misses none. It verifies all pairs that share one of their rarest terms, which in a group
+    of much the same sets is most pairs.
     """
-    hashed = sets.select(*by, "no", F.transform("terms", lambda term: F.xxhash64(term)).alias("terms"))
-    sets = materialize_as_table(hashed, "term-sets").where(F.size("terms") > 0)
-    others = sets.select(*by, F.col("no").alias("other_no"), F.col("terms").alias("other_terms"))
-    pairs = _neighbours_in_bands(sets, by, k, bands).join(sets, [*by, "no"]).join(others, [*by, "other_no"])
-    shared = F.size(F.array_intersect("terms", "other_terms"))
-    similarity = (shared / (F.size("terms") + F.size("other_terms") - shared)).alias("similarity")
+    sets = _hashed(sets, by)
+    pairs = _sharing_rare_terms(sets, by, min_similarity) if exact else _neighbours_in_bands(sets, by, k, bands)
     both_ways = F.array(F.struct("no", "other_no"), F.expr("named_struct('no', other_no, 'other_no', no)"))
-    matches = pairs.select(*by, "no", "other_no", similarity).where(F.col("similarity") >= min_similarity)
-    matches = matches.select(*by, F.inline(both_ways), "similarity")
+    matches = _verified(pairs, sets, by, min_similarity).select(*by, F.inline(both_ways), "similarity")
     return top_per_group(matches, [*by, "no"], [F.desc("similarity"), "other_no"], k, "rank")
 
 
-def _neighbours_in_bands(sets: DataFrame, by: Sequence[str], reach: int, bands: int) -> DataFrame:
+def similarity_graph(
+    sets: DataFrame, by: Sequence[str], min_similarity: float, bands: int = 32, reach: int = 3
+) -> DataFrame:
+    """A sample of the pairs ``a`` < ``b`` of a group that reach ``min_similarity``, at most ``bands * reach`` a row.
+
+    The bands sort by one to three MinHash values and then at random. So a row gets close neighbours as well as a
+    fair draw from all others, and a row with few neighbours is likely to get them all.
+    """
+    sets = _hashed(sets, by)
+    pairs = _neighbours_in_bands(sets, by, reach, bands, sorted_depth=1 + F.col("band") % (_BAND_DEPTH - 1))
+    return _verified(pairs, sets, by, min_similarity).selectExpr(*by, "no AS a", "other_no AS b")
+
+
+def _hashed(sets: DataFrame, by: Sequence[str]) -> DataFrame:
+    hashed = sets.select(*by, "no", F.transform("terms", lambda term: F.xxhash64(term)).alias("terms"))
+    return materialize_as_table(hashed, "term-sets").where(F.size("terms") > 0)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, by: Sequence[str], min_similarity: float) -> DataFrame:
+    others = sets.select(*by, F.col("no").alias("other_no"), F.col("terms").alias("other_terms"))
+    both = pairs.join(sets, [*by, "no"]).join(others, [*by, "other_no"])
+    scored = both.select(*by, "no", "other_no", jaccard("terms", "other_terms").alias("similarity"))
+    return scored.where(F.col("similarity") >= min_similarity)
+
+
+def _sharing_rare_terms(sets: DataFrame, by: Sequence[str], min_similarity: float) -> DataFrame:
+    """The distinct pairs ``no`` < ``other_no`` that the prefix filter lets through, which all similar ones are."""
+    uses = sets.select(*by, "no", F.size("terms").alias("size"), F.explode("terms").alias("term"))
+    counted = lookup(uses, uses.groupBy(*by, "term").count(), [*by, "term"], "inner")
+    commoner = F.row_number().over(Window.partitionBy(*by, "no").orderBy(F.desc("count"), "term"))
+    ranked = counted.withColumn("place", commoner).where(F.col("place") >= F.floor(min_similarity * F.col("size")))
+    prefixes = materialize_as_table(ranked.select(*by, "term", "no"), "term-prefixes")
+    pairs = prefixes.join(prefixes.withColumnRenamed("no", "other_no"), [*by, "term"])
+    return pairs.where("no < other_no").drop("term").distinct()
+
+
+def _neighbours_in_bands(
+    sets: DataFrame, by: Sequence[str], reach: int, bands: int, sorted_depth: Column | int = _BAND_DEPTH
+) -> DataFrame:
     """The distinct pairs ``no`` < ``other_no`` that some band puts in one bucket, at most ``reach`` rows apart."""
 
-    def smallest_hash(depth: int) -> Column:
-        return F.array_min(F.transform("terms", lambda term: F.hash(term, "band", F.lit(depth))))
+    def sort_key(depth: int) -> Column:
+        smallest_hash = F.array_min(F.transform("terms", lambda term: F.hash(term, "band", F.lit(depth))))
+        return F.when(F.lit(depth) < sorted_depth, smallest_hash).otherwise(F.hash("no", "band"))
 
     banded = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    hashes = {f"h{depth}": smallest_hash(depth) for depth in range(_BAND_DEPTH)}
+    hashes = {f"h{depth}": sort_key(depth) for depth in range(_BAND_DEPTH)}
     placed = numbered(banded.withColumns(hashes).drop("terms"), by, ["band", *hashes, "no"], "place")
     # The order is cut into stretches that overlap by the reach, so no bucket is one task's work.
     stretches = F.array_distinct(F.array(*(floor_div(F.col("place") + ahead, _STRETCH_ROWS) for ahead in (0, reach))))

@@ -98,17 +98,25 @@ def briefing_coverage(
     return counts.join(insights, list(by), "left").fillna(0, ["n_insights"])
 
 
-def content_terms(stop_words: StopWords) -> Column:
-    """The distinct words of ``body_en``, without common English ones."""
-    return stop_words.removed_from(F.array_distinct(words("body_en")), "en")
+def content_terms(stop_words: StopWords, text: str = "body_en") -> Column:
+    """The distinct words of an English text, without common ones."""
+    return stop_words.removed_from(F.array_distinct(words(text)), "en")
 
 
 def related_cases(
-    articles: DataFrame, by: Sequence[str], stop_words: StopWords, count: int = 3, min_similarity: float = 0.3
+    articles: DataFrame,
+    by: Sequence[str],
+    stop_words: StopWords,
+    count: int = 3,
+    min_similarity: float = 0.3,
+    exact: bool = False,
 ) -> DataFrame:
-    """For each briefing article, those of its report whose English bodies share the most terms."""
+    """For each briefing article, those of its report whose English bodies share the most terms.
+
+    Unless the search is ``exact``, a few are missed, but the work per article is the same in a report of any size.
+    """
     sets = articles.select(*by, F.col("article_no").alias("no"), content_terms(stop_words).alias("terms"))
-    return nearest_sets(sets, by, count, min_similarity).select(
+    return nearest_sets(sets, by, count, min_similarity, exact=exact).select(
         *by,
         F.col("no").alias("article_no"),
         F.col("rank").alias("related_rank"),

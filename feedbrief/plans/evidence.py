@@ -1,39 +1,14 @@
-"""Insights and briefings made of quoted sentences, for desks without a language model.
+"""Insights made of quoted sentences, for desks that have neither a language model nor a log of its replies."""
 
-Nothing here is generated text: every statement is a count or a sentence from an article. All sentences
-of all articles compete for the quotes.
-"""
-
-import itertools
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedbrief.functions.columns import digest, floor_div, let
-from feedbrief.functions.keywords import Lexicon
-from feedbrief.functions.text import normalize_whitespace, search_text, sentences, words
-from feedbrief.operators.frames import union_all, with_computed
+from feedbrief.functions.columns import digest
+from feedbrief.functions.text import normalize_whitespace, sentences, words
 from feedbrief.operators.joins import lookup
 from feedbrief.operators.packing import joined_in_order
 from feedbrief.settings import INSIGHT_MAX_LENGTH, INSIGHT_MIN_LENGTH
-from feedbrief.workspace import materialize, materialize_as_table
-
-# The sides of a trend: the Korean heading of each, and the word beginnings that mark a sentence about it.
-ASPECTS = {
-    "impact": ("영향", "affect disrupt halt outage damage loss lost stole stolen expos leak cost customer victim"),
-    "risk": ("위험", "risk threat warn vulnerab flaw exploit danger critical spread could"),
-    "gap": ("대응 공백", "unpatched unless still yet without lack fail refus delay unknown unclear outdated"),
-    "progress": ("긍정적 측면", "patch fix restor recover block arrest protect improv strengthen isolat"),
-    "outlook": ("전망", "expect will plan next future likely forecast upcoming later until"),
-}
-
-_INTRODUCTION = (
-    "이 브리핑은 보도 %s건 전체에서 주제별 건수와 근거 문장을 뽑아 정리한 것이다."
-    " 언어 모델이 쓴 글이 아니며, 인용문은 영어 본문 그대로이다."
-)
-_CHAPTER_OPENING = "%s. %s\n이번 보고 기간에 이 주제를 다룬 보도는 %s건이다.\n- 최신 사례: %s"
+from feedbrief.workspace import materialize
 
 
 def salient_summarizer(articles: DataFrame) -> DataFrame:
@@ -64,69 +39,3 @@ def salient_summarizer(articles: DataFrame) -> DataFrame:
     chosen = ranked.where(F.col("words_before") < INSIGHT_MIN_LENGTH).withColumn("sentence", fitted)
     insights = chosen.groupBy("_article").agg(joined_in_order("no", "sentence", " ").alias("response"))
     return lookup(keyed, insights, ["_article"]).withColumn("error", F.lit(None).cast("string")).drop("_article")
-
-
-@dataclass(frozen=True)
-class EvidenceWriter:
-    """A briefing writer that gives every keyword a chapter: its count, newest case and a quote per aspect.
-
-    With ``chunk_articles``, each run of that many article numbers is first condensed into notes, and
-    ``fan_in`` sets of notes at a time are merged in stored rounds. Notes hold every keyword and merge
-    without loss, so the briefing is the same for any chunking. The writer also adds ``n_levels``.
-    """
-
-    lexicon: Lexicon
-    chunk_articles: int | None = None
-    fan_in: int = 8
-
-    def __call__(self, reports: DataFrame, articles: DataFrame, by: Sequence[str]) -> DataFrame:
-        notes, finished = self._notes(articles, by), []
-        merges = [F.sum("n_articles").alias("n_articles"), *(F.min(name).alias(name) for name in ("case", *ASPECTS))]
-        for level in itertools.count(1):
-            notes = materialize_as_table(notes.groupBy(*by, "chunk", "keyword").agg(*merges), "briefing-notes")
-            split = notes.groupBy(*by).agg((F.min("chunk") < F.max("chunk")).alias("split")).where("split")
-            finished.append(lookup(notes, split, by, "left_anti").withColumn("n_levels", F.lit(level).cast("long")))
-            if split.isEmpty():
-                break
-            notes = lookup(notes, split, by, "left_semi").withColumn("chunk", floor_div(F.col("chunk"), self.fan_in))
-
-        chapter = F.struct((-F.col("n_articles")).alias("order"), "keyword", "n_articles", "case", *ASPECTS)
-        texts = F.transform(F.sort_array(F.collect_list(chapter)), _chapter_text)
-        chapters = union_all(*finished).groupBy(*by, "n_levels").agg(texts.alias("_chapters"))
-        response = F.concat_ws("\n\n", F.format_string(_INTRODUCTION, "n_articles"), "_chapters")
-        written = reports.join(chapters, list(by), "left").fillna(1, ["n_levels"])
-        return written.withColumns({"response": response, "error": F.lit(None).cast("string")}).drop("_chapters")
-
-    def _notes(self, articles: DataFrame, by: Sequence[str]) -> DataFrame:
-        """One note per article and keyword. In each field, the least value is the one to keep."""
-        chunk = floor_div(F.abs("article_no"), self.chunk_articles) if self.chunk_articles else F.lit(0)
-        tagged = with_computed(articles, "hits", self.lexicon.hits(search_text("title", "body_en")))
-        split = with_computed(tagged.where("size(hits) > 0"), "sentences", sentences(normalize_whitespace("body_en")))
-        quoted = split.select(
-            *by,
-            "hits",
-            chunk.alias("chunk"),
-            F.lit(1).alias("n_articles"),
-            F.struct("article_no", normalize_whitespace("title").alias("title")).alias("case"),
-            *(_best_quote(cues.split()).alias(aspect) for aspect, (_, cues) in ASPECTS.items()),
-        )
-        return quoted.withColumn("keyword", F.explode("hits"))
-
-
-def _best_quote(cues: Sequence[str]) -> Column:
-    """The row's sentence with the most cues, or null. Between articles, ties go to the newest."""
-    pattern = F.lit(rf"(?i)\b(?:{'|'.join(cues)})")
-
-    def standing(sentence: Column) -> Column:
-        def with_cues(count: Column) -> Column:
-            return F.when(count > 0, F.struct((-count).alias("order"), "article_no", sentence.alias("sentence")))
-
-        return let(F.regexp_count(sentence, pattern), with_cues)
-
-    return F.array_min(F.transform("sentences", standing))
-
-
-def _chapter_text(chapter: Column, place: Column) -> Column:
-    facts = place + 1, chapter["keyword"], chapter["n_articles"], chapter["case"]["title"]
-    quotes = [F.concat(F.lit(f"- {heading}: "), chapter[name]["sentence"]) for name, (heading, _) in ASPECTS.items()]
-    return F.concat_ws("\n", F.format_string(_CHAPTER_OPENING, *facts), *quotes)

@@ -5,14 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedbrief.functions.keywords import Lexicon
 from feedbrief.jobs import analyse
 from feedbrief.jobs.end_to_end import WeeklyRun
 from feedbrief.models.inference import Model
 from feedbrief.plans import analysis, briefings, entities, model_log
-from feedbrief.plans.evidence import EvidenceWriter
+from feedbrief.plans.discovery import TrendWriter
 from feedbrief.queries import sql_parts as sql
 from feedbrief.queries.dataset import BY_REPORT, Dataset
 from feedbrief.settings import CHUNK_CHARS, HOSTED_MODEL_CHARS
+from feedbrief.sources.article_csv import BRIEFING_FILE
 from feedbrief.workspace import scratch_path
 
 # The date of the report that is built from the landed snapshots.
@@ -48,10 +50,17 @@ def trend_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def briefing_trend_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each briefing article's chapter, heading and quote, in briefings on the trends that the articles show."""
+    data, path = Dataset(spark, data_dir), F.format_string(BRIEFING_FILE, "report_id")
+    inputs = data.reports(), data.spread("report_rows"), data["translations"], data.stop_words()
+    return analyse.publish_discovered_trends(*inputs, scratch_path(spark, "briefings"), path)
+
+
 def trend_briefing_generated(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
     """Each report's Korean briefing from a hosted model, in one call wherever the corpus fits.
 
-    Without a model, the chapters are made of counts and quoted sentences, and ``model`` is null.
+    Without a model, the chapters are discovered trends told in quoted sentences, and ``model`` is null.
     """
     return _model_briefings(Dataset(spark, data_dir), model, HOSTED_MODEL_CHARS, None)
 
@@ -59,15 +68,15 @@ def trend_briefing_generated(spark: SparkSession, data_dir: str, model: Model |
 def briefing_reduce_rounds(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
     """Each report's briefing from a model with a short input: chunks are condensed level by level.
 
-    Without a model, the chapters are made of counts and quoted sentences, and ``model`` is null.
+    Without a model, the chapters are discovered trends told in quoted sentences, and ``model`` is null.
     """
     return _model_briefings(Dataset(spark, data_dir), model, CHUNK_CHARS, CHUNK_ARTICLES)
 
 
 def _model_briefings(data: Dataset, model: Model | None, max_chars: int, chunk_articles: int | None) -> DataFrame:
-    lexicon, log_path = data.lexicon(), scratch_path(data.spark, "briefing-replies")
-    writer = briefings.ModelWriter(model, log_path, max_chars) if model else EvidenceWriter(lexicon, chunk_articles)
-    written = briefings.trend_briefings(data.reports(), data.briefing_articles(), BY_REPORT, lexicon, writer)
+    stop_words, log_path = data.stop_words(), scratch_path(data.spark, "briefing-replies")
+    writer = briefings.ModelWriter(model, log_path, max_chars) if model else TrendWriter(stop_words, chunk_articles)
+    written = briefings.trend_briefings(data.reports(), data.briefing_articles(), BY_REPORT, Lexicon([]), writer)
     name = F.lit(model and model.name).cast("string").alias("model")
     return written.select(*BY_REPORT, "n_articles", "corpus_chars", "status", "text", "n_levels", name).fillna(0)
 

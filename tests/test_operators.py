@@ -160,6 +160,7 @@ def test_nearest_sets_are_nearly_the_best_however_the_order_is_cut(spark, chance
     for row in found:
         own, other = groups[row["g"]][row["no"]], groups[row["g"]][row["other_no"]]
         assert row["no"] != row["other_no"] and row["similarity"] == len(own & other) / len(own | other) >= 0.3
+    assert_same_rows(nearest_sets(table, ["g"], 3, 0.3, exact=True), expected)
     assert sum(row["similarity"] for row in found) >= 0.97 * sum(row["similarity"] for row in expected)
     monkeypatch.setattr("feedbrief.operators.similarity._STRETCH_ROWS", 7)
     assert_same_rows(nearest_sets(table.repartition(5), ["g"], 3, 0.3), found)
