@@ -18,6 +18,20 @@ def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def tally(values: ColumnOrName) -> Column:
+    """An array's distinct elements in order, each as ``value`` with its ``count``. It has no nulls."""
+
+    def runs(ordered: Column) -> Column:
+        def counted(ends: Column) -> Column:
+            lengths = F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
+            return F.zip_with(ends, lengths, lambda end, n: F.struct(ordered[end].alias("value"), n.alias("count")))
+
+        ends = F.transform(ordered, lambda value, place: F.when(~value.eqNullSafe(F.get(ordered, place + 1)), place))
+        return let(F.array_compact(ends), counted)
+
+    return let(F.sort_array(values), runs)
+
+
 def constant(value: object, data_type: str) -> Column:
     """A list or dict as one literal, without building an expression per element."""
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedbrief.functions.columns import ColumnOrName, let
+from feedbrief.functions.columns import ColumnOrName, let, tally
 from feedbrief.functions.text import normalize_whitespace, sentences, words
 from feedbrief.settings import INSIGHT_MAX_LENGTH
 
@@ -20,42 +20,53 @@ def key_sentences(text: ColumnOrName, count: int = 2, max_words: int = INSIGHT_M
         best = F.sort_array(F.slice(F.sort_array(standings), 1, count)["place"])
         return F.when(F.size(parts) <= count, parts).otherwise(F.transform(best, lambda place: parts[place]))
 
-    chosen = normalize_whitespace(F.array_join(let(sentences(text), choose), " "))
-    return F.substring_index(chosen, " ", max_words)
+    return as_insight(let(sentences(text), choose), max_words)
+
+
+def as_insight(chosen: Column, max_words: int = INSIGHT_MAX_LENGTH) -> Column:
+    """An array of sentences as one line of at most ``max_words`` space-separated pieces."""
+    return F.substring_index(normalize_whitespace(F.array_join(chosen, " ")), " ", max_words)
+
+
+def word_overlap(text: ColumnOrName, reference: ColumnOrName) -> Column:
+    """ROUGE-1 F (Lin, 2004): twice the shared word occurrences over all of both; null without a reference."""
+
+    def occurrences(side: ColumnOrName) -> Column:
+        def told_apart(run: Column) -> Column:
+            return F.transform(F.sequence(F.lit(1), run["count"]), lambda nth: F.concat_ws(" ", run["value"], nth))
+
+        return F.flatten(F.transform(tally(words(side)), told_apart))
+
+    def share(both: Column) -> Column:
+        return 2 * F.size(F.array_intersect(both[0], both[1])) / F.greatest(F.size(F.flatten(both)), F.lit(1))
+
+    return F.when(F.isnotnull(reference), let(F.array(occurrences(text), occurrences(reference)), share))
 
 
 def _standings(sentence_words: Column) -> Column:
     """``(minus_score, place)`` for each sentence, so that the best one sorts first."""
 
-    def scored(tally: Column) -> Column:
+    def scored(table: Column) -> Column:
         def standing(terms: Column, place: Column) -> Column:
-            minus_score = F.aggregate(terms, F.lit(0).cast("long"), lambda total, term: total - _count_in(tally, term))
+            minus_score = F.aggregate(terms, F.lit(0).cast("long"), lambda total, term: total - _count_in(table, term))
             return F.struct(minus_score.alias("minus_score"), place.alias("place"))
 
         return F.transform(sentence_words, standing)
 
-    return let(let(F.sort_array(F.flatten(sentence_words)), _tally), scored)
-
-
-def _tally(ordered: Column) -> Column:
-    """A sorted array's distinct ``words``, their ``counts``, and the ``steps`` of a binary search in them."""
+    return let(let(tally(F.flatten(sentence_words)), _search_table), scored)
 
-    def run_lengths(ends: Column) -> Column:
-        return F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(0)))
 
-    ends = F.transform(ordered, lambda word, place: F.when(~word.eqNullSafe(F.get(ordered, place + 1)), place + 1))
-    exponents = F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0))
-    return F.struct(
-        F.array_distinct(ordered).alias("words"),
-        let(F.array_compact(ends), run_lengths).alias("counts"),
-        F.transform(exponents, lambda exponent: F.pow(2, exponent).cast("int")).alias("steps"),
-    )
+def _search_table(counted: Column) -> Column:
+    """A tally's ``words``, their ``counts``, and the ``steps`` of a binary search in them."""
+    exponents = F.sequence(F.log2(F.size(counted) + 1).cast("int"), F.lit(0))
+    steps = F.transform(exponents, lambda exponent: F.pow(2, exponent).cast("int"))
+    return F.struct(counted["value"].alias("words"), counted["count"].alias("counts"), steps.alias("steps"))
 
 
-def _count_in(tally: Column, word: Column) -> Column:
+def _count_in(table: Column, word: Column) -> Column:
     """The word's count. Spark searches a map from its start, which is quadratic for very long texts."""
 
     def advance(place: Column, step: Column) -> Column:
-        return F.when(F.get(tally["words"], place + step) <= word, place + step).otherwise(place)
+        return F.when(F.get(table["words"], place + step) <= word, place + step).otherwise(place)
 
-    return F.get(tally["counts"], F.aggregate(tally["steps"], F.lit(0), advance))
+    return F.get(table["counts"], F.aggregate(table["steps"], F.lit(0), advance))

@@ -54,6 +54,15 @@ def words(*texts: ColumnOrName) -> Column:
     return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
+def search_tokens(text: ColumnOrName) -> Column:
+    """Hangul as overlapping pairs of syllables, or a lone one, and all other letters and digits as runs.
+
+    Korean attaches particles to its words and spaces its compounds freely, so whole words would rarely match.
+    """
+    hangul = F.regexp_extract_all(text, F.lit("(?=([가-힣]{2}|(?<![가-힣])[가-힣]))"))
+    return F.concat(hangul, F.regexp_extract_all(text, F.lit(r"[\p{javaLetterOrDigit}&&[^가-힣]]+"), 0))
+
+
 def sentences(text: ColumnOrName) -> Column:
     """The text, split at each run of white space that follows '.', '!' or '?'."""
     return F.split(text, r"(?<=[.!?])" + WHITE_SPACE_RUN)

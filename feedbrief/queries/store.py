@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedbrief.functions.keywords import Lexicon
 from feedbrief.jobs import collect, maintain
+from feedbrief.jobs.search import ArchiveIndex
 from feedbrief.operators.frames import empty_frame
 from feedbrief.plans import entities, store
 from feedbrief.queries import sql_parts as sql
@@ -151,3 +152,53 @@ SELECT entity_id, name, n_stories, first_at, last_at,
        count(*) FILTER (t.kind = 'organization') AS n_organizations, count(*) FILTER (t.kind = 'product') AS n_products,
        coalesce(list(other_name ORDER BY n DESC, other_id) FILTER (t.kind = 'product'), [])[:3] AS top_products
 FROM activity JOIN entities USING (entity_id) JOIN together t USING (entity_id) GROUP BY ALL"""
+
+
+def store_repeat_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the article store after each day's repeats have been taken out, file by file."""
+    path = scratch_path(spark, "store")
+    maintain.load_store(Dataset(spark, data_dir)["articles"], path)
+    maintain.drop_stored_repeats(spark, path)
+    repaired = store.without_null_text(collect.daily_store(spark, path).read())
+    return repaired.select("article_id", "collection_date", "title", "link", "summary", "source")
+
+
+REPAIRED_STORE_SQL = f"""
+WITH {sql.STORED}
+SELECT article_id, collection_date, title, link, summary, source
+FROM ({sql.first_of("stored", "collection_date, title, link")})"""
+
+
+def archive_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best stories of the whole archive for each English and Korean name of a subject."""
+    data = Dataset(spark, data_dir)
+    names = F.explode(F.array_append(F.coalesce("aliases", F.array()), F.col("name"))).alias("name")
+    searches = data["entities"].where("kind = 'subject'").select(names).select(F.lower("name").alias("search_text"))
+    return ArchiveIndex(spark, scratch_path(spark, "archive-index")).build(data["articles"]).search(searches)
+
+
+def _search_tokens_sql(text: str) -> str:
+    runs = f"regexp_extract_all({text}, '[가-힣]+')"
+    pairs = f"flatten([[substr(run, i, 2) FOR i IN range(1, greatest(2, length(run)))] FOR run IN {runs}])"
+    return f"""list_concat({pairs}, {sql.words(f"regexp_replace({text}, '[가-힣]', ' ', 'g')")})"""
+
+
+ARCHIVE_HITS_SQL = f"""
+WITH {sql.STORED}, tokenized AS (
+    SELECT article_id, {_search_tokens_sql("title || ' ' || summary")} AS tokens, len(tokens) AS size FROM stories
+), postings AS (
+    SELECT article_id, size, token, count(*) AS f, count(*) OVER (PARTITION BY token) AS n
+    FROM (SELECT article_id, size, unnest(tokens) AS token FROM tokenized) GROUP BY article_id, size, token
+), searches AS (
+    SELECT DISTINCT search_text, unnest({_search_tokens_sql("search_text")}) AS token
+    FROM (SELECT lower(unnest(list_append(aliases, name))) AS search_text FROM entities WHERE kind = 'subject')
+), scored AS (
+    SELECT search_text, article_id,
+           sum(ln(1 + (n_stories - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * size / mean_size)) AS score
+    FROM searches JOIN postings USING (token), (SELECT count(*) AS n_stories, avg(size) AS mean_size FROM tokenized)
+    GROUP BY ALL
+)
+SELECT search_text,
+       row_number() OVER (PARTITION BY search_text ORDER BY round(score, 6) DESC, article_id DESC) AS hit_no,
+       article_id, title, link, score
+FROM scored JOIN stories USING (article_id) QUALIFY hit_no <= 10"""

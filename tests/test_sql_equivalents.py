@@ -27,6 +27,8 @@ STATEMENTS = {
     collection.lookback_sensitivity: collection.LOOKBACK_SENSITIVITY_SQL,
     collection.missed_stories: collection.MISSED_STORIES_SQL,
     store.daily_csv_export: store.EXPORTED_RECORDS_SQL,
+    store.store_repeat_repair: store.REPAIRED_STORE_SQL,
+    store.archive_search: store.ARCHIVE_HITS_SQL,
     store.store_validation: store.STORE_FAULTS_SQL,
     store.lexicon_refilter: store.REFILTERED_STORE_SQL,
     store.archive_dedup: store.STORY_ARCHIVE_SQL,
@@ -76,6 +78,8 @@ STATEMENTS = {
     streams.stream_keyword_windows: streams.KEYWORD_WINDOWS_SQL,
     streams.stream_newest_headlines: streams.NEWEST_HEADLINES_SQL,
     streams.translation_memory_upsert: streams.TRANSLATION_MEMORY_SQL,
+    streams.translation_memory_lookup: streams.LEADING_TRANSLATIONS_SQL,
+    streams.stream_filtered_ingest: collection.DAILY_ARTICLES_SQL,
     streams.stream_translation_join: streams.TRANSLATION_MATCHES_SQL,
     streams.stream_quota_episodes: streams.QUOTA_EPISODES_SQL,
 }
