@@ -11,21 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from feedbrief import schemas, settings
 from feedbrief.functions.keywords import Lexicon
 from feedbrief.functions.language import Detector, StopWords
-from feedbrief.jobs import analyse, collect, maintain, report
+from feedbrief.jobs import analyse, collect, deliver, learn, maintain, report
 from feedbrief.jobs.end_to_end import WeeklyRun
+from feedbrief.jobs.search import HITS, ArchiveIndex
+from feedbrief.learning.insight_ranker import InsightRanker
+from feedbrief.learning.translator import LearnedTranslator, logged_examples
 from feedbrief.models.adapters import TRANSLATION_INSTRUCTION, hosted_chat_model, pretrained_summarizer
 from feedbrief.operators.frames import empty_frame, union_all
+from feedbrief.plans.analysis import articles_in
 from feedbrief.plans.briefings import BriefingWriter, ModelWriter, outline_writer
 from feedbrief.plans.collection import CollectionRules
 from feedbrief.plans.desk_files import report_records
 from feedbrief.plans.insights import Summarizer, extractive_summarizer, model_summarizer
 from feedbrief.plans.translation import Translator, model_translator
-from feedbrief.plans.translation_memory import memory_translator
 from feedbrief.session import build_session
 from feedbrief.sinks.table import write_table
 from feedbrief.sources.article_csv import latest_reports, read_files
-from feedbrief.sources.feeds import scan_snapshots
 from feedbrief.sources.folders import STATUS_FOLDER, scan_folders
+from feedbrief.sources.landing import LandingArea
 from feedbrief.sources.tables import read_list, read_table, stream_table
 from feedbrief.streaming.ingest import ingest_entries
 from feedbrief.streaming.runner import run_available
@@ -54,6 +57,15 @@ _OPTIONS: dict[str, dict] = {
     "date": {"required": True, "type": date.fromisoformat, "help": "report date, yyyy-mm-dd"},
     "name": {"required": True, "type": _ready_made_query, "help": "module and query, such as feeds.feed_health"},
     "data": {"required": True, "help": "folder of input tables"},
+    "rows": {"required": True, "help": "Parquet table of report rows"},
+    "calls": {"required": True, "help": "Parquet log of model calls for those rows"},
+    "index": {"required": True, "help": "folder of the archive's search index"},
+    "texts": {"required": True, "nargs": "+", "help": "what to search for, in English or Korean"},
+    "hits": {"type": int, "default": HITS, "help": "stories to return for each search"},
+    "subscriptions": {"help": "each desk's feeds (folder, source), CSV or Parquet; one desk takes all by default"},
+    "sweep-runs": {"type": int, "default": LandingArea.sweep_runs, "help": "old runs to search for late snapshots"},
+    "translator": {"help": "folder of a translator from learn-translator"},
+    "ranker": {"help": "folder of a sentence ranker from learn-insights"},
     "export": {"help": "folder for CSV copies, each a folder of ordered parts"},
     "desk": {"help": "a desk's folder of daily CSV files, to which the new articles are added"},
     "until": {"type": date.fromisoformat, "help": "leave snapshots collected after this day for a later run"},
@@ -83,6 +95,16 @@ def _collect(spark: SparkSession, args: Args) -> dict:
     return {"days": days}
 
 
+def _deliver(spark: SparkSession, args: Args) -> dict:
+    """Add the stored articles that they are still owed to the desks' daily CSV files."""
+    route = deliver.to_one_desk
+    if args.subscriptions is not None:
+        route = deliver.to_subscribers(read_list(spark, args.subscriptions, schemas.SUBSCRIPTIONS))
+    delivery = deliver.DeskDelivery(collect.daily_store(spark, args.store), args.folders, route, args.keys, args.tz)
+    files = delivery.run().select("folder", "file_date", "outcome").distinct()
+    return dict(files.groupBy("outcome").count().collect())
+
+
 def _store_entries(spark: SparkSession, args: Args) -> dict:
     """Store the recent, relevant articles among already parsed entries."""
     entries = read_table(spark, args.entries, schemas.ENTRIES)
@@ -117,15 +139,15 @@ def _report_from_files(spark: SparkSession, args: Args) -> dict:
 
 def _insights(spark: SparkSession, args: Args) -> dict:
     """Write an insight file for each folder's latest weekly report."""
-    files, detector = scan_folders(spark, args.folders), _detector(spark, args)
-    insights = analyse.publish_insights(files, args.output, detector, _summarizer(args), args.limit, args.min_chars)
+    files, detector, summarizer = scan_folders(spark, args.folders), _detector(spark, args), _summarizer(spark, args)
+    insights = analyse.publish_insights(files, args.output, detector, summarizer, args.limit, args.min_chars)
     return _outcomes(insights, f"{args.output}/{analyse.INSIGHT_ERRORS}")
 
 
 def _translate(spark: SparkSession, args: Args) -> dict:
     """Translate the Korean summaries of each folder's latest report; the output serves as --translations."""
     translations = _translations(spark, args)
-    translator = _hosted_translator(args) or memory_translator(translations)
+    translator = _translator(spark, args) or LearnedTranslator.fit(logged_examples(translations))
     rows = report_records(read_files(latest_reports(scan_folders(spark, args.folders))))
     detector = _detector(spark, args)
     attempts = analyse.translate_backlog(
@@ -135,7 +157,7 @@ def _translate(spark: SparkSession, args: Args) -> dict:
 
 
 def _briefing(spark: SparkSession, args: Args) -> dict:
-    """Write a trend briefing for each folder's latest weekly report; --chat also translates what is new."""
+    """Write a trend briefing for each folder's latest weekly report; --chat or --translator translates what is new."""
     briefings = analyse.publish_briefings(
         scan_folders(spark, args.folders),
         args.output,
@@ -143,13 +165,45 @@ def _briefing(spark: SparkSession, args: Args) -> dict:
         _translations(spark, args),
         _lexicon(spark, args),
         _writer(args),
-        _hosted_translator(args),
+        _translator(spark, args),
         args.min_chars,
         args.min_corpus_chars,
     )
     return _outcomes(briefings, f"{args.output}/{analyse.BRIEFING_ERRORS}")
 
 
+def _trends(spark: SparkSession, args: Args) -> dict:
+    """Write a briefing on the trends found in each folder's latest weekly report, without keywords."""
+    inputs = _translations(spark, args), _stop_words(spark, args), args.min_chars
+    articles = analyse.publish_folder_trends(scan_folders(spark, args.folders), args.output, *inputs)
+    return articles.selectExpr("count(*) AS articles", "count(chapter_no) AS in_chapters").first().asDict()
+
+
+def _learn_translator(spark: SparkSession, args: Args) -> dict:
+    """Learn an offline translator from translation logs; the output serves as --translator."""
+    learn.learn_translator(_translations(spark, args), args.output)
+    return spark.read.parquet(f"{args.output}/{learn.HELD_OUT_SCORES}").first().asDict()
+
+
+def _learn_insights(spark: SparkSession, args: Args) -> dict:
+    """Learn from a summarizer's logged replies which sentences make an insight; the output serves as --ranker."""
+    articles = articles_in("en", read_table(spark, args.rows, schemas.REPORT_ROWS), _detector(spark, args))
+    learn.learn_insight_ranker(articles, read_table(spark, args.calls, schemas.MODEL_CALLS), args.output)
+    return dict(spark.read.parquet(f"{args.output}/{learn.HELD_OUT_SCORES}").select("method", "mean_overlap").collect())
+
+
+def _index(spark: SparkSession, args: Args) -> dict:
+    """Build the search index of all stored stories."""
+    return ArchiveIndex(spark, args.index).build(collect.daily_store(spark, args.store).read()).sizes()
+
+
+def _search(spark: SparkSession, args: Args) -> dict:
+    """Look up the best earlier stories for each search."""
+    searches = spark.createDataFrame([(text,) for text in args.texts], "search_text string")
+    hits = ArchiveIndex(spark, args.index).search(searches, args.hits).orderBy("search_text", "hit_no")
+    return {"hits": [hit.asDict() for hit in hits.collect()]}
+
+
 def _run(spark: SparkSession, args: Args) -> dict:
     """Run all stages for one report date, skipping those that are already finished."""
     return WeeklyRun(
@@ -160,9 +214,9 @@ def _run(spark: SparkSession, args: Args) -> dict:
         translations=_translations(spark, args),
         rules=_rules(spark, args),
         detector=_detector(spark, args),
-        summarizer=_summarizer(args),
+        summarizer=_summarizer(spark, args),
         writer=_writer(args),
-        translator=_hosted_translator(args),
+        translator=_translator(spark, args),
         report_days=args.days,
         insight_limit=args.limit,
         min_chars=args.min_chars,
@@ -193,23 +247,32 @@ def _query(spark: SparkSession, args: Args) -> dict:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], dict], str]] = {
-    "collect": (_collect, "snapshots feeds keywords store quarantine export desk until lookback-days tz keys"),
+    "collect": (
+        _collect,
+        "snapshots feeds keywords store quarantine export desk until sweep-runs lookback-days tz keys",
+    ),
+    "deliver": (_deliver, "store folders subscriptions tz keys"),
     "store-entries": (_store_entries, "entries keywords store lookback-days tz keys"),
     "merge-files": (_merge_files, "entries keywords output lookback-days tz keys"),
     "ingest": (_ingest, "entries keywords store checkpoint lookback-days tz keys"),
     "report": (_report, "store reports date days export tz keys"),
     "report-from-files": (_report_from_files, "folders output date days keys"),
-    "insights": (_insights, "folders output limit min-chars stop-words summarizer"),
-    "translate": (_translate, "folders output translations min-chars stop-words chat key-variable"),
+    "insights": (_insights, "folders output limit min-chars stop-words summarizer ranker"),
+    "translate": (_translate, "folders output translations min-chars stop-words translator chat key-variable"),
     "briefing": (
         _briefing,
-        "folders output keywords translations min-chars min-corpus-chars stop-words chat key-variable",
+        "folders output keywords translations min-chars min-corpus-chars stop-words translator chat key-variable",
     ),
+    "trends": (_trends, "folders output translations min-chars stop-words"),
     "run": (
         _run,
-        "snapshots feeds keywords output date translations stop-words summarizer chat key-variable"
-        " until lookback-days days limit min-chars min-corpus-chars tz keys",
+        "snapshots feeds keywords output date translations stop-words summarizer ranker translator chat key-variable"
+        " until sweep-runs lookback-days days limit min-chars min-corpus-chars tz keys",
     ),
+    "learn-translator": (_learn_translator, "translations output"),
+    "learn-insights": (_learn_insights, "rows calls output stop-words"),
+    "index": (_index, "store index"),
+    "search": (_search, "index texts hits"),
     "import-files": (_import_files, "folders output quarantine tz"),
     "validate": (_validate, "store output lookback-days tz"),
     "refilter": (_refilter, "store keywords"),
@@ -231,10 +294,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     print(json.dumps(args.action(spark, args), default=str))
 
 
-def _snapshots(spark: SparkSession, args: Args) -> DataFrame:
+def _snapshots(spark: SparkSession, args: Args) -> DataFrame | LandingArea:
     if args.snapshots.rstrip("/").endswith(".parquet"):
         return read_table(spark, args.snapshots, schemas.SNAPSHOTS)
-    return scan_snapshots(spark, args.snapshots)
+    return LandingArea(args.snapshots, sweep_runs=args.sweep_runs)
 
 
 def _lexicon(spark: SparkSession, args: Args) -> Lexicon:
@@ -245,10 +308,14 @@ def _rules(spark: SparkSession, args: Args) -> CollectionRules:
     return CollectionRules(_lexicon(spark, args), args.lookback_days, args.tz, args.keys)
 
 
-def _detector(spark: SparkSession, args: Args) -> Detector:
+def _stop_words(spark: SparkSession, args: Args) -> StopWords:
     if args.stop_words is None:
-        return StopWords.built_in().detect_language
-    return StopWords.from_table(read_list(spark, args.stop_words, schemas.STOP_WORDS)).detect_language
+        return StopWords.built_in()
+    return StopWords.from_table(read_list(spark, args.stop_words, schemas.STOP_WORDS))
+
+
+def _detector(spark: SparkSession, args: Args) -> Detector:
+    return _stop_words(spark, args).detect_language
 
 
 def _translations(spark: SparkSession, args: Args) -> DataFrame:
@@ -256,7 +323,9 @@ def _translations(spark: SparkSession, args: Args) -> DataFrame:
     return union_all(empty_frame(spark, schemas.TRANSLATIONS), *logs)
 
 
-def _summarizer(args: Args) -> Summarizer:
+def _summarizer(spark: SparkSession, args: Args) -> Summarizer:
+    if args.ranker is not None:
+        return InsightRanker.load(spark, args.ranker)
     if args.summarizer is None:
         return extractive_summarizer
     return model_summarizer(pretrained_summarizer(args.summarizer), _reply_log(args))
@@ -269,7 +338,9 @@ def _writer(args: Args) -> BriefingWriter:
     return ModelWriter(model, _reply_log(args), settings.HOSTED_MODEL_CHARS)
 
 
-def _hosted_translator(args: Args) -> Translator | None:
+def _translator(spark: SparkSession, args: Args) -> Translator | None:
+    if args.translator is not None:
+        return LearnedTranslator.load(spark, args.translator)
     if args.chat is None:
         return None
     return model_translator(hosted_chat_model(*args.chat, args.key_variable, TRANSLATION_INSTRUCTION), _reply_log(args))

@@ -1,4 +1,4 @@
-"""Training and saving classifiers, word lists and topics."""
+"""Training and saving classifiers, word lists, topics, translators and insight rankers."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedbrief.functions.language import StopWords
-from feedbrief.learning import labels, topics
+from feedbrief.learning import insight_ranker, labels, topics, translator
 from feedbrief.learning.classifier import TextClassifier
+from feedbrief.learning.insight_ranker import InsightRanker
+from feedbrief.learning.translator import LearnedTranslator
+from feedbrief.operators.ranking import numbered
 from feedbrief.schemas import STOP_WORDS
 from feedbrief.sinks.table import write_table
 from feedbrief.workspace import materialize
 
+# Below the folder of a model that was learned from a log: how well it did on the examples that were held out.
+HELD_OUT_SCORES = "held_out_scores"
+
 
 def train_classifier(
     labelled: DataFrame, target: labels.Target, model_path: str, quality_path: str
@@ -44,3 +50,31 @@ def discover_topics(
     write_table(topics.typical_words(assigned), words_path)
     write_table(assigned.groupBy(*by, "topic_no").agg(F.count("*").alias("n_articles")), counts_path)
     return assigned.drop("terms")
+
+
+def learn_translator(translations: DataFrame, path: str) -> tuple[LearnedTranslator, DataFrame]:
+    """Learn a translator from all but the newest fifth of a log, and save it with its :data:`HELD_OUT_SCORES`.
+
+    Returns it and the held-out texts, each with the logged ``text_en`` and the translator's ``response``.
+    """
+    examples = _newest_fifth_held_out(translator.logged_examples(translations), translator.EXAMPLE_ORDER)
+    model = LearnedTranslator.fit(examples.where("NOT held_out")).save(path)
+    tried = write_table(model(examples.where("held_out").select("text", "text_en")), f"{path}/held_out_texts")
+    write_table(translator.translation_scores(tried), f"{path}/{HELD_OUT_SCORES}")
+    return model, tried
+
+
+def learn_insight_ranker(articles: DataFrame, calls: DataFrame, path: str) -> tuple[InsightRanker, DataFrame]:
+    """Learn a ranker from all but the newest fifth of the logged replies, and save it with its :data:`HELD_OUT_SCORES`.
+
+    Returns it and all examples, as ``summary``, ``reply`` and ``held_out``.
+    """
+    examples = _newest_fifth_held_out(insight_ranker.logged_examples(articles, calls), insight_ranker.EXAMPLE_ORDER)
+    model = InsightRanker.fit(examples.where("NOT held_out")).save(path)
+    write_table(insight_ranker.insight_scores(model(examples.where("held_out"))), f"{path}/{HELD_OUT_SCORES}")
+    return model, examples.select("summary", "reply", "held_out")
+
+
+def _newest_fifth_held_out(examples: DataFrame, oldest_first: Sequence[str]) -> DataFrame:
+    aged = numbered(examples, [], [F.desc(name) for name in oldest_first], "_age")
+    return aged.withColumn("held_out", F.col("_age") <= aged.count() // 5).drop("_age")

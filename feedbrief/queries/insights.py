@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedbrief.functions.extractive import key_sentences
+from feedbrief.functions.extractive import key_sentences, word_overlap
 from feedbrief.functions.text import sentences
 from feedbrief.jobs import analyse
+from feedbrief.jobs.learn import learn_insight_ranker
 from feedbrief.models.inference import Model
+from feedbrief.operators.joins import lookup
 from feedbrief.plans import insights, model_log
 from feedbrief.plans.analysis import articles_in
 from feedbrief.plans.evidence import salient_summarizer
 from feedbrief.queries import sql_parts as sql
 from feedbrief.queries.dataset import BY_REPORT, Dataset
 from feedbrief.sinks.table import write_table
-from feedbrief.workspace import scratch_path
+from feedbrief.workspace import materialize, scratch_path
 
 
 def article_insights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,21 @@ def article_insights_generated(spark: SparkSession, data_dir: str, model: Model
     return generated.withColumn("model", F.lit(model and model.name).cast("string"))
 
 
+def insight_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every English article's insight by a ranker learned from the logged replies, and its overlap with its reply."""
+    data = Dataset(spark, data_dir)
+    articles = articles_in("en", data.spread("report_rows"), data.detector())
+    articles = materialize(articles.select("report_id", "article_no", "summary"))
+    ranker, examples = learn_insight_ranker(articles, data["model_calls"], scratch_path(spark, "insight-ranker"))
+    return lookup(ranker(articles), examples, ["summary"]).select(
+        "report_id",
+        "article_no",
+        F.coalesce("held_out", F.lit(False)).alias("held_out"),
+        F.col("response").alias("ai_insight"),
+        word_overlap("response", "reply").alias("overlap"),
+    )
+
+
 def insight_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of summarizer requests for the English articles among each report's first six."""
     data = Dataset(spark, data_dir)

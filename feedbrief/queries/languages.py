@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from feedbrief.functions.language import Detector
 from feedbrief.jobs.analyse import translate_backlog
+from feedbrief.jobs.learn import learn_translator
+from feedbrief.learning.translator import LearnedTranslator, logged_examples
 from feedbrief.plans import translation
-from feedbrief.plans.translation_memory import memory_translator
 from feedbrief.queries import sql_parts as sql
 from feedbrief.queries.dataset import BY_REPORT, Dataset
 from feedbrief.workspace import scratch_path
@@ -68,7 +69,7 @@ def translate_generated(
 ) -> DataFrame:
     """One new attempt, successful or failed, for each text of the backlog.
 
-    Without a translation service, texts are put together from the examples in the translation log.
+    Without a translation service, a translator is learned from the whole translation log.
     """
     data = Dataset(spark, data_dir)
     attempts = translate_backlog(
@@ -77,7 +78,17 @@ def translate_generated(
         data.detector(),
         data["translations"],
         scratch_path(spark, "translation-attempts"),
-        translator or memory_translator(data["translations"]),
+        translator or LearnedTranslator.fit(logged_examples(data["translations"])),
         datetime.now(UTC),
     )
     return attempts.select("text", "text_en", "error")
+
+
+def translator_learn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a translator learned from the older four fifths of the log makes of the rest, and of the backlog."""
+    data, home = Dataset(spark, data_dir), scratch_path(spark, "translator")
+    translator, held_out = learn_translator(data["translations"], home)
+    inputs = data.spread("report_rows"), BY_REPORT, data.detector(), data["translations"]
+    backlog = translate_backlog(*inputs, f"{home}/backlog", translator, datetime.now(UTC))
+    tested = held_out.selectExpr("'held_out' AS kind", "text", "response AS text_en")
+    return tested.unionByName(backlog.selectExpr("'backlog' AS kind", "text", "text_en"))

@@ -78,8 +78,8 @@ def corpus(articles):
     return "\n\n".join(BLOCK.format(**row) for row in ordered)
 
 
-def read_csv(content):
-    """``(outcome, records)`` of a CSV file."""
+def csv_rows(content):
+    """``(outcome, rows)`` of a CSV file, the header first."""
     try:
         text = content.decode("utf-8").removeprefix("\ufeff")
     except UnicodeDecodeError:
@@ -96,8 +96,15 @@ def read_csv(content):
         return "empty", []
     if any(len(record) > len(header) for record in records):
         return "unreadable", []
+    return "loaded", [header, *records]
+
+
+def read_csv(content):
+    """``(outcome, records)`` of a CSV file."""
+    outcome, rows = csv_rows(content)
+    header, *records = rows or [[]]
     named = [dict(reversed(list(zip(header, record + [""] * len(header))))) for record in records]
-    return "loaded", [{column: record.get(name, "") for column, name in FIELDS.items()} for record in named]
+    return outcome, [{column: record.get(name, "") for column, name in FIELDS.items()} for record in named]
 
 
 def csv_instant(record):

@@ -1,5 +1,6 @@
 """The command line, from landed feed documents to a briefing, with each stage reading the last one's files."""
 
+import csv
 import json
 
 import pytest
@@ -58,12 +59,26 @@ def test_a_desks_daily_records_survive_a_collection(run, tmp_path):
     inputs = "--snapshots @landed --feeds @feeds.csv --keywords @keywords.csv"
     run(f"collect {inputs} --store @store --quarantine @bad --desk @desk --keys link")
     titles = {
-        name: [line.split(",")[2] for line in text.splitlines()]
+        name: [record["Title"] for record in csv.DictReader(text.removeprefix("\ufeff").splitlines())]
         for name, text in files_below(tmp_path / "desk").items()
     }
-    assert titles == {
-        "daily_news_2024-01-10.csv": ["Title", "mine", "Worm found"], "daily_news_2024-01-11.csv": ["Title", ""]
-    }
+    assert titles == {"daily_news_2024-01-10.csv": ["mine", "Worm found"], "daily_news_2024-01-11.csv": [""]}
+
+
+def test_delivering_to_subscribers_and_searching_the_store(run, tmp_path):
+    write_files(tmp_path, {"desks.csv": "folder,source\na,https://a.example/rss\nb,https://a.example/rss\nc,other\n"})
+    run("collect --snapshots @landed --feeds @feeds.csv --keywords @keywords.csv --store @store --quarantine @bad")
+    assert run("deliver --store @store --folders @desks --subscriptions @desks.csv") == {"delivered": 4}
+    assert {name.partition("/")[0] for name in files_below(tmp_path / "desks")} == {"a", "b"}
+    assert run("index --store @store --index @index")["n_stories"] == 1
+    (hit,) = run("search --index @index --texts WORM weather")["hits"]
+    assert (hit["search_text"], hit["title"]) == ("WORM", "Worm found")
+
+
+def test_a_briefing_without_keywords(run, tmp_path):
+    write_files(tmp_path, {"weekly/a/week.csv": f"Summary\n{ENGLISH}\n{ENGLISH} Again.\n"})
+    assert run("trends --folders @weekly --output @out") == {"articles": 2, "in_chapters": 2}
+    assert "\n\n1. " in files_below(tmp_path / "out")["a/ai_overall_insights_week.txt"]
 
 
 def test_the_briefing_command_translates_and_takes_the_thresholds(run, tmp_path, monkeypatch):

@@ -13,21 +13,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedbrief import schemas
-from feedbrief.functions.keywords import Lexicon
 from feedbrief.functions.language import StopWords
 from feedbrief.jobs.analyse import translate_backlog
 from feedbrief.models import adapters
 from feedbrief.models.inference import NOT_SENT, Model, call_model
 from feedbrief.plans.briefings import ModelWriter
-from feedbrief.plans.evidence import EvidenceWriter, salient_summarizer
-from feedbrief.plans.model_log import briefing_rule_check
+from feedbrief.plans.evidence import salient_summarizer
 from feedbrief.plans.translation import model_translator
-from feedbrief.plans.translation_memory import memory_translator
 from feedbrief.queries import briefings, insights, languages
-from feedbrief.queries.dataset import Dataset
 from feedbrief.sinks.table import PartitionedTable
 from tests.odd_rows import KOREAN
-from tests.support import Stopped, at, column, data_folder, frame, rows_of, run_sql
+from tests.support import Stopped, at, column, frame, rows_of, run_sql
 
 
 def fake(reply, failing: str | None = None) -> Model:
@@ -140,44 +136,13 @@ def test_the_backlog_is_translated_once_per_text_and_failures_are_tried_again(sp
     assert attempts(fake(lambda text: "two"), "2024-01-03") == [(summaries[2], "two", None)]
 
 
-def test_the_offline_translator_reuses_sentences_and_never_guesses(spark):
-    logged = [("하나. 둘.", "One. Two."), ("셋! 하나.", "Three! One."), ("넷. 다섯.", "Four and five.")]
-    log = frame(spark, schemas.TRANSLATIONS, [(no, at("2024-01-01"), *pair, None) for no, pair in enumerate(logged)])
-    translated = memory_translator(log)(frame(spark, "text string", [("둘.\n셋!",), ("하나. 넷.",)]))
-    assert column(translated, "response", "text") == ["Two. Three!", None]
-    assert column(translated, "error", "text") == [None, "1 of 2 sentences were never translated before"]
-
-
-def test_the_offline_translator_carries_names_and_numbers_into_a_known_sentence(spark):
-    logged = [
-        ("한빛은행은 Vault Pro 장비 3대를 껐다.", "Hanbit Bank shut down 3 Vault Pro units."),
-        ("새솔항공의 발표다.", "It comes from Saesol Air."),
-        ("새솔항공을 조사했다.", "They examined Saesol Air."),
-        ("한빛은행을 조사했다.", "They examined Hanbit Bank."),
-    ]
-    log = frame(spark, schemas.TRANSLATIONS, [(no, at("2024-01-01"), *pair, None) for no, pair in enumerate(logged)])
-    texts = frame(spark, "text string", [("모르는곳의 발표다.",), ("새솔항공은 Gate 장비 1,200대를 껐다.",)])
-    assert column(memory_translator(log)(texts), "response", "text") == [None, "Saesol Air shut down 1,200 Gate units."]
-
-
-def test_the_offline_translator_reproduces_held_out_translations(spark):
-    log = Dataset(spark, data_folder("sf0.1"))["translations"].where("error IS NULL AND text_en != '' AND text != ''")
-    held_out = F.xxhash64(F.trim("text")) % 10 == 0
-    wanted = log.where(held_out).groupBy("text").agg(F.collect_list("text_en").alias("logged"))
-    results = rows_of(memory_translator(log.where(~held_out))(wanted))
-    made = [row for row in results if row["response"] is not None]
-    right = [row for row in made if any(row["response"] in " ".join(text.split()) for text in row["logged"])]
-    # Most of the other texts have a name that the log has never seen, which must not be guessed.
-    assert len(made) >= len(results) / 3 and len(right) >= 0.9 * len(made)
-
-
 def test_every_backlog_text_gets_a_result_or_an_error(spark, sample):
     attempts = rows_of(languages.translate_generated(spark, sample), "text")
     backlog = run_sql(sample, languages.TRANSLATION_BACKLOG_SQL)
     assert [row["text"] for row in attempts] == sorted(backlog["text"].to_pylist())
     assert all((row["text_en"] is None) != (row["error"] is None) for row in attempts)
     translated = [row["text_en"] for row in attempts if row["error"] is None]
-    assert len(translated) >= len(attempts) / 5 and not re.search("[가-힣]", "".join(translated))
+    assert len(translated) >= len(attempts) / 2 and not re.search("[가-힣]", "".join(translated))
 
 
 def test_a_translation_service_sees_every_backlog_text_once(spark, sample, tmp_path):
@@ -222,46 +187,6 @@ def test_the_offline_summarizer_finds_the_news_at_the_end_of_a_long_article(spar
     assert newsworthy.endswith(news) and "Wipers" not in plain
 
 
-def test_quoted_briefings_are_the_same_in_rounds_and_use_the_last_chunk(spark):
-    bodies = ["A worm was seen."] * 69 + ["A worm was seen. " * 300 + "The wiper halted a port. More are expected."]
-    articles = frame(
-        spark,
-        "g long, article_no long, title string, body_en string",
-        [(1, n, f"t{n}", b) for n, b in enumerate(bodies, 1)],
-    )
-    reports, lexicon = frame(spark, "g long, n_articles long", [(1, 70)]), Lexicon(["worm", "wiper"])
-    (at_once,), (in_rounds,) = (
-        rows_of(EvidenceWriter(lexicon, size, 3)(reports, articles, ["g"])) for size in (None, 10)
-    )
-    assert at_once["response"] == in_rounds["response"] and (at_once["n_levels"], in_rounds["n_levels"]) == (1, 3)
-    assert at_once["response"].split("\n\n")[1].split("\n") == [
-        "1. worm",
-        "이번 보고 기간에 이 주제를 다룬 보도는 70건이다.",
-        "- 최신 사례: t1",
-        "- 영향: The wiper halted a port.",
-        "- 전망: More are expected.",
-    ]
-
-
-@pytest.mark.parametrize("query", [briefings.trend_briefing_generated, briefings.briefing_reduce_rounds])
-def test_offline_briefings_count_every_keyword_and_keep_the_rules_of_the_request(spark, sample, query):
-    written = rows_of(query(spark, sample))
-    assert len(written) == run_sql(sample, "SELECT DISTINCT report_id FROM report_rows").num_rows
-    texts = {row["report_id"]: row["text"] for row in written if row["status"] == "ok"}
-    stated = [(key, *found) for key in texts for found in re.findall(r"(?m)^(\d+)\. (.*)\n.* (\d+)건이다", texts[key])]
-    chapters = [
-        row for row in run_sql(sample, briefings.BRIEFING_CHAPTERS_SQL).to_pylist() if row["report_id"] in texts
-    ]
-    assert sorted(stated) == sorted(
-        (c["report_id"], str(c["chapter_no"]), c["keyword"], str(c["n_articles"])) for c in chapters
-    )
-
-    # The quotes stay English, so the rules are checked on the briefing's own words.
-    own_words = {c["report_id"]: re.sub(r"(?m)^(- .*?:).*", r"\1", texts[c["report_id"]]) for c in chapters}
-    replies = [{"call_id": key, "task": "briefing", "response": text} for key, text in own_words.items()]
-    assert set(column(briefing_rule_check(frame(spark, schemas.MODEL_CALLS, replies)), "passed")) == {True}
-
-
 def test_the_hosted_model_retries_passing_faults_and_keeps_the_services_reason(monkeypatch):
     requests, statuses = [], iter([429, 503, None, 200, 403, 429, 429, 429, 429])
 
