@@ -26,9 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = state.advance(_thinned(proper.select(F.col("a").cast("long"), F.col("b").cast("long"))))
     while not _only_stars(edges):
         edges = state.advance(_thinned(coalesced_for(_moved_to_parents(edges), edges.count(), _TASK_EDGES)))
-    members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    centres = members.select(F.col("component").alias("node"), "component").distinct()
-    return members.unionByName(centres)
+    return edges.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("component")).distinct()
 
 
 def smallest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

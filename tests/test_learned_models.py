@@ -121,7 +121,8 @@ def test_the_ranker_keeps_up_with_the_best_baseline_on_held_out_replies(spark, t
     english = [row for row in table_rows(tables, "report_rows") if key(row) in by_frequency]
     summaries, replies = {key(row): row["summary"].strip() for row in english}, {}
     for call in sorted(table_rows(tables, "model_calls"), key=itemgetter("called_at", "call_id"), reverse=True):
-        if (call["task"], call["error"]) == ("insight", None) and call["response"] is not None and key(call) in summaries:
+        successful = call["error"] is None and call["response"] is not None
+        if call["task"] == "insight" and successful and key(call) in summaries:
             replies.setdefault(summaries[key(call)], call["response"])
     held_out, overlaps = list(replies)[: len(replies) // 5], {}
 

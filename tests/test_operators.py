@@ -94,6 +94,11 @@ def test_connected_components(spark, chance, set_conf, batch_edges):
     assert all(label == min(row["node"] for row in rows) for label, rows in found.items())
 
 
+def test_a_node_is_listed_once_also_if_several_tasks_find_its_star(spark):
+    labels = connected_components(spark.range(8, numPartitions=4).selectExpr("2L AS a", "1L AS b"))
+    assert sorted(labels.collect()) == [(1, 1), (2, 1)]
+
+
 def test_pagerank_with_a_hub_a_cycle_and_dead_ends(spark):
     nodes = [f"n{number}" for number in range(30)]
     edges = [(node, "n0", 1) for node in nodes[5:25]]
