@@ -10,6 +10,9 @@ from typing import NamedTuple
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+from feedbrief.llm.html import paths
+from feedbrief.llm.html.paths import FIRST_HASHED_BIT, PATH_BITS, Block, Element
+
 # HTML elements by what they mean for a page's text.
 _UNSEEN = "script style title textarea noscript template iframe".split()
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -19,31 +22,11 @@ _INLINE = frozenset(
 )
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr"}}
 _CLOSED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
-_NAMED = "p div section h1 h2 h3 h4 ul ol li dl table blockquote pre figure a article main nav header footer aside form"
-_CONTROLS = frozenset("button label select svg".split())
-_FURNITURE_TAGS = _CONTROLS | frozenset("nav header footer aside form menu dialog".split())
-
-# Words in class, id and role attributes that mark a page's furniture and its article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr header login"
-    " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply"
-    " search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
-_WRAPPER_WORDS = frozenset("container layout wrap wrapper".split())
-_STATE_WORDS = frozenset("has with no tag category open closed enabled disabled".split())
-_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
-
-# A tag path is a set of bits: what the block lies in, then the enclosing tags and hashed attribute words.
-FURNITURE, ARTICLE, CONTENT, ARTICLE_HEADER, WRAPPER, HEADLINED = 1, 2, 4, 8, 16, 32
-_TAG_BITS = {tag: 64 << place for place, tag in enumerate(_NAMED.split())}
-_TAG_MEANINGS = {"article": ARTICLE | HEADLINED, "main": CONTENT | HEADLINED, "header": ARTICLE_HEADER}
-_PATH_BITS, _FIRST_HASHED_BIT, _WORD_BUCKETS = 96, 32, 32
-# Large inputs are learned first, so the surer a bit's meaning, the larger it is made.
-_BIT_SCALES = np.repeat(np.float32([3, 1, 0.3]), [1, _FIRST_HASHED_BIT - 1, _PATH_BITS - _FIRST_HASHED_BIT])
-WIDTH = _PATH_BITS + _WORD_BUCKETS + 5
+
+_WORD_BUCKETS = 32
+# Large inputs are learned first, so the hashed names, which mostly mean nothing, are made small.
+_BIT_SCALES = np.repeat(np.float32([1, 0.1]), [FIRST_HASHED_BIT, PATH_BITS - FIRST_HASHED_BIT])
+WIDTH = PATH_BITS + _WORD_BUCKETS + 5
 
 _MARKUP = re.compile(
     rf"""<(?:!--(?:-?>|.*?(?:-->|\Z))
@@ -52,32 +35,21 @@ _MARKUP = re.compile(
         |[!?/][^>]*+(?:>|\Z))""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
-class Block(NamedTuple):
-    """The text between two block-level tags. ``distance`` counts the elements closed since the block before."""
-
-    text: str
-    path: int
-    link_share: float
-    distance: int
-
-
 @dataclass(slots=True)
 class _OpenBlock:
-    path: int
+    element: int
     linked: int = 0
     texts: list[str] = field(default_factory=list)
 
 
-class _Element(NamedTuple):
-    """An open element. One that ``breaks`` has blocks of its own, after which any block it ``interrupts`` goes on."""
+class _OpenTag(NamedTuple):
+    """One that ``breaks`` is an ``element`` with blocks of its own, after which any block it ``interrupts`` goes on."""
 
     tag: str
-    path: int
+    element: int
     breaks: bool
     interrupts: _OpenBlock | None = None
 
@@ -101,17 +73,18 @@ def split_blocks(html: str) -> list[Block]:
 
 def vectorize(blocks: Sequence[Block]) -> np.ndarray:
     """One row of :data:`WIDTH` numbers per block: its tag path, its hashed words and a few measures."""
-    paths = np.frombuffer(b"".join(block.path.to_bytes(_PATH_BITS // 8, "little") for block in blocks), np.uint8)
+    packed = np.frombuffer(b"".join(block.path.to_bytes(PATH_BITS // 8, "little") for block in blocks), np.uint8)
     words = [block.text.encode().lower().split() for block in blocks]
     lengths = np.array([len(own) for own in words], np.int64)
     hashes = np.array([xxh3_64_intdigest(word) for own in words for word in own], np.uint64)
     cells = np.repeat(np.arange(len(blocks)), lengths) * _WORD_BUCKETS + (hashes % _WORD_BUCKETS).astype(np.int64)
     counts = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
+    n_chars = np.array([len(block.text) for block in blocks])
     columns = [
-        np.unpackbits(paths, bitorder="little").reshape(-1, _PATH_BITS) * _BIT_SCALES,
+        np.unpackbits(packed, bitorder="little").reshape(-1, PATH_BITS) * _BIT_SCALES,
         counts / (lengths[:, None] + 2),
-        np.minimum(np.log1p(lengths), 5) / 3,
-        lengths < 4,
+        np.minimum(np.log1p(n_chars / 6), 5) / 3,
+        n_chars < 24,
         [block.link_share for block in blocks],
         [block.text[-1] in ".!?。" for block in blocks],
         [min(block.distance, 4) / 2 for block in blocks],
@@ -124,7 +97,8 @@ class _Page:
 
     def __init__(self) -> None:
         self._blocks: list[Block] = []
-        self._stack = [_Element("", 0, True)]
+        self._elements = [Element("", 0, 0, 0)]
+        self._stack = [_OpenTag("", 0, True)]
         self._open: Counter[str] = Counter()
         self._block: _OpenBlock | None = None
         self._distance = 0
@@ -135,14 +109,14 @@ class _Page:
         if self._block is None:
             if not text.strip():
                 return
-            self._block = _OpenBlock(self._stack[-1].path)
+            self._block = _OpenBlock(self._stack[-1].element)
         self._block.texts.append(text)
         if self._open["a"]:
             self._block.linked += len(text)
 
     def open(self, tag: str, attributes: str) -> None:
         """Furniture within a line, such as a button, is a block of its own but does not split the one around it."""
-        in_line = tag in _INLINE or tag in _CONTROLS
+        in_line = tag in _INLINE or tag in paths.CONTROLS
         if not in_line:
             self._end_block()
         if tag in _VOID or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
@@ -151,11 +125,13 @@ class _Page:
             self.close("p")
             while tag in _CLOSED_BY.get(self._stack[-1].tag, ()):
                 self.close(self._stack[-1].tag)
-        own = _element_bits(tag, attributes)
-        element = _Element(tag, _extended(self._stack[-1].path, tag, own), not in_line or bool(own & FURNITURE))
-        if element.breaks and self._block:
-            element, self._block = element._replace(interrupts=self._block), None
-        self._stack.append(element)
+        evidence, parent = paths.element_evidence(tag, attributes), self._stack[-1].element
+        if in_line and not evidence & (paths.UNREAD | paths.FURNITURE_NAME):
+            self._stack.append(_OpenTag(tag, parent, False))
+        else:
+            self._stack.append(_OpenTag(tag, len(self._elements), True, self._block))
+            self._elements.append(Element(tag, evidence, parent, len(self._blocks)))
+            self._block = None
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -167,66 +143,21 @@ class _Page:
     def finish(self) -> list[Block]:
         while self._stack:
             self._close_innermost()
+        if self._blocks:
+            paths.trace_paths(self._blocks, self._elements)
         return self._blocks
 
     def _close_innermost(self) -> str:
-        element = self._stack.pop()
-        self._open[element.tag] -= 1
-        if element.breaks:
+        closed = self._stack.pop()
+        self._open[closed.tag] -= 1
+        if closed.breaks:
             self._end_block()
-            self._block, self._distance = element.interrupts, self._distance + 1
-        return element.tag
+            self._elements[closed.element].end = len(self._blocks)
+            self._block, self._distance = closed.interrupts, self._distance + 1
+        return closed.tag
 
     def _end_block(self) -> None:
         if block := self._block:
             text = "".join(block.texts)
-            self._blocks.append(Block(" ".join(text.split()), block.path, block.linked / len(text), self._distance))
+            self._blocks.append(Block(" ".join(text.split()), block.element, block.linked / len(text), self._distance))
             self._block, self._distance = None, 0
-
-
-def _element_bits(tag: str, attributes: str) -> int:
-    """What an element says by its tag and attributes. A form that is not named as furniture may wrap a page."""
-    named = 0 if tag in ("html", "body") else _attribute_bits(attributes)
-    bits = named | _TAG_BITS.get(tag, 0) | _TAG_MEANINGS.get(tag, 0) | FURNITURE * (tag in _FURNITURE_TAGS)
-    return bits | WRAPPER if tag == "form" and not named & FURNITURE else bits
-
-
-def _attribute_bits(attributes: str) -> int:
-    bits = 0
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(values)
-        if name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
-            bits |= FURNITURE
-        elif name == "role" and value.lower() == "main":
-            bits |= _TAG_BITS["main"] | _TAG_MEANINGS["main"]
-        elif name in ("class", "id", "role"):
-            for label in value.split():
-                bits |= _label_bits([word.lower() for word in _NAME_WORD.findall(label)])
-    return bits
-
-
-def _label_bits(words: list[str]) -> int:
-    """What one class name says. Names such as ``has-sidebar`` and ``menu-open`` describe a state and say nothing."""
-    bits = 0
-    if _STATE_WORDS.isdisjoint(words):
-        for word in words:
-            bits |= FURNITURE * (word in _FURNITURE_WORDS) | CONTENT * (word in _CONTENT_WORDS)
-            bits |= ARTICLE_HEADER * (word == "header") | HEADLINED * (word in _ARTICLE_WORDS)
-            bits |= 1 << (_FIRST_HASHED_BIT + xxh3_64_intdigest(word.encode()) % (_PATH_BITS - _FIRST_HASHED_BIT))
-    return bits | WRAPPER if bits & CONTENT and not _WRAPPER_WORDS.isdisjoint(words) else bits
-
-
-def _extended(path: int, tag: str, own: int) -> int:
-    """The path of an element's content.
-
-    All that lies in furniture is furniture, except the main element, the headline in an article's own
-    header, and an article or named content in a form or layout wrapper around the whole page.
-    """
-    if own & FURNITURE and path & FURNITURE:
-        return (path | own) & ~(ARTICLE_HEADER | WRAPPER)
-    if own & FURNITURE:
-        own = own & ~WRAPPER if path & ARTICLE else own
-        return path | own if (path | own) & HEADLINED else path | own & ~ARTICLE_HEADER
-    if own & _TAG_BITS["main"] or tag == "h1" and path & ARTICLE_HEADER or own & (ARTICLE | CONTENT) and path & WRAPPER:
-        return (path | own) & ~(FURNITURE | ARTICLE_HEADER | WRAPPER)
-    return path | own & ~WRAPPER

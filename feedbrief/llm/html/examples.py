@@ -1,4 +1,4 @@
-"""Training labels without hand labelling: from pages whose markup names its parts, and from composed pages."""
+"""Training labels without hand labelling: from pages that declare their article, and from composed pages."""
 
 import random
 from collections.abc import Sequence
@@ -6,13 +6,14 @@ from html import escape
 
 import numpy as np
 
-from feedbrief.llm.html.blocks import ARTICLE, CONTENT, FURNITURE, Block
+from feedbrief.llm.html import paths
+from feedbrief.llm.html.paths import Block
 
 # The parts of a composed page, each with its own element, if HTML has one, and customary class names.
 _PARTS = {
     "menu": ("nav", "menu navbar breadcrumbs main-nav pagination"),
-    "header": ("header", "header masthead site-header topbar"),
-    "footer": ("footer", "footer site-footer copyright"),
+    "header": ("header", "header masthead site-header main-header topbar"),
+    "footer": ("footer", "footer site-footer entry-footer copyright"),
     "sidebar": ("aside", "sidebar widget related-posts"),
     "notice": (None, "notice cookie-banner consent modal"),
     "advert": (None, "ad advert sponsored-content promo share"),
@@ -20,123 +21,179 @@ _PARTS = {
     "comments": (None, "comments comment-list replies"),
     "article": ("article", "content post entry-content article-body story"),
 }
+_MISLEADING_WORDS, _AMBIGUOUS_WORDS = sorted(paths.FURNITURE_WORDS), sorted(paths.AMBIGUOUS_WORDS)
 
 
 def markup_labels(blocks: Sequence[Block]) -> np.ndarray:
-    """1 for blocks in the page's declared article, 0 for the others, and NaN where the markup does not tell."""
-    paths = np.array([block.path & (FURNITURE | ARTICLE | CONTENT) for block in blocks], np.int64)
-    unmarked = paths & FURNITURE == 0
-    for container in (ARTICLE, CONTENT):
-        if (inside := unmarked & (paths & container > 0)).any():
-            return inside.astype(np.float32)
-    return np.where(unmarked, np.nan, 0).astype(np.float32)
+    """1 for plain blocks of the page's article element, 0 for hinted ones beside it, and NaN for all others."""
+
+    def label(path: int) -> float:
+        suspect = path & (paths.ANY_HINT | paths.IN_RECORDS)
+        clear = path & (paths.BESIDE_BEST_ARTICLE if suspect else paths.IN_BEST_ARTICLE)
+        return float(not suspect) if clear else np.nan
+
+    return np.array([label(block.path) for block in blocks], np.float32)
 
 
 class ComposedPage:
     """A random layout filled with the given words, as ``html``, with its ``main_blocks`` in order.
 
-    A third of the pages name their parts by elements, a third by class names and a third not at all, so
-    that a network also learns to tell an article by its shape and its neighbours.
+    A third of the pages name their parts by elements, a third by class names and a third not at all. On a
+    ``deceptive`` page, wrappers, articles and chapters often have misleading names, and furniture doubtful ones or
+    none. So a network cannot go by names alone, and learns to tell an article by its shape and neighbours too.
     """
 
-    def __init__(self, words: Sequence[str], seed: int):
-        self._words, self._random = words, random.Random(seed)
+    def __init__(self, words: Sequence[str], seed: int, deceptive: bool = False):
+        self._words, self._random, self._deceptive = words, random.Random(seed), deceptive
         self._naming = ("elements", "classes", "none")[seed % 3]
         self.main_blocks: list[str] = []
         body = self._bare_text() if self._naming == "none" and self._chance(0.25) else self._layout()
-        self.html = f"<html><body>{self._maybe_wrapped(body)}</body></html>"
+        self.html = f"<html><body>{body}</body></html>"
 
     def _bare_text(self) -> str:
-        """A few blocks in no container of their own, at most between a named menu and footer."""
+        """A few blocks in no container of their own, or none at all, at most between a named menu and footer."""
         self._naming = "elements"
+        if self._chance(0.3):
+            teaser = f"<aside><article><p>{self._text(1, 12)}{'<button>Share</button>' * self._chance(0.5)}"
+            return self._random.choice([teaser, *map(self._furniture, ("menu", "sidebar", "footer"))])
         tags = self._random.choices(["p", "p", "div", "span", "h1"], k=self._random.choice([1, 1, 2, 5]))
         text = "<br>".join(self._main(tag, 1, self._random.choice([4, 20, 120])) for tag in tags)
-        return self._some(0.3, "menu", "advert") + text + self._some(0.3, "footer")
+        return self._some(0.3, "menu", "advert") + self._maybe_wrapped(text) + self._some(0.3, "footer")
 
     def _layout(self) -> str:
-        middle = self._stray() + self._article() + self._some(0.35, "comments", "sidebar") + self._stray()
-        middle = self._teasers(0.15) + middle + self._teasers(0.3)
-        if self._chance(0.4):
-            middle = f"<main>{middle}</main>" if self._naming == "elements" else self._plain(middle)
+        fullness = self._random.choice([0.2, 1, 1])
+        middle = self._stray() + self._wrapped(self._article(), 0.25)
+        middle += self._some(0.35 * fullness, "comments", "sidebar")
+        middle = self._teasers(0.15) + middle + self._stray() + self._teasers(0.3 * fullness)
+        if self._chance(0.4) and "<main>" not in middle:
+            middle = f"<main>{middle}</main>" if self._naming == "elements" else self._wrapped(middle, 1)
         in_a_form = self._naming != "none" and self._chance(0.1)
         # Some pages name only their article.
         self._naming = "none" if self._chance(0.2) else self._naming
-        above = self._some(0.7, "header", "menu") + self._some(0.3, "notice", "advert", "sidebar")
-        below = self._some(0.3, "advert", "form") + self._some(0.8, "footer")
+        above = self._some(0.7 * fullness, "header") + self._some(0.7, "menu")
+        above += self._some(0.3 * fullness, "notice", "advert", "sidebar")
+        below = self._some(0.3 * fullness, "advert", "form") + self._some(0.8 * fullness, "footer")
         page = (f"<table><tr><td>{above}<td>{middle}</table>" if self._chance(0.1) else above + middle) + below
-        return f"<form>{page}</form>" if in_a_form else page
+        return self._wrapped(f"<form>{page}</form>" if in_a_form else page, 0.4)
 
     def _article(self) -> str:
         named = self._naming != "none"
-        body = self._main("h1", 1, 14, linked=named and self._chance(0.15)) if self._chance(0.85) else ""
-        if self._naming == "elements" and self._chance(0.2):
-            body = f"<header>{body}<p>{self._text(2, 6)}</p></header>"
-        paragraphs = self._main("p", 1 if named else 15, 120)
-        for _ in range(self._random.choice([0, 1, 2, 4, 7, 12, 25])):
+        rank = self._random.choice(["h1"] * 8 + ["h2", None, None])
+        body = self._main(rank, 1, 14, linked=named and self._chance(0.15)) if rank else ""
+        if body and named and self._chance(0.25):
+            body += f"<p>{self._text(2, 6)}</p>" * self._chance(0.5)
+            body = f"<header>{body}</header>" if self._naming == "elements" else self._plain(body, "entry-header")
+        paragraphs = self._main("p", 1, 8) if named and self._chance(0.15) else self._main("p", 15, 120)
+        for _ in range(self._random.choice([0, 0, 1, 2, 2, 4, 7, 12, 20])):
             paragraphs += self._passage(named)
             if named:
-                paragraphs += self._some(0.02, "advert", "sidebar", "form", "menu", "notice")
-        ending = self._some(0.2, "footer", "comments") if named else ""
-        return self._part("article", body + self._maybe_wrapped(paragraphs) + ending)
+                paragraphs += self._some(0.03, "advert", "sidebar", "form", "menu", "notice", "hidden")
+        ending = self._some(0.1 * named, "footer", "form", "advert", "sidebar", "hidden") + self._some(0.3, "comments")
+        inner = body + self._maybe_wrapped(paragraphs, "entry-content" * named * self._chance(0.5)) + ending
+        if self._naming == "elements" and self._chance(0.15):
+            return f"<main>{inner}</main>"
+        return self._part("article", inner, self._misleading_name() * self._deceives(0.3))
 
     def _passage(self, named: bool) -> str:
-        kind = self._random.choices(["long", "short", "other", "list", "table", "link"], [10, 4, 3, 1, 0.5, 0.5])[0]
+        kinds = {"long": 10, "short": 4, "other": 3, "chapter": 3, "list": 1.5, "table": 0.7, "link": 0.5}
+        kind = self._random.choices(list(kinds), kinds.values())[0]
         if kind == "other":
             return self._main(self._random.choice(["h2", "h3", "h4", "blockquote", "pre", "div", "figure"]), 1, 20)
         if kind == "list":
-            tag = self._random.choice(["ul", "ol"])
-            items = "".join(self._main("li", 1, 15, linked=named and self._chance(0.2)) for _ in range(3))
-            return f"<{tag}>{items}</{tag}>"
+            tag, longest = self._random.choice(["ul", "ol"]), self._random.choice([4, 15, 40])
+            n_items = self._random.randint(2, 4)
+            items = (self._main("li", 1, longest, named and self._chance(0.2)) for _ in range(n_items))
+            return f"<{tag}>{''.join(items)}</{tag}>"
         if kind == "table":
-            return f"<table><tr>{self._main('td', 1, 4)}{self._main('td', 1, 9)}</tr></table>"
+            rows = (f"<tr>{self._main('td', 1, 4)}{self._main('td', 1, 9)}" for _ in range(self._random.randint(1, 3)))
+            return f"<table>{''.join(rows)}</table>"
         if kind == "link":
             return self._main("p", 1, 12, linked=named)
-        return self._main("p", 20, 160) if kind == "long" else self._main("p", 1, 20)
+        return self._chapter() if kind == "chapter" else self._main("p", *((20, 160) if kind == "long" else (1, 20)))
+
+    def _chapter(self) -> str:
+        """A stretch of the article in an element of its own, whose id may happen to have a furniture word."""
+        headed = self._chance(0.8)
+        inner = self._main(self._random.choice(["h2", "h3"]), 1, 6) if headed else ""
+        inner += "".join(self._main("p", 14, 120) for _ in range(self._random.randint(1, 3)))
+        attribute = "class" if headed and self._chance(0.2) else "id"
+        tag = "div" if headed and self._chance(0.4) else "section"
+        name = f"{self._random.choice(_MISLEADING_WORDS)}-{self._meaningless_name()}x" * self._deceives(0.7)
+        return f'<{tag} {attribute}="{name}">{inner}</{tag}>'
 
     def _furniture(self, part: str) -> str:
-        longest = 12 if self._naming == "none" else self._random.choice([12, 90])
+        longest = 12 if self._naming == "none" else self._random.choice([12, 25, 90])
         line = f"<p>{self._text(1, longest)}</p>" if self._chance(0.5) else self._text(1, longest)
+        if part == "hidden":
+            return f"<p hidden>{self._text(1, longest)}</p>"
+        if part == "comments":
+            return self._comments()
         if part == "menu":
             return self._part(part, self._links(2))
         if part == "header":
             name = self._random.choice([f"<h1>{self._text(1, 3)}</h1>", line])
             return self._part(part, name + self._some(0.5, "menu"))
         if part == "sidebar":
-            return self._part(part, f"<h3>{self._text(1, 3)}</h3>" + self._random.choice([self._links(8), line]))
+            heading, links = f"<h3>{self._text(1, 3)}</h3>" * self._chance(0.7), self._chance(0.5)
+            line = f"<article>{line}</article>" if self._naming == "elements" and self._chance(0.4) else line
+            return self._part(part, heading + (self._links(8) if links else line), may_be_doubtful=links)
         if part == "form":
-            return self._part(part, f"{line}<label>{self._text(1, 3)}</label><button>{self._text(1, 2)}</button>")
-        if part == "comments":
-            tag = "article" if self._naming == "elements" and self._chance(0.5) else "div"
-            posts = (f"<div><a>{self._text(1, 2)}</a></div><p>{self._text(3, 60)}</p>" for _ in range(3))
-            return self._part(part, "".join(f"<{tag}>{post}</{tag}>" for post in posts))
+            controls = f"<label>{self._text(1, 3)}</label><button>{self._text(1, 2)}</button>" * self._chance(0.7)
+            return self._part(part, self._maybe_wrapped(line, "content" * (self._naming != "none")) + controls)
         return self._part(part, line + (self._links(2) if self._chance(0.2) else ""))
 
-    def _part(self, part: str, inner: str) -> str:
+    def _comments(self) -> str:
+        """Readers' posts. The less their container's name says, the more their shape does."""
+        names = [self._random.choice(_AMBIGUOUS_WORDS), ""] if self._deceives(0.6) else _PARTS["comments"][1].split()
+        name = self._random.choice(names) * (self._naming != "none")
+        signed, longest = not name or self._chance(0.5), self._random.choice([12, 40, 150])
+        outer, inner = self._random.choice([("ol", "li"), ("ul", "li"), ("div", "div"), ("section", "div")])
+        inner = "article" if self._naming == "elements" and self._chance(0.25) else inner
+        shapes = ["<div><a>{}</a></div><p>{}</p>", "<b>{}</b><p>{}</p>", "<p>{}</p><p>{}</p><a>Reply</a>"]
+        shape = f"<{inner}>{self._random.choice(shapes) if signed else '<p>{1}</p>'}</{inner}>"
+        shape = "<p>{1}</p>" if not signed and self._chance(0.4) else shape
+        n_posts, like_a_chapter = self._random.randint(2 - bool(name), 4), name in _AMBIGUOUS_WORDS and not signed
+        posts = (shape.format(self._text(1, 4), self._text(3, longest)) for _ in range(n_posts))
+        heading = f"<h3>{self._text(1, 3)}</h3>" * (inner == "li" or not like_a_chapter) * self._chance(0.5)
+        return f'<{outer} class="{name or self._meaningless_name()}">{heading}{"".join(posts)}</{outer}>'
+
+    def _part(self, part: str, inner: str, other_name: str = "", may_be_doubtful: bool = True) -> str:
         element, names = _PARTS[part]
-        name = f"{self._random.choice(names.split())} {self._meaningless_name()}"
+        name = self._random.choice(names.split())
+        name += f"-{self._meaningless_name()}x" * (may_be_doubtful and self._deceives(0.3))
         if self._naming == "elements" and element:
-            return f'<{element} class="{name * self._chance(0.4)}">{inner}</{element}>'
-        return self._plain(inner, None if self._naming == "none" else name)
+            return f'<{element} class="{name * self._chance(0.4)} {other_name}">{inner}</{element}>'
+        if self._naming == "classes" and self._chance(0.3):
+            return f'<div id="{name}" class="{other_name}">{inner}</div>'
+        return self._plain(inner, f"{name * (self._naming != 'none')} {other_name or self._meaningless_name()}")
 
-    def _plain(self, inner: str, name: str | None = None) -> str:
+    def _plain(self, inner: str, name: str = "") -> str:
         tag = self._random.choice(["div", "div", "section"])
         return f'<{tag} class="{name or self._meaningless_name()}">{inner}</{tag}>'
 
     def _meaningless_name(self) -> str:
         return "".join(self._random.choices("bcdfgklmxz--", k=self._random.choice([0, 0, 3, 12])))
 
-    def _maybe_wrapped(self, inner: str) -> str:
-        return self._plain(inner) if self._chance(0.4) else inner
+    def _misleading_name(self) -> str:
+        word = self._random.choice(["header", "sidebar", *self._random.sample(_MISLEADING_WORDS, 3)])
+        return f"{word}-{self._random.choice(['content-wrap', 'site', *[self._meaningless_name() + 'x'] * 3])}"
+
+    def _maybe_wrapped(self, inner: str, name: str = "") -> str:
+        return self._plain(inner, name) if self._chance(0.4) else inner
+
+    def _wrapped(self, inner: str, chance: float) -> str:
+        """Now and then, a wrapper around the article and more, which half the time is named after furniture."""
+        return self._plain(inner, self._misleading_name() * self._deceives(0.5)) if self._chance(chance) else inner
 
     def _stray(self) -> str:
         """Now and then, unnamed text beside a named article."""
-        return self._plain(f"<p>{self._text(2, 30)}</p>") if self._naming != "none" and self._chance(0.25) else ""
+        return self._plain(f"<p>{self._text(2, 30)}</p>") if self._naming != "none" and self._chance(0.15) else ""
 
     def _teasers(self, chance: float) -> str:
         """Now and then, linked headings of other pages, each marked up as an article of its own."""
         if self._naming != "elements" or not self._chance(chance):
             return ""
-        tag, count = self._random.choice(["h2", "h3", "h4"]), self._random.randint(2, 5)
+        tag, count = self._random.choice(["h2", "h3", "h4"]), self._random.randint(2, 4)
         with_blurb, with_link = self._chance(0.5), self._chance(0.3)
         teasers = (
             f"<{tag}><a>{self._text(3, 10)}</a></{tag}>"
@@ -150,16 +207,17 @@ class ComposedPage:
         return "".join(self._furniture(part) for part in parts if self._chance(chance))
 
     def _links(self, longest: int) -> str:
-        links = [f"<a>{self._text(1, longest)}</a>" for _ in range(self._random.randint(2, 7))]
-        return " ".join(links) if self._chance(0.3) else "<ul><li>" + "<li>".join(links) + "</ul>"
+        links = [f"<a>{self._text(1, longest)}</a>" for _ in range(self._random.randint(2, 6))]
+        return " ".join(links) if self._chance(0.4) else "<ul><li>" + "<li>".join(links) + "</ul>"
 
     def _main(self, tag: str, shortest: int, longest: int, linked: bool = False) -> str:
         words = self._sentence(shortest, longest)
         self.main_blocks.append(" ".join(words))
-        words = [escape(word) for word in words]
+        words = escape(self.main_blocks[-1]).split(" ")
         if self._chance(0.2):
             place = self._random.randrange(len(words))
-            words[place] = f"<a>{words[place]}</a>" + "<button>Share</button>" * self._chance(0.1)
+            control = self._random.choice(["<button>Share</button>", '<span class="ad">Buy</span>'])
+            words[place] = f"<a>{words[place]}</a>" + control * self._chance(0.2)
         return f"<{tag}><a>{' '.join(words)}</a></{tag}>" if linked else f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _text(self, shortest: int, longest: int) -> str:
@@ -169,5 +227,8 @@ class ComposedPage:
         words = self._random.choices(self._words, k=self._random.randint(shortest, longest))
         return [*words[:-1], words[-1] + "." * self._chance(0.85 if len(words) > 8 else 0.3)]
 
+    def _deceives(self, probability: float) -> bool:
+        return self._deceptive and self._chance(probability)
+
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability

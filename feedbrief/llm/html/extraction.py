@@ -2,21 +2,29 @@
 
 import string
 from collections.abc import Iterable, Sequence
-from itertools import batched, product
+from dataclasses import replace
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, FloatType
 
 from feedbrief.llm import corpus
 from feedbrief.llm.html.blocks import WIDTH, split_blocks, vectorize
 from feedbrief.llm.html.examples import ComposedPage, markup_labels
 from feedbrief.llm.html.network import BiLstm
+from feedbrief.llm.html.paths import without_hints
+from feedbrief.schemas import TEXT, schema_of
 
-# Longer pages are extracted like all others, but are not used for training.
-MAX_TRAINING_PAGE_BYTES = 100_000
+COMPOSED_PAGES = 6000
 
+_NUMBERS = ArrayType(FloatType())
+_EXAMPLE = schema_of(rows=_NUMBERS, unhinted=_NUMBERS, labels=_NUMBERS, words=ArrayType(TEXT))
+_LONGEST_WORD = 12
 _BLOCKS_AT_ONCE = 20_000
 
 
@@ -39,24 +47,52 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm | None = None) -> DataF
     return pages.withColumn("text", extracted(corpus.utf8("html")))
 
 
-def fit_block_labeller(pages: DataFrame, max_training_pages: int = 200, composed_pages: int = 900) -> BiLstm:
-    """Train on a sample of at most ``max_training_pages`` and on layouts composed from the sample's words."""
-    sample = corpus.bounded_sample(pages.select("page_id"), "page_id", pages.count(), max_training_pages)
-    chosen = pages.join(F.broadcast(sample), "page_id").select("page_id", corpus.utf8("html"))
-    table = chosen.where(F.length("html") <= MAX_TRAINING_PAGE_BYTES).toArrow().sort_by("page_id")
-    return train_labeller(_decoded(table["html"]), composed_pages)
+def fit_block_labeller(
+    pages: DataFrame, max_training_pages: int = 200, max_page_blocks: int = 200, composed_pages: int = COMPOSED_PAGES
+) -> BiLstm:
+    """Train on a sample of at most ``max_training_pages`` and on layouts composed from the sample's words.
+
+    Tasks parse the sampled pages whole, whatever their size. Of a page with more than ``max_page_blocks`` blocks,
+    that many from its two ends are labelled, which bounds what is collected.
+    """
 
+    def described(html: str) -> dict[str, list]:
+        blocks, half = split_blocks(html), max_page_blocks // 2
+        blocks = blocks if len(blocks) <= max_page_blocks else blocks[:half] + blocks[half - max_page_blocks :]
+        unhinted = [replace(block, path=without_hints(block.path)) for block in blocks]
+        words = dict.fromkeys(word for block in blocks for word in block.text.split() if len(word) <= _LONGEST_WORD)
+        views = {"rows": vectorize(blocks).ravel(), "unhinted": vectorize(unhinted).ravel()}
+        return views | {"labels": markup_labels(blocks), "words": list(islice(words, max_page_blocks))}
 
-def train_labeller(pages: Sequence[str], composed_pages: int, seed: int = 0) -> BiLstm:
-    parsed = [blocks for blocks in map(split_blocks, pages) if blocks]
-    examples = [(vectorize(blocks), markup_labels(blocks)) for blocks in parsed]
-    words = [word for blocks in parsed for block in blocks for word in block.text.split()]
-    words = list(dict.fromkeys([*words, *map("".join, product(string.ascii_lowercase, repeat=3))]))
+    @F.arrow_udf(_EXAMPLE)
+    def examples_of(pages: pa.Array) -> pa.Array:
+        return pa.array(map(described, _decoded(pages)), to_arrow_type(_EXAMPLE))
+
+    sample = corpus.bounded_sample(pages.select("page_id"), "page_id", pages.count(), max_training_pages)
+    chosen = pages.join(F.broadcast(sample), "page_id").withColumn("page", examples_of(corpus.utf8("html")))
+    table, examples = chosen.select("page_id", "page.*").toArrow().sort_by("page_id"), []
+    # Labels come from the markup, so every other page is shown without it, to be judged by its shape.
+    for number, labels in enumerate(table["labels"].to_numpy()):
+        if not np.isnan(labels).all():
+            rows = table["unhinted" if number % 2 else "rows"][number].values
+            examples.append((rows.to_numpy().reshape(-1, WIDTH), labels))
+    return train_labeller(examples, pc.list_flatten(table["words"]).to_pylist(), composed_pages)
+
+
+def train_labeller(
+    examples: Sequence[tuple[np.ndarray, np.ndarray]] = (),
+    words: Sequence[str] = (),
+    composed_pages: int = COMPOSED_PAGES,
+    seed: int = 0,
+) -> BiLstm:
+    """Train on pages given as vectors and labels, and on composed ones of these and some made-up words."""
+    random, examples = np.random.default_rng(seed), list(examples)
+    made_up = ("".join(random.choice(list(string.ascii_lowercase), size)) for size in random.integers(3, 8, 10_000))
+    words = list(dict.fromkeys([*words, *made_up]))
     for number in range(composed_pages):
-        page = ComposedPage(words, number)
+        page = ComposedPage(words, number, deceptive=number % 4 > 0)
         blocks, main = split_blocks(page.html), set(page.main_blocks)
         examples.append((vectorize(blocks), np.array([block.text in main for block in blocks], np.float32)))
-    random = np.random.default_rng(seed)
     labeller = BiLstm.untrained(WIDTH, random)
     labeller.fit(examples, random)
     return labeller

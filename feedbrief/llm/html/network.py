@@ -21,7 +21,7 @@ class BiLstm:
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def untrained(cls, inputs: int, random: np.random.Generator, width: int = 32, hidden: int = 16) -> "BiLstm":
+    def untrained(cls, inputs: int, random: np.random.Generator, width: int = 48, hidden: int = 16) -> "BiLstm":
         shapes = {"embed": (inputs, width), "output": (width + 2 * hidden,)}
         biases = {"embed_bias": np.zeros(width), "output_bias": np.zeros(1)}
         for direction in _DIRECTIONS:
@@ -35,9 +35,9 @@ class BiLstm:
         self,
         sequences: Sequence[tuple[np.ndarray, np.ndarray]],
         random: np.random.Generator,
-        steps: int = 450,
+        steps: int = 1800,
         batch: int = 24,
-        rate: float = 0.02,
+        rate: float = 0.012,
     ) -> None:
         """Train on pairs of a sequence's rows and its labels, which are 0, 1 or NaN for unknown."""
         optimizer = Adam(self.weights)

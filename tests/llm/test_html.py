@@ -10,11 +10,12 @@ from hypothesis import strategies as st
 
 from feedbrief.llm.html.blocks import split_blocks, vectorize
 from feedbrief.llm.html.examples import ComposedPage
-from feedbrief.llm.html.extraction import main_texts, train_labeller
+from feedbrief.llm.html.extraction import fit_block_labeller, main_texts, train_labeller
 from feedbrief.llm.html.network import BiLstm
 from feedbrief.llm.queries import page_main_text
+from tests.llm import layouts
 from tests.llm.support import prose, words
-from tests.support import rows_of, table_rows
+from tests.support import frame, rows_of, table_rows
 
 # A page made up for the test.
 NEWS_PAGE = """<!DOCTYPE html><html><head><title>Harbour Post</title><style>p > b {color: red}</style></head>
@@ -34,7 +35,7 @@ after the <a href="/storm">storm</a>&nbsp;had passed.<script>document.write("<p>
 
 @pytest.fixture(scope="module")
 def labeller():
-    return train_labeller([], composed_pages=900)
+    return train_labeller()
 
 
 def test_a_page_with_every_kind_of_furniture(labeller):
@@ -98,7 +99,7 @@ def test_a_very_long_article_is_kept_to_its_end(labeller):
     assert main_texts([page], labeller) == ["\n".join(paragraphs)]
 
 
-@pytest.mark.parametrize("naming, least_exact", [(0, 0.98), (1, 0.98), (2, 0.6)])
+@pytest.mark.parametrize("naming, least_exact", [(0, 0.98), (1, 0.98), (2, 0.9)])
 def test_held_out_layouts_with_named_and_unnamed_parts(labeller, naming, least_exact):
     vocabulary = words(random.Random(1), 5000)
     pages = [ComposedPage(vocabulary, 30_000 + 3 * number + naming) for number in range(100)]
@@ -106,6 +107,25 @@ def test_held_out_layouts_with_named_and_unnamed_parts(labeller, naming, least_e
     assert np.mean([text == "\n".join(page.main_blocks) for text, page in zip(found, pages)]) >= least_exact
 
 
+def test_held_out_layouts_with_misleading_and_missing_names(labeller):
+    pages = [ComposedPage(words(random.Random(1), 500), 30_000 + number, deceptive=True) for number in range(300)]
+    found = main_texts([page.html for page in pages], labeller)
+    assert np.mean([text == "\n".join(page.main_blocks) for text, page in zip(found, pages)]) >= 0.92
+
+
+@pytest.mark.parametrize("pages, least_exact", [(layouts.MISLEADING, 1), (layouts.UNSEEN, 0.7)])
+def test_hand_written_pages(labeller, pages, least_exact):
+    found = main_texts([page.format(*layouts.MAIN_BLOCKS) for page in pages], labeller)
+    assert all(found) and np.mean([text == "\n".join(layouts.MAIN_BLOCKS) for text in found]) >= least_exact
+
+
+def test_large_pages_are_trained_on_within_the_bound(spark, monkeypatch):
+    monkeypatch.setattr("feedbrief.llm.html.extraction.train_labeller", lambda examples, *_: examples)
+    page = "<nav><a>Home</a></nav><article>" + f"<p>{prose(random.Random(0), 4)}" * 1000 + "</article><footer>Imprint"
+    examples = fit_block_labeller(frame(spark, "page_id long, html string", [(1, page)]), max_page_blocks=6)
+    assert [labels.tolist() for _, labels in examples] == [[0, 1, 1, 1, 1, 0]]
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample):
     def article(page):
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
@@ -144,3 +164,21 @@ def test_gradients_agree_with_finite_differences():
         network.weights[name] += direction
         assert loss() - before == pytest.approx((gradient * direction).sum(), rel=1e-3)
         network.weights[name] -= direction
+
+
+def test_the_network_equals_a_plain_lstm_on_one_sequence_at_a_time():
+    def states(embedded, way):
+        state = cell = np.zeros(2)
+        for row in embedded:
+            gates = row @ weights[f"{way}_input"] + state @ weights[f"{way}_state"] + weights[f"{way}_bias"]
+            admit, forget, show = 1 / (1 + np.exp(-gates[:6].reshape(3, 2)))
+            cell = admit * np.tanh(gates[6:]) + forget * cell
+            yield (state := show * np.tanh(cell))
+
+    rng, lengths, expected = np.random.default_rng(0), np.array([2, 5, 1]), []
+    network, rows = BiLstm.untrained(3, rng, 4, 2), rng.normal(size=(8, 3))
+    weights = network.weights
+    for own in np.split(np.tanh(rows @ weights["embed"]), np.cumsum(lengths)[:-1]):
+        seen = np.hstack([own, list(states(own, "forward")), list(states(own[::-1], "backward"))[::-1]])
+        expected += list(1 / (1 + np.exp(-seen @ weights["output"])))
+    assert network.probabilities(network.embed(rows), lengths) == pytest.approx(expected)
