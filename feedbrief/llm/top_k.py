@@ -1,145 +1,149 @@
 """Exact top-k inner products by the three-phase uniform threshold method (Cao and Wang, 2004).
 
-A score is the sum of the partial scores of a few slices of the dimensions. Every slice of every block of
-candidates is one local list for a query.
+Every block of candidates holds one local score list for each query.
 
-1. The heads of all lists are gathered with their full scores. The k-th best is a floor for the answer.
-2. The floor goes out to all of the query's tiles. A candidate that reaches it has an equal share of it in
-   at least one slice, so the entries above that uniform cutoff are sufficient.
-3. The rest of those entries' scores is resolved exactly, and the best k of all tiles are the answer.
+1. The head of every list is gathered, with a bound on the rest of that list. The k-th best head is a safe cutoff.
+2. A query and its cutoff go out again only to the lists whose rest can reach it, which are few. They collect the
+   entries that may.
+3. Those entries' scores are resolved in exact integers. With the other lists' heads, they hold the best k.
 
-A block's slices lie in the same task, so phases 2 and 3 need no shuffle between them.
+Lists are scored in floating point. That is exact for vectors of any usual size, and has a known margin for others.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from feedbrief.llm import corpus, records, vectors
+from feedbrief.llm import corpus, vectors
 from feedbrief.operators.ranking import top_per_group
 
-_ENTRIES = "query_id long, vec_id long, score long"
-_MAX_SCORE = 1 << 62
-_MAX_EXACT_DOUBLE = float(1 << 53)
+_HEADS = "query_id long, block long, vec_id long, least double, rest double, rest_id long"
+_ENTRIES = "query_id long, vec_id long, rounded double, score long"
 _VALUES_AT_ONCE = 1 << 21
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id`` and ``embedding`` with each component x as the integer ``floor(scale * x)``.
+    """``vec_id`` and ``embedding`` with each component x as the whole number ``floor(scale * x)``, held in a double.
 
-    Vectors that are null or have a null or non-finite component are left out, and so are those too large
-    for 64-bit scores (a norm of 2 ** 31 after scaling). See :mod:`feedbrief.llm` for null and repeated ids,
-    further columns and empty tables.
+    Vectors that are null or have a null or non-finite component are left out. See :mod:`feedbrief.llm` for null
+    and repeated ids, further columns and empty tables.
     """
-    rows = corpus.one_row_per_id(embeddings, "vec_id", "embedding")
-    scaled = F.transform("embedding", lambda value: value.cast("double") * scale)
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value) < float(_MAX_SCORE)
-    usable = rows.where(vectors.is_finite("embedding") & fits)
-    whole = F.transform(scaled, lambda value: F.floor(value))
-    return usable.select(F.col("vec_id").cast("long"), whole.alias("embedding"))
+
+    def floored(value: Column) -> Column:
+        scaled = value.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).otherwise(scaled)
+
+    usable = corpus.one_row_per_id(embeddings, "vec_id", "embedding").where(vectors.is_finite("embedding"))
+    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", floored).alias("embedding"))
 
 
 def top_inner_products(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int = 5,
-    slices: int = 2,
-    query_rows: int = 32_768,
-    candidate_rows: int = 32_768,
+    queries: DataFrame, candidates: DataFrame, k: int = 5, query_rows: int = 32_768, candidate_rows: int = 32_768
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best candidates.
 
     Both inputs come from :func:`quantize`. A query is never its own candidate, ties go to the smaller
     ``vec_id``, and a query gets fewer rows only if there are fewer candidates. A shorter vector counts as
-    filled up with zeros. A task holds up to about ``query_rows`` and ``candidate_rows`` vectors; the larger
+    filled up with zeros. Vectors of any size take part; only a score that belongs in the result and does not fit
+    in 64 bits is an error. A task holds up to about ``query_rows`` and ``candidate_rows`` vectors; the larger
     they are, the fewer copies of each vector are shuffled.
     """
-    if k < 1 or slices < 1:
-        raise ValueError("k and slices must be positive.")
+    if k < 1:
+        raise ValueError("k must be positive.")
     queries = corpus.staged(queries.select("vec_id", "embedding"), "query-vectors")
     candidates = corpus.staged(candidates.select("vec_id", "embedding"), "candidate-vectors")
     cores = queries.sparkSession.sparkContext.defaultParallelism
     blocks = {
         "left_blocks": F.lit(max(1, math.ceil(queries.count() / query_rows))),
-        "right_blocks": F.lit(max(2 * cores, math.ceil(candidates.count() / candidate_rows))),
+        "right_blocks": F.lit(max(2 * cores, 4 * k, math.ceil(candidates.count() / candidate_rows))),
     }
-
-    def heads(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _by_strips(asking, offered, slices, lambda strip: strip.list_heads(k))
-
-    def sufficient(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _by_strips(asking, offered, slices, lambda strip: strip.reaching_floors(k))
-
-    def best(entries: DataFrame) -> DataFrame:
-        return top_per_group(entries, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-
-    queries, candidates = queries.withColumns(blocks), candidates.withColumns(blocks)
-    gathered = best(vectors.per_tile(queries, candidates, [], heads, _ENTRIES))
-    floors = corpus.staged(gathered.where(F.col("rank") == k).selectExpr("query_id vec_id", "score floor"), "floors")
-    resolved = best(vectors.per_tile(queries.join(floors, "vec_id", "left"), candidates, [], sufficient, _ENTRIES))
-    return resolved.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
-
-
-def _by_strips(queries: pa.Table, candidates: pa.Table, slices: int, phase: Callable[["_Strip"], pa.Table]) -> pa.Table:
-    """Run a phase on a tile, for as many queries at a time as have their scores fit in a few megabytes."""
-    width = max(1, vectors.widest(queries["embedding"], candidates["embedding"]))
-    block = candidates["vec_id"].to_numpy(), vectors.to_matrix(candidates["embedding"], width)
-    step = max(1, _VALUES_AT_ONCE // max(1, candidates.num_rows))
-    firsts = range(0, max(1, queries.num_rows), step)
-    return pa.concat_tables(phase(_Strip(queries.slice(first, step), *block, slices)) for first in firsts)
+    grid = queries.withColumns(blocks), candidates.withColumns(blocks)
+    heads = corpus.staged(vectors.per_tile(*grid, [], _by_strips(_Strip.heads, _HEADS), _HEADS), "list-heads")
+    kth = top_per_group(heads, ["query_id"], [F.desc("least"), "vec_id"], k, "rank").where(F.col("rank") == k)
+    judged = heads.join(kth.selectExpr("query_id", "least AS cutoff", "vec_id AS cutoff_id"), "query_id", "left")
+    reaches = F.expr("cutoff IS NULL OR rest > cutoff OR rest = cutoff AND rest_id < cutoff_id")
+    is_open = reaches & (F.col("rest") > -math.inf)
+    lists = corpus.staged(judged.withColumn("open", is_open).where("open OR least >= nvl(cutoff, least)"), "lists")
+
+    placed = candidates.withColumn("block", vectors.block_number(blocks["right_blocks"]))
+    visits = lists.where("open").selectExpr("query_id AS vec_id", "block", "cutoff")
+    collected = _collected(visits, queries, placed, k, query_rows)
+    known = lists.where("NOT open").selectExpr("query_id", "vec_id", "least AS rounded", "bigint(least) AS score")
+    order = [F.desc("rounded"), F.desc("score"), "vec_id"]
+    best = top_per_group(known.unionByName(collected), ["query_id"], order, k, "rank")
+    overflow = F.raise_error(F.format_string("The score of %s for query %s exceeds 64 bits.", "vec_id", "query_id"))
+    return best.select("query_id", F.col("rank").cast("int"), "vec_id", F.coalesce("score", overflow).alias("score"))
+
+
+def _collected(visits: DataFrame, queries: DataFrame, candidates: DataFrame, k: int, query_rows: int) -> DataFrame:
+    """The sufficient entries for each query's ``cutoff`` in each ``block`` that it visits. No other block moves."""
+    salts = corpus.salts_per_bucket(visits, "block", F.lit(1), query_rows)
+    asking = visits.join(salts, "block").withColumn("salt", vectors.block_number("salts")).join(queries, "vec_id")
+    offered = candidates.join(salts, "block").withColumn("salt", F.expr("explode(sequence(0L, salts - 1))"))
+    tiles = asking.groupBy("block", "salt").cogroup(offered.drop("salts").groupBy("block", "salt"))
+    return tiles.applyInArrow(_by_strips(lambda strip: strip.sufficient_entries(k), _ENTRIES), _ENTRIES)
+
+
+def _by_strips(phase: Callable[["_Strip"], dict], columns: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Runs a phase on a tile, for as many queries at a time as have their scores fit in a few megabytes."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def run(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        if not (queries.num_rows and candidates.num_rows):
+            return schema.empty_table()
+        candidates, width = candidates.sort_by("vec_id"), vectors.widest(queries["embedding"], candidates["embedding"])
+        matrix, step = vectors.to_matrix(candidates["embedding"], width), 1 + _VALUES_AT_ONCE // candidates.num_rows
+        block = candidates["vec_id"].to_numpy(), matrix, np.linalg.norm(matrix, axis=1)
+        strips = (_Strip(queries.slice(first, step), *block) for first in range(0, queries.num_rows, step))
+        return pa.concat_tables(pa.table(phase(strip), schema) for strip in strips)
+
+    return run
 
 
 class _Strip:
-    """Some queries and a block of candidates. Neither phase returns more than k entries per query."""
+    """The score lists of some queries in one block of candidates, which are in the order of their ids."""
 
-    def __init__(self, queries: pa.Table, candidate_ids: np.ndarray, candidates: np.ndarray, slices: int):
-        self._table, self._slices = queries, slices
-        self._query_ids, self._candidate_ids = queries["vec_id"].to_numpy(), candidate_ids
+    def __init__(self, queries: pa.Table, ids: np.ndarray, candidates: np.ndarray, norms: np.ndarray):
+        self._table, self._query_ids, self._ids = queries, queries["vec_id"].to_numpy(), ids
         self._queries, self._candidates = vectors.to_matrix(queries["embedding"], candidates.shape[1]), candidates
-        self._own = self._query_ids[:, None] == candidate_ids
-
-    def list_heads(self, k: int) -> pa.Table:
-        """The best of the k leading entries of each list, not counting the query itself."""
-        chosen = np.full(self._own.shape, len(self._candidates) <= k + 1)
-        if not chosen.all():
-            for scores in self._partial_scores():
-                np.put_along_axis(chosen, np.argpartition(scores, -k - 1, axis=1)[:, -k - 1 :], True, axis=1)
-        return self._best(*self._resolve(chosen), k)
-
-    def reaching_floors(self, k: int) -> pa.Table:
-        """The best entries whose scores reach their query's ``floor``; a query with few candidates has none."""
-        floors = self._table["floor"].fill_null(1 - 2 * _MAX_SCORE).to_numpy()
-        cutoffs = -(-floors // self._slices)
-        chosen = np.zeros(self._own.shape, bool)
-        for scores in self._partial_scores():
-            chosen |= scores >= cutoffs[:, None]
-        queries, candidates, scores = self._resolve(chosen)
-        enough = scores >= floors[queries]
-        return self._best(queries[enough], candidates[enough], scores[enough], k)
-
-    def _partial_scores(self) -> Iterator[np.ndarray]:
-        """Each slice's scores. Doubles multiply much faster, and are used where they are sure to be exact."""
-        norms = [np.linalg.norm(side, axis=1).max(initial=0) for side in (self._queries, self._candidates)]
-        dtype = np.float64 if 2 * math.prod(norms) < _MAX_EXACT_DOUBLE else np.int64
-        for first in range(self._slices):
-            part = np.s_[:, first :: self._slices]
-            yield self._queries[part].astype(dtype) @ self._candidates[part].astype(dtype).T
-
-    def _resolve(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        queries, candidates = np.nonzero(chosen & ~self._own)
-        scores = np.empty(len(queries), np.int64)
-        step = max(1, _VALUES_AT_ONCE // self._queries.shape[1])
-        for first in range(0, len(scores), step):
-            part = slice(first, first + step)
-            scores[part] = np.einsum("ij,ij->i", self._queries[queries[part]], self._candidates[candidates[part]])
-        return queries, candidates, scores
-
-    def _best(self, queries: np.ndarray, candidates: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
-        query_ids, vec_ids = self._query_ids[queries], self._candidate_ids[candidates]
-        order = np.lexsort([vec_ids, -scores, query_ids])
-        order = order[records.places_in_runs(records.run_starts(query_ids[order])) < k]
-        return pa.table({"query_id": query_ids[order], "vec_id": vec_ids[order], "score": scores[order]})
+        self._query_norms, self._norms = np.linalg.norm(self._queries, axis=1), norms
+        self._most = self._queries @ candidates.T
+        if self._margin(self._query_norms.max() * norms.max()):
+            self._most += self._margin(np.outer(self._query_norms, norms))
+        self._most[self._query_ids[:, None] == ids] = -np.inf
+
+    def heads(self) -> dict:
+        """Each list's head with the ``least`` that it scores, and the most that any entry not yet known can."""
+        rows, first = np.arange(len(self._most)), self._most.argmax(axis=1)
+        margin, most = self._margin(self._query_norms * self._norms[first]), self._most[rows, first]
+        self._most[rows, first] = np.where(margin == 0, -np.inf, most)
+        second, blocks = self._most.argmax(axis=1), self._table["right_block"].to_numpy()
+        found = {"query_id": self._query_ids, "block": blocks, "vec_id": self._ids[first]}
+        found |= {"least": most - 2 * margin, "rest": self._most[rows, second], "rest_id": self._ids[second]}
+        return {name: values[most > -np.inf] for name, values in found.items()}
+
+    def sufficient_entries(self, k: int) -> dict:
+        """Each list's best ``k`` of the entries that may reach its ``cutoff``. A score beyond 64 bits is null."""
+        cutoffs, found = self._table["cutoff"].fill_null(-np.finfo(float).max).to_numpy(), []
+        for query_id, query, most, cutoff in zip(self._query_ids, self._queries, self._most, cutoffs):
+            places = np.flatnonzero(most >= cutoff)
+            unsure = self._margin(np.linalg.norm(query) * self._norms[places]) > 0
+            sure = places[~unsure][np.argsort(-most[places[~unsure]], kind="stable")[:k]]
+            scores = {place: int(most[place]) for place in sure}
+            for place in places[unsure]:
+                scores[place] = math.sumprod(map(int, query), map(int, self._candidates[place]))
+            best = sorted(scores, key=lambda place: (-scores[place], place))[:k]
+            found += [(query_id, self._ids[place], scores[place]) for place in best]
+        query_ids, vec_ids, scores = zip(*found) if found else ((), (), ())
+        fitting = [score if -(1 << 63) <= score < 1 << 63 else None for score in scores]
+        return {"query_id": query_ids, "vec_id": vec_ids, "rounded": list(map(float, scores)), "score": fitting}
+
+    def _margin(self, norm_products: np.ndarray) -> np.ndarray:
+        """More than a score can be off by; 0 where every partial sum is a whole number that a double holds."""
+        return np.where(norm_products < 2.0**52, 0, norm_products * (self._queries.shape[1] + 4) * 2.0**-51)

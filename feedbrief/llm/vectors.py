@@ -27,6 +27,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def block_number(n_blocks: Column | str) -> Column:
+    """The block, from 0, of the row with this ``vec_id``."""
+    return F.pmod(F.xxhash64("vec_id"), n_blocks)
+
+
 def per_tile(
     left: DataFrame, right: DataFrame, keys: Sequence[str], work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
@@ -39,7 +44,7 @@ def per_tile(
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         # Fresh names for all columns keep the two sides apart when they come from one table.
         columns = [F.col(name).alias(name) for name in rows.columns if name not in ("left_blocks", "right_blocks")]
-        block = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_blocks")).alias(f"{own}_block")
+        block = block_number(f"{own}_blocks").alias(f"{own}_block")
         partners = F.explode(F.expr(f"sequence(0L, {other}_blocks - 1)")).alias(f"{other}_block")
         return rows.select(*columns, block, partners)
 
