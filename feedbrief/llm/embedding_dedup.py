@@ -2,7 +2,8 @@
 
 Plain cells miss the pairs that a border separates. One vector of such a pair lies within half their
 distance of that border, so here each vector also visits the cells whose borders are that close. Comparing
-every cell's residents with its residents and visitors then finds all pairs.
+every cell's residents with its residents and visitors then finds all pairs. In many dimensions nearly every
+border is that close, but a partner is almost always behind one of the nearest, so by default only those count.
 """
 
 import math
@@ -24,6 +25,9 @@ MAX_CENTROID_VALUES = 1 << 22
 # The centroids are fitted on a sample of this many vectors for each of them. All vectors are assigned.
 SAMPLE_PER_CELL = 64
 
+# Copies of a vector are known by a 128-bit digest, so that joining the results back moves no vector.
+_DIGEST = ["digest_high", "digest_low"]
+_POINT = ["label", *_DIGEST]
 _CELL = ["label", "width", "cell"]
 _SCORES_AT_ONCE = 1 << 21
 _ROUNDING = 1e-9
@@ -36,7 +40,7 @@ def embedding_duplicates(
     cell_rows: int = 512,
     block_rows: int = 1024,
     iterations: int = 4,
-    border_share: float = 1.0,
+    max_cells: int | None = 5,
 ) -> DataFrame:
     """Link the vectors with equal ``label`` (all, if that is None) and a cosine of ``min_cosine`` or more.
 
@@ -46,26 +50,26 @@ def embedding_duplicates(
     null and repeated ids, further columns and empty tables.
 
     Cells hold about ``cell_rows`` vectors of the largest label, and a crowded cell is compared in tiles of
-    ``block_rows`` by many tasks. These two and the k-means ``iterations`` change only the work. A
-    ``border_share`` below 1 narrows the strip in which vectors visit across a border. That saves much of the
-    shuffle and, in many dimensions, loses very few pairs.
+    ``block_rows`` by many tasks. These two and the k-means ``iterations`` change only the work. A vector is
+    compared in its ``max_cells`` nearest cells, which misses very few links; with ``None``, none is missed.
     """
     rows = corpus.one_row_per_id(embeddings, "vec_id", "embedding").select(
         F.col("vec_id").cast("long"), "embedding", (F.lit(0) if label is None else F.col(label)).alias("label")
     )
+    rows = rows.withColumns({name: F.xxhash64(F.lit(name), "embedding", F.size("embedding")) for name in _DIGEST})
     usable = rows.where(F.isnotnull("label") & vectors.is_finite("embedding") & F.exists("embedding", lambda x: x != 0))
-    points = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    points = corpus.staged(points, "distinct-vectors")
+    firsts = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
+    points = corpus.staged(usable.groupBy(*_POINT).agg(*firsts), "distinct-vectors")
 
-    strip = border_share * math.sqrt(max(0.0, 2 - 2 * min_cosine) + _ROUNDING) / 2
-    placed = corpus.staged(_in_cells(points, fit_centroids(points, cell_rows, iterations), strip), "cells")
+    strip = math.sqrt(max(0.0, 2 - 2 * min_cosine) + _ROUNDING) / 2
+    placed = corpus.staged(_in_cells(points, fit_centroids(points, cell_rows, iterations), strip, max_cells), "cells")
     found = corpus.staged(_compare(placed, min_cosine, block_rows), "vector-links")
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("linked_to").alias("b")))
     degrees = found.groupBy(F.col("vec_id").alias("node")).agg(F.sum("n_links").alias("n_links"))
 
-    nodes = points.withColumnRenamed("vec_id", "node")
+    nodes = points.drop("embedding").withColumnRenamed("vec_id", "node")
     described = nodes.join(degrees, "node", "left").join(components, "node", "left")
-    labelled = lookup(rows, described, ["label", "embedding"]).selectExpr(
+    labelled = lookup(rows, described, _POINT).selectExpr(
         "vec_id",
         "coalesce(n_links, 0) + coalesce(copies - 1, 0) AS n_links",
         "coalesce(component, node, vec_id) AS component_id",
@@ -110,8 +114,8 @@ def _cell_sums(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _in_cells(points: DataFrame, centroids: np.ndarray, strip: float) -> DataFrame:
-    """Add each vector's ``home`` cell, and as ``cells`` that and all whose border with it is within ``strip``."""
+def _in_cells(points: DataFrame, centroids: np.ndarray, strip: float, max_cells: int | None) -> DataFrame:
+    """Add each vector's ``home`` cell, and as ``cells`` that and the nearest whose border is within ``strip``."""
     shared = points.sparkSession.sparkContext.broadcast(centroids)
 
     @F.arrow_udf("home long, cells array<long>")
@@ -121,11 +125,14 @@ def _in_cells(points: DataFrame, centroids: np.ndarray, strip: float) -> DataFra
             homes = scores.argmax(axis=1)
             apart = np.sqrt(np.abs(squares[homes, None] + squares - 2 * shared.value[homes] @ shared.value.T))
             near = scores.max(axis=1, keepdims=True) - scores <= strip * apart + _ROUNDING
+            if max_cells is not None and max_cells < len(squares):
+                scores[np.arange(len(homes)), homes] = np.inf
+                np.put_along_axis(near, np.argpartition(scores, -max_cells)[:, :-max_cells], False, axis=1)
             cells = pa.ListArray.from_arrays(np.append(0, np.cumsum(near.sum(axis=1))), np.nonzero(near)[1])
             parts.append(pa.StructArray.from_arrays([homes, cells], ["home", "cells"]))
         return pa.concat_arrays(parts)
 
-    return points.withColumn("place", locate("embedding")).select(*points.columns, "place.*")
+    return points.withColumn("place", locate("embedding")).select(*points.drop(*_DIGEST).columns, "place.*")
 
 
 def _scored(embeddings: pa.Array, centroids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -2,8 +2,10 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from feedbrief.llm import embedding_dedup, top_k
 from feedbrief.llm.embedding_dedup import embedding_duplicates
 from feedbrief.llm.top_k import quantize, top_inner_products
 from tests.llm.support import EMBEDDINGS, smallest_reachable
@@ -28,31 +30,46 @@ def test_links_equal_brute_force_across_cell_borders(spark, many_tasks, cell_row
     ]
     degree, component = np.bincount(np.ravel(links), minlength=len(rows)), smallest_reachable(range(len(rows)), links)
     found = embedding_duplicates(
-        frame(spark, EMBEDDINGS, rows).repartition(3), cell_rows=cell_rows, block_rows=block_rows
+        frame(spark, EMBEDDINGS, rows).repartition(3), cell_rows=cell_rows, block_rows=block_rows, max_cells=None
     )
     assert rows_of(found, "vec_id") == [
         {"vec_id": i, "n_links": degree[i], "component_id": component[i], "kept": component[i] == i} for i in component
     ]
 
 
-@pytest.mark.parametrize("border_share, least_recall", [(1.0, 1.0), (0.3, 0.97)])
-def test_recall_of_pairs_just_above_the_threshold_in_64_dimensions(spark, border_share, least_recall):
+@pytest.mark.parametrize("max_cells, least_recall", [(None, 1.0), (5, 0.99)])
+def test_recall_of_pairs_just_above_the_threshold_in_64_dimensions(spark, max_cells, least_recall):
     originals, offsets = np.random.default_rng(0).normal(size=(2, 1500, 64))
     copies = originals + 0.19 * offsets * (np.linalg.norm(originals, axis=1) / np.linalg.norm(offsets, axis=1))[:, None]
     rows = [(i, vector, 0) for i, vector in enumerate(np.vstack([originals, copies]).tolist())]
-    found = embedding_duplicates(frame(spark, EMBEDDINGS, rows), cell_rows=100, border_share=border_share)
+    found = embedding_duplicates(frame(spark, EMBEDDINGS, rows), cell_rows=100, max_cells=max_cells)
     assert found.where("n_links = 1 AND component_id = vec_id - 1500").count() >= least_recall * 1500
 
 
+@pytest.mark.parametrize("n_pairs", [2500, 10_000])
+def test_in_768_dimensions_a_vector_visits_few_cells_and_still_meets_its_partner(spark, monkeypatch, n_pairs):
+    def counting(placed, *rest):
+        visits.append(placed.selectExpr("avg(size(cells))").first()[0])
+        return compare(placed, *rest)
+
+    visits, compare = [], embedding_dedup._compare
+    monkeypatch.setattr(embedding_dedup, "_compare", counting)
+    originals, offsets = np.random.default_rng(0).standard_normal((2, n_pairs, 768), np.float32)
+    points = pa.array(list(np.vstack([originals, originals + 0.18 * offsets])))
+    table = spark.createDataFrame(pa.table({"vec_id": range(len(points)), "embedding": points}))
+    found = embedding_duplicates(table, label=None)
+    assert found.where(f"component_id = vec_id - {n_pairs}").count() >= 0.98 * n_pairs and visits[0] <= 5
+
+
 def test_a_cosine_of_exactly_the_threshold_links(spark):
     vectors = [[3.0, 0.0, 0.0, 0.0], [49.0, 7.0, 7.0, 1.0], [49.0, -7.0, -7.0, -1.001]]
     found = embedding_duplicates(frame(spark, EMBEDDINGS, [(i, vector, 0) for i, vector in enumerate(vectors)]))
     assert column(found, "component_id", "vec_id") == [0, 0, 2]
 
 
-@pytest.mark.parametrize("slices, candidate_rows", [(2, 40), (3, 3), (1, 4096)])
-def test_top_scores_equal_brute_force(spark, many_tasks, slices, candidate_rows):
-    rng = np.random.default_rng(slices)
+@pytest.mark.parametrize("seed, candidate_rows", [(2, 40), (3, 3), (1, 4096)])
+def test_top_scores_equal_brute_force(spark, many_tasks, seed, candidate_rows):
+    rng = np.random.default_rng(seed)
     usable = rng.normal(size=(120, 4)).astype(np.float32).tolist()
     usable += [[0.0] * 4] * 8 + [[2.0, 2.0, -2.0, 2.0]] * 20 + [
         [], [-1.0], [3e6, 3e6 + 1, 0.25, 0.0], [3e6, 3e6, 0.5, 0.0]
@@ -63,11 +80,35 @@ def test_top_scores_equal_brute_force(spark, many_tasks, slices, candidate_rows)
         scores = sorted((-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in enumerate(whole) if i != query)
         expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)]
 
-    vectors = quantize(frame(spark, EMBEDDINGS, [(i, v, None) for i, v in enumerate([*usable, *UNUSABLE, [1e30]])]))
-    found = top_inner_products(vectors.where("vec_id % 2 = 0"), vectors, 5, slices, 30, candidate_rows)
+    vectors = quantize(frame(spark, EMBEDDINGS, [(i, v, None) for i, v in enumerate([*usable, *UNUSABLE])]))
+    found = top_inner_products(vectors.where("vec_id % 2 = 0"), vectors, 5, 30, candidate_rows)
     assert [tuple(row.values()) for row in rows_of(found, "query_id", "rank")] == expected
 
 
 def test_a_query_gets_all_candidates_if_there_are_fewer_than_k(spark):
     vectors = quantize(frame(spark, EMBEDDINGS, [(0, [1.0], 0), (1, [-0.001], 0), (2, [0.5], 0)]))
     assert column(top_inner_products(vectors.where("vec_id = 0"), vectors), "score", "rank") == [256 * 128, -256]
+
+
+def test_large_vectors_take_part_and_only_a_result_beyond_64_bits_is_an_error(spark):
+    def best(*embeddings: list[float]) -> list[tuple[int, int]]:
+        vectors = quantize(frame(spark, EMBEDDINGS, [(i, vector, 0) for i, vector in enumerate(embeddings)]))
+        found = rows_of(top_inner_products(vectors.where("vec_id = 0"), vectors, k=2), "rank")
+        return [(row["vec_id"], row["score"]) for row in found]
+
+    cancelling = [[2.0**100, small, -(2.0**100)] for small in range(30)]
+    assert best([1, 1, 1], [1e7, 0, 0], [-1e30], *cancelling) == [(1, 655_360_000_000), (32, 29 << 16)]
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        best([1.0], [1e30])
+
+
+def test_the_cutoff_spares_most_lists_a_second_visit_also_among_copies(spark, monkeypatch):
+    visited, collect = [], top_k._collected
+    monkeypatch.setattr(top_k, "_collected", lambda *inputs: visited.append(inputs[0].count()) or collect(*inputs))
+    points = np.vstack([np.random.default_rng(0).normal(size=(2000, 16)), np.ones((1000, 16))]).astype(np.float32)
+    vectors = quantize(frame(spark, EMBEDDINGS, [(i, vector, 0) for i, vector in enumerate(points.tolist())]))
+    found = top_inner_products(vectors.where("vec_id % 10 = 0"), vectors, candidate_rows=100)
+    whole = np.floor(256 * points.astype(float)).astype(np.int64)
+    expected = np.argsort(np.diag([1 << 60] * 3000)[::10] - whole[::10] @ whole.T, kind="stable")[:, :5]
+    assert column(found, "vec_id", "query_id", "rank") == expected.ravel().tolist()
+    assert visited[0] <= 0.03 * 300 * 30
