@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from feedbrief.operators.joins import broadcast_if_small
-from feedbrief.workspace import materialize_as_table
+from feedbrief.workspace import LoopState, materialize_as_table
 
 # Python works on this much text at a time; only a single longer text makes a larger batch.
 BATCH_BYTES = 2 << 20
@@ -41,14 +41,17 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return whole.groupBy(key).agg(F.max_by("row", F.struct(content, F.to_json("row"))).alias("row")).select("row.*")
 
 
-def staged(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared checkpoint folder, free the shuffle files behind them and go on from there."""
+def staged(rows: DataFrame, place: str | LoopState) -> DataFrame:
+    """Write ``rows`` to the shared checkpoint folder, free the shuffle files behind them and go on from there.
+
+    ``place`` is a label for a new table, or a loop's state, whose earlier version is then discarded.
+    """
     settings = rows.sparkSession.conf
     before = {name: settings.get(name) for name in _WHILE_STAGING}
     try:
         for name, value in _WHILE_STAGING.items():
             settings.set(name, value)
-        return materialize_as_table(rows, label)
+        return materialize_as_table(rows, place) if isinstance(place, str) else place.advance(rows)
     finally:
         for name, value in before.items():
             settings.set(name, value)

@@ -3,8 +3,9 @@
 1. Documents with equal shingle sets are represented by the smallest id among them.
 2. Every shingle's documents are counted, and documents are indexed by the signatures of
    :mod:`feedbrief.llm.shingles`. Most documents have too many shingles of their own to need any.
-3. Documents that share a signature are compared on their texts. For groups, that is skipped where links
-   found before connect them already, so n near copies cost about n comparisons instead of n squared.
+3. Documents that share a signature are compared on their texts, unless small bitmaps of their sets prove them
+   too different. For groups, the closest go first, and a pair is skipped once other links connect it. So n
+   near copies cost about n comparisons instead of n squared.
 """
 
 from collections.abc import Iterator
@@ -36,6 +37,8 @@ _PROBE_GROWTH = 30
 _TASK_ROWS = 100_000
 _TASK_PAIRS = 1_000
 _TILE_POSTINGS = 1_000
+_BITMAP_WORDS = 16
+_CLOSEST_FIRST = 2
 
 
 @dataclass(frozen=True)
@@ -66,8 +69,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
     no links. See :mod:`feedbrief.llm` for null and repeated ids, further columns and empty tables.
     """
     texts, sets, postings = _indexed(corpus.one_row_per_id(docs), similarity)
-    postings = _undecided(postings.withColumn("component", F.col("doc_id")), postings.count())
-    pairs = _verified(_within_reach(postings), _texts_of(postings, texts), similarity)
+    alone = postings.withColumn("component", F.col("doc_id"))
+    postings = corpus.staged(_undecided(alone, postings.count()), "open-signatures")
+    texts = _texts_of(postings, texts, similarity)
+    pairs = _verified(_plausible(_within_reach(postings), texts, similarity), texts, similarity)
     return SimilarPairs(sets.withColumnRenamed("node", "representative"), pairs)
 
 
@@ -197,23 +202,41 @@ def _linked(texts: DataFrame, postings: DataFrame, similarity: Similarity) -> Da
     leave its list. Rounds take ever more probes, and end when no list spans two components.
     """
     components = empty_frame(texts.sparkSession, StructType.fromDDL("node long, component long"))
-    postings = _undecided(postings.withColumn("component", F.col("doc_id")), postings.count())
-    texts = _texts_of(postings, texts)
-    n_probes = 1
+    state, n_probes = LoopState("open-signatures"), 1
+    postings = corpus.staged(_undecided(postings.withColumn("component", F.col("doc_id")), postings.count()), state)
+    texts = _texts_of(postings, texts, similarity)
     while n_postings := postings.count():
         outsiders = postings.where(F.col("component") != F.col("largest"))
         probes = top_per_group(outsiders, ["signature"], [F.desc("centrality"), "doc_id"], n_probes)
         probes = corpus.staged(coalesced_for(probes, n_postings, _TASK_ROWS), "probes")
-        links = _verified(_candidates(probes, postings, n_postings * n_probes), texts, similarity)
-        if not links.isEmpty():
-            components = connected_components(links.select("a", "b").union(components))
+        pairs = _plausible(_candidates(probes, postings, n_postings * n_probes), texts, similarity)
+        components = _joined_by(pairs, components, texts, similarity)
         remaining = postings.join(probes, ["signature", "doc_id"], "left_anti").drop("component", "largest")
         relabelled = remaining.join(components.toDF("doc_id", "component"), "doc_id", "left")
-        postings = _undecided(relabelled.withColumn("component", F.coalesce("component", "doc_id")), n_postings)
+        undecided = _undecided(relabelled.withColumn("component", F.coalesce("component", "doc_id")), n_postings)
+        postings = corpus.staged(undecided, state)
         n_probes *= _PROBE_GROWTH
     return components
 
 
+def _joined_by(pairs: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components with the links among ``pairs`` added, verifying ever more of each document's closest first."""
+    n_closest = _CLOSEST_FIRST
+    while n_pairs := pairs.count():
+        closest = corpus.staged(top_per_group(pairs, ["b"], ["gap", "a"], n_closest), "closest-pairs")
+        links = _verified(closest, texts, similarity)
+        if not links.isEmpty():
+            components = connected_components(links.select("a", "b").union(components))
+        if closest.count() == n_pairs:
+            break
+        pairs = pairs.join(closest, ["a", "b"], "left_anti")
+        for end in ("a", "b"):
+            pairs = lookup(pairs, components.toDF(end, f"of_{end}"), [end])
+        pairs = corpus.staged(pairs.where("nvl(of_a, a) != nvl(of_b, b)").select("a", "b", "gap"), "open-pairs")
+        n_closest *= _PROBE_GROWTH
+    return components
+
+
 def _undecided(postings: DataFrame, n_postings: int) -> DataFrame:
     """The postings that could still link two components, with the ``largest`` component of their list.
 
@@ -234,7 +257,7 @@ def _undecided(postings: DataFrame, n_postings: int) -> DataFrame:
     )
     open_lists = lookup(postings, lists.where("components > 1 AND most_reach >= least_size"), ["signature"], "inner")
     possible = coalesced_for(open_lists.where("reach >= least_size AND size <= most_reach"), n_postings, _TASK_ROWS)
-    return corpus.staged(possible.drop("components", "least_size", "most_reach"), "open-signatures")
+    return possible.drop("components", "least_size", "most_reach")
 
 
 def _candidates(probes: DataFrame, postings: DataFrame, most_pairs: int) -> DataFrame:
@@ -264,8 +287,32 @@ def _within_reach(postings: DataFrame) -> DataFrame:
     return corpus.staged(ends.distinct(), "candidate-pairs")
 
 
-def _texts_of(postings: DataFrame, texts: DataFrame) -> DataFrame:
-    return corpus.staged(corpus.pick_documents(texts, postings.select("doc_id").distinct()), "candidate-texts")
+def _texts_of(postings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The posted documents' texts, each with the ``size`` of its set and a ``bitmap`` in which a token flips a bit."""
+
+    @F.arrow_udf("size long, bitmap array<long>")
+    def sketched(texts: pa.Array) -> pa.Array:
+        sketches, bits = [], 64 * _BITMAP_WORDS
+        for hashes in similarity.hashed_shingles(texts.to_pylist()):
+            flipped = np.bincount((hashes >> 32).astype("i8") % bits, minlength=bits) & 1
+            sketches.append((len(hashes), np.packbits(flipped).view("i8")))
+        return pa.array(sketches, pa.struct({"size": pa.int64(), "bitmap": pa.list_(pa.int64())}))
+
+    posted = corpus.pick_documents(texts, postings.select("doc_id").distinct()).withColumn("set", sketched("text"))
+    return corpus.staged(posted.select("doc_id", "text", "set.*"), "candidate-texts")
+
+
+def _plausible(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that their bitmaps do not rule out, with the ``gap`` between those.
+
+    Each bit in which two bitmaps differ takes a token that only one set has (Sandes, Teodoro and Melo, 2020).
+    """
+    for end in ("a", "b"):
+        pairs = lookup(pairs, texts.selectExpr(f"doc_id AS {end}", f"struct(size, bitmap) AS set_{end}"), [end])
+    gap = sum(F.expr(f"bit_count(set_a.bitmap[{word}] ^ set_b.bitmap[{word}])") for word in range(_BITMAP_WORDS))
+    tolerated = F.expr("set_a.size + set_b.size") * (100 - similarity.percent)
+    close = pairs.withColumn("gap", gap).where(F.col("gap") * (100 + similarity.percent) <= tolerated)
+    return corpus.staged(close.select("a", "b", "gap"), "plausible-pairs")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -280,6 +327,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             columns = {"a": batch["a"], "b": batch["b"], "n_common": common, "jaccard": common / union}
             yield pa.record_batch(columns).filter(similarity.holds(common, union))
 
+    texts = texts.drop("size", "bitmap")
     with_texts = lookup(lookup(pairs, texts.toDF("a", "text_a"), ["a"]), texts.toDF("b", "text_b"), ["b"])
     with_texts = coalesced_for(with_texts, pairs.count(), _TASK_PAIRS)
     return corpus.staged(with_texts.mapInArrow(similar, "a long, b long, n_common long, jaccard double"), "links")

@@ -107,3 +107,15 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     texts = [" ".join(edited(rng, base, 2)) for _ in range(600)]
     assert set(column(near_duplicate_groups(documents(spark, texts)), "component_id")) == {0}
     assert sum(compared) < 20 * len(texts)
+
+
+@pytest.mark.parametrize("n_docs", [200, 800])
+def test_a_family_from_one_template_costs_a_few_comparisons_a_document(spark, monkeypatch, n_docs):
+    rng, compared, verify = random.Random(6), [], jaccard_join._verified
+    monkeypatch.setattr(
+        jaccard_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest)
+    )
+    slots = [words(rng, 1 + (place % 10 == 5)) for place in range(200)]
+    texts = [" ".join(map(rng.choice, slots)) for _ in range(n_docs)]
+    assert rows_of(near_duplicate_groups(documents(spark, texts)), "doc_id") == groups_by_brute_force(texts)
+    assert sum(compared) < 4 * n_docs
