@@ -3,7 +3,7 @@
 import math
 import string
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from operator import eq
 
@@ -13,6 +13,7 @@ from feedbrief.llm.training import sigmoid
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
+VOWELS = b"aeiouyAEIOUY"
 _LONGEST_WORD_LETTERS = 20
 
 # The most common function words of English, German, French and Spanish.
@@ -35,6 +36,11 @@ _ASCII_KINDS = {
 BYTE_KINDS = bytes(_ASCII_KINDS.get(chr(byte), SYMBOL) if byte < 0x80 else NON_ASCII for byte in range(256))
 
 
+def repeated_phrases(words: Sequence[bytes]) -> int:
+    """How many runs of four words stood in the text before."""
+    return max(0, len(words) - 3) - len(set(zip(words, words[1:], words[2:], words[3:])))
+
+
 class TextCounts:
     """What the labellers look at, counted once over a whole UTF-8 text.
 
@@ -42,7 +48,7 @@ class TextCounts:
     """
 
     def __init__(self, text: bytes):
-        self.words = text.split()
+        self.whole, self.words = text, text.split()
         self.word_counts = Counter(self.words)
         self.kinds = np.bincount(np.frombuffer(text.translate(BYTE_KINDS), np.uint8), minlength=8).tolist()
         self.length = max(len(self.words), (self.kinds[LOWER] + self.kinds[UPPER]) // _LONGEST_WORD_LETTERS)
@@ -115,6 +121,26 @@ def vocabulary_richness(text: TextCounts) -> float:
     return math.log(len(text.word_counts) + 1) / math.log(len(text.words) + 1)
 
 
+def repeated_phrase_share(text: TextCounts) -> float:
+    return text.per_word(repeated_phrases(text.words))
+
+
+def repeated_line_share(text: TextCounts) -> float | None:
+    """Bytes in lines and sentences that stood in the text before."""
+    lines = text.whole.replace(b". ", b".\n").splitlines()
+    return 1 - sum(map(len, set(lines))) / sum(map(len, lines)) if len(lines) > 2 else None
+
+
+def vowel_share(text: TextCounts) -> float | None:
+    """Of the letters. Accented letters, of two bytes each, are taken for vowels."""
+    accented, plain = text.kinds[NON_ASCII] / 2, len(text.whole) - len(text.whole.translate(None, VOWELS))
+    return (plain + accented) / (text.kinds[LOWER] + text.kinds[UPPER] + accented) if text.is_latin() else None
+
+
+def stops_per_word(text: TextCounts) -> float | None:
+    return text.kinds[STOP] / text.length if text.is_latin() else None
+
+
 LABELLERS = (
     Labeller(symbols_per_word, good=0.1, bad=0.25),
     Labeller(capital_share, good=0.15, bad=0.4),
@@ -125,6 +151,10 @@ LABELLERS = (
     Labeller(stutter_share, good=0.1, bad=0.3),
     Labeller(echo_share, good=0.1, bad=0.25),
     Labeller(vocabulary_richness, good=0.85, bad=0.75),
+    Labeller(repeated_phrase_share, good=0.2, bad=0.7),
+    Labeller(repeated_line_share, good=0.2, bad=0.7),
+    Labeller(vowel_share, good=0.3, bad=0.15),
+    Labeller(stops_per_word, good=0.03, bad=0.002, min_words=60),
 )
 
 

@@ -1,6 +1,5 @@
 """A quality classifier that needs no labels: heuristics vote, and a hashed linear scorer learns from them."""
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -12,18 +11,35 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from feedbrief.llm import corpus
-from feedbrief.llm.labellers import BYTE_KINDS, LABELLERS, Labeller, LabelModel, TextCounts
+from feedbrief.llm.labellers import (
+    BAD,
+    BYTE_KINDS,
+    LABELLERS,
+    VOWELS,
+    Labeller,
+    LabelModel,
+    TextCounts,
+    repeated_phrases,
+)
 from feedbrief.llm.training import Adam, sigmoid
 from feedbrief.operators.frames import with_computed
+from feedbrief.operators.ranking import top_per_group
 
 FEATURES = 1 << 15
 
 _SHAPES = np.array([xxh3_64_intdigest(b"shape %d" % shape) % FEATURES for shape in range(8**3)])
+_REPEAT, _CLUSTER = (xxh3_64_intdigest(name) % FEATURES for name in (b"repeated phrase", b"consonant cluster"))
+_CONSONANTS = bytes(bytes([byte]).isalpha() and byte not in VOWELS for byte in range(256))
 _ECHOES = {distance: xxh3_64_intdigest(b"echo %d" % distance) % FEATURES for distance in (1, 2, 3)}
 
 # Shares are taken as if a text had this many more words, so that a few odd words decide nothing.
 _CALM_WORDS = 10
 _BYTES_PER_WORD = 6
+
+# Texts to which the same labellers object are of one kind. The rarest kind weighs as much as this many texts.
+_EXAMPLES_PER_KIND = 16
+# In a shorter text, one number or code can draw objections by chance, so it is not sought out.
+_TELLING_BYTES = 300
 _STEPS, _RATE, _SHRINKAGE = 120, 0.5, 2e-6
 
 
@@ -70,41 +86,55 @@ def fit_quality_classifier(
 ) -> QualityClassifier:
     """Estimate the labellers' accuracies on all documents, then train the scorer on ``max_training_docs``.
 
-    Only the count of each pattern of votes is collected, and there are at most 3 ** len(labellers).
+    Only the count of each pattern of votes is collected, and there are at most 3 ** len(labellers). The sample
+    has every kind of objection that any document draws, so even a single bad text of its kind is learned from.
     """
 
     def votes_on(text: bytes) -> tuple[int, ...]:
         counts = TextCounts(text)
         return tuple(labeller.vote(counts) for labeller in labellers)
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns = Counter(votes_on(text.as_py()) for batch in batches for text in batch["text"])
-        columns = [pa.array(patterns.keys(), pa.list_(pa.int8())), pa.array(patterns.values(), pa.int64())]
-        yield pa.record_batch(columns, ["votes", "n"])
+    @F.arrow_udf("array<byte>")
+    def voted(texts: pa.Array) -> pa.Array:
+        return pa.array([votes_on(text.as_py()) for text in texts], pa.list_(pa.int8()))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = {"votes": pa.list_(pa.int8()), "features": pa.list_(pa.int32()), "values": pa.list_(pa.float32())}
         for batch in corpus.bounded_batches(batches):
             rows = pa.array([(votes_on(text), *_sparse(text)) for text in batch["text"].to_pylist()], pa.struct(types))
-            yield pa.RecordBatch.from_struct_array(rows).append_column("doc_id", batch["doc_id"])
+            yield pa.record_batch([*rows.flatten(), batch["doc_id"], batch["telling"]], [*types, "doc_id", "telling"])
 
     texts = docs.select(F.col("doc_id").cast("long"), corpus.utf8())
-    patterns = texts.mapInArrow(tally, "votes array<byte>, n long").groupBy("votes").agg(F.sum("n").alias("n"))
-    patterns = sorted(patterns.collect())
+    telling = (F.length("text") >= _TELLING_BYTES).alias("telling")
+    ballots = corpus.staged(texts.select("doc_id", voted("text").alias("votes"), telling), "votes")
+    patterns = sorted(ballots.groupBy("votes").agg(F.count("*").alias("n")).collect())
     votes = np.array([row.votes for row in patterns]).reshape(-1, len(labellers))
     label_model = LabelModel.fit(votes, np.array([row.n for row in patterns]))
 
-    sample = corpus.bounded_sample(texts.select("doc_id"), "doc_id", sum(row.n for row in patterns), max_training_docs)
-    schema = "votes array<byte>, features array<int>, values array<float>, doc_id long"
-    examples = corpus.pick_documents(texts, sample).mapInArrow(described, schema).toArrow().sort_by("doc_id")
+    sample = _training_sample(ballots, sum(row.n for row in patterns), max_training_docs)
+    schema = "votes array<byte>, features array<int>, values array<float>, doc_id long, telling boolean"
+    chosen = corpus.pick_documents(texts.select("*", telling), sample)
+    examples = chosen.mapInArrow(described, schema).toArrow().sort_by("doc_id")
     votes = pc.list_flatten(examples["votes"]).to_numpy().reshape(-1, len(labellers))
-    return QualityClassifier(label_model, *_train(examples, label_model.posterior(votes), votes.any(axis=1)))
+    _, kinds, n_of_kind = np.unique(votes == BAD, axis=0, return_inverse=True, return_counts=True)
+    emphasis = np.maximum(1, examples["telling"].to_numpy() * _EXAMPLES_PER_KIND / n_of_kind[kinds]) * votes.any(axis=1)
+    return QualityClassifier(label_model, *_train(examples, label_model.posterior(votes), emphasis))
+
+
+def _training_sample(ballots: DataFrame, n_docs: int, bound: int) -> DataFrame:
+    """At most ``bound`` ids: three quarters at random, and the rest spread over the kinds of objection."""
+    draw = corpus.uniform_by_id("doc_id")
+    kinds = ballots.where("telling").withColumn("objections", F.transform("votes", lambda vote: vote == BAD))
+    spread = top_per_group(kinds, ["objections"], [draw], _EXAMPLES_PER_KIND, "rank").orderBy("rank", draw)
+    at_random = corpus.bounded_sample(ballots.select("doc_id"), "doc_id", n_docs, bound - bound // 4)
+    return at_random.union(spread.limit(bound // 4).select("doc_id"))
 
 
 def hashed_features(text: bytes) -> list[tuple[np.ndarray, float]]:
     """Families of features, each as its occurrences in the text and the value that one occurrence adds.
 
-    They are the words, the kinds of every three neighbouring bytes, and words that repeat at a distance.
+    They are the words, the kinds of every three neighbouring bytes, the words and phrases that repeat, and
+    clusters of four consonants.
     """
     words = text.split()
     if not words:
@@ -114,7 +144,10 @@ def hashed_features(text: bytes) -> list[tuple[np.ndarray, float]]:
     echoes = np.repeat(list(_ECHOES.values()), [np.count_nonzero(hashes[d:] == hashes[:-d]) for d in _ECHOES])
     shapes = _SHAPES[kinds[:-2] << 6 | kinds[1:-1] << 3 | kinds[2:]]
     per_word, per_byte = 1 / (len(words) + _CALM_WORDS), 1 / (len(text) + _CALM_WORDS * _BYTES_PER_WORD)
-    return [(hashes & (FEATURES - 1), per_word), (echoes, per_word), (shapes, per_byte)]
+    # A few repeats or clusters are normal, so these shares count only as they near the whole text.
+    shares = repeated_phrases(words) * per_word, 5 * text.translate(_CONSONANTS).count(b"\1" * 4) * per_byte
+    extremes = [(np.array([feature]), 2 * share**2) for feature, share in zip((_REPEAT, _CLUSTER), shares)]
+    return [(hashes & (FEATURES - 1), per_word), (echoes, per_word), (shapes, per_byte), *extremes]
 
 
 def _sparse(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -125,8 +158,8 @@ def _sparse(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return features, vector[features]
 
 
-def _train(examples: pa.Table, targets: np.ndarray, voted: np.ndarray) -> tuple[np.ndarray, float]:
-    """Minimise the cross-entropy with the posterior labels of the texts on which some labeller voted.
+def _train(examples: pa.Table, targets: np.ndarray, emphasis: np.ndarray) -> tuple[np.ndarray, float]:
+    """Minimise the cross-entropy with the posterior labels, each weighted by its ``emphasis``.
 
     The bias is not learned: it leans towards keeping, so a text is rejected only on evidence.
     """
@@ -136,7 +169,7 @@ def _train(examples: pa.Table, targets: np.ndarray, voted: np.ndarray) -> tuple[
     optimizer = Adam({"weights": weights})
     for step in range(_STEPS):
         scores = sigmoid(bias + np.bincount(rows, weights[features] * values, len(targets)))
-        errors = (scores - targets) * voted / max(1, voted.sum())
+        errors = (scores - targets) * emphasis / max(1, emphasis.sum())
         gradient = np.bincount(features, errors[rows] * values, FEATURES) + _SHRINKAGE * weights
         optimizer.step({"weights": gradient}, _RATE * (1 - step / _STEPS))
     return weights, bias

@@ -1,4 +1,5 @@
 import base64
+import math
 import random
 
 import numpy as np
@@ -63,3 +64,36 @@ def test_accuracy_on_held_out_documents_with_real_labels(spark, sample):
     classified = fit_quality_classifier(docs.join(labels, "doc_id", "left_anti")).classify(docs.join(labels, "doc_id"))
     kept = dict(classified.selectExpr("quality", "int(keep) AS keep").groupBy("quality").avg("keep").collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.04
+
+
+def test_rare_kinds_of_junk_go_from_a_real_corpus(spark, sample):
+    # Deliberately spoiled text, made up for the test.
+    rng = random.Random(3)
+    spoiled = [(prose(rng, 1) + rng.choice(" \n")) * rng.randint(50, 99) for _ in range(10)]
+    spoiled.append(base64.b64encode(rng.randbytes(1500)).decode())
+    spoiled.append(" ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=rng.randint(3, 9))) for _ in range(200)))
+    added = documents(spark, spoiled).selectExpr("-1 - doc_id AS doc_id", "text")
+    docs = read_corpus_table(spark, sample, "documents").select("doc_id", "text").union(added)
+    assert not any(column(classify_quality(docs, max_training_docs=600).where("doc_id < 0"), "keep"))
+
+
+def test_the_label_model_equals_plain_expectation_maximisation():
+    def likelihood(row, accuracies, truth):
+        return math.prod(right if vote == truth else 1 - right for vote, right in zip(row, accuracies) if vote)
+
+    def accuracy(place, chances, truth, expected, bounds):
+        cast = [(row[place], chance) for row, chance in zip(rows, chances) if row[place]]
+        right = sum(chance for vote, chance in cast if vote == truth)
+        return np.clip((right + 10 * expected) / (sum(chance for _, chance in cast) + 10), *bounds)
+
+    rng = random.Random(0)
+    rows = [rng.choices([GOOD, 0, BAD], [2, 2, 6] if number % 4 == 0 else [15, 4, 1], k=4) for number in range(200)]
+    share, on_good, on_bad = 0.8, [0.95] * 4, [0.5] * 4
+    for _ in range(200):
+        odds = [share * likelihood(row, on_good, GOOD) / (1 - share) / likelihood(row, on_bad, BAD) for row in rows]
+        good, bad = [ratio / (1 + ratio) for ratio in odds], [1 / (1 + ratio) for ratio in odds]
+        share = (sum(good) + 8) / (len(rows) + 10)
+        on_good = [accuracy(place, good, GOOD, 0.95, (0.9, 0.999)) for place in range(4)]
+        on_bad = [accuracy(place, bad, BAD, 0.5, (0.2, 0.9)) for place in range(4)]
+    model = LabelModel.fit(*np.unique(rows, axis=0, return_counts=True))
+    assert model.posterior(np.array(rows)) == pytest.approx(good, abs=1e-5)
