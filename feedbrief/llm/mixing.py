@@ -4,29 +4,27 @@ Iterative proportional fitting (Deming and Stephan, 1940) finds one factor per l
 document is drawn with the product of its levels' factors, or for certain where that product exceeds 1.
 """
 
-from collections import Counter
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from feedbrief.llm import corpus
+from feedbrief.llm.topics import TopicModel, rough_tokens
 from feedbrief.operators.joins import broadcast_if_small, lookup
-from feedbrief.storage import StagingFolder
-from feedbrief.workspace import scratch_path
+from feedbrief.workspace import LoopState
 
 # A cell is a combination of levels that occurs. Up to this many are raked in memory, and more as a DataFrame.
 MAX_CELLS_IN_MEMORY = 1_000_000
 
-_KEYWORD_BYTES = 6
 _MAX_FACTOR = 1e30
 _TOLERANCE = 1e-9
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -54,33 +52,24 @@ class Mixture:
 
     ``cells`` has the ``tokens`` and ``probability`` of each ``cell``, an array of one level per margin.
     ``targets`` has the ``tokens`` and ``target_tokens`` of each ``level`` of the margin at each ``place``.
+    Raking has ``converged`` if its last sweep no longer changed any probability.
     """
 
     margins: Sequence[Margin]
     cells: DataFrame
     targets: DataFrame
+    converged: bool
 
-    @cached_property
-    def report(self) -> pa.Table:
-        """A row per margin and level (null for the pooled rest of ``shares``), collected on first use.
+    def report(self) -> DataFrame:
+        """A row per ``margin`` and ``level`` that occurs (null for the pooled rest of ``shares``).
 
         It has the level's ``tokens`` in the corpus, its ``target_tokens`` and the ``expected_tokens`` of a
         sample. The last two differ where the targets cannot be met, because no document is drawn twice.
         """
         expected = _per_level(self.cells, F.sum(F.col("tokens") * F.col("probability")).alias("expected_tokens"))
-        totals = self.targets.unionByName(expected, allowMissingColumns=True).groupBy("place", "level")
-        figures = ("tokens", "target_tokens", "expected_tokens")
-        found = [dict.fromkeys([None, *map(str, margin.shares or {})], (0.0, 0.0, 0.0)) for margin in self.margins]
-        totals = totals.agg(*(F.sum(name).alias(name) for name in figures)).orderBy(F.desc("tokens"), "level")
-        for place, level, *values in totals.collect():
-            found[place][level] = values
-        return pa.Table.from_pylist(
-            [
-                {"margin": margin.column, "level": level, **dict(zip(figures, values))}
-                for margin, levels in zip(self.margins, found)
-                for level, values in levels.items()
-            ]
-        )
+        margin = F.lit([margin.column for margin in self.margins])[F.col("place")].alias("margin")
+        levels = self.targets.unionByName(expected, allowMissingColumns=True).groupBy(margin, "level")
+        return levels.agg(*(F.sum(name).alias(name) for name in ("tokens", "target_tokens", "expected_tokens")))
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Add ``probability`` and ``sampled``. The draw depends only on ``doc_id`` and the seed.
@@ -101,36 +90,35 @@ DEFAULT_MARGINS = (Margin("source"), Margin("lang"), Margin("topic"))
 def mix_documents(
     docs: DataFrame, margins: Sequence[Margin] = DEFAULT_MARGINS, token_share: float = 0.5, seed: int = 0
 ) -> DataFrame:
-    """Decide for every document whether it is in a mixture with ``token_share`` of the corpus's words.
+    """Decide for every document whether it is in a mixture with ``token_share`` of the corpus's tokens.
 
-    Returns ``doc_id``, the margins' columns, ``n_tokens``, ``probability`` and ``sampled``. ``n_tokens`` and
-    ``topic`` come from :func:`with_tokens_and_topic`; call :func:`fit_mixture` to use columns of your own.
-    Documents without words weigh nothing and are drawn like the others of their levels. See
-    :mod:`feedbrief.llm` for null and repeated ids, further columns and empty tables.
+    Returns ``doc_id``, the margins' columns, ``n_tokens``, ``probability`` and ``sampled``. ``n_tokens`` comes from
+    :func:`with_tokens_and_topic`, and so does ``topic`` unless the documents have one; call :func:`fit_mixture` to
+    use token counts of your own. Documents without words weigh nothing and are drawn like the others of their
+    levels. See :mod:`feedbrief.llm` for null and repeated ids, further columns and empty tables.
     """
     profiled = with_tokens_and_topic(corpus.one_row_per_id(docs))
     profiles = corpus.staged(profiled.select("doc_id", *(margin.column for margin in margins), "n_tokens"), "profiles")
     return fit_mixture(profiles, margins, token_share).sample(profiles, seed)
 
 
-def with_tokens_and_topic(docs: DataFrame, topics: int = 16) -> DataFrame:
-    """Add ``n_tokens``, the number of words, and ``topic``, a hash group of the most frequent long word.
+def with_tokens_and_topic(docs: DataFrame, topics: TopicModel | None = None) -> DataFrame:
+    """Add ``n_tokens``, the number of a text's :func:`rough_tokens`, and its ``topic``.
 
-    That is a coarse topic for corpora without topic labels. It is null for a text without a long word.
+    Without a model of ``topics``, a ``topic`` column is kept as it is, or else a model is fitted on the documents.
     """
+    if topics is None and "topic" not in docs.columns:
+        topics = TopicModel.fit(docs)
 
-    def profile(text: bytes) -> tuple[int, int | None]:
-        words = text.lower().translate(None, b".,;:!?\"()").split()
-        long_words = Counter([word for word in words if len(word) >= _KEYWORD_BYTES])
-        return len(words), xxh3_64_intdigest(max(long_words, key=long_words.get)) % topics if long_words else None
-
-    @F.arrow_udf("n_tokens long, topic long")
+    @F.arrow_udf("n_tokens long, topic string")
     def profiles(texts: pa.Array) -> pa.Array:
-        return pa.array([profile(text.as_py()) for text in texts], pa.struct({"n_tokens": "i8", "topic": "i8"}))
+        tokens = (rough_tokens(text.as_py()) for text in texts)
+        found = [(len(own), topics and topics.topic_of(own)) for own in tokens]
+        return pa.array(found, pa.struct({"n_tokens": pa.int64(), "topic": pa.string()}))
 
-    spare = corpus.spare_name(docs)
+    spare, added = corpus.spare_name(docs), ["n_tokens", "topic"] if topics else ["n_tokens"]
     profiled = docs.withColumn(spare, profiles(corpus.utf8()))
-    return profiled.withColumns({name: F.col(spare)[name] for name in ("n_tokens", "topic")}).drop(spare)
+    return profiled.withColumns({name: F.col(spare)[name] for name in added}).drop(spare)
 
 
 def fit_mixture(
@@ -143,13 +131,16 @@ def fit_mixture(
     cells = corpus.staged(docs.groupBy(_cell(margins).alias("cell")).agg(F.sum(weight).alias("tokens")), "cells")
     targets = corpus.staged(_targets(cells, margins, token_share), "targets")
     fit = _rake_in_memory if cells.count() <= MAX_CELLS_IN_MEMORY else _rake_as_frame
-    return Mixture(tuple(margins), fit(cells, targets, len(margins), token_share, max_sweeps), targets)
+    fitted, converged = fit(cells, targets, len(margins), token_share, max_sweeps)
+    if not converged:
+        _log.warning("Raking has not converged in %d sweeps; the mixture's report shows what is missed.", max_sweeps)
+    return Mixture(tuple(margins), fitted, targets, converged)
 
 
 def rake(
     counts: np.ndarray, codes: Sequence[np.ndarray], targets: Sequence[np.ndarray], start: float, max_sweeps: int
-) -> np.ndarray:
-    """Each cell's probability, such that the expected counts by ``codes`` come as near as they can to ``targets``."""
+) -> tuple[np.ndarray, bool]:
+    """The cells' probabilities that bring the expected counts by ``codes`` nearest ``targets``, and if they settled."""
     factors = np.full(len(counts), float(start))
     for _ in range(max_sweeps):
         before = np.minimum(factors, 1)
@@ -158,11 +149,13 @@ def rake(
             ratios = np.divide(target, expected, out=np.ones(len(target)), where=expected > 0)
             factors = np.minimum(factors * ratios[code], _MAX_FACTOR)
         if np.allclose(np.minimum(factors, 1), before, rtol=_TOLERANCE, atol=0):
-            break
-    return np.minimum(factors, 1)
+            return np.minimum(factors, 1), True
+    return np.minimum(factors, 1), False
 
 
-def _rake_in_memory(cells: DataFrame, targets: DataFrame, n_margins: int, start: float, max_sweeps: int) -> DataFrame:
+def _rake_in_memory(
+    cells: DataFrame, targets: DataFrame, n_margins: int, start: float, max_sweeps: int
+) -> tuple[DataFrame, bool]:
     """Add each cell's ``probability`` with :func:`rake`, which spares a few Spark jobs per sweep."""
     names = [f"level_{place}" for place in range(n_margins)]
     table = cells.withColumns({name: F.col("cell")[place] for place, name in enumerate(names)}).toArrow()
@@ -175,14 +168,16 @@ def _rake_in_memory(cells: DataFrame, targets: DataFrame, n_margins: int, start:
         # Summed in the order of the levels, so that not even the last digit depends on partitions.
         weights = own["weight"].to_numpy()
         wanted.append(start * counts.sum() * weights / (weights.sum() or 1))
-    rates = pa.array(rake(counts, codes, wanted, start, max_sweeps))
-    return cells.sparkSession.createDataFrame(table.select(cells.columns).append_column("probability", rates))
+    rates, converged = rake(counts, codes, wanted, start, max_sweeps)
+    rated = table.select(cells.columns).append_column("probability", pa.array(rates))
+    return cells.sparkSession.createDataFrame(rated), converged
 
 
-def _rake_as_frame(cells: DataFrame, targets: DataFrame, n_margins: int, start: float, max_sweeps: int) -> DataFrame:
+def _rake_as_frame(
+    cells: DataFrame, targets: DataFrame, n_margins: int, start: float, max_sweeps: int
+) -> tuple[DataFrame, bool]:
     """Add each cell's ``probability`` by the steps of :func:`rake`, for any number of cells and levels."""
-    spark, rate = cells.sparkSession, F.least("factor", F.lit(1.0))
-    home, earlier = scratch_path(spark, "raking"), None
+    rate, state, converged = F.least("factor", F.lit(1.0)), LoopState("raking"), False
     cells = cells.withColumn("factor", F.lit(float(start)))
     for _ in range(max_sweeps):
         swept = cells.withColumn("before", rate)
@@ -195,14 +190,10 @@ def _rake_as_frame(cells: DataFrame, targets: DataFrame, n_margins: int, start:
             ratios = broadcast_if_small(expected.join(own, "key").select("key", ratio.alias("ratio")))
             factor = F.least(F.col("factor") * F.col("ratio"), F.lit(_MAX_FACTOR))
             swept = lookup(placed, ratios, ["key"]).withColumn("factor", factor).drop("key", "ratio")
-        stage = StagingFolder(spark, home)
-        swept.write.parquet(str(stage))
-        if earlier is not None:
-            earlier.discard("_SUCCESS")
-        cells, earlier = spark.read.schema(swept.schema).parquet(str(stage)), stage
-        if cells.where(F.abs(rate - F.col("before")) > _TOLERANCE * F.col("before")).isEmpty():
+        cells = state.advance(swept)
+        if converged := cells.where(F.abs(rate - F.col("before")) > _TOLERANCE * F.col("before")).isEmpty():
             break
-    return cells.select("cell", "tokens", rate.alias("probability"))
+    return cells.select("cell", "tokens", rate.alias("probability")), converged
 
 
 def _targets(cells: DataFrame, margins: Sequence[Margin], token_share: float) -> DataFrame:

@@ -1,11 +1,13 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedbrief.llm import mixing
 from feedbrief.llm.mixing import Margin, fit_mixture, mix_documents, with_tokens_and_topic
-from tests.llm.support import documents
+from feedbrief.llm.topics import TopicModel
+from tests.llm.support import documents, words
 from tests.support import column, frame, rows_of
 
 PROFILES = "doc_id long, source string, lang string, topic int, n_tokens long"
@@ -59,7 +61,7 @@ def test_a_level_that_is_too_small_is_taken_whole_and_reported(spark):
     rows = frame(spark, PROFILES, [(0, "small", "en", 0, 10), (1, "large", "en", 0, 990), (2, "large", "en", 0, None)])
     mixture = fit_mixture(rows, [Margin("source", {"small": 1, "large": 1, "absent": 5})], 0.2)
     assert column(mixture.sample(rows), "probability", "doc_id") == pytest.approx([1, 100 / 990, 100 / 990])
-    small = mixture.report.to_pylist()[1]
+    small = rows_of(mixture.report(), "level")[1]
     assert (small["level"], small["target_tokens"], small["expected_tokens"]) == ("small", 100, 10)
 
 
@@ -91,8 +93,33 @@ def test_raking_as_a_frame_equals_raking_in_memory(profiles, monkeypatch):
     assert as_frame == pytest.approx(in_memory, rel=1e-12) and {0, 1} < set(as_frame)
 
 
-def test_texts_about_the_same_keyword_share_a_topic(spark):
-    texts = ["Volcanoes erupt; volcanoes cool.", "a study of volcanoes", "a b", None]
-    profiled = rows_of(with_tokens_and_topic(documents(spark, texts)), "doc_id")
-    assert [row["n_tokens"] for row in profiled] == [4, 4, 2, 0]
-    assert profiled[0]["topic"] == profiled[1]["topic"] is not None and profiled[2]["topic"] is None
+def test_probabilities_equal_a_plain_raking_of_single_documents(profiles):
+    rows = rows_of(profiles.where("doc_id < 2000"), "doc_id")
+    factors, budget = [0.3] * len(rows), 0.3 * sum(row["n_tokens"] for row in rows)
+    for name in ["source", "lang", "topic"] * 60:
+        tokens, expected = Counter(), Counter()
+        for row, factor in zip(rows, factors):
+            tokens[row[name]] += row["n_tokens"]
+            expected[row[name]] += row["n_tokens"] * min(factor, 1)
+        scale = budget / sum(count**0.5 for count in tokens.values())
+        factors = [f * scale * tokens[row[name]] ** 0.5 / expected[row[name]] for row, f in zip(rows, factors)]
+    mixture = fit_mixture(profiles.where("doc_id < 2000"), mixing.DEFAULT_MARGINS, 0.3)
+    found = column(mixture.sample(profiles.where("doc_id < 2000")), "probability", "doc_id")
+    assert found == pytest.approx([min(factor, 1) for factor in factors]) and mixture.converged
+    assert not fit_mixture(profiles, MARGINS, 0.15, max_sweeps=1).converged
+
+
+def test_topics_are_learned_and_named_after_their_words(spark):
+    rng = random.Random(0)
+    subjects = ["lava crater magma erupts ashes".split(), "goal striker penalty league referee".split()]
+    texts = [" ".join(["the", *rng.sample(subjects[n % 2], 4), *words(rng, 3)]) for n in range(100)] + ["a b", None]
+    docs = documents(spark, texts)
+    topics = column(with_tokens_and_topic(docs, TopicModel.fit(docs, n_topics=2)), "topic", "doc_id")
+    assert topics == topics[:2] * 50 + [None, None]
+    assert all(set(name.split("-")) <= set(subject) for name, subject in zip(topics, subjects))
+
+
+def test_a_given_topic_is_kept_and_scripts_without_spaces_count_by_character(spark):
+    texts = ["Volcanoes erupt; volcanoes cool.", "港口在暴风雨过后 reopened ไทย", "한국어 낱말", None]
+    drawn = mix_documents(documents(spark, texts).withColumn("topic", F.lit("mine")), [Margin("topic")])
+    assert column(drawn, "n_tokens", "doc_id") == [4, 12, 2, 0] and set(column(drawn, "topic")) == {"mine"}
