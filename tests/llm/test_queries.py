@@ -1,13 +1,16 @@
 """The corpus queries against their SQL, and the pipeline against cases planted in a small corpus."""
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedbrief.llm import corpus, queries
 from feedbrief.schemas import LONG, TEXT, schema_of
 from tests.llm.support import prose, words
+from tests.llm.test_awkward_input import CLASHING
 from tests.support import assert_same_rows, column, frame, rows_of, run_sql, write_rows
 
 DOCUMENTS = schema_of(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG, keep=TEXT)
@@ -54,3 +57,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     write_rows(tmp_path / "documents.parquet", DOCUMENTS, [])
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_long_empty_and_clashing_input(spark, name, stage):
+    rng, clashing = random.Random(0), [name for name in CLASHING if name != "keep"]
+    texts = [prose(rng, 20_000), None, "", *(prose(rng, 9) for _ in range(40))]
+    rows = [(i, text, "en", None, len(text or ""), "mine") for i, text in enumerate(texts)]
+    docs = frame(spark, DOCUMENTS, rows).withColumns(dict.fromkeys(clashing, F.lit("mine")))
+    given, found = rows_of(docs, "doc_id"), rows_of(stage(spark, docs, "unused"), "doc_id")
+    if name == "best_fit_packing":
+        n_pieces = Counter(row["doc_id"] for row in found)
+        assert n_pieces.pop(0) > 100 and n_pieces == dict.fromkeys(range(1, len(texts)), 1)
+    elif name == "source_mixing":
+        assert 10 < len(found) < 33 and all(row == given[row["doc_id"]] for row in found)
+    elif name == "line_dedup":
+        assert found == [row | {"text": row["text"] or ""} for row in given]
+    else:
+        assert found == [row for row in given if row["text"] or name != "quality_classifier"]

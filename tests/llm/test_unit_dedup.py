@@ -1,4 +1,6 @@
 import random
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from hypothesis import given
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from feedbrief.llm.queries import repeated_passages
 from feedbrief.llm.unit_dedup import UNITS, remove_repeated_units
 from tests.llm.support import documents, prose, words
-from tests.support import column, frame, rows_of
+from tests.support import column, frame, rows_of, table_rows
 
 
 @pytest.mark.parametrize("unit", UNITS)
@@ -71,3 +73,25 @@ def test_a_passage_without_punctuation_is_found_inside_a_sentence(spark):
     for text, row in zip(texts[1:], later):
         (span,) = row["removed_spans"]
         assert text[span["start"] : span["end"]].strip() in " ".join(passage)
+
+
+def test_the_query_equals_a_plain_pass_over_the_sample_documents(spark, sample):
+    def repeats(units: list[str], seen: set[str], min_words: int) -> list[dict]:
+        keys, spans, end = [" ".join(unit.casefold().split()) for unit in units], [], 0
+        is_later = [bool(key) and (key in seen or bool(seen.add(key))) for key in keys]
+        for later, run in groupby(zip(is_later, units), itemgetter(0)):
+            texts = [unit for _, unit in run]
+            start, end = end, end + sum(map(len, texts))
+            if later and sum(len(text.split()) for text in texts) >= min_words:
+                spans.append({"start": start, "end": end})
+        return spans
+
+    sentences, lines, wholes, expected = set(), set(), set(), []
+    for row in sorted(table_rows(sample, "documents"), key=itemgetter("doc_id")):
+        text = kept = row["text"] or ""
+        spans = repeats(UNITS["sentence"](text), sentences, 25)
+        for span in reversed(spans):
+            kept = kept[: span["start"]] + kept[span["end"] :]
+        copies = repeats(UNITS["line"](text), lines, 1), bool(repeats([text], wholes, 1))
+        expected.append((row["doc_id"], len(text) - len(kept), len(spans), spans, kept, *copies))
+    assert [tuple(row.values()) for row in rows_of(repeated_passages(spark, sample), "doc_id")] == expected
