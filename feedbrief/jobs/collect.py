@@ -30,8 +30,8 @@ from feedbrief.sources.landing import LandingArea
 from feedbrief.storage import Journal
 from feedbrief.workspace import cached, materialize
 
-# Below a desk's folder: the daily files that the last merge could not read, and therefore left alone.
-UNREADABLE_DAYS = f"{STATUS_FOLDER}/skipped_days"
+# Below a desk's folder: the daily files that the last merge could not update, and therefore left alone.
+SKIPPED_DAYS = f"{STATUS_FOLDER}/skipped_days"
 # And the columns beyond the standard ones that it kept.
 OWN_COLUMNS = f"{STATUS_FOLDER}/own_columns"
 
@@ -58,7 +58,7 @@ def screen_snapshots(snapshots: DataFrame, feeds: DataFrame, quarantine_path: st
     rejected = rejected_snapshots(parsed)
     if counts := dict(rejected.groupBy("status").count().collect()):
         quarantine = PartitionedTable(snapshots.sparkSession, quarantine_path, QUARANTINE, "collection_date")
-        quarantine.upsert(rejected, ["snapshot_id"])
+        quarantine.add_missing(rejected, ["snapshot_id"])
         _log.warning("Quarantined snapshots by status: %s", counts)
     return parsed
 
@@ -68,7 +68,8 @@ def extract_entries(
 ) -> DataFrame:
     """Add the snapshots' entries to an entry table, and return that table."""
     table = PartitionedTable(snapshots.sparkSession, entries_path, PARSED_ENTRIES, "collection_date")
-    table.upsert(feed_entries(screen_snapshots(snapshots, feeds, quarantine_path, tz)), ["snapshot_id", "entry_pos"])
+    entries = feed_entries(screen_snapshots(snapshots, feeds, quarantine_path, tz))
+    table.add_missing(entries, ["snapshot_id", "entry_pos"])
     return table.read()
 
 
@@ -170,11 +171,11 @@ def merge_daily_files(
     """Add articles after the records of a desk's daily files, and return the days that were rewritten.
 
     Of the records that agree on ``keys`` the first stays, so existing ones win. Each day remains one file, with
-    the six standard columns and then the desk's own, which :data:`OWN_COLUMNS` lists. A file that cannot be read
-    is listed in :data:`UNREADABLE_DAYS` and left as it is. Without a store to owe its day from, it gets its
+    the six standard columns and then the desk's own, which :data:`OWN_COLUMNS` lists. A file that cannot be updated
+    is listed in :data:`SKIPPED_DAYS` and left as it is. Without a store to owe its day from, it gets its
     articles when they are merged again.
     """
     outcomes = merge_into_files(to_one_desk(articles), folder, keys, tz, standard_first=True)
-    write_table(outcomes.where(F.isnotnull("reason")).select("file_date", "reason"), f"{folder}/{UNREADABLE_DAYS}")
+    write_table(outcomes.where(F.isnotnull("reason")).select("file_date", "reason"), f"{folder}/{SKIPPED_DAYS}")
     write_table(outcomes.select("file_date", F.explode("own_columns").alias("name")), f"{folder}/{OWN_COLUMNS}")
     return sorted(day for (day,) in outcomes.where("outcome = 'delivered'").select("file_date").collect())

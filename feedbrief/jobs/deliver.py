@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from feedbrief.functions.columns import or_empty
+from feedbrief.operators.frames import union_all
 from feedbrief.operators.joins import broadcast_if_small, lookup
 from feedbrief.plans.desk_merge import DESK_FILE, as_new_records, file_layouts, merged_records
 from feedbrief.schemas import DATE, LONG, STORY, TEXT, schema_of
 from feedbrief.settings import TIME_ZONE
-from feedbrief.sinks.files import csv_line, relative_path, write_long_files
+from feedbrief.sinks.files import csv_line, relative_path, update_long_files
 from feedbrief.sinks.table import PartitionedTable
 from feedbrief.sources.article_csv import daily_file_name, read_files
 from feedbrief.sources.csv_ranges import RANGE_BYTES
 from feedbrief.sources.folders import STATUS_FOLDER, find_files
 from feedbrief.storage import Journal
-from feedbrief.workspace import materialize, materialize_as_table
+from feedbrief.workspace import materialize, materialize_as_table, transient_tables
 
 # A route adds ``folder`` and ``file_date`` to stored articles, with a row for every file that is owed the article.
 Route = Callable[[DataFrame], DataFrame]
@@ -62,7 +63,7 @@ class DeskDelivery:
 
     A file is owed a store day until it has acknowledged that day's articles, by their number and a checksum of
     their ``keys``. A run first notes its days in the outbox, then writes the files, and acknowledges last. So a
-    day stays owed through a stop and while its file is unreadable, and delivering it twice repeats no record.
+    day stays owed through a stop and while its file cannot be updated, and delivering it twice repeats no record.
     """
 
     store: PartitionedTable
@@ -73,29 +74,25 @@ class DeskDelivery:
     range_bytes: int = RANGE_BYTES
 
     def run(self, days: Sequence[date] | None = None) -> DataFrame:
-        """Deliver what is owed from earlier runs and from the store's ``days`` (all by default).
+        """Deliver what is owed from earlier runs and from the store's ``days``; return this run's :meth:`attempts`.
 
-        No other day is read, and no other file opened. Returns this run's :meth:`attempts`.
+        By default those are the days whose files have changed since the last such run, so pass all days to supply
+        a new desk with the history. No other day is read, and no other desk file is opened.
         """
-        run_no, open_days = self._open_days()
-        days = sorted({*(self.store.partitions() if days is None else days), *open_days})
-        if not days:
+        run_no, open_days, versions = self._last_run()
+        if days is None:
+            current = self.store.versions()
+            days = [day for day, version in current.items() if version != versions.get(str(day))]
+            versions = {str(day): version for day, version in current.items()}
+        if not (days := sorted({*days, *open_days})):
             return self.attempts([])
-        self._outbox.write(run_no=run_no + 1, open_days=days)
-
-        routed = self.route(self.store.read(days))
-        checksum = F.sum(F.hash(*map(or_empty, self.keys))).alias("checksum")
-        claims = routed.groupBy(*_DEBT).agg(F.count("*").alias("n_articles"), checksum)
-        acknowledged = self.attempts(days).where("outcome = 'delivered'")
-        debts = materialize(claims.join(acknowledged, claims.columns, "left_anti"))
-        if not debts.isEmpty():
-            owed = routed.join(broadcast_if_small(debts.select(*_DEBT)), _DEBT, "left_semi")
-            outcomes = merge_into_files(owed, self.root, self.keys, self.tz, range_bytes=self.range_bytes)
-            self._attempts.add(debts.join(outcomes, DESK_FILE).withColumn("run_no", F.lit(run_no + 1)))
 
+        self._outbox.write(run_no=run_no + 1, open_days=days, versions=versions)
+        with transient_tables(self.store.spark):
+            self._deliver(days, run_no + 1)
         attempts = self.attempts(days).where(F.col("run_no") == run_no + 1)
         still_open = self._attempts.partitions_of(attempts.where("outcome != 'delivered'"))
-        self._outbox.write(run_no=run_no + 1, open_days=still_open)
+        self._outbox.write(run_no=run_no + 1, open_days=still_open, versions=versions)
         return attempts
 
     def attempts(self, days: Sequence[date] | None = None) -> DataFrame:
@@ -105,12 +102,24 @@ class DeskDelivery:
     def owed(self) -> DataFrame:
         """Each file and store day whose last attempt failed, with the ``reason``."""
         last = F.max_by(F.struct("n_articles", "outcome", "reason"), "run_no").alias("last")
-        latest = self.attempts(self._open_days()[1]).groupBy(*_DEBT).agg(last)
+        latest = self.attempts(self._last_run()[1]).groupBy(*_DEBT).agg(last)
         return latest.where("last.outcome != 'delivered'").select(*_DEBT, "last.n_articles", "last.reason")
 
-    def _open_days(self) -> tuple[int, list[date]]:
-        state = self._outbox.read()
-        return state.get("run_no", 0), [date.fromisoformat(day) for day in state.get("open_days", [])]
+    def _deliver(self, days: Sequence[date], run_no: int) -> None:
+        routed = self.route(self.store.read(days))
+        checksum = F.sum(F.hash(*map(or_empty, self.keys))).alias("checksum")
+        claims = routed.groupBy(*_DEBT).agg(F.count("*").alias("n_articles"), checksum)
+        acknowledged = self.attempts(days).where("outcome = 'delivered'")
+        debts = materialize(claims.join(acknowledged, claims.columns, "left_anti"))
+        if not debts.isEmpty():
+            owed = routed.join(broadcast_if_small(debts.select(*_DEBT)), _DEBT, "left_semi")
+            outcomes = merge_into_files(owed, self.root, self.keys, self.tz, range_bytes=self.range_bytes)
+            self._attempts.add(debts.join(outcomes, DESK_FILE).withColumn("run_no", F.lit(run_no)))
+
+    def _last_run(self) -> tuple[int, list[date], dict[str, int]]:
+        """Its number, the days that it left open, and the version in which each store day was last seen."""
+        state = {"run_no": 0, "open_days": [], "versions": {}} | self._outbox.read()
+        return state["run_no"], list(map(date.fromisoformat, state["open_days"])), state["versions"]
 
     @property
     def _outbox(self) -> Journal:
@@ -132,20 +141,24 @@ def merge_into_files(
 ) -> DataFrame:
     """Add routed articles after the records of their daily files; return each file's ``outcome``.
 
-    That is 'delivered', with the desk's ``own_columns``, or 'unreadable', with the ``reason``; such a file is left
-    as it is. Of the records that agree on ``keys`` the first stays. A file is read, sorted and written by many
-    tasks, and replaced in a single step. :func:`file_layouts` explains ``standard_first``.
+    That is 'delivered', with the desk's ``own_columns``. A file that is 'unreadable' or 'unwritable', or that the
+    desk has 'changed' in the meantime, is left as it is, with the ``reason``. Of the records that agree on ``keys``
+    the first stays. A file is read, sorted and written by many tasks, and replaced in a single step.
+    :func:`file_layouts` explains ``standard_first``.
     """
     path = relative_path("folder", daily_file_name("file_date"))
     new = materialize(as_new_records(articles, tz))
     targets = materialize(find_files(new.select(*DESK_FILE).distinct(), root, path))
     existing = read_files(targets.where("is_file"), range_bytes, all_columns=True)
     layouts = materialize_as_table(file_layouts(targets, existing, standard_first), "desk-file-layouts")
-    write_long_files(merged_records(layouts, existing, new, keys), root, path, "place", csv_line("fields"), BOM_UTF8)
-
-    n_unreadable, n_extended = layouts.selectExpr("count(reason)", "count_if(size(own_columns) > 0)").first()
-    if n_unreadable:
-        _log.warning("%d daily files below %s cannot be read and were left alone.", n_unreadable, root)
+    readable = layouts.where(F.isnull("reason")).select(*DESK_FILE, "version", "own_columns")
+    records = merged_records(layouts, existing, new, keys)
+    updated = update_long_files(readable, records, root, path, "place", csv_line("fields"), BOM_UTF8)
+
+    tried = union_all(updated, layouts.where(F.isnotnull("reason")).withColumn("fault", F.lit("unreadable")))
+    n_failed, n_extended = tried.selectExpr("count(fault)", "count_if(size(own_columns) > 0)").first()
+    if n_failed:
+        _log.warning("%d daily files below %s could not be updated and were left alone.", n_failed, root)
     if n_extended:
         _log.info("%d daily files below %s have columns of their own, which were kept.", n_extended, root)
-    return layouts.select(*DESK_FILE, "outcome", "reason", "own_columns")
+    return tried.selectExpr(*DESK_FILE, "nvl(fault, 'delivered') AS outcome", "reason", "own_columns")

@@ -28,7 +28,7 @@ def as_new_records(articles: DataFrame, tz: str) -> DataFrame:
 
 
 def file_layouts(targets: DataFrame, existing: DataFrame, standard_first: bool) -> DataFrame:
-    """Per target file: its ``outcome``, ``reason``, new ``header`` and ``own_columns``, and where its fields come from.
+    """Per target file and ``version``: the ``reason`` why it is unreadable, or its new ``header`` and ``own_columns``.
 
     ``existing`` holds the parsed targets with all their columns. Those keep their order and the lacking standard
     ones follow, unless the six standard columns are to come first. Of two columns with one standard name, the
@@ -51,7 +51,7 @@ def file_layouts(targets: DataFrame, existing: DataFrame, standard_first: bool)
     columns, readable = F.concat(standard, own) if standard_first else F.concat(present, lacking), F.isnull("reason")
     return files.withColumn("columns", columns).select(
         *DESK_FILE,
-        F.when(readable, "delivered").otherwise("unreadable").alias("outcome"),
+        "version",
         "reason",
         F.when(readable, own["name"]).alias("own_columns"),
         F.col("columns.name").alias("header"),

@@ -9,7 +9,8 @@ file, and the export of a whole store is always a folder of ordered parts.
 
 import codecs
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from feedbrief.functions.columns import ColumnOrName, or_empty
 from feedbrief.functions.text import contains_any
 from feedbrief.sources.folders import PART_FILE
-from feedbrief.storage import SharedPath, StagingFolder, replace_file, task_filesystem
-from feedbrief.workspace import shared_folder
+from feedbrief.storage import SharedPath, StagingFolder, replace_file, replace_version, task_filesystem
+from feedbrief.workspace import materialize_as_table, shared_folder
 
 ROWS_PER_PART = 100_000
 
@@ -74,32 +75,44 @@ def write_long_files(rows: DataFrame, root: str, path: Column, order: str, text:
     Many tasks sort and write ranges of the rows as parts in the shared folder. All that is left to a file's
     own task is to join the bytes of its parts.
     """
-    spark = rows.sparkSession
-    stage = StagingFolder(spark, f"{shared_folder(spark)}/feedbrief")
-    root_uri, stage_uri = str(SharedPath(spark, root)), str(stage)
-
-    def content(parts: list[str]) -> Iterator[bytes]:
-        files, folder = task_filesystem(stage_uri)
-        yield start
-        for part in parts:
-            with files.open_input_file(f"{folder}/{part}") as stream:
-                while piece := stream.read(_COPY_BYTES):
-                    yield piece
+    root_uri = str(SharedPath(rows.sparkSession, root))
+    with _staged_parts(rows, path, order, text, start) as (listed, content):
 
-    @F.arrow_udf("long")
-    def join_parts(paths: pa.Array, parts: pa.Array) -> pa.Array:
-        for name, own in zip(paths.to_pylist(), parts.to_pylist()):
-            replace_file(*task_filesystem(f"{root_uri}/{name}"), content(own))
-        return pa.repeat(1, len(paths))
+        @F.arrow_udf("long")
+        def join_parts(paths: pa.Array, parts: pa.Array) -> pa.Array:
+            for name, own in zip(paths.to_pylist(), parts.to_pylist()):
+                replace_file(*task_filesystem(f"{root_uri}/{name}"), content(own))
+            return pa.repeat(1, len(paths))
 
-    # The lists of parts are tiny, so without a given number of partitions one task would join all files.
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    written = _write_ranges(rows, stage_uri, path, order, text).repartition(n_tasks, "path")
-    listed = written.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("range", "part")))["part"].alias("parts"))
-    try:
         return _total(listed, join_parts.asNondeterministic()("path", "parts"))
-    finally:
-        stage.discard()
+
+
+def update_long_files(
+    files: DataFrame, rows: DataFrame, root: str, path: Column, order: str, text: Column, start: bytes = b""
+) -> DataFrame:
+    """:func:`write_long_files` for ``files`` that people work on too, each with the ``version`` that was read.
+
+    Adds a ``fault`` and its ``reason``, both null for a file that was written. A file that someone has 'changed'
+    since, or that is 'unwritable', stays as it is and holds up no other.
+    """
+    root_uri = str(SharedPath(rows.sparkSession, root))
+    with _staged_parts(rows, path, order, text, start) as (listed, content):
+
+        def update(name: str, parts: list[str], version: str) -> tuple[str, str] | None:
+            try:
+                replaced = replace_version(*task_filesystem(f"{root_uri}/{name}"), content(parts), version)
+            except OSError as problem:
+                return "unwritable", str(problem)
+            return None if replaced else ("changed", "it was changed after it had been read")
+
+        @F.arrow_udf("fault string, reason string")
+        def join_parts(paths: pa.Array, parts: pa.Array, versions: pa.Array) -> pa.Array:
+            faults = map(update, paths.to_pylist(), parts.to_pylist(), versions.to_pylist())
+            return pa.array(faults, pa.struct({"fault": pa.string(), "reason": pa.string()}))
+
+        due = listed.join(files.withColumn("path", path), "path")
+        tried = due.withColumn("_result", join_parts.asNondeterministic()("path", "parts", "version"))
+        return materialize_as_table(tried.select(*files.columns, "_result.*"), "updated-files")
 
 
 def write_csv_parts(
@@ -165,6 +178,33 @@ def _write_lines(rows: DataFrame, root: str, path: Column, order: str, fields: M
     return in_order.drop("order").mapInArrow(write, "path string")
 
 
+@contextmanager
+def _staged_parts(
+    rows: DataFrame, path: Column, order: str, text: Column, start: bytes
+) -> Iterator[tuple[DataFrame, Callable[[list[str]], Iterator[bytes]]]]:
+    """Each ``path`` with its ``parts``, which computing it writes, and a function from those to the file's bytes."""
+    spark = rows.sparkSession
+    stage = StagingFolder(spark, f"{shared_folder(spark)}/feedbrief")
+    stage_uri = str(stage)
+
+    def content(parts: list[str]) -> Iterator[bytes]:
+        files, folder = task_filesystem(stage_uri)
+        yield start
+        for part in parts:
+            with files.open_input_file(f"{folder}/{part}") as stream:
+                while piece := stream.read(_COPY_BYTES):
+                    yield piece
+
+    # The lists of parts are tiny, so without a given number of partitions one task would join all files.
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    written = _write_ranges(rows, stage_uri, path, order, text).repartition(n_tasks, "path")
+    listed = written.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("range", "part")))["part"].alias("parts"))
+    try:
+        yield listed, content
+    finally:
+        stage.discard()
+
+
 def _write_ranges(rows: DataFrame, folder_uri: str, path: Column, order: str, text: Column) -> DataFrame:
     """The name of each ``part`` of a ``path``, and its ``range``, which rises with ``order``. Computing it writes them.
 

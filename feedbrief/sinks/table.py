@@ -73,6 +73,14 @@ class PartitionedTable:
         pending = (self._parsed(value) for stage in self._interrupted() for value in _plan_of(stage)["replaced"])
         return sorted({*self._stored(), *pending})
 
+    def versions(self) -> dict[Partition, int]:
+        """A number for each partition that changes whenever its files do. They are listed, but not opened."""
+        if not (folders := [f"{self.path}/{self._folder(partition)}" for partition in self._stored()]):
+            return {}
+        files = self.spark.read.format("binaryFile").option("basePath", self.path).load(folders)
+        version = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return dict(files.groupBy(self.partition).agg(version).collect()) if self.partition in files.columns else {}
+
     def add(self, rows: DataFrame) -> None:
         """Put ``rows`` into new files of their partitions. No stored file is read or changed.
 
@@ -82,6 +90,12 @@ class PartitionedTable:
         spread = conform(rows, self.schema).hint("rebalance", self.partition)
         spread.write.mode("append").partitionBy(self.partition).parquet(self.path)
 
+    def add_missing(self, batch: DataFrame, keys: Sequence[str]) -> None:
+        """:meth:`add` the rows whose ``keys`` the batch's partitions lack, so that a batch may come twice."""
+        if self.partitions():
+            batch = batch.join(self.read(self.partitions_of(batch)), list(keys), "left_anti")
+        self.add(batch)
+
     def count_writes(self, partition: Partition) -> int:
         """From how many writes the partition's files come. Spark puts an id of the write into their names."""
         names = SharedPath(self.spark, f"{self.path}/{self._folder(partition)}").child_names()

@@ -24,6 +24,7 @@ from feedbrief.operators.ranking import keep_first
 from feedbrief.schemas import ARTICLE_CSV, CSV_RECORD, LONG, TEXT, schema_of
 from feedbrief.sources.csv_ranges import RANGE_BYTES, cut_into_pieces, read_piece
 from feedbrief.sources.folders import with_content
+from feedbrief.storage import CANNOT_OPEN
 from feedbrief.workspace import materialize
 
 # File names in a desk's folders; %s is a date or the name of a report without '.csv'.
@@ -81,7 +82,7 @@ def daily_file_name(day: str) -> Column:
 def parse_files(files: DataFrame, all_columns: bool = False) -> DataFrame:
     """Read the files, and add ``n_bytes``, ``outcome``, ``reason`` and ``records`` in place of their content.
 
-    ``outcome`` is 'loaded', 'empty' (not even a header) or 'unreadable' (invalid UTF-8, cut off
+    ``outcome`` is 'loaded', 'empty' (not even a header) or 'unreadable' (gone, forbidden, invalid UTF-8, cut off
     inside quotes, or a record wider than the header). Only a loaded file has records. They have the six
     standard fields or, with ``all_columns``, are lists of the fields as written, to go with a ``header``.
     """
@@ -95,7 +96,8 @@ def parse_files(files: DataFrame, all_columns: bool = False) -> DataFrame:
 
     if "first_row" not in files.columns:
         files = files.withColumn("first_row", F.lit(1).cast("long"))
-    opened = with_content(files, read_piece, "start", "end") if "start" in files.columns else with_content(files)
+    in_pieces = (read_piece, "start", "end") if "start" in files.columns else ()
+    opened = with_content(files, *in_pieces, tolerated=CANNOT_OPEN)
     # Marked nondeterministic only so that Spark never copies the call into a filter.
     parsed = opened.withColumn("_file", parse_csv_files.asNondeterministic()("content"))
     return parsed.select(*files.drop("content").columns, "_file.*")
@@ -138,7 +140,9 @@ def _with_pieces_numbered(pieces: DataFrame) -> DataFrame:
     return placed.where("_faults = 0").withColumns(columns).drop("start", "end", "_rows", "_faults")
 
 
-def _read_file(content: bytes, all_columns: bool) -> dict[str, object]:
+def _read_file(content: bytes | None, all_columns: bool) -> dict[str, object]:
+    if content is None:
+        return {"records": [], "outcome": "unreadable", "reason": "it has gone or may not be opened"}
     file = {"n_bytes": len(content), "records": []}
     try:
         rows = _rows(content.decode("utf-8-sig"))

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from feedbrief.operators.frames import union_all
 from feedbrief.schemas import FLAG, LONG, schema_of
-from feedbrief.storage import task_filesystem
+from feedbrief.storage import CANNOT_OPEN, task_filesystem
 
 RANGE_BYTES = 16 << 20
 
@@ -97,8 +97,12 @@ def _pieces(ranges: DataFrame) -> DataFrame:
 def _scan_range(uri: str, offset: int, length: int) -> tuple[tuple[int | None, bool], ...]:
     """Both scans of the lines that begin in a range: where the first record begins, and how the last line ends."""
     filesystem, path = task_filesystem(uri)
-    with io.BufferedReader(filesystem.open_input_file(path)) as file:
-        first, lines = _lines_beginning_in(file, offset, length)
+    try:
+        with io.BufferedReader(filesystem.open_input_file(path)) as file:
+            first, lines = _lines_beginning_in(file, offset, length)
+    except CANNOT_OPEN:
+        # The file becomes a single piece, whose reader reports the fault.
+        return ((None if offset else 0, True),) * 2
     rest_of_record = _RECORD.match(b'"' + lines)
     from_outside = first if lines else None, _ends_inside(lines if offset else lines.removeprefix(BOM_UTF8), False)
     return from_outside, (first + rest_of_record.end() - 1 if rest_of_record else None, _ends_inside(lines, True))

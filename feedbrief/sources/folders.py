@@ -6,6 +6,7 @@ Parquet has its ``content`` instead. Jobs take either.
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from itertools import batched
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from feedbrief.operators.frames import union_all
 from feedbrief.schemas import BYTES, FLAG, LONG, TEXT, columns_of, schema_of
-from feedbrief.storage import SharedPath, task_filesystem
+from feedbrief.storage import CANNOT_OPEN, SharedPath, file_version, task_filesystem
 from feedbrief.workspace import materialize
 
 # An export in parts is a folder ``<name>.csv`` of files named after their first row's number.
@@ -30,7 +31,7 @@ _RELATIVE_PATH = r"(?s)\A(?:(.*?)/)??([^/]+?)(?:(?<=\.csv)/rows-(\d{12})\.csv)?\
 # The library's own leavings: that folder, drafts of files that are being written, and Hadoop's checksums.
 _OWN = rf"(?:\A|/)(?:{STATUS_FOLDER}|\.[0-9a-f]{{32}}\.tmp|\.[^/]+\.crc)\z"
 _ENTRIES = schema_of(path=TEXT, is_file=FLAG, modified=LONG, file_bytes=LONG)
-_FOUND = columns_of(_ENTRIES, "is_file", "file_bytes")
+_FOUND = schema_of(columns_of(_ENTRIES, "is_file", "file_bytes"), version=TEXT)
 _ENTRIES_PER_TASK = 1000
 
 
@@ -72,39 +73,54 @@ def scan_folders(spark: SparkSession, root: str, entries: DataFrame | None = Non
 
 
 def find_files(wanted: DataFrame, root: str, path: Column) -> DataFrame:
-    """Add ``uri``, ``is_file`` (null if nothing is there) and ``file_bytes`` of each row's ``path`` below ``root``.
+    """Add ``uri``, ``is_file`` (null if nothing is there), ``file_bytes`` and ``version`` of each row's ``path``.
 
-    Nothing is listed, so the other files of a folder cost nothing.
+    Nothing below ``root`` is listed, so the other files of a folder cost nothing. What may not be looked at counts
+    as a file, and fails when it is opened.
     """
     arrow_type, spark = to_arrow_type(_FOUND), wanted.sparkSession
 
+    def described(uri: str) -> tuple[bool | None, int | None, str]:
+        files, name = task_filesystem(uri)
+        try:
+            info = files.get_file_info(name)
+        except CANNOT_OPEN:
+            return True, 0, ""
+        return None if info.type == arrow_fs.FileType.NotFound else info.is_file, info.size, file_version(info)
+
     @F.arrow_udf(_FOUND)
     def look_up(uris: pa.Array) -> pa.Array:
-        infos = (files.get_file_info(name) for files, name in map(task_filesystem, uris.to_pylist()))
-        absent = arrow_fs.FileType.NotFound
-        return pa.array([None if info.type == absent else (info.is_file, info.size) for info in infos], arrow_type)
+        return pa.array(map(described, uris.to_pylist()), arrow_type)
 
     named = wanted.withColumn("uri", F.concat(F.lit(f"{SharedPath(spark, root)}/"), path))
     found = named.repartition(spark.sparkContext.defaultParallelism, "uri").withColumn("_found", look_up("uri"))
     return found.select(*named.columns, "_found.*")
 
 
-def with_content(files: DataFrame, read: Callable[..., bytes] = pa.NativeFile.read, *arguments: str) -> DataFrame:
+def with_content(
+    files: DataFrame,
+    read: Callable[..., bytes] = pa.NativeFile.read,
+    *arguments: str,
+    tolerated: tuple[type[OSError], ...] = (),
+) -> DataFrame:
     """Open the listed files and add their ``content``: all of it, or ``read(file, *the row's arguments)``.
 
-    An archive has its content already.
+    It is null where a ``tolerated`` fault occurs. An archive has its content already.
     """
     if "content" in files.columns:
         return files
 
+    def content_of(uri: str, *values: object) -> bytes | None:
+        filesystem, path = task_filesystem(uri)
+        with suppress(*tolerated), filesystem.open_input_file(path) as file:
+            return read(file, *values)
+        return None
+
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One file at a time: a batch of short names can stand for gigabytes of content.
         for batch in batches:
             for place, row in enumerate(batch.select(["uri", *arguments]).to_pylist()):
-                filesystem, path = task_filesystem(row.pop("uri"))
-                with filesystem.open_input_file(path) as file:
-                    content = pa.array([read(file, *row.values())], pa.binary())
-                yield batch.take([place]).append_column("content", content)
+                yield batch.take([place]).append_column("content", pa.array([content_of(*row.values())], pa.binary()))
 
     return files.mapInArrow(read_files, schema_of(files.schema, content=BYTES))
 

@@ -4,13 +4,18 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from hashlib import file_digest
 from typing import NamedTuple
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# Faults of one file that a task would only meet again if it were retried.
+CANNOT_OPEN = (FileNotFoundError, PermissionError)
+
 
 class FileStatus(NamedTuple):
     n_bytes: int
@@ -83,7 +88,7 @@ class SharedPath:
 
 
 class StagingFolder(SharedPath):
-    """A new, uniquely named folder. It is the only kind of path that the library ever removes."""
+    """A new, uniquely named folder. Besides its own drafts of files, the library removes nothing else."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
@@ -130,15 +135,48 @@ def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return files, f"{base.rstrip('/')}/{path}"
 
 
+def file_version(info: arrow_fs.FileInfo) -> str:
+    """What tells one state of a file from another without opening it; '' if nothing is there."""
+    return "" if info.type == arrow_fs.FileType.NotFound else f"{info.size} bytes of {info.mtime_ns}"
+
+
 def replace_file(files: arrow_fs.FileSystem, path: str, pieces: Iterable[bytes]) -> None:
     """Write a file under a hidden name and move it into place.
 
     Readers never see half a file, and a task that is lost or runs twice does no harm.
     """
+    with _draft(files, path, pieces) as draft:
+        files.move(draft, path)
+
+
+def replace_version(files: arrow_fs.FileSystem, path: str, pieces: Iterable[bytes], version: str) -> bool:
+    """:func:`replace_file`, unless the file has left that :func:`file_version` by the moment before the move.
+
+    Returns whether the file now holds ``pieces``, as it also does if a lost attempt of the task put them there.
+    """
+    with _draft(files, path, pieces) as draft:
+        if file_version(current := files.get_file_info(path)) != version:
+            return current.is_file and _digest(files, path) == _digest(files, draft)
+        files.move(draft, path)
+        return True
+
+
+@contextmanager
+def _draft(files: arrow_fs.FileSystem, path: str, pieces: Iterable[bytes]) -> Iterator[str]:
+    """The content under a new, hidden name beside ``path``. Nothing is left under that name afterwards."""
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
     files.create_dir(folder)
-    with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        for piece in pieces:
-            stream.write(piece)
-    files.move(draft, path)
+    try:
+        with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            for piece in pieces:
+                stream.write(piece)
+        yield draft
+    finally:
+        with suppress(OSError):
+            files.delete_file(draft)
+
+
+def _digest(files: arrow_fs.FileSystem, path: str) -> bytes:
+    with files.open_input_file(path) as stream:
+        return file_digest(stream, "sha256").digest()

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedbrief.storage import StagingFolder
 
+# The property of a thread that names the folder of its innermost :func:`transient_tables`.
+_TRANSIENT_FOLDER = "feedbrief.transientFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -49,13 +52,28 @@ def materialize_as_table(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the copy has a true size and can be read column by column. Loops with
     self-joins need that, since size estimates carried over checkpoints multiply at every step.
     """
-    path = scratch_path(rows.sparkSession, label)
+    spark = rows.sparkSession
+    transient = spark.sparkContext.getLocalProperty(_TRANSIENT_FOLDER)
+    path = f"{transient}/{label}-{uuid.uuid4().hex}" if transient else scratch_path(spark, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def transient_tables(spark: SparkSession) -> Iterator[None]:
+    """Discard on leaving what :func:`materialize_as_table` has made inside. Results must be written by then."""
+    context, folder = spark.sparkContext, StagingFolder(spark, f"{shared_folder(spark)}/feedbrief")
+    outer = context.getLocalProperty(_TRANSIENT_FOLDER)
+    context.setLocalProperty(_TRANSIENT_FOLDER, str(folder))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_TRANSIENT_FOLDER, outer)
+        folder.discard()
 
 
 class LoopState:
-    """A table that a loop replaces round after round. Only its latest version takes up room."""
+    """A table that a loop replaces round after round. Only its latest version takes up room, and is not transient."""
 
     def __init__(self, label: str):
         self._label = label

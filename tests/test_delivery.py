@@ -3,10 +3,13 @@
 from datetime import date
 
 import pytest
+from pyarrow.fs import LocalFileSystem
+from pyspark.sql import functions as F
 
 from feedbrief.jobs import collect, deliver
 from feedbrief.jobs.deliver import DeskDelivery
 from feedbrief.sinks.table import PartitionedTable
+from feedbrief.storage import replace_version
 from tests.odd_rows import HEADER
 from tests.support import Stopped, column, files_below, rows_of, write_files
 from tests.test_jobs import Collector, articles
@@ -62,16 +65,54 @@ def test_merging_without_a_store_keeps_and_reports_own_columns_after_the_standar
     assert spark.read.parquet(f"{desk}/{collect.OWN_COLUMNS}").collect() == [(date(2024, 1, 1), "Note")]
 
 
-def test_only_files_that_are_owed_something_are_written(spark, store, desk):
-    delivery = DeskDelivery(store, str(desk))
-    assert delivery.run().count() == 2 and delivery.run().count() == 0
+def test_only_changed_days_are_read_and_only_files_that_are_owed_something_are_written(spark, store, desk):
+    days_read = []
+
+    def noting(rows):
+        days_read.append(store.partitions_of(rows))
+        return deliver.to_one_desk(rows)
+
+    delivery = DeskDelivery(store, str(desk), noting)
+    assert [delivery.run(days).count() for days in (None, None, store.partitions())] == [2, 0, 0]
     store.add(articles(spark, (2, "late")))
     written = (desk / FIRST).stat().st_mtime_ns
     assert delivery.run().select("run_no", "file_date", "n_articles").collect() == [(3, date(2024, 1, 2), 2)]
+    assert days_read == [store.partitions(), store.partitions(), [date(2024, 1, 2)]]
     assert (desk / FIRST).stat().st_mtime_ns == written and files_below(desk)[SECOND].count("\r\n") == 3
 
 
-@pytest.mark.parametrize("step", [(deliver, "write_long_files"), (PartitionedTable, "add")], ids=lambda step: step[1])
+def test_an_edit_made_during_a_delivery_is_kept_and_its_day_stays_owed(store, desk, monkeypatch):
+    def edit_first(*arguments, update=deliver.update_long_files):
+        write_files(desk, {FIRST: "Title,Note\nold,just added\n"})
+        return update(*arguments)
+
+    delivery = DeskDelivery(store, write_files(desk, {FIRST: "Title\nold\n"}))
+    with monkeypatch.context() as patch:
+        patch.setattr(deliver, "update_long_files", edit_first)
+        assert column(delivery.run(), "outcome", "file_date") == ["changed", "delivered"]
+    assert files_below(desk).keys() == {FIRST, SECOND} and files_below(desk)[FIRST] == "Title,Note\nold,just added\n"
+    assert column(delivery.run(), "own_columns") == [["Note"]]
+    assert files_below(desk)[FIRST].splitlines()[1:] == ["old,just added,,,,,", "one,,2024-01-01,09:00:00,,,"]
+
+
+def test_a_task_that_runs_again_does_not_take_its_own_write_for_an_edit(tmp_path):
+    files, path = LocalFileSystem(), str(tmp_path / "file")
+    assert [replace_version(files, path, [text], "") for text in (b"new", b"new", b"other")] == [True, True, False]
+    assert files_below(tmp_path) == {"file": "new"}
+
+
+def test_a_desk_that_cannot_be_written_to_holds_up_no_other_and_catches_up(store, desk):
+    def to_both(rows):
+        return deliver.to_one_desk(rows).withColumn("folder", F.explode(F.lit(["blocked", "fine"])))
+
+    delivery = DeskDelivery(store, write_files(desk, {"blocked": "a file in the place of a folder"}), to_both)
+    assert column(delivery.run(), "outcome", "folder") == ["unwritable"] * 2 + ["delivered"] * 2
+    (desk / "blocked").unlink()
+    assert delivery.run().select("folder", "outcome").collect() == [("blocked", "delivered")] * 2
+    assert files_below(desk / "blocked") == files_below(desk / "fine")
+
+
+@pytest.mark.parametrize("step", [(deliver, "update_long_files"), (PartitionedTable, "add")], ids=lambda step: step[1])
 def test_a_stopped_delivery_stays_owed_and_repeats_no_record(store, desk, monkeypatch, step):
     def stop(*_):
         raise Stopped

@@ -82,6 +82,15 @@ def test_a_file_read_in_pieces_gives_what_it_gives_whole(spark, tmp_path, range_
     assert_same_rows(records_of(in_pieces, "file_name"), rows_of(records_of(whole, "file_name")))
 
 
+@pytest.mark.parametrize("range_bytes", [4, 1000])
+def test_a_file_that_has_gone_since_it_was_listed_is_unreadable_and_stops_nothing(spark, tmp_path, range_bytes):
+    files = scan_folders(spark, write_files(tmp_path, dict.fromkeys(["gone.csv", "kept.csv"], "Title\na\nb\n")))
+    (tmp_path / "gone.csv").unlink()
+    parsed = read_files(files, range_bytes)
+    assert column(parsed.where("outcome = 'unreadable'"), "file_name") == ["gone.csv"]
+    assert column(records_of(parsed), "title") == ["a", "b"]
+
+
 def test_only_the_librarys_own_folders_and_drafts_are_skipped(spark, tmp_path):
     listed = ["_apac/a.csv", ".hidden/_b.csv", "region/desk/deep/c.csv"]
     write_files(tmp_path, dict.fromkeys([*listed, "_apac/_status/table/part-0", f"_apac/.{'0' * 32}.tmp"], ""))
@@ -119,6 +128,7 @@ def test_the_latest_report_goes_by_modification_time_and_no_other_file_is_opened
     write_files(tmp_path, oldest_first)
     files = scan_folders(spark, str(tmp_path))
     (tmp_path / "a/report_2024-02.csv").unlink()
+    (tmp_path / "a/report_2024-02.csv").mkdir()
     parsed = parse_files(latest_reports(files))
     assert column(parsed, "outcome", "folder") == ["loaded", "empty"]
     assert column(records_of(parsed), "title") == ["modified last"]

@@ -156,7 +156,7 @@ def test_merging_keeps_a_desks_records_and_never_overwrites_an_unreadable_file(s
             "daily_news_2024-01-01.csv": f"\ufeff{HEADER}\r\n,,old,, NA ,\r\n,,z,,,\r\n2024-01-01,09:00:00,new,,,\r\n",
             "daily_news_2024-01-04.csv": f"\ufeff{HEADER}\r\n2024-01-04,09:00:00,first,,,\r\n",
         }
-    assert column(spark.read.parquet(f"{desk}/{collect.UNREADABLE_DAYS}"), "file_date") == [date(2024, 1, 2)]
+    assert column(spark.read.parquet(f"{desk}/{collect.SKIPPED_DAYS}"), "file_date") == [date(2024, 1, 2)]
 
 
 def test_many_tasks_write_one_days_file_in_order(spark, tmp_path, many_tasks, monkeypatch):

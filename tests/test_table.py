@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedbrief.schemas import LONG, TEXT, schema_of
 from feedbrief.sinks.table import PartitionedTable, write_table
 from feedbrief.storage import Journal, SharedPath
-from feedbrief.workspace import LoopState, shared_folder
+from feedbrief.workspace import LoopState, materialize_as_table, shared_folder, transient_tables
 from tests.support import Stopped, column, frame
 
 SCHEMA = schema_of(key=TEXT, value=TEXT, day=LONG)
@@ -132,6 +132,28 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert column(second, "id") == [1, 2, 3] and not SharedPath(spark, first.inputFiles()[0]).exists()
 
 
+def test_transient_tables_go_with_their_own_scope_and_a_loops_state_stays(spark):
+    def exists(table):
+        return SharedPath(spark, table.inputFiles()[0]).exists()
+
+    with transient_tables(spark):
+        outer = materialize_as_table(spark.range(3), "test")
+        with pytest.raises(Stopped), transient_tables(spark):
+            inner = materialize_as_table(outer, "test")
+            raise Stopped
+        assert exists(outer) and not exists(inner)
+        result = LoopState("test").advance(materialize_as_table(outer, "test"))
+    assert not exists(outer) and column(materialize_as_table(result, "test"), "id") == [0, 1, 2]
+
+
+def test_missing_rows_are_added_without_touching_a_stored_file(table, batch):
+    before = contents_of(table)
+    for _ in range(2):
+        table.add_missing(batch, ["key"])
+    assert column(table.read(), "value") == ["new d", "old a", "old b", "old c"]
+    assert before.items() < contents_of(table).items()
+
+
 def test_appended_partitions_count_up(table, batch):
     assert table.append(batch) == 3
     assert column(table.read([3]), "value") == ["new a", "new d"]
