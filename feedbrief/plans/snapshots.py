@@ -10,15 +10,24 @@ from feedbrief.sources.feeds import parse_feed, with_payloads
 
 
 def registered_snapshots(snapshots: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Each snapshot of a registered feed once, with its ``feed_url``, and those that name no feed at all.
+    """Each snapshot of a registered feed once, with its ``feed_url``, and those that name no feed at all."""
+    registry = broadcast_if_small(feeds.select("feed_pos", "feed_url"))
+    return _each_once(snapshots).join(registry, "feed_pos", "left").where("feed_url IS NOT NULL OR feed_pos IS NULL")
+
 
-    Redeliveries are found from the ids alone, so only their payloads are shuffled.
+def _each_once(snapshots: DataFrame) -> DataFrame:
+    """Redeliveries are found from the ids alone.
+
+    Where a ``delivery`` column tells them apart, payloads are scanned once and none is shuffled. Otherwise a second
+    scan picks out the redelivered ones, and only those are shuffled.
     """
-    repeated = broadcast_if_small(snapshots.groupBy("snapshot_id").count().where("count > 1").drop("count"))
+    copies, n_copies = snapshots.groupBy("snapshot_id"), F.count("*").alias("n")
+    if "delivery" in snapshots.columns:
+        chosen = broadcast_if_small(copies.agg(F.min("delivery").alias("chosen"), n_copies).where("n > 1").drop("n"))
+        return snapshots.join(chosen, "snapshot_id", "left").where("chosen IS NULL OR chosen = delivery").drop("chosen")
+    repeated = broadcast_if_small(copies.agg(n_copies).where("n > 1").drop("n"))
     redelivered = snapshots.join(repeated, "snapshot_id", "left_semi").dropDuplicates(["snapshot_id"])
-    each_once = snapshots.join(repeated, "snapshot_id", "left_anti").unionByName(redelivered)
-    registry = broadcast_if_small(feeds.select("feed_pos", "feed_url"))
-    return each_once.join(registry, "feed_pos", "left").where("feed_url IS NOT NULL OR feed_pos IS NULL")
+    return snapshots.join(repeated, "snapshot_id", "left_anti").unionByName(redelivered)
 
 
 def parse_snapshots(snapshots: DataFrame, tz: str = TIME_ZONE) -> DataFrame:

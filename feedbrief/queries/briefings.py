@@ -30,7 +30,7 @@ def feeds_to_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     job = WeeklyRun(
         scratch_path(spark, "weekly-run"),
         SNAPSHOT_REPORT_DATE,
-        data["feed_payloads"],
+        data.snapshots(),
         data["feeds"],
         data["translations"],
         data.rules(),

@@ -18,7 +18,7 @@ STORED_COLUMNS = ["collection_date", *ARTICLE_TEXT.names, "published_at", "colle
 def feed_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charset, status and entry count of each snapshot of a registered feed; bad ones are quarantined."""
     data = Dataset(spark, data_dir)
-    parsed = collect.screen_snapshots(data["feed_payloads"], data["feeds"], scratch_path(spark, "quarantine"))
+    parsed = collect.screen_snapshots(data.snapshots(), data["feeds"], scratch_path(spark, "quarantine"))
     n_entries = F.size("entries").cast("long").alias("n_entries")
     return parsed.select("snapshot_id", "collected_at", "feed_url", "charset", "status", n_entries)
 
@@ -26,7 +26,7 @@ def feed_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_entry_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry table made from all sound RSS and Atom snapshots."""
     data, home = Dataset(spark, data_dir), scratch_path(spark, "entries")
-    entries = collect.extract_entries(data["feed_payloads"], data["feeds"], f"{home}/entries", f"{home}/quarantine")
+    entries = collect.extract_entries(data.snapshots(), data["feeds"], f"{home}/entries", f"{home}/quarantine")
     return entries.drop("collection_date")
 
 
@@ -111,7 +111,7 @@ def daily_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily job, from raw snapshots to a store and its CSV files."""
     data, home = Dataset(spark, data_dir), scratch_path(spark, "collection")
     collect.collect_snapshots(
-        data["feed_payloads"], data["feeds"], f"{home}/store", data.rules(), f"{home}/quarantine", f"{home}/daily"
+        data.snapshots(), data["feeds"], f"{home}/store", data.rules(), f"{home}/quarantine", f"{home}/daily"
     )
     stored = collect.daily_store(spark, f"{home}/store").read()
     return stored.withColumns(format_date_time("published_at")).select("collection_date", *CSV_RECORD.names)

@@ -10,6 +10,7 @@ from feedbrief.functions.keywords import Lexicon
 from feedbrief.functions.language import Detector, StopWords
 from feedbrief.plans.analysis import briefing_articles
 from feedbrief.plans.collection import CollectionRules
+from feedbrief.sources.feeds import read_snapshots
 from feedbrief.sources.tables import read_table, read_table_spread, replay_table
 from feedbrief.workspace import scratch_path
 
@@ -64,6 +65,9 @@ class Dataset:
         landing = scratch_path(self.spark, f"{name}-landing")
         return replay_table(self.spark, self.path(name), TABLES[name], landing, STREAM_BATCHES)
 
+    def snapshots(self) -> DataFrame:
+        return read_snapshots(self.spark, self.path("feed_payloads"))
+
     def lexicon(self) -> Lexicon:
         return Lexicon.from_table(self["keywords"])
 

@@ -16,8 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from feedbrief.functions.text import WHITE_SPACE
-from feedbrief.schemas import ENTRY_FIELDS, TEXT, schema_of
+from feedbrief.schemas import ENTRY_FIELDS, SNAPSHOTS, TEXT, schema_of
 from feedbrief.sources.folders import scan_folders, with_content
+from feedbrief.sources.tables import read_table
 
 _DOCUMENT = schema_of(charset=TEXT, status=TEXT, reason=TEXT, entries=ArrayType(ENTRY_FIELDS))
 _DECLARED_CHARSET = re.compile(rb"""<\?xml\s[^>]*?\bencoding\s*=\s*["']([^"'>]*)["']""")
@@ -41,6 +42,12 @@ def scan_snapshots(spark: SparkSession, root: str, entries: DataFrame | None = N
     )
 
 
+def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of snapshots. ``delivery`` tells the copies of one apart, by where each is stored."""
+    delivery = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return read_table(spark, path, SNAPSHOTS).withColumn("delivery", delivery)
+
+
 def with_payloads(snapshots: DataFrame) -> DataFrame:
     """Open listed snapshots and add ``payload`` and ``error``. A table of snapshots has them already.
 

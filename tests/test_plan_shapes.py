@@ -61,6 +61,13 @@ def test_payloads_that_were_delivered_once_are_not_shuffled(spark, sample, many_
     assert "hashpartitioning" not in delivered_once and "LeftSemi" in redelivered
 
 
+def test_a_table_of_snapshots_is_scanned_once_and_not_shuffled(spark, sample, many_tasks):
+    data = Dataset(spark, sample)
+    each_once = snapshots.registered_snapshots(data.snapshots(), data["feeds"])
+    plan = each_once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan
+
+
 def test_copies_of_a_story_are_thinned_out_before_the_shuffle(spark, sample, plan_of):
     plan = plan_of(store.stories(Dataset(spark, sample)["articles"]).select("article_id"))
     assert "row_number(), 1, Partial" in plan
