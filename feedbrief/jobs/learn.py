@@ -13,7 +13,7 @@ from feedbrief.learning.translator import LearnedTranslator
 from feedbrief.operators.ranking import numbered
 from feedbrief.schemas import STOP_WORDS
 from feedbrief.sinks.table import write_table
-from feedbrief.workspace import materialize
+from feedbrief.workspace import materialize, transient_tables
 
 # Below the folder of a model that was learned from a log: how well it did on the examples that were held out.
 HELD_OUT_SCORES = "held_out_scores"
@@ -58,8 +58,9 @@ def learn_translator(translations: DataFrame, path: str) -> tuple[LearnedTransla
     Returns it and the held-out texts, each with the logged ``text_en`` and the translator's ``response``.
     """
     examples = _newest_fifth_held_out(translator.logged_examples(translations), translator.EXAMPLE_ORDER)
-    model = LearnedTranslator.fit(examples.where("NOT held_out")).save(path)
-    tried = write_table(model(examples.where("held_out").select("text", "text_en")), f"{path}/held_out_texts")
+    with transient_tables(examples.sparkSession):
+        model = LearnedTranslator.fit(examples.where("NOT held_out")).save(path)
+        tried = write_table(model(examples.where("held_out").select("text", "text_en")), f"{path}/held_out_texts")
     write_table(translator.translation_scores(tried), f"{path}/{HELD_OUT_SCORES}")
     return model, tried
 
@@ -70,7 +71,8 @@ def learn_insight_ranker(articles: DataFrame, calls: DataFrame, path: str) -> tu
     Returns it and all examples, as ``summary``, ``reply`` and ``held_out``.
     """
     examples = _newest_fifth_held_out(insight_ranker.logged_examples(articles, calls), insight_ranker.EXAMPLE_ORDER)
-    model = InsightRanker.fit(examples.where("NOT held_out")).save(path)
+    with transient_tables(examples.sparkSession):
+        model = InsightRanker.fit(examples.where("NOT held_out")).save(path)
     write_table(insight_ranker.insight_scores(model(examples.where("held_out"))), f"{path}/{HELD_OUT_SCORES}")
     return model, examples.select("summary", "reply", "held_out")
 

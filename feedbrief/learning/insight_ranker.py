@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from feedbrief.functions.columns import digest
 from feedbrief.functions.extractive import as_insight, key_sentences, word_overlap
 from feedbrief.functions.outcomes import succeeded
-from feedbrief.functions.text import sentences, words
+from feedbrief.functions.text import WHITE_SPACE_RUN, sentences, words
 from feedbrief.operators.joins import lookup
 from feedbrief.operators.packing import listed_in_order
-from feedbrief.operators.ranking import keep_first, top_per_group
+from feedbrief.operators.ranking import keep_first
 from feedbrief.sinks.table import write_table
 from feedbrief.workspace import materialize, materialize_as_table
 
@@ -74,6 +74,7 @@ class InsightRanker:
 
     weights: Mapping[str, float]
     word_counts: DataFrame
+    min_words: int = 0
 
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
@@ -106,12 +107,18 @@ class InsightRanker:
         return self.load(spark, path)
 
     def __call__(self, articles: DataFrame) -> DataFrame:
-        """Add each ``summary``'s two best sentences as ``response``, and a null ``error``. Ties go to the earlier."""
+        """Add each ``summary``'s two best sentences as ``response``, and a null ``error``.
+
+        The next best follow as long as it has fewer than ``min_words``. Ties go to the earlier sentence.
+        """
         keyed = materialize(articles.withColumn("_key", digest("summary")))
         texts = materialize(keyed.select(F.col("_key").alias("key"), "summary").distinct())
         uses = lookup(_word_uses(texts), self.word_counts, ["word"]).withColumn("in_reply", F.lit(0))
         score = sum(F.col(name) * self.weights[name] for name in FEATURES)
-        best = top_per_group(_described(texts, uses), ["key"], [score.desc(), "no"], 2)
+        best_first = Window.partitionBy("key").orderBy(score.desc(), "no")
+        length = F.size(F.split("sentence", WHITE_SPACE_RUN))
+        wanted = (F.row_number().over(best_first) <= 2) | (F.sum(length).over(best_first) - length < self.min_words)
+        best = _described(texts, uses).withColumn("wanted", wanted).where("wanted")
         in_order = listed_in_order("no", "sentence")
         insights = best.groupBy(F.col("key").alias("_key")).agg(as_insight(in_order).alias("response"))
         return lookup(keyed, insights, ["_key"]).withColumn("error", F.lit(None).cast("string")).drop("_key")

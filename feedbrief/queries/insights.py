@@ -1,5 +1,7 @@
 """Queries that request, write and check insights on single articles."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,14 @@ from feedbrief.functions.extractive import key_sentences, word_overlap
 from feedbrief.functions.text import sentences
 from feedbrief.jobs import analyse
 from feedbrief.jobs.learn import learn_insight_ranker
+from feedbrief.learning.insight_ranker import InsightRanker, logged_examples
 from feedbrief.models.inference import Model
 from feedbrief.operators.joins import lookup
 from feedbrief.plans import insights, model_log
 from feedbrief.plans.analysis import articles_in
-from feedbrief.plans.evidence import salient_summarizer
 from feedbrief.queries import sql_parts as sql
 from feedbrief.queries.dataset import BY_REPORT, Dataset
+from feedbrief.settings import INSIGHT_MIN_LENGTH
 from feedbrief.sinks.table import write_table
 from feedbrief.workspace import materialize, scratch_path
 
@@ -58,12 +61,16 @@ FROM ranked GROUP BY report_id, article_no"""
 def article_insights_generated(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
     """A model's insight, or its error, for every English article of every report.
 
-    Without a model, the article's most distinctive sentences are quoted, and ``model`` is null.
+    Without a model, 20 to 60 words are quoted by a ranker learned from all logged replies, and ``model`` is null.
     """
-    data, log_path = Dataset(spark, data_dir), scratch_path(spark, "summarizer-replies")
-    summarizer = insights.model_summarizer(model, log_path) if model else salient_summarizer
-    rows = data.spread("report_rows")
-    generated = insights.article_insights(rows, BY_REPORT, data.detector(), summarizer, limit=None)
+    data = Dataset(spark, data_dir)
+    articles = materialize(articles_in("en", data.spread("report_rows"), data.detector()))
+    if model:
+        summarizer = insights.model_summarizer(model, scratch_path(spark, "summarizer-replies"))
+    else:
+        ranker = InsightRanker.fit(logged_examples(articles, data["model_calls"]))
+        summarizer = replace(ranker, min_words=INSIGHT_MIN_LENGTH)
+    generated = insights.insight_rows(summarizer(articles), BY_REPORT)
     return generated.withColumn("model", F.lit(model and model.name).cast("string"))
 
 

@@ -7,6 +7,7 @@ import sys
 import urllib.error
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 from feedbrief import schemas
 from feedbrief.functions.language import StopWords
 from feedbrief.jobs.analyse import translate_backlog
+from feedbrief.learning.insight_ranker import InsightRanker
 from feedbrief.models import adapters
 from feedbrief.models.inference import NOT_SENT, Model, call_model
 from feedbrief.plans.briefings import ModelWriter
-from feedbrief.plans.evidence import salient_summarizer
 from feedbrief.plans.translation import model_translator
 from feedbrief.queries import briefings, insights, languages
 from feedbrief.sinks.table import PartitionedTable
@@ -182,8 +183,11 @@ def test_the_offline_summarizer_quotes_every_english_article(spark, sample):
 
 def test_the_offline_summarizer_finds_the_news_at_the_end_of_a_long_article(spark):
     routine, news = "Staff met as usual on Monday. " * 500, "Wipers now strike hospitals."
+    places = product(range(5), repeat=2)
     rows = frame(spark, "title string, summary string", [("Wipers", routine + news), ("Routine", routine.strip())])
-    plain, newsworthy = column(salient_summarizer(rows), "response", "title")
+    logged = [(f"{routine[: 30 * before]}{news} {routine[: 30 * after]}".strip(), news) for before, after in places]
+    ranker = replace(InsightRanker.fit(frame(spark, "summary string, reply string", logged)), min_words=20)
+    plain, newsworthy = column(ranker(rows), "response", "title")
     assert newsworthy.endswith(news) and "Wipers" not in plain
 
 
