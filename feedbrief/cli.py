@@ -22,16 +22,19 @@ from feedbrief.plans.analysis import articles_in
 from feedbrief.plans.briefings import BriefingWriter, ModelWriter, outline_writer
 from feedbrief.plans.collection import CollectionRules
 from feedbrief.plans.desk_files import report_records
+from feedbrief.plans.discovery import TrendWriter
 from feedbrief.plans.insights import Summarizer, extractive_summarizer, model_summarizer
 from feedbrief.plans.translation import Translator, model_translator
 from feedbrief.session import build_session
 from feedbrief.sinks.table import write_table
 from feedbrief.sources.article_csv import latest_reports, read_files
+from feedbrief.sources.feeds import read_snapshots
 from feedbrief.sources.folders import STATUS_FOLDER, scan_folders
 from feedbrief.sources.landing import LandingArea
 from feedbrief.sources.tables import read_list, read_table, stream_table
 from feedbrief.streaming.ingest import ingest_entries
 from feedbrief.streaming.runner import run_available
+from feedbrief.workspace import transient_tables
 
 Args = argparse.Namespace
 
@@ -63,6 +66,9 @@ _OPTIONS: dict[str, dict] = {
     "texts": {"required": True, "nargs": "+", "help": "what to search for, in English or Korean"},
     "hits": {"type": int, "default": HITS, "help": "stories to return for each search"},
     "subscriptions": {"help": "each desk's feeds (folder, source), CSV or Parquet; one desk takes all by default"},
+    "all-days": {"action": "store_true", "help": "also deliver from unchanged days, as a new desk needs"},
+    "all-links": {"action": "store_true", "help": "find every pair of similar articles, not a sample for each"},
+    "discover": {"action": "store_true", "help": "brief on the trends found in the articles, not by keyword"},
     "sweep-runs": {"type": int, "default": LandingArea.sweep_runs, "help": "old runs to search for late snapshots"},
     "translator": {"help": "folder of a translator from learn-translator"},
     "ranker": {"help": "folder of a sentence ranker from learn-insights"},
@@ -101,7 +107,8 @@ def _deliver(spark: SparkSession, args: Args) -> dict:
     if args.subscriptions is not None:
         route = deliver.to_subscribers(read_list(spark, args.subscriptions, schemas.SUBSCRIPTIONS))
     delivery = deliver.DeskDelivery(collect.daily_store(spark, args.store), args.folders, route, args.keys, args.tz)
-    files = delivery.run().select("folder", "file_date", "outcome").distinct()
+    attempts = delivery.run(delivery.store.partitions() if args.all_days else None)
+    files = attempts.select("folder", "file_date", "outcome").distinct()
     return dict(files.groupBy("outcome").count().collect())
 
 
@@ -174,8 +181,8 @@ def _briefing(spark: SparkSession, args: Args) -> dict:
 
 def _trends(spark: SparkSession, args: Args) -> dict:
     """Write a briefing on the trends found in each folder's latest weekly report, without keywords."""
-    inputs = _translations(spark, args), _stop_words(spark, args), args.min_chars
-    articles = analyse.publish_folder_trends(scan_folders(spark, args.folders), args.output, *inputs)
+    inputs = _translations(spark, args), _stop_words(spark, args), _translator(spark, args), args.min_chars
+    articles = analyse.publish_folder_trends(scan_folders(spark, args.folders), args.output, *inputs, args.all_links)
     return articles.selectExpr("count(*) AS articles", "count(chapter_no) AS in_chapters").first().asDict()
 
 
@@ -215,7 +222,7 @@ def _run(spark: SparkSession, args: Args) -> dict:
         rules=_rules(spark, args),
         detector=_detector(spark, args),
         summarizer=_summarizer(spark, args),
-        writer=_writer(args),
+        writer=TrendWriter(_stop_words(spark, args)) if args.discover else _writer(args),
         translator=_translator(spark, args),
         report_days=args.days,
         insight_limit=args.limit,
@@ -241,6 +248,11 @@ def _refilter(spark: SparkSession, args: Args) -> dict:
     return {"days": maintain.refilter_store(spark, args.store, _lexicon(spark, args))}
 
 
+def _drop_repeats(spark: SparkSession, args: Args) -> dict:
+    """Keep only the first stored row of each day and story, rewriting just the files that hold the others."""
+    return {"files": len(maintain.drop_stored_repeats(spark, args.store, args.keys))}
+
+
 def _query(spark: SparkSession, args: Args) -> dict:
     """Run a ready-made query on a folder of tables and write its result as Parquet."""
     return {"rows": write_table(args.name(spark, args.data), args.output).count()}
@@ -251,7 +263,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], dict], str]] = {
         _collect,
         "snapshots feeds keywords store quarantine export desk until sweep-runs lookback-days tz keys",
     ),
-    "deliver": (_deliver, "store folders subscriptions tz keys"),
+    "deliver": (_deliver, "store folders subscriptions all-days tz keys"),
     "store-entries": (_store_entries, "entries keywords store lookback-days tz keys"),
     "merge-files": (_merge_files, "entries keywords output lookback-days tz keys"),
     "ingest": (_ingest, "entries keywords store checkpoint lookback-days tz keys"),
@@ -263,11 +275,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], dict], str]] = {
         _briefing,
         "folders output keywords translations min-chars min-corpus-chars stop-words translator chat key-variable",
     ),
-    "trends": (_trends, "folders output translations min-chars stop-words"),
+    "trends": (_trends, "folders output translations min-chars stop-words translator chat key-variable all-links"),
     "run": (
         _run,
         "snapshots feeds keywords output date translations stop-words summarizer ranker translator chat key-variable"
-        " until sweep-runs lookback-days days limit min-chars min-corpus-chars tz keys",
+        " discover until sweep-runs lookback-days days limit min-chars min-corpus-chars tz keys",
     ),
     "learn-translator": (_learn_translator, "translations output"),
     "learn-insights": (_learn_insights, "rows calls output stop-words"),
@@ -276,6 +288,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], dict], str]] = {
     "import-files": (_import_files, "folders output quarantine tz"),
     "validate": (_validate, "store output lookback-days tz"),
     "refilter": (_refilter, "store keywords"),
+    "drop-repeats": (_drop_repeats, "store keys"),
     "query": (_query, "name data output"),
 }
 
@@ -291,12 +304,13 @@ def main(argv: Sequence[str] | None = None) -> None:
             command.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
-    print(json.dumps(args.action(spark, args), default=str))
+    with transient_tables(spark):
+        print(json.dumps(args.action(spark, args), default=str))
 
 
 def _snapshots(spark: SparkSession, args: Args) -> DataFrame | LandingArea:
     if args.snapshots.rstrip("/").endswith(".parquet"):
-        return read_table(spark, args.snapshots, schemas.SNAPSHOTS)
+        return read_snapshots(spark, args.snapshots)
     return LandingArea(args.snapshots, sweep_runs=args.sweep_runs)
 
 

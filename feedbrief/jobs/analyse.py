@@ -110,11 +110,7 @@ def publish_briefings(
     reports = parsed.where(F.col("outcome") == "loaded").select(*_REPORT_FILE).distinct()
     # A file is parsed by one task, but a long report's articles should be analysed by many.
     rows = report_records(parsed).hint("rebalance")
-    if translator is not None:
-        log = translation_attempts(files.sparkSession, f"{output_root}/{TRANSLATION_ATTEMPTS}")
-        now = datetime.now(UTC)
-        translate_backlog(rows, _REPORT_FILE, detector, translations, log.path, translator, now, min_chars)
-        translations = union_all(translations, log.read())
+    translations = _with_new_translations(translations, translator, rows, detector, output_root, min_chars)
     articles = briefing_articles(rows, detector, translations, min_chars)
     briefings = materialize(trend_briefings(reports, articles, _REPORT_FILE, lexicon, writer, min_corpus_chars))
     write_table(folders_without_report(files, parsed), f"{output_root}/{BRIEFING_ERRORS}")
@@ -131,14 +127,16 @@ def publish_discovered_trends(
     output_root: str,
     path: Column,
     min_chars: int = MIN_SUMMARY_CHARS,
+    all_links: bool = False,
 ) -> DataFrame:
     """Write a briefing on each report's own trends, without keywords; return each article's chapter and quote.
 
     ``reports`` has just the columns that identify a report in ``rows``, from which ``path`` names its file. One
     without chapters gets a notice. :data:`TREND_COVERAGE` says how many of each report's articles reach a chapter.
+    :func:`discover_trends` explains ``all_links``.
     """
     articles = briefing_articles(rows, stop_words.detect_language, translations, min_chars)
-    reports, trends = materialize(reports), discover_trends(articles, reports.columns, stop_words)
+    reports, trends = materialize(reports), discover_trends(articles, reports.columns, stop_words, all_links=all_links)
     quotes = trends.quotes()
     paragraphs = trends.paragraphs(reports, quotes).withColumn("text", F.expr(r"if(no > 0, '\n\n', '') || text"))
     endings = reports.withColumns({"no": F.lit(sys.maxsize), "text": F.lit(BRIEFING_END)})
@@ -152,13 +150,32 @@ def publish_folder_trends(
     output_root: str,
     translations: DataFrame,
     stop_words: StopWords,
+    translator: Translator | None = None,
     min_chars: int = MIN_SUMMARY_CHARS,
+    all_links: bool = False,
 ) -> DataFrame:
-    """:func:`publish_discovered_trends` for each folder's latest report."""
+    """:func:`publish_discovered_trends` for each folder's latest report, translating as :func:`publish_briefings`."""
     parsed = open_latest_reports(files, f"{output_root}/{BRIEFING_ERRORS}")
     reports, rows = parsed.select(*_REPORT_FILE).distinct(), report_records(parsed).hint("rebalance")
+    known = _with_new_translations(translations, translator, rows, stop_words.detect_language, output_root, min_chars)
     path = relative_path("folder", named_after(F.col("file_name"), BRIEFING_FILE))
-    return publish_discovered_trends(reports, rows, translations, stop_words, output_root, path, min_chars)
+    return publish_discovered_trends(reports, rows, known, stop_words, output_root, path, min_chars, all_links)
+
+
+def _with_new_translations(
+    translations: DataFrame,
+    translator: Translator | None,
+    rows: DataFrame,
+    detector: Detector,
+    output_root: str,
+    min_chars: int,
+) -> DataFrame:
+    """The ``translations``, and what the ``translator`` has made of the other Korean summaries, now or before."""
+    if translator is None:
+        return translations
+    log = translation_attempts(rows.sparkSession, f"{output_root}/{TRANSLATION_ATTEMPTS}")
+    translate_backlog(rows, _REPORT_FILE, detector, translations, log.path, translator, datetime.now(UTC), min_chars)
+    return union_all(translations, log.read())
 
 
 @dataclass(frozen=True)

@@ -46,15 +46,19 @@ def nearest_sets(
 
 
 def similarity_graph(
-    sets: DataFrame, by: Sequence[str], min_similarity: float, bands: int = 32, reach: int = 3
+    sets: DataFrame, by: Sequence[str], min_similarity: float, bands: int = 32, reach: int = 3, exact: bool = False
 ) -> DataFrame:
     """A sample of the pairs ``a`` < ``b`` of a group that reach ``min_similarity``, at most ``bands * reach`` a row.
 
     The bands sort by one to three MinHash values and then at random. So a row gets close neighbours as well as a
-    fair draw from all others, and a row with few neighbours is likely to get them all.
+    fair draw from all others, and a row with few neighbours is likely to get them all. An ``exact`` graph has every
+    pair, at the cost that :func:`nearest_sets` describes.
     """
     sets = _hashed(sets, by)
-    pairs = _neighbours_in_bands(sets, by, reach, bands, sorted_depth=1 + F.col("band") % (_BAND_DEPTH - 1))
+    if exact:
+        pairs = _sharing_rare_terms(sets, by, min_similarity)
+    else:
+        pairs = _neighbours_in_bands(sets, by, reach, bands, sorted_depth=1 + F.col("band") % (_BAND_DEPTH - 1))
     return _verified(pairs, sets, by, min_similarity).selectExpr(*by, "no AS a", "other_no AS b")
 
 

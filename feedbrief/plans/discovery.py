@@ -1,14 +1,15 @@
 """Finding the trends of each report in its own articles, without keywords.
 
 Similar articles are linked, and each community of the links becomes a chapter. The terms that set a chapter apart
-from its report are its heading, and it is told in a few sentences of its members that contain them.
+from its report are its heading, and it is told in a few sentences of its members that contain them. Its newest
+headline follows as a case, and then whether its coverage is rising or falling.
 """
 
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedbrief.functions.columns import floor_div
@@ -35,19 +36,26 @@ _PROFILE_TERMS = 20
 # High enough that the same sentence about another name or number is not quoted again.
 _REDUNDANCY_WEIGHT = 2.0
 
+# A trend rises or falls if it leans this many standard deviations towards one half of its report.
+_CLEAR_MOMENTUM = 2
+
 _INTRODUCTION = (
     "이 브리핑은 보도 %s건 가운데 내용이 비슷한 %s건을 %s개 흐름으로 묶은 것이다."
     " 언어 모델이 쓴 글이 아니며, 인용문은 영어 본문 그대로이다."
 )
 _CHAPTER = "%s. %s\n이번 보고 기간에 이 흐름에 속하는 보도는 %s건이며, 그 내용을 잘 보여 주는 문장은 다음과 같다.\n- %s"
+_CASE = "최근 사례: "
+_COURSE = "추이: 그 가운데 %s건이 보고서의 최근 절반에 실려, %s."
+_RISING, _FALLING, _LEVEL = "보도가 늘고 있다", "보도가 줄고 있다", "뚜렷한 증감은 보이지 않는다"
 
 
 @dataclass(frozen=True)
 class Trends:
     """The trends of the reports that ``by`` identifies.
 
-    ``articles`` has every article's ``chapter_no``, or null. ``chapters`` has each chapter's ``n_members`` and
-    ``heading``. ``sentences`` has the members' sentences that contain a heading term, as ``quote``.
+    ``articles`` has every article's ``chapter_no``, or null. ``chapters`` has each chapter's ``n_members``,
+    ``heading``, ``newest_title`` and ``n_recent`` members. ``sentences`` has the members' sentences that contain a
+    heading term, as ``quote``.
     """
 
     by: Sequence[str]
@@ -76,11 +84,10 @@ class Trends:
         """The ``text`` of each briefing by ``no``: 0 is the introduction or a notice, and the chapters follow."""
         lines = quotes.withColumn("quote", normalize_whitespace("quote")).groupBy(*self.chapter)
         quoted = self.chapters.join(lines.agg(joined_in_order("pick", "quote", "\n- ").alias("lines")), self.chapter)
-        text = F.format_string(_CHAPTER, "chapter_no", F.array_join("heading", ", "), "n_members", "lines")
         introduction = F.format_string(_INTRODUCTION, "n_articles", "n_in_chapters", "n_chapters")
         opening = F.when(F.col("n_chapters") > 0, introduction).otherwise(BRIEFING_TOO_SHORT)
         return union_all(
-            quoted.select(*self.by, F.col("chapter_no").alias("no"), text.alias("text")),
+            quoted.select(*self.by, F.col("chapter_no").alias("no"), _chapter_text().alias("text")),
             self.coverage(reports).select(*self.by, F.lit(0).alias("no"), opening.alias("text")),
         )
 
@@ -94,21 +101,25 @@ class Trends:
 
 
 def discover_trends(
-    articles: DataFrame, by: Sequence[str], stop_words: StopWords, min_similarity: float = MIN_LINK_SIMILARITY
+    articles: DataFrame,
+    by: Sequence[str],
+    stop_words: StopWords,
+    min_similarity: float = MIN_LINK_SIMILARITY,
+    all_links: bool = False,
 ) -> Trends:
     """Group each report's briefing articles into chapters, numbered from 1 with the largest first.
 
     Two articles can be linked if the Jaccard index of their terms reaches ``min_similarity``, and every member of
     a chapter is linked to another. Only a sample of each article's links is looked for, so the work per article
-    is the same in a report of any size.
+    is the same in a report of any size. With ``all_links`` none is left out, and the work grows with their number.
     """
     article, chapter = [*by, "article_no"], [*by, "chapter_no"]
-    articles = articles.select(*article, "body_en", content_terms(stop_words).alias("terms"))
+    articles = articles.select(*article, "title", "body_en", content_terms(stop_words).alias("terms"))
     articles = materialize_as_table(articles, "article-terms")
-    links = similarity_graph(articles.withColumnRenamed("article_no", "no"), by, min_similarity)
+    links = similarity_graph(articles.withColumnRenamed("article_no", "no"), by, min_similarity, exact=all_links)
     placed = articles.join(_chapter_members(materialize_as_table(links, "article-links"), by), article, "left")
     placed = materialize_as_table(placed, "placed-articles")
-    chapters = materialize_as_table(_described_chapters(placed, by), "chapters")
+    chapters = materialize_as_table(_described_chapters(placed, by).join(_courses(placed, by), chapter), "chapters")
 
     members = lookup(placed.select(*article, "chapter_no", "body_en"), chapters, chapter, "inner")
     split = members.withColumn("quote", F.explode(F.array_distinct(sentences(trimmed("body_en"))))).drop("body_en")
@@ -157,6 +168,14 @@ class TrendWriter:
             notes = lookup(notes, split, by, "left_semi").withColumn("chunk", floor_div(F.col("chunk"), self.fan_in))
 
 
+def _chapter_text() -> Column:
+    quotes = F.format_string(_CHAPTER, "chapter_no", F.array_join("heading", ", "), "n_members", "lines")
+    case = F.concat(F.lit(_CASE), normalize_whitespace("newest_title"))
+    momentum = F.expr("(2 * n_recent - n_members) / sqrt(n_members)")
+    course = F.when(momentum >= _CLEAR_MOMENTUM, _RISING).when(momentum <= -_CLEAR_MOMENTUM, _FALLING).otherwise(_LEVEL)
+    return F.concat_ws("\n", quotes, case, F.format_string(_COURSE, "n_recent", course))
+
+
 def _best_quotes(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return diverse_top(candidates, keys, QUOTES, ["article_no", "quote"], _REDUNDANCY_WEIGHT)
 
@@ -189,3 +208,13 @@ def _described_chapters(placed: DataFrame, by: Sequence[str]) -> DataFrame:
     weight = (F.greatest(lift, F.lit(0)) / F.col("n_articles") + F.col("count") / 10) / F.col("n_members")
     profile = F.sort_array(F.collect_list(F.struct("rank", "term", weight.alias("weight")))).alias("profile")
     return best.groupBy(*chapter).agg(profile).withColumn("heading", F.slice("profile.term", 1, HEADING_TERMS))
+
+
+def _courses(placed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per chapter, its ``newest_title`` and ``n_recent``: its members in the first half of a report, the newer one."""
+    middles = placed.groupBy(*by).agg(F.expr("min(article_no) / 2 + max(article_no) / 2").alias("middle"))
+    members = lookup(placed.where(F.isnotnull("chapter_no")), middles, by, "inner")
+    return members.groupBy(*by, "chapter_no").agg(
+        F.expr("min_by(title, article_no) FILTER (WHERE title != '')").alias("newest_title"),
+        F.expr("count_if(article_no < middle)").alias("n_recent"),
+    )

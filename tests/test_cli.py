@@ -70,6 +70,8 @@ def test_delivering_to_subscribers_and_searching_the_store(run, tmp_path):
     run("collect --snapshots @landed --feeds @feeds.csv --keywords @keywords.csv --store @store --quarantine @bad")
     assert run("deliver --store @store --folders @desks --subscriptions @desks.csv") == {"delivered": 4}
     assert {name.partition("/")[0] for name in files_below(tmp_path / "desks")} == {"a", "b"}
+    write_files(tmp_path, {"desks.csv": "folder,source\na,https://a.example/rss\nnew,https://a.example/rss\n"})
+    assert run("deliver --store @store --folders @desks --subscriptions @desks.csv --all-days") == {"delivered": 2}
     assert run("index --store @store --index @index")["n_stories"] == 1
     (hit,) = run("search --index @index --texts WORM weather")["hits"]
     assert (hit["search_text"], hit["title"]) == ("WORM", "Worm found")
@@ -77,10 +79,17 @@ def test_delivering_to_subscribers_and_searching_the_store(run, tmp_path):
 
 def test_a_briefing_without_keywords(run, tmp_path):
     write_files(tmp_path, {"weekly/a/week.csv": f"Summary\n{ENGLISH}\n{ENGLISH} Again.\n"})
-    assert run("trends --folders @weekly --output @out") == {"articles": 2, "in_chapters": 2}
+    assert run("trends --folders @weekly --output @out --all-links") == {"articles": 2, "in_chapters": 2}
     assert "\n\n1. " in files_below(tmp_path / "out")["a/ai_overall_insights_week.txt"]
 
 
+def test_a_single_run_can_brief_on_discovered_trends(run, tmp_path):
+    write_files(next(tmp_path.glob("landed/*/*")), {"b.xml": FEED.replace("<link>l", "<link>another")})
+    inputs = "--snapshots @landed --feeds @feeds.csv --keywords @keywords.csv"
+    run(f"run {inputs} --output @all --date 2024-01-15 --discover")
+    assert "\n최근 사례: Worm found\n" in "".join(files_below(tmp_path / "all" / "briefings").values())
+
+
 def test_the_briefing_command_translates_and_takes_the_thresholds(run, tmp_path, monkeypatch):
     def echoing_service(url, name, key_variable=None, instruction=None):
         return Model(str(instruction), lambda: lambda prompts: ["in English" if instruction else p for p in prompts])
@@ -105,6 +114,7 @@ def test_looking_after_a_store(run, tmp_path):
     assert run("merge-files --entries @entries --keywords @keywords.csv --output @desk") == {"days": ["2024-01-10"]}
     assert run("report --store @store --reports @reports --date 2024-01-17") == {"rows": 1}
     assert run("validate --store @store --output @faults") == {"faults": 1}
+    assert run("drop-repeats --store @store") == {"files": 0}
     write_files(tmp_path, {"keywords.csv": "keyword\nbotnet\n"})
     assert run("refilter --store @store --keywords @keywords.csv") == {"days": ["2024-01-10"]}
 

@@ -15,6 +15,7 @@ from feedbrief.functions.outcomes import BRIEFING_END, BRIEFING_TOO_SHORT
 from feedbrief.jobs import analyse
 from feedbrief.operators.communities import communities
 from feedbrief.operators.diversity import diverse_top
+from feedbrief.operators.similarity import similarity_graph
 from feedbrief.plans.discovery import TrendWriter
 from feedbrief.plans.model_log import briefing_rule_check
 from feedbrief.queries import briefings
@@ -88,6 +89,16 @@ def test_planted_communities_are_found_in_one_block_and_in_many(spark, block_arc
         assert_same_rows(communities(table.repartition(5), ["g"], block_arcs), found)
 
 
+def test_the_exact_graph_has_every_link_and_the_sample_nothing_else(spark):
+    rng = random.Random(0)
+    sets = [set(rng.sample("abcdefghijklmnopqrstuvwxyz", rng.randint(0, 15))) for _ in range(150)]
+    pairs = combinations(enumerate(sets), 2)
+    links = {(1, a, b) for (a, own), (b, other) in pairs if 5 * len(own & other) >= len(own | other) > 0}
+    table = frame(spark, "g long, no long, terms array<string>", [(1, no, sorted(own)) for no, own in enumerate(sets)])
+    assert sorted(similarity_graph(table, ["g"], 0.2, exact=True).collect()) == sorted(links)
+    assert set() < set(similarity_graph(table, ["g"], 0.2, bands=4).collect()) < links
+
+
 def test_a_second_pick_is_not_a_copy_of_the_first(spark):
     rows = [(1, 1, 0.9, "a b c"), (1, 2, 0.8, "a b c d"), (1, 3, 0.3, "x y"), (1, 1, 0.7, "z"), (1, 4, 0.5, "a b c")]
     table = frame(spark, "g long, no long, relevance double, text string", rows)
@@ -103,7 +114,8 @@ def test_a_planted_trend_without_a_keyword_gets_its_own_chapter_and_quotes(spark
     ]
     summaries = [trends[no % 3 > 0].format(f"town{no}") + f" It rained on day{rng.random()}." for no in range(30)]
     summaries.append("The orchestra is rehearsing a symphony for spring.")
-    rows = [{"report_id": 1, "article_no": no, "summary": summary} for no, summary in enumerate(summaries, 1)]
+    fields = ("report_id", "article_no", "title", "summary")
+    rows = [dict(zip(fields, (1, no, f"Story\n{no}" * (no != 2), text))) for no, text in enumerate(summaries, 1)]
     rows = frame(spark, schemas.REPORT_ROWS, [*rows, {"report_id": 2, "article_no": 1}])
     inputs = rows.select("report_id").distinct(), rows, frame(spark, schemas.TRANSLATIONS, []), StopWords.built_in()
     found = analyse.publish_discovered_trends(*inputs, str(tmp_path), F.format_string("%s.txt", "report_id"))
@@ -112,18 +124,25 @@ def test_a_planted_trend_without_a_keyword_gets_its_own_chapter_and_quotes(spark
     written = files_below(tmp_path)
     _, botnet, fridges, _ = (paragraph.split("\n") for paragraph in written["1.txt"].split("\n\n"))
     assert (botnet[0], fridges[0]) == ("1. botnet, carriers, filter", "2. fridges, leak, recalled")
-    assert all("botnet" in quote for quote in botnet[2:]) and all("fridges" in quote for quote in fridges[2:])
-    assert len(botnet) == len(fridges) == 4 and written["2.txt"] == BRIEFING_TOO_SHORT + BRIEFING_END
+    assert all("botnet" in quote for quote in botnet[2:4]) and all("fridges" in quote for quote in fridges[2:4])
+    level = "건이 보고서의 최근 절반에 실려, 뚜렷한 증감은 보이지 않는다."
+    assert botnet[4:] == ["최근 사례: Story 3", f"추이: 그 가운데 10{level}"]
+    assert fridges[4:] == ["최근 사례: Story 1", f"추이: 그 가운데 5{level}"]
+    assert written["2.txt"] == BRIEFING_TOO_SHORT + BRIEFING_END
     coverage = spark.read.parquet(f"{tmp_path}/{analyse.TREND_COVERAGE}")
     assert sorted(coverage.collect()) == [(1, 31, 30, 2), (2, 0, 0, 0)]
 
 
-def test_quotes_condensed_in_rounds_still_come_from_the_last_chunk(spark):
-    bodies = [f"Wipers halt ports near town{no} today." for no in range(69)] + ["Wipers halt ports near today."]
-    articles = frame(spark, "g long, article_no long, body_en string", [(1, *row) for row in enumerate(bodies, 1)])
+def test_quotes_condensed_in_rounds_still_come_from_the_last_chunk_and_a_new_trend_is_rising(spark):
+    bodies = [f"Fridges leak recipes from kitchen{no}." for no in range(9)]
+    bodies += [f"Wipers halt ports near town{no} today." for no in range(29)] + ["Wipers halt ports near today."]
+    rows = [(1, no, "", body) for no, body in zip([*range(1, 10), *range(41, 71)], bodies, strict=True)]
+    articles = frame(spark, "g long, article_no long, title string, body_en string", rows)
     writer = TrendWriter(StopWords.built_in(), chunk_articles=10, fan_in=3)
     (written,) = rows_of(writer(frame(spark, "g long", [(1,)]), articles, ["g"]))
-    assert written["n_levels"] == 3 and written["response"].split("\n- ")[1] == bodies[-1]
+    _, wipers, fridges = written["response"].split("\n\n")
+    assert written["n_levels"] == 3 and wipers.splitlines()[2] == f"- {bodies[-1]}"
+    assert wipers.endswith("줄고 있다.") and fridges.endswith("늘고 있다.") and "사례" not in written["response"]
 
 
 @pytest.mark.parametrize("query", [briefings.trend_briefing_generated, briefings.briefing_reduce_rounds])
