@@ -40,12 +40,14 @@ class ComposedPage:
 
     A third of the pages name their parts by elements, a third by class names and a third not at all. On a
     ``deceptive`` page, wrappers, articles and chapters often have misleading names, and furniture doubtful ones or
-    none. So a network cannot go by names alone, and learns to tell an article by its shape and neighbours too.
+    none. Its headline may stand apart from its article, and each block in a box of its own. So a network cannot go
+    by names or nesting alone, and learns to tell an article by its shape and neighbours too.
     """
 
     def __init__(self, words: Sequence[str], seed: int, deceptive: bool = False):
         self._words, self._random, self._deceptive = words, random.Random(seed), deceptive
         self._naming = ("elements", "classes", "none")[seed % 3]
+        self._boxed = self._deceives(0.1)
         self.main_blocks: list[str] = []
         body = self._bare_text() if self._naming == "none" and self._chance(0.25) else self._layout()
         self.html = f"<html><body>{body}</body></html>"
@@ -79,7 +81,8 @@ class ComposedPage:
     def _article(self) -> str:
         named = self._naming != "none"
         rank = self._random.choice(["h1"] * 8 + ["h2", None, None])
-        body = self._main(rank, 1, 14, linked=named and self._chance(0.15)) if rank else ""
+        above = self._headline_apart() if rank == "h1" and self._deceives(0.15) else ""
+        body = self._main(rank, 1, 14, linked=named and self._chance(0.15)) if rank and not above else ""
         if body and named and self._chance(0.25):
             body += f"<p>{self._text(2, 6)}</p>" * self._chance(0.5)
             body = f"<header>{body}</header>" if self._naming == "elements" else self._plain(body, "entry-header")
@@ -89,10 +92,18 @@ class ComposedPage:
             if named:
                 paragraphs += self._some(0.03, "advert", "sidebar", "form", "menu", "notice", "hidden")
         ending = self._some(0.1 * named, "footer", "form", "advert", "sidebar", "hidden") + self._some(0.3, "comments")
+        if self._deceives(0.08):
+            ending = self._plain(f"<h2>{self._text(1, 3)}</h2>{self._links(8)}") + ending
+        if self._deceives(0.08):
+            paragraphs = self._plain(paragraphs, self._doubtful_name())
         inner = body + self._maybe_wrapped(paragraphs, "entry-content" * named * self._chance(0.5)) + ending
         if self._naming == "elements" and self._chance(0.15):
-            return f"<main>{inner}</main>"
-        return self._part("article", inner, self._misleading_name() * self._deceives(0.3))
+            return f"{above}<main>{inner}</main>"
+        return above + self._part("article", inner, self._misleading_name() * self._deceives(0.3))
+
+    def _headline_apart(self) -> str:
+        headline = self._maybe_wrapped(self._main("h1", 4, 14), self._doubtful_name() * self._chance(0.5))
+        return headline + self._part("advert", self._links(1)) * self._chance(0.25)
 
     def _passage(self, named: bool) -> str:
         kinds = {"long": 10, "short": 4, "other": 3, "chapter": 3, "list": 1.5, "table": 0.7, "link": 0.5}
@@ -118,7 +129,7 @@ class ComposedPage:
         inner += "".join(self._main("p", 14, 120) for _ in range(self._random.randint(1, 3)))
         attribute = "class" if headed and self._chance(0.2) else "id"
         tag = "div" if headed and self._chance(0.4) else "section"
-        name = f"{self._random.choice(_MISLEADING_WORDS)}-{self._meaningless_name()}x" * self._deceives(0.7)
+        name = self._doubtful_name() * self._deceives(0.7)
         return f'<{tag} {attribute}="{name}">{inner}</{tag}>'
 
     def _furniture(self, part: str) -> str:
@@ -174,6 +185,9 @@ class ComposedPage:
     def _meaningless_name(self) -> str:
         return "".join(self._random.choices("bcdfgklmxz--", k=self._random.choice([0, 0, 3, 12])))
 
+    def _doubtful_name(self) -> str:
+        return f"{self._random.choice(_MISLEADING_WORDS)}-{self._meaningless_name()}x"
+
     def _misleading_name(self) -> str:
         word = self._random.choice(["header", "sidebar", *self._random.sample(_MISLEADING_WORDS, 3)])
         return f"{word}-{self._random.choice(['content-wrap', 'site', *[self._meaningless_name() + 'x'] * 3])}"
@@ -218,7 +232,8 @@ class ComposedPage:
             place = self._random.randrange(len(words))
             control = self._random.choice(["<button>Share</button>", '<span class="ad">Buy</span>'])
             words[place] = f"<a>{words[place]}</a>" + control * self._chance(0.2)
-        return f"<{tag}><a>{' '.join(words)}</a></{tag}>" if linked else f"<{tag}>{' '.join(words)}</{tag}>"
+        block = f"<{tag}><a>{' '.join(words)}</a></{tag}>" if linked else f"<{tag}>{' '.join(words)}</{tag}>"
+        return self._plain(block) if self._boxed and tag not in ("li", "td") else block
 
     def _text(self, shortest: int, longest: int) -> str:
         return escape(" ".join(self._sentence(shortest, longest)))

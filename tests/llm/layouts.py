@@ -34,8 +34,8 @@ MISLEADING = [
     ]
 ]
 
-# Layouts in the manner of common site builders, to which neither features nor training pages were fitted.
-UNSEEN = [
+# Layouts in the manner of common site builders.
+COMMON = [
     f"<div id='page' class='hfeed site'><header id='masthead'><p class='site-title'><a>Harbour Post</a></p>{_MENU}"
     "</header><div id='primary' class='content-area'><main><article class='post-12 post type-post tag-advertising'>"
     f"<header class='entry-header'><h1>{{0}}</h1></header><div class='entry-content'>{_TEXT}</div></article>"
@@ -62,3 +62,32 @@ UNSEEN = [
     "</div></div></div><div id='mw-footer'><ul><li>Text is available under a free licence.</li></ul></div>",
     f"{_MENU}<article><h1>{{0}}</h1><div class='paywall subscribe-only'>{_TEXT}</div></article>{_FOOTER}",
 ]
+
+# More such layouts, to which neither features nor training pages were fitted.
+UNSEEN = [
+    f"<div id='wrapper'><div id='top'>{_LINKS}</div><div id='left'>{_LINKS}</div><div id='middle'>{_ALL}</div></div>",
+    f"{_MENU}<main class='gh-main'><article class='gh-article tag-news no-image'><header class='gh-article-header'>"
+    f"<h1>{{0}}</h1></header><section class='gh-content'>{_TEXT}</section></article></main>{_FOOTER}",
+    f"<div class='region region-header'>{_MENU}</div><div class='region region-content'><div class='node promoted'>"
+    f"<h1>{{0}}</h1><div class='field field--name-body'>{_TEXT}</div></div></div>{_FOOTER}",
+    f"{_MENU}<div class='widget Blog'><div class='post hentry'><h3 class='post-title'>{{0}}</h3><div class='post-body'>"
+    f"{_TEXT}</div></div><div class='comments'>{_SIGNED}</div></div><div class='widget BlogArchive'>{_LINKS}</div>",
+    f"<div class='flex min-h-screen'>{_MENU}<div class='prose mx-auto'>{_ALL}</div><div class='w-64'>{_LINKS}</div>",
+    f"<a class='skip'>Skip to content</a>{_MENU}<div itemscope><h1>{{0}}</h1><div itemprop='articleBody'>{_TEXT}</div>"
+    f"</div><div class='outbrain'><h4>Around the web</h4>{_LINKS}</div>{_FOOTER}",
+    f"{_MENU}<article><h1>{{0}}</h1><div class='row'><p>{{1}}</p><p>{{2}}</p></div><aside><p>{_PITCH}</p></aside>"
+    f"<div class='row'><p>{{3}}</p></div></article>{_FOOTER}",
+    f"<div class='document'><div class='bodywrapper'><div class='body' role='main'><section id='navigation-aids'>{_ALL}"
+    f"</section></div></div><div class='sphinxsidebar'><h3>Contents</h3>{_LINKS}</div></div>",
+    f"<center><a>Home</a> | <a>News</a> | <a>Guestbook</a></center><hr>{_ALL}<hr><center><a>Back to top</a></center>",
+    f"{_MENU}<div class='modal fade'><p>{_PITCH}</p><p>{_PITCH}</p></div><section class='s1'>{_ALL}</section>{_FOOTER}",
+    f"{_MENU}<article>{_ALL}<div class='tags'><a>harbour</a> <a>storm</a> <a>council</a></div></article>{_FOOTER}",
+    f"{_MENU}<main><article>{_ALL}</article><section><h2>Latest</h2><article><h3><a>How tides work</a></h3>"
+    f"<p>{_PITCH}</p></article><article><h3><a>Ten piers to see</a></h3><p>{_PITCH}</p></article></section></main>",
+    f"{_MENU}<div class='elementor'><div class='elementor-widget elementor-widget-heading'><h1>{{0}}</h1></div>"
+    f"<div class='elementor-widget elementor-widget-text-editor'>{_TEXT}</div></div>{_FOOTER}",
+    f"{_MENU}<div class='artikel'>{_ALL}<div class='kommentare'><h3>Kommentare</h3>{_SIGNED * 2}</div></div>{_FOOTER}",
+    f"<app-root><app-bar>{_LINKS}</app-bar><app-story>{_ALL}</app-story><app-end><a>Imprint</a></app-end></app-root>",
+    f"{_MENU}<ol class='crumbs'><li><a>News</a><li><a>Coast</a></ol><div class='layout with-ads'><div>{_ALL}</div>"
+    f"<div class='rail'><div class='ad'>Advertisement</div><h3>Most read</h3>{_LINKS}</div></div>{_FOOTER}",
+]

@@ -113,7 +113,7 @@ def test_held_out_layouts_with_misleading_and_missing_names(labeller):
     assert np.mean([text == "\n".join(page.main_blocks) for text, page in zip(found, pages)]) >= 0.92
 
 
-@pytest.mark.parametrize("pages, least_exact", [(layouts.MISLEADING, 1), (layouts.UNSEEN, 0.7)])
+@pytest.mark.parametrize("pages, least_exact", [(layouts.MISLEADING, 1), (layouts.COMMON, 0.7), (layouts.UNSEEN, 0.7)])
 def test_hand_written_pages(labeller, pages, least_exact):
     found = main_texts([page.format(*layouts.MAIN_BLOCKS) for page in pages], labeller)
     assert all(found) and np.mean([text == "\n".join(layouts.MAIN_BLOCKS) for text in found]) >= least_exact
