@@ -46,13 +46,33 @@ OPERATORS = {
     "link_counts": lambda rows: similar_pairs(rows).link_counts(),
     "lines": remove_boilerplate_lines,
     "units": remove_repeated_units,
+    "passages": lambda rows: remove_repeated_units(rows, "sentence", min_words=25, report_copies=True),
     "embeddings": embedding_duplicates,
     "packing": lambda rows: pack_documents(rows, tokenizer_file(TOKENIZER)).where("piece = 0"),
     "top_k": lambda rows: top_inner_products(quantize(rows), quantize(rows), k=1),
     "infilling": fill_in_middle,
     "token_counts": lambda rows: count_tokens(rows, tokenizer_file(WORD_TOKENIZER)),
 }
-PASSING_COLUMNS_ON = ("substrings", "html", "quality", "lines", "units", "infilling")
+PASSING_COLUMNS_ON = ("substrings", "html", "quality", "lines", "units", "passages", "infilling")
+
+IDS, LENGTHS = [-5, 1, 2, 3, 4, 1 << 62], [10, 10, 19, 0, 788_889, 0]
+# For each operator, an expression on its result and that expression's value for each of the ids.
+EXPECTED = {
+    "mixing": ("n_tokens", [2, 2, 3, 0, 100_000, 0]),
+    "substrings": ("n_removed", [0, 0, 0, 0, 99_999, 0]),
+    "html": ("length(text)", LENGTHS),
+    "quality": ("quality_score = 0", [False, False, False, True, False, True]),
+    "jaccard": ("component_id", [-5, -5, *IDS[2:]]),
+    "link_counts": ("n_links", [1, 1, 0, 0, 0, 0]),
+    "lines": ("length(text)", LENGTHS),
+    "units": ("n_removed", [0, 10, 0, 0, 0, 0]),
+    "passages": ("is_copy", [False, True, False, False, False, False]),
+    "embeddings": ("component_id", IDS),
+    "packing": ("least(length, 5)", [3, 3, 4, 1, 5, 1]),
+    "top_k": ("vec_id", [1, -5, 4, -5, 2, -5]),
+    "infilling": ("n_units", LENGTHS),
+    "token_counts": ("least(n_tokens, 100000)", [2, 2, 3, 0, 100_000, 0]),
+}
 
 
 def table(spark, rows):
@@ -62,9 +82,10 @@ def table(spark, rows):
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_every_id_gets_one_row_and_an_empty_table_none(spark, name):
+def test_every_id_gets_its_result_and_an_empty_table_no_row(spark, name):
     result, nothing = OPERATORS[name](table(spark, ROWS)), OPERATORS[name](table(spark, []))
-    assert column(result, result.columns[0]) == [-5, 1, 2, 3, 4, 1 << 62]
+    value, expected = EXPECTED[name]
+    assert sorted(result.selectExpr(result.columns[0], value).collect()) == list(zip(IDS, expected))
     assert len(set(result.columns)) == len(result.columns)
     assert rows_of(nothing) == [] and nothing.dtypes == result.dtypes
     if name in PASSING_COLUMNS_ON:
