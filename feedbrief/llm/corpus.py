@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +110,17 @@ def salts_per_bucket(rows: DataFrame, bucket: str, load: Column, task_load: int)
     return broadcast_if_small(rows.groupBy(bucket).agg(F.ceil(F.sum(load) / task_load).alias("salts")))
 
 
+def most_widespread(rows: DataFrame, size: Column, budget: int) -> Column:
+    """True for the rows with the highest positive ``n_docs`` whose ``size`` adds up to ``budget`` at most.
+
+    The cut lies between two of at most 253 logarithmic levels, so no row is sorted or sent to a single task.
+    """
+    level = F.floor(4 * F.log2("n_docs"))
+    sizes = dict(sorted(rows.groupBy(level.alias("level")).agg(F.sum(size)).collect(), reverse=True))
+    too_rare = (number for number, total in zip(sizes, accumulate(sizes.values())) if total > budget)
+    return level > next(too_rare, -1)
+
+
 def spare_name(rows: DataFrame) -> str:
     """A column name that ``rows`` does not use."""
     name, taken = "_result", {column.lower() for column in rows.columns}

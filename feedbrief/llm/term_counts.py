@@ -12,12 +12,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedbrief.functions.columns import floor_div
 from feedbrief.llm import corpus
 from feedbrief.llm.perfect_hash import PerfectHash, build_shard, fingerprints
 from feedbrief.operators.joins import broadcast_if_small, lookup
+from feedbrief.workspace import LoopState
 
 GROUP = ["lang", "source"]
 
@@ -27,6 +29,9 @@ _TERM_BYTES = bytes(byte if byte > 0x7F else byte | 0x20 if chr(byte).isalpha()
 # What a stored key takes beyond its own bytes: an offset and its share of a pilot.
 _SLOT_BYTES = 8
 
+# The counts of this many tasks are added up in one place.
+_FAN_IN = 64
+
 _SHARDS = "lang string, broadcast boolean, n_shards long, shard long, size long, terms array<string>, pilots array<int>"
 
 
@@ -49,7 +54,7 @@ class TermCounts:
 def count_terms(texts: DataFrame, min_docs: int, shard_terms: int, max_broadcast_bytes: int) -> TermCounts:
     """Count the terms that ``min_docs`` documents of their language have. ``lang``, ``source``, ``text`` are not null.
 
-    Shards hold about ``shard_terms`` terms, so many tasks add up a hot group. If the vocabulary takes more than
+    Shards hold about ``shard_terms`` terms, and each is built by a task. If the vocabulary takes more than
     ``max_broadcast_bytes``, the most widespread terms are broadcast and the others find their slots by a join.
     """
     frequent = corpus.staged(_document_frequencies(texts).where(F.col("n_docs") >= min_docs), "frequent-terms")
@@ -63,9 +68,9 @@ def count_terms(texts: DataFrame, min_docs: int, shard_terms: int, max_broadcast
         placed = lookup(missed.withColumnRenamed("terms", "term"), _vocabulary(left_behind), ["lang", "term"], "inner")
         totals = placed.groupBy(*GROUP, "shard", "slot").agg(F.sum("counts").alias("count"))
         listed = totals.groupBy(*GROUP, "shard").agg(F.collect_list(F.struct("slot", "count")).alias("cells"))
-        rare = listed.selectExpr(*GROUP, "shard", "cells.slot slots", "cells.count counts")
+        rare = listed.selectExpr(*GROUP, "shard", "cells.slot slots", "cells.count counts", "0L sender")
         blocks = recounted.where(F.isnotnull("shard")).unionByName(rare, allowMissingColumns=True)
-    return TermCounts(shards, corpus.staged(_added_up(blocks.drop("terms")), "term-counts"))
+    return TermCounts(shards, _added_up(blocks.drop("terms")))
 
 
 def _document_frequencies(texts: DataFrame) -> DataFrame:
@@ -83,11 +88,8 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
 
 def _build_shards(frequent: DataFrame, shard_terms: int, max_broadcast_bytes: int) -> DataFrame:
     """One row per shard. A language's ``n_shards`` to ``broadcast`` count up from 0, and its others down from -1."""
-    frequent = frequent.withColumn("level", F.floor(4 * F.log2("n_docs")))
-    stored_bytes = F.sum(F.octet_length("term") + F.octet_length("lang") + _SLOT_BYTES)
-    levels = frequent.groupBy("level").agg(F.sum(stored_bytes).over(Window.orderBy(F.desc("level"))).alias("total"))
-    too_rare = levels.where(F.col("total") > max_broadcast_bytes).agg(F.max("level")).first()[0]
-    tiered = frequent.withColumn("broadcast", F.col("level") > (-1 if too_rare is None else too_rare))
+    stored_bytes = F.octet_length("term") + F.octet_length("lang") + _SLOT_BYTES
+    tiered = frequent.withColumn("broadcast", corpus.most_widespread(frequent, stored_bytes, max_broadcast_bytes))
     tiers = tiered.groupBy("lang", "broadcast").agg(F.ceil(F.count("*") / shard_terms).alias("n_shards"))
 
     @F.arrow_udf("long")
@@ -115,8 +117,9 @@ def _load_hashes(shards: DataFrame) -> dict[str, PerfectHash]:
 
 
 def _recount(texts: DataFrame, hashes: dict[str, PerfectHash], pass_misses: bool) -> DataFrame:
-    """Each task's counts per group and shard. Terms that no hash holds can be passed on, under a null shard."""
-    shared = texts.sparkSession.sparkContext.broadcast(hashes)
+    """Each ``sender`` task's counts per group and shard. Terms that no hash holds can go on, under a null shard."""
+    # A broadcast cannot bring its classes along as a task does, so it holds only the arrays.
+    shared = texts.sparkSession.sparkContext.broadcast({lang: vars(known) for lang, known in hashes.items()})
     lists = {"terms": pa.string(), "slots": pa.int32(), "counts": pa.int64()}
 
     def block(group: tuple[str, str], shard: int | None, **values: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -126,7 +129,7 @@ def _recount(texts: DataFrame, hashes: dict[str, PerfectHash], pass_misses: bool
 
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, runs in groupby(_runs(batches, GROUP), itemgetter(0)):
-            known = shared.value.get(group[0])
+            known = PerfectHash(**shared.value[group[0]]) if group[0] in shared.value else None
             dense = np.zeros(len(known.keys) if known else 0, np.int64)
             for _, own in runs:
                 terms, _ = _terms(own)
@@ -140,11 +143,16 @@ def _recount(texts: DataFrame, hashes: dict[str, PerfectHash], pass_misses: bool
                     yield block(group, shard, slots=used, counts=dense[first + used])
 
     schema = "lang string, source string, shard long, terms array<string>, slots array<int>, counts array<long>"
-    return texts.select(*GROUP, "text").sortWithinPartitions(*GROUP).mapInArrow(recount, schema)
+    blocks = texts.select(*GROUP, "text").sortWithinPartitions(*GROUP).mapInArrow(recount, schema)
+    return blocks.withColumn("sender", F.spark_partition_id().cast("long"))
 
 
 def _added_up(blocks: DataFrame) -> DataFrame:
-    """Stream the blocks of each group and shard into one dense array."""
+    """One block per group and shard.
+
+    A hot group has a block from every sender, so they are added in a tree: :data:`_FAN_IN` of them at a time
+    stream into one dense array, which is a sender of the next level.
+    """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dense = np.zeros(0, np.int64)
@@ -156,7 +164,12 @@ def _added_up(blocks: DataFrame) -> DataFrame:
         identity = batch.slice(0, 1).drop_columns(["slots", "counts"])
         yield identity.append_column("slots", _as_one_list(used)).append_column("counts", _as_one_list(dense[used]))
 
-    return blocks.groupBy(*GROUP, "shard").applyInArrow(add_up, blocks.schema)
+    level = LoopState("term-counts")
+    while True:
+        gathered = blocks.withColumn("sender", floor_div(F.col("sender"), _FAN_IN)).groupBy(*GROUP, "shard", "sender")
+        blocks = corpus.staged(gathered.applyInArrow(add_up, blocks.schema), level)
+        if blocks.where("sender > 0").isEmpty():
+            return blocks.drop("sender")
 
 
 def _vocabulary(shards: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def plain_audit(rows: list[tuple], min_docs: int, top_terms: int) -> list[dict]:
 @pytest.mark.parametrize(
     "plan", [{}, dict(shard_terms=40, tile_sources=2, max_broadcast_bytes=1500), dict(max_broadcast_bytes=0)], ids=str
 )
-def test_the_audit_equals_plain_counting_on_any_plan(spark, many_tasks, plan):
+def test_the_audit_equals_plain_counting_on_any_plan(spark, many_tasks, monkeypatch, plan):
+    monkeypatch.setattr(term_counts, "_FAN_IN", 2)
     rng = random.Random(0)
     vocabulary = [*words(rng, 200), "É", "é", "😀", "￮", "A_b", "x y", "R2D2", "\x00"]
     weights = [1 / (1 + place % 50) for place in range(len(vocabulary))]
