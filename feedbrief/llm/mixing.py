@@ -52,7 +52,7 @@ class Mixture:
 
     ``cells`` has the ``tokens`` and ``probability`` of each ``cell``, an array of one level per margin.
     ``targets`` has the ``tokens`` and ``target_tokens`` of each ``level`` of the margin at each ``place``.
-    Raking has ``converged`` if its last sweep no longer changed any probability.
+    Raking has ``converged`` if its last sweep over all margins no longer changed any probability.
     """
 
     margins: Sequence[Margin]
@@ -84,7 +84,8 @@ class Mixture:
         return rated.withColumn("sampled", corpus.uniform_by_id("doc_id", seed) < F.col("probability"))
 
 
-DEFAULT_MARGINS = (Margin("source"), Margin("lang"), Margin("topic"))
+# Clustered topics follow the languages, so their targets can conflict. The topics then give way.
+DEFAULT_MARGINS = (Margin("topic"), Margin("lang"), Margin("source"))
 
 
 def mix_documents(
@@ -124,7 +125,11 @@ def with_tokens_and_topic(docs: DataFrame, topics: TopicModel | None = None) ->
 def fit_mixture(
     docs: DataFrame, margins: Sequence[Margin], token_share: float, tokens: str = "n_tokens", max_sweeps: int = 500
 ) -> Mixture:
-    """Rake the token counts of all documents to the margins. Null and negative counts are 0."""
+    """Rake the token counts of all documents to the margins. Null and negative counts are 0.
+
+    Where no sample can meet them all, a later margin prevails over an earlier one: raking goes on without the first
+    margin, then without the first two, and so on.
+    """
     if not 0 < token_share <= 1 or not margins:
         raise ValueError("Give at least one margin, and a token_share above 0 and up to 1.")
     weight = F.greatest(F.col(tokens).cast("double"), F.lit(0.0))
@@ -138,10 +143,14 @@ def fit_mixture(
 
 
 def rake(
-    counts: np.ndarray, codes: Sequence[np.ndarray], targets: Sequence[np.ndarray], start: float, max_sweeps: int
+    counts: np.ndarray,
+    codes: Sequence[np.ndarray],
+    targets: Sequence[np.ndarray],
+    start: float | np.ndarray,
+    max_sweeps: int,
 ) -> tuple[np.ndarray, bool]:
     """The cells' probabilities that bring the expected counts by ``codes`` nearest ``targets``, and if they settled."""
-    factors = np.full(len(counts), float(start))
+    factors = np.full(len(counts), start, float)
     for _ in range(max_sweeps):
         before = np.minimum(factors, 1)
         for code, target in zip(codes, targets):
@@ -169,6 +178,8 @@ def _rake_in_memory(
         weights = own["weight"].to_numpy()
         wanted.append(start * counts.sum() * weights / (weights.sum() or 1))
     rates, converged = rake(counts, codes, wanted, start, max_sweeps)
+    for first in range(1, n_margins):
+        rates, _ = rake(counts, codes[first:], wanted[first:], rates, max_sweeps)
     rated = table.select(cells.columns).append_column("probability", pa.array(rates))
     return cells.sparkSession.createDataFrame(rated), converged
 
@@ -177,11 +188,22 @@ def _rake_as_frame(
     cells: DataFrame, targets: DataFrame, n_margins: int, start: float, max_sweeps: int
 ) -> tuple[DataFrame, bool]:
     """Add each cell's ``probability`` by the steps of :func:`rake`, for any number of cells and levels."""
-    rate, state, converged = F.least("factor", F.lit(1.0)), LoopState("raking"), False
-    cells = cells.withColumn("factor", F.lit(float(start)))
+    cells, state = cells.withColumn("probability", F.lit(float(start))), LoopState("raking")
+    cells, converged = _swept(cells, targets, range(n_margins), max_sweeps, state)
+    for first in range(1, n_margins):
+        cells, _ = _swept(cells, targets, range(first, n_margins), max_sweeps, state)
+    return cells, converged
+
+
+def _swept(
+    cells: DataFrame, targets: DataFrame, places: range, max_sweeps: int, state: LoopState
+) -> tuple[DataFrame, bool]:
+    """The cells with their ``probability`` raked to the margins at ``places``, and whether it settled."""
+    rate, converged = F.least("factor", F.lit(1.0)), False
+    cells = cells.withColumnRenamed("probability", "factor")
     for _ in range(max_sweeps):
         swept = cells.withColumn("before", rate)
-        for place in range(n_margins):
+        for place in places:
             # Inside an array, a null level joins like any other.
             placed = swept.withColumn("key", F.array(F.col("cell")[place]))
             expected = placed.groupBy("key").agg(F.sum(F.col("tokens") * rate).alias("expected"))

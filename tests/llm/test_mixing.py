@@ -123,3 +123,11 @@ def test_a_given_topic_is_kept_and_scripts_without_spaces_count_by_character(spa
     texts = ["Volcanoes erupt; volcanoes cool.", "港口在暴风雨过后 reopened ไทย", "한국어 낱말", None]
     drawn = mix_documents(documents(spark, texts).withColumn("topic", F.lit("mine")), [Margin("topic")])
     assert column(drawn, "n_tokens", "doc_id") == [4, 12, 2, 0] and set(column(drawn, "topic")) == {"mine"}
+
+
+def test_topics_that_conflict_with_the_languages_cost_neither_those_targets_nor_tokens(spark):
+    topics = [("en", "a", 6000), ("en", "b", 2990), ("en", "c", 10), ("de", "d", 4000)]
+    rows = [(source, lang, topic, size * n) for lang, topic, n in topics for source, size in (("x", 1), ("y", 4))]
+    docs = frame(spark, "source string, lang string, topic string, n_tokens long", rows)
+    report = fit_mixture(docs, mixing.DEFAULT_MARGINS, 0.5).report().where("margin != 'topic'")
+    assert column(report, "expected_tokens", "level") == pytest.approx([13_000, 19_500, 32_500 / 3, 65_000 / 3], 2e-3)
