@@ -4,22 +4,16 @@ A tokenizer cuts a text into pre-tokens and then splits each into pieces on its
 distinct pre-token of the corpus are counted once, joined to the documents' pre-token frequencies and summed.
 """
 
-import re
-import string
-from collections.abc import Collection, Iterator
-from itertools import product, starmap
+from collections.abc import Iterator
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
 from feedbrief.llm import corpus
-from feedbrief.llm.tokens import as_byte_level, space_led_words
+from feedbrief.llm.pre_tokens import PRE_TOKENIZERS, PreTokenizer
 from feedbrief.operators.frames import union_all
 from feedbrief.operators.joins import lookup
 
@@ -29,43 +23,33 @@ _SHORT_BYTES = 48
 # The more text a batch holds, the fewer times a word is split and a pre-token's row is joined.
 _BATCH_BYTES = 16 << 20
 
-_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_MARKS = '.,:;!?)"'
-_PLAIN_WORD = f"^ ?[{_LETTERS}]+[{_MARKS}]?$"
-
-# Stands for any added token, such as an end mark. No real pre-token is empty.
-_ADDED_TOKEN = ""
-
-# A text with the word borders at which tokenizers tend to differ.
-_PROBE = "It's  12 o'clock,\n\n İ said -- été ́x ΟΔΟΣ \xa0(한국어) "
-
 
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, token_limit: int = 2048, broadcast_pre_tokens: int = 200_000
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``token_limit``) per document.
 
-    The count is what the ``tokenizers`` library gives for the whole text, however long, without begin and end
-    marks, truncation or padding; a special token's string inside a text counts as that one token. A null or
-    empty text has no tokens. The file is sent to the executors, so only the submitting machine needs it. See
-    :mod:`feedbrief.llm` for null and repeated ids, further columns and empty tables.
+    The count is what ``tokenizers`` gives for a .json file and ``sentencepiece`` for a .model file: for the whole
+    text, however long, without begin and end marks, truncation or padding, and with a special token's string inside
+    it read as that library does by default. A null or empty text has no tokens. The file is sent to the executors,
+    so only the submitting machine needs it. See :mod:`feedbrief.llm` for null and repeated ids, further columns
+    and empty tables.
 
-    The counts of the ``broadcast_pre_tokens`` most widespread short pre-tokens are joined where the frequencies
-    lie, which leaves no hot key. The others are joined by a shuffle.
+    The counts of at most ``broadcast_pre_tokens`` short pre-tokens, the most widespread, are joined where the
+    frequencies lie, which leaves no hot key. The others are joined by a shuffle.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    pre_tokenizer = PreTokenizer(Tokenizer.from_str(definition))
+    file = Path(tokenizer_path)
+    if file.suffix not in PRE_TOKENIZERS:
+        raise ValueError(f"A tokenizer file must end in {' or '.join(PRE_TOKENIZERS)}.")
+    definition = file.read_bytes()
+    pre_tokenizer = PRE_TOKENIZERS[file.suffix](definition)
     texts = corpus.one_row_per_id(docs).select(F.col("doc_id").cast("long"), corpus.valid_text())
 
     frequencies = corpus.staged(_pre_token_frequencies(texts, pre_tokenizer), "pre-token-frequencies")
     distinct = frequencies.groupBy("pre_token").agg(F.sum("n_docs").alias("n_docs"))
-    pieces = corpus.staged(_with_piece_counts(distinct, definition), "piece-counts")
-    short = pieces.where(F.octet_length("pre_token") <= _SHORT_BYTES)
-    widespread = short.orderBy(F.desc("n_docs"), "pre_token").limit(broadcast_pre_tokens).drop("n_docs")
-    widespread = F.broadcast(corpus.staged(widespread, "widespread-pieces"))
-    rare = lookup(frequencies.join(widespread, "pre_token", "left_anti"), pieces.drop("n_docs"), ["pre_token"], "inner")
+    pieces = corpus.staged(_with_piece_counts(distinct, pre_tokenizer, definition), "piece-counts")
+    counted = _joined(frequencies, pieces, broadcast_pre_tokens)
 
-    counted = frequencies.join(widespread, "pre_token").unionByName(rare)
     uses = counted.select(F.inline(F.arrays_zip("doc_id", "frequency")), "n_pieces")
     sizes = texts.select("doc_id", F.octet_length("text").alias("n_bytes"))
     n_tokens = F.coalesce(F.sum(F.col("frequency") * F.col("n_pieces")), F.lit(0))
@@ -73,101 +57,37 @@ def count_tokens(
     return totals.withColumn("over_limit", F.col("n_tokens") > token_limit)
 
 
-class PreTokenizer:
-    """The steps of a tokenizer that come before its model: added tokens, normalizer and pre-tokenizer.
-
-    Most words are Latin letters with at most a punctuation mark after them. Arrow kernels split those, provided
-    that some :class:`_PlainRule` agrees with the tokenizer on every pair of such letters and on every mark.
-    """
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        added = tokenizer.get_added_tokens_decoder().values()
-        self._added = re.compile("|".join(map(re.escape, sorted(map(str, added), key=len, reverse=True))) or "(?!)")
-        self._require_word_borders(added)
-        inside_plain_words = any(set(str(token)) <= {*_LETTERS, *_MARKS} for token in added)
-        self._rule = None if inside_plain_words else self._fitting_rule()
-
-    def split(self, text: str) -> list[str]:
-        """The text's pre-tokens. An added token, which is always one piece, is given as ''."""
-        stretches = self._added.split(text)
-        pre_tokens = [_ADDED_TOKEN] * (len(stretches) - 1)
-        for stretch in stretches:
-            normal = self._normalizer.normalize_str(stretch) if self._normalizer else stretch
-            pre_tokens += [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(normal)]
-        return pre_tokens
-
-    def split_words(self, words: pa.Array) -> pa.ListArray:
-        """The same for many words, each with the space before it."""
-        if self._rule is None:
-            return self._one_by_one(words)
-        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False)
-        both = pa.concat_arrays([self._rule.split(words.filter(plain)), self._one_by_one(words.filter(~plain))])
-        return both.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
-
-    def _one_by_one(self, words: pa.Array) -> pa.ListArray:
-        return pa.array(map(self.split, words.to_numpy(False)), pa.list_(pa.string()))
-
-    def _fitting_rule(self) -> "_PlainRule | None":
-        endings = ["", *_LETTERS, *_MARKS]
-        words = pa.array([*(f" {letter}{ending}" for letter in _LETTERS for ending in endings), *_LETTERS, _LETTERS])
-        expected, rules = self._one_by_one(words), starmap(_PlainRule, product((False, True), repeat=3))
-        return next((rule for rule in rules if rule.split(words).equals(expected)), None)
-
-    def _require_word_borders(self, added: Collection[AddedToken]) -> None:
-        words = space_led_words(pa.array([_PROBE]))[0]
-        wordwise = self._splitter and self._one_by_one(words).flatten().to_pylist() == self.split(_PROBE)
-        reaching = any(token.lstrip or token.rstrip or token.single_word or " " in str(token) for token in added)
-        if not wordwise or reaching or self._normalizer and any(token.normalized for token in added):
-            raise ValueError("The tokenizer's pre-tokens and added tokens must not reach across the start of a word.")
-
-
-class _PlainRule(NamedTuple):
-    """How a tokenizer shows the letters of a plain word. A mark after them is a pre-token of its own."""
-
-    drops_space: bool
-    lower_cases: bool
-    shows_bytes: bool
-
-    def split(self, words: pa.Array) -> pa.ListArray:
-        letters = pc.ascii_rtrim(words, _MARKS)
-        marked = pc.not_equal(letters, words).to_numpy(False)
-        letters = pc.ascii_ltrim(letters, " ") if self.drops_space else letters
-        letters = pc.utf8_lower(letters) if self.lower_cases else letters
-        letters = as_byte_level(letters) if self.shows_bytes else letters
-        marks = pc.utf8_slice_codeunits(words.filter(marked), -1)
-        in_text_order = np.argsort(np.append(np.arange(len(words)), np.flatnonzero(marked)), kind="stable")
-        offsets = np.append(0, np.cumsum(1 + marked)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.concat_arrays([letters, marks]).take(in_text_order))
-
-
 def _pre_token_frequencies(texts: DataFrame, pre_tokenizer: PreTokenizer) -> DataFrame:
     """One row per batch of texts and ``pre_token``, with the lists ``doc_id`` and ``frequency`` and their length."""
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in corpus.bounded_batches(batches, batch_bytes=_BATCH_BYTES):
-            words, first_words = space_led_words(batch["text"].cast(pa.string()))
-            words = words.dictionary_encode()
-            split = pre_tokenizer.split_words(words.dictionary)
-            pre_tokens = split.values.dictionary_encode()
-            uses = pa.ListArray.from_arrays(split.offsets, pre_tokens.indices).take(words.indices)
-            rows = np.repeat(np.arange(batch.num_rows), np.diff(uses.offsets.to_numpy()[first_words]))
-            cells, counts = np.unique(uses.values.to_numpy().astype(np.int64) << 32 | rows, return_counts=True)
-            offsets = np.searchsorted(cells >> 32, np.arange(len(pre_tokens.dictionary) + 1)).astype(np.int32)
+            uses, n_uses = pre_tokenizer.occurrences(batch["text"].cast(pa.string()))
+            rows = np.repeat(np.arange(batch.num_rows), n_uses)
+            cells, counts = np.unique(uses.indices.to_numpy().astype(np.int64) << 32 | rows, return_counts=True)
+            offsets = np.searchsorted(cells >> 32, np.arange(len(uses.dictionary) + 1)).astype(np.int32)
             doc_ids = pa.ListArray.from_arrays(offsets, batch["doc_id"].take(cells & 0xFFFFFFFF))
             lists = {"doc_id": doc_ids, "frequency": pa.ListArray.from_arrays(offsets, counts.astype(np.int32))}
-            yield pa.record_batch({"pre_token": pre_tokens.dictionary, **lists, "n_docs": np.diff(offsets)})
+            yield pa.record_batch({"pre_token": uses.dictionary, **lists, "n_docs": np.diff(offsets)})
 
     return texts.mapInArrow(frequencies, "pre_token string, doc_id array<long>, frequency array<int>, n_docs int")
 
 
-def _with_piece_counts(pre_tokens: DataFrame, definition: str) -> DataFrame:
+def _with_piece_counts(pre_tokens: DataFrame, pre_tokenizer: PreTokenizer, definition: bytes) -> DataFrame:
     shared = pre_tokens.sparkSession.sparkContext.broadcast(definition)
 
     @F.arrow_udf("long")
     def n_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split = Tokenizer.from_str(shared.value).model.tokenize
+        count_pieces = pre_tokenizer.piece_counter(shared.value)
         for batch in batches:
-            yield pa.array([1 if text == _ADDED_TOKEN else len(split(text)) for text in batch.to_pylist()], pa.int64())
+            yield pa.array(map(count_pieces, batch.to_pylist()), pa.int64())
 
     return pre_tokens.withColumn("n_pieces", n_pieces("pre_token"))
+
+
+def _joined(frequencies: DataFrame, pieces: DataFrame, broadcast_pre_tokens: int) -> DataFrame:
+    """The frequencies with their pre-tokens' ``n_pieces``."""
+    short = pieces.where(F.octet_length("pre_token") <= _SHORT_BYTES)
+    widespread = F.broadcast(short.where(corpus.most_widespread(short, F.lit(1), broadcast_pre_tokens)).drop("n_docs"))
+    rare = lookup(frequencies.join(widespread, "pre_token", "left_anti"), pieces.drop("n_docs"), ["pre_token"], "inner")
+    return frequencies.join(widespread, "pre_token").unionByName(rare)

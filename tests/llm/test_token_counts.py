@@ -3,31 +3,40 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Prepend
 
+from feedbrief.llm import corpus
 from feedbrief.llm.queries import TOKENIZER, WORD_TOKENIZER, document_token_counts
 from feedbrief.llm.token_counts import count_tokens
 from feedbrief.llm.tokens import tokenizer_file
 from tests.llm.support import documents, prose
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, column, table_rows
 
+PIECE_MODEL = "piece_bpe_32k.model"
 PIECES = [
     *" \n\t\r\x00\x1c\x85\xa0 ​　́가'.,<|>09²İΣßǅ😀\U00011f02Ɤ",
-    *["  ", " a", "It", "'S", "'ll", "漢字", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
+    *["  ", " a", "It", "'S", "'ll", "漢字", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "▁", "<s>", "<0x41>"],
 ]
 
 
 def encoded_counts(name: str, rows: list[tuple[int, str | None]], limit: int = 2048) -> list[dict]:
     texts = [text or "" for _, text in rows]
-    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
+    if name == PIECE_MODEL:
+        encodings = SentencePieceProcessor(model_file=tokenizer_file(name)).encode(texts)
+    else:
+        encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
     return [
         {"doc_id": doc_id, "n_bytes": len(text.encode()), "n_tokens": len(ids), "over_limit": len(ids) > limit}
         for (doc_id, _), text, ids in zip(rows, texts, encodings)
     ]
 
 
-@pytest.mark.parametrize("name, n_broadcast", [(WORD_TOKENIZER, 200_000), (WORD_TOKENIZER, 0), (TOKENIZER, 20)])
+@pytest.mark.parametrize(
+    "name, n_broadcast", [(WORD_TOKENIZER, 200_000), (WORD_TOKENIZER, 0), (TOKENIZER, 20), (PIECE_MODEL, 20)]
+)
 def test_counts_equal_the_length_of_the_encoding(spark, many_tasks, name, n_broadcast):
     rng = random.Random(0)
     mixed = ["".join(rng.choices(PIECES, k=rng.randint(1, 30))) for _ in range(1500)]
@@ -47,3 +56,14 @@ def test_a_tokenizer_that_treats_the_start_of_a_text_specially_is_refused(spark,
     tokenizer.save(str(tmp_path / "prepending.json"))
     with pytest.raises(ValueError, match="start of a word"):
         count_tokens(documents(spark, ["a b"]), str(tmp_path / "prepending.json"))
+
+
+def test_an_unknown_kind_of_tokenizer_file_is_refused(spark):
+    with pytest.raises(ValueError, match="must end in"):
+        count_tokens(documents(spark, ["a b"]), "vocabulary.txt")
+
+
+def test_the_broadcast_takes_the_most_widespread_and_stays_within_its_budget(spark):
+    rows = spark.range(1, 1001).selectExpr("id AS n_docs")
+    chosen = column(rows.where(corpus.most_widespread(rows, F.lit(1), 300)), "n_docs")
+    assert 250 < len(chosen) <= 300 and chosen == list(range(chosen[0], 1001))
