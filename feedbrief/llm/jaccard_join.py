@@ -129,15 +129,18 @@ def _postings(texts: DataFrame, similarity: Similarity, n_tokens: int) -> DataFr
 
     Tokens go to their shards to be counted, and those that recur return to the batch that sent them.
     """
-    schema = records.block_schema(_TOKEN)
-    send = partial(_send_tokens, similarity, records.bucket_count(n_tokens, _SHARD_TOKENS))
-    counted = records.per_bucket(corpus.texts_in_id_order(texts).mapInArrow(send, schema), _TOKEN, _count, schema)
+    exchange = records.Exchange.between(_TOKEN, records.bucket_count(n_tokens, _SHARD_TOKENS))
+    sent = corpus.texts_in_id_order(texts).mapInArrow(partial(_send_tokens, similarity, exchange), exchange.schema)
+    counted = exchange.per_bucket(sent, partial(_count, exchange), exchange.schema)
     sign = partial(_sign, similarity)
-    return records.per_bucket(counted, _TOKEN, sign, "signature long, doc_id long, size long, reach long")
+    return exchange.per_bucket(counted, sign, "signature long, doc_id long, size long, reach long")
 
 
-def _send_tokens(similarity: Similarity, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_tokens(
+    similarity: Similarity, exchange: records.Exchange, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One record per batch carries a token's count to its shard. The others carry 0 and take any route."""
+    shards = exchange.n_buckets
     for batch in corpus.bounded_batches(batches):
         doc_ids, sets = batch["doc_id"].to_numpy(), similarity.hashed_shingles(batch["text"].to_pylist())
         sizes, hashes = [len(hashes) for hashes in sets], np.concatenate(sets)
@@ -152,14 +155,14 @@ def _send_tokens(similarity: Similarity, shards: int, batches: Iterator[pa.Recor
         )
         order, firsts = _by_token(tokens)
         tokens["frequency"][order[firsts]] = np.diff(firsts, append=len(order))
-        yield records.to_blocks(tokens, np.where(tokens["frequency"] > 0, tokens["shard"], tokens["doc_id"] % shards))
+        yield exchange.blocks(tokens, np.where(tokens["frequency"] > 0, tokens["shard"], tokens["doc_id"] % shards))
 
 
-def _count(tokens: np.ndarray) -> pa.Table:
+def _count(exchange: records.Exchange, tokens: np.ndarray) -> pa.Table:
     """Add up the batches' counts, and return all records but those of tokens that occur once."""
     tokens["frequency"] = np.where(tokens["frequency"] > 0, _combined_frequencies(tokens, np.add), 0)
     recurring = tokens[tokens["frequency"] != 1]
-    return pa.Table.from_batches([records.to_blocks(recurring, recurring["batch"])])
+    return pa.Table.from_batches([exchange.blocks(recurring, recurring["batch"])])
 
 
 def _sign(similarity: Similarity, tokens: np.ndarray) -> pa.Table:

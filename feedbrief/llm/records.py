@@ -2,10 +2,15 @@
 
 A Spark row per shingle or sentence costs several times the few bytes that it carries. Here a task sends
 one row per bucket instead, with one binary column per field of a NumPy record type.
+
+The buckets grow in number with the corpus and a batch does not, so in the end every block would hold a single
+record. Before that happens, an :class:`Exchange` sends the records by way of relays, which keeps the blocks full.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +18,13 @@ from pyspark.sql import DataFrame
 
 _MIN_BUCKETS = 256
 
+# A sender makes about this many blocks at most. A relay moves every record once more, which pays only when a
+# batch's tens of thousands of records would come to a handful a block.
+_MAX_FAN_OUT = 8192
+
+# The field in which a record carries its bucket through the relays.
+_BOUND_FOR = "_bound_for"
+
 
 def bucket_count(load: int, bucket_load: int) -> int:
     """Enough buckets for each to get ``bucket_load`` at most, and for the tasks to get even shares."""
@@ -27,11 +39,74 @@ def make_records(dtype: np.dtype, size: int, /, **fields: np.ndarray | int) -> n
     return records
 
 
-def block_schema(dtype: np.dtype) -> str:
+@dataclass(frozen=True)
+class Exchange:
+    """The way of records to their buckets: ``hops`` shuffles, in each of which a sender has ``fan_out`` receivers.
+
+    With one hop, the receivers are the buckets. With more, buckets are hashed to ``fan_out ** hops`` places, and
+    every hop but the last narrows a record's range of places by the factor ``fan_out``, as in a butterfly network.
+    A range has a relay for each of its places and a sender uses one of them, so a relay holds about as many records
+    as an average bucket. The way depends only on what a sender has, so a task that is run again takes the same.
+    """
+
+    dtype: np.dtype
+    n_buckets: int
+    hops: int
+    fan_out: int
+
+    @classmethod
+    def between(cls, dtype: np.dtype, n_buckets: int) -> "Exchange":
+        """The exchange with the fewest hops for about ``n_buckets`` buckets, whose numbers may be any integers."""
+        hops = next(hops for hops in count(1) if _MAX_FAN_OUT**hops >= n_buckets)
+        return cls(dtype, n_buckets, hops, next(fan_out for fan_out in count(1) if fan_out**hops >= n_buckets))
+
+    @property
+    def schema(self) -> str:
+        """Of the rows that :meth:`blocks` makes."""
+        return _block_schema(self._carried(1))
+
+    def blocks(self, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+        """A sender's records as one row for each receiver of the first hop that gets any."""
+        if self.hops == 1:
+            return _packed(records, buckets)
+        fields = {name: records[name] for name in self.dtype.names}
+        lane = _scrambled(np.array([values.sum(dtype="u8") for values in fields.values()])).sum()
+        addressed = make_records(self._carried(1), len(records), **fields, **{_BOUND_FOR: buckets})
+        return self._forwarded(addressed, 1, int(lane))
+
+    def per_bucket(self, blocks: DataFrame, work: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
+        """Bring each bucket's records together, in no particular order, and apply ``work`` to them."""
+
+        def received(table: pa.Table) -> pa.Table:
+            return work(_unpacked(table, self.dtype))
+
+        for hop in range(2, self.hops + 1):
+            blocks = self._relayed(blocks, hop)
+        return blocks.groupBy("bucket").applyInArrow(received, schema)
+
+    def _relayed(self, blocks: DataFrame, hop: int) -> DataFrame:
+        def relay(table: pa.Table) -> pa.Table:
+            arrived = _unpacked(table, self._carried(hop - 1))
+            return pa.Table.from_batches([self._forwarded(arrived, hop, table["bucket"][0].as_py())])
+
+        return blocks.groupBy("bucket").applyInArrow(relay, _block_schema(self._carried(hop)))
+
+    def _forwarded(self, addressed: np.ndarray, hop: int, lane: int) -> pa.RecordBatch:
+        """The blocks of a hop. ``lane`` picks the relay within each range."""
+        if hop == self.hops:
+            return _packed(addressed[list(self.dtype.names)], addressed[_BOUND_FOR])
+        places, width = _scrambled(addressed[_BOUND_FOR]) % self.fan_out**self.hops, self.fan_out ** (self.hops - hop)
+        return _packed(addressed, places // width * width + lane % width)
+
+    def _carried(self, hop: int) -> np.dtype:
+        return self.dtype if hop == self.hops else np.dtype([*self.dtype.descr, (_BOUND_FOR, "i8")])
+
+
+def _block_schema(dtype: np.dtype) -> str:
     return ", ".join(["bucket long", *(f"`{name}` binary" for name in dtype.names)])
 
 
-def to_blocks(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+def _packed(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One row for each bucket that has records."""
     buckets = buckets.astype(np.int64)
     order = np.argsort(buckets, kind="stable")
@@ -44,14 +119,17 @@ def to_blocks(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def per_bucket(blocks: DataFrame, dtype: np.dtype, work: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
-    """Bring each bucket's records together and apply ``work`` to them."""
+def _unpacked(blocks: pa.Table, dtype: np.dtype) -> np.ndarray:
+    fields = {name: np.frombuffer(b"".join(blocks[name].to_numpy()), dtype[name]) for name in dtype.names}
+    return make_records(dtype, len(fields[dtype.names[0]]), **fields)
 
-    def unpacked(table: pa.Table) -> pa.Table:
-        fields = {name: np.frombuffer(b"".join(table[name].to_numpy()), dtype[name]) for name in dtype.names}
-        return work(make_records(dtype, len(fields[dtype.names[0]]), **fields))
 
-    return blocks.groupBy("bucket").applyInArrow(unpacked, schema)
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64, after which every bit depends on all bits of the number."""
+    mixed = numbers.astype("u8")
+    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ mixed >> 31
 
 
 def run_starts(*keys: np.ndarray) -> np.ndarray:

@@ -70,6 +70,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, task_suffi
 
 def _phrases_with_company(docs: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
     """The phrases whose anchor occurs more than once, each as a copy or as one to sort."""
+    exchange = records.Exchange.between(_PHRASE, buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One phrase speaks for its anchor in a batch. The others are settled here and take any bucket,
@@ -79,7 +80,7 @@ def _phrases_with_company(docs: DataFrame, min_bytes: int, buckets: int) -> Data
             phrases = _with_copies_joined(_compared(parsed))
             route = np.where(phrases["settled"], phrases["doc_id"].astype("u8") * _MIXER >> 20, phrases["anchor"])
             phrases["digest"][phrases["settled"]] = 0
-            yield records.to_blocks(phrases, route % buckets)
+            yield exchange.blocks(phrases, route % buckets)
 
     def receive(phrases: np.ndarray) -> pa.Table:
         phrases = np.concatenate([phrases[phrases["settled"]], _compared(phrases[~phrases["settled"]])])
@@ -87,9 +88,9 @@ def _phrases_with_company(docs: DataFrame, min_bytes: int, buckets: int) -> Data
         columns = {name: phrases[name] for name in ("doc_id", "start", "suffixes", "state")}
         return pa.table({"bucket": (phrases["anchor"] % buckets).astype("i8"), **columns})
 
-    blocks = corpus.texts_in_id_order(docs).mapInArrow(send, records.block_schema(_PHRASE))
+    blocks = corpus.texts_in_id_order(docs).mapInArrow(send, exchange.schema)
     schema = "bucket long, doc_id long, start int, suffixes int, state byte"
-    return records.per_bucket(blocks, _PHRASE, receive, schema)
+    return exchange.per_bucket(blocks, receive, schema)
 
 
 def _parse(doc_ids: np.ndarray, texts: list[bytes], min_bytes: int) -> np.ndarray:

@@ -84,12 +84,12 @@ def remove_repeated_units(
     if unit not in UNITS:
         raise ValueError(f"unit must be one of {', '.join(UNITS)}.")
     docs = corpus.one_row_per_id(docs)
-    buckets = records.bucket_count(corpus.total_bytes(docs), _BUCKET_BYTES)
+    exchange = records.Exchange.between(_UNIT, records.bucket_count(corpus.total_bytes(docs), _BUCKET_BYTES))
     rank = F.lit(0) if rank is None else F.coalesce(rank.cast("long"), F.lit(_LAST_RANK))
     texts = corpus.texts_in_id_order(docs, rank.alias("rank"))
     splits = [UNITS[unit], UNITS["line"], _whole_text] if report_copies else [UNITS[unit]]
-    blocks = texts.mapInArrow(partial(_send_units, splits, buckets), records.block_schema(_UNIT))
-    repeats = records.per_bucket(blocks, _UNIT, _later_units, "doc_id long, kind byte, unit int, words int")
+    blocks = texts.mapInArrow(partial(_send_units, splits, exchange), exchange.schema)
+    repeats = exchange.per_bucket(blocks, _later_units, "doc_id long, kind byte, unit int, words int")
     if report_copies:
         edit = partial(_cut_and_report, UNITS[unit], min_words)
         return corpus.edit_documents(docs, repeats, edit, f"{_OUTPUTS}, {_COPIES}")
@@ -118,7 +118,9 @@ def _units_of(batch: pa.RecordBatch, per_text: list[list[str]], kind: int) -> np
     )[np.fromiter(map(bool, keys), bool, len(keys))]
 
 
-def _send_units(splits: list[Split], buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_units(
+    splits: list[Split], exchange: records.Exchange, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Only a batch's earliest occurrence goes to its digest's bucket, so a frequent unit crowds no task."""
     for batch in corpus.bounded_batches(batches):
         texts = [text.decode(errors="replace").casefold() for text in batch["text"].to_pylist()]
@@ -126,7 +128,7 @@ def _send_units(splits: list[Split], buckets: int, batches: Iterator[pa.RecordBa
         _mark_later(units)
         units["digest"][units["later"]] = units["check"][units["later"]] = 0
         route = np.where(units["later"], units["doc_id"].astype("u8"), units["digest"])
-        yield records.to_blocks(units, route % buckets)
+        yield exchange.blocks(units, route % exchange.n_buckets)
 
 
 def _mark_later(units: np.ndarray) -> None:
