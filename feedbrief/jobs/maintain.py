@@ -15,7 +15,7 @@ from feedbrief.plans.desk_files import file_audit, imported_articles
 from feedbrief.plans.store import store_faults
 from feedbrief.schemas import ARTICLE_TEXT, ARTICLES, DATE, INSTANT, LONG, STORY, TEXT, schema_of
 from feedbrief.settings import LOOKBACK_DAYS, TIME_ZONE
-from feedbrief.sinks.table import PartitionedTable, write_table
+from feedbrief.sinks.table import PartitionedTable, files_holding, write_table
 from feedbrief.sources.article_csv import daily_files, read_files
 from feedbrief.sources.tables import require_columns
 
@@ -38,11 +38,14 @@ def validate_store(
 
 
 def refilter_store(spark: SparkSession, store_path: str, lexicon: Lexicon) -> Sequence[date]:
-    """Drop the stored articles that no keyword matches, and return the days that lost rows."""
+    """Drop the stored articles that no keyword matches, and return the days that lost rows.
+
+    Only the files that hold such an article are rewritten, once, so a small change of the list costs few writes.
+    """
     store = daily_store(spark, store_path)
-    days = store.partitions_of(store.read().where(~lexicon.matches(search_text())))
-    store.rewrite(days, lambda stored: keyword_filter(stored, lexicon))
-    return days
+    names = files_holding(store.locate(store.partitions()).where(~lexicon.matches(search_text())))
+    store.rewrite_files(names, lambda stored: keyword_filter(stored, lexicon))
+    return store.partitions_holding(names)
 
 
 def drop_stored_repeats(spark: SparkSession, store_path: str, keys: Sequence[str] = STORY) -> list[str]:
@@ -54,8 +57,9 @@ def drop_stored_repeats(spark: SparkSession, store_path: str, keys: Sequence[str
 def import_daily_files(files: DataFrame, table_path: str, quarantine_path: str, tz: str = TIME_ZONE) -> DataFrame:
     """Import daily CSV files into one table by collection day, and return that table.
 
-    A file's records take the place of those imported from it before, so importing twice adds nothing.
-    The unreadable files of this import are listed in the quarantine with the reason.
+    A file's records take the place of those imported from it before, so importing twice adds nothing. Only the
+    stored files that hold such records are rewritten, and a new desk's import rewrites none. The unreadable files
+    of this import are listed in the quarantine with the reason.
     """
     parsed = read_files(daily_files(files))
     write_table(parsed.where(F.col("outcome") == "unreadable").drop("records"), quarantine_path)
@@ -64,7 +68,7 @@ def import_daily_files(files: DataFrame, table_path: str, quarantine_path: str,
     table = PartitionedTable(files.sparkSession, table_path, IMPORTED, "collection_date")
     days, new = table.partitions_of(replaced), imported_articles(parsed, tz)
     if {*days} & {*table.partitions()}:
-        table.rewrite(days, lambda stored: lookup(stored, replaced, source_file, "left_anti").unionByName(new))
+        table.replace_rows(lookup(table.locate(days), replaced, source_file, "left_semi"), additions=new)
     else:
         table.overwrite(new)
     return table.read()

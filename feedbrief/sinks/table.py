@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from hashlib import md5
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -24,6 +24,7 @@ LOCATION = [FILE, ROW] = ["_file", "_row"]
 _STAGED = "_staged"
 _READY = "READY"
 _PUBLISHED = "PUBLISHED"
+_NEW_FILES = "new"
 _WRITER_FILES = ("_SUCCESS", "_temporary")
 
 
@@ -34,7 +35,7 @@ class PartitionedTable:
     Spark's partition overwrite deletes before it renames, so a stop in between would lose stored
     rows. Updates that depend on stored rows are therefore written to a staging folder and marked
     ready first. If the overwrite is then interrupted, :meth:`read` serves the staged rows, and the
-    next update finishes the overwrite. The same goes for single files that :meth:`replace_rows` swaps.
+    next update finishes the overwrite. The same goes for single files that :meth:`rewrite_files` swaps.
     """
 
     spark: SparkSession
@@ -70,8 +71,14 @@ class PartitionedTable:
 
     def partitions(self) -> list[Partition]:
         """The partitions that have been written, sorted. Some may hold no rows."""
-        pending = (self._parsed(value) for stage in self._interrupted() for value in _plan_of(stage)["replaced"])
-        return sorted({*self._stored(), *pending})
+        plans = [_plan_of(stage) for stage in self._interrupted()]
+        replaced = (self._parsed(value) for plan in plans for value in plan["replaced"])
+        swapped = self.partitions_holding([name for plan in plans for name in plan.get("moves", {}).values()])
+        return sorted({*self._stored(), *replaced, *swapped})
+
+    def partitions_holding(self, names: Sequence[str]) -> list[Partition]:
+        """The sorted partitions of some :meth:`files`."""
+        return sorted({self._parsed(name.partition("/")[0].removeprefix(self._folder(""))) for name in names})
 
     def versions(self) -> dict[Partition, int]:
         """A number for each partition that changes whenever its files do. They are listed, but not opened."""
@@ -87,8 +94,7 @@ class PartitionedTable:
         A stop can leave some of them added, so a caller either skips what is there or tolerates repeats.
         """
         self._finish_interrupted()
-        spread = conform(rows, self.schema).hint("rebalance", self.partition)
-        spread.write.mode("append").partitionBy(self.partition).parquet(self.path)
+        self._appending(rows).parquet(self.path)
 
     def add_missing(self, batch: DataFrame, keys: Sequence[str]) -> None:
         """:meth:`add` the rows whose ``keys`` the batch's partitions lack, so that a batch may come twice."""
@@ -153,33 +159,70 @@ class PartitionedTable:
         if partitions:
             self._replace(partitions, change(self.read(partitions)), may_empty=True)
 
-    def replace_rows(self, stale: DataFrame, successors: DataFrame | None = None) -> list[str]:
+    def replace_rows(
+        self, stale: DataFrame, successors: DataFrame | None = None, additions: DataFrame | None = None
+    ) -> list[str]:
         """Take located rows out, and return the files that held them. Each is written once, and no other is opened.
 
-        ``successors`` go into those files, each into the one named in its :data:`FILE`. The new version of a file
-        is staged and then takes the old one's name.
+        ``successors`` go into those files, each into the one named in its :data:`FILE`, and ``additions`` into new
+        files. A stop leaves all of this done or none.
         """
         with cached(stale.select(*LOCATION)) as places:
-            names = {md5(name.encode()).hexdigest(): name for (name,) in places.select(FILE).distinct().collect()}
-            if not names:
-                return []
-            kept = self.read_files(list(names.values())).join(broadcast_if_small(places), LOCATION, "left_anti")
-            rows = kept if successors is None else union_all(kept, successors)
-            stage = StagingFolder(self.spark, f"{self.path}/{_STAGED}")
-            writer = rows.select(*self.schema.names, F.md5(FILE).alias("swap")).repartition("swap").write
-            writer.option("maxRecordsPerFile", 0).partitionBy("swap", self.partition).parquet(f"{stage}/rows")
-        for swap, name in names.items():
-            if not (folder := stage / f"rows/swap={swap}/{name.partition('/')[0]}").exists():
-                empty_frame(self.spark, self.schema).drop(self.partition).write.parquet(str(folder))
-        staged = (stage / "rows").files("*/*/[!_.]*")
-        moves = {path: names[path.partition("/")[0].removeprefix("swap=")] for path in staged}
+
+            def without_stale(stored: DataFrame) -> DataFrame:
+                kept = stored.join(broadcast_if_small(places), LOCATION, "left_anti")
+                return kept if successors is None else union_all(kept, successors)
+
+            names = files_holding(places)
+            self.rewrite_files(names, without_stale, additions)
+        return names
+
+    def rewrite_files(
+        self, names: Sequence[str], change: Callable[[DataFrame], DataFrame], additions: DataFrame | None = None
+    ) -> None:
+        """Replace the located rows of some :meth:`files` by ``change(those rows)``, and add ``additions`` in new files.
+
+        A changed row goes to the one of those files that its :data:`FILE` names. Every row is written once: the new
+        version of a file is staged and then takes the old one's name.
+        """
+        if not names and additions is None:
+            return
+        self._finish_interrupted()
+        stage = StagingFolder(self.spark, f"{self.path}/{_STAGED}")
+        moves = self._stage_versions(stage, names, change(self.read_files(names))) if names else {}
+        if additions is not None:
+            moves |= self._stage_additions(stage, additions)
         self._commit(stage, replaced=[], emptied=[], moves=moves)
-        return sorted(names.values())
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The sorted partition values in ``rows``: one per folder, so never many."""
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
 
+    def _stage_versions(self, stage: SharedPath, names: Sequence[str], rows: DataFrame) -> dict[str, str]:
+        """Write one file for each of the names, and return the names by the staged files' paths."""
+        swaps = {md5(name.encode()).hexdigest(): name for name in names}
+        writer = rows.select(*self.schema.names, F.md5(FILE).alias("swap")).repartition("swap").write
+        writer.option("maxRecordsPerFile", 0).partitionBy("swap", self.partition).parquet(f"{stage}/rows")
+        emptied = None
+        for swap, name in swaps.items():
+            if not (folder := stage / f"rows/swap={swap}/{name.partition('/')[0]}").exists():
+                if emptied is None:
+                    empty_frame(self.spark, self.schema).drop(self.partition).write.parquet(str(emptied := folder))
+                else:
+                    emptied.copy_to(folder)
+        staged = (stage / "rows").files("*/*/[!_.]*")
+        return {path: swaps[path.partition("/")[0].removeprefix("swap=")] for path in staged}
+
+    def _stage_additions(self, stage: SharedPath, rows: DataFrame) -> dict[str, str]:
+        """The same for new files, which keep the unique names that Spark gives them."""
+        folder = stage / f"rows/swap={_NEW_FILES}"
+        self._appending(rows).parquet(str(folder))
+        return {f"swap={_NEW_FILES}/{name}": name for name in folder.files("[!_.]*/[!_.]*")}
+
+    def _appending(self, rows: DataFrame) -> DataFrameWriter:
+        spread = conform(rows, self.schema).hint("rebalance", self.partition)
+        return spread.write.mode("append").partitionBy(self.partition)
+
     def _replace(self, partitions: Sequence[Partition], rows: DataFrame, may_empty: bool) -> None:
         self._finish_interrupted()
         stage = StagingFolder(self.spark, f"{self.path}/{_STAGED}")
@@ -251,6 +294,11 @@ class PartitionedTable:
         return F.col(self.partition).cast("string").isin([str(partition) for partition in partitions])
 
 
+def files_holding(located: DataFrame) -> list[str]:
+    """The sorted names of the files in which the located rows lie."""
+    return sorted(name for (name,) in located.select(FILE).distinct().collect())
+
+
 def _plan_of(stage: SharedPath) -> dict:
     return json.loads((stage / _READY).read_text())
 

@@ -57,8 +57,15 @@ class SharedPath:
         """The size of all that lies below this folder; 0 if it does not exist."""
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
+    def copy_to(self, target: "SharedPath") -> None:
+        """Copy this small file or folder to a path that does not exist yet."""
+        copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        if not copy(self._files, self._path, target._files, target._path, False, False, self._files.getConf()):
+            raise OSError(f"Could not create {target}.")
+
     def move_onto(self, target: "SharedPath") -> None:
-        """Make this file the new version of ``target``."""
+        """Make this file the new, or the first, version of ``target``."""
+        self._files.mkdirs(target._path.getParent())
         hadoop = self._spark._jvm.org.apache.hadoop.fs
         options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE

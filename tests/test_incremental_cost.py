@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedbrief.functions.keywords import Lexicon
+from feedbrief.jobs import maintain
 from feedbrief.jobs.collect import daily_store
 from feedbrief.operators import bloom
 from feedbrief.plans.collection import CollectionRules
 from feedbrief.queries import collection, streams
 from feedbrief.queries.dataset import Dataset
 from feedbrief.schemas import LONG, TEXT, schema_of
+from feedbrief.sources.folders import scan_folders
 from feedbrief.sources.landing import LandingArea
 from feedbrief.storage import Journal
 from feedbrief.streaming.ingest import ingest_entries
@@ -161,3 +163,32 @@ def test_translation_matches_are_the_same_when_their_buckets_split(spark, odd, t
     landing.deliver_roughly(job, odd, "report_rows", "translations")
     assert_matches_sql(matches.read(), odd, streams.TRANSLATION_MATCHES_SQL)
     assert len(list(Path(landing.home).glob("matches/bucket=*"))) > 1
+
+
+def stored_versions(table: Path) -> set[tuple[Path, int]]:
+    return {(file, file.stat().st_mtime_ns) for file in table.glob("collection_date=*/*.parquet")}
+
+
+def test_refiltering_rewrites_only_the_file_that_loses_a_row(spark, tmp_path):
+    store = daily_store(spark, str(tmp_path))
+    for titles in (["worm 1", "worm 2"], ["worm 3", "weather"], ["worm 4"]):
+        store.add(articles(spark, *((1, title) for title in titles)))
+    before = stored_versions(tmp_path)
+    assert maintain.refilter_store(spark, store.path, Lexicon(["worm"])) == [date(2024, 1, 1)]
+    assert column(store.read(), "title") == ["worm 1", "worm 2", "worm 3", "worm 4"]
+    assert len(before) == len(stored_versions(tmp_path)) == 3 and len(before - stored_versions(tmp_path)) == 1
+
+
+def test_an_import_rewrites_no_file_of_another_desk(spark, tmp_path):
+    table = tmp_path / "table"
+
+    def imported(desk: str, title: str) -> list[str]:
+        folder = write_files(tmp_path / desk, {f"{desk}/daily_news_2024-01-01.csv": f"Title\n{title}\n"})
+        rows = maintain.import_daily_files(scan_folders(spark, folder), str(table), str(tmp_path / "quarantine"))
+        return column(rows, "title")
+
+    assert imported("a", "first") == ["first"]
+    of_first_desk = stored_versions(table)
+    assert imported("b", "mistaken") == ["first", "mistaken"]
+    assert imported("b", "mended") == ["first", "mended"]
+    assert of_first_desk < stored_versions(table)

@@ -117,6 +117,32 @@ def test_a_stop_between_two_file_swaps_loses_nothing(spark, table, batch, monkey
     assert column(spark.read.parquet(table.path), "value") == ["A", "C", "new d", "old b"]
 
 
+@pytest.mark.parametrize("n_moved", [0, 1, 2])
+def test_a_swap_and_its_additions_are_one_step(spark, table, batch, monkeypatch, n_moved):
+    move, moved = SharedPath.move_onto, []
+
+    def stop_after_some(staged, target):
+        if len(moved) == n_moved:
+            raise Stopped
+        moved.append(move(staged, target))
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(SharedPath, "move_onto", stop_after_some)
+        table.replace_rows(table.locate([1]).where("key = 'a'"), additions=batch)
+    expected = ["new a", "new d", "old b", "old c"]
+    assert column(table.read(), "value") == expected
+    assert table.partitions() == [1, 2, 3] and column(table.read([3]), "value") == ["new d"]
+    assert column(table.locate([1, 2, 3]), "value") == column(spark.read.parquet(table.path), "value") == expected
+
+
+def test_files_that_lose_all_rows_share_one_write_and_stay_readable(spark, table, monkeypatch):
+    names, write, written = [*table.files(1), *table.files(2)], DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: written.append(write(writer, path)))
+    table.rewrite_files(names, lambda stored: stored.where("key = 'x'"))
+    assert len(written) == 2 and sorted(contents_of(table)) == sorted(names)
+    assert spark.read.parquet(table.path).count() == 0
+
+
 def test_a_journal_gives_the_last_state(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"))
     assert journal.read() == {}
