@@ -90,4 +90,5 @@ def test_relayed_tokens_find_all_near_copies(spark, one_relay):
     rng = random.Random(2)
     originals = [prose(rng, 20) for _ in range(8)]
     texts = [*originals, *(f"{text} {prose(rng, 1)}" for text in originals), None]
-    assert column(near_duplicate_groups(documents(spark, texts)), "component_id", "doc_id") == [*range(8), *range(8), 16]
+    groups = near_duplicate_groups(documents(spark, texts))
+    assert column(groups, "component_id", "doc_id") == [*range(8), *range(8), 16]
