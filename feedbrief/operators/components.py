@@ -29,6 +29,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("component")).distinct()
 
 
+def extended_components(components: DataFrame, edges: DataFrame) -> DataFrame:
+    """The :func:`connected_components` of a graph that had these ``components`` and gains ``edges``.
+
+    Each end of an edge stands for its whole component, so the rounds see the new edges alone, and the nodes that
+    were connected before are relabelled by a single join.
+    """
+    merged = connected_components(between_components(edges, components).selectExpr("of_a AS a", "of_b AS b"))
+    relabelled = lookup(components, merged.toDF("component", "merged"), ["component"])
+    newcomers = merged.join(components, "node", "left_anti")
+    return relabelled.select("node", F.coalesce("merged", "component").alias("component")).unionByName(newcomers)
+
+
+def between_components(edges: DataFrame, components: DataFrame) -> DataFrame:
+    """The edges that join two components, with those as ``of_a`` and ``of_b``. An unlisted node is its own."""
+    for end in ("a", "b"):
+        labelled = lookup(edges, components.toDF(end, f"of_{end}"), [end])
+        edges = labelled.withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
+    return edges.where(F.col("of_a") != F.col("of_b"))
+
+
 def smallest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes held in memory, the smallest node that the edges ``a``-``b`` lead to."""
     parent = np.arange(size)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feedbrief.operators.components import connected_components
+from feedbrief.operators.components import connected_components, extended_components
 from feedbrief.operators.cover import greedy_cover
 from feedbrief.operators.packing import concatenate, pack_chunks
 from feedbrief.operators.pagerank import pagerank
@@ -169,3 +169,12 @@ def test_nearest_sets_are_nearly_the_best_however_the_order_is_cut(spark, chance
     assert sum(row["similarity"] for row in found) >= 0.97 * sum(row["similarity"] for row in expected)
     monkeypatch.setattr("feedbrief.operators.similarity._STRETCH_ROWS", 7)
     assert_same_rows(nearest_sets(table.repartition(5), ["g"], 3, 0.3), found)
+
+
+def test_new_edges_merge_extend_and_found_components(spark, many_tasks):
+    before = {2: 2, 3: 2, 5: 5, 6: 5, 8: 8, 9: 8, 20: 20, 21: 20}
+    components = spark.createDataFrame(list(before.items()), "node long, component long")
+    edges = spark.createDataFrame([(3, 6), (9, 1), (9, 1), (20, 21), (31, 30), (40, 40)], "a long, b long")
+    expected = {1: 1, 8: 1, 9: 1, 2: 2, 3: 2, 5: 2, 6: 2, 20: 20, 21: 20, 30: 30, 31: 30}
+    assert sorted(extended_components(components, edges).collect()) == sorted(expected.items())
+    assert sorted(extended_components(components, edges.limit(0)).collect()) == sorted(before.items())
