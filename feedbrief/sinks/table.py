@@ -35,7 +35,8 @@ class PartitionedTable:
     Spark's partition overwrite deletes before it renames, so a stop in between would lose stored
     rows. Updates that depend on stored rows are therefore written to a staging folder and marked
     ready first. If the overwrite is then interrupted, :meth:`read` serves the staged rows, and the
-    next update finishes the overwrite. The same goes for single files that :meth:`rewrite_files` swaps.
+    next update finishes the overwrite. The same goes for staged files that are moved into place, which
+    is how rows are written only once. A partition is overwritten only where it shrinks to fewer files.
     """
 
     spark: SparkSession
@@ -60,7 +61,7 @@ class PartitionedTable:
     def files(self, partition: Partition) -> dict[str, FileStatus]:
         """For the writer: the partition's data files, by their paths below the table."""
         self._finish_interrupted()
-        return SharedPath(self.spark, self.path).files(f"{self._folder(partition)}/[!_.]*")
+        return self._listed(partition)
 
     def read_files(self, names: Sequence[str]) -> DataFrame:
         """The located rows of some :meth:`files`."""
@@ -78,7 +79,7 @@ class PartitionedTable:
 
     def partitions_holding(self, names: Sequence[str]) -> list[Partition]:
         """The sorted partitions of some :meth:`files`."""
-        return sorted({self._parsed(name.partition("/")[0].removeprefix(self._folder(""))) for name in names})
+        return sorted({self._partition_of(name) for name in names})
 
     def versions(self) -> dict[Partition, int]:
         """A number for each partition that changes whenever its files do. They are listed, but not opened."""
@@ -141,7 +142,7 @@ class PartitionedTable:
         if not touched:
             return []
         if {*touched} & {*self.partitions()}:
-            self._replace(touched, combine(self.read(touched), batch), may_empty=False)
+            self.rewrite(touched, lambda stored: combine(stored, batch))
         else:
             self.overwrite(combine(empty_frame(self.spark, self.schema), batch))
         return touched
@@ -157,7 +158,8 @@ class PartitionedTable:
     def rewrite(self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions' rows by ``change(those rows)``, which may leave a partition empty."""
         if partitions:
-            self._replace(partitions, change(self.read(partitions)), may_empty=True)
+            self._finish_interrupted()
+            self._replace(partitions, change(self.read(partitions)))
 
     def replace_rows(
         self, stale: DataFrame, successors: DataFrame | None = None, additions: DataFrame | None = None
@@ -223,12 +225,20 @@ class PartitionedTable:
         spread = conform(rows, self.schema).hint("rebalance", self.partition)
         return spread.write.mode("append").partitionBy(self.partition)
 
-    def _replace(self, partitions: Sequence[Partition], rows: DataFrame, may_empty: bool) -> None:
-        self._finish_interrupted()
+    def _replace(self, partitions: Sequence[Partition], rows: DataFrame) -> None:
+        """A partition's staged files become the next versions of its stored ones, unless they are too few."""
         stage = StagingFolder(self.spark, f"{self.path}/{_STAGED}")
-        conform(rows, self.schema).write.parquet(f"{stage}/rows")
-        filled = self.partitions_of(self._scan(f"{stage}/rows")) if may_empty else partitions
-        self._commit(stage, replaced=list(partitions), emptied=sorted(set(partitions) - set(filled)))
+        staged: dict[Partition, dict[str, str]] = {partition: {} for partition in partitions}
+        for path, name in self._stage_additions(stage, rows).items():
+            staged.setdefault(self._partition_of(name), {})[path] = name
+        moves, shrunk = {}, []
+        for partition, files in staged.items():
+            if files and len(files) >= len(stored := self._listed(partition)):
+                moves |= files | dict(zip(files, stored))
+            else:
+                shrunk.append(partition)
+        emptied = [partition for partition in shrunk if not staged[partition]]
+        self._commit(stage, replaced=shrunk, emptied=emptied, moves=moves)
 
     def _commit(self, stage: StagingFolder, **plan: object) -> None:
         (stage / _READY).create(json.dumps(plan, default=str))
@@ -238,9 +248,10 @@ class PartitionedTable:
     def _publish(self, stage: SharedPath) -> None:
         for path, name in _unmoved(stage).items():
             (stage / f"rows/{path}").move_onto(SharedPath(self.spark, f"{self.path}/{name}"))
-        if _plan_of(stage)["replaced"]:
+        plan = _plan_of(stage)
+        if len(plan["replaced"]) > len(plan["emptied"]):
             self._write(self._scan(f"{stage}/rows"))
-        for partition in _plan_of(stage)["emptied"]:
+        for partition in plan["emptied"]:
             self._write_partition(partition, empty_frame(self.spark, self.schema))
 
     def _interrupted(self) -> list[SharedPath]:
@@ -284,6 +295,12 @@ class PartitionedTable:
         prefix, names = self._folder(""), SharedPath(self.spark, self.path).child_names()
         return [self._parsed(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
+    def _listed(self, partition: Partition) -> dict[str, FileStatus]:
+        return SharedPath(self.spark, self.path).files(f"{self._folder(partition)}/[!_.]*")
+
+    def _partition_of(self, name: str) -> Partition:
+        return self._parsed(name.partition("/")[0].removeprefix(self._folder("")))
+
     def _parsed(self, value: str | int) -> Partition:
         return date.fromisoformat(value) if isinstance(self.schema[self.partition].dataType, DateType) else int(value)
 

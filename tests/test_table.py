@@ -53,6 +53,7 @@ def test_a_stop_while_partitions_are_being_replaced_loses_nothing(spark, table,
         shutil.rmtree(Path(self.path) / "day=1")
         raise Stopped
 
+    table.add(frame(spark, SCHEMA, [("a", "a in a second file", 1)]))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(PartitionedTable, "_write", stop_after_deleting)
         table.upsert(batch, ["key"])
@@ -135,6 +136,37 @@ def test_a_swap_and_its_additions_are_one_step(spark, table, batch, monkeypatch,
     assert column(table.locate([1, 2, 3]), "value") == column(spark.read.parquet(table.path), "value") == expected
 
 
+def test_an_upsert_writes_its_rows_once(spark, table, batch, monkeypatch):
+    names, write, written = table.files(1).keys(), DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: written.append(write(writer, path)))
+    table.upsert(batch, ["key"])
+    assert len(written) == 1 and table.files(1).keys() == names
+
+
+def test_a_rewrite_compacts_swaps_and_empties_partitions_in_one_step(spark, table, batch):
+    table.add(batch)
+    table.rewrite([1, 2, 3], lambda stored: stored.where("key != 'c'").withColumn("value", F.upper("value")))
+    assert column(spark.read.parquet(table.path), "value") == ["NEW A", "NEW D", "OLD A", "OLD B"]
+    assert [len(table.files(day)) for day in (1, 2, 3)] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("n_moved", [0, 1])
+def test_an_upsert_builds_on_one_that_stopped_between_its_moves(spark, table, batch, monkeypatch, n_moved):
+    move, moved = SharedPath.move_onto, []
+
+    def stop_after_some(staged, target):
+        if len(moved) == n_moved:
+            raise Stopped
+        moved.append(move(staged, target))
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(SharedPath, "move_onto", stop_after_some)
+        table.upsert(batch, ["key"])
+    assert column(table.read(), "value") == ["new a", "new d", "old b", "old c"]
+    table.upsert(frame(spark, SCHEMA, [("b", "new b", 1), ("e", "new e", 3)]), ["key"])
+    assert column(spark.read.parquet(table.path), "value") == ["new a", "new b", "new d", "new e", "old c"]
+
+
 def test_files_that_lose_all_rows_share_one_write_and_stay_readable(spark, table, monkeypatch):
     names, write, written = [*table.files(1), *table.files(2)], DataFrameWriter.parquet, []
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: written.append(write(writer, path)))
