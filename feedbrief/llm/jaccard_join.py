@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from feedbrief.llm import corpus, records
 from feedbrief.llm.shingles import Similarity, overlap
-from feedbrief.operators.components import connected_components
+from feedbrief.operators.components import between_components, extended_components
 from feedbrief.operators.frames import coalesced_for, empty_frame
 from feedbrief.operators.joins import lookup
 from feedbrief.operators.ranking import top_per_group
@@ -206,7 +206,7 @@ def _linked(texts: DataFrame, postings: DataFrame, similarity: Similarity) -> Da
     leave its list. Rounds take ever more probes, and end when no list spans two components.
     """
     components = empty_frame(texts.sparkSession, StructType.fromDDL("node long, component long"))
-    state, n_probes = LoopState("open-signatures"), 1
+    state, labels, n_probes = LoopState("open-signatures"), LoopState("components"), 1
     postings = corpus.staged(_undecided(postings.withColumn("component", F.col("doc_id")), postings.count()), state)
     texts = _texts_of(postings, texts, similarity)
     while n_postings := postings.count():
@@ -215,7 +215,7 @@ def _linked(texts: DataFrame, postings: DataFrame, similarity: Similarity) -> Da
             probes = top_per_group(outsiders, ["signature"], [F.desc("centrality"), "doc_id"], n_probes)
             probes = corpus.staged(coalesced_for(probes, n_postings, _TASK_ROWS), "probes")
             pairs = _plausible(_candidates(probes, postings, n_postings * n_probes), texts, similarity)
-            components = _joined_by(pairs, components, texts, similarity)
+            components = _joined_by(pairs, components, labels, texts, similarity)
             remaining = postings.join(probes, ["signature", "doc_id"], "left_anti").drop("component", "largest")
             relabelled = remaining.join(components.toDF("doc_id", "component"), "doc_id", "left")
             undecided = _undecided(relabelled.withColumn("component", F.coalesce("component", "doc_id")), n_postings)
@@ -224,20 +224,22 @@ def _linked(texts: DataFrame, postings: DataFrame, similarity: Similarity) -> Da
     return components
 
 
-def _joined_by(pairs: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _joined_by(
+    pairs: DataFrame, components: DataFrame, labels: LoopState, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The components with the links among ``pairs`` added, verifying ever more of each document's closest first."""
     n_closest = _CLOSEST_FIRST
     while n_pairs := pairs.count():
-        closest = corpus.staged(top_per_group(pairs, ["b"], ["gap", "a"], n_closest), "closest-pairs")
-        links = _verified(closest, texts, similarity)
-        if not links.isEmpty():
-            components = connected_components(links.select("a", "b").union(components))
+        closest = top_per_group(pairs, ["b"], ["gap", "a"], n_closest)
+        closest = corpus.staged(coalesced_for(closest, n_pairs, _TASK_PAIRS), "closest-pairs")
+        links = _verified(closest, texts, similarity).select("a", "b")
+        if n_links := links.count():
+            extended, most_nodes = extended_components(components, links), components.count() + 2 * n_links
+            components = corpus.staged(coalesced_for(extended, most_nodes, _TASK_ROWS), labels)
         if closest.count() == n_pairs:
             break
-        pairs = pairs.join(closest, ["a", "b"], "left_anti")
-        for end in ("a", "b"):
-            pairs = lookup(pairs, components.toDF(end, f"of_{end}"), [end])
-        pairs = corpus.staged(pairs.where("nvl(of_a, a) != nvl(of_b, b)").select("a", "b", "gap"), "open-pairs")
+        unsettled = between_components(pairs.join(closest, ["a", "b"], "left_anti"), components)
+        pairs = corpus.staged(unsettled.select("a", "b", "gap"), "open-pairs")
         n_closest *= _PROBE_GROWTH
     return components
 
