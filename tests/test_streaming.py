@@ -110,11 +110,13 @@ def test_report_refresh(spark, odd, landing):
     landing.deliver_roughly(job, odd, "articles")
     assert_matches_sql(report_table(spark, landing.home).read(), odd, streams.MONDAY_REPORTS_SQL)
 
-    before = set(Path(landing.home).glob("*/*.parquet"))
+    def versions():
+        return {(file, file.stat().st_mtime_ns) for file in Path(landing.home).glob("*/*.parquet")}
+
+    before = versions()
     late = {"article_id": 999, "collection_date": date(2024, 2, 2), "collected_at": at("2024-02-02")}
     landing.deliver(job, articles=[late])
-    changed = before ^ set(Path(landing.home).glob("*/*.parquet"))
-    assert {file.parent.name for file in changed} == {"report_date=2024-02-05"}
+    assert {file.parent.name for file, _ in before ^ versions()} == {"report_date=2024-02-05"}
 
 
 def test_keyword_windows(spark, odd, landing):

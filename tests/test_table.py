@@ -34,10 +34,10 @@ def files_of(table: PartitionedTable, pattern: str = "**/*") -> set[Path]:
 
 
 def test_an_upsert_rewrites_only_its_own_partitions(spark, table, batch):
-    untouched = files_of(table, "day=2/*")
+    untouched = files_of(table, "day=2/*"), table.files(2)
     assert table.upsert(batch, ["key"]) == [1, 3]
     assert column(spark.read.parquet(table.path), "value") == ["new a", "new d", "old b", "old c"]
-    assert files_of(table, "day=2/*") == untouched
+    assert (files_of(table, "day=2/*"), table.files(2)) == untouched
     assert not files_of(table, "_staged/*")
 
 
