@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,17 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedbrief.llm import corpus
+from feedbrief.operators.frames import coalesced_for
+from feedbrief.workspace import transient_tables
 
 # In UTF-8, the characters of scripts that put no spaces between words: Thai, Lao, kana and Han.
 _UNSPACED = re.compile(rb"\xe0[\xb8-\xbb].|[\xe3-\xe9]..")
 _PUNCTUATION = b'.,;:!?"()'
 
-_TOPIC_WORD_BYTES = range(3, 33)
-_WORDS_PER_EXAMPLE = 200
+_TOPIC_WORD_BYTES = 3, 32
 _VOCABULARY = 8192
 _NAME_WORDS = 3
 _ITERATIONS = 15
 
+# An example is a document's distinct words of the vocabulary, stored as their places in this type.
+_PLACE = np.dtype("<u2")
+_EXAMPLES_PER_TASK = 100_000
+_EXAMPLE_BATCH_BYTES = 256 << 10
+
+# Centres are added up in whole multiples of 1 / _UNIT, so that not even their last digit depends on partitions.
+_UNIT = 1 << 24
+
 
 def rough_tokens(text: bytes) -> list[bytes]:
     """The words with A to Z lower-cased. In scripts without spaces, each character is one."""
@@ -39,29 +48,20 @@ class TopicModel:
     names: Sequence[str]
 
     @classmethod
-    def fit(cls, docs: DataFrame, n_topics: int = 16, max_training_docs: int = 4000) -> Self:
-        """Cluster a sample of ``max_training_docs``, each as its most frequent words, weighted by their rarity.
+    def fit(cls, docs: DataFrame, n_topics: int = 16) -> Self:
+        """Cluster all documents, each as its distinct words, weighted by their rarity in the whole corpus.
 
         A topic is named after the three words that most set it apart, so that a target share can refer to it.
+        Only the vocabulary and the centres reach the driver.
         """
-
-        @F.arrow_udf("array<binary>")
-        def frequent_words(texts: pa.Array) -> pa.Array:
-            words = (Counter(w for w in rough_tokens(text.as_py()) if len(w) in _TOPIC_WORD_BYTES) for text in texts)
-            return pa.array([list(dict(own.most_common(_WORDS_PER_EXAMPLE))) for own in words], pa.list_(pa.binary()))
-
-        sample = corpus.bounded_sample(docs.select("doc_id"), "doc_id", docs.count(), max_training_docs)
-        described = corpus.pick_documents(docs, sample).select("doc_id", frequent_words(corpus.utf8()).alias("words"))
-        examples = described.toArrow().sort_by("doc_id")["words"].to_pylist()
-        n_docs = Counter(word for words in examples for word in words).most_common()
-        telling = [(word, count) for word, count in n_docs if 2 <= count <= 0.6 * len(examples)][:_VOCABULARY]
-        if not telling:
-            return cls({}, np.zeros((0, 0)), [])
-
-        words, counts = zip(*telling)
-        vocabulary, rarity = {word: place for place, word in enumerate(words)}, np.log(len(examples) / np.array(counts))
-        known = filter(None, ([vocabulary[word] for word in own if word in vocabulary] for own in examples))
-        centres = _spherical_k_means(list(known), rarity, n_topics)
+        n_docs = docs.count()
+        with transient_tables(docs.sparkSession):
+            if not (telling := _telling_words(docs, n_docs)):
+                return cls({}, np.zeros((0, 0)), [])
+            words, counts = zip(*telling)
+            vocabulary, rarity = {word: place for place, word in enumerate(words)}, np.log(n_docs / np.array(counts))
+            examples = coalesced_for(_examples(docs, vocabulary), n_docs, _EXAMPLES_PER_TASK)
+            centres = _spherical_k_means(examples, rarity, n_topics)
         leading = np.argsort(centres.sum(axis=0) / (len(centres) + 1) - centres, kind="stable")[:, :_NAME_WORDS]
         names = [b"-".join(words[place] for place in own).decode(errors="replace") for own in leading]
         return cls(vocabulary, np.ascontiguousarray((centres * rarity).T), names)
@@ -72,23 +72,93 @@ class TopicModel:
         return self.names[self.weights[known].sum(axis=0).argmax()] if known else None
 
 
-def _spherical_k_means(examples: Sequence[Sequence[int]], rarity: np.ndarray, k: int) -> np.ndarray:
-    """Up to ``k`` unit centres of the examples' word vectors, seeded as in k-means++."""
-    rows, words = np.repeat(np.arange(len(examples)), list(map(len, examples))), np.concatenate(examples)
-    values, random = rarity[words] / np.sqrt(np.bincount(rows, rarity[words] ** 2))[rows], np.random.default_rng(0)
+def _telling_words(docs: DataFrame, n_docs: int) -> list[tuple[bytes, int]]:
+    """The most widespread words that are neither in one document only nor in most, with their document counts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in corpus.bounded_batches(batches):
+            found = Counter()
+            for text in batch["text"].to_pylist():
+                found.update(set(rough_tokens(text)))
+            yield pa.record_batch({"word": pa.array(list(found), "binary"), "n": pa.array(found.values(), "int64")})
+
+    counted = docs.select(corpus.utf8()).mapInArrow(count, "word binary, n long")
+    totals = counted.where(F.length("word").between(*_TOPIC_WORD_BYTES)).groupBy("word").agg(F.sum("n").alias("n"))
+    telling = totals.where(F.col("n").between(2, 0.6 * n_docs)).orderBy(F.desc("n"), "word").limit(_VOCABULARY)
+    words = [(bytes(word), n) for word, n in corpus.staged(telling, "topic-words").collect()]
+    return sorted(words, key=lambda entry: (-entry[1], entry[0]))
+
+
+def _examples(docs: DataFrame, vocabulary: Mapping[bytes, int]) -> DataFrame:
+    """``doc_id`` and ``words`` of every document that has a word of the vocabulary."""
+
+    @F.arrow_udf("binary")
+    def known_words(texts: pa.Array) -> pa.Array:
+        places = ({*map(vocabulary.get, rough_tokens(text.as_py()))} - {None} for text in texts)
+        return pa.array([np.sort(np.fromiter(own, _PLACE)).tobytes() for own in places], pa.binary())
 
-    def centre(members: np.ndarray) -> np.ndarray:
-        total = np.bincount(words[members], values[members], len(rarity))
-        return total / np.linalg.norm(total)
+    described = docs.select("doc_id", known_words(corpus.utf8()).alias("words"))
+    return corpus.staged(described, "topic-examples").where(F.length("words") > 0)
 
-    def cosines(direction: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, values * direction[words])
 
-    scores = [np.zeros(len(examples))]
-    while len(scores) <= k and (distances := np.round(1 - np.max(scores, axis=0), 9) ** 2).any():
-        scores.append(cosines(centre(rows == random.choice(len(examples), p=distances / distances.sum()))))
+def _spherical_k_means(examples: DataFrame, rarity: np.ndarray, k: int) -> np.ndarray:
+    """Up to ``k`` unit centres of the examples' word vectors, seeded as in k-means++. Each step reads them all."""
+    centres = np.zeros((0, len(rarity)))
+    while len(centres) < k and (seed := _next_seed(examples, rarity, centres)) is not None:
+        centres = np.vstack([centres, seed])
     for _ in range(_ITERATIONS):
-        nearest = np.argmax(scores[-k:], axis=0)
-        centres = [centre((nearest == topic)[rows]) for topic in np.unique(nearest)]
-        scores = list(map(cosines, centres))
-    return np.array(centres)
+        before, centres = centres, _moved_centres(examples, rarity, centres)
+        if np.array_equal(before, centres):
+            break
+    return centres
+
+
+def _next_seed(examples: DataFrame, rarity: np.ndarray, centres: np.ndarray) -> np.ndarray | None:
+    """An example's vector, drawn in proportion to its squared distance from the centres; none if all lie on one.
+
+    Every example waits an exponential time at that rate, and the first to arrive is drawn.
+    """
+
+    def first_to_arrive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in corpus.bounded_batches(batches, "words", _EXAMPLE_BATCH_BYTES):
+            *_, cosines = _compared(batch["words"], rarity, centres)
+            rates = np.round(1 - cosines.max(axis=0, initial=0), 9) ** 2
+            if rates.any():
+                waits = np.divide(batch["wait"].to_numpy(), rates, out=np.full(len(rates), np.inf), where=rates > 0)
+                yield pa.record_batch({"wait": [waits.min()], "words": batch["words"].take([waits.argmin()])})
+
+    wait = -F.log1p(-corpus.uniform_by_id("doc_id", seed=-1 - len(centres)))
+    arrivals = examples.select(wait.alias("wait"), "words").mapInArrow(first_to_arrive, "wait double, words binary")
+    if (drawn := arrivals.orderBy("wait", "words").first()) is None:
+        return None
+    vector = rarity * np.bincount(np.frombuffer(drawn["words"], _PLACE), minlength=len(rarity))
+    return vector / np.linalg.norm(vector)
+
+
+def _moved_centres(examples: DataFrame, rarity: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The mean direction of the examples nearest to each centre. A centre without any is dropped."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(centres.size, np.int64)
+        for batch in corpus.bounded_batches(batches, "words", _EXAMPLE_BATCH_BYTES):
+            words, sizes, norms, cosines = _compared(batch["words"], rarity, centres)
+            cells = np.repeat(cosines.argmax(axis=0) * len(rarity), sizes) + words
+            np.add.at(totals, cells, np.repeat(np.rint(_UNIT / norms).astype(np.int64), sizes))
+        yield pa.record_batch({"cell": np.flatnonzero(totals), "total": totals[totals != 0]})
+
+    partial = examples.select("words").mapInArrow(add_up, "cell long, total long")
+    summed, sums = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow(), np.zeros(centres.shape)
+    sums.flat[summed["cell"].to_numpy()] = summed["total"].to_numpy()
+    directions = sums[sums.any(axis=1)] * rarity
+    return directions / np.linalg.norm(directions, axis=1, keepdims=True)
+
+
+def _compared(examples: pa.Array, rarity: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The examples' words in one array, each example's size and norm, and a row of their cosines per centre."""
+    stored = examples.to_pylist()
+    words = np.frombuffer(b"".join(stored), _PLACE).astype(np.intp)
+    sizes = np.fromiter(map(len, stored), np.intp) // _PLACE.itemsize
+    firsts = np.cumsum(sizes) - sizes
+    sums = np.array([np.add.reduceat(row[words], firsts) for row in np.vstack([rarity, centres]) * rarity])
+    norms = np.sqrt(sums[0])
+    return words, sizes, norms, sums[1:] / norms

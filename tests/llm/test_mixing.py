@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -131,3 +132,18 @@ def test_topics_that_conflict_with_the_languages_cost_neither_those_targets_nor_
     docs = frame(spark, "source string, lang string, topic string, n_tokens long", rows)
     report = fit_mixture(docs, mixing.DEFAULT_MARGINS, 0.5).report().where("margin != 'topic'")
     assert column(report, "expected_tokens", "level") == pytest.approx([13_000, 19_500, 32_500 / 3, 65_000 / 3], 2e-3)
+
+
+def test_topics_rest_on_every_document_however_they_are_partitioned(spark):
+    subjects, n_docs = ["lava crater magma", "goal striker penalty"], 12_000
+    docs = documents(spark, [f"{subjects[n // 2 % 2]} pair{n // 2}" for n in range(n_docs)])
+    model, again = (TopicModel.fit(rows, n_topics=1) for rows in (docs, docs.repartition(5)))
+    counts = dict.fromkeys(" ".join(subjects).split(), n_docs // 2) | {f"pair{n}": 2 for n in range(n_docs // 2)}
+    assert model.vocabulary.keys() == {word.encode() for word in counts}
+
+    # All documents have the same norm, so their mean direction follows from the counts.
+    rarity = {word: math.log(n_docs / count) for word, count in counts.items()}
+    length = math.hypot(*(count * rarity[word] for word, count in counts.items()))
+    expected = [counts[word] * rarity[word] ** 2 / length for word in map(bytes.decode, model.vocabulary)]
+    assert model.weights[:, 0].tolist() == pytest.approx(expected)
+    assert (again.vocabulary, again.weights.tolist()) == (model.vocabulary, model.weights.tolist())
