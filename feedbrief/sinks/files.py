@@ -19,6 +19,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedbrief.batches import small_batches
 from feedbrief.functions.columns import ColumnOrName, or_empty
 from feedbrief.functions.text import contains_any
 from feedbrief.sources.folders import PART_FILE
@@ -59,7 +60,7 @@ def write_csv_files(rows: DataFrame, root: str, path: Column, order: str, fields
     ``order`` sorts a file's rows; a null there gives no row, but a file with at least the header. Lines
     stream from Spark's sort into the file, so none is held in memory.
     """
-    return _write_lines(rows, root, path, order, fields).count()
+    return _total(_write_lines(rows, root, path, order, fields), F.lit(1))
 
 
 def write_long_csv_files(
@@ -112,7 +113,8 @@ def update_long_files(
 
         due = listed.join(files.withColumn("path", path), "path")
         tried = due.withColumn("_result", join_parts.asNondeterministic()("path", "parts", "version"))
-        return materialize_as_table(tried.select(*files.columns, "_result.*"), "updated-files")
+        with small_batches(rows.sparkSession):
+            return materialize_as_table(tried.select(*files.columns, "_result.*"), "updated-files")
 
 
 def write_csv_parts(
@@ -160,7 +162,8 @@ def write_text_files(texts: DataFrame, root: str, path: Column, text: str) -> in
 
 
 def _total(rows: DataFrame, n_written: Column) -> int:
-    return rows.select(n_written.alias("n")).agg(F.sum("n")).first()[0] or 0
+    with small_batches(rows.sparkSession):
+        return rows.select(n_written.alias("n")).agg(F.sum("n")).first()[0] or 0
 
 
 def _write_lines(rows: DataFrame, root: str, path: Column, order: str, fields: Mapping[str, ColumnOrName]) -> DataFrame:

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
+from feedbrief.batches import small_batches
 from feedbrief.operators.joins import broadcast_if_small
 from feedbrief.operators.ranking import keep_first
 from feedbrief.schemas import ARTICLE_CSV, CSV_RECORD, LONG, TEXT, schema_of
 from feedbrief.sources.csv_ranges import RANGE_BYTES, cut_into_pieces, read_piece
-from feedbrief.sources.folders import with_content
+from feedbrief.sources.folders import from_content
 from feedbrief.storage import CANNOT_OPEN
 from feedbrief.workspace import materialize
 
@@ -89,18 +90,14 @@ def parse_files(files: DataFrame, all_columns: bool = False) -> DataFrame:
     schema = _PARSED_WITH_ALL_COLUMNS if all_columns else _PARSED_FILE
     arrow_type = to_arrow_type(schema)
 
-    @F.arrow_udf(schema)
-    def parse_csv_files(contents: pa.Array) -> pa.Array:
+    def parse(content: bytes | None) -> list[pa.Array]:
         csv.field_size_limit(sys.maxsize)
-        return pa.array([_read_file(content, all_columns) for content in contents.to_pylist()], arrow_type)
+        return pa.array([_read_file(content, all_columns)], arrow_type).flatten()
 
     if "first_row" not in files.columns:
         files = files.withColumn("first_row", F.lit(1).cast("long"))
     in_pieces = (read_piece, "start", "end") if "start" in files.columns else ()
-    opened = with_content(files, *in_pieces, tolerated=CANNOT_OPEN)
-    # Marked nondeterministic only so that Spark never copies the call into a filter.
-    parsed = opened.withColumn("_file", parse_csv_files.asNondeterministic()("content"))
-    return parsed.select(*files.drop("content").columns, "_file.*")
+    return from_content(files, parse, schema, *in_pieces, tolerated=CANNOT_OPEN)
 
 
 def read_files(files: DataFrame, range_bytes: int = RANGE_BYTES, all_columns: bool = False) -> DataFrame:
@@ -110,7 +107,8 @@ def read_files(files: DataFrame, range_bytes: int = RANGE_BYTES, all_columns: bo
     has for each part. One unreadable piece or part makes the whole unreadable.
     """
     if "uri" not in files.columns:
-        return materialize(parse_files(files, all_columns))
+        with small_batches(files.sparkSession):
+            return materialize(parse_files(files, all_columns))
     parsed = materialize(parse_files(cut_into_pieces(files, range_bytes), all_columns))
     if "start" in parsed.columns:
         parsed = _with_pieces_numbered(parsed)

@@ -5,7 +5,7 @@ Parquet has its ``content`` instead. Jobs take either.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from itertools import batched
 
@@ -14,7 +14,9 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from feedbrief.batches import BATCH_BYTES
 from feedbrief.operators.frames import union_all
 from feedbrief.schemas import BYTES, FLAG, LONG, TEXT, columns_of, schema_of
 from feedbrief.storage import CANNOT_OPEN, SharedPath, file_version, task_filesystem
@@ -97,18 +99,28 @@ def find_files(wanted: DataFrame, root: str, path: Column) -> DataFrame:
     return found.select(*named.columns, "_found.*")
 
 
-def with_content(
+def with_content(files: DataFrame) -> DataFrame:
+    """Open the listed files and add their ``content``. An archive has it already."""
+    if "content" in files.columns:
+        return files
+    return from_content(files, lambda content: [pa.array([content], pa.binary())], schema_of(content=BYTES))
+
+
+def from_content(
     files: DataFrame,
+    convert: Callable[[bytes | None], Sequence[pa.Array]],
+    schema: StructType,
     read: Callable[..., bytes] = pa.NativeFile.read,
     *arguments: str,
     tolerated: tuple[type[OSError], ...] = (),
 ) -> DataFrame:
-    """Open the listed files and add their ``content``: all of it, or ``read(file, *the row's arguments)``.
+    """Add the columns of ``schema`` in place of the content, from which ``convert`` makes an array of one for each.
 
-    It is null where a ``tolerated`` fault occurs. An archive has its content already.
+    A listed file's content is all of it, or ``read(file, *the row's arguments)``, and None where a ``tolerated``
+    fault occurs. It is converted by the worker that has read it.
     """
-    if "content" in files.columns:
-        return files
+    kept = files.drop("content").schema
+    result = schema_of(kept, schema)
 
     def content_of(uri: str, *values: object) -> bytes | None:
         filesystem, path = task_filesystem(uri)
@@ -116,13 +128,24 @@ def with_content(
             return read(file, *values)
         return None
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contents(batch: pa.RecordBatch) -> Iterator[bytes | None]:
+        if "content" in batch.schema.names:
+            return (content.as_py() for content in batch["content"])
+        return (content_of(*row.values()) for row in batch.select(["uri", *arguments]).to_pylist())
+
+    def convert_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One file at a time: a batch of short names can stand for gigabytes of content.
         for batch in batches:
-            for place, row in enumerate(batch.select(["uri", *arguments]).to_pylist()):
-                yield batch.take([place]).append_column("content", pa.array([content_of(*row.values())], pa.binary()))
-
-    return files.mapInArrow(read_files, schema_of(files.schema, content=BYTES))
+            done, n_bytes = [], 0
+            for end, values in enumerate(map(convert, contents(batch)), 1):
+                done.append(values)
+                n_bytes += sum(value.get_total_buffer_size() for value in values)
+                if n_bytes >= BATCH_BYTES or len(done) == _ENTRIES_PER_TASK or end == batch.num_rows:
+                    rows = batch.select(kept.names).take(list(range(end - len(done), end)))
+                    yield pa.record_batch([*rows.columns, *map(pa.concat_arrays, zip(*done))], result.names)
+                    done, n_bytes = [], 0
+
+    return files.mapInArrow(convert_files, result)
 
 
 def _children(folders: DataFrame, root_uri: str) -> DataFrame:
