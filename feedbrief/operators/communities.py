@@ -2,24 +2,28 @@
 
 Nodes move to the neighbouring community that gains most, communities are then contracted into nodes, and this
 goes on until nothing merges. A graph is dealt out in blocks of bounded size. A task moves the nodes of its block
-one after the other, and sees all others where the round before left them.
+one after the other, and sees all others where the round before left them. A graph of only a few blocks goes through
+the same steps in one task, which spares it three shuffles of its links in every round.
 """
 
-from collections import Counter
+import math
 from collections.abc import Sequence
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedbrief.operators.joins import lookup
-from feedbrief.workspace import LoopState
+from feedbrief.operators.joins import lookup, split_groups, spread_groups
+from feedbrief.workspace import LoopState, materialize_as_table
 
 # Expected links count at this percentage. At 100, chance alone would split a random sample of one dense group.
 _RESOLUTION = 85
 
+# A graph of more blocks than this is never held by one task.
+_TASK_BLOCKS = 12
+
 
 def communities(links: DataFrame, by: Sequence[str], block_arcs: int = 200_000, rounds: int = 8) -> DataFrame:
     """``by``, ``node`` and ``community`` for every node of the distinct links ``a``-``b`` of each graph.
@@ -28,6 +32,52 @@ def communities(links: DataFrame, by: Sequence[str], block_arcs: int = 200_000,
     nodes stands still, so that two blocks' nodes do not keep trading places. The result is repeatable and does not
     depend on how the rows are partitioned.
     """
+
+    def place(nodes: pa.Table, own: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("node")
+        a, b = (np.searchsorted(nodes["node"].to_numpy(), own[end].to_numpy()) for end in "ab")
+        draws = [nodes[f"draw_{round_no}"].to_numpy() for round_no in range(rounds)]
+        found = _levels_in_task(a, b, nodes.num_rows, draws, block_arcs)
+        return nodes.select([*by, "node"]).append_column("community", nodes["node"].take(found))
+
+    links = links.select(*by, "a", "b").dropna()
+    small, large = split_groups(links, by, 2 * F.count("*") > _TASK_BLOCKS * block_arcs)
+    nodes = small.select(*by, F.explode(F.array("a", "b")).alias("node")).distinct()
+    drawn = nodes.select("*", *(_draw(round_no).alias(f"draw_{round_no}") for round_no in range(rounds)))
+    graphs = spread_groups(drawn, by).cogroup(spread_groups(small, by))
+    schema = nodes.withColumn("community", F.col("node")).schema
+    members = materialize_as_table(graphs.applyInArrow(place, schema), "community-members")
+    return members if large is None else members.unionByName(_levels_as_frames(large, by, block_arcs, rounds))
+
+
+def _draw(round_no: int) -> Column:
+    """A node of a graph of several blocks moves if this is negative, and the remainder gives its block."""
+    return F.xxhash64("node", F.lit(round_no))
+
+
+def _levels_in_task(a: np.ndarray, b: np.ndarray, n: int, draws: Sequence[np.ndarray], block_arcs: int) -> np.ndarray:
+    """The community of each of the nodes 0 to ``n`` - 1, as :func:`_levels_as_frames` finds it."""
+    node, other = np.divmod(np.sort(np.concatenate([a * n + b, b * n + a])), n)
+    weight, members = np.ones(len(node), np.int64), np.arange(n)
+    while True:
+        degree, community = np.bincount(node, weight, n), np.arange(n)
+        total, n_blocks = int(weight.sum()), math.ceil(len(node) / block_arcs)
+        for draw in draws if n_blocks > 1 else [np.full(n, -1)]:
+            seen, volume = community.copy(), np.bincount(community, degree, n).astype(np.int64)
+            blocks = np.where(draw < 0, draw % n_blocks, -1)[node]
+            for own in (np.flatnonzero(blocks == block) for block in range(n_blocks)):
+                movers, goals = _sweep(node[own], other[own], weight[own], seen.tolist(), volume.tolist(), total)
+                community[movers] = goals
+        members = community[members]
+        if len(np.unique(members)) == np.count_nonzero(degree):
+            return members
+        arcs = pa.table({"arc": community[node] * n + community[other], "weight": weight})
+        arcs = arcs.group_by("arc", use_threads=False).aggregate([("weight", "sum")]).sort_by("arc")
+        (node, other), weight = np.divmod(arcs["arc"].to_numpy(), n), arcs["weight_sum"].to_numpy()
+
+
+def _levels_as_frames(links: DataFrame, by: Sequence[str], block_arcs: int, rounds: int) -> DataFrame:
+    """The communities of graphs of any size, with a task for each block."""
     level, placed, labels = LoopState("community-arcs"), LoopState("community-members"), LoopState("community-labels")
     ends = F.inline(F.expr("array(named_struct('node', a, 'other', b), named_struct('node', b, 'other', a))"))
     arcs, members = level.advance(links.select(*by, ends, F.lit(1).cast("long").alias("weight"))), None
@@ -50,7 +100,7 @@ def _after_moves(arcs: DataFrame, by: Sequence[str], block_arcs: int, rounds: in
     for round_no in range(1 if nodes.where("n_blocks > 1").isEmpty() else rounds):
         volumes = nodes.groupBy(*by, "community").agg(F.sum("degree").alias("volume"))
         seen = lookup(nodes, volumes, [*by, "community"]) if round_no else nodes.withColumn("volume", F.col("degree"))
-        draw = F.xxhash64("node", F.lit(round_no))
+        draw = _draw(round_no)
         movers = seen.where(F.when(F.col("n_blocks") == 1, round_no == 0).otherwise(draw < 0))
         others = seen.selectExpr(*by, "node AS other", "community AS other_community", "volume AS other_volume")
         work = lookup(arcs, movers.withColumn("block", F.pmod(draw, "n_blocks")), [*by, "node"], "inner")
@@ -62,28 +112,54 @@ def _after_moves(arcs: DataFrame, by: Sequence[str], block_arcs: int, rounds: in
 
 
 def _move(block: pa.Table, by: Sequence[str]) -> pa.Table:
-    """Sweep a block's nodes until none gains by moving. Gains are whole numbers, so every move is real progress."""
+    """The ``goal`` of each ``node`` of a block, whose arcs carry the community and volume of both their ends."""
+
+    def both(own: str, others: str) -> np.ndarray:
+        return np.concatenate([block[own].to_numpy(), block[others].to_numpy()])
 
-    def rows(*names: str) -> list[tuple[int, ...]]:
-        return list(zip(*(block[name].to_numpy().tolist() for name in names)))
+    names, firsts, ends = np.unique(both("node", "other"), return_index=True, return_inverse=True)
+    labels, community = np.unique(both("community", "other_community")[firsts], return_inverse=True)
+    volume = np.zeros(len(labels), np.int64)
+    volume[community] = both("volume", "other_volume")[firsts]
+    node, other = np.split(ends, 2)
+    order = np.argsort(node * len(names) + other)
+    arcs = node[order], other[order], block["weight"].to_numpy()[order]
+    movers, goals = _sweep(*arcs, community.tolist(), volume.tolist(), block["total"][0].as_py())
+    graph = block.select(by).take(np.zeros(len(movers), np.intp))
+    return graph.append_column("node", [names[movers]]).append_column("goal", [labels[goals]])
 
-    community = dict(rows("node", "community") + rows("other", "other_community"))
-    volume = dict(rows("community", "volume") + rows("other_community", "other_volume"))
-    arcs = {node: list(own) for node, own in groupby(sorted(rows("node", "other", "weight")), itemgetter(0))}
-    degree, total, settled = dict(rows("node", "degree")), block["total"][0].as_py(), False
+
+def _sweep(
+    node: np.ndarray, other: np.ndarray, weight: np.ndarray, community: list[int], volume: list[int], total: int
+) -> tuple[np.ndarray, list[int]]:
+    """Sweep the nodes of sorted arcs until none gains by moving, and return them with their communities.
+
+    Gains are whole numbers, so every move is real progress.
+    """
+    movers, firsts = np.unique(node, return_index=True)
+    degrees, outward = np.add.reduceat(weight, firsts).tolist(), node != other
+    borders = pairwise([0, *np.searchsorted(node[outward], movers, "right").tolist()])
+    others, weights = other[outward].tolist(), weight[outward].tolist()
+    neighbourhoods = [
+        (mover, degree, others[first:end], weights[first:end], sum(weights[first:end]))
+        for mover, degree, (first, end) in zip(movers.tolist(), degrees, borders)
+    ]
+    scale, settled = 100 * total, False
     while not settled:
         settled = True
-        for node, own in arcs.items():
-            home, ties = community[node], Counter()
-            for _, other, weight in own:
-                ties[community[other]] += 100 * total * weight * (other != node)
-            volume[home] -= degree[node]
-            pull = _RESOLUTION * degree[node]
-            community[node] = max([home, *ties], key=lambda goal: ties[goal] - pull * volume[goal])
-            volume[community[node]] += degree[node]
-            settled &= community[node] == home
-    graph = block.select(by).take([0] * len(arcs))
-    return graph.append_column("node", [list(arcs)]).append_column("goal", [[community[node] for node in arcs]])
+        for mover, degree, neighbours, strengths, strength in neighbourhoods:
+            home, pull, around = community[mover], _RESOLUTION * degree, [community[one] for one in neighbours]
+            volume[home] -= degree
+            # Most nodes would stay even if all their other links led to one community without volume.
+            if scale * (2 * around.count(home) - strength) < pull * volume[home]:
+                ties = {home: 0}
+                for goal, tie in zip(around, strengths):
+                    ties[goal] = ties.get(goal, 0) + tie
+                gains = [scale * tie - pull * volume[goal] for goal, tie in ties.items()]
+                community[mover] = list(ties)[gains.index(max(gains))]
+                settled &= community[mover] == home
+            volume[community[mover]] += degree
+    return movers, [community[mover] for mover in movers.tolist()]
 
 
 def _relabelled(rows: DataFrame, column: str, nodes: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
@@ -30,3 +30,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn("_hash", key_hash).join(table.withColumn("_hash", key_hash), ["_hash", *keys], how)
     return joined.drop("_hash")
+
+
+def split_groups(rows: DataFrame, by: Sequence[str], too_large: Column) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the small groups, and those of the groups for which the aggregate ``too_large`` holds, if any."""
+    keyed = rows.withColumn("_group", F.xxhash64(F.lit(0), *by))
+    large = broadcast_if_small(keyed.groupBy("_group").agg(too_large.alias("_large")).where("_large").drop("_large"))
+    if large.isEmpty():
+        return rows, None
+    small, rest = (keyed.join(large, "_group", how).drop("_group") for how in ("left_anti", "left_semi"))
+    return small, rest
+
+
+def spread_groups(rows: DataFrame, by: Sequence[str]) -> GroupedData:
+    """``groupBy`` for costly work on few bytes, whose partitions adaptive execution would otherwise merge."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The columns are named anew, since a cogroup loses those that its two sides have from the same frame.
+    return rows.toDF(*rows.columns).repartition(n_tasks, *by).groupBy(*by)
