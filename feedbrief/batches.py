@@ -1,8 +1,10 @@
 """Keeping small what a Python worker holds, where a single row is a whole file or document."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 # Files travel to and from Python in batches of about this size; only a single longer one makes a larger batch.
@@ -20,3 +22,9 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_MAX_BYTES, before)
+
+
+def arrow_array(values: Iterable[object], arrow_type: pa.DataType, at_once: int) -> pa.Array:
+    """The values as one array. Only ``at_once`` of them are held as Python objects, which take far more room."""
+    parts = [pa.array(some, arrow_type) for some in batched(values, at_once)]
+    return pa.concat_arrays(parts) if parts else pa.array([], arrow_type)

@@ -10,7 +10,8 @@ import io
 import itertools
 import re
 import sys
-from collections.abc import Iterator
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Sequence
 from operator import itemgetter
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-from feedbrief.batches import small_batches
+from feedbrief.batches import arrow_array, small_batches
 from feedbrief.operators.joins import broadcast_if_small
 from feedbrief.operators.ranking import keep_first
 from feedbrief.schemas import ARTICLE_CSV, CSV_RECORD, LONG, TEXT, schema_of
@@ -43,6 +44,10 @@ _PARSED_WITH_ALL_COLUMNS = schema_of(_OUTCOME, header=ArrayType(TEXT), records=A
 _LONE_CR = re.compile("\r(?!\n)")
 _HIDDEN_CR = "\ud80d"
 
+# Decoded text and records take many times a file's size, so only this much of it is held in those forms.
+_DECODED_BYTES = 1 << 18
+_RECORDS_AT_ONCE = 1000
+
 
 def daily_files(files: DataFrame) -> DataFrame:
     """The files that are named as daily files of a real date, which becomes ``file_date``.
@@ -89,10 +94,14 @@ def parse_files(files: DataFrame, all_columns: bool = False) -> DataFrame:
     """
     schema = _PARSED_WITH_ALL_COLUMNS if all_columns else _PARSED_FILE
     arrow_type = to_arrow_type(schema)
+    record_type = arrow_type["records"].type.value_type
 
     def parse(content: bytes | None) -> list[pa.Array]:
         csv.field_size_limit(sys.maxsize)
-        return pa.array([_read_file(content, all_columns)], arrow_type).flatten()
+        file = _read_file(content, all_columns, record_type)
+        records = file.pop("records", pa.array([], record_type))
+        *outcome, _ = pa.array([file], arrow_type).flatten()
+        return [*outcome, pa.ListArray.from_arrays([0, len(records)], records)]
 
     if "first_row" not in files.columns:
         files = files.withColumn("first_row", F.lit(1).cast("long"))
@@ -138,34 +147,52 @@ def _with_pieces_numbered(pieces: DataFrame) -> DataFrame:
     return placed.where("_faults = 0").withColumns(columns).drop("start", "end", "_rows", "_faults")
 
 
-def _read_file(content: bytes | None, all_columns: bool) -> dict[str, object]:
+def _read_file(content: bytes | None, all_columns: bool, record_type: pa.DataType) -> dict[str, object]:
     if content is None:
-        return {"records": [], "outcome": "unreadable", "reason": "it has gone or may not be opened"}
-    file = {"n_bytes": len(content), "records": []}
+        return {"outcome": "unreadable", "reason": "it has gone or may not be opened"}
+    file = {"n_bytes": len(content)}
     try:
-        rows = _rows(content.decode("utf-8-sig"))
+        rows = _rows(content)
         header = next(rows, None)
         if header is None:
             return file | {"outcome": "empty", "reason": "no header"}
-        width = len(header)
-        # Short records are padded, and absent columns point at the padding's last field.
-        pick = itemgetter(*(header.index(name) if name in header else width for name in ARTICLE_CSV))
-        records = []
-        for row in rows:
-            if len(row) > width:
-                raise csv.Error(f"record {len(records) + 1} has {len(row)} fields, the header {width}")
-            records.append(row if all_columns else pick(row + [""] * (width + 1 - len(row))))
+        records = arrow_array(_records(rows, header, all_columns), record_type, _RECORDS_AT_ONCE)
     except (UnicodeDecodeError, csv.Error) as problem:
         return file | {"outcome": "unreadable", "reason": str(problem)}
     return file | {"outcome": "loaded", "header": header, "records": records}
 
 
-def _rows(text: str) -> Iterator[list[str]]:
+def _records(rows: Iterator[list[str]], header: list[str], all_columns: bool) -> Iterator[Sequence[str]]:
+    width = len(header)
+    # Short records are padded, and absent columns point at the padding's last field.
+    pick = itemgetter(*(header.index(name) if name in header else width for name in ARTICLE_CSV))
+    for number, row in enumerate(rows, 1):
+        if len(row) > width:
+            raise csv.Error(f"record {number} has {len(row)} fields, the header {width}")
+        yield row if all_columns else pick(row + [""] * (width + 1 - len(row)))
+
+
+def _rows(content: bytes) -> Iterator[list[str]]:
+    # This first pass also finds invalid bytes, which count before any other fault.
+    n_hidden = sum(len(_LONE_CR.findall(text)) for text in _decoded(content))
+    texts = (io.StringIO(_LONE_CR.sub(_HIDDEN_CR, text), newline="") for text in _decoded(content))
     # A blank line is added at the end. It comes back as an empty row unless an open quote swallows it.
     row: list[str] = []
-    text, n_hidden = _LONE_CR.subn(_HIDDEN_CR, text)
-    for row in csv.reader(itertools.chain(io.StringIO(text, newline=""), ["\n"])):
+    for row in csv.reader(itertools.chain(itertools.chain.from_iterable(texts), ["\n"])):
         if row:
             yield [field.replace(_HIDDEN_CR, "\r") for field in row] if n_hidden else row
     if row:
         raise csv.Error("the file ends inside quotes")
+
+
+def _decoded(content: bytes) -> Iterator[str]:
+    """The text after any byte order mark, in stretches of whole lines."""
+    first = start = len(BOM_UTF8) if content.startswith(BOM_UTF8) else 0
+    while start < len(content):
+        end = content.find(b"\n", start + _DECODED_BYTES) + 1 or len(content)
+        try:
+            yield content[start:end].decode()
+        except UnicodeDecodeError as fault:
+            places = fault.start + start - first, fault.end + start - first
+            raise UnicodeDecodeError(fault.encoding, content[first:end], *places, fault.reason) from None
+        start = end

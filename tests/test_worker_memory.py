@@ -1,6 +1,9 @@
 """A Python worker holds a bounded share of the files and feed documents. All content is made up for the tests."""
 
+import tracemalloc
+
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +33,22 @@ def test_many_files_are_written_in_small_batches_and_parsed_by_the_worker_that_r
     plan = capsys.readouterr().out
     assert plan.count("MapInArrow") + plan.count("ArrowEvalPython") == 1
     assert article_csv.records_of(parsed, "file_name").where("title = file_name || repeat('x', 999)").count() == 10_000
+
+
+def test_a_long_file_is_never_held_whole_as_text_or_python_records():
+    content = ("\ufeffTitle,Link\r\n" + f'"🚨\n{"x" * 200}",a\rb\r\n' * 40_000).encode()
+    record_type = pa.list_(pa.string())
+    article_csv._read_file(b"Title\na", True, record_type)
+    tracemalloc.start()
+    try:
+        records = article_csv._read_file(content, True, record_type)["records"]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < len(content) and records.to_pylist() == [[f"🚨\n{'x' * 200}", "a\rb"]] * 40_000
+
+    too_wide = content + b"1,2,3\n" + content
+    assert article_csv._read_file(too_wide, True, record_type)["reason"] == "record 40001 has 3 fields, the header 2"
+    with pytest.raises(UnicodeDecodeError) as fault:
+        (too_wide + b"\xff").decode("utf-8-sig")
+    assert article_csv._read_file(too_wide + b"\xff", True, record_type)["reason"] == str(fault.value)
