@@ -12,7 +12,7 @@ from feedbrief.queries import sql_parts as sql
 from feedbrief.queries.dataset import Dataset
 from feedbrief.schemas import FILES
 from feedbrief.sinks.table import write_table
-from feedbrief.sources.article_csv import daily_files, parse_files, records_of
+from feedbrief.sources.article_csv import daily_files, read_files, records_of
 from feedbrief.sources.folders import scan_folders
 from feedbrief.workspace import scratch_path
 
@@ -25,7 +25,7 @@ def daily_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "daily")
     n_files = collect.export_daily_files(Dataset(spark, data_dir)["articles"], folder)
     files = scan_folders(spark, folder) if n_files else empty_frame(spark, FILES)
-    return records_of(parse_files(daily_files(files)), F.col("file_date").alias("collection_date"))
+    return records_of(read_files(daily_files(files)), F.col("file_date").alias("collection_date"))
 
 
 EXPORTED_RECORDS_SQL = f"""

@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedbrief.jobs import collect
+from feedbrief.queries import store
 from feedbrief.sinks.files import write_text_files
 from feedbrief.sources import article_csv
 from feedbrief.sources.folders import scan_folders
+from tests import support
 
 
 def in_small_batches(content: Column) -> Column:
@@ -52,3 +55,19 @@ def test_a_long_file_is_never_held_whole_as_text_or_python_records():
     with pytest.raises(UnicodeDecodeError) as fault:
         (too_wide + b"\xff").decode("utf-8-sig")
     assert article_csv._read_file(too_wide + b"\xff", True, record_type)["reason"] == str(fault.value)
+
+
+def test_a_long_part_of_an_export_is_read_back_in_pieces(spark, tmp_path, monkeypatch):
+    read_file, limit = article_csv._read_file, article_csv.RANGE_BYTES + (1 << 20)
+
+    def read_short_file(content: bytes, *options: object) -> dict:
+        if len(content) > limit:
+            raise MemoryError(f"a piece of {len(content)} bytes")
+        return read_file(content, *options)
+
+    monkeypatch.setattr(article_csv, "_read_file", read_short_file)
+    moment = support.at("2024-03-25 01:00:00")
+    common = {"collected_at": moment, "collection_date": moment.date(), "summary": ("x" * 999 + "\n") * 100}
+    folder = support.write_dataset(tmp_path, articles=[common | {"article_id": n, "title": str(n)} for n in range(200)])
+    records = store.daily_csv_export(spark, folder).select("row_no", "title", F.length("summary"))
+    assert sorted(records.collect()) == [(n + 1, str(n), 100_000) for n in range(200)]
