@@ -3,21 +3,35 @@
 Each band sorts a group's rows by a few MinHash values, as a tree of an LSH forest does (Bawa, Condie and
 Ganesan, 2005). A crowded bucket is thereby split by its next value, as deep as need be, and a row is
 compared only with the rows beside it. The work per row is the same in a group of any size.
+
+A row meets dozens of others. So a group of bounded size is sorted and verified in one task, and only larger ones
+have their pairs shuffled. Both ways give the same pairs.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedbrief.functions.columns import ColumnOrName, floor_div
-from feedbrief.operators.joins import lookup
+from feedbrief.operators.joins import lookup, split_groups, spread_groups
 from feedbrief.operators.ranking import numbered, top_per_group
 from feedbrief.workspace import materialize_as_table
 
 _BAND_DEPTH = 4
 _STRETCH_ROWS = 10_000
 
+# A group with more stretches of rows or more terms than this is never held by one task.
+_TASK_STRETCHES = 6
+_TASK_TERMS = 3_000_000
+
+# A task looks up about this many terms at a time.
+_STEP_TERMS = 1 << 18
+
 
 def jaccard(terms: ColumnOrName, others: ColumnOrName) -> Column:
     """The share of their terms that two lists of distinct terms, not both empty, have in common."""
@@ -39,9 +53,12 @@ def nearest_sets(
     of much the same sets is most pairs.
     """
     sets = _hashed(sets, by)
-    pairs = _sharing_rare_terms(sets, by, min_similarity) if exact else _neighbours_in_bands(sets, by, k, bands)
+    if exact:
+        similar = _verified(_sharing_rare_terms(sets, by, min_similarity), sets, by, min_similarity)
+    else:
+        similar = _similar_in_bands(sets, by, min_similarity, k, [_BAND_DEPTH] * bands)
     both_ways = F.array(F.struct("no", "other_no"), F.expr("named_struct('no', other_no, 'other_no', no)"))
-    matches = _verified(pairs, sets, by, min_similarity).select(*by, F.inline(both_ways), "similarity")
+    matches = similar.select(*by, F.inline(both_ways), "similarity")
     return top_per_group(matches, [*by, "no"], [F.desc("similarity"), "other_no"], k, "rank")
 
 
@@ -56,10 +73,11 @@ def similarity_graph(
     """
     sets = _hashed(sets, by)
     if exact:
-        pairs = _sharing_rare_terms(sets, by, min_similarity)
+        similar = _verified(_sharing_rare_terms(sets, by, min_similarity), sets, by, min_similarity)
     else:
-        pairs = _neighbours_in_bands(sets, by, reach, bands, sorted_depth=1 + F.col("band") % (_BAND_DEPTH - 1))
-    return _verified(pairs, sets, by, min_similarity).selectExpr(*by, "no AS a", "other_no AS b")
+        depths = [1 + band % (_BAND_DEPTH - 1) for band in range(1, bands + 1)]
+        similar = _similar_in_bands(sets, by, min_similarity, reach, depths)
+    return similar.selectExpr(*by, "no AS a", "other_no AS b")
 
 
 def _hashed(sets: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -85,18 +103,86 @@ def _sharing_rare_terms(sets: DataFrame, by: Sequence[str], min_similarity: floa
     return pairs.where("no < other_no").drop("term").distinct()
 
 
-def _neighbours_in_bands(
-    sets: DataFrame, by: Sequence[str], reach: int, bands: int, sorted_depth: Column | int = _BAND_DEPTH
+def _similar_in_bands(
+    sets: DataFrame, by: Sequence[str], min_similarity: float, reach: int, depths: Sequence[int]
 ) -> DataFrame:
-    """The distinct pairs ``no`` < ``other_no`` that some band puts in one bucket, at most ``reach`` rows apart."""
+    """The verified :func:`_neighbours_in_bands`, where each band sorts by its number of MinHash values."""
+
+    def search(own: pa.Table, keys: pa.Table) -> pa.Table:
+        own, keys = own.sort_by("no"), pc.list_flatten(keys.sort_by("no")["keys"]).to_numpy()
+        first, second = _neighbours_in_task(keys.reshape(own.num_rows, -1, _BAND_DEPTH).T, reach)
+        similarity = _similarities(own["terms"].combine_chunks(), first, second)
+        kept = similarity >= min_similarity
+        pairs = own.select([*by, "no"]).take(first[kept]).append_column("other_no", own["no"].take(second[kept]))
+        return pairs.append_column("similarity", [similarity[kept]])
+
+    too_large = (F.count("*") > _TASK_STRETCHES * _STRETCH_ROWS) | (F.sum(F.size("terms")) > _TASK_TERMS)
+    # A task lines sets and keys up by their numbers, so groups with null or repeated ones are left to the joins too.
+    small, large = split_groups(sets.dropna(subset=list(by)), by, too_large | (F.count_distinct("no") < F.count("*")))
+    groups = spread_groups(small, by).cogroup(spread_groups(_sort_keys(small, by, depths), by))
+    found = groups.applyInArrow(search, sets.selectExpr(*by, "no", "no AS other_no", "0D AS similarity").schema)
+    if large is None:
+        return found
+    pairs = _neighbours_in_bands(_sort_keys(large, by, depths), by, reach, len(depths))
+    return found.unionByName(_verified(pairs, large, by, min_similarity))
+
+
+def _sort_keys(sets: DataFrame, by: Sequence[str], depths: Sequence[int]) -> DataFrame:
+    """Each row's ``keys``, band after band: MinHash values to the band's depth, and then a random number.
+
+    Spark compiles an aggregate over the exploded terms, whereas it would interpret a function over their array.
+    """
+    keys = ", ".join(
+        f"min(hash(term, {band}, {depth}))" if depth < sorted_depth else f"hash(no, {band})"
+        for band, sorted_depth in enumerate(depths, 1)
+        for depth in range(_BAND_DEPTH)
+    )
+    uses = sets.select(*by, "no", F.explode("terms").alias("term"))
+    return uses.groupBy(*by, "no").agg(F.expr(f"array({keys})").alias("keys"))
 
-    def sort_key(depth: int) -> Column:
-        smallest_hash = F.array_min(F.transform("terms", lambda term: F.hash(term, "band", F.lit(depth))))
-        return F.when(F.lit(depth) < sorted_depth, smallest_hash).otherwise(F.hash("no", "band"))
 
-    banded = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    hashes = {f"h{depth}": sort_key(depth) for depth in range(_BAND_DEPTH)}
-    placed = numbered(banded.withColumns(hashes).drop("terms"), by, ["band", *hashes, "no"], "place")
+def _neighbours_in_task(keys: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_neighbours_in_bands` as sorted pairs of places, from one group's ``keys`` by depth, band and row."""
+    n, order = keys.shape[-1], np.lexsort(keys[::-1])
+    buckets = np.take_along_axis(keys[0], order, axis=1)
+
+    def apart(ahead: int) -> np.ndarray:
+        together = buckets[:, :-ahead] == buckets[:, ahead:]
+        one, other = order[:, :-ahead][together], order[:, ahead:][together]
+        return np.minimum(one, other) * n + np.maximum(one, other)
+
+    pairs = np.concatenate([apart(ahead) for ahead in range(1, reach + 1)])
+    pairs.sort()
+    return np.divmod(np.delete(pairs, np.flatnonzero(pairs[1:] == pairs[:-1])), n)
+
+
+def _similarities(sets: pa.ListArray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The :func:`jaccard` of the sets at each pair of places, which are sorted by ``first``.
+
+    Each term gets a bit for each of 64 sets that may hold it, in which the terms of their partners are looked up.
+    """
+    coded, sizes = sets.flatten().dictionary_encode(), sets.value_lengths().to_numpy()
+    terms, starts = coded.indices.to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
+    bits, holders = 1 << np.arange(len(sets), dtype=np.uint64) % 64, np.zeros(len(coded.dictionary), np.uint64)
+    steps = np.flatnonzero(np.diff(first // 64 + np.cumsum(sizes[second]) // _STEP_TERMS, prepend=-1))
+    similarity = np.empty(len(first))
+    for step in (slice(*borders) for borders in pairwise([*steps.tolist(), len(first)])):
+        own, other = first[step], second[step]
+        rows, lengths = slice(own[0], own[-1] + 1), sizes[other]
+        held, offsets = terms[starts[rows.start] : starts[rows.stop]], np.cumsum(lengths) - lengths
+        np.bitwise_or.at(holders, held, np.repeat(bits[rows], sizes[rows]))
+        wanted = terms[np.repeat(starts[other] - offsets, lengths) + np.arange(lengths.sum())]
+        shared = np.add.reduceat((holders.take(wanted) & np.repeat(bits[own], lengths)) != 0, offsets, dtype=np.int64)
+        similarity[step] = shared / (sizes[own] + lengths - shared)
+        holders[held] = 0
+    return similarity
+
+
+def _neighbours_in_bands(keyed: DataFrame, by: Sequence[str], reach: int, bands: int) -> DataFrame:
+    """The distinct pairs ``no`` < ``other_no`` that some band puts in one bucket, at most ``reach`` rows apart."""
+    banded = keyed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+    hashes = {f"h{depth}": F.col("keys")[F.col("band") * _BAND_DEPTH + depth] for depth in range(_BAND_DEPTH)}
+    placed = numbered(banded.withColumns(hashes).drop("keys"), by, ["band", *hashes, "no"], "place")
     # The order is cut into stretches that overlap by the reach, so no bucket is one task's work.
     stretches = F.array_distinct(F.array(*(floor_div(F.col("place") + ahead, _STRETCH_ROWS) for ahead in (0, reach))))
     bucket = Window.partitionBy(*by, "band", "h0", "stretch").orderBy("place")

@@ -7,7 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedbrief.operators import communities
+from feedbrief.operators import communities, similarity
 from tests.support import frame
 
 
@@ -29,3 +29,16 @@ def test_a_graph_of_a_few_blocks_takes_no_jobs_per_round_and_gets_the_same_commu
     assert n_jobs < 15 and len(found) == 103
     monkeypatch.setattr(communities, "_TASK_BLOCKS", 1)
     assert sorted(communities.communities(table, ["g"], 200, rounds=3).collect()) == found
+
+
+def test_a_moderate_group_shuffles_no_pairs_and_gets_the_same_links(spark, monkeypatch, capsys):
+    rng = random.Random(1)
+    places = [(group, 7 * no - 500) for group, size in enumerate([300, 20, 2, 1]) for no in range(size)]
+    rows = [(*place, rng.sample("abcdefghijklmnopqrstuvwxyz", rng.randint(0, 12))) for place in places]
+    table = frame(spark, "g long, no long, terms array<string>", rows)
+    monkeypatch.setattr(similarity, "_STEP_TERMS", 5000, raising=False)
+    links = similarity.similarity_graph(table, ["g"], 0.2)
+    links.explain()
+    assert "Join" not in capsys.readouterr().out
+    monkeypatch.setattr(similarity, "_STRETCH_ROWS", 7)
+    assert [] != sorted(links.collect()) == sorted(similarity.similarity_graph(table, ["g"], 0.2).collect())
