@@ -200,6 +200,7 @@ def _described_chapters(placed: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     chapter = [*by, "chapter_no", "n_members"]
     in_chapter = placed.select(*chapter, F.explode("terms").alias("term")).groupBy(*chapter, "term").count()
+    in_chapter = materialize_as_table(in_chapter, "chapter-terms")
     in_report = in_chapter.groupBy(*by, "term").agg(F.sum("count").alias("in_report"))
     compared = lookup(in_chapter.where(F.isnotnull("chapter_no")), in_report, [*by, "term"], "inner")
     compared = lookup(compared, placed.groupBy(*by).agg(F.count("*").alias("n_articles")), by, "inner")

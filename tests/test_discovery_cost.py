@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedbrief.operators import communities, similarity
+from feedbrief.plans import discovery
 from tests.support import frame
 
 
@@ -42,3 +43,12 @@ def test_a_moderate_group_shuffles_no_pairs_and_gets_the_same_links(spark, monke
     assert "Join" not in capsys.readouterr().out
     monkeypatch.setattr(similarity, "_STRETCH_ROWS", 7)
     assert [] != sorted(links.collect()) == sorted(similarity.similarity_graph(table, ["g"], 0.2).collect())
+
+
+def test_the_terms_of_a_chapter_are_counted_once(spark, capsys):
+    rows = [(1, 1, 2, ["botnet", "news"]), (1, 1, 2, ["botnet", "router"]), (1, None, None, ["news"])]
+    placed = frame(spark, "g long, chapter_no long, n_members long, terms array<string>", rows)
+    chapters = discovery._described_chapters(placed, ["g"])
+    chapters.explain()
+    assert capsys.readouterr().out.count("explode(terms") <= 1
+    assert chapters.first()["heading"] == ["botnet", "router", "news"]
