@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedbrief.batches import small_batches
 from feedbrief.functions.times import format_date_time, local_date
 from feedbrief.jobs.deliver import DeskDelivery, merge_into_files, to_one_desk
 from feedbrief.operators.joins import broadcast_if_small
@@ -54,7 +55,8 @@ def collection_receipts(spark: SparkSession, store_path: str) -> PartitionedTabl
 
 def screen_snapshots(snapshots: DataFrame, feeds: DataFrame, quarantine_path: str, tz: str = TIME_ZONE) -> DataFrame:
     """Parse each snapshot of a registered feed once. Bad ones are counted and quarantined with bytes and reason."""
-    parsed = materialize(parse_snapshots(registered_snapshots(snapshots, feeds), tz))
+    with small_batches(snapshots.sparkSession):
+        parsed = materialize(parse_snapshots(registered_snapshots(snapshots, feeds), tz))
     rejected = rejected_snapshots(parsed)
     if counts := dict(rejected.groupBy("status").count().collect()):
         quarantine = PartitionedTable(snapshots.sparkSession, quarantine_path, QUARANTINE, "collection_date")

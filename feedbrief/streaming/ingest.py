@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedbrief.batches import small_batches
 from feedbrief.functions.columns import digest, hash_bucket
 from feedbrief.functions.times import local_date
 from feedbrief.jobs.collect import daily_store
@@ -101,7 +102,7 @@ class SnapshotIntake:
             first_day = landed.agg(local_date(F.min("collected_at"), tz)).scalar()
             handled = self.receipts.read(before=batch_id).where(F.col("collection_date") >= first_day)
             new = registered_snapshots(lookup(landed, handled, ["snapshot_id"], "left_anti"), feeds)
-            with cached(parse_snapshots(new, tz)) as parsed:
+            with small_batches(landed.sparkSession), cached(parse_snapshots(new, tz)) as parsed:
                 self.entries.record(batch_id, feed_entries(parsed))
                 self.quarantine.record(batch_id, rejected_snapshots(parsed))
                 self.receipts.record(batch_id, parsed)

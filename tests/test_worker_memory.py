@@ -8,9 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedbrief.jobs import collect
-from feedbrief.queries import store
+from feedbrief.plans import snapshots
+from feedbrief.queries import collection, store
 from feedbrief.sinks.files import write_text_files
 from feedbrief.sources import article_csv
+from feedbrief.sources.feeds import parse_feed
 from feedbrief.sources.folders import scan_folders
 from tests import support
 
@@ -71,3 +73,24 @@ def test_a_long_part_of_an_export_is_read_back_in_pieces(spark, tmp_path, monkey
     folder = support.write_dataset(tmp_path, articles=[common | {"article_id": n, "title": str(n)} for n in range(200)])
     records = store.daily_csv_export(spark, folder).select("row_no", "title", F.length("summary"))
     assert sorted(records.collect()) == [(n + 1, str(n), 100_000) for n in range(200)]
+
+
+@pytest.fixture
+def long_snapshots(tmp_path, monkeypatch):
+    """Tables with 100 snapshots of 100 kB and one story each, which may reach the parser in small batches only."""
+    monkeypatch.setattr(snapshots, "parse_feed", lambda payload: parse_feed(in_small_batches(payload)))
+    document = b"<rss><channel><item><title>botnet %d</title></item>" + b" " * 100_000 + b"</channel></rss>"
+    common = {"collected_at": support.at("2024-03-25 01:00:00"), "feed_pos": 1}
+    return support.write_dataset(
+        tmp_path,
+        feed_payloads=[common | {"snapshot_id": n, "payload": document % n} for n in range(100)],
+        feeds=[(1, "https://feed.example")],
+        keywords=[("botnet", "malware")],
+    )
+
+
+def test_collection_parses_snapshots_in_small_batches_and_restores_the_setting(spark, long_snapshots):
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    titles = support.column(collection.daily_collection(spark, long_snapshots), "title")
+    assert sorted(titles) == sorted(f"botnet {n}" for n in range(100))
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
