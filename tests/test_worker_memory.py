@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedbrief.jobs import collect
 from feedbrief.plans import snapshots
-from feedbrief.queries import collection, store
+from feedbrief.queries import briefings, collection, store
 from feedbrief.sinks.files import write_text_files
 from feedbrief.sources import article_csv
 from feedbrief.sources.feeds import parse_feed
@@ -94,3 +94,8 @@ def test_collection_parses_snapshots_in_small_batches_and_restores_the_setting(s
     titles = support.column(collection.daily_collection(spark, long_snapshots), "title")
     assert sorted(titles) == sorted(f"botnet {n}" for n in range(100))
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_the_weekly_run_parses_snapshots_in_small_batches(spark, long_snapshots):
+    report = briefings.feeds_to_briefing(spark, long_snapshots)
+    assert support.column(report, "title", "article_no") == [f"botnet {n}" for n in range(100)]
