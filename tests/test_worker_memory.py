@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedbrief.jobs import collect
 from feedbrief.plans import snapshots
 from feedbrief.queries import briefings, collection, store
+from feedbrief.queries.dataset import Dataset
 from feedbrief.sinks.files import write_text_files
 from feedbrief.sources import article_csv
 from feedbrief.sources.feeds import parse_feed
@@ -99,3 +100,11 @@ def test_collection_parses_snapshots_in_small_batches_and_restores_the_setting(s
 def test_the_weekly_run_parses_snapshots_in_small_batches(spark, long_snapshots):
     report = briefings.feeds_to_briefing(spark, long_snapshots)
     assert support.column(report, "title", "article_no") == [f"botnet {n}" for n in range(100)]
+
+
+def test_a_later_collection_parses_its_backlog_in_small_batches(spark, long_snapshots, tmp_path):
+    data, path = Dataset(spark, long_snapshots), str(tmp_path / "store")
+    for landed in (data.snapshots().where("snapshot_id < 3"), data.snapshots()):
+        collect.collect_snapshots(landed, data["feeds"], path, data.rules(), str(tmp_path / "quarantine"))
+    added = collect.collection_receipts(spark, path).read().groupBy("run_no").sum("n_added")
+    assert sorted(added.collect()) == [(1, 3), (2, 97)]
